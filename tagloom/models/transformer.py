@@ -1,0 +1,166 @@
+"""A compact cased transformer encoder (Vaswani et al., 2017) with a linear head on ``[CLS]``.
+
+It has one pre-norm block, so outputs are computed only at the places that are asked for, and a text
+costs time in proportion to its length. Each step returns its result and a function for the way back.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Sequence
+from typing import Self
+
+import numpy as np
+
+from tagloom.models.base import ALL_ROWS, Gradient, TextModel, loss_and_slope
+from tagloom.models.ragged import Ragged
+from tagloom.models.tokenizers import MASK, UNKNOWN, Tokenizer
+
+HEAD_WIDTH = 8
+MASKED_SHARE = 0.15
+
+_SCORING_ROWS = 128
+_NORM_EPSILON = 1e-5
+
+
+def _normalize(x: np.ndarray):
+    centred = x - x.mean(-1, keepdims=True)
+    scale = 1 / np.sqrt((centred**2).mean(-1, keepdims=True) + _NORM_EPSILON)
+    y = centred * scale
+    return y, lambda dy: scale * (dy - dy.mean(-1, keepdims=True) - y * (dy * y).mean(-1, keepdims=True))
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    powers = np.exp(x - x.max(-1, keepdims=True))
+    return powers / powers.sum(-1, keepdims=True)
+
+
+def _split_heads(x: np.ndarray) -> np.ndarray:
+    return x.reshape(*x.shape[:2], -1, HEAD_WIDTH).swapaxes(1, 2)
+
+
+def _join_heads(x: np.ndarray) -> np.ndarray:
+    return x.swapaxes(1, 2).reshape(x.shape[0], x.shape[2], -1)
+
+
+def _weight_gradient(inputs: np.ndarray, slopes: np.ndarray) -> Gradient:
+    return Gradient(ALL_ROWS, inputs.reshape(-1, inputs.shape[-1]).T @ slopes.reshape(-1, slopes.shape[-1]))
+
+
+def _lookup_gradient(rows: np.ndarray, slopes: np.ndarray) -> Gradient:
+    used, place = np.unique(rows, return_inverse=True)
+    return Gradient(used, np.stack([np.bincount(place, column) for column in slopes.T], 1).astype(slopes.dtype))
+
+
+class TransformerModel(TextModel):
+    kind = "transformer"
+
+    def with_bias(self, bias: np.ndarray) -> Self:
+        model = self.copy()
+        model.parameters["bias"][0] = bias
+        return model
+
+    def logits(self, inputs: Ragged) -> np.ndarray:
+        logits = np.empty((len(inputs), len(self.codes)))
+        for start in range(0, len(inputs), _SCORING_ROWS):
+            part = inputs.slice(start, start + _SCORING_ROWS)
+            states, _ = self._states(part, np.zeros((len(part), 1), int))
+            logits[start : start + len(part)] = (states @ self.parameters["head"])[:, 0] + self.parameters["bias"]
+        return logits
+
+    def gradients(self, inputs: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+        head = self.parameters["head"]
+        states, back = self._states(inputs, np.zeros((len(inputs), 1), int))
+        loss, slope = loss_and_slope(states[:, 0] @ head + self.parameters["bias"], labels)
+        of_head = {"head": _weight_gradient(states, slope), "bias": Gradient(ALL_ROWS, slope.sum(0, keepdims=True))}
+        return loss, back((slope @ head.T)[:, None]) | of_head
+
+    def _states(self, inputs: Ragged, places: np.ndarray):
+        """The encoder's outputs at ``places``, a matrix with one row of token positions per text."""
+        p, texts, temperature = self.parameters, np.arange(len(inputs))[:, None], HEAD_WIDTH**0.5
+        present = np.arange(self.max_length) < inputs.lengths[:, None]
+        embedded = np.repeat(p["positions"][None], len(inputs), axis=0)
+        embedded[present] += p["tokens"][inputs.values]
+
+        x, x_back = _normalize(embedded)
+        asking = x[texts, places]
+        query, key, value = map(_split_heads, (asking @ p["query"], x @ p["key"], x @ p["value"]))
+        attention = _softmax(np.where(present[:, None, None], query @ key.mT / temperature, -np.inf))
+        context = _join_heads(attention @ value)
+        mixed = embedded[texts, places] + context @ p["output"]
+        y, y_back = _normalize(mixed)
+        hidden = np.maximum(y @ p["expand"], 0)
+        states, states_back = _normalize(mixed + hidden @ p["reduce"])
+
+        def back(d_states: np.ndarray) -> dict[str, Gradient]:
+            d_block = states_back(d_states)
+            d_hidden = (d_block @ p["reduce"].T) * (hidden > 0)
+            d_mixed = d_block + y_back(d_hidden @ p["expand"].T)
+            d_context = _split_heads(d_mixed @ p["output"].T)
+            d_attention = d_context @ value.mT
+            d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / temperature
+            d_query, d_key, d_value = map(_join_heads, (d_scores @ key, d_scores.mT @ query, attention.mT @ d_context))
+            d_x = d_key @ p["key"].T + d_value @ p["value"].T
+            d_x[texts, places] += d_query @ p["query"].T
+            d_embedded = x_back(d_x)
+            d_embedded[texts, places] += d_mixed
+            return {
+                "tokens": _lookup_gradient(inputs.values, d_embedded[present]),
+                "positions": Gradient(ALL_ROWS, d_embedded.sum(0)),
+                "query": _weight_gradient(asking, d_query),
+                "key": _weight_gradient(x, d_key),
+                "value": _weight_gradient(x, d_value),
+                "output": _weight_gradient(context, d_mixed),
+                "expand": _weight_gradient(y, d_hidden),
+                "reduce": _weight_gradient(hidden, d_block),
+            }
+
+        return states, back
+
+
+class MaskedTokenModel(TransformerModel):
+    """The encoder during pretraining, where it learns to restore hidden tokens (Devlin et al., 2019)."""
+
+    kind = "masked_token"
+
+    @classmethod
+    def untrained(cls, tokenizer: Tokenizer, max_length: int, width: int = 32, seed: int = 1) -> Self:
+        if width % HEAD_WIDTH:
+            raise ValueError(f"the width must be a multiple of {HEAD_WIDTH}")
+        random = np.random.default_rng(seed)
+        lookups = {"tokens": len(tokenizer), "positions": max_length, "guesses": len(tokenizer)}
+        layers = dict.fromkeys(("query", "key", "value", "output"), (width, width))
+        layers |= {"expand": (width, 4 * width), "reduce": (4 * width, width)}
+        parameters = {name: random.normal(0, 0.02, (rows, width)) for name, rows in lookups.items()}
+        parameters |= {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in layers.items()}
+        return cls(tokenizer, (), max_length, {name: drawn.astype(np.float32) for name, drawn in parameters.items()})
+
+    def with_head(self, codes: Sequence[str]) -> TransformerModel:
+        """A classifier that starts from this encoder."""
+        encoder = {name: matrix.copy() for name, matrix in self.parameters.items() if name != "guesses"}
+        width, dtype = len(encoder["query"]), encoder["query"].dtype
+        head = {"head": np.zeros((width, len(codes)), dtype), "bias": np.zeros((1, len(codes)), dtype)}
+        return TransformerModel(self.tokenizer, tuple(codes), self.max_length, encoder | head)
+
+    def gradients(self, inputs: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+        """Hide some tokens of each text and tell each from the others hidden in the batch; ``labels`` are unused."""
+        random = np.random.default_rng(zlib.crc32(inputs.values.tobytes()))
+        shuffled = random.random((len(inputs), self.max_length)).argsort(1)
+        places = shuffled[:, : max(1, int(MASKED_SHARE * self.max_length))]
+        is_hidden = (places > 0) & (places < inputs.lengths[:, None] - 1)
+        hidden_at = (inputs.offsets[:-1, None] + places)[is_hidden]
+        if not len(hidden_at):
+            return 0.0, {}
+        masked = inputs.values.copy()
+        masked[hidden_at] = self.tokenizer.index.get(MASK, self.tokenizer.index[UNKNOWN])
+        states, back = self._states(inputs.with_values(masked), places)
+
+        choices, answers = np.unique(inputs.values[hidden_at], return_inverse=True)
+        guesses, right = self.parameters["guesses"][choices], (np.arange(len(answers)), answers)
+        slope = _softmax(states[is_hidden] @ guesses.T)
+        loss = float(-np.log(slope[right]).mean())
+        slope[right] -= 1
+        slope /= len(answers)
+        d_states = np.zeros_like(states)
+        d_states[is_hidden] = slope @ guesses
+        return loss, back(d_states) | {"guesses": Gradient(choices, slope.T @ states[is_hidden])}
