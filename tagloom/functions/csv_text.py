@@ -40,7 +40,7 @@ def field_value(raw_field: Column) -> Column:
     inside = F.replace(F.regexp_extract(raw_field, rf'\A"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(raw_field, rf'\A"{_INSIDE_QUOTES}"?', "")
     value = F.when(raw_field.startswith('"'), F.concat(inside, after)).otherwise(raw_field)
-    return F.when(~raw_field.isin("", '""'), value)
+    return F.when(~raw_field.isin("", '"', '""'), value)
 
 
 def to_integer(value: Column, kind: str) -> Column:

@@ -6,6 +6,7 @@ they run in linear time and constant stack space on lists of any length.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -51,18 +52,18 @@ def join_codes(codes: Column | str) -> Column:
 
 
 def code_array(order: Sequence[str]) -> Column:
-    """A code order as an array literal."""
-    return F.lit(list(order)).cast("array<string>")
+    """A code order as a constant array, built in one call however many codes there are."""
+    return F.from_json(F.lit(json.dumps(list(order))), "array<string>")
 
 
-def has_code(codes: Column | str, code: str) -> Column:
-    """1 if ``code`` is among ``codes``, else 0."""
-    return F.array_contains(codes, code).cast("int")
+def multi_hot(codes: Column | str, order: Sequence[str]) -> Column:
+    """One bit for each code of ``order``. The expression has the same size for any number of codes."""
 
+    def bits_of(own: Column) -> Column:
+        return F.transform(code_array(order), lambda code: F.array_contains(own, code).cast("int"))
 
-def multi_hot(codes: Column | str, order: Sequence[str]) -> Column:
-    """One bit for each code of ``order``."""
-    return F.array(*[has_code(codes, code) for code in order]).cast("array<int>")
+    # Going through a lambda variable computes ``codes`` once per row instead of once per bit.
+    return F.transform(F.array(codes), bits_of)[0]
 
 
 def set_codes(bits: Column | str, order: Sequence[str]) -> Column:
@@ -92,7 +93,8 @@ def print_label_vector(bits: Column) -> Column:
 
 def is_label_vector(cell: Column | str, n_labels: int) -> Column:
     """Whether a cell holds exactly ``n_labels`` bits apart from white space and outer ``'[]``."""
-    pattern = rf"(?U)\A['\[\]]*+\s*+[01](?:\s++[01]){{{n_labels - 1}}}+\s*+['\[\]]*+\z"
+    bits = rf"[01](?:\s++[01]){{{n_labels - 1}}}+" if n_labels else ""
+    pattern = rf"(?U)\A['\[\]]*+\s*+{bits}\s*+['\[\]]*+\z"
     return F.coalesce(F.regexp_like(cell, F.lit(pattern)), F.lit(False))
 
 

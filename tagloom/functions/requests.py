@@ -33,5 +33,4 @@ def request_text(body: Column | str) -> Column:
 
 def text_status(text: Column) -> Column:
     """``missing`` for null, ``empty`` for the empty string, else ``ok``, even for white space alone."""
-    is_empty = text == ""
-    return F.coalesce(F.get(F.lit([OK, EMPTY]), is_empty.cast("int")), F.lit(MISSING))
+    return F.when(text.isNull(), MISSING).when(text == "", EMPTY).otherwise(OK)

@@ -4,6 +4,7 @@ Longest-match tokenization has no built-in expression. These functions keep it r
 are never shuffled for it and the same columns work in streams. Null texts give null.
 """
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
@@ -32,8 +33,19 @@ def map_batches(column: Column | str, shared: T, compute: Callable[[T, pa.Array]
     return F.arrow_udf(apply, result)(column)
 
 
-def _struct(texts: pa.Array, **fields: pa.Array | np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=texts.is_null())
+def _map_texts(text: Column | str, shared: T, compute: Callable[[T, pa.Array], pa.Array], result: str) -> Column:
+    """``map_batches`` where ``compute`` sees each distinct non-null text of a batch once."""
+
+    @functools.wraps(compute)
+    def per_distinct_text(shared: T, texts: pa.Array) -> pa.Array:
+        found = texts.dictionary_encode()
+        return compute(shared, found.dictionary).take(found.indices)
+
+    return map_batches(text, shared, per_distinct_text, result)
+
+
+def _struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def token_counts(text: Column | str, tokenizer: Tokenizer) -> Column:
@@ -43,9 +55,9 @@ def token_counts(text: Column | str, tokenizer: Tokenizer) -> Column:
         tokens = tokenizer.tokenize(texts)
         unknown_at = np.flatnonzero(tokens.values == tokenizer.index[UNKNOWN])
         n_unknown = np.diff(np.searchsorted(unknown_at, tokens.offsets))
-        return _struct(texts, n_tokens=tokens.lengths.astype("int32"), n_unknown=n_unknown.astype("int32"))
+        return _struct(n_tokens=tokens.lengths.astype("int32"), n_unknown=n_unknown.astype("int32"))
 
-    return map_batches(text, tokenizer, count_tokens, "struct<n_tokens: int, n_unknown: int>")
+    return _map_texts(text, tokenizer, count_tokens, "struct<n_tokens: int, n_unknown: int>")
 
 
 def encoded(text: Column | str, tokenizer: Tokenizer, max_length: int) -> Column:
@@ -56,9 +68,9 @@ def encoded(text: Column | str, tokenizer: Tokenizer, max_length: int) -> Column
         tokens = tokenizer.tokenize(texts)
         inputs = tokenizer.frame(tokens, max_length)
         input_ids = inputs.with_values(tokenizer.token_ids[inputs.values])
-        return _struct(texts, input_ids=input_ids.to_arrow(), truncated=tokens.lengths > room)
+        return _struct(input_ids=input_ids.to_arrow(), truncated=tokens.lengths > room)
 
-    return map_batches(text, tokenizer, encode, "struct<input_ids: array<bigint>, truncated: boolean>")
+    return _map_texts(text, tokenizer, encode, "struct<input_ids: array<bigint>, truncated: boolean>")
 
 
 def token_frequencies(text: Column | str, tokenizer: Tokenizer, max_length: int | None = None) -> Column:
@@ -69,35 +81,37 @@ def token_frequencies(text: Column | str, tokenizer: Tokenizer, max_length: int
         if max_length is not None:
             tokens = tokens.truncated(token_room(max_length))
         distinct, counts = tokens.value_counts()
-        pairs = [tokenizer.token_ids[distinct.values], counts.astype("int32")]
-        offsets = pa.array(distinct.offsets, pa.int32())
-        items = pa.StructArray.from_arrays(pairs, ["token_id", "tf"])
-        return pa.ListArray.from_arrays(offsets, items, mask=texts.is_null())
+        items = _struct(token_id=tokenizer.token_ids[distinct.values], tf=counts.astype("int32"))
+        return pa.ListArray.from_arrays(pa.array(distinct.offsets, pa.int32()), items)
 
-    return map_batches(text, tokenizer, count_each_token, "array<struct<token_id: bigint, tf: int>>")
+    return _map_texts(text, tokenizer, count_each_token, "array<struct<token_id: bigint, tf: int>>")
 
 
 def model_inputs(text: Column | str, tokenizer: Tokenizer, max_length: int | None) -> Column:
     """A model's input as token indexes, the compact form in which training keeps its examples."""
 
     def index_tokens(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        return tokenizer.frame(tokenizer.tokenize(texts), max_length).to_arrow(texts.is_null())
+        return tokenizer.frame(tokenizer.tokenize(texts), max_length).to_arrow()
 
-    return map_batches(text, tokenizer, index_tokens, "array<int>")
+    return _map_texts(text, tokenizer, index_tokens, "array<int>")
 
 
-def logits(text: Column | str, *models: TextModel) -> Column:
-    """The logits of a model in code order, or those of several models one after another.
+def scored(text: Column | str, *models: TextModel) -> Column:
+    """A struct of the whole text's ``n_tokens`` and the ``logits``: each model's in code order, one after another.
 
     Several models must share a vocabulary, because each text is tokenized only once.
     """
     check_model_size(sum(model.n_parameters for model in models))
-    if not all(model.tokenizer.vocabulary.equals(models[0].tokenizer.vocabulary) for model in models):
+    if any(model.tokenizer.index != models[0].tokenizer.index for model in models):
         raise ValueError("models that score together must share a vocabulary")
 
     def score(models: Sequence[TextModel], texts: pa.Array) -> pa.Array:
         tokens = models[0].tokenizer.tokenize(texts)
-        scores = [model.logits(model.tokenizer.frame(tokens, model.max_length)) for model in models]
-        return matrix_to_arrow(np.hstack(scores, dtype="float64"), texts.is_null())
+        scores = np.hstack([model.logits(model.tokenizer.frame(tokens, model.max_length)) for model in models])
+        return _struct(n_tokens=tokens.lengths.astype("int32"), logits=matrix_to_arrow(scores))
+
+    return _map_texts(text, models, score, "struct<n_tokens: int, logits: array<double>>")
 
-    return map_batches(text, models, score, "array<double>")
+
+def logits(text: Column | str, *models: TextModel) -> Column:
+    return scored(text, *models)["logits"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
-from typing import ClassVar, NamedTuple, Self
+from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 
@@ -79,6 +79,10 @@ class TextModel(ABC):
         """A model whose parameters can be updated without touching this one."""
         return replace(self, parameters={name: matrix.copy() for name, matrix in self.parameters.items()})
 
+    def batch_of(self, inputs: Ragged) -> Any:
+        """A mini-batch in the form that ``gradients`` takes. It does not depend on trainable parameters."""
+        return inputs
+
     @abstractmethod
     def with_bias(self, bias: np.ndarray) -> Self:
         """A copy with the given constant term for each code."""
@@ -88,5 +92,5 @@ class TextModel(ABC):
         """One row of logits per input, in code order."""
 
     @abstractmethod
-    def gradients(self, inputs: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+    def gradients(self, batch: Any, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
         """The mean cross-entropy of a mini-batch and its gradient for each trainable parameter."""

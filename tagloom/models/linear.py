@@ -24,6 +24,11 @@ class TokenSumModel(TextModel):
         weights = np.zeros((len(tokenizer), len(codes)), np.float32)
         return cls(tokenizer, tuple(codes), max_length, {"weights": weights, **fixed})
 
+    def with_head(self, codes: Sequence[str]) -> Self:
+        """An untrained model for other codes on the same features."""
+        fixed = {name: matrix for name, matrix in self.parameters.items() if name not in self.trainable}
+        return self.untrained(self.tokenizer, codes, self.max_length, **fixed)
+
     @property
     def weights(self) -> np.ndarray:
         return self.parameters["weights"]
@@ -45,16 +50,22 @@ class TokenSumModel(TextModel):
         tokens, factors = self.features(inputs)
         return tokens.sum_lookups(self.weights, factors)
 
-    def gradients(self, inputs: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+    def batch_of(self, inputs: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that occur in a mini-batch, and a dense feature matrix with a column for each."""
         tokens, factors = self.features(inputs)
-        used = np.flatnonzero(np.bincount(tokens.values))
+        occurs = np.zeros(len(self.weights), bool)
+        occurs[tokens.values] = True
+        used = np.flatnonzero(occurs)
         column = np.empty(len(self.weights), np.intp)
         column[used] = np.arange(len(used))
         cells = tokens.row_of_values() * len(used) + column[tokens.values]
-        batch = np.bincount(cells, factors, len(tokens) * len(used)).reshape(len(tokens), len(used))
-        batch = batch.astype(self.weights.dtype, copy=False)
-        loss, slope = loss_and_slope(batch @ self.weights.take(used, axis=0), labels)
-        return loss, {"weights": Gradient(used, batch.T @ slope)}
+        matrix = np.bincount(cells, factors, len(tokens) * len(used)).reshape(len(tokens), len(used))
+        return used, matrix.astype(self.weights.dtype, copy=False)
+
+    def gradients(self, batch: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+        used, matrix = batch
+        loss, slope = loss_and_slope(matrix @ self.weights.take(used, axis=0), labels)
+        return loss, {"weights": Gradient(used, matrix.T @ slope)}
 
 
 class TfidfModel(TokenSumModel):

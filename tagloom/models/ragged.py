@@ -30,8 +30,8 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(_offsets(lengths), lists.flatten().to_numpy(zero_copy_only=False))
 
-    def to_arrow(self, null_where: pa.Array | None = None) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values, mask=null_where)
+    def to_arrow(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -96,6 +96,6 @@ def matrix_from_arrow(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarr
     return _contiguous(lists).flatten().to_numpy().reshape(len(lists), width)
 
 
-def matrix_to_arrow(matrix: np.ndarray, null_where: pa.Array | None = None) -> pa.ListArray:
+def matrix_to_arrow(matrix: np.ndarray) -> pa.ListArray:
     n_rows, width = matrix.shape
-    return Ragged(np.arange(n_rows + 1) * width, matrix.ravel()).to_arrow(null_where)
+    return Ragged(np.arange(n_rows + 1) * width, matrix.ravel()).to_arrow()

@@ -95,6 +95,8 @@ class WordPieceTokenizer(Tokenizer):
     scheme = "wordpiece"
 
     def _cut(self, chunk: str) -> list[int]:
+        if chunk.isascii() and chunk.isalnum():
+            return self._pieces(chunk)
         return [piece for word in _WORD.findall(_INVISIBLE.sub("", chunk)) for piece in self._pieces(word)]
 
     def _pieces(self, word: str) -> list[int]:

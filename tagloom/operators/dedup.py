@@ -75,8 +75,9 @@ def duplicate_groups(
     edges = range_edges(frame, id_col)
     if not nulls_are_copies:
         frame = frame.where(F.col(text_col).isNotNull())
-    rows = with_range_cell(with_digest(frame, text_col).select(id_col, DIGEST), id_col, edges)
-    rows = rows.repartition(DIGEST, CELL)
+    # Both sides of the join below read this one shuffle, as long as no later filter can be pushed into it.
+    keyed = with_digest(frame.where(F.col(id_col).isNotNull()), text_col).select(id_col, DIGEST)
+    rows = with_range_cell(keyed, id_col, edges).repartition(DIGEST, CELL)
 
     group = Window.partitionBy(DIGEST)
     ranges = (
@@ -106,21 +107,26 @@ def duplicate_rows(frame: DataFrame, text_col: str = "abstract_text", id_col: st
 def duplicate_label_losses(
     frame: DataFrame, text_col: str = "abstract_text", id_col: str = "row_id", list_col: str = "meshroot"
 ) -> DataFrame:
-    """The repeated texts whose later copies carry codes that the kept row lacks."""
-    # The null code stands for the row itself, so its figures describe the whole group.
+    """The repeated texts whose later copies carry codes that the kept row lacks.
+
+    A group gathers single codes, not rows or combinations, so it never outgrows the label space.
+    """
     codes = F.coalesce(code_set(label_names(list_col)), F.array())
-    tagged = with_digest(frame, text_col).select(DIGEST, id_col, F.explode(F.array_append(codes, None)).alias("code"))
-    per_code = tagged.groupBy(DIGEST, "code").agg(F.min(id_col).alias("first_id"), F.count("*").alias("n"))
-    groups = per_code.groupBy(DIGEST).agg(
-        F.min("first_id").alias("kept_id"),
-        F.max("n").alias("n_copies"),
-        F.sort_array(F.collect_list(F.when(F.col("code").isNotNull(), F.struct("code", "first_id")))).alias("codes"),
+    tagged = (
+        with_digest(frame, text_col)
+        .select(DIGEST, id_col, codes.alias("codes"))
+        .select("*", F.posexplode_outer("codes").alias("place", "code"))
+    )
+    opens_row = F.coalesce("place", F.lit(0)) == 0
+    groups = tagged.groupBy(DIGEST).agg(
+        F.min(id_col).alias(f"kept_{id_col}"),
+        F.count_if(opens_row).alias("n_copies"),
+        F.min_by("codes", id_col).alias("kept"),
+        F.collect_set("code").alias("seen"),
     )
-    kept = F.filter("codes", lambda entry: entry["first_id"] == F.col("kept_id"))["code"]
-    lost = F.filter("codes", lambda entry: entry["first_id"] != F.col("kept_id"))["code"]
-    return groups.where((F.col("n_copies") > 1) & (F.size(lost) > 0)).select(
-        F.col("kept_id").alias(f"kept_{id_col}"),
+    return groups.where(F.size("seen") > F.size("kept")).select(
+        f"kept_{id_col}",
         "n_copies",
-        join_codes(kept).alias("kept_codes"),
-        join_codes(lost).alias("lost_codes"),
+        join_codes("kept").alias("kept_codes"),
+        join_codes(F.sort_array(F.array_except("seen", "kept"))).alias("lost_codes"),
     )

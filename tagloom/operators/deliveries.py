@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import csv_text
+from tagloom.functions.arrays import computed_once
 from tagloom.runtime import report_frame
 from tagloom.sources.tables import RECORD_COLUMNS
 
@@ -17,40 +18,31 @@ def cut_records(deliveries: DataFrame) -> DataFrame:
 
     ``reason`` says why a record does not have the expected shape, and is null if it does.
     """
-    records = deliveries.select(
-        "file_id", F.posexplode(csv_text.raw_records(F.col("csv_text"))).alias("record_no", "raw_record")
-    )
-    raw = F.col("raw_fields")
-    reason = F.when(csv_text.is_unclosed(F.element_at(raw, -1)), "ends inside a quote").when(
-        F.size(raw) != len(RECORD_COLUMNS), F.format_string(f"has %d fields, not {len(RECORD_COLUMNS)}", F.size(raw))
+    numbered = F.posexplode(csv_text.raw_records(F.col("csv_text"))).alias("record_no", "raw_record")
+    raw_fields, n_columns = F.col("raw_fields"), len(RECORD_COLUMNS)
+    reason = F.coalesce(
+        F.when(csv_text.is_unclosed(F.element_at(raw_fields, -1)), "ends inside a quote"),
+        F.when(F.size(raw_fields) != n_columns, F.format_string(f"has %d fields, not {n_columns}", F.size(raw_fields))),
     )
     return (
-        records.where(F.col("record_no") > 0)
+        deliveries.select("file_id", numbered)
+        .where(F.col("record_no") > 0)
         .withColumn("raw_fields", csv_text.raw_fields("raw_record"))
-        .select(*DELIVERY_ORDER, "raw_record", F.transform(raw, csv_text.field_value).alias("fields"), reason.alias("reason"))
+        .withColumns({"fields": F.transform(raw_fields, csv_text.field_value), "reason": reason})
+        .drop("raw_fields")
     )
 
 
 def parse_records(deliveries: DataFrame) -> DataFrame:
-    """Every record with its ``status``: ok with all typed columns, or bad with a ``reason`` and nulls."""
-    texts = {name: F.get("fields", place) for place, name in enumerate(RECORD_COLUMNS)}
-    numbers = {name: csv_text.to_integer(texts[name], kind) for name, kind in RECORD_COLUMNS.items() if kind != "string"}
-    typed = cut_records(deliveries).withColumns(texts | numbers)
-
-    mistyped = [
-        F.when(texts[name].isNotNull() & F.col(name).isNull(), f"{name} is not of type {RECORD_COLUMNS[name]}")
-        for name in numbers
-    ]
-    # A generator is a barrier to filter pushdown, which would otherwise cut each record once per column.
-    record = F.struct(F.coalesce("reason", *mistyped).alias("reason"), *RECORD_COLUMNS)
-    is_ok = F.col("reason").isNull()
-    return typed.select(*DELIVERY_ORDER, "raw_record", F.inline(F.array(record))).select(
-        *DELIVERY_ORDER,
-        F.when(is_ok, "ok").otherwise("bad").alias("status"),
-        "reason",
-        "raw_record",
-        *[F.when(is_ok, F.col(name)).alias(name) for name in RECORD_COLUMNS],
-    )
+    """Every record with its typed columns and, if it is malformed or a value does not fit, the ``reason``."""
+    columns, misfits = {}, []
+    for place, (name, kind) in enumerate(RECORD_COLUMNS.items()):
+        columns[name] = field = F.get("fields", place)
+        if kind != "string":
+            columns[name] = csv_text.to_integer(field, kind)
+            misfits.append(F.when(field.isNotNull() & F.isnull(name), f"{name} is not of type {kind}"))
+    typed = cut_records(deliveries).withColumns(columns)
+    return typed.withColumn("reason", computed_once(F.coalesce("reason", *misfits))).drop("fields")
 
 
 def ok_records(records: DataFrame) -> DataFrame:

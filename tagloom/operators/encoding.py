@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import encoded, token_frequencies
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, PAD, Tokenizer
+from tagloom.runtime import materialize
 
 
 def encode_unpadded(
@@ -41,8 +42,10 @@ def tfidf_features(
     ``N`` and ``df`` come from ``fit_on`` alone, so that held-out rows leak nothing into the features.
     """
     tokens = token_frequencies(text_col, tokenizer, max_length)
-    frequencies = fit_on.select(F.inline(tokens)).groupBy("token_id").agg(F.count("*").alias("df"))
-    n_fitted = fit_on.agg(F.count("*")).scalar()
+    # Every text also counts once for the null token, whose frequency is therefore N.
+    occurrences = fit_on.select(F.explode(F.array_append(tokens["token_id"], None)).alias("token_id"))
+    frequencies = materialize(occurrences.groupBy("token_id").agg(F.count("*").alias("df")))
+    n_fitted = F.coalesce(frequencies.where(F.col("token_id").isNull()).select("df").scalar(), F.lit(0))
     idf = F.log((n_fitted + 1) / (F.coalesce("df", F.lit(0)) + 1))
     # There is at most one frequency per token, and a tokenizer has checked its number of tokens.
     return (

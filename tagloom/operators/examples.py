@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import each_with_place
 from tagloom.functions.labels import SUBJECT_CODES, code_array, is_label_vector, vector_bits
 from tagloom.operators.ranking import in_id_order, seeded_shuffle
 from tagloom.runtime import materialize
@@ -38,7 +39,7 @@ def in_split(examples: DataFrame, *names: str) -> DataFrame:
 def split_label_balance(examples: DataFrame, codes: Sequence[str] = SUBJECT_CODES) -> DataFrame:
     """Each code's positives in each split, beside the number that the split's size would call for."""
     counts = (
-        examples.select("split_name", F.posexplode("labels").alias("label_idx", "bit"))
+        examples.select("split_name", each_with_place("labels").alias("label_idx", "bit"))
         .groupBy("split_name", "label_idx")
         .agg(F.count("*").alias("n_examples"), F.sum("bit").alias("n_positive"))
     )

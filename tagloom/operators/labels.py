@@ -13,10 +13,20 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.labels import code_set, has_code, is_label_list, join_codes, label_names, name_code, name_codes
+from tagloom.functions.arrays import each, each_with_place
+from tagloom.functions.labels import (
+    code_array,
+    code_set,
+    is_label_list,
+    join_codes,
+    label_names,
+    multi_hot,
+    name_code,
+    name_codes,
+)
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.rows import drop_flags, flag_columns
-from tagloom.runtime import collect_bounded
+from tagloom.runtime import collect_bounded, report_frame
 
 # Every code becomes a column and a model output, which bounds the size of a usable label space.
 MAX_CODES = 100_000
@@ -62,7 +72,7 @@ def label_vocabulary(cells: DataFrame) -> DataFrame:
 
 def label_dictionary(cells: DataFrame) -> DataFrame:
     """Every ``code`` with its place in the label vector and the greatest of the names that have it."""
-    names = cells.select(F.explode("names").alias("name"))
+    names = cells.select(each("names").alias("name"))
     codes = names.groupBy(name_code("name").alias("code")).agg(F.max("name").alias("name"))
     return codes.select("code", (F.row_number().over(Window.orderBy("code")) - 1).alias("label_idx"), "name")
 
@@ -81,7 +91,7 @@ def discover_labels(articles: DataFrame, list_col: str = "meshroot") -> dict[str
 def label_distribution(cells: DataFrame) -> DataFrame:
     """For every code, how many articles lack it (``n_zero``) and have it (``n_one``)."""
     n_one = F.col("n_articles")
-    return _articles_per(cells, F.explode("codes").alias("code")).select(
+    return _articles_per(cells, each("codes").alias("code")).select(
         "code", (_article_total(cells) - n_one).alias("n_zero"), n_one.alias("n_one")
     )
 
@@ -89,7 +99,7 @@ def label_distribution(cells: DataFrame) -> DataFrame:
 def missing_label_columns(cells: DataFrame, flagged_codes: Iterable[str]) -> DataFrame:
     """The codes without an indicator column, with their article count and first and last row."""
     return (
-        cells.withColumn("code", F.explode("codes"))
+        cells.withColumn("code", each("codes"))
         .where(~F.col("code").isin(list(flagged_codes)))
         .groupBy("code")
         .agg(
@@ -129,13 +139,14 @@ def label_cooccurrence(cells: DataFrame) -> DataFrame:
     """
     sets = _articles_per(cells, F.col("codes"))
     pairs = (
-        sets.select("codes", "n_articles", F.posexplode("codes").alias("place", "code_a"))
+        sets.select("codes", "n_articles", each_with_place("codes").alias("place", "code_a"))
         .withColumn("code_b", F.explode(F.slice("codes", F.col("place") + 1, F.size("codes"))))
         .groupBy("code_a", "code_b")
         .agg(F.sum("n_articles").alias("n_both"))
     )
     # No pair is more frequent than either of its codes paired with itself.
-    counted = pairs.withColumns({f"n_{side}": F.max("n_both").over(Window.partitionBy(f"code_{side}")) for side in "ab"})
+    n_a, n_b = (F.max("n_both").over(Window.partitionBy(code)) for code in ("code_a", "code_b"))
+    counted = pairs.withColumns({"n_a": n_a, "n_b": n_b})
     lift = F.col("n_both").cast("double") * _article_total(sets) / (F.col("n_a").cast("double") * F.col("n_b"))
     return counted.where(F.col("code_a") != F.col("code_b")).select(
         "code_a", "code_b", "n_a", "n_b", "n_both", lift.alias("lift")
@@ -144,15 +155,13 @@ def label_cooccurrence(cells: DataFrame) -> DataFrame:
 
 def stale_indicator_audit(articles: DataFrame, list_col: str = "meshroot") -> DataFrame:
     """For each delivered indicator, how often it agrees and disagrees with the label list."""
-    verdicts = [
-        F.struct(F.lit(code).alias("code"), F.col(column).alias("flag"), has_code("codes", code).alias("listed"))
-        for code, column in flag_columns(articles).items()
-    ]
-    flag, listed = F.col("flag"), F.col("listed")
-    return (
-        with_code_sets(articles, list_col)
-        .select(F.inline(F.array(*verdicts)))
-        .groupBy("code")
+    flags = flag_columns(articles)
+    flag, listed = F.col("flag"), F.get("listed", "place")
+    counts = (
+        articles.where(is_label_list(list_col))
+        .withColumn("listed", multi_hot(name_codes(label_names(list_col)), list(flags)))
+        .select("listed", F.posexplode(F.array(*flags.values())).alias("place", "flag"))
+        .groupBy(F.get(code_array(flags), "place").alias("code"))
         .agg(
             F.count_if((flag == 1) & (listed == 1)).alias("n_both"),
             F.count_if((flag == 1) & (listed == 0)).alias("n_flag_only"),
@@ -161,6 +170,7 @@ def stale_indicator_audit(articles: DataFrame, list_col: str = "meshroot") -> Da
             F.count_if(flag.isNull() | ~flag.isin(0, 1)).alias("n_unknown"),
         )
     )
+    return report_frame(articles.sparkSession, zip(flags), "code string").join(counts, "code", "left").fillna(0)
 
 
 def first_copies_with_code(
@@ -192,12 +202,11 @@ def relabel(articles: DataFrame, codes: Sequence[str], list_col: str = "meshroot
     """
     names_col = f"{list_col}_labels"
     columns = indicator_names(codes, [*articles.columns, "labels"])
+    indicators = [f"labels[{place}] AS `{column}`" for place, column in enumerate(columns)]
     return (
         drop_flags(articles)
         .where(is_label_list(list_col))
         .withColumn(names_col, label_names(list_col))
-        .withColumn("listed_codes", name_codes(names_col))
-        .withColumns({column: has_code("listed_codes", code) for column, code in zip(columns, codes)})
-        .withColumn("labels", F.array(*columns).cast("array<int>"))
-        .drop("listed_codes")
+        .withColumn("labels", multi_hot(name_codes(names_col), codes))
+        .selectExpr("* EXCEPT (labels)", *indicators, "labels")
     )

@@ -62,7 +62,7 @@ def recommend_max_length(measured: DataFrame, limit: int = MODEL_LENGTH_LIMIT) -
 def length_histograms(measured: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms, empty bins included, of the column ``n_<measure>`` for each measure in ``bins``.
 
-    The last bin includes its upper edge. If all lengths are equal, the range is that length ± 0.5.
+    The last bin includes its upper edge. If all lengths are equal, the range runs from 0.5 below to 0.5 above.
     """
     lengths = [
         F.struct(F.lit(measure).alias("measure"), F.lit(n_bins).alias("n_bins"), F.col(f"n_{measure}").alias("length"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import each_with_place
 from tagloom.functions.labels import SUBJECT_CODES, code_array, decode_labels, vector_bits
 from tagloom.functions.scores import (
     DEFAULT_THRESHOLD,
@@ -45,12 +46,14 @@ def with_truth(log: DataFrame, examples: DataFrame, n_labels: int = len(SUBJECT_
 
 def scored_log(log: DataFrame, examples: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFrame:
     """The rows of a logit log that count, each ``log_id`` once, with their true ``labels``."""
-    return with_truth(sound_log_rows(log, n_labels).dropDuplicates(["log_id"]), examples, n_labels)
+    # With ``dropDuplicates`` instead, Spark would not share later shuffles between two uses of the result.
+    one_copy = [F.first(name).alias(name) for name in log.columns if name != "log_id"]
+    return with_truth(sound_log_rows(log, n_labels).groupBy("log_id").agg(*one_copy), examples, n_labels)
 
 
 def label_scores(scored: DataFrame) -> DataFrame:
     """One row per scored row and label, with ``label_idx``, ``logit`` and the true ``bit``."""
-    exploded = scored.select("*", F.posexplode("logits").alias("label_idx", "logit"))
+    exploded = scored.select("*", each_with_place("logits").alias("label_idx", "logit"))
     return exploded.withColumn("bit", F.get("labels", "label_idx")).drop("logits", "labels")
 
 
@@ -89,7 +92,9 @@ def mean_loss() -> Column:
     return (F.sum("loss_sum") / F.sum("n")).alias("loss")
 
 
-def confusion_counts(scored: DataFrame, keys: Sequence[str] = PHASE_KEYS, codes: Sequence[str] = SUBJECT_CODES) -> DataFrame:
+def confusion_counts(
+    scored: DataFrame, keys: Sequence[str] = PHASE_KEYS, codes: Sequence[str] = SUBJECT_CODES
+) -> DataFrame:
     """The confusion matrix, precision, recall and F1 of every code in every group."""
     return label_outcomes(scored, keys).select(
         *keys,

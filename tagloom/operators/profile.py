@@ -10,8 +10,8 @@ from pyspark.sql.types import NumericType
 
 from tagloom.functions.labels import is_label_list
 from tagloom.functions.text import text_digest, word_count
-from tagloom.operators.quantiles import exact_percentiles
-from tagloom.runtime import materialize
+from tagloom.operators.quantiles import exact_percentiles, narrowing_steps
+from tagloom.runtime import materialize, report_frame
 
 # 65,536 registers give a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -30,26 +30,21 @@ def table_shape(frame: DataFrame) -> DataFrame:
 
 def column_info(frame: DataFrame) -> DataFrame:
     """Every column's position, type and numbers of present and missing values."""
-    types = dict(frame.dtypes)
-    return _row_per_column(
-        frame,
-        frame.columns,
-        lambda name: [
-            F.lit(frame.columns.index(name)).alias("position"),
-            F.lit(types[name]).alias("data_type"),
-            F.count(name).alias("n_non_null"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-        ],
+    names, types = zip(*frame.dtypes)
+    counts = frame.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, names)).alias("filled"))
+    return counts.select("n_rows", F.posexplode("filled").alias("position", "n_non_null")).select(
+        F.get(F.lit(list(names)), "position").alias("column_name"),
+        "position",
+        F.get(F.lit(list(types)), "position").alias("data_type"),
+        "n_non_null",
+        (F.col("n_rows") - F.col("n_non_null")).alias("n_null"),
     )
 
 
 def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of distinct non-null values in each text column."""
-
-    def figures(name: str) -> list[Column]:
-        return [F.count_distinct(F.when(F.col(name).isNotNull(), text_digest(name))).alias("n_distinct")]
-
-    return _row_per_column(frame, columns, figures)
+    digests = frame.select(*[F.when(F.isnotnull(name), text_digest(name)).alias(name) for name in columns])
+    return _row_per_column(digests, columns, lambda name: [F.count_distinct(name).alias("n_distinct")])
 
 
 def approx_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,32 +59,22 @@ def approx_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 def describe_numeric(frame: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
-
-    Nulls and NaN are ignored. The table is scanned once, into counts per distinct value.
-    """
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column, ignoring null and NaN."""
     names = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
-    values = F.array(*[F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in names])
-    counts = frame.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
-    counts = materialize(counts.withColumnRenamed("count", "n"))
-
-    quartiles = exact_percentiles(counts.where(F.col("value").isNotNull()), [25, 50, 75], ["place"])
-    # Moments are taken about the median, which keeps them accurate for large values that lie close together.
-    offset = F.col("value") - F.col("p50")
-    n = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
-    mean_offset = F.try_divide(F.sum(offset * F.col("n")), n)
-    squares = F.sum(offset * offset * F.col("n")) - n * mean_offset * mean_offset
+    cells = F.posexplode(F.array(*[F.col(name).cast("double") for name in names])).alias("place", "value")
+    values = frame.select(cells).where(F.col("value").isNotNull() & ~F.isnan("value"))
+
+    moments = values.groupBy("place").agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
+    )
+    counts = materialize(values.groupBy("place", "value").agg(F.count("*").alias("n")))
+    percentiles = exact_percentiles(counts, [0, 25, 50, 75, 100], ["place"], narrowing_steps(counts.count()))
     return (
-        counts.join(quartiles, "place", "left")
-        .groupBy(F.get(F.lit(names), "place").alias("column_name"))
-        .agg(
-            n.alias("n"),
-            (F.max("p50") + mean_offset).alias("mean"),
-            F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
-            F.min("value").alias("min_value"),
-            *[F.max(quartile).alias(quartile) for quartile in ("p25", "p50", "p75")],
-            F.max("value").alias("max_value"),
-        )
+        report_frame(frame.sparkSession, enumerate(names), "place int, column_name string")
+        .join(moments.join(percentiles, "place"), "place", "left")
+        .fillna({"n": 0})
+        .withColumnsRenamed({"p0": "min_value", "p100": "max_value"})
+        .drop("place")
     )
 
 

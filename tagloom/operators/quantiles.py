@@ -16,6 +16,13 @@ from tagloom.operators.ranking import CELL, magnitude_cell, sum_before
 # With these steps no window sees more than a few million rows, for any finite doubles.
 ANY_NUMBERS = (8, 30)
 
+_VALUES_PER_WINDOW = 100_000
+
+
+def narrowing_steps(n_distinct: int) -> Sequence[int]:
+    """The ``steps`` that ``exact_percentiles`` needs for this many distinct values."""
+    return () if n_distinct <= _VALUES_PER_WINDOW else ANY_NUMBERS
+
 
 def exact_percentiles(
     counts: DataFrame, percents: Sequence[int], keys: Sequence[str] = (), steps: Sequence[int] = ANY_NUMBERS
@@ -23,26 +30,24 @@ def exact_percentiles(
     """One row per group with a column ``p50`` and so on for each percent, interpolated linearly.
 
     ``counts`` holds ``keys``, a non-null ``value`` and its number of rows ``n``. ``steps`` are the
-    resolutions, in bits, of the cells to narrow through; few distinct values need none. Without
-    ``keys`` the result always has one row, with nulls if there are no values.
+    resolutions, in bits, of the cells to narrow through; few distinct values need none. Groups must be
+    few, such as a table's columns, because two rows per group and percent are broadcast. Without ``keys``
+    the result always has one row, with nulls if there are no values.
     """
     cells = [magnitude_cell(F.col("value"), bits) for bits in steps] + [F.col("value")]
     target = [*keys, "pct", "is_upper", "hundredths"]
 
     found = _cell_of_rank(_wanted_ranks(counts.withColumn(CELL, cells[0]), percents, keys), target)
     for coarse, fine in zip(cells, cells[1:]):
-        inside = counts.withColumn(CELL, coarse).join(found, [*keys, CELL]).withColumn(CELL, fine)
+        inside = counts.withColumn(CELL, coarse).join(F.broadcast(found), [*keys, CELL]).withColumn(CELL, fine)
         sizes = inside.groupBy(*target, "rank", CELL).agg(F.sum("n").alias("n"))
         found = _cell_of_rank(sizes.withColumn("before", sum_before("n", target, CELL)), target)
 
-    def interpolated(pct: int):
-        low, high, hundredths = (
-            extreme(F.when(F.col("pct") == pct, F.col(name).cast("double")))
-            for extreme, name in ((F.min, CELL), (F.max, CELL), (F.max, "hundredths"))
-        )
-        return (low + (high - low) * hundredths / 100).alias(f"p{pct}")
-
-    return found.groupBy(*keys).agg(*map(interpolated, percents))
+    interpolated = found.groupBy(*keys, "pct").agg(
+        F.expr(f"min({CELL}) + (max({CELL}) - min({CELL})) * double(max(hundredths)) / 100").alias("value")
+    )
+    columns = [F.max(F.when(F.col("pct") == pct, F.col("value"))).alias(f"p{pct}") for pct in percents]
+    return interpolated.groupBy(*keys).agg(*columns)
 
 
 def _wanted_ranks(counts: DataFrame, percents: Sequence[int], keys: Sequence[str]) -> DataFrame:

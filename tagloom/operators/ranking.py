@@ -28,6 +28,11 @@ def _cell_count(spark: SparkSession) -> int:
     return _CELLS_PER_PARTITION * shuffle_partitions(spark)
 
 
+def _never_null(cell: Column) -> Column:
+    """Joins add null checks on nullable keys to one side only, which keeps the sides from sharing a shuffle."""
+    return F.coalesce(cell, F.lit(0))
+
+
 def draw(seed: int, purpose: str, *identity: Column | str) -> Column:
     """A random bigint fixed by the row's identity; unlike ``rand``, it ignores how rows are stored."""
     return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(purpose), *identity)
@@ -41,7 +46,7 @@ def draw_cell(spark: SparkSession, drawn: Column) -> Column:
 def magnitude_cell(value: Column, bits: int) -> Column:
     """Cells for numbers of unknown range: ``2 ** bits`` of them between a number and its double."""
     magnitude = F.coalesce(F.log2(F.abs(value.cast("double"))) + _EXPONENT_SHIFT, F.lit(0.0))
-    return F.floor(F.signum(value) * F.least(magnitude, F.lit(2.0 * _EXPONENT_SHIFT)) * 2**bits)
+    return _never_null(F.floor(F.signum(value) * F.least(magnitude, F.lit(2.0 * _EXPONENT_SHIFT)) * 2**bits))
 
 
 def range_edges(frame: DataFrame, column: str) -> list[float]:
@@ -54,7 +59,7 @@ def range_edges(frame: DataFrame, column: str) -> list[float]:
 def with_range_cell(frame: DataFrame, column: str, edges: list[float]) -> DataFrame:
     """Add the ``cell`` that ``column`` falls into."""
     cells = Bucketizer(splits=edges, inputCol=column, outputCol=CELL).transform(frame)
-    return cells.withColumn(CELL, F.coalesce(F.col(CELL).cast("bigint"), F.lit(0)))
+    return cells.withColumn(CELL, _never_null(F.col(CELL).cast("bigint")))
 
 
 def sum_before(amount: Column | str, keys: Sequence[str], order: Column | str) -> Column:
@@ -101,6 +106,13 @@ def seeded_shuffle(
     return with_position(frame.withColumn(CELL, draw_cell(frame.sparkSession, drawn)), within, [drawn, id_col])
 
 
+def random_holdout(frame: DataFrame, percent: int, id_col: str = "row_id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """The id and ``side`` of every row: holdout for ``percent`` of them, give or take one, chosen by id alone."""
+    is_held_out = F.col("position") * percent % 100 >= 100 - percent
+    side = F.when(is_held_out, "holdout").otherwise("train")
+    return seeded_shuffle(frame.select(id_col), id_col, seed).select(id_col, side.alias("side"))
+
+
 def in_id_order(frame: DataFrame, id_col: str = "row_id") -> DataFrame:
     """Add each row's ``position`` by ascending id, closing any gaps between the ids."""
     return with_position(with_range_cell(frame, id_col, range_edges(frame, id_col)), [], [id_col])

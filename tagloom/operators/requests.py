@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import computed_once
 from tagloom.functions.requests import OK, request_text, text_status
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Add the decoded ``texts`` of each body and its ``status``. No body, however broken, fails the job."""
-    return requests.withColumn("texts", request_text("body")).withColumn("status", text_status(F.col("texts")))
+    decoded = requests.withColumn("texts", computed_once(request_text("body")))
+    return decoded.withColumn("status", text_status(F.col("texts")))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -12,8 +12,13 @@ from tagloom.sources.tables import FLAG_PREFIX
 
 
 def head_rows(frame: DataFrame, n: int = 5, id_col: str = "row_id") -> DataFrame:
-    """The first ``n`` rows in file order, with their ``position``."""
-    return frame.orderBy(id_col).limit(n).withColumn("position", F.row_number().over(Window.orderBy(id_col)) - 1)
+    """The first ``n`` rows in file order, with their ``position``.
+
+    Only the id column is searched. The other columns are then read from just the row groups that matter.
+    """
+    last_id = frame.select(id_col).orderBy(id_col).limit(n).agg(F.max(id_col)).first()[0]
+    first = frame.where(F.col(id_col) <= F.lit(last_id)).orderBy(id_col).limit(n)
+    return first.withColumn("position", F.row_number().over(Window.orderBy(id_col)) - 1)
 
 
 def lookup_rows(frame: DataFrame, ids: Iterable[int], id_col: str = "row_id") -> DataFrame:

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import each_with_place
 from tagloom.functions.labels import SUBJECT_CODES, code_array, decode_labels
 from tagloom.functions.requests import OK, text_status
 from tagloom.functions.scores import DEFAULT_THRESHOLD, decisions
-from tagloom.functions.tokens import encoded, logits, map_batches, token_counts
+from tagloom.functions.tokens import encoded, logits, map_batches, scored
 from tagloom.models.base import MAX_PARAMETERS, TextModel
 from tagloom.models.dense import DenseHead
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
@@ -22,15 +23,10 @@ from tagloom.sources.checkpoints import model_from_weights
 
 
 def _row_per_code(frame: DataFrame, keep: Sequence[str], scores: Column, codes: Sequence[str]) -> DataFrame:
-    exploded = frame.select(*keep, F.posexplode(scores).alias("place", "logit"))
+    exploded = frame.select(*keep, each_with_place(scores).alias("place", "logit"))
     return exploded.select(*keep, "place", F.get(code_array(codes), F.col("place") % len(codes)).alias("code"), "logit")
 
 
-def with_logits(frame: DataFrame, model: TextModel, text_col: str = "abstract_text") -> DataFrame:
-    """Add the array ``logits``, in the model's code order."""
-    return frame.withColumn("logits", logits(text_col, model))
-
-
 def score_logits(frame: DataFrame, model: TextModel, keep: Sequence[str], text_col: str = "abstract_text") -> DataFrame:
     """One row per non-null text and code: the columns ``keep``, ``code`` and ``logit``."""
     return _row_per_code(frame, keep, logits(text_col, model), model.codes).drop("place")
@@ -42,7 +38,8 @@ def score_with_each(
     """``score_logits`` for several models with the same vocabulary and codes, told apart by the column ``key``."""
     codes = next(iter(models.values())).codes
     rows = _row_per_code(frame, keep, logits(text_col, *models.values()), codes)
-    return rows.select(F.get(F.lit(list(models)), F.expr(f"int(place div {len(codes)})")).alias(key), *keep, "code", "logit")
+    which_model = F.get(F.lit(list(models)), F.expr(f"int(place div {len(codes)})"))
+    return rows.select(which_model.alias(key), *keep, "code", "logit")
 
 
 def score_with_weight_table(
@@ -99,11 +96,12 @@ def predict(
 
 def metrics_by_text_length(examples: DataFrame, model: TextModel, limit: int = MODEL_LENGTH_LIMIT) -> DataFrame:
     """Macro metrics for texts that fit the model's input, are truncated, or would not even fit ``limit``."""
-    n_tokens = token_counts("abstract_text", model.tokenizer)["n_tokens"]
+    n_tokens = F.col("scored.n_tokens")
     band = (
         F.when(n_tokens <= token_room(model.max_length or limit), "fits")
         .when(n_tokens <= token_room(limit), "truncated")
         .otherwise("over_limit")
     )
-    scored = with_logits(examples, model).withColumn("length_band", band)
-    return macro_metrics(scored, ["length_band"], count_as="n_examples")
+    rows = examples.withColumn("scored", scored("abstract_text", model))
+    banded = rows.select("labels", "scored.logits", band.alias("length_band"))
+    return macro_metrics(banded, ["length_band"], count_as="n_examples")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagloom.models.ragged import Ragged
 from tagloom.operators.examples import TEST, TRAIN, VAL
 from tagloom.operators.ranking import DEFAULT_SEED, draw
-from tagloom.runtime import materialize, ship_package
+from tagloom.runtime import materialize, ship_package, task_count
 
 HOLDOUT_SHARES = {TRAIN: 0.85, "holdout": 0.15}
 ROWS_PER_BUCKET = 50_000
@@ -68,6 +68,7 @@ def stratified_split(
     return (
         _with_bucket(rows, n_buckets, max(1, rows_per_bucket // _CHUNKS_PER_BUCKET), seed)
         .withColumn("drawn", draw(seed, "split", "id"))
+        .repartitionById(task_count(frame.sparkSession, n_buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(split_bucket, f"id {dict(rows.dtypes)['id']}, split_name string")
         .withColumnRenamed("id", id_col)
@@ -82,10 +83,11 @@ def _with_bucket(rows: DataFrame, n_buckets: int, chunk_rows: int, seed: int) ->
     sizes = materialize(tagged.groupBy("label").count())
     rarest = tagged.join(sizes, "label").groupBy("id").agg(F.min(F.struct("count", "label", "labels")).alias("rarest"))
     drawn = draw(seed, "bucket", "id")
+    first_slot = F.pmod(F.xxhash64("rarest.label"), n_buckets)
     chunk = F.pmod(drawn, F.ceil(F.col("rarest.count") / chunk_rows))
-    labelled = rarest.select("id", "rarest.labels", (F.pmod(F.xxhash64("rarest.label"), n_buckets) + chunk).alias("slot"))
+    labelled = rarest.select("id", "rarest.labels", (first_slot + chunk).alias("slot"))
     unlabelled = rows.where(F.coalesce(F.size("labels"), F.lit(0)) <= 0).withColumn("slot", drawn)
-    return labelled.unionByName(unlabelled).select("id", "labels", F.pmod("slot", n_buckets).alias("bucket"))
+    return labelled.unionByName(unlabelled).withColumn("bucket", F.pmod("slot", n_buckets).cast("int")).drop("slot")
 
 
 def _balanced_sides(labels: Ragged, shares: np.ndarray, dither: float) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.deliveries import DELIVERY_ORDER, bad_records, ok_records, parse_records
-from tagloom.plans.outputs import write_table
+from tagloom.plans.outputs import write_tables
 from tagloom.runtime import report_frame, spread, stage
 from tagloom.sources import files
 from tagloom.sources.csv_files import read_deliveries
@@ -34,8 +34,8 @@ def ingest_deliveries(
     ``input_path`` is a table of deliveries, or a folder of CSV files to number from ``first_file_id``.
     """
     records = _parsed_once(spark, input_path, first_file_id)
-    accepted = write_table(ok_records(records), output_folder, "records")
-    return accepted, write_table(bad_records(records), output_folder, "quarantine")
+    tables = write_tables({"records": ok_records(records), "quarantine": bad_records(records)}, output_folder)
+    return tables["records"], tables["quarantine"]
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,12 @@ class StoredCorpus:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        return latest_version(self.spark, self.location) is not None
+
     def create(self, articles: DataFrame) -> None:
         """Start the corpus with the first copy of every text in ``articles``."""
-        if latest_version(self.spark, self.location):
+        if self.exists():
             raise FileExistsError(f"there is a corpus at {self.location} already")
         texts = articles.withColumn("abstract_text", F.nullif("abstract_text", F.lit("")))
         origin = F.lit("articles").alias("origin"), F.col("row_id").alias("source_id"), F.lit(0).alias("record_no")
@@ -70,8 +73,7 @@ class StoredCorpus:
             "quarantine": bad_records(records).join(self.quarantine(), [*DELIVERY_ORDER, "raw_record"], "left_anti"),
         }
         with new_version(self.spark, self.location, tables=list(additions), source=str(input_path)) as version:
-            for name, rows in additions.items():
-                rows.write.parquet(files.join(version.path, name))
+            write_tables(additions, version.path)
 
     def rows(self) -> DataFrame:
         """All articles, with the ``origin``, ``source_id`` and ``record_no`` that they came from."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tagloom.sources import files
@@ -17,3 +19,13 @@ def write_table(frame: DataFrame, output_folder: str, name: str, partition_by: S
     path = files.join(output_folder, name)
     frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_tables(frames: Mapping[str, DataFrame], output_folder: str) -> dict[str, DataFrame]:
+    """``write_table`` for independent tables at once, so that their small stages do not wait for each other."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(frame.sparkSession)(write_table), frame, output_folder, name)
+            for name, frame in frames.items()
+        }
+        return {name: write.result() for name, write in writes.items()}

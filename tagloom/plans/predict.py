@@ -51,8 +51,7 @@ def refresh_predictions(
     stored = store.read().withColumnRenamed("prediction", "old_prediction")
     new, old = F.col("prediction"), F.col("old_prediction")
     action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    changes = materialize(
-        answers.where(is_accepted()).join(stored, "request_id", "left").select("request_id", new, old, action.alias("action"))
-    )
+    compared = answers.where(is_accepted()).join(stored, "request_id", "left")
+    changes = materialize(compared.select("request_id", new, old, action.alias("action")))
     store.upsert(changes.where(F.col("action") != "unchanged").select("request_id", "prediction"))
     return changes

@@ -66,8 +66,8 @@ def prepare_dataset(
         articles = articles.dropna(subset="abstract_text")
     kept = materialize(keep_first(articles, verify=True).select("row_id", "meshroot"))
 
-    malformed = articles.where(~is_label_list("meshroot"))
-    write_table(malformed.join(kept.where(~is_label_list("meshroot")), "row_id", "left_semi"), output_folder, QUARANTINE)
+    is_bad = ~is_label_list("meshroot")
+    write_table(articles.where(is_bad).join(kept.where(is_bad), "row_id", "left_semi"), output_folder, QUARANTINE)
 
     placed = articles.join(place_articles(kept, shares, seed), "row_id")
     labels = discover_labels(kept)
@@ -78,8 +78,8 @@ def prepare_dataset(
 
     prepared = relabel(placed, list(labels))
     trailing = ["row_id", "position", "split_name"]
-    ordered = prepared.select(*prepared.drop(*trailing).columns, *trailing).sortWithinPartitions("split_name", "position")
-    path = write_splits(ordered, output_folder, output_format)
+    ordered = prepared.select(*prepared.drop(*trailing).columns, *trailing)
+    path = write_splits(ordered.sortWithinPartitions("split_name", "position"), output_folder, output_format)
     logger.info("Wrote splits with %d labels to %s", len(labels), path)
     return PreparedDataset(path, labels)
 

@@ -12,7 +12,7 @@ from tagloom.functions.text import text_digest
 from tagloom.operators import labels, lengths
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.profile import column_info
-from tagloom.plans.outputs import write_table
+from tagloom.plans.outputs import write_table, write_tables
 from tagloom.runtime import materialize, spread, stage
 from tagloom.sources.checkpoints import load_tokenizer
 from tagloom.sources.csv_files import read_corpus
@@ -60,11 +60,11 @@ def profile_corpus(spark: SparkSession, corpus_path: str, vocabulary_path: str,
         "labelset_frequencies": labels.labelset_frequencies(cells),
         "length_histograms": lengths.length_histograms(kept),
     }
-    tables = {name: write_table(frame, output_folder, name) for name, frame in details.items()}
+    tables = write_tables(details, output_folder)
 
     count = F.count("*")
     n_rows = facts.agg(count).scalar()
-    labelsets = tables["labelset_frequencies"]
+    labelsets = cells.groupBy("codes").agg(F.sum("n_articles").alias("n_articles"))
     summary = kept.agg(
         count.alias("n_kept"),
         F.count("n_chars").alias("n_texts"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -32,8 +31,6 @@ from tagloom.training.newton import fit_dense_head
 from tagloom.training.trainer import HISTORY_SCHEMA, TrainingRun, TrainingSettings, fit, full_batch_step
 from tagloom.training.validation import place_of_best, validate
 
-logger = logging.getLogger(__name__)
-
 LINEAR_SETTINGS = TrainingSettings()
 FINETUNE_SETTINGS = TrainingSettings(batch_size=None, learning_rate=0.01)
 TFIDF_SETTINGS = TrainingSettings(learning_rate=0.2)
@@ -128,7 +125,8 @@ def search_learning_rate(
     if train_losses[0] is not None and scores[0].n_examples:
         best = place_of_best([score.f1 for score in scores])
         save_model(spark, models[best], model_location, settings=asdict(trials[best]), val=scores[best]._asdict())
-        rows = [(trial.learning_rate, score.loss, score.f1, trial is trials[best]) for trial, score in zip(trials, scores)]
+        for trial, score in zip(trials, scores):
+            rows.append((trial.learning_rate, score.loss, score.f1, trial is trials[best]))
     return report_frame(spark, rows, "learning_rate double, val_loss double, val_f1 double, is_best boolean")
 
 
@@ -152,14 +150,14 @@ def compare_max_lengths(
     return runs
 
 
-def fit_tfidf_vocabulary(train: DataFrame, codes: Sequence[str], size: int = DEFAULT_VOCABULARY_SIZE) -> TfidfModel:
-    """An untrained model over the most frequent terms of the whole train texts, with their document frequencies."""
+def fit_tfidf_features(train: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) -> TfidfModel:
+    """A model without outputs: the most frequent terms of the whole train texts and their document frequencies."""
     terms = collect_bounded(term_vocabulary(train, size, min_articles=2), MAX_VOCABULARY_SIZE, "the vocabulary")
     terms = terms.sort_by("token_id")
     tokens = [*SPECIAL_TOKENS, *terms["term"].to_pylist()]
     frequencies = np.array([train.count()] * len(SPECIAL_TOKENS) + terms["n_articles"].to_pylist(), np.float64)
     tokenizer = TermTokenizer(pa.table({"token_id": np.arange(len(tokens)), "token": tokens}))
-    return TfidfModel.untrained(tokenizer, codes, max_length=None, document_frequency=frequencies[:, None])
+    return TfidfModel.untrained(tokenizer, codes=(), max_length=None, document_frequency=frequencies[:, None])
 
 
 def train_tfidf_classifier(
@@ -172,7 +170,8 @@ def train_tfidf_classifier(
 ) -> TrainingRun:
     """Train a linear classifier on TF-IDF of whole texts. It needs no given vocabulary."""
     train, val = data.read(spark)
-    return fit_new(fit_tfidf_vocabulary(train, data.codes, vocabulary_size), train, val, settings, save_folder, resume)
+    model = fit_tfidf_features(train, vocabulary_size).with_head(data.codes)
+    return fit_new(model, train, val, settings, save_folder, resume)
 
 
 def pretrain_encoder(

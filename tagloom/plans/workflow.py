@@ -1,4 +1,4 @@
-"""Whole workflows, from a raw corpus to a saved model and a prediction for every article."""
+"""The whole workflow, from a raw corpus to a published model and a prediction for every article."""
 
 from __future__ import annotations
 
@@ -10,25 +10,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.labels import decode_labels, join_codes, multi_hot, vector_bits
+from tagloom.functions.labels import decode_labels, vector_bits
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH
-from tagloom.operators.dedup import keep_first
-from tagloom.operators.examples import SPLIT_NAMES, TEST, TRAIN, in_split
-from tagloom.operators.labels import discover_labels, with_code_sets
+from tagloom.operators.examples import SPLIT_NAMES, TEST, TRAIN
 from tagloom.operators.ranking import DEFAULT_SEED
 from tagloom.operators.scoring import predicted_codes
-from tagloom.operators.stratify import HOLDOUT_SHARES, stratified_split
 from tagloom.plans import train
 from tagloom.plans.evaluate import evaluate_checkpoint
 from tagloom.plans.outputs import write_table
 from tagloom.plans.prepare import PreparedDataset, prepare_dataset
-from tagloom.runtime import materialize, spread, stage
 from tagloom.sources import files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
 from tagloom.sources.splits import read_examples
 from tagloom.sources.versions import latest_version, new_version
-from tagloom.training.dataset import EncodedExamples
-from tagloom.training.trainer import TrainingRun, TrainingSettings, fit
+from tagloom.training.trainer import TrainingRun, TrainingSettings
 from tagloom.training.validation import place_of_best
 
 logger = logging.getLogger(__name__)
@@ -37,7 +32,6 @@ CHECKPOINTS = "checkpoints"
 MODEL = "model"
 
 ARCHITECTURES = {"linear": train.LINEAR_SETTINGS, "transformer": train.ENCODER_SETTINGS}
-MANY_LABELS_SETTINGS = TrainingSettings(batch_size=64, learning_rate=0.6)
 
 
 @dataclass(frozen=True)
@@ -133,35 +127,3 @@ def _train(spark: SparkSession, workflow: Workflow, prepared: PreparedDataset, o
     pretraining = train.pretrain_encoder(texts, vocabulary, encoder, workflow.max_length, resume=True)
     pretrained = Epoch(encoder, len(pretraining.history))
     return train.finetune_encoder(spark, data, pretrained, checkpoints, settings, resume=True)
-
-
-def train_heading_classifier(
-    articles: DataFrame,
-    model_location: str,
-    list_col: str = "headings",
-    vocabulary_size: int = 8_000,
-    settings: TrainingSettings = MANY_LABELS_SETTINGS,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Discover a large label space in ``list_col``, fit a TF-IDF classifier for it and label all articles.
-
-    A label-balanced 15% of the deduplicated articles is held out and has no influence on the model, which
-    is saved with the name of every code. The result has each article's ``side``, true and predicted codes.
-    """
-    articles = articles.where(F.col("abstract_text").isNotNull()).select("row_id", "abstract_text", list_col)
-    kept = stage(with_code_sets(keep_first(articles), list_col), "labelled-articles")
-    examples = spread(kept.join(materialize(stratified_split(kept, HOLDOUT_SHARES, seed=seed)), "row_id"), "row_id")
-
-    labels = discover_labels(in_split(examples, TRAIN), list_col)
-    train_rows = in_split(examples, TRAIN).withColumns({"example_id": F.col("row_id"), "labels": multi_hot("codes", labels)})
-    model = train.fit_tfidf_vocabulary(train_rows, list(labels), vocabulary_size)
-    with EncodedExamples(train_rows, model) as train_set:
-        model = fit(model.with_bias(train_set.label_log_odds()), train_set, None, settings).model
-    save_model(articles.sparkSession, model, model_location, settings=asdict(settings), label_names=labels)
-
-    return examples.select(
-        "row_id",
-        F.col("split_name").alias("side"),
-        join_codes("codes").alias("true_codes"),
-        predicted_codes("abstract_text", model).alias("prediction"),
-    )

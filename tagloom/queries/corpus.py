@@ -51,7 +51,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_shape(_articles(spark, data_dir))
 
 
-TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE articles))::INT AS n_columns FROM articles"
+TABLE_SHAPE_SQL = """
+SELECT count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE articles))::INT AS n_columns FROM articles"""
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:

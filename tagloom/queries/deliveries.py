@@ -39,7 +39,8 @@ ok_records AS (
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the deliveries and list every record: ok with its main fields, or bad and quarantined."""
     records, quarantine = ingest_deliveries(spark, table_path(data_dir, "corpus_files"), work_folder(spark, "ingest"))
-    ok = records.select(*DELIVERY_ORDER, F.lit("ok").alias("status"), "title", "abstract_text", "accession", "meshroot", "flag_z")
+    shown = "title", "abstract_text", "accession", "meshroot", "flag_z"
+    ok = records.select(*DELIVERY_ORDER, F.lit("ok").alias("status"), *shown)
     return ok.unionByName(quarantine.select(*DELIVERY_ORDER, F.lit("bad").alias("status")), allowMissingColumns=True)
 
 
@@ -81,7 +82,8 @@ def merge_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CORPUS_FILES_SQL = f"""
 WITH {RECORDS_SQL}
 SELECT * FROM (
-    SELECT 'articles' AS origin, row_id AS source_id, 0 AS record_no, nullif(abstract_text, '') AS abstract_text, accession
+    SELECT 'articles' AS origin, row_id AS source_id, 0 AS record_no,
+           nullif(abstract_text, '') AS abstract_text, accession
     FROM articles
     UNION ALL
     SELECT 'corpus_files', file_id, record_no, abstract_text, accession FROM ok_records)

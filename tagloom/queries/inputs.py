@@ -40,6 +40,7 @@ def given_checkpoint(data_dir: str, epoch: int = SERVED_EPOCH) -> Epoch:
 
 WHITE_SPACE_SQL = r"\t-\r\x{85}\p{Z}"
 WORD_COUNT_SQL = rf"len(regexp_extract_all(abstract_text, '[^{WHITE_SPACE_SQL}\x1c-\x1f]+'))::INT"
+STATUS_SQL = "CASE WHEN abstract_text IS NULL THEN 'missing' WHEN abstract_text = '' THEN 'empty' ELSE 'ok' END"
 CODE_ORDER_SQL = str(list(SUBJECT_CODES))
 
 KEPT_SQL = "kept AS (SELECT * FROM articles QUALIFY row_id = min(row_id) OVER (PARTITION BY abstract_text))"
@@ -52,9 +53,9 @@ checked AS (
           FROM split_examples)),
 usable AS (SELECT * FROM checked WHERE labels IS NOT NULL AND abstract_text IS NOT NULL)"""
 
-JUDGED_REQUESTS_SQL = """
+JUDGED_REQUESTS_SQL = f"""
 judged AS (
-    SELECT *, CASE WHEN abstract_text IS NULL THEN 'missing' WHEN abstract_text = '' THEN 'empty' ELSE 'ok' END AS status
+    SELECT *, {STATUS_SQL} AS status
     FROM (SELECT r.*,
                  (SELECT CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END
                   FROM json_each(CASE WHEN json_valid(r.body) THEN r.body END) member
@@ -92,7 +93,10 @@ def tokens_sql(source: str) -> str:
         r"\p{P}$+<=>^`|~\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
         r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
     )
-    visible = r"regexp_replace(regexp_replace(abstract_text, '[\t\n\r]', ' ', 'g'), '[\p{Cc}\p{Cf}\p{Co}\x{FFFD}]', '', 'g')"
+    visible = (
+        r"regexp_replace(regexp_replace(abstract_text, '[\t\n\r]', ' ', 'g'), "
+        r"'[\p{Cc}\p{Cf}\p{Co}\x{FFFD}]', '', 'g')"
+    )
     return f"""
 texts AS (SELECT row_number() OVER (ORDER BY abstract_text) AS text_no, abstract_text
           FROM (SELECT DISTINCT abstract_text FROM {source} WHERE abstract_text IS NOT NULL)),

@@ -19,7 +19,8 @@ _TAGGED_SQL = f"{_LABELLED_SQL}, tagged AS (SELECT row_id, unnest(code_set) AS c
 _VECTORS_SQL = f"""{_TAGGED_SQL},
 vectors AS (
     SELECT row_id, [list_contains(code_set, code)::INT FOR code IN code_order] AS labels, len(code_set)::INT AS n_labels
-    FROM (SELECT *, (SELECT coalesce(list(DISTINCT code ORDER BY code), []) FROM tagged) AS code_order FROM labelled))"""
+    FROM (SELECT *, (SELECT coalesce(list(DISTINCT code ORDER BY code), []) FROM tagged) AS code_order
+          FROM labelled))"""
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and codes in every article's label list, with a flag on cells that are not plain lists."""
-    return labels.parse_label_lists(read_table(spark, data_dir, "articles")).select("row_id", "is_bad", "names", "codes")
+    parsed = labels.parse_label_lists(read_table(spark, data_dir, "articles"))
+    return parsed.select("row_id", "is_bad", "names", "codes")
 
 
 LABEL_LISTS_SQL = f"WITH {label_lists_sql('articles')} SELECT row_id, names IS NULL AS is_bad, names, codes FROM parsed"

@@ -161,6 +161,7 @@ candidates AS (
            2 * sum(bit) OVER above / (count(*) OVER above + sum(bit) OVER label) AS best_f1,
            count(*) OVER above AS n_predicted
     FROM scores WHERE phase = 'val'
-    WINDOW label AS (PARTITION BY run_name, epoch, code), above AS (PARTITION BY run_name, epoch, code ORDER BY logit DESC))
+    WINDOW label AS (PARTITION BY run_name, epoch, code),
+           above AS (PARTITION BY run_name, epoch, code ORDER BY logit DESC))
 SELECT * FROM candidates
 QUALIFY row_number() OVER (PARTITION BY run_name, epoch, code ORDER BY best_f1 DESC, cut_logit DESC) = 1"""

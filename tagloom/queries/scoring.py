@@ -18,6 +18,7 @@ from tagloom.queries.inputs import (
     MACRO_SQL,
     OUTCOMES_SQL,
     SERVED_EPOCH,
+    STATUS_SQL,
     examples_to_encode,
     given_checkpoint,
     given_run,
@@ -77,7 +78,8 @@ def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 THRESHOLD_PREDICTIONS_SQL = f"""
-SELECT log_id, CASE WHEN len(logits) = 15 THEN [coalesce(z > 0 AND NOT isnan(z), false)::INT FOR z IN logits] END AS bits,
+SELECT log_id,
+       CASE WHEN len(logits) = 15 THEN [coalesce(z > 0 AND NOT isnan(z), false)::INT FOR z IN logits] END AS bits,
        {_decoded_sql("bits")} AS prediction
 FROM (SELECT DISTINCT ON (log_id) * FROM logit_log)"""
 
@@ -88,7 +90,9 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.select("example_id", labels.decode_labels("labels", labels.SUBJECT_CODES).alias("true_codes"))
 
 
-DECODE_LABELS_SQL = f"WITH {CHECKED_EXAMPLES_SQL} SELECT example_id, {_decoded_sql('labels')} AS true_codes FROM checked"
+DECODE_LABELS_SQL = f"""
+WITH {CHECKED_EXAMPLES_SQL}
+SELECT example_id, {_decoded_sql("labels")} AS true_codes FROM checked"""
 
 
 def validate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +112,7 @@ def predict_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREDICT_TEXTS_SQL = f"""
 WITH RECURSIVE {scores_sql("articles")}
-SELECT row_id, CASE WHEN abstract_text IS NULL THEN 'missing' WHEN abstract_text = '' THEN 'empty' ELSE 'ok' END AS status,
-       prediction
+SELECT row_id, {STATUS_SQL} AS status, prediction
 FROM articles LEFT JOIN (FROM answers WHERE epoch = {SERVED_EPOCH} AND abstract_text <> '') USING (abstract_text)"""
 
 
@@ -135,7 +138,8 @@ def publish_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PUBLISH_BEST_CHECKPOINT_SQL = f"""
 WITH {_HELD_OUT_SCORES_SQL}
-SELECT epoch, coalesce(avg(label_f1), 0) AS val_f1, row_number() OVER (ORDER BY round(val_f1, 9) DESC, epoch) = 1 AS is_best
+SELECT epoch, coalesce(avg(label_f1), 0) AS val_f1,
+       row_number() OVER (ORDER BY round(val_f1, 9) DESC, epoch) = 1 AS is_best
 FROM (SELECT DISTINCT epoch FROM checkpoint_weights)
 LEFT JOIN (SELECT epoch, {OUTCOMES_SQL} FROM judged WHERE split_name = 'val' GROUP BY epoch, code) USING (epoch)
 GROUP BY epoch"""

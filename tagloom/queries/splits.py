@@ -17,7 +17,8 @@ from tagloom.sources.splits import read_examples, write_splits
 from tagloom.sources.tables import read_table
 
 SOUND_VECTORS_SQL = """
-sound AS (SELECT DISTINCT * FROM encoder_vectors WHERE len(embedding) = 32 AND len([1 FOR x IN embedding IF isfinite(x)]) = 32)"""
+sound AS (SELECT DISTINCT * FROM encoder_vectors
+          WHERE len(embedding) = 32 AND len([1 FOR x IN embedding IF isfinite(x)]) = 32)"""
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out 15% of the usable examples so that every label keeps its share on both sides."""
     coded = _usable(spark, data_dir).withColumn("codes", set_codes("labels", SUBJECT_CODES))
-    return stratify.stratified_split(coded, stratify.HOLDOUT_SHARES, "example_id").withColumnRenamed("split_name", "side")
+    sides = stratify.stratified_split(coded, stratify.HOLDOUT_SHARES, "example_id")
+    return sides.withColumnRenamed("split_name", "side")
 
 
 def _split_articles(spark: SparkSession, data_dir: str, list_col: str) -> DataFrame:
@@ -76,13 +78,15 @@ FEATURE_LABEL_PROJECTION_SQL = f"WITH {CHECKED_EXAMPLES_SQL} SELECT example_id,
 
 def split_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the usable examples as one CSV folder per split, and return what a trainer reads back."""
-    path = write_splits(examples.in_split(_usable(spark, data_dir), *examples.SPLIT_NAMES), work_folder(spark, "export"))
+    exported = examples.in_split(_usable(spark, data_dir), *examples.SPLIT_NAMES)
+    path = write_splits(exported, work_folder(spark, "export"))
     return read_examples(spark, path, examples.SPLIT_NAMES).withColumnRenamed("label_vector", "labels")
 
 
 SPLIT_SINK_SQL = f"""
 WITH {CHECKED_EXAMPLES_SQL}
-SELECT example_id, split_name, nullif(abstract_text, '') AS abstract_text, '[' || array_to_string(labels, ' ') || ']' AS labels
+SELECT example_id, split_name, nullif(abstract_text, '') AS abstract_text,
+       '[' || array_to_string(labels, ' ') || ']' AS labels
 FROM usable WHERE split_name IN ('train', 'val', 'tst')"""
 
 

@@ -97,7 +97,8 @@ def recommend_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOMMEND_MAX_LENGTH_SQL = f"""
 WITH {_ARTICLE_TOKENS_SQL}
 SELECT count(*) AS n_texts, max(p95) AS p95_tokens, max(chosen) AS max_length, count(*) FILTER (n > chosen) AS n_longer
-FROM (SELECT len(tokens) AS n, quantile_cont(n, 0.95) OVER () AS p95, least(ceil(p95::DECIMAL(18, 2)), 512)::INT AS chosen
+FROM (SELECT len(tokens) AS n, quantile_cont(n, 0.95) OVER () AS p95,
+             least(ceil(p95::DECIMAL(18, 2)), 512)::INT AS chosen
       FROM tokenized)"""
 
 
@@ -202,7 +203,8 @@ TEXT_FEATURES_SQL = f"""
 WITH RECURSIVE {CHECKED_EXAMPLES_SQL}, {tokens_sql("usable")},
 features AS (
     SELECT example_id, split_name, token_id, count(*)::INT AS tf
-    FROM (SELECT example_id, split_name, unnest(tokens[:98]) AS token_id FROM usable JOIN tokenized USING (abstract_text))
+    FROM (SELECT example_id, split_name, unnest(tokens[:98]) AS token_id
+          FROM usable JOIN tokenized USING (abstract_text))
     GROUP BY ALL)
 SELECT example_id, token_id, tf,
        tf * ln((SELECT count(*) + 1 FROM usable WHERE split_name = 'train')

@@ -12,7 +12,7 @@ from tagloom.functions.tokens import encoded
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MODEL_LENGTH_LIMIT
 from tagloom.operators.examples import TEST, TRAIN, VAL, in_split
 from tagloom.operators.scoring import predicted_codes, score_logits, score_with_each
-from tagloom.plans import train, workflow
+from tagloom.plans import headings, train, workflow
 from tagloom.plans.predict import predict_texts
 from tagloom.queries.inputs import EARLIER_EPOCH, examples_to_encode, given_checkpoint, read_spread
 from tagloom.runtime import report_frame, work_folder
@@ -67,7 +67,8 @@ def finetune_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the epoch 2 checkpoint for five more full-batch passes and report each pass."""
     start, save_folder = given_checkpoint(data_dir, EARLIER_EPOCH), work_folder(spark, "finetuned")
     train.finetune_checkpoint(spark, _data(data_dir), start, save_folder)
-    return read_history(spark, save_folder).select(F.col("epoch").alias("pass_no"), "train_loss", "val_loss", "val_f1").dropna()
+    history = read_history(spark, save_folder)
+    return history.select(F.col("epoch").alias("pass_no"), "train_loss", "val_loss", "val_f1").dropna()
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the epoch 2 checkpoint at four learning rates and keep the best."""
     start, rates = given_checkpoint(data_dir, EARLIER_EPOCH), [10.0**exponent for exponent in RATE_EXPONENTS]
     trials = train.search_learning_rate(spark, _data(data_dir), start, rates, work_folder(spark, "best-rate"))
-    return trials.select(F.round(F.log10("learning_rate")).cast("int").alias("rate_exponent"), "val_loss", "val_f1", "is_best")
+    exponent = F.round(F.log10("learning_rate")).cast("int")
+    return trials.select(exponent.alias("rate_exponent"), "val_loss", "val_f1", "is_best")
 
 
 def max_length_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def train_dense_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_heading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the fine headings, a large label space with many rare labels, and label every article."""
-    return workflow.train_heading_classifier(read_table(spark, data_dir, "articles"), work_folder(spark, "headings"))
+    return headings.train_heading_classifier(read_table(spark, data_dir, "articles"), work_folder(spark, "headings"))
 
 
 def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:

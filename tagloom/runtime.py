@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import uuid
 import weakref
@@ -11,6 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -28,8 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# An input this small is cheap to shuffle, and is often a single Parquet row group.
-SMALL_INPUT_BYTES = 128 << 20
+_SPREAD_LIMIT_BYTES = 1 << 30
+_GROUPS_PER_TASK = 16
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -95,18 +97,27 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, id_col: str) -> DataFrame:
-    """Give every core a share of a small input before costly work on each row.
+    """Before costly work on each row, give every core a share of an input that few tasks can read.
 
-    Large inputs have enough scan tasks already and are returned as they are, without a shuffle.
+    Inputs with enough files or row groups, and all large ones, are returned as they are.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = scan.inputFiles()
-    if 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) <= SMALL_INPUT_BYTES:
+    paths = [unquote(uri) for uri in scan.inputFiles()]
+    is_narrow = 0 < 2 * len(paths) <= cores and 2 * sum(files.readable_parts(spark, path) for path in paths) <= cores
+    if is_narrow and sum(files.size(spark, path) for path in paths) <= _SPREAD_LIMIT_BYTES:
         return scan.repartition(cores, id_col)
     return scan
 
 
+def task_count(spark: SparkSession, n_groups: int) -> int:
+    """The tasks to deal numbered groups of costly rows out to, with ``repartitionById``.
+
+    Hashing would bunch a few groups in one task, and adaptive execution would merge tasks with few bytes.
+    """
+    return min(n_groups, max(spark.sparkContext.defaultParallelism, math.ceil(n_groups / _GROUPS_PER_TASK)))
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a dimension such as a vocabulary, failing rather than fetching over ``max_rows`` rows."""
     table = frame.limit(max_rows + 1).toArrow()

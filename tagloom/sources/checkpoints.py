@@ -101,12 +101,13 @@ def save_model(
         "tokenizer": model.tokenizer.scheme,
         "codes": model.codes,
         "max_length": model.max_length,
-        "dtypes": {name: matrix.dtype.name for name, matrix in model.parameters.items()},
     }
-    tables = {"vocabulary": model.tokenizer.vocabulary, "parameters": _matrix_table(model.parameters)}
-    if optimizer_state:
-        tables["optimizer"] = _matrix_table(optimizer_state)
-    with new_version(spark, location, model=description, **note) as version:
+    tables, dtypes = {"vocabulary": model.tokenizer.vocabulary}, {}
+    for table, matrices in (("parameters", model.parameters), ("optimizer", optimizer_state)):
+        if matrices:
+            tables[table] = _matrix_table(matrices)
+            dtypes[table] = {name: matrix.dtype.name for name, matrix in matrices.items()}
+    with new_version(spark, location, model=description, dtypes=dtypes, **note) as version:
         for name, table in tables.items():
             content = pa.BufferOutputStream()
             pq.write_table(table, content, use_dictionary=["name"])
@@ -142,8 +143,7 @@ def read_model(spark: SparkSession, version: Version, tokenizer: Tokenizer | Non
     description = version.note["model"]
     if tokenizer is None:
         tokenizer = load_tokenizer(spark, files.join(version.path, "vocabulary.parquet"), description["tokenizer"])
-    matrices = read_matrices(spark, version, "parameters")
-    parameters = {name: matrices[name].astype(dtype) for name, dtype in description["dtypes"].items()}
+    parameters = read_matrices(spark, version, "parameters")
     return _MODELS[description["kind"]](tokenizer, tuple(description["codes"]), description["max_length"], parameters)
 
 
@@ -152,9 +152,9 @@ def read_matrices(spark: SparkSession, version: Version, table: str) -> dict[str
     stored = spark.read.schema(_MATRIX_SCHEMA).parquet(files.join(version.path, f"{table}.parquet"))
     rows = collect_bounded(stored, MAX_PARAMETERS, f"the checkpoint's {table}")
     matrices = {}
-    for name in rows["name"].unique().to_pylist():
+    for name, dtype in version.note["dtypes"][table].items():
         values = rows.filter(pc.field("name") == name).sort_by("row")["values"]
-        matrices[name] = matrix_from_arrow(values, len(values[0])).copy()
+        matrices[name] = matrix_from_arrow(values, len(values[0])).astype(dtype)
     return matrices
 
 
@@ -171,7 +171,9 @@ def _matrix_table(matrices: Mapping[str, np.ndarray]) -> pa.Table:
     )
 
 
-def model_from_weights(weights: DataFrame, tokenizer: Tokenizer, codes: Sequence[str], max_length: int) -> TokenSumModel:
+def model_from_weights(
+    weights: DataFrame, tokenizer: Tokenizer, codes: Sequence[str], max_length: int
+) -> TokenSumModel:
     """Build a linear model from rows of ``code``, ``token_id`` and ``weight``; absent weights are 0."""
     rows = collect_bounded(weights.select("code", "token_id", "weight"), MAX_PARAMETERS, "the weight table")
     return _dense_model(rows, tokenizer, codes, max_length)

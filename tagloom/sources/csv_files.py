@@ -5,39 +5,43 @@ A file with such line breaks cannot be divided among tasks, so large corpora sho
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.runtime import report_frame
-from tagloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS, file_format
+from tagloom.sources.tables import RECORD_COLUMNS, SCHEMAS, file_format
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # ``monotonically_increasing_id`` counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
 
-def csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for the files at ``path``. In files whose lines end in LF, every text is read back exactly."""
-    exact = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
-    header = spark.read.text(path, lineSep="\n").first()
-    if header is not None and header["value"].endswith("\r"):
-        return spark.read.options(**_DIALECT, multiLine=True)
-    return exact
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with all columns as strings. Empty fields are null; words such as NA stay text.
+
+    Lines are cut at LF alone, because Spark's detection of CRLF also rewrites line breaks inside texts.
+    What CRLF leaves behind, a final CR in the last column and blank lines, is removed here.
+    """
+    rows = spark.read.options(**_DIALECT, multiLine=True).csv(str(path))
+    first, last = rows[0], rows[len(rows.columns) - 1]
+    return (
+        rows.where(~(first.eqNullSafe("\r") & last.isNull()))
+        .withColumn(rows.columns[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+        .withColumnRenamed(rows.columns[-1], rows.columns[-1].removesuffix("\r"))
+    )
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that leaves every text as it is, except that the empty string is written like null."""
     return frame.write.format("csv").options(
-        **_DIALECT, lineSep="\n", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet, or CSV with all columns as strings."""
-    if file_format(spark, path) == "csv":
-        return csv_reader(spark, path).csv(path)
-    return spark.read.parquet(path)
+    return read_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
 
 
 def _with_file_number(scan: DataFrame, first: int = 0) -> DataFrame:
@@ -57,17 +61,18 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw records with the declared schema. Columns are taken by position, whatever their names.
 
     Unless the files start with a column ``row_id``, ids are assigned in file order, with gaps.
+    A value that does not fit its column's type becomes null.
     """
-    reader = csv_reader(spark, path)
-    header = reader.csv(path).columns
-    has_ids = header[:1] == ["row_id"]
-    if len(header) != len(RECORD_COLUMNS) + has_ids:
-        raise ValueError(f"{path} has the columns {header}; expected those of {list(RECORD_COLUMNS)}")
+    rows = read_csv(spark, path)
+    has_ids = rows.columns[0] == "row_id"
+    if len(rows.columns) != has_ids + len(RECORD_COLUMNS):
+        raise ValueError(f"{path} has the columns {rows.columns}; expected those of {list(RECORD_COLUMNS)}")
+    declared = enumerate(RECORD_COLUMNS.items(), int(has_ids))
+    typed = [rows[place].try_cast(kind).alias(name) for place, (name, kind) in declared]
     if has_ids:
-        return reader.schema(SCHEMAS["articles"]).csv(path)
-    records = reader.schema(RECORD_SCHEMA).csv(path)
-    numbered = _with_file_number(records.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK))
-    return numbered.select((F.col("file_no") * _ROWS_PER_TASK + F.col("place")).alias("row_id"), *RECORD_COLUMNS)
+        return rows.select(F.col("row_id").cast("bigint"), *typed)
+    numbered = _with_file_number(rows.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK))
+    return numbered.select((F.col("file_no") * _ROWS_PER_TASK + F.col("place")).alias("row_id"), *typed)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:

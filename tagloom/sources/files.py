@@ -14,8 +14,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    located = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -40,12 +44,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, given by its URI as in ``DataFrame.inputFiles``."""
-    system, located = _locate(spark, spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)))
+def size(spark: SparkSession, path: str) -> int:
+    system, located = _locate(spark, path)
     return system.getFileStatus(located).getLen()
 
 
+def readable_parts(spark: SparkSession, path: str) -> int:
+    """How many tasks can share the reading of a file: its row groups if it is Parquet, else one."""
+    if not path.endswith(".parquet"):
+        return 1
+    system, located = _locate(spark, path)
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(located, system.getConf())
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, located = _locate(spark, folder)
@@ -55,16 +71,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of some file at or below ``path`` that is not a marker or a checksum."""
+    """Some file at or below ``path`` that is not a marker or a checksum; None if there is none."""
     system, located = _locate(spark, path)
     if not system.exists(located):
         raise FileNotFoundError(f"{path} does not exist")
-    root = system.makeQualified(located).toString()
-    found = system.listFiles(located, True)
-    while found.hasNext():
-        file = found.next().getPath().toString()
-        if not any(part.startswith(("_", ".")) for part in file.removeprefix(root).split("/")):
-            return posixpath.basename(file)
+    for status in system.listStatus(located):
+        child = status.getPath().toString()
+        if not posixpath.basename(child).startswith(("_", ".")):
+            if found := child if status.isFile() else first_data_file(spark, child):
+                return found
     return None
 
 

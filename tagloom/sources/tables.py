@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.sources import files
@@ -48,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_format(spark: SparkSession, path: str) -> str:
     """``csv`` if ``path`` is a CSV file or a folder of them, compressed or not; else ``parquet``."""
-    extensions = (files.first_data_file(spark, path) or "").lower().split(".")[1:]
+    extensions = posixpath.basename(files.first_data_file(spark, path) or "").lower().split(".")[1:]
     return "csv" if "csv" in extensions and "parquet" not in extensions else "parquet"
 
 

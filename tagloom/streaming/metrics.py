@@ -15,6 +15,7 @@ from tagloom.operators.metrics import (
     sound_log_rows,
     with_truth,
 )
+from tagloom.runtime import cached
 from tagloom.sources import files
 from tagloom.sources.versions import KeyedTable
 from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied, once_per_id, start
@@ -46,17 +47,16 @@ def track_macro_metrics(
     label = [*PHASE_KEYS, "label_idx"]
     totals = KeyedTable(spark, files.join(output_folder, "label_totals"), _TOTALS_SCHEMA, label)
     metrics = KeyedTable(spark, files.join(output_folder, "metrics"), _METRICS_SCHEMA, PHASE_KEYS)
+    latest = F.max("last_logged_at").alias("last_logged_at")
 
     def apply_batch(log: DataFrame, batch_id: int) -> None:
-        latest = F.max("last_logged_at").alias("last_logged_at")
-        if is_applied(totals, batch_id):
-            # The deduplication state is committed only by reading the batch.
-            log.count()
-        else:
-            scored = with_truth(log.withColumnRenamed("logged_at", "last_logged_at"), examples, n_labels)
-            added = label_scores(scored).groupBy(*label).agg(*outcome_counts(), latest)
-            sums = [F.sum(name).alias(name) for name in ("n", "tp", "fp", "fn", "loss_sum")]
-            totals.replace(totals.read().unionByName(added).groupBy(*label).agg(*sums, latest), batch_id=batch_id)
+        with cached(log):
+            # The deduplication state is committed only by reading the whole batch, which a join need not do.
+            if log.count() and not is_applied(totals, batch_id):
+                scored = with_truth(log.withColumnRenamed("logged_at", "last_logged_at"), examples, n_labels)
+                added = label_scores(scored).groupBy(*label).agg(*outcome_counts(), latest)
+                sums = [F.sum(name).alias(name) for name in ("n", "tp", "fp", "fn", "loss_sum")]
+                totals.replace(totals.read().unionByName(added).groupBy(*label).agg(*sums, latest), batch_id=batch_id)
         figures = F.max("n").alias("n_rows"), latest, mean_loss(), *macro_averages()
         metrics.upsert(totals.read().groupBy(*PHASE_KEYS).agg(*figures))
 

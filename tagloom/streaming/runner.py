@@ -18,8 +18,9 @@ from tagloom.sources import files
 from tagloom.sources.tables import read_file_stream
 from tagloom.sources.versions import KeyedTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -54,11 +55,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_folder: str, opt
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.join(output_folder, "progress")).trigger(**trigger)
 
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and Spark's 200 would mean 200 databases on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+
     # A query copies the settings when it starts, so the caller's session gets its own back at once.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         return writer.start()
     finally:
         for key in unset:

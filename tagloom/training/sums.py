@@ -16,20 +16,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.runtime import share, shuffle_partitions
+from tagloom.runtime import share
 
 T = TypeVar("T")
 
-SHARD = "shard"
+FAN_IN = 64
 
 _SLICE_VALUES = 1 << 16
-_FAN_IN = 64
 _FETCH_BYTES = 256 << 20
 _SLICE_SCHEMA = "source bigint, start bigint, content binary"
 
 
 def flatten(matrices: Mapping[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([matrix.ravel() for matrix in matrices.values()], dtype=np.float64)
+    return np.concatenate([matrix.ravel() for matrix in matrices.values()])
 
 
 def unflatten(vector: np.ndarray, like: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -44,60 +43,36 @@ def sum_over_partitions(
     shared: T,
     summand: Callable[[T, Iterator[pa.RecordBatch]], np.ndarray],
     size: int,
+    dtype: type = np.float64,
 ) -> np.ndarray:
-    """The sum of ``summand(shared, batches)``, a vector of ``size`` numbers, over the partitions."""
+    """The sum over all partitions of ``summand(shared, batches)``, a vector of ``size`` numbers sent as ``dtype``."""
     handle = share(frame.sparkSession, shared)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _slices(TaskContext.get().partitionId(), summand(handle.value, batches)).to_batches()
-
-    try:
-        return _total(frame.mapInArrow(of_partition, _SLICE_SCHEMA), n_partitions, size)
-    finally:
-        handle.destroy()
-
-
-def sum_over_shards(
-    frame: DataFrame, n_shards: int, shared: T, summand: Callable[[T, pa.Table], np.ndarray], size: int
-) -> np.ndarray:
-    """The sum of ``summand(shared, rows)`` over the values of ``shard``, each of which has boundedly many rows."""
-    spark = frame.sparkSession
-    handle = share(spark, shared)
-
-    def of_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return _slices(key[0].as_py(), summand(handle.value, rows))
-
-    # Shards are small but costly. Dealing them out in turn keeps hashing and coalescing from bunching them.
-    n_tasks = min(n_shards, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+        vector = summand(handle.value, batches).astype(dtype, copy=False)
+        for start in range(0, size, _SLICE_VALUES):
+            yield _slice_row(TaskContext.get().partitionId(), start, vector[start : start + _SLICE_VALUES])
+
+    def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(content.as_buffer(), dtype) for content in rows.sort_by("source")["content"])
+        return pa.table(_slice_row(key[0].as_py(), key[1].as_py(), total))
+
+    slices, n_sources = frame.mapInArrow(of_partition, _SLICE_SCHEMA), n_partitions
+    while n_sources > min(FAN_IN, max(1, _FETCH_BYTES // (1 + size * np.dtype(dtype).itemsize))):
+        parents = slices.withColumn("parent", F.expr(f"source div {FAN_IN}"))
+        slices = parents.groupBy("parent", "start").applyInArrow(add, _SLICE_SCHEMA)
+        n_sources = math.ceil(n_sources / FAN_IN)
     try:
-        return _total(frame.repartitionById(n_tasks, SHARD).groupBy(SHARD).applyInArrow(of_shard, _SLICE_SCHEMA), n_shards, size)
+        fetched = slices.toArrow()
     finally:
         handle.destroy()
 
-
-def _slices(source: int, vector: np.ndarray) -> pa.Table:
-    starts = range(0, len(vector), _SLICE_VALUES)
-    contents = [vector[start : start + _SLICE_VALUES].astype(np.float64).tobytes() for start in starts]
-    return pa.table({"source": [source] * len(starts), "start": list(starts), "content": contents})
-
-
-def _values(content: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(content.as_buffer(), np.float64)
-
-
-def _add_slices(key: tuple[pa.Scalar, ...], slices: pa.Table) -> pa.Table:
-    total = sum(map(_values, slices.sort_by("source")["content"]))
-    return pa.table({"source": [key[0].as_py()], "start": [key[1].as_py()], "content": [total.tobytes()]})
-
-
-def _total(slices: DataFrame, n_sources: int, size: int) -> np.ndarray:
-    while n_sources > _FAN_IN or (n_sources > 1 and n_sources * size * 8 > _FETCH_BYTES):
-        parents = slices.withColumn("parent", F.expr(f"source div {_FAN_IN}"))
-        slices = parents.groupBy("parent", "start").applyInArrow(_add_slices, _SLICE_SCHEMA)
-        n_sources = math.ceil(n_sources / _FAN_IN)
-    fetched = slices.toArrow()
     total = np.zeros(size)
     for row in np.argsort(fetched["source"].to_numpy(), kind="stable"):
-        start, values = fetched["start"][row].as_py(), _values(fetched["content"][row])
+        start, values = fetched["start"][row].as_py(), np.frombuffer(fetched["content"][row].as_buffer(), dtype)
         total[start : start + len(values)] += values
     return total
+
+
+def _slice_row(source: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"source": [source], "start": [start], "content": [values.tobytes()]})

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagloom.runtime import report_frame
 from tagloom.sources.tables import SCHEMAS, table_path
 
 
@@ -62,7 +65,8 @@ def _agree(actual, expected) -> bool:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order."""
     actual, expected = (one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected))
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types)), actual.schema
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert all(map(_agree, got, wanted)), f"{got!r:.600} != {wanted!r:.600}"
@@ -71,3 +75,28 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after an action on ``frame``, the final adaptive one."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def column_of(spark, values: Iterable, kind: str, expression) -> list:
+    """``expression`` applied to each of ``values``, in order."""
+    frame = report_frame(spark, enumerate(values), f"place int, value {kind}")
+    return [result for _, result in sorted_rows(frame.select("place", expression(frame["value"])))]
+
+
+def macro_f1(predicted: np.ndarray, true: np.ndarray) -> float:
+    return float(np.mean(2 * (predicted * true).sum(0) / np.maximum(predicted.sum(0) + true.sum(0), 1)))
+
+
+def mean_roc_area(logits: np.ndarray, true: np.ndarray) -> float:
+    """The share of positive-negative pairs in the right order, averaged over the labels that have both."""
+    pairs = [(scores[bits == 1], scores[bits == 0]) for scores, bits in zip(logits.T, true.T)]
+    return float(np.mean([(high[:, None] > low).mean() for high, low in pairs if len(high) and len(low)]))
+
+
+def split_gap(labels: Mapping[int, Iterable], sides: Mapping[int, str], shares: Mapping[str, float]) -> float:
+    """The absolute gap between a label's rows on a side and its due share, averaged over labels and sides."""
+    assert sides.keys() == labels.keys()
+    totals = Counter(label for own in labels.values() for label in own)
+    placed = Counter((label, sides[row]) for row, own in labels.items() for label in own)
+    gaps = [abs(placed[label, side] - share * n) for label, n in totals.items() for side, share in shares.items()]
+    return float(np.mean(gaps))
