@@ -7,6 +7,7 @@ a YAML file with values for them; options on the command line win.
 import argparse
 import inspect
 import logging
+import posixpath
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -29,6 +30,8 @@ from tagloom.plans.prepare import prepare_dataset, read_labels
 from tagloom.plans.profile import profile_corpus
 from tagloom.plans.workflow import Workflow, corpus_to_predictions
 from tagloom.runtime import build_session
+from tagloom.sources import files
+from tagloom.sources.checkpoints import ModelLocation, OnnxExport
 from tagloom.sources.csv_files import read_corpus
 from tagloom.sources.splits import read_examples
 from tagloom.streaming.requests import predict_stream
@@ -40,6 +43,13 @@ def _settings(defaults: TrainingSettings, **chosen) -> TrainingSettings:
     return replace(defaults, **{name: value for name, value in chosen.items() if value is not None})
 
 
+def _model(location: str) -> ModelLocation:
+    """A saved model, or an ONNX file with its ``vocab.txt`` beside it."""
+    if location.endswith(".onnx"):
+        return OnnxExport(location, files.join(posixpath.dirname(location), "vocab.txt"))
+    return location
+
+
 def profile(spark: SparkSession, *, corpus: str, vocabulary: str, output: str) -> DataFrame:
     """Analyse a raw corpus: size, missing values, duplicates, labels and lengths."""
     return profile_corpus(spark, corpus, vocabulary, output).summary
@@ -142,7 +152,7 @@ def evaluate(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Report a saved model's macro precision, recall and F1 on a split."""
-    return evaluate_checkpoint(spark, splits, model, [split], text_col, label_col, threshold)
+    return evaluate_checkpoint(spark, splits, _model(model), [split], text_col, label_col, threshold)
 
 
 def publish(
@@ -169,7 +179,7 @@ def predict(
     id_col: str = "row_id",
 ) -> DataFrame:
     """Label every text of a table."""
-    return predict_texts(spark, texts, output, model, threshold, text_col, id_col).groupBy("status").count()
+    return predict_texts(spark, texts, output, _model(model), threshold, text_col, id_col).groupBy("status").count()
 
 
 def answer(
@@ -183,7 +193,8 @@ def answer(
     interval: str | None = None,
 ) -> DataFrame:
     """Answer the prediction requests in a folder; with an --interval such as '10 seconds', keep watching it."""
-    job = predict_stream(spark, requests, output, model, threshold, StreamOptions(input_format, interval=interval))
+    options = StreamOptions(input_format, interval=interval)
+    job = predict_stream(spark, requests, output, _model(model), threshold, options)
     return job.result().groupBy("status").count()
 
 

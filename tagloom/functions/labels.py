@@ -17,7 +17,7 @@ SUBJECT_CODES = ("A", "B", "C", "D", "E", "F", "G", "H", "I", "J", "K", "L", "M"
 
 _QUOTED_NAME = r"""(?:'[^'\\\r\n]*+'|"[^"\\\r\n]*+")"""
 _LIST_LITERAL = rf"\A *+\[ *+(?:{_QUOTED_NAME} *+(?:, *+{_QUOTED_NAME} *+)*+)?+\] *+\z"
-_BETWEEN_QUOTES = r"""(?s)(['"])(.*?)\1"""
+_BETWEEN_QUOTES = r"""['"]((?<=')[^']*|[^"]*)['"]"""
 
 
 def is_label_list(cell: Column | str) -> Column:
@@ -25,9 +25,14 @@ def is_label_list(cell: Column | str) -> Column:
     return F.coalesce(F.regexp_like(cell, F.lit(_LIST_LITERAL)), F.lit(False))
 
 
+def listed_names(cell: Column | str) -> Column:
+    """The names, in order and with repeats, in a cell that has passed ``is_label_list``."""
+    return F.regexp_extract_all(cell, F.lit(_BETWEEN_QUOTES), 1)
+
+
 def label_names(cell: Column | str) -> Column:
-    """The names in a list literal, in order and with repeats; null if the cell is not a plain list."""
-    return F.when(is_label_list(cell), F.regexp_extract_all(cell, F.lit(_BETWEEN_QUOTES), 2))
+    """The names in any cell; null if it is not a plain list."""
+    return F.when(is_label_list(cell), listed_names(cell))
 
 
 def name_code(name: Column | str) -> Column:

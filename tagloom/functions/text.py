@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD = r"(?U)[^\s\x1c-\x1f]+"
-_TERM = r"(?U)[\p{L}\p{M}\p{N}]+|\S"
 
 
 def text_digest(text: Column | str) -> Column:
@@ -25,8 +24,3 @@ def char_count(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """Runs of characters other than white space, as ``len(text.split())`` counts them."""
     return F.regexp_count(text, F.lit(_WORD))
-
-
-def terms(text: Column | str) -> Column:
-    """Runs of letters, marks and numbers, and every other visible character by itself."""
-    return F.regexp_extract_all(text, F.lit(_TERM), 0)

@@ -54,18 +54,33 @@ def loss_and_slope(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.nd
 class TextModel(ABC):
     """One independent yes/no output per code, computed from at most ``max_length`` input tokens."""
 
-    kind: ClassVar[str]
-
     tokenizer: Tokenizer
     codes: tuple[str, ...]
     max_length: int | None
-    parameters: dict[str, np.ndarray]
 
     def __post_init__(self) -> None:
         check_model_size(self.n_parameters)
         if self.max_length is not None:
             token_room(self.max_length)
 
+    @property
+    @abstractmethod
+    def n_parameters(self) -> int:
+        """The model's size, which decides whether it may be broadcast."""
+
+    @abstractmethod
+    def logits(self, inputs: Ragged) -> np.ndarray:
+        """One row of logits per input, in code order."""
+
+
+@dataclass(frozen=True, eq=False)
+class TrainableModel(TextModel):
+    """A model that this library can fit and save. ``kind`` names its class in checkpoints."""
+
+    kind: ClassVar[str]
+
+    parameters: dict[str, np.ndarray]
+
     @property
     def n_parameters(self) -> int:
         return sum(matrix.size for matrix in self.parameters.values())
@@ -87,10 +102,6 @@ class TextModel(ABC):
     def with_bias(self, bias: np.ndarray) -> Self:
         """A copy with the given constant term for each code."""
 
-    @abstractmethod
-    def logits(self, inputs: Ragged) -> np.ndarray:
-        """One row of logits per input, in code order."""
-
     @abstractmethod
     def gradients(self, batch: Any, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
         """The mean cross-entropy of a mini-batch and its gradient for each trainable parameter."""

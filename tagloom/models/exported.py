@@ -1,0 +1,47 @@
+"""Scoring with a classifier that was trained elsewhere and exported to ONNX, such as a large transformer."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from tagloom.models.base import TextModel
+from tagloom.models.ragged import Ragged
+from tagloom.models.tokenizers import PAD
+
+_SCORING_ROWS = 64
+
+
+@dataclass(frozen=True, eq=False)
+class OnnxModel(TextModel):
+    """A ``graph`` that takes ``input_ids``, optionally ``attention_mask`` and ``token_type_ids``, and gives logits."""
+
+    graph: bytes
+
+    @property
+    def n_parameters(self) -> int:
+        """The size of the graph, counted in doubles as for other models."""
+        return len(self.graph) // 8
+
+    def logits(self, inputs: Ragged) -> np.ndarray:
+        logits = np.empty((len(inputs), len(self.codes)))
+        for start in range(0, len(inputs), _SCORING_ROWS):
+            part = inputs.slice(start, start + _SCORING_ROWS)
+            present = np.arange(part.lengths.max()) < part.lengths[:, None]
+            ids = np.full(present.shape, self.tokenizer.token_id(PAD), np.int64)
+            ids[present] = self.tokenizer.token_ids[part.values]
+            offered = {"input_ids": ids, "attention_mask": present.astype(np.int64), "token_type_ids": 0 * ids}
+            outputs = self._session.run(None, {one.name: offered[one.name] for one in self._session.get_inputs()})
+            logits[start : start + len(part)] = outputs[0].reshape(len(part), len(self.codes))
+        return logits
+
+    @cached_property
+    def _session(self):
+        # The runtime is needed only on executors, and only for this kind of model.
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(self.graph, options, providers=["CPUExecutionProvider"])

@@ -7,12 +7,12 @@ from typing import Self
 
 import numpy as np
 
-from tagloom.models.base import Gradient, TextModel, check_model_size, loss_and_slope
+from tagloom.models.base import Gradient, TrainableModel, check_model_size, loss_and_slope
 from tagloom.models.ragged import Ragged
 from tagloom.models.tokenizers import START, Tokenizer
 
 
-class TokenSumModel(TextModel):
+class TokenSumModel(TrainableModel):
     """A logit is the sum of the weights of the input's tokens, repeats counted."""
 
     kind = "token_sum"

@@ -7,6 +7,7 @@ cuts each distinct chunk once, and array lookups put the texts together again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from typing import ClassVar
 
@@ -39,6 +40,24 @@ _WORD = regex.compile(rf"[{_STANDS_ALONE}]|[^\p{{White_Space}}{_STANDS_ALONE}]+"
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+|\P{White_Space}")
 
 
+def _cut_texts(texts: pa.Array, cut: Callable[[str], list[int]]) -> Ragged:
+    chunks = pc.split_pattern(texts.fill_null(""), " ")
+    found = chunks.flatten().dictionary_encode()
+    cuts = [cut(chunk) for chunk in found.dictionary.to_numpy(zero_copy_only=False)]
+    tokens = pa.array(cuts, pa.list_(pa.int32())).take(found.indices)
+    return Ragged(tokens.offsets.take(chunks.offsets).to_numpy().astype("int64"), tokens.values.to_numpy())
+
+
+def find_terms(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct terms of some texts, and each text as places among them.
+
+    A term is a run of letters, marks and numbers, or any other single character that is not white space.
+    """
+    places: dict[str, int] = {}
+    found = _cut_texts(texts, lambda chunk: [places.setdefault(term, len(places)) for term in _TERM.findall(chunk)])
+    return pa.array(list(places), pa.string()), found
+
+
 class Tokenizer(ABC):
     """Turns texts into token indexes: places in the vocabulary, which is sorted by ``token_id``.
 
@@ -67,11 +86,7 @@ class Tokenizer(ABC):
 
     def tokenize(self, texts: pa.Array) -> Ragged:
         """All tokens of every text, without special tokens. A null text has none."""
-        chunks = pc.split_pattern(texts.fill_null(""), " ")
-        found = chunks.flatten().dictionary_encode()
-        cuts = map(self._cached_cut, found.dictionary.to_numpy(zero_copy_only=False))
-        tokens = pa.array(list(cuts), pa.list_(pa.int32())).take(found.indices)
-        return Ragged(tokens.offsets.take(chunks.offsets).to_numpy().astype("int64"), tokens.values.to_numpy())
+        return _cut_texts(texts, self._cached_cut)
 
     def frame(self, tokens: Ragged, max_length: int | None) -> Ragged:
         """A model's input: ``[CLS]``, as many tokens as ``max_length`` has room for, and ``[SEP]``."""
@@ -115,7 +130,7 @@ class WordPieceTokenizer(Tokenizer):
 
 
 class TermTokenizer(Tokenizer):
-    """Looks up whole terms, as ``functions.text.terms`` cuts them, in a vocabulary from the corpus."""
+    """Looks up whole terms, as ``find_terms`` cuts them, in a vocabulary from the corpus."""
 
     scheme = "terms"
 

@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 
-from tagloom.models.base import ALL_ROWS, Gradient, TextModel, loss_and_slope
+from tagloom.models.base import ALL_ROWS, Gradient, TrainableModel, loss_and_slope
 from tagloom.models.ragged import Ragged
 from tagloom.models.tokenizers import MASK, UNKNOWN, Tokenizer
 
@@ -52,7 +52,7 @@ def _lookup_gradient(rows: np.ndarray, slopes: np.ndarray) -> Gradient:
     return Gradient(used, np.stack([np.bincount(place, column) for column in slopes.T], 1).astype(slopes.dtype))
 
 
-class TransformerModel(TextModel):
+class TransformerModel(TrainableModel):
     kind = "transformer"
 
     def with_bias(self, bias: np.ndarray) -> Self:

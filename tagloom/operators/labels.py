@@ -20,6 +20,7 @@ from tagloom.functions.labels import (
     is_label_list,
     join_codes,
     label_names,
+    listed_names,
     multi_hot,
     name_code,
     name_codes,
@@ -42,7 +43,7 @@ def parse_label_lists(frame: DataFrame, list_col: str = "meshroot") -> DataFrame
 
 def with_code_sets(frame: DataFrame, list_col: str = "meshroot") -> DataFrame:
     """Keep the rows with a plain list and add its distinct ``codes``, ascending."""
-    return frame.where(is_label_list(list_col)).withColumn("codes", code_set(label_names(list_col)))
+    return frame.where(is_label_list(list_col)).withColumn("codes", code_set(listed_names(list_col)))
 
 
 def label_cells(articles: DataFrame, list_col: str = "meshroot", id_col: str = "row_id") -> DataFrame:
@@ -50,7 +51,7 @@ def label_cells(articles: DataFrame, list_col: str = "meshroot", id_col: str = "
     cells = articles.groupBy(list_col).agg(
         F.count("*").alias("n_articles"), F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")
     )
-    named = cells.where(is_label_list(list_col)).withColumn("names", label_names(list_col))
+    named = cells.where(is_label_list(list_col)).withColumn("names", listed_names(list_col))
     return named.withColumn("codes", code_set("names")).drop(list_col)
 
 
@@ -159,7 +160,7 @@ def stale_indicator_audit(articles: DataFrame, list_col: str = "meshroot") -> Da
     flag, listed = F.col("flag"), F.get("listed", "place")
     counts = (
         articles.where(is_label_list(list_col))
-        .withColumn("listed", multi_hot(name_codes(label_names(list_col)), list(flags)))
+        .withColumn("listed", multi_hot(name_codes(listed_names(list_col)), list(flags)))
         .select("listed", F.posexplode(F.array(*flags.values())).alias("place", "flag"))
         .groupBy(F.get(code_array(flags), "place").alias("code"))
         .agg(
@@ -206,7 +207,7 @@ def relabel(articles: DataFrame, codes: Sequence[str], list_col: str = "meshroot
     return (
         drop_flags(articles)
         .where(is_label_list(list_col))
-        .withColumn(names_col, label_names(list_col))
+        .withColumn(names_col, listed_names(list_col))
         .withColumn("labels", multi_hot(name_codes(names_col), codes))
         .selectExpr("* EXCEPT (labels)", *indicators, "labels")
     )

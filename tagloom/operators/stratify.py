@@ -3,8 +3,8 @@
 Iterative stratification (Sechidis et al., 2011) places one row at a time and cannot be divided
 among tasks. Sampling each label combination fails too, since many occur only once. Instead:
 
-1. Rows go to buckets of bounded size. Those with the same rarest label stay together, up to a
-   limit, so a rare label is settled in one place and a common one is spread over many tasks.
+1. Rows go to buckets of bounded size. Those with the same rare label stay together, so that it is
+   settled in one place; common labels and combinations are spread over all tasks.
 2. Each bucket is split at random and then repaired: rows change sides for as long as that brings
    the labels closer to their quotas, rare labels weighing most.
 
@@ -29,6 +29,9 @@ from tagloom.runtime import materialize, ship_package, task_count
 HOLDOUT_SHARES = {TRAIN: 0.85, "holdout": 0.15}
 ROWS_PER_BUCKET = 50_000
 
+# A label is rare if dealing its rows out at random would give a bucket fewer than this many.
+_RARE_PER_BUCKET = 100
+_BROADCAST_LABELS = 100_000
 _CHUNKS_PER_BUCKET = 16
 _MOVES_PER_SWEEP = 512
 _LEAST_GAIN = 1e-9
@@ -66,7 +69,7 @@ def stratified_split(
 
     ship_package(frame.sparkSession)
     return (
-        _with_bucket(rows, n_buckets, max(1, rows_per_bucket // _CHUNKS_PER_BUCKET), seed)
+        _with_bucket(rows, n_buckets, rows_per_bucket, seed)
         .withColumn("drawn", draw(seed, "split", "id"))
         .repartitionById(task_count(frame.sparkSession, n_buckets), "bucket")
         .groupBy("bucket")
@@ -75,19 +78,18 @@ def stratified_split(
     )
 
 
-def _with_bucket(rows: DataFrame, n_buckets: int, chunk_rows: int, seed: int) -> DataFrame:
-    """Cut the rows of each rarest label into chunks of about ``chunk_rows`` and deal the chunks out."""
-    if n_buckets == 1:
-        return rows.withColumn("bucket", F.lit(0))
-    tagged = rows.withColumn("label", F.explode("labels"))
-    sizes = materialize(tagged.groupBy("label").count())
-    rarest = tagged.join(sizes, "label").groupBy("id").agg(F.min(F.struct("count", "label", "labels")).alias("rarest"))
-    drawn = draw(seed, "bucket", "id")
-    first_slot = F.pmod(F.xxhash64("rarest.label"), n_buckets)
-    chunk = F.pmod(drawn, F.ceil(F.col("rarest.count") / chunk_rows))
-    labelled = rarest.select("id", "rarest.labels", (first_slot + chunk).alias("slot"))
-    unlabelled = rows.where(F.coalesce(F.size("labels"), F.lit(0)) <= 0).withColumn("slot", drawn)
-    return labelled.unionByName(unlabelled).withColumn("bucket", F.pmod("slot", n_buckets).cast("int")).drop("slot")
+def _with_bucket(rows: DataFrame, n_buckets: int, rows_per_bucket: int, seed: int) -> DataFrame:
+    """Deal rows out at random, but those with a rare label in chunks that share their rarest label."""
+    slot = draw(seed, "bucket", "id")
+    if n_buckets > 1:
+        tagged = rows.select("id", F.explode("labels").alias("label"))
+        rare = materialize(tagged.groupBy("label").count().where(F.col("count") < _RARE_PER_BUCKET * n_buckets))
+        if n_rare := rare.count():
+            matched = tagged.join(F.broadcast(rare) if n_rare <= _BROADCAST_LABELS else rare, "label")
+            rows = rows.join(matched.groupBy("id").agg(F.min(F.struct("count", "label")).alias("rarest")), "id", "left")
+            n_chunks = F.ceil(F.col("rarest.count") * _CHUNKS_PER_BUCKET / rows_per_bucket)
+            slot = F.coalesce(F.pmod(F.xxhash64("rarest.label"), n_buckets) + F.pmod(slot, n_chunks), slot)
+    return rows.select("id", "labels", F.pmod(slot, n_buckets).cast("int").alias("bucket"))
 
 
 def _balanced_sides(labels: Ragged, shares: np.ndarray, dither: float) -> np.ndarray:

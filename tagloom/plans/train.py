@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.labels import SUBJECT_CODES
-from tagloom.models.base import TextModel
+from tagloom.models.base import TrainableModel
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MAX_VOCABULARY_SIZE, SPECIAL_TOKENS, TermTokenizer
@@ -58,7 +58,7 @@ class TrainingData:
 
 
 def fit_new(
-    model: TextModel,
+    model: TrainableModel,
     train: DataFrame,
     val: DataFrame,
     settings: TrainingSettings,

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.functions.scores import is_finite_vector
-from tagloom.models.base import MAX_PARAMETERS, TextModel, check_model_size
+from tagloom.models.base import MAX_PARAMETERS, TextModel, TrainableModel, check_model_size
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
+from tagloom.models.exported import OnnxModel
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
 from tagloom.models.tokenizers import (
@@ -60,7 +61,17 @@ class Epoch:
     number: int
 
 
-ModelLocation = str | Epoch
+@dataclass(frozen=True)
+class OnnxExport:
+    """A classifier trained elsewhere, as one ONNX file. It can be evaluated and applied, but not trained."""
+
+    graph_path: str
+    vocabulary_path: str
+    codes: Sequence[str] = SUBJECT_CODES
+    max_length: int = DEFAULT_MAX_LENGTH
+
+
+ModelLocation = str | Epoch | OnnxExport
 
 
 def epoch_location(save_folder: str, epoch: int) -> str:
@@ -90,7 +101,7 @@ def load_tokenizer(spark: SparkSession, path: str, scheme: str = WordPieceTokeni
 
 def save_model(
     spark: SparkSession,
-    model: TextModel,
+    model: TrainableModel,
     location: str,
     optimizer_state: Mapping[str, np.ndarray] | None = None,
     **note: Any,
@@ -116,6 +127,8 @@ def save_model(
 
 def load_model(spark: SparkSession, location: ModelLocation) -> TextModel:
     """Load a saved or published model, or raise ``FileNotFoundError`` if there is no complete one."""
+    if isinstance(location, OnnxExport):
+        return _import_graph(spark, location)
     if isinstance(location, Epoch):
         if isinstance(location.run, WeightTable):
             return _import_epochs(spark, location.run, location.number)[location.number]
@@ -126,11 +139,11 @@ def load_model(spark: SparkSession, location: ModelLocation) -> TextModel:
     return read_model(spark, version)
 
 
-def load_epochs(spark: SparkSession, run: str | WeightTable) -> dict[int, TextModel]:
+def load_epochs(spark: SparkSession, run: str | WeightTable) -> dict[int, TrainableModel]:
     """Every checkpoint of a training run, by epoch."""
     if isinstance(run, WeightTable):
         return _import_epochs(spark, run)
-    models: dict[int, TextModel] = {}
+    models: dict[int, TrainableModel] = {}
     for epoch, version in saved_epochs(spark, run).items():
         models[epoch] = read_model(spark, version, models[1].tokenizer if models else None)
     if not models:
@@ -138,7 +151,7 @@ def load_epochs(spark: SparkSession, run: str | WeightTable) -> dict[int, TextMo
     return models
 
 
-def read_model(spark: SparkSession, version: Version, tokenizer: Tokenizer | None = None) -> TextModel:
+def read_model(spark: SparkSession, version: Version, tokenizer: Tokenizer | None = None) -> TrainableModel:
     """The model in a checkpoint. Checkpoints of one run can share a ``tokenizer`` that is loaded already."""
     description = version.note["model"]
     if tokenizer is None:
@@ -189,7 +202,7 @@ def _dense_model(rows: pa.Table, tokenizer: Tokenizer, codes: Sequence[str], max
     return TokenSumModel(tokenizer, tuple(codes), max_length, {"weights": weights})
 
 
-def _import_epochs(spark: SparkSession, source: WeightTable, only: int | None = None) -> dict[int, TextModel]:
+def _import_epochs(spark: SparkSession, source: WeightTable, only: int | None = None) -> dict[int, TrainableModel]:
     weights = spark.read.schema(SCHEMAS["checkpoint_weights"]).parquet(source.weights_path)
     if only is not None:
         weights = weights.where(F.col("epoch") == only)
@@ -203,6 +216,14 @@ def _import_epochs(spark: SparkSession, source: WeightTable, only: int | None =
     }
 
 
+def _import_graph(spark: SparkSession, source: OnnxExport) -> OnnxModel:
+    if not files.exists(spark, source.graph_path):
+        raise FileNotFoundError(f"{source.graph_path} does not exist")
+    check_model_size(files.size(spark, source.graph_path) // 8)
+    graph = spark.read.format("binaryFile").load(source.graph_path).select("content").toArrow()["content"][0].as_py()
+    return OnnxModel(load_tokenizer(spark, source.vocabulary_path), tuple(source.codes), source.max_length, graph)
+
+
 def weights_frame(spark: SparkSession, model: TokenSumModel) -> DataFrame:
     """A linear model as rows of ``code``, ``token_id`` and ``weight``."""
     per_token = pa.table({"token_id": model.tokenizer.token_ids, "weights": matrix_to_arrow(model.weights)})

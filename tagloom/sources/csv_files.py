@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.runtime import report_frame
+from tagloom.runtime import report_frame, stage
 from tagloom.sources.tables import RECORD_COLUMNS, SCHEMAS, file_format
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# ``monotonically_increasing_id`` counts the rows of a task in its lowest 33 bits.
-_ROWS_PER_TASK = 1 << 33
+_IDS_PER_FILE = 1 << 33
+_BROADCAST_FILES = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -24,11 +24,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     What CRLF leaves behind, a final CR in the last column and blank lines, is removed here.
     """
     rows = spark.read.options(**_DIALECT, multiLine=True).csv(str(path))
-    first, last = rows[0], rows[len(rows.columns) - 1]
+    place = next((place for place, name in enumerate(rows.columns) if name.endswith("\r")), len(rows.columns) - 1)
+    name, last = rows.columns[place], rows[place]
+    is_blank_line = rows[0].eqNullSafe("\r") & F.coalesce(*[rows[other] for other in range(1, place)], last).isNull()
     return (
-        rows.where(~(first.eqNullSafe("\r") & last.isNull()))
-        .withColumn(rows.columns[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
-        .withColumnRenamed(rows.columns[-1], rows.columns[-1].removesuffix("\r"))
+        rows.where(~is_blank_line)
+        .withColumn(name, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+        .withColumnRenamed(name, name.removesuffix("\r"))
     )
 
 
@@ -44,24 +46,22 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
 
 
-def _with_file_number(scan: DataFrame, first: int = 0) -> DataFrame:
-    """Add ``file_no``, which numbers the scanned files in the order of their paths."""
-    # Spark has listed the files already; only their names are sorted here.
-    paths = sorted(scan.inputFiles())
-    numbers = report_frame(scan.sparkSession, enumerate(paths, first), "file_no bigint, file_path string")
+def _file_path(uri: str = "_metadata.file_path") -> Column:
+    """A file's URI in one spelling, as scans and listings differ in the slashes after the scheme."""
+    return F.regexp_replace(uri, ":/+", ":/").alias("file_path")
 
-    def normalized(path: str) -> Column:
-        return F.regexp_replace(path, ":/+", ":/")
 
-    located = scan.withColumn("file_path", normalized("_metadata.file_path"))
-    return located.join(numbers.withColumn("file_path", normalized("file_path")), "file_path")
+def _file_numbers(scan: DataFrame, first: int = 0) -> DataFrame:
+    """The ``file_no`` of every ``file_path``, in name order. It is no larger than the listing that Spark holds."""
+    numbers = report_frame(scan.sparkSession, enumerate(sorted(scan.inputFiles()), first), "file_no bigint, uri string")
+    return numbers.select("file_no", _file_path("uri"))
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw records with the declared schema. Columns are taken by position, whatever their names.
+    """Parse raw records once into a Parquet table with the declared schema, and return that.
 
-    Unless the files start with a column ``row_id``, ids are assigned in file order, with gaps.
-    A value that does not fit its column's type becomes null.
+    Columns are taken by position, whatever their names, and a value that does not fit its type becomes
+    null. Unless the files start with a column ``row_id``, ids are assigned in file order, with gaps.
     """
     rows = read_csv(spark, path)
     has_ids = rows.columns[0] == "row_id"
@@ -70,9 +70,14 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     declared = enumerate(RECORD_COLUMNS.items(), int(has_ids))
     typed = [rows[place].try_cast(kind).alias(name) for place, (name, kind) in declared]
     if has_ids:
-        return rows.select(F.col("row_id").cast("bigint"), *typed)
-    numbered = _with_file_number(rows.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK))
-    return numbered.select((F.col("file_no") * _ROWS_PER_TASK + F.col("place")).alias("row_id"), *typed)
+        return stage(rows.select(F.col("row_id").cast("bigint"), *typed), "parsed-corpus")
+
+    # A task may read several files, so its counter is taken relative to the first row of each file.
+    parsed = stage(rows.select(*typed, _file_path(), F.monotonically_increasing_id().alias("counter")), "parsed-corpus")
+    starts = parsed.groupBy("file_path").agg(F.min("counter").alias("start")).join(_file_numbers(rows), "file_path")
+    row_id = F.col("file_no") * _IDS_PER_FILE + (F.col("counter") - F.col("start"))
+    per_file = F.broadcast(starts) if len(rows.inputFiles()) <= _BROADCAST_FILES else starts
+    return parsed.join(per_file, "file_path").select(row_id.alias("row_id"), *RECORD_COLUMNS)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -84,7 +89,9 @@ def read_deliveries(spark: SparkSession, path: str, first_file_id: int = 0) -> D
     """One row per delivered file, from a table of them or from a folder of CSV files in name order."""
     if file_format(spark, path) != "csv":
         return spark.read.schema(SCHEMAS["corpus_files"]).parquet(path)
-    return _with_file_number(spark.read.text(path, wholetext=True), first_file_id).select(
+    scan = spark.read.text(path, wholetext=True)
+    numbered = scan.select("value", _file_path()).join(_file_numbers(scan, first_file_id), "file_path")
+    return numbered.select(
         F.col("file_no").alias("file_id"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
         F.col("value").alias("csv_text"),

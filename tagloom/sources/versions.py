@@ -64,7 +64,7 @@ class KeyedTable:
     """A Parquet table with upserts that cost as much as the changed rows, not the whole table.
 
     Each upsert is a version, and a read keeps the newest row of every key. After ``compact_after``
-    upserts, the versions are folded into one snapshot; older ones are no longer read from then on.
+    upserts, the versions are folded into one snapshot; older ones are then never read and may be expired.
     """
 
     spark: SparkSession

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.labels import code_set, label_names
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.deliveries import DELIVERY_ORDER, ok_records, parse_records
-from tagloom.runtime import cached
+from tagloom.runtime import cached, shuffle_partitions
 from tagloom.sources import files
 from tagloom.sources.tables import LEADING_COLUMNS
 from tagloom.sources.versions import KeyedTable
@@ -53,7 +53,9 @@ def track_label_distribution(
     counts = KeyedTable(spark, files.join(output_folder, "label_counts"), counts_schema, ["code"])
 
     def apply_batch(deliveries: DataFrame, batch_id: int) -> None:
-        records = first_per_digest(with_digest(ok_records(parse_records(deliveries))), DELIVERY_ORDER)
+        # One input file can hold many deliveries, and cutting them costs far more than spreading them.
+        parsed = parse_records(deliveries.repartition(shuffle_partitions(spark), "file_id"))
+        records = first_per_digest(with_digest(ok_records(parsed)), DELIVERY_ORDER)
         arrived = records.select(DIGEST, *DELIVERY_ORDER, code_set(label_names("meshroot")).alias("codes"))
         with cached(arrived), cached(_winners(arrived, kept)) as winners:
             # The counts go first: they need the old copies, and the second upsert can safely be repeated.

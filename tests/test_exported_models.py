@@ -1,0 +1,69 @@
+"""An ONNX graph that sums token weights under the attention mask must score like the linear model it was made from."""
+
+import numpy as np
+import pytest
+
+from tagloom.plans.predict import predict_texts
+from tagloom.queries.inputs import given_checkpoint
+from tagloom.queries.scoring import PREDICT_TEXTS_SQL
+from tagloom.sources.checkpoints import OnnxExport, load_model
+from tagloom.sources.tables import table_path
+from tests.helpers import assert_same_table, run_sql
+
+# Element and attribute types of the ONNX format.
+FLOAT, INT64, INT_ATTRIBUTE = 1, 7, 2
+
+
+def varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+
+def message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """A protocol buffer from pairs of field number and value."""
+    content = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            content += varint(number * 8) + varint(value)
+        else:
+            raw = value.encode() if isinstance(value, str) else value
+            content += varint(number * 8 + 2) + varint(len(raw)) + raw
+    return content
+
+
+def node(operation: str, inputs: list[str], output: str, **attributes: int) -> tuple[int, bytes]:
+    settings = [(5, message((1, name), (3, value), (20, INT_ATTRIBUTE))) for name, value in attributes.items()]
+    return 1, message(*[(1, name) for name in inputs], (2, output), (4, operation), *settings)
+
+
+def constant(name: str, kind: int, values: np.ndarray) -> tuple[int, bytes]:
+    return 5, message(*[(1, size) for size in values.shape], (2, kind), (8, name), (9, values.tobytes()))
+
+
+def port(name: str, kind: int) -> bytes:
+    return message((1, name), (2, message((1, message((1, kind))))))
+
+
+def token_sum_graph(weights: np.ndarray) -> bytes:
+    graph = message(
+        node("Gather", ["weights", "input_ids"], "found"),
+        node("Cast", ["attention_mask"], "mask", to=FLOAT),
+        node("Unsqueeze", ["mask", "axis"], "row"),
+        node("MatMul", ["row", "found"], "sums"),
+        node("Squeeze", ["sums", "axis"], "logits"),
+        (2, "token_sum"),
+        constant("weights", FLOAT, weights.astype(np.float32)),
+        constant("axis", INT64, np.array([1])),
+        (11, port("input_ids", INT64)),
+        (11, port("attention_mask", INT64)),
+        (12, port("logits", FLOAT)),
+    )
+    return message((1, 8), (7, graph), (8, message((2, 17))))
+
+
+def test_an_exported_model_labels_a_table(spark, medium_dir, tmp_path):
+    export = OnnxExport(str(tmp_path / "model.onnx"), table_path(medium_dir, "wordpieces"))
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, export)
+    (tmp_path / "model.onnx").write_bytes(token_sum_graph(load_model(spark, given_checkpoint(medium_dir)).weights))
+    predictions = predict_texts(spark, table_path(medium_dir, "articles"), str(tmp_path), export)
+    assert_same_table(predictions, run_sql(PREDICT_TEXTS_SQL, medium_dir))

@@ -55,8 +55,8 @@ def test_each_table_is_scanned_once(spark, small_dir, static_plans, query):
     ],
 )
 def test_each_text_is_tokenized_once(spark, small_dir, static_plans, query):
-    [calls] = re.findall(r"ArrowEvalPython \[(.*?)\], \[pythonUDF0#\d+\]", plan_of(query(spark, small_dir)))
-    assert "abstract_text" in calls
+    [python_step] = re.findall(r"(?:ArrowEvalPython|MapInArrow) .*", plan_of(query(spark, small_dir)))
+    assert "abstract_text" in python_step and "pythonUDF1" not in python_step
 
 
 @pytest.mark.parametrize("query", [corpus.dedup_keep_first, runs.hardest_examples])

@@ -41,7 +41,7 @@ def test_a_second_export_replaces_all_splits_and_nothing_else(spark, tmp_path, s
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_corpus_without_ids_is_numbered_in_file_order(spark, tmp_path):
+def test_a_corpus_without_ids_is_numbered_in_file_order_however_it_is_scanned(spark, tmp_path, set_conf):
     folder = tmp_path / "raw files"
     folder.mkdir()
     many = [f"text {n}" for n in range(300)]
@@ -52,6 +52,9 @@ def test_a_corpus_without_ids_is_numbered_in_file_order(spark, tmp_path):
     rows = sorted_rows(csv_files.read_corpus(spark, str(folder)).select("row_id", "abstract_text", "flag_z"))
     assert [row[1:] for row in rows] == [(one, 1) for texts, _ in contents.values() for one in texts]
 
+    set_conf({"spark.sql.files.minPartitionNum": "1"})
+    assert sorted_rows(csv_files.read_corpus(spark, str(folder)).select("row_id", "abstract_text", "flag_z")) == rows
+
 
 def test_a_corpus_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "corpus.csv").write_text("title,abstract_text\na,b\n")

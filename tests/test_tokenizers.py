@@ -8,14 +8,13 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagloom.functions.text import terms
 from tagloom.models.ragged import Ragged
-from tagloom.models.tokenizers import SPECIAL_TOKENS, TermTokenizer, WordPieceTokenizer
+from tagloom.models.tokenizers import SPECIAL_TOKENS, TermTokenizer, WordPieceTokenizer, find_terms
 from tagloom.operators.encoding import encode_padded
 from tagloom.runtime import report_frame
 from tagloom.sources.checkpoints import load_tokenizer
 from tagloom.sources.tables import table_path
-from tests.helpers import column_of, read_rows, sorted_rows
+from tests.helpers import read_rows, sorted_rows
 
 TOKENS = [*SPECIAL_TOKENS, "Sample", "text", ".", "class", "##ification", "for", "##s"]
 
@@ -53,12 +52,13 @@ def test_wordpieces_agree_with_the_tokenizers_package(medium_dir):
     assert as_lists(tokenizer.tokenize(pa.array(["skipped", *texts])[1:])) == [other.encode(one).ids for one in texts]
 
 
-def test_the_term_tokenizer_cuts_as_the_vocabulary_builder_does(spark, awkward_dir):
-    texts = [row["abstract_text"] or "" for row in read_rows(awkward_dir, "articles")]
-    expected = column_of(spark, texts, "string", terms)
-    tokens = [*SPECIAL_TOKENS, *{term for own in expected for term in own}]
-    found = as_lists(TermTokenizer(vocabulary(tokens)).tokenize(pa.array(texts)))
-    assert [[tokens[index] for index in own] for own in found] == expected
+def test_the_term_tokenizer_cuts_as_the_vocabulary_builder_does():
+    texts = pa.array(["Aa-7b  Aa\tc", None, "e\N{COMBINING ACUTE ACCENT}?!"])
+    expected = [["Aa", "-", "7b", "Aa", "c"], [], ["e\N{COMBINING ACUTE ACCENT}", "?", "!"]]
+    terms, places = find_terms(texts)
+    tokens = [*terms.to_pylist(), *SPECIAL_TOKENS]
+    for found in (places, TermTokenizer(vocabulary(tokens)).tokenize(texts)):
+        assert [[tokens[index] for index in own] for own in as_lists(found)] == expected
 
 
 def test_a_vocabulary_file_has_one_token_per_line(spark, tmp_path):
