@@ -25,16 +25,20 @@ from tagloom.operators.ranking import DEFAULT_SEED
 from tagloom.plans import train as training
 from tagloom.plans.evaluate import evaluate_checkpoint, publish_best_checkpoint
 from tagloom.plans.ingest import StoredCorpus, ingest_deliveries
+from tagloom.plans.outputs import write_table
 from tagloom.plans.predict import predict_texts
 from tagloom.plans.prepare import prepare_dataset, read_labels
 from tagloom.plans.profile import profile_corpus
 from tagloom.plans.workflow import Workflow, corpus_to_predictions
+from tagloom.queries.catalog import all_queries
 from tagloom.runtime import build_session
 from tagloom.sources import files
 from tagloom.sources.checkpoints import ModelLocation, OnnxExport
 from tagloom.sources.csv_files import read_corpus
 from tagloom.sources.splits import read_examples
-from tagloom.streaming.requests import predict_stream
+from tagloom.streaming.corpus import track_first_copies, track_label_distribution
+from tagloom.streaming.metrics import track_macro_metrics
+from tagloom.streaming.requests import predict_stream, track_predicted_labels, track_request_status
 from tagloom.streaming.runner import StreamOptions
 from tagloom.training.trainer import TrainingSettings, read_history
 
@@ -212,7 +216,58 @@ def workflow(
     return corpus_to_predictions(spark, settings, output).groupBy("split_name", "best_epoch").count()
 
 
-COMMANDS = (profile, ingest, merge, prepare, pretrain, train, evaluate, publish, predict, answer, workflow)
+def monitor(
+    spark: SparkSession,
+    *,
+    what: Literal["first-copies", "label-counts", "request-status", "predicted-labels", "metrics"],
+    watch: str,
+    output: str,
+    model: str | None = None,
+    examples: str | None = None,
+    input_format: Literal["parquet", "json"] = "parquet",
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a table current while files arrive. Predicted labels need a --model, and metrics the --examples."""
+    options = StreamOptions(input_format, interval=interval)
+    if what == "first-copies":
+        job = track_first_copies(spark, watch, output, options=options)
+    elif what == "label-counts":
+        job = track_label_distribution(spark, watch, output, options)
+    elif what == "request-status":
+        job = track_request_status(spark, watch, output, options)
+    elif what == "predicted-labels" and model:
+        job = track_predicted_labels(spark, watch, output, _model(model), options=options)
+    elif what == "metrics" and examples:
+        job = track_macro_metrics(spark.read.parquet(examples), watch, output, options=options)
+    else:
+        raise ValueError("predicted-labels needs --model, and metrics needs --examples")
+    return job.result()
+
+
+def report(spark: SparkSession, *, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run one of the ready-made queries, such as label_distribution, on a folder with the standard tables."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+    result = queries[name](spark, data_dir)
+    return write_table(result, output, name) if output else result
+
+
+COMMANDS = (
+    profile,
+    ingest,
+    merge,
+    prepare,
+    pretrain,
+    train,
+    evaluate,
+    publish,
+    predict,
+    answer,
+    workflow,
+    monitor,
+    report,
+)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
@@ -258,6 +313,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tagloom").setLevel(logging.INFO)
-    report = options.pop("command")(build_session(), **options)
-    if report is not None:
-        report.show(truncate=False)
+    result = options.pop("command")(build_session(), **options)
+    if result is not None:
+        result.show(truncate=60)

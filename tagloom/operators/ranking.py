@@ -20,6 +20,7 @@ CELL = "cell"
 DEFAULT_SEED = 42
 
 _CELLS_PER_PARTITION = 8
+_MAX_RANGE_CELLS = 10_000
 # Above the exponent of any double, so that the logarithm of a magnitude is always positive.
 _EXPONENT_SHIFT = 1100
 
@@ -51,7 +52,7 @@ def magnitude_cell(value: Column, bits: int) -> Column:
 
 def range_edges(frame: DataFrame, column: str) -> list[float]:
     """Edges of cells with about equal numbers of rows, however the values of ``column`` are spread."""
-    n_cells = _cell_count(frame.sparkSession)
+    n_cells = min(_cell_count(frame.sparkSession), _MAX_RANGE_CELLS)
     quantiles = frame.approxQuantile(column, [cell / n_cells for cell in range(1, n_cells)], 0.5 / n_cells)
     return [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
 

@@ -87,6 +87,12 @@ parsed AS (
 labelled AS (SELECT *, list_sort(list_distinct(codes)) AS code_set FROM parsed WHERE names IS NOT NULL)"""
 
 
+def decoded_sql(bits: str) -> str:
+    """The comma-joined codes of a column of bits."""
+    codes = f"[{CODE_ORDER_SQL}[place] FOR place IN range(1, 16) IF {bits}[place] = 1]"
+    return f"CASE WHEN {bits} IS NOT NULL THEN array_to_string({codes}, ',') END"
+
+
 def tokens_sql(source: str) -> str:
     """``tokenized`` has the ``tokens`` and ``input_ids`` of each distinct text. It needs WITH RECURSIVE."""
     alone = (

@@ -12,13 +12,13 @@ from tagloom.operators.examples import TEST, VAL, check_examples, in_split
 from tagloom.plans import evaluate, predict
 from tagloom.queries.inputs import (
     CHECKED_EXAMPLES_SQL,
-    CODE_ORDER_SQL,
     EARLIER_EPOCH,
     JUDGED_REQUESTS_SQL,
     MACRO_SQL,
     OUTCOMES_SQL,
     SERVED_EPOCH,
     STATUS_SQL,
+    decoded_sql,
     examples_to_encode,
     given_checkpoint,
     given_run,
@@ -36,11 +36,6 @@ held_out AS (SELECT * FROM usable WHERE split_name IN ('val', 'tst')), {scores_s
 judged AS (SELECT *, labels[place] AS bit, 0 AS cut FROM held_out JOIN scores USING (abstract_text))"""
 
 
-def _decoded_sql(bits: str) -> str:
-    codes = f"[{CODE_ORDER_SQL}[place] FOR place IN range(1, 16) IF {bits}[place] = 1]"
-    return f"CASE WHEN {bits} IS NOT NULL THEN array_to_string({codes}, ',') END"
-
-
 def score_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's logit and probability for every example with a text and every label."""
     weights = read_table(spark, data_dir, "checkpoint_weights").where(F.col("epoch") == SERVED_EPOCH)
@@ -80,7 +75,7 @@ def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_PREDICTIONS_SQL = f"""
 SELECT log_id,
        CASE WHEN len(logits) = 15 THEN [coalesce(z > 0 AND NOT isnan(z), false)::INT FOR z IN logits] END AS bits,
-       {_decoded_sql("bits")} AS prediction
+       {decoded_sql("bits")} AS prediction
 FROM (SELECT DISTINCT ON (log_id) * FROM logit_log)"""
 
 
@@ -92,7 +87,7 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECODE_LABELS_SQL = f"""
 WITH {CHECKED_EXAMPLES_SQL}
-SELECT example_id, {_decoded_sql("labels")} AS true_codes FROM checked"""
+SELECT example_id, {decoded_sql("labels")} AS true_codes FROM checked"""
 
 
 def validate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,15 @@ from tagloom.operators.examples import TEST, TRAIN, VAL, in_split
 from tagloom.operators.scoring import predicted_codes, score_logits, score_with_each
 from tagloom.plans import headings, train, workflow
 from tagloom.plans.predict import predict_texts
-from tagloom.queries.inputs import EARLIER_EPOCH, examples_to_encode, given_checkpoint, read_spread
+from tagloom.queries.inputs import (
+    CHECKED_EXAMPLES_SQL,
+    EARLIER_EPOCH,
+    decoded_sql,
+    examples_to_encode,
+    given_checkpoint,
+    read_spread,
+    scores_sql,
+)
 from tagloom.runtime import report_frame, work_folder
 from tagloom.sources import files
 from tagloom.sources.checkpoints import Epoch, load_epochs, load_model, save_model, weights_frame
@@ -63,6 +71,12 @@ def checkpoint_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CHECKPOINT_SCAN_SQL = f"""
+WITH RECURSIVE {CHECKED_EXAMPLES_SQL}, tested AS (FROM usable WHERE split_name = 'tst'), {scores_sql("tested")}
+SELECT example_id, {decoded_sql("labels")} AS true_codes, prediction
+FROM tested JOIN answers USING (abstract_text) WHERE epoch = {EARLIER_EPOCH}"""
+
+
 def finetune_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the epoch 2 checkpoint for five more full-batch passes and report each pass."""
     start, save_folder = given_checkpoint(data_dir, EARLIER_EPOCH), work_folder(spark, "finetuned")

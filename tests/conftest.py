@@ -17,12 +17,9 @@ MODEL_TABLES = ("wordpieces", "checkpoint_weights", "dense_head")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[4]", settings)
+    """Four cores, and a second attempt for every task, as a cluster would give it."""
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,14 +4,14 @@ import inspect
 
 import pytest
 
-from tagloom.queries import corpus, deliveries, labels, runs, scoring, splits, streams, texts
+from tagloom.queries import corpus, deliveries, labels, scoring, splits, streams, texts
+from tagloom.queries.catalog import all_queries
 from tests.helpers import assert_same_table, plan_of, run_sql
 
 QUERIES_WITH_SQL = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (corpus, deliveries, labels, runs, scoring, splits, streams, texts)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(query, sql, id=name)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 

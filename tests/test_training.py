@@ -122,6 +122,16 @@ def test_vectors_of_many_tasks_are_added_through_a_tree(spark, monkeypatch):
     assert np.array_equal(total, np.arange(150_000) * 7 + 55)
 
 
+def test_a_task_that_is_lost_and_repeated_counts_once(spark):
+    def count_rows(_, batches):
+        n_rows = sum(batch.num_rows for batch in batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+        return np.array([n_rows])
+
+    assert sums.sum_over_partitions(spark.range(100, numPartitions=3), 3, None, count_rows, 1).tolist() == [100]
+
+
 def val_scores(result, data_dir: str) -> tuple[float, float]:
     sql = f"WITH {CHECKED_EXAMPLES_SQL} SELECT example_id, labels FROM usable WHERE split_name = 'val'"
     ids, true = zip(*sorted_rows(run_sql(sql, data_dir)))
