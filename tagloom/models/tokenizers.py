@@ -18,7 +18,9 @@ import regex
 from tagloom.models.ragged import Ragged
 from tagloom.runtime import TooLargeError
 
-SPECIAL_TOKENS = PAD, UNKNOWN, START, END, MASK = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
+# The special tokens of a subword vocabulary, in the order of the ids that a new vocabulary gives them.
+SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
+PAD, UNKNOWN, START, END = SPECIAL_TOKENS[:4]
 
 # Input lengths, [CLS] and [SEP] included: the configured one and the longest that an encoder takes.
 DEFAULT_MAX_LENGTH = 100

@@ -1,12 +1,11 @@
 """A compact cased transformer encoder (Vaswani et al., 2017) with a linear head on ``[CLS]``.
 
-It has one pre-norm block, so outputs are computed only at the places that are asked for, and a text
-costs time in proportion to its length. Each step returns its result and a function for the way back.
+It has one pre-norm block. Only the output at ``[CLS]`` is needed, so a text costs time in proportion
+to its length. Steps return their result together with a function that carries gradients back.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 from typing import Self
 
@@ -14,20 +13,21 @@ import numpy as np
 
 from tagloom.models.base import ALL_ROWS, Gradient, TrainableModel, loss_and_slope
 from tagloom.models.ragged import Ragged
-from tagloom.models.tokenizers import MASK, UNKNOWN, Tokenizer
+from tagloom.models.tokenizers import Tokenizer
 
+DEFAULT_WIDTH = 32
 HEAD_WIDTH = 8
-MASKED_SHARE = 0.15
 
-_SCORING_ROWS = 128
+_SCORING_ROWS = 64
 _NORM_EPSILON = 1e-5
+_MATCHING_TEMPERATURE = 0.2
 
 
 def _normalize(x: np.ndarray):
     centred = x - x.mean(-1, keepdims=True)
-    scale = 1 / np.sqrt((centred**2).mean(-1, keepdims=True) + _NORM_EPSILON)
+    scale = 1 / np.sqrt(np.vecdot(centred, centred)[..., None] / x.shape[-1] + _NORM_EPSILON)
     y = centred * scale
-    return y, lambda dy: scale * (dy - dy.mean(-1, keepdims=True) - y * (dy * y).mean(-1, keepdims=True))
+    return y, lambda dy: scale * (dy - dy.mean(-1, keepdims=True) - y * (np.vecdot(dy, y)[..., None] / x.shape[-1]))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -35,16 +35,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return powers / powers.sum(-1, keepdims=True)
 
 
-def _split_heads(x: np.ndarray) -> np.ndarray:
-    return x.reshape(*x.shape[:2], -1, HEAD_WIDTH).swapaxes(1, 2)
+def _by_head(matrix: np.ndarray) -> np.ndarray:
+    return matrix.reshape(len(matrix), -1, HEAD_WIDTH)
 
 
-def _join_heads(x: np.ndarray) -> np.ndarray:
-    return x.swapaxes(1, 2).reshape(x.shape[0], x.shape[2], -1)
-
-
-def _weight_gradient(inputs: np.ndarray, slopes: np.ndarray) -> Gradient:
-    return Gradient(ALL_ROWS, inputs.reshape(-1, inputs.shape[-1]).T @ slopes.reshape(-1, slopes.shape[-1]))
+def _joined(heads: np.ndarray) -> np.ndarray:
+    return heads.reshape(len(heads), -1)
 
 
 def _lookup_gradient(rows: np.ndarray, slopes: np.ndarray) -> Gradient:
@@ -53,6 +49,8 @@ def _lookup_gradient(rows: np.ndarray, slopes: np.ndarray) -> Gradient:
 
 
 class TransformerModel(TrainableModel):
+    """The encoder with one output per code."""
+
     kind = "transformer"
 
     def with_bias(self, bias: np.ndarray) -> Self:
@@ -63,31 +61,33 @@ class TransformerModel(TrainableModel):
     def logits(self, inputs: Ragged) -> np.ndarray:
         logits = np.empty((len(inputs), len(self.codes)))
         for start in range(0, len(inputs), _SCORING_ROWS):
-            part = inputs.slice(start, start + _SCORING_ROWS)
-            states, _ = self._states(part, np.zeros((len(part), 1), int))
-            logits[start : start + len(part)] = (states @ self.parameters["head"])[:, 0] + self.parameters["bias"]
+            states, _ = self._states(inputs.slice(start, start + _SCORING_ROWS))
+            logits[start : start + len(states)] = states @ self.parameters["head"] + self.parameters["bias"]
         return logits
 
-    def gradients(self, inputs: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+    def gradients(self, batch: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
         head = self.parameters["head"]
-        states, back = self._states(inputs, np.zeros((len(inputs), 1), int))
-        loss, slope = loss_and_slope(states[:, 0] @ head + self.parameters["bias"], labels)
-        of_head = {"head": _weight_gradient(states, slope), "bias": Gradient(ALL_ROWS, slope.sum(0, keepdims=True))}
-        return loss, back((slope @ head.T)[:, None]) | of_head
-
-    def _states(self, inputs: Ragged, places: np.ndarray):
-        """The encoder's outputs at ``places``, a matrix with one row of token positions per text."""
-        p, texts, temperature = self.parameters, np.arange(len(inputs))[:, None], HEAD_WIDTH**0.5
-        present = np.arange(self.max_length) < inputs.lengths[:, None]
-        embedded = np.repeat(p["positions"][None], len(inputs), axis=0)
+        states, back = self._states(batch)
+        loss, slope = loss_and_slope(states @ head + self.parameters["bias"], labels)
+        of_head = {"head": states.T @ slope, "bias": slope.sum(0, keepdims=True)}
+        return loss, back(slope @ head.T) | {name: Gradient(ALL_ROWS, own) for name, own in of_head.items()}
+
+    def _states(self, inputs: Ragged):
+        """The output at ``[CLS]`` of each text. Indexes: b text, h attention head, d model width, k head width."""
+        p = self.parameters
+        present = np.arange(inputs.lengths.max()) < inputs.lengths[:, None]
+        embedded = np.repeat(p["positions"][None, : present.shape[1]], len(inputs), axis=0)
         embedded[present] += p["tokens"][inputs.values]
-
         x, x_back = _normalize(embedded)
-        asking = x[texts, places]
-        query, key, value = map(_split_heads, (asking @ p["query"], x @ p["key"], x @ p["value"]))
-        attention = _softmax(np.where(present[:, None, None], query @ key.mT / temperature, -np.inf))
-        context = _join_heads(attention @ value)
-        mixed = embedded[texts, places] + context @ p["output"]
+
+        # With one query per text, it is cheaper to project the query and the pooled input than every token.
+        query, key, value = _by_head(x[:, 0] @ p["query"]), _by_head(p["key"]), _by_head(p["value"])
+        probes = np.einsum("bhk,dhk->bhd", query, key) / HEAD_WIDTH**0.5
+        attention = _softmax(np.where(present[:, None], probes @ x.mT, -np.inf))
+        pooled = attention @ x
+        context = _joined(np.einsum("bhd,dhk->bhk", pooled, value))
+
+        mixed = embedded[:, 0] + context @ p["output"]
         y, y_back = _normalize(mixed)
         hidden = np.maximum(y @ p["expand"], 0)
         states, states_back = _normalize(mixed + hidden @ p["reduce"])
@@ -96,39 +96,46 @@ class TransformerModel(TrainableModel):
             d_block = states_back(d_states)
             d_hidden = (d_block @ p["reduce"].T) * (hidden > 0)
             d_mixed = d_block + y_back(d_hidden @ p["expand"].T)
-            d_context = _split_heads(d_mixed @ p["output"].T)
-            d_attention = d_context @ value.mT
-            d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / temperature
-            d_query, d_key, d_value = map(_join_heads, (d_scores @ key, d_scores.mT @ query, attention.mT @ d_context))
-            d_x = d_key @ p["key"].T + d_value @ p["value"].T
-            d_x[texts, places] += d_query @ p["query"].T
+
+            d_context = _by_head(d_mixed @ p["output"].T)
+            d_pooled = np.einsum("bhk,dhk->bhd", d_context, value)
+            d_attention = d_pooled @ x.mT
+            d_scores = attention * (d_attention - np.vecdot(d_attention, attention)[..., None])
+            d_probes = d_scores @ x / HEAD_WIDTH**0.5
+            d_query = _joined(np.einsum("bhd,dhk->bhk", d_probes, key))
+
+            d_x = attention.mT @ d_pooled + d_scores.mT @ probes
+            d_x[:, 0] += d_query @ p["query"].T
             d_embedded = x_back(d_x)
-            d_embedded[texts, places] += d_mixed
+            d_embedded[:, 0] += d_mixed
+            of_layers = {
+                "query": x[:, 0].T @ d_query,
+                "key": _joined(np.einsum("bhd,bhk->dhk", d_probes, query)),
+                "value": _joined(np.einsum("bhd,bhk->dhk", pooled, d_context)),
+                "output": context.T @ d_mixed,
+                "expand": y.T @ d_hidden,
+                "reduce": hidden.T @ d_block,
+            }
             return {
                 "tokens": _lookup_gradient(inputs.values, d_embedded[present]),
-                "positions": Gradient(ALL_ROWS, d_embedded.sum(0)),
-                "query": _weight_gradient(asking, d_query),
-                "key": _weight_gradient(x, d_key),
-                "value": _weight_gradient(x, d_value),
-                "output": _weight_gradient(context, d_mixed),
-                "expand": _weight_gradient(y, d_hidden),
-                "reduce": _weight_gradient(hidden, d_block),
+                "positions": Gradient(slice(present.shape[1]), d_embedded.sum(0)),
+                **{name: Gradient(ALL_ROWS, own) for name, own in of_layers.items()},
             }
 
         return states, back
 
 
-class MaskedTokenModel(TransformerModel):
-    """The encoder during pretraining, where it learns to restore hidden tokens (Devlin et al., 2019)."""
+class PretrainingModel(TransformerModel):
+    """The encoder without outputs. It learns to match the two halves of each text (Izacard et al., 2022)."""
 
-    kind = "masked_token"
+    kind = "pretrained_encoder"
 
     @classmethod
-    def untrained(cls, tokenizer: Tokenizer, max_length: int, width: int = 32, seed: int = 1) -> Self:
+    def untrained(cls, tokenizer: Tokenizer, max_length: int, width: int = DEFAULT_WIDTH, seed: int = 1) -> Self:
         if width % HEAD_WIDTH:
             raise ValueError(f"the width must be a multiple of {HEAD_WIDTH}")
         random = np.random.default_rng(seed)
-        lookups = {"tokens": len(tokenizer), "positions": max_length, "guesses": len(tokenizer)}
+        lookups = {"tokens": len(tokenizer), "positions": max_length}
         layers = dict.fromkeys(("query", "key", "value", "output"), (width, width))
         layers |= {"expand": (width, 4 * width), "reduce": (4 * width, width)}
         parameters = {name: random.normal(0, 0.02, (rows, width)) for name, rows in lookups.items()}
@@ -137,30 +144,27 @@ class MaskedTokenModel(TransformerModel):
 
     def with_head(self, codes: Sequence[str]) -> TransformerModel:
         """A classifier that starts from this encoder."""
-        encoder = {name: matrix.copy() for name, matrix in self.parameters.items() if name != "guesses"}
-        width, dtype = len(encoder["query"]), encoder["query"].dtype
-        head = {"head": np.zeros((width, len(codes)), dtype), "bias": np.zeros((1, len(codes)), dtype)}
-        return TransformerModel(self.tokenizer, tuple(codes), self.max_length, encoder | head)
-
-    def gradients(self, inputs: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
-        """Hide some tokens of each text and tell each from the others hidden in the batch; ``labels`` are unused."""
-        random = np.random.default_rng(zlib.crc32(inputs.values.tobytes()))
-        shuffled = random.random((len(inputs), self.max_length)).argsort(1)
-        places = shuffled[:, : max(1, int(MASKED_SHARE * self.max_length))]
-        is_hidden = (places > 0) & (places < inputs.lengths[:, None] - 1)
-        hidden_at = (inputs.offsets[:-1, None] + places)[is_hidden]
-        if not len(hidden_at):
-            return 0.0, {}
-        masked = inputs.values.copy()
-        masked[hidden_at] = self.tokenizer.index.get(MASK, self.tokenizer.index[UNKNOWN])
-        states, back = self._states(inputs.with_values(masked), places)
-
-        choices, answers = np.unique(inputs.values[hidden_at], return_inverse=True)
-        guesses, right = self.parameters["guesses"][choices], (np.arange(len(answers)), answers)
-        slope = _softmax(states[is_hidden] @ guesses.T)
-        loss = float(-np.log(slope[right]).mean())
-        slope[right] -= 1
-        slope /= len(answers)
-        d_states = np.zeros_like(states)
-        d_states[is_hidden] = slope @ guesses
-        return loss, back(d_states) | {"guesses": Gradient(choices, slope.T @ states[is_hidden])}
+        width = len(self.parameters["query"])
+        head = {"head": np.zeros((width, len(codes)), np.float32), "bias": np.zeros((1, len(codes)), np.float32)}
+        return TransformerModel(self.tokenizer, tuple(codes), self.max_length, self.copy().parameters | head)
+
+    def logits(self, inputs: Ragged) -> np.ndarray:
+        raise ValueError("a pretrained encoder has no outputs; fine-tune it first")
+
+    def batch_of(self, inputs: Ragged) -> Ragged:
+        """Both halves of every text as inputs of their own, one after the other."""
+        tokens = np.delete(inputs.values, np.concatenate([inputs.offsets[:-1], inputs.offsets[1:] - 1]))
+        starts = inputs.offsets - 2 * np.arange(len(inputs) + 1)
+        middles = (starts[:-1] + starts[1:]) // 2
+        return self.tokenizer.frame(Ragged(np.sort(np.concatenate([starts, middles])), tokens), self.max_length)
+
+    def gradients(self, batch: Ragged, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
+        """The cross-entropy of picking each half's partner from all halves in the batch; ``labels`` are unused."""
+        states, back = self._states(batch)
+        sharpness = 1 / (_MATCHING_TEMPERATURE * states.shape[1])
+        similarity = sharpness * states @ states.T
+        np.fill_diagonal(similarity, -np.inf)
+        chances, halves = _softmax(similarity), np.arange(len(states))
+        is_partner = halves[:, None] == halves ^ 1
+        slope = (chances - is_partner) * (sharpness / len(states))
+        return float(-np.log(chances[is_partner]).mean()), back((slope + slope.T) @ states)

@@ -7,10 +7,9 @@ through a window over the group. Keys must not be null.
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ def _cell_count(spark: SparkSession) -> int:
 
 
 def _never_null(cell: Column) -> Column:
-    """Joins add null checks on nullable keys to one side only, which keeps the sides from sharing a shuffle."""
+    """A join may push a null check on a nullable key into one side only; the sides then share no shuffle."""
     return F.coalesce(cell, F.lit(0))
 
 
@@ -54,13 +53,18 @@ def range_edges(frame: DataFrame, column: str) -> list[float]:
     """Edges of cells with about equal numbers of rows, however the values of ``column`` are spread."""
     n_cells = min(_cell_count(frame.sparkSession), _MAX_RANGE_CELLS)
     quantiles = frame.approxQuantile(column, [cell / n_cells for cell in range(1, n_cells)], 0.5 / n_cells)
-    return [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
+    return sorted(set(quantiles))
 
 
-def with_range_cell(frame: DataFrame, column: str, edges: list[float]) -> DataFrame:
-    """Add the ``cell`` that ``column`` falls into."""
-    cells = Bucketizer(splits=edges, inputCol=column, outputCol=CELL).transform(frame)
-    return cells.withColumn(CELL, _never_null(F.col(CELL).cast("bigint")))
+def with_range_cell(frame: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
+    """Add the ``cell`` of ``column``: the number of edges at or below it, found by binary search."""
+    table = F.from_json(F.lit(json.dumps(list(edges))), "array<double>")
+    strides = F.lit([2**bit for bit in range(len(edges).bit_length(), -1, -1)])
+
+    def advance(cell: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(table, cell + stride) <= F.col(column), cell + stride).otherwise(cell)
+
+    return frame.withColumn(CELL, _never_null(F.aggregate(strides, F.lit(0), advance)))
 
 
 def sum_before(amount: Column | str, keys: Sequence[str], order: Column | str) -> Column:

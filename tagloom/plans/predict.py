@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.scores import DEFAULT_THRESHOLD
-from tagloom.operators.requests import is_accepted, validate_requests
+from tagloom.operators.requests import is_accepted, judge_requests, validate_requests
 from tagloom.operators.scoring import predict
 from tagloom.plans.outputs import write_table
 from tagloom.runtime import materialize, spread
@@ -47,11 +47,13 @@ def refresh_predictions(
 
     Returns each ``prediction`` with the ``old_prediction`` and the ``action``: inserted, updated or unchanged.
     """
-    answers = predict(validate_requests(requests), load_model(store.spark, model), "texts", threshold)
+    # Repeats are dropped after scoring, so that answers are shuffled rather than request bodies.
+    judged = predict(judge_requests(requests), load_model(store.spark, model), "texts", threshold)
+    answers = judged.where(is_accepted()).dropDuplicates(["request_id"])
     stored = store.read().withColumnRenamed("prediction", "old_prediction")
     new, old = F.col("prediction"), F.col("old_prediction")
     action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    compared = answers.where(is_accepted()).join(stored, "request_id", "left")
+    compared = answers.join(stored, "request_id", "left")
     changes = materialize(compared.select("request_id", new, old, action.alias("action")))
     store.upsert(changes.where(F.col("action") != "unchanged").select("request_id", "prediction"))
     return changes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -10,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.labels import SUBJECT_CODES
+from tagloom.functions.labels import SUBJECT_CODES, is_label_vector
 from tagloom.models.base import TrainableModel
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MAX_VOCABULARY_SIZE, SPECIAL_TOKENS, TermTokenizer
-from tagloom.models.transformer import MaskedTokenModel
+from tagloom.models.transformer import DEFAULT_WIDTH, PretrainingModel
 from tagloom.operators.examples import TRAIN, VAL, in_split, usable_examples
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import align_features_labels
@@ -31,11 +32,13 @@ from tagloom.training.newton import fit_dense_head
 from tagloom.training.trainer import HISTORY_SCHEMA, TrainingRun, TrainingSettings, fit, full_batch_step
 from tagloom.training.validation import place_of_best, validate
 
+logger = logging.getLogger(__name__)
+
 LINEAR_SETTINGS = TrainingSettings()
 FINETUNE_SETTINGS = TrainingSettings(batch_size=None, learning_rate=0.01)
 TFIDF_SETTINGS = TrainingSettings(learning_rate=0.2)
-PRETRAINING_SETTINGS = TrainingSettings(epochs=1, batch_size=16, learning_rate=0.003)
-ENCODER_SETTINGS = TrainingSettings(batch_size=16, learning_rate=0.005)
+PRETRAINING_SETTINGS = TrainingSettings(epochs=2, learning_rate=0.003)
+ENCODER_SETTINGS = TrainingSettings(learning_rate=0.007)
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,15 @@ class TrainingData:
     codes: Sequence[str] = SUBJECT_CODES
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The train and val examples that have a text and a valid label vector."""
+        """The train and val examples that have a text and a valid label vector. Invalid vectors are reported."""
         train, val = (
             read_examples(spark, path, [name], self.text_col, self.label_col)
             for path, name in ((self.train_path, TRAIN), (self.val_path, VAL))
         )
-        return usable_examples(spread(train, "example_id"), len(self.codes)), usable_examples(val, len(self.codes))
+        n_labels = len(self.codes)
+        if n_invalid := train.union(val).where(~is_label_vector("label_vector", n_labels)).count():
+            logger.warning("Skipping %d examples whose label vector does not hold %d bits", n_invalid, n_labels)
+        return usable_examples(spread(train, "example_id"), n_labels), usable_examples(val, n_labels)
 
 
 def fit_new(
@@ -179,13 +185,13 @@ def pretrain_encoder(
     vocabulary_path: str,
     save_folder: str,
     max_length: int = DEFAULT_MAX_LENGTH,
-    width: int = EMBEDDING_WIDTH,
+    width: int = DEFAULT_WIDTH,
     settings: TrainingSettings = PRETRAINING_SETTINGS,
     resume: bool = False,
 ) -> TrainingRun:
-    """Teach a transformer encoder to restore hidden tokens, from ``example_id`` and ``abstract_text`` alone."""
+    """Teach a transformer encoder which halves of texts belong together. It needs no labels."""
     tokenizer = load_tokenizer(texts.sparkSession, vocabulary_path)
-    model = MaskedTokenModel.untrained(tokenizer, max_length, width, settings.seed)
+    model = PretrainingModel.untrained(tokenizer, max_length, width, settings.seed)
     unlabelled = texts.where(F.col("abstract_text").isNotNull()).withColumn("labels", F.array())
     with EncodedExamples(unlabelled, model) as corpus:
         return fit(model, corpus, None, settings, save_folder, resume)
@@ -201,7 +207,7 @@ def finetune_encoder(
 ) -> TrainingRun:
     """Give a pretrained encoder one output per code and train all its layers, with a checkpoint per epoch."""
     encoder = load_model(spark, pretrained)
-    if not isinstance(encoder, MaskedTokenModel):
+    if not isinstance(encoder, PretrainingModel):
         raise ValueError(f"{pretrained} holds a {encoder.kind} model, not a pretrained encoder")
     return fit_new(encoder.with_head(data.codes), *data.read(spark), settings, save_folder, resume)
 

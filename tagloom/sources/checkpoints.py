@@ -32,13 +32,13 @@ from tagloom.models.tokenizers import (
     Tokenizer,
     WordPieceTokenizer,
 )
-from tagloom.models.transformer import MaskedTokenModel, TransformerModel
+from tagloom.models.transformer import PretrainingModel, TransformerModel
 from tagloom.runtime import collect_bounded, report_frame
 from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS
 from tagloom.sources.versions import Version, latest_version, new_version
 
-_MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel, TransformerModel, MaskedTokenModel)}
+_MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel, TransformerModel, PretrainingModel)}
 _TOKENIZERS = {tokenizer.scheme: tokenizer for tokenizer in (WordPieceTokenizer, TermTokenizer)}
 _MATRIX_SCHEMA = "name string, row int, values array<double>"
 

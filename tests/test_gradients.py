@@ -9,13 +9,13 @@ import pytest
 from tagloom.models.base import cross_entropies
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.tokenizers import SPECIAL_TOKENS, TermTokenizer
-from tagloom.models.transformer import MaskedTokenModel
+from tagloom.models.transformer import PretrainingModel
 from tagloom.runtime import TooLargeError
 
 TOKENIZER = TermTokenizer(pa.table({"token_id": np.arange(9), "token": [*SPECIAL_TOKENS, "a", "b", "c", "d"]}))
 TEXTS = pa.array(["a b a ? c " * 9, "", "?", "c c b", "d a b c " * 3])
 FREQUENCIES = np.array([[9.0]] * 5 + [[1], [4], [2], [9]])
-ENCODER = MaskedTokenModel.untrained(TOKENIZER, max_length=20, width=16)
+ENCODER = PretrainingModel.untrained(TOKENIZER, max_length=20, width=16)
 CLASSIFIERS = [
     TokenSumModel.untrained(TOKENIZER, "XYZ", 20),
     TfidfModel.untrained(TOKENIZER, "XYZ", None, document_frequency=FREQUENCIES),
@@ -55,6 +55,11 @@ def test_scoring_agrees_with_training_and_ignores_the_rest_of_the_batch(model):
     np.testing.assert_allclose(np.vstack([model.logits(inputs.slice(n, n + 1)) for n in range(len(TEXTS))]), logits)
 
 
+def test_pretraining_sees_both_halves_of_each_text():
+    halves = ENCODER.batch_of(TOKENIZER.frame(TOKENIZER.tokenize(pa.array(["a b c", "", "d"])), 20))
+    assert halves.to_arrow().to_pylist() == [[2, 5, 3], [2, 6, 7, 3], [2, 3], [2, 3], [2, 3], [2, 8, 3]]
+
+
 def test_a_model_too_large_to_broadcast_is_refused():
     with pytest.raises(TooLargeError):
         TokenSumModel.untrained(TOKENIZER, range(10**8), 100)
