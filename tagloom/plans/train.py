@@ -25,7 +25,7 @@ from tagloom.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, term_vocabular
 from tagloom.plans.outputs import write_table
 from tagloom.runtime import collect_bounded, materialize, report_frame, spread
 from tagloom.sources import files
-from tagloom.sources.checkpoints import ModelLocation, dense_head_frame, load_model, load_tokenizer, save_model
+from tagloom.sources.checkpoints import Epoch, ModelLocation, dense_head_frame, load_model, load_tokenizer, save_model
 from tagloom.sources.splits import read_examples
 from tagloom.training.dataset import EncodedExamples
 from tagloom.training.newton import fit_dense_head
@@ -63,7 +63,18 @@ class TrainingData:
         return usable_examples(spread(train, "example_id"), n_labels), usable_examples(val, n_labels)
 
 
-def fit_new(
+def _load_start(spark: SparkSession, start: ModelLocation, destination: str) -> TrainableModel:
+    """Load the model to train on from, making sure that saving to ``destination`` will not supersede it."""
+    source = start.run if isinstance(start, Epoch) else start
+    if isinstance(source, str) and files.is_within(spark, source, destination):
+        raise ValueError(f"saving to {destination} would supersede the starting model; choose another folder")
+    model = load_model(spark, start)
+    if not isinstance(model, TrainableModel):
+        raise ValueError(f"{start} can be applied, but not trained")
+    return model
+
+
+def _fit_new(
     model: TrainableModel,
     train: DataFrame,
     val: DataFrame,
@@ -87,7 +98,7 @@ def train_classifier(
 ) -> TrainingRun:
     """Train a linear classifier on subword tokens, validating it and saving a checkpoint after each epoch."""
     model = TokenSumModel.untrained(load_tokenizer(spark, vocabulary_path), data.codes, max_length)
-    return fit_new(model, *data.read(spark), settings, save_folder, resume)
+    return _fit_new(model, *data.read(spark), settings, save_folder, resume)
 
 
 def finetune_checkpoint(
@@ -99,7 +110,7 @@ def finetune_checkpoint(
     resume: bool = False,
 ) -> TrainingRun:
     """Go on training the saved model ``start``, which stays as it is, with checkpoints in ``save_folder``."""
-    model = load_model(spark, start)
+    model = _load_start(spark, start, save_folder)
     train, val = replace(data, codes=model.codes).read(spark)
     with EncodedExamples(train, model) as train_set, EncodedExamples(val, model) as val_set:
         return fit(model, train_set, val_set, settings, save_folder, resume)
@@ -118,7 +129,7 @@ def search_learning_rate(
     All rates share every pass over the examples. The lowest rate wins ties. The result has a row per
     rate, or none if a split has no usable example.
     """
-    origin = load_model(spark, start)
+    origin = _load_start(spark, start, model_location)
     trials = [replace(FINETUNE_SETTINGS, epochs=passes, learning_rate=rate) for rate in sorted(rates)]
     models, optimizers = [origin.copy() for _ in trials], [trial.optimizer() for trial in trials]
     train, val = replace(data, codes=origin.codes).read(spark)
@@ -177,7 +188,7 @@ def train_tfidf_classifier(
     """Train a linear classifier on TF-IDF of whole texts. It needs no given vocabulary."""
     train, val = data.read(spark)
     model = fit_tfidf_features(train, vocabulary_size).with_head(data.codes)
-    return fit_new(model, train, val, settings, save_folder, resume)
+    return _fit_new(model, train, val, settings, save_folder, resume)
 
 
 def pretrain_encoder(
@@ -206,10 +217,10 @@ def finetune_encoder(
     resume: bool = False,
 ) -> TrainingRun:
     """Give a pretrained encoder one output per code and train all its layers, with a checkpoint per epoch."""
-    encoder = load_model(spark, pretrained)
+    encoder = _load_start(spark, pretrained, save_folder)
     if not isinstance(encoder, PretrainingModel):
         raise ValueError(f"{pretrained} holds a {encoder.kind} model, not a pretrained encoder")
-    return fit_new(encoder.with_head(data.codes), *data.read(spark), settings, save_folder, resume)
+    return _fit_new(encoder.with_head(data.codes), *data.read(spark), settings, save_folder, resume)
 
 
 def train_dense_head(

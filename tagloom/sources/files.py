@@ -29,6 +29,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toString()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+
+    def spelled_out(one: str) -> str:
+        system, located = _locate(spark, one)
+        return f"{system.makeQualified(located).toString()}/"
+
+    return spelled_out(path).startswith(spelled_out(folder))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)

@@ -79,7 +79,7 @@ def keep_current(aggregated: DataFrame, table: KeyedTable, output_folder: str, o
 
 
 def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
-    """Let the first arrival of every id through.
+    """Let the first arrival of every id through. Rows without an id, such as unreadable JSON lines, are dropped.
 
     Streaming deduplication has no step ahead of its shuffle, so a flood of repeats would all go to one
     task. Each Arrow batch therefore drops its own repeats first.
