@@ -32,6 +32,7 @@ _CACHED_CHUNKS = 1 << 18
 _LONGEST_WORD = 100
 _CONTINUATION = "##"
 
+# The CJK ideograph blocks. Like punctuation and ASCII symbols, each such character is a word of its own.
 _IDEOGRAPHS = (
     r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
     r"\U00020000-\U0002a6df\U0002a700-\U0002ceaf\U0002f800-\U0002fa1f"

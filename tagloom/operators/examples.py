@@ -13,6 +13,8 @@ from tagloom.operators.ranking import in_id_order, seeded_shuffle
 from tagloom.runtime import materialize
 
 TRAIN, VAL, TEST = SPLIT_NAMES = ("train", "val", "tst")
+
+# The seed for the order of training examples; splits have their own.
 TRAINING_SEED = 1
 
 

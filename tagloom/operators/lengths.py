@@ -16,6 +16,7 @@ from tagloom.functions.tokens import token_counts
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MODEL_LENGTH_LIMIT, Tokenizer, token_room
 from tagloom.operators.quantiles import exact_percentiles
 
+# The percentiles of the length report, and the number of histogram bins for each measure.
 PERCENTS = (50, 75, 90, 95, 99, 100)
 HISTOGRAM_BINS = {"chars": 50, "words": 10, "tokens": 50}
 

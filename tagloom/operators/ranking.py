@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tagloom.runtime import shuffle_partitions
 
 CELL = "cell"
+
+# The seed for shuffling and splitting a corpus.
 DEFAULT_SEED = 42
 
 _CELLS_PER_PARTITION = 8

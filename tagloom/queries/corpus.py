@@ -10,6 +10,7 @@ from tagloom.queries.inputs import KEPT_SQL, WORD_COUNT_SQL, label_lists_sql, re
 from tagloom.runtime import work_folder
 from tagloom.sources.tables import FLAG_COLUMNS, RECORD_COLUMNS, read_table, table_path
 
+# The two articles whose raw labels the first analysis looks at.
 INSPECTED_ROW_IDS = (48, 49914)
 
 _PREVIEW = ("title", "abstract_text", "meshroot")

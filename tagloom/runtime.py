@@ -33,7 +33,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SPREAD_LIMIT_BYTES = 1 << 30
+# Below these sizes a shuffle costs more than it saves, and above them it moves too much.
+_SPREAD_BYTES = range(1 << 20, 1 << 30)
 _GROUPS_PER_TASK = 16
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
@@ -102,15 +103,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame, id_col: str) -> DataFrame:
     """Before costly work on each row, give every core a share of an input that few tasks can read.
 
-    Inputs with enough files or row groups, and all large ones, are returned as they are.
+    Inputs with enough files or row groups, tiny ones and all large ones are returned as they are.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = [unquote(uri) for uri in scan.inputFiles()]
-    is_narrow = 0 < 2 * len(paths) <= cores and 2 * sum(files.readable_parts(spark, path) for path in paths) <= cores
-    if is_narrow and sum(files.size(spark, path) for path in paths) <= _SPREAD_LIMIT_BYTES:
-        return scan.repartition(cores, id_col)
-    return scan
+    is_worthwhile = (
+        2 * len(paths) <= cores
+        and sum(files.size(spark, path) for path in paths) in _SPREAD_BYTES
+        and 2 * sum(files.readable_parts(spark, path) for path in paths) <= cores
+    )
+    return scan.repartition(cores, id_col) if is_worthwhile else scan
 
 
 def task_count(spark: SparkSession, n_groups: int) -> int:

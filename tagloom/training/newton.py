@@ -7,7 +7,6 @@ handful of steps, where gradient descent would read the data hundreds of times.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,59 +20,75 @@ from tagloom.training.sums import flatten, sum_over_partitions, unflatten
 
 logger = logging.getLogger(__name__)
 
+# A label is fitted when hardly any loss is left, or when the next step would move no logit this far.
+# A small gain in loss would be no such sign: a few huge vectors can hold back the fit for many steps.
+_NEGLIGIBLE_MOVE = 0.5
+_NEGLIGIBLE_LOSS = 0.003
 
-def fit_dense_head(
-    examples: DataFrame, codes: Sequence[str], width: int, tolerance: float = 1e-3, max_steps: int = 100
-) -> DenseHead | None:
-    """Fit one output per code to the ``embedding`` and ``labels`` of cached examples; None if there are none.
 
-    Fitting stops when the next step would lower the mean cross-entropy by less than ``tolerance``.
-    """
+def fit_dense_head(examples: DataFrame, codes: Sequence[str], width: int, max_steps: int = 100) -> DenseHead | None:
+    """Fit one output per code to the ``embedding`` and ``labels`` of stored examples; None if there are none."""
     rows = examples.select("embedding", "labels")
     n_partitions = rows.rdd.getNumPartitions()
-    shapes = {"n": (1,), "loss": (len(codes),), "slope": (len(codes), width + 1)}
-    shapes["curvature"] = (len(codes), width + 1, width + 1)
-    size = sum(map(math.prod, shapes.values()))
-    check_model_size(size)
-
-    def zeros() -> dict[str, np.ndarray]:
-        return {name: np.zeros(shape) for name, shape in shapes.items()}
-
-    def derivatives(head: DenseHead, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = zeros()
-        for batch in batches:
-            features = np.column_stack([matrix_from_arrow(batch["embedding"], width), np.ones(batch.num_rows)])
-            logits, labels = features @ head.coefficients, matrix_from_arrow(batch["labels"], len(codes))
-            sums["n"] += batch.num_rows
-            sums["loss"] += cross_entropies(logits, labels).sum(axis=0)
-            sums["slope"] += (probabilities(logits) - labels).T @ features
-            for curvature, spread in zip(sums["curvature"], (probabilities(logits) * probabilities(-logits)).T):
-                curvature += (features.T * spread) @ features
-        return flatten(sums)
-
     best, step = np.zeros((2, len(codes), width + 1))
-    best_loss, expected_gain = np.full((2, len(codes)), np.inf)
-    for _ in range(max_steps):
-        trial = DenseHead(tuple(codes), (best - step).T)
-        sums = unflatten(sum_over_partitions(rows, n_partitions, trial, derivatives, size), zeros())
-        if not (n := sums["n"][0]):
+    best_loss, is_done = np.full(len(codes), np.inf), np.zeros(len(codes), bool)
+
+    for number in range(max_steps):
+        trial = best - step
+        sums = _derivatives(rows, n_partitions, DenseHead(tuple(codes), trial.T))
+        if not sums["n"][0]:
             return None
-        # A label whose loss rose has overshot; it tries half the step next.
-        better = sums["loss"] <= best_loss
-        best[better], best_loss[better] = trial.coefficients.T[better], sums["loss"][better]
-        step[~better] /= 2
-        expected_gain[~better] /= 2
-        for label in np.flatnonzero(better):
-            step[label] = _solve(sums["curvature"][label], sums["slope"][label])
-            expected_gain[label] = step[label] @ sums["slope"][label] / (2 * n)
-        logger.info("Dense head loss %.6f", best_loss.mean() / n)
-        if expected_gain.mean() < tolerance:
+        if number == 0:
+            # With zero weights every variance is a quarter, which gives the features' sums of products.
+            products = 4 * sums["curvature"][0]
+        for label in np.flatnonzero(~is_done):
+            loss, slope, curvature = (sums[name][label] / sums["n"][0] for name in ("loss", "slope", "curvature"))
+            if loss <= best_loss[label]:
+                best[label], best_loss[label], step[label] = trial[label], loss, _solve(curvature, slope)
+            else:
+                step[label] /= 2
+            squared_moves = step[label] @ products @ step[label]
+            is_done[label] = best_loss[label] < _NEGLIGIBLE_LOSS or squared_moves < _NEGLIGIBLE_MOVE**2
+        logger.info("Dense head loss %.6f", best_loss.mean())
+        if is_done.all():
             break
     else:
         logger.warning("The dense head has not converged after %d steps", max_steps)
     return DenseHead(tuple(codes), best.T)
 
 
+def _zero_sums(head: DenseHead) -> dict[str, np.ndarray]:
+    n_features, n_labels = head.coefficients.shape
+    check_model_size(n_labels * n_features**2)
+    return {
+        "n": np.zeros(1),
+        "loss": np.zeros(n_labels),
+        "slope": np.zeros((n_labels, n_features)),
+        "curvature": np.zeros((n_labels, n_features, n_features)),
+    }
+
+
+def _sum_derivatives(head: DenseHead, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    sums = _zero_sums(head)
+    for batch in batches:
+        features = np.column_stack([matrix_from_arrow(batch["embedding"], head.width), np.ones(batch.num_rows)])
+        logits, labels = features @ head.coefficients, matrix_from_arrow(batch["labels"], len(head.codes))
+        for_label, against = probabilities(logits), probabilities(-logits)
+        sums["n"] += batch.num_rows
+        sums["loss"] += cross_entropies(logits, labels).sum(axis=0)
+        sums["slope"] += np.where(labels, -against, for_label).T @ features
+        for curvature, variance in zip(sums["curvature"], (for_label * against).T):
+            curvature += (features.T * variance) @ features
+    return flatten(sums)
+
+
+def _derivatives(rows: DataFrame, n_partitions: int, head: DenseHead) -> dict[str, np.ndarray]:
+    """The number of examples and, per label, their summed loss with its first and second derivatives."""
+    like = _zero_sums(head)
+    size = sum(part.size for part in like.values())
+    return unflatten(sum_over_partitions(rows, n_partitions, head, _sum_derivatives, size), like)
+
+
 def _solve(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """The Newton step, even where features are constant, repeated or of very different sizes."""
     scale = np.sqrt(np.diag(curvature))

@@ -103,8 +103,9 @@ def test_one_huge_group_of_copies_is_numbered_in_many_small_ranges(spark):
     assert [row[1:] for row in members] == [(-(2**62), 20_000, n + 1) for n in range(20_000)]
 
 
-def test_only_inputs_that_few_tasks_can_read_are_spread(spark, small_dir, tmp_path):
-    articles = read_table(spark, small_dir, "articles")
+def test_only_inputs_that_few_tasks_can_read_are_spread(spark, small_dir, large_dir, tmp_path):
+    assert "Exchange" not in plan_of(spread(read_table(spark, small_dir, "articles"), "row_id"))
+    articles = read_table(spark, large_dir, "articles")
     articles.repartition(8).write.parquet(str(tmp_path / "parts"))
     assert "Exchange" in plan_of(spread(articles, "row_id"))
     assert "Exchange" not in plan_of(spread(spark.read.parquet(str(tmp_path / "parts")), "row_id"))

@@ -11,10 +11,12 @@ from tagloom.plans import headings, train
 from tagloom.plans.evaluate import evaluate_checkpoint
 from tagloom.queries import splits, training
 from tagloom.queries.inputs import CHECKED_EXAMPLES_SQL, KEPT_SQL, given_checkpoint, label_lists_sql, tokens_sql
+from tagloom.runtime import report_frame
 from tagloom.sources.checkpoints import Epoch, load_dense_head, load_model
 from tagloom.sources.tables import read_table, table_path
 from tagloom.sources.versions import latest_version
 from tagloom.training import sums
+from tagloom.training.newton import fit_dense_head
 from tagloom.training.trainer import TrainingSettings
 from tests.helpers import macro_f1, mean_roc_area, read_rows, run_sql, sorted_rows, write_rows
 
@@ -193,6 +195,16 @@ def test_the_dense_head_converges(spark, request, tmp_path, tables):
     assert 0 < spark.read.parquet(str(tmp_path / "val_metrics")).first().macro_f1 <= 1
 
 
+def test_huge_vectors_and_useless_features_do_not_hold_back_the_dense_head(spark):
+    rng = np.random.default_rng(3)
+    x, true_weights = rng.normal(size=(3000, 4)), np.array([[3.0], [-2], [0], [0]])
+    x[:, 2], x[:, 3] = x[:, 0], 0
+    x[:20] *= 1e6
+    y = (x @ true_weights + rng.logistic(size=(len(x), 1)) > 0).astype(int)
+    examples = report_frame(spark, zip(x.tolist(), y.tolist()), "embedding array<double>, labels array<int>")
+    assert mean_loss(fit_dense_head(examples, ["A"], 4).logits(x), y) < mean_loss(x @ true_weights, y) + 1e-3
+
+
 def test_the_heading_classifier_learns_a_large_label_space(spark, large_dir, tmp_path):
     rows = sorted_rows(headings.train_heading_classifier(read_table(spark, large_dir, "articles"), str(tmp_path)))
     sql = f"""WITH {KEPT_SQL}, {label_lists_sql("kept", "headings")}
