@@ -35,6 +35,12 @@ def is_unclosed(raw_field: Column) -> Column:
     return raw_field.rlike(rf'\A"{_INSIDE_QUOTES}\z')
 
 
+def surely_ends_record(line: Column) -> Column:
+    """Whether a line ends outside quotes, no matter if it starts a record or goes on with a quoted field."""
+    ends_inside_quotes = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+    return ~line.rlike(ends_inside_quotes) & ~F.concat(F.lit('"'), line).rlike(ends_inside_quotes)
+
+
 def field_value(raw_field: Column) -> Column:
     """A field's content, untrimmed; null if it is empty. Text after a closing quote is content too."""
     inside = F.replace(F.regexp_extract(raw_field, rf'\A"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))

@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 from tagloom.models.ragged import Ragged
 from tagloom.operators.examples import TEST, TRAIN, VAL
 from tagloom.operators.ranking import DEFAULT_SEED, draw
-from tagloom.runtime import materialize, ship_package, task_count
+from tagloom.runtime import broadcast_if_small, materialize, ship_package, task_count
 
 HOLDOUT_SHARES = {TRAIN: 0.85, "holdout": 0.15}
 ROWS_PER_BUCKET = 50_000
 
 # A label is rare if dealing its rows out at random would give a bucket fewer than this many.
 _RARE_PER_BUCKET = 100
-_BROADCAST_LABELS = 100_000
 _CHUNKS_PER_BUCKET = 16
 _MOVES_PER_SWEEP = 512
 _LEAST_GAIN = 1e-9
@@ -84,8 +83,8 @@ def _with_bucket(rows: DataFrame, n_buckets: int, rows_per_bucket: int, seed: in
     if n_buckets > 1:
         tagged = rows.select("id", F.explode("labels").alias("label"))
         rare = materialize(tagged.groupBy("label").count().where(F.col("count") < _RARE_PER_BUCKET * n_buckets))
-        if n_rare := rare.count():
-            matched = tagged.join(F.broadcast(rare) if n_rare <= _BROADCAST_LABELS else rare, "label")
+        if not rare.isEmpty():
+            matched = tagged.join(broadcast_if_small(rare), "label")
             rows = rows.join(matched.groupBy("id").agg(F.min(F.struct("count", "label")).alias("rarest")), "id", "left")
             n_chunks = F.ceil(F.col("rarest.count") * _CHUNKS_PER_BUCKET / rows_per_bucket)
             slot = F.coalesce(F.pmod(F.xxhash64("rarest.label"), n_buckets) + F.pmod(slot, n_chunks), slot)

@@ -124,6 +124,11 @@ def task_count(spark: SparkSession, n_groups: int) -> int:
     return min(n_groups, max(spark.sparkContext.defaultParallelism, math.ceil(n_groups / _GROUPS_PER_TASK)))
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Ask for a broadcast join if a narrow, stored ``frame`` has few rows; else leave it to a shuffle."""
+    return frame.hint("broadcast") if frame.count() <= max_rows else frame
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a dimension such as a vocabulary, failing rather than fetching over ``max_rows`` rows."""
     table = frame.limit(max_rows + 1).toArrow()

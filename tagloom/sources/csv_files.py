@@ -1,21 +1,16 @@
-"""CSV with a header, doubled quotes and line breaks inside fields, which Spark's defaults would garble.
-
-A file with such line breaks cannot be divided among tasks, so large corpora should come as many files.
-"""
+"""CSV with a header, doubled quotes and line breaks inside fields, which Spark's defaults would garble."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.runtime import report_frame, stage
+from tagloom.runtime import broadcast_if_small, materialize, report_frame, stage
+from tagloom.sources.csv_pieces import cut_into_pieces, has_huge_file
 from tagloom.sources.tables import RECORD_COLUMNS, SCHEMAS, file_format
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_IDS_PER_FILE = 1 << 33
-_BROADCAST_FILES = 1_000_000
-
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with all columns as strings. Empty fields are null; words such as NA stay text.
@@ -46,24 +41,13 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
 
 
-def _file_path(uri: str = "_metadata.file_path") -> Column:
-    """A file's URI in one spelling, as scans and listings differ in the slashes after the scheme."""
-    return F.regexp_replace(uri, ":/+", ":/").alias("file_path")
-
-
-def _file_numbers(scan: DataFrame, first: int = 0) -> DataFrame:
-    """The ``file_no`` of every ``file_path``, in name order. It is no larger than the listing that Spark holds."""
-    numbers = report_frame(scan.sparkSession, enumerate(sorted(scan.inputFiles()), first), "file_no bigint, uri string")
-    return numbers.select("file_no", _file_path("uri"))
-
-
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Parse raw records once into a Parquet table with the declared schema, and return that.
 
     Columns are taken by position, whatever their names, and a value that does not fit its type becomes
-    null. Unless the files start with a column ``row_id``, ids are assigned in file order, with gaps.
+    null. Unless the files start with a column ``row_id``, records are numbered from 0 in file order.
     """
-    rows = read_csv(spark, path)
+    rows = read_csv(spark, cut_into_pieces(spark, path) if has_huge_file(spark, path) else path)
     has_ids = rows.columns[0] == "row_id"
     if len(rows.columns) != has_ids + len(RECORD_COLUMNS):
         raise ValueError(f"{path} has the columns {rows.columns}; expected those of {list(RECORD_COLUMNS)}")
@@ -73,11 +57,12 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
         return stage(rows.select(F.col("row_id").cast("bigint"), *typed), "parsed-corpus")
 
     # A task may read several files, so its counter is taken relative to the first row of each file.
-    parsed = stage(rows.select(*typed, _file_path(), F.monotonically_increasing_id().alias("counter")), "parsed-corpus")
-    starts = parsed.groupBy("file_path").agg(F.min("counter").alias("start")).join(_file_numbers(rows), "file_path")
-    row_id = F.col("file_no") * _IDS_PER_FILE + (F.col("counter") - F.col("start"))
-    per_file = F.broadcast(starts) if len(rows.inputFiles()) <= _BROADCAST_FILES else starts
-    return parsed.join(per_file, "file_path").select(row_id.alias("row_id"), *RECORD_COLUMNS)
+    counted = rows.select(*typed, "_metadata.file_path", F.monotonically_increasing_id().alias("counter"))
+    parsed = stage(counted, "parsed-corpus")
+    shift = F.sum("n").over(Window.orderBy("file_path")) - F.col("n") - F.col("start")
+    sizes = parsed.groupBy("file_path").agg(F.count("*").alias("n"), F.min("counter").alias("start"))
+    shifts = broadcast_if_small(materialize(sizes.select("file_path", shift.alias("shift"))))
+    return parsed.join(shifts, "file_path").select(F.expr("counter + shift AS row_id"), *RECORD_COLUMNS)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -90,9 +75,11 @@ def read_deliveries(spark: SparkSession, path: str, first_file_id: int = 0) -> D
     if file_format(spark, path) != "csv":
         return spark.read.schema(SCHEMAS["corpus_files"]).parquet(path)
     scan = spark.read.text(path, wholetext=True)
-    numbered = scan.select("value", _file_path()).join(_file_numbers(scan, first_file_id), "file_path")
-    return numbered.select(
-        F.col("file_no").alias("file_id"),
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        F.col("value").alias("csv_text"),
+    listing = report_frame(spark, enumerate(sorted(scan.inputFiles()), first_file_id), "file_id bigint, uri string")
+    # Scans and listings differ in the number of slashes after the scheme.
+    scanned, listed = (F.regexp_replace(uri, ":/+", ":/") for uri in ("file_path", "uri"))
+    return (
+        scan.select("value", "_metadata.file_path")
+        .join(broadcast_if_small(listing), scanned == listed)
+        .select("file_id", F.substring_index("uri", "/", -1).alias("file_name"), F.col("value").alias("csv_text"))
     )

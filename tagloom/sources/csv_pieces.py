@@ -1,0 +1,59 @@
+"""Cutting huge CSV files into pieces that many tasks can read.
+
+Spark reads a file with line breaks inside fields in one task, because a task that starts in the
+middle cannot know whether it is inside a quote. But most lines end a record either way. Cutting only
+after such lines is always right; a stretch without any simply stays in one piece.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
+
+from tagloom.functions.csv_text import surely_ends_record
+from tagloom.runtime import broadcast_if_small, materialize, stage, work_folder
+from tagloom.sources import files
+
+HUGE_FILE_BYTES = 256 << 20
+
+# Cutting and then reading is about this many times the work of reading alone.
+_EXTRA_WORK = 7
+
+
+def has_huge_file(spark: SparkSession, path: str) -> bool:
+    """Whether one task would need longer for the largest file than all cores need to cut and read everything."""
+    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    return bool(largest) and largest > max(HUGE_FILE_BYTES, _EXTRA_WORK * total / spark.sparkContext.defaultParallelism)
+
+
+def cut_into_pieces(spark: SparkSession, path: str) -> str:
+    """Write the CSV files at ``path`` as pieces with a header each; return a pattern whose name order is file order."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        "value",
+    )
+    lines = stage(lines, "csv-lines")
+
+    first_end = F.min(F.when(surely_ends_record(F.col("value")), F.col("line_no")))
+    so_far = Window.orderBy("file", "block")
+    # A new piece begins with every file, and after the first sure end of a record in every block of the scan.
+    blocks = materialize(
+        lines.groupBy("file", "block")
+        .agg(first_end.alias("cut_after"))
+        .withColumn("last_piece", F.count("cut_after").over(so_far) + F.count_if(F.col("block") == 0).over(so_far))
+    )
+    piece = F.col("last_piece") - F.when(F.col("line_no") <= F.col("cut_after"), 1).otherwise(0)
+    located = lines.join(broadcast_if_small(blocks), ["file", "block"])
+    body = located.select(piece.alias("piece"), "block", "line_no", "value")
+
+    # A file's first piece starts with its own header. Every piece that begins at a cut gets a copy.
+    header = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()["value"]
+    headers = blocks.dropna().select("last_piece", F.lit(-1), F.lit(-1), F.lit(header))
+
+    folder = files.join(work_folder(spark, "csv-pieces"), "pieces")
+    ordered = body.union(headers).withColumn("piece", F.format_string("%012d", "piece")).repartition("piece")
+    ordered = ordered.sortWithinPartitions("piece", "block", "line_no").select("piece", "value")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder, lineSep="\n")
+    return files.join(folder, "piece=*", "*.txt")

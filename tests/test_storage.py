@@ -10,6 +10,7 @@ from tagloom.queries.inputs import given_checkpoint
 from tagloom.runtime import TooLargeError, collect_bounded, report_frame, work_folder
 from tagloom.sources import csv_files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
+from tagloom.sources.csv_pieces import cut_into_pieces
 from tagloom.sources.splits import read_examples, splits_path, write_splits
 from tagloom.sources.versions import KeyedTable, latest_version, new_version
 from tests import awkward
@@ -56,6 +57,22 @@ def test_a_corpus_without_ids_is_numbered_in_file_order_however_it_is_scanned(sp
     assert sorted_rows(csv_files.read_corpus(spark, str(folder)).select("row_id", "abstract_text", "flag_z")) == rows
 
 
+@pytest.mark.parametrize(("block_bytes", "least"), [(700, 30), (9000, 3)])
+def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set_conf, monkeypatch, block_bytes, least):
+    rng = random.Random(6)
+    records = [awkward.record(rng, awkward.text(rng)) for _ in range(150)]
+    records[40]["abstract_text"] = 'one record,"x",\n' * 200 + "without quotes\n" * 200
+    records[100:100] = [{"abstract_text": f"plain {n}"} for n in range(100)]
+    (tmp_path / "a.csv").write_text(awkward.BYTE_ORDER_MARK + awkward.csv_file(records[:70], "\r\n"), newline="")
+    (tmp_path / "b.csv").write_text(awkward.csv_file(records[70:])[:-1], newline="")
+
+    set_conf({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    assert len(spark.read.text(cut_into_pieces(spark, str(tmp_path))).inputFiles()) >= least
+    monkeypatch.setattr(csv_files, "has_huge_file", lambda *_: True)
+    rows = sorted_rows(csv_files.read_corpus(spark, str(tmp_path)).select("row_id", "abstract_text", "flag_z"))
+    assert rows == [(n, record["abstract_text"], record.get("flag_z")) for n, record in enumerate(records)]
+
+
 def test_a_corpus_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "corpus.csv").write_text("title,abstract_text\na,b\n")
     with pytest.raises(ValueError, match="columns"):
