@@ -95,12 +95,14 @@ def pretrain(
     train_path: str,
     vocabulary: str,
     save_folder: str,
+    text_col: str = "abstract_text",
     max_length: int = DEFAULT_MAX_LENGTH,
     epochs: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Pretrain the transformer encoder on the texts of the train split."""
-    texts, settings = read_examples(spark, train_path, [TRAIN]), _settings(training.PRETRAINING_SETTINGS, epochs=epochs)
+    texts = read_examples(spark, train_path, [TRAIN], text_col, label_col=None)
+    settings = _settings(training.PRETRAINING_SETTINGS, epochs=epochs)
     training.pretrain_encoder(texts, vocabulary, save_folder, max_length, settings=settings, resume=resume)
     return read_history(spark, save_folder)
 

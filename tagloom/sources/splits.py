@@ -46,7 +46,7 @@ def read_examples(
     path: str,
     split_names: Sequence[str],
     text_col: str = "abstract_text",
-    label_col: str = "labels",
+    label_col: str | None = "labels",
 ) -> DataFrame:
     """Read examples as ``example_id``, ``split_name``, ``abstract_text`` and the printed ``label_vector``.
 
@@ -60,10 +60,12 @@ def read_examples(
         rows = rows.withColumn("split_name", F.lit(split_names[0]))
 
     ids = [F.col(name).cast("bigint") for name in _ID_COLUMNS if name in rows.columns]
-    is_array = isinstance(rows.schema[label_col].dataType, ArrayType)
+    vector = F.col(label_col) if label_col else F.lit(None).cast("string")
+    if label_col and isinstance(rows.schema[label_col].dataType, ArrayType):
+        vector = print_label_vector(vector)
     return rows.where(F.col("split_name").isin(*split_names)).select(
         (ids[0] if ids else F.monotonically_increasing_id()).alias("example_id"),
         "split_name",
         F.col(text_col).alias("abstract_text"),
-        (print_label_vector(F.col(label_col)) if is_array else F.col(label_col)).alias("label_vector"),
+        vector.alias("label_vector"),
     )
