@@ -34,6 +34,7 @@ _RARE_PER_BUCKET = 100
 _CHUNKS_PER_BUCKET = 16
 _MOVES_PER_SWEEP = 512
 _LEAST_GAIN = 1e-9
+_SIZE_SLACK = 2
 
 
 def train_val_test_shares(val_share: float = 0.1, tst_share: float = 0.05) -> dict[str, float]:
@@ -92,11 +93,8 @@ def _with_bucket(rows: DataFrame, n_buckets: int, rows_per_bucket: int, seed: in
 
 
 def _balanced_sides(labels: Ragged, shares: np.ndarray, dither: float) -> np.ndarray:
-    """The side of each row of a bucket, whose rows are in random order.
-
-    Every move lowers the weighted sum of squared gaps between counts and quotas, so the repair ends.
-    """
-    # One more label, which all rows have, keeps the sizes of the sides right.
+    """The side of each row of a bucket, whose rows are in random order."""
+    # One more label, which all rows have, stands for the sizes of the sides.
     labels = labels.appended(int(labels.values.max(initial=-1)) + 1)
     totals = np.bincount(labels.values)
     cuts = np.floor(totals[:, None] * np.cumsum(shares)[:-1] + dither)
@@ -105,9 +103,17 @@ def _balanced_sides(labels: Ragged, shares: np.ndarray, dither: float) -> np.nda
     excess = -np.diff(cuts, prepend=0, append=totals[:, None])
     np.add.at(excess, (labels.values, sides[labels.row_of_values()]), 1)
     weights = 1 / np.sqrt(totals)
-    weights[-1] = max(weights[-1], weights.mean() / 3)
-    move_cost = labels.sum_lookups(weights[:, None])[:, 0]
+    _repair(labels, sides, excess, weights)
+    # Very rare labels all pull towards the largest side, so the sizes may need more weight to hold.
+    while np.abs(excess[-1]).max() > _SIZE_SLACK:
+        weights[-1] *= 2
+        _repair(labels, sides, excess, weights)
+    return sides
 
+
+def _repair(labels: Ragged, sides: np.ndarray, excess: np.ndarray, weights: np.ndarray) -> None:
+    """Move rows while that lowers the weighted squares of ``excess``, each label's rows over quota on each side."""
+    move_cost = labels.sum_lookups(weights[:, None])[:, 0]
     moved = True
     while moved:
         moved = False
@@ -124,4 +130,3 @@ def _balanced_sides(labels: Ragged, shares: np.ndarray, dither: float) -> np.nda
                 sides[row] = now.argmin()
                 excess[own, sides[row]] += 1
                 moved = True
-    return sides

@@ -27,7 +27,7 @@ def test_articles_are_split_with_every_code_near_its_share(spark, request, table
     sql = f"WITH {KEPT_SQL}, {label_lists_sql('kept', column)} SELECT row_id, code_set FROM labelled"
     sides = dict(sorted_rows(query(spark, data_dir)))
     assert split_gap(dict(sorted_rows(run_sql(sql, data_dir))), sides, SHARES) < 1
-    assert_sizes_near(sides, SHARES, 8)
+    assert_sizes_near(sides, SHARES, 3)
 
 
 def test_examples_are_split_in_two(spark, medium_dir):
@@ -56,6 +56,11 @@ def test_many_buckets_keep_rare_and_dominant_labels_balanced(spark, set_conf):
     assert sorted_rows(stratified_split(frame.repartition(5), SHARES, rows_per_bucket=2000)) == rows
 
 
+def test_sizes_hold_even_if_every_label_occurs_once(spark):
+    frame = report_frame(spark, [(row, [f"{row}.{n}" for n in range(30)]) for row in range(400)], SCHEMA)
+    assert_sizes_near(dict(sorted_rows(stratified_split(frame, SHARES))), SHARES, 3)
+
+
 def test_the_choice_among_equal_rows_is_random(spark):
     frame = report_frame(spark, [(row, ["A"]) for row in range(2000)], SCHEMA)
     first, second = (
