@@ -34,9 +34,12 @@ from tagloom.training.validation import place_of_best, validate
 
 logger = logging.getLogger(__name__)
 
-LINEAR_SETTINGS = TrainingSettings()
+# AdamW steps as far for a faint gradient as for a strong one. With sparse features, a large epsilon
+# keeps it from fitting the noise of rare tokens.
+LINEAR_SETTINGS = TrainingSettings(learning_rate=0.05, epsilon=1e-3)
+TFIDF_SETTINGS = TrainingSettings(learning_rate=0.5, epsilon=1e-4)
+
 FINETUNE_SETTINGS = TrainingSettings(batch_size=None, learning_rate=0.01)
-TFIDF_SETTINGS = TrainingSettings(learning_rate=0.2)
 PRETRAINING_SETTINGS = TrainingSettings(epochs=2, learning_rate=0.003)
 ENCODER_SETTINGS = TrainingSettings(learning_rate=0.007)
 

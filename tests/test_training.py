@@ -142,7 +142,7 @@ def val_scores(result, data_dir: str) -> tuple[float, float]:
     return mean_roc_area(logits.values, np.array(true)), macro_f1(logits.values > 0, np.array(true))
 
 
-@pytest.mark.parametrize(("tables", "least_area", "least_f1"), [("medium_dir", 0.8, 0.5), ("large_dir", 0.9, 0.7)])
+@pytest.mark.parametrize(("tables", "least_area", "least_f1"), [("medium_dir", 0.8, 0.5), ("large_dir", 0.92, 0.75)])
 def test_classifiers_learn_the_labels(spark, request, tables, least_area, least_f1):
     data_dir = request.getfixturevalue(tables)
     per_epoch = training.train_classifier(spark, data_dir).toPandas()
@@ -214,7 +214,7 @@ def test_the_heading_classifier_learns_a_large_label_space(spark, large_dir, tmp
     held_out = [[set(codes.split(",")) - {""} for codes in row[2:]] for row in rows if row[1] == "holdout"]
     assert abs(len(held_out) - 0.15 * len(rows)) <= 1
     hits = sum(len(true & found) for true, found in held_out)
-    assert 2 * hits / sum(len(true) + len(found) for true, found in held_out) > 0.45
+    assert 2 * hits / sum(len(true) + len(found) for true, found in held_out) > 0.55
     names = latest_version(spark, str(tmp_path / "group-1")).note["label_names"]
     assert len(names) > 100 and load_model(spark, str(tmp_path / "group-1")).codes == tuple(names)
 
