@@ -16,12 +16,13 @@ from tagloom.operators.ranking import CELL, magnitude_cell, sum_before
 # With these steps no window sees more than a few million rows, for any finite doubles.
 ANY_NUMBERS = (8, 30)
 
-_VALUES_PER_WINDOW = 100_000
+# Few enough distinct values need fewer steps, since no window can see more rows than there are values.
+_STEPS_UP_TO = {100_000: (), 4_000_000: (10,)}
 
 
 def narrowing_steps(n_distinct: int) -> Sequence[int]:
     """The ``steps`` that ``exact_percentiles`` needs for this many distinct values."""
-    return () if n_distinct <= _VALUES_PER_WINDOW else ANY_NUMBERS
+    return next((steps for limit, steps in _STEPS_UP_TO.items() if n_distinct <= limit), ANY_NUMBERS)
 
 
 def exact_percentiles(

@@ -19,7 +19,7 @@ from tagloom.operators.ranking import DEFAULT_SEED, seeded_shuffle
 from tagloom.operators.rows import drop_flags
 from tagloom.operators.stratify import stratified_split, train_val_test_shares
 from tagloom.plans.outputs import write_table
-from tagloom.runtime import materialize, report_frame
+from tagloom.runtime import materialize, report_frame, spread
 from tagloom.sources import files
 from tagloom.sources.csv_files import read_corpus
 from tagloom.sources.splits import write_splits
@@ -66,7 +66,7 @@ def prepare_dataset(
     is_bad = ~is_label_list("meshroot")
     write_table(articles.where(is_bad).join(kept.where(is_bad), "row_id", "left_semi"), output_folder, QUARANTINE)
 
-    placed = articles.join(place_articles(kept, shares, seed), "row_id")
+    placed = spread(articles, "row_id").join(place_articles(kept, shares, seed), "row_id")
     labels = discover_labels(kept)
     columns = indicator_names(list(labels), [*placed.columns, "labels"])
     entries = zip(labels, range(len(labels)), labels.values(), columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.runtime import broadcast_if_small, materialize, report_frame, stage
@@ -41,6 +41,13 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
 
 
+def _typed(field: Column, kind: str) -> Column:
+    if kind == "string":
+        return field
+    # Data frame libraries write 7 as 7.0 in a column that has gaps.
+    return F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field).try_cast(kind)
+
+
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Parse raw records once into a Parquet table with the declared schema, and return that.
 
@@ -52,7 +59,7 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     if len(rows.columns) != has_ids + len(RECORD_COLUMNS):
         raise ValueError(f"{path} has the columns {rows.columns}; expected those of {list(RECORD_COLUMNS)}")
     declared = enumerate(RECORD_COLUMNS.items(), int(has_ids))
-    typed = [rows[place].try_cast(kind).alias(name) for place, (name, kind) in declared]
+    typed = [_typed(rows[place], kind).alias(name) for place, (name, kind) in declared]
     if has_ids:
         return stage(rows.select(F.col("row_id").cast("bigint"), *typed), "parsed-corpus")
 

@@ -56,7 +56,7 @@ def test_batches_are_reshuffled_for_train_and_in_file_order_for_val(spark, reque
     assert len(earlier_orders) == 4 and len(batches) == 3 * len(ids["train"] + ids["val"])
 
 
-@pytest.mark.parametrize("steps", [(), quantiles.ANY_NUMBERS])
+@pytest.mark.parametrize("steps", [quantiles.narrowing_steps(10**power) for power in (3, 6, 9)])
 def test_percentiles_are_exact_for_any_spread_of_values(spark, steps):
     rng = np.random.default_rng(0)
     samples = {

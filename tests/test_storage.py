@@ -73,6 +73,12 @@ def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set_conf,
     assert rows == [(n, record["abstract_text"], record.get("flag_z")) for n, record in enumerate(records)]
 
 
+def test_whole_numbers_written_with_a_decimal_point_are_kept(spark, tmp_path):
+    (tmp_path / "corpus.csv").write_text(awkward.csv_file([{"accession": one} for one in (7, -70.0, 7.5, "x", None)]))
+    corpus = csv_files.read_corpus(spark, str(tmp_path / "corpus.csv"))
+    assert sorted_rows(corpus.select("row_id", "accession")) == list(enumerate([7, -70, None, None, None]))
+
+
 def test_a_corpus_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "corpus.csv").write_text("title,abstract_text\na,b\n")
     with pytest.raises(ValueError, match="columns"):
