@@ -27,10 +27,7 @@ class Gradient(NamedTuple):
 
 def check_model_size(n_parameters: int) -> None:
     if n_parameters > MAX_PARAMETERS:
-        raise TooLargeError(
-            f"{n_parameters:,} parameters are too many to broadcast; train the labels in groups, "
-            "and score with operators.scoring.score_with_weight_table"
-        )
+        raise TooLargeError(f"{n_parameters:,} parameters are too many to broadcast; train the labels in groups")
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:

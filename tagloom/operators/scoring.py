@@ -8,61 +8,64 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import each_with_place
-from tagloom.functions.labels import SUBJECT_CODES, code_array, decode_labels
+from tagloom.functions.arrays import each, each_with_place
+from tagloom.functions.labels import code_array, decode_labels
 from tagloom.functions.requests import OK, text_status
 from tagloom.functions.scores import DEFAULT_THRESHOLD, decisions
 from tagloom.functions.tokens import encoded, logits, map_batches, scored
-from tagloom.models.base import MAX_PARAMETERS, TextModel
+from tagloom.models.base import TextModel
 from tagloom.models.dense import DenseHead
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
-from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MODEL_LENGTH_LIMIT, Tokenizer, token_room
+from tagloom.models.tokenizers import MODEL_LENGTH_LIMIT, Tokenizer, token_room
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import sound_vectors
-from tagloom.sources.checkpoints import model_from_weights
 
 
-def _row_per_code(frame: DataFrame, keep: Sequence[str], scores: Column, codes: Sequence[str]) -> DataFrame:
-    exploded = frame.select(*keep, each_with_place(scores).alias("place", "logit"))
-    return exploded.select(*keep, "place", F.get(code_array(codes), F.col("place") % len(codes)).alias("code"), "logit")
+def with_logits(frame: DataFrame, model: TextModel, text_col: str = "abstract_text") -> DataFrame:
+    """Add the array ``logits`` in the model's code order; null for a null text. This needs no shuffle."""
+    return frame.withColumn("logits", logits(text_col, model))
 
 
-def score_logits(frame: DataFrame, model: TextModel, keep: Sequence[str], text_col: str = "abstract_text") -> DataFrame:
-    """One row per non-null text and code: the columns ``keep``, ``code`` and ``logit``."""
-    return _row_per_code(frame, keep, logits(text_col, model), model.codes).drop("place")
-
-
-def score_with_each(
-    frame: DataFrame, models: Mapping[int, TextModel], key: str, keep: Sequence[str], text_col: str = "abstract_text"
-) -> DataFrame:
-    """``score_logits`` for several models with the same vocabulary and codes, told apart by the column ``key``."""
-    codes = next(iter(models.values())).codes
-    rows = _row_per_code(frame, keep, logits(text_col, *models.values()), codes)
-    which_model = F.get(F.lit(list(models)), F.expr(f"int(place div {len(codes)})"))
-    return rows.select(which_model.alias(key), *keep, "code", "logit")
-
-
-def score_with_weight_table(
+def with_joined_logits(
     frame: DataFrame,
     weights: DataFrame,
     tokenizer: Tokenizer,
+    codes: Sequence[str],
+    max_length: int,
     id_col: str,
-    codes: Sequence[str] = SUBJECT_CODES,
-    max_length: int = DEFAULT_MAX_LENGTH,
     text_col: str = "abstract_text",
-    broadcast_limit: int = MAX_PARAMETERS,
 ) -> DataFrame:
-    """``score_logits`` for a sparse table of ``code``, ``token_id`` and ``weight`` of any size.
+    """``with_logits`` for a sparse table of ``code``, ``token_id`` and ``weight`` that is too large to broadcast."""
+    inputs = frame.select(id_col, encoded(text_col, tokenizer, max_length)["input_ids"].alias("input_ids"))
+    sums = (
+        inputs.dropDuplicates([id_col])
+        .select(id_col, each("input_ids").alias("token_id"))
+        .join(weights, "token_id")
+        .groupBy(id_col, "code")
+        .agg(F.sum("weight").alias("logit"))
+        .groupBy(id_col)
+        .agg(F.map_from_entries(F.collect_list(F.struct("code", "logit"))).alias("logit_by_code"))
+    )
+    in_order = F.transform(code_array(codes), lambda code: F.nvl(F.try_element_at("logit_by_code", code), F.lit(0.0)))
+    joined = frame.join(sums, id_col, "left")
+    return joined.withColumn("logits", F.when(F.isnotnull(text_col), in_order)).drop("logit_by_code")
+
 
-    A model of up to ``broadcast_limit`` weights is broadcast. A larger one is joined to the tokens.
-    """
-    if len(tokenizer) * len(codes) <= broadcast_limit:
-        return score_logits(frame, model_from_weights(weights, tokenizer, codes, max_length), [id_col], text_col)
-    texts = frame.where(F.col(text_col).isNotNull())
-    tokens = texts.select(id_col, F.explode(encoded(text_col, tokenizer, max_length)["input_ids"]).alias("token_id"))
-    terms = tokens.join(weights.where(F.col("code").isin(*codes)), "token_id").select(id_col, "code", "weight")
-    zeros = texts.select(id_col, F.explode(code_array(codes)).alias("code"), F.lit(0.0).alias("weight"))
-    return terms.unionByName(zeros).groupBy(id_col, "code").agg(F.sum("weight").alias("logit"))
+def row_per_code(frame: DataFrame, keep: Sequence[str], codes: Sequence[str]) -> DataFrame:
+    """One row for each of the ``logits``: the columns ``keep``, ``code`` and ``logit``."""
+    exploded = frame.select(*keep, each_with_place("logits").alias("place", "logit"))
+    return exploded.select(*keep, F.get(code_array(codes), "place").alias("code"), "logit")
+
+
+def score_with_each(
+    frame: DataFrame, models: Mapping[int, TextModel], key: str, keep: Sequence[str], text_col: str = "abstract_text"
+) -> DataFrame:
+    """``row_per_code`` for several models with the same vocabulary and codes, told apart by the column ``key``."""
+    codes = next(iter(models.values())).codes
+    together = frame.select(*keep, logits(text_col, *models.values()).alias("of_all"))
+    numbered = together.select("*", F.posexplode(F.lit(list(models))).alias("place", key))
+    own = F.slice("of_all", F.col("place") * len(codes) + 1, len(codes))
+    return row_per_code(numbered.withColumn("logits", own), [key, *keep], codes)
 
 
 def with_dense_logits(vectors: DataFrame, head: DenseHead) -> DataFrame:
@@ -76,8 +79,8 @@ def with_dense_logits(vectors: DataFrame, head: DenseHead) -> DataFrame:
 
 def score_dense_logits(vectors: DataFrame, head: DenseHead, id_col: str = "example_id") -> DataFrame:
     """One row per sound embedding and code, with the linear layer's ``logit``."""
-    scored = with_dense_logits(sound_vectors(vectors, head.width, id_col), head)
-    return _row_per_code(scored, [id_col], F.col("logits"), head.codes).drop("place")
+    sound = sound_vectors(vectors, head.width, id_col)
+    return row_per_code(with_dense_logits(sound, head), [id_col], head.codes)
 
 
 def predicted_codes(text: Column | str, model: TextModel, threshold: float = DEFAULT_THRESHOLD) -> Column:
@@ -85,13 +88,20 @@ def predicted_codes(text: Column | str, model: TextModel, threshold: float = DEF
     return decode_labels(decisions(logits(text, model), threshold), model.codes)
 
 
+def with_answers(
+    frame: DataFrame, codes: Sequence[str], text_col: str = "abstract_text", threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Replace ``logits`` by the text's ``status`` and, where that is ok, the ``prediction``."""
+    status = text_status(F.col(text_col))
+    prediction = F.when(status == OK, decode_labels(decisions("logits", threshold), codes))
+    return frame.withColumns({"status": status, "prediction": prediction}).drop("logits")
+
+
 def predict(
     frame: DataFrame, model: TextModel, text_col: str = "abstract_text", threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add ``status`` and, where that is ok, the ``prediction``. This needs no shuffle and works on streams."""
-    judged = frame.withColumn("status", text_status(F.col(text_col)))
-    scorable = F.when(F.col("status") == OK, F.col(text_col))
-    return judged.withColumn("prediction", predicted_codes(scorable, model, threshold))
+    """Add ``status`` and ``prediction``. This needs no shuffle and works on streams."""
+    return with_answers(with_logits(frame, model, text_col), model.codes, text_col, threshold)
 
 
 def metrics_by_text_length(examples: DataFrame, model: TextModel, limit: int = MODEL_LENGTH_LIMIT) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.scores import DEFAULT_THRESHOLD
-from tagloom.functions.tokens import logits
 from tagloom.operators.examples import VAL, check_examples, usable_examples
 from tagloom.operators.metrics import macro_averages, outcome_counts
+from tagloom.plans.apply import apply_model
 from tagloom.runtime import report_frame
-from tagloom.sources.checkpoints import ModelLocation, WeightTable, load_epochs, load_model, save_model
+from tagloom.sources.checkpoints import ModelLocation, WeightTable, load_epochs, save_model
 from tagloom.sources.splits import read_examples
 from tagloom.training.dataset import EncodedExamples
 from tagloom.training.validation import place_of_best, validate
@@ -34,14 +34,15 @@ def evaluate_checkpoint(
 
     ``n_examples`` were scored; ``n_skipped`` had no text or an invalid label vector.
     """
-    model = load_model(spark, checkpoint)
-    examples = check_examples(read_examples(spark, splits_path, split_names, text_col, label_col), len(model.codes))
+    examples = read_examples(spark, splits_path, split_names, text_col, label_col)
+    scored, codes = apply_model(examples, checkpoint, "example_id")
 
-    # An unusable example has no logits. It stays as one row without a label, so the same pass counts it.
-    scores = logits(F.when(F.col("usable"), F.col("abstract_text")), model)
+    # An unusable example stays as one row without a label, so the same pass counts it.
+    scores = F.when(F.col("usable"), F.col("logits"))
     is_label = F.col("label_idx").isNotNull()
     return (
-        examples.select("split_name", "labels", F.posexplode_outer(scores).alias("label_idx", "logit"))
+        check_examples(scored, len(codes))
+        .select("split_name", "labels", F.posexplode_outer(scores).alias("label_idx", "logit"))
         .withColumn("bit", F.get("labels", "label_idx"))
         .groupBy("split_name", "label_idx")
         .agg(*outcome_counts(threshold))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.scores import DEFAULT_THRESHOLD
 from tagloom.operators.requests import is_accepted, judge_requests, validate_requests
-from tagloom.operators.scoring import predict
+from tagloom.operators.scoring import with_answers
+from tagloom.plans.apply import apply_model
 from tagloom.plans.outputs import write_table
 from tagloom.runtime import materialize, spread
-from tagloom.sources.checkpoints import ModelLocation, load_model
+from tagloom.sources.checkpoints import ModelLocation
 from tagloom.sources.csv_files import read_any
 from tagloom.sources.versions import KeyedTable
 
@@ -25,7 +26,8 @@ def predict_texts(
     id_col: str = "row_id",
 ) -> DataFrame:
     """Write and return ``predictions``: the id, ``status`` and ``prediction`` of every row of a table."""
-    labelled = predict(spread(read_any(spark, input_path), id_col), load_model(spark, model), text_col, threshold)
+    scored, codes = apply_model(spread(read_any(spark, input_path), id_col), model, id_col, text_col)
+    labelled = with_answers(scored, codes, text_col, threshold)
     return write_table(labelled.select(id_col, "status", "prediction"), output_folder, "predictions")
 
 
@@ -48,8 +50,8 @@ def refresh_predictions(
     Returns each ``prediction`` with the ``old_prediction`` and the ``action``: inserted, updated or unchanged.
     """
     # Repeats are dropped after scoring, so that answers are shuffled rather than request bodies.
-    judged = predict(judge_requests(requests), load_model(store.spark, model), "texts", threshold)
-    answers = judged.where(is_accepted()).dropDuplicates(["request_id"])
+    scored, codes = apply_model(judge_requests(requests).where(is_accepted()), model, "request_id", "texts")
+    answers = with_answers(scored, codes, "texts", threshold).dropDuplicates(["request_id"])
     stored = store.read().withColumnRenamed("prediction", "old_prediction")
     new, old = F.col("prediction"), F.col("old_prediction")
     action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")

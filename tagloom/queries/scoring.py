@@ -10,6 +10,7 @@ from tagloom.functions.scores import decisions, sigmoid
 from tagloom.operators import scoring
 from tagloom.operators.examples import TEST, VAL, check_examples, in_split
 from tagloom.plans import evaluate, predict
+from tagloom.plans.apply import apply_model
 from tagloom.queries.inputs import (
     CHECKED_EXAMPLES_SQL,
     EARLIER_EPOCH,
@@ -24,7 +25,6 @@ from tagloom.queries.inputs import (
     given_run,
     read_spread,
     scores_sql,
-    wordpieces,
 )
 from tagloom.queries.splits import SOUND_VECTORS_SQL
 from tagloom.runtime import work_folder
@@ -38,10 +38,9 @@ judged AS (SELECT *, labels[place] AS bit, 0 AS cut FROM held_out JOIN scores US
 
 def score_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's logit and probability for every example with a text and every label."""
-    weights = read_table(spark, data_dir, "checkpoint_weights").where(F.col("epoch") == SERVED_EPOCH)
     examples = read_spread(spark, data_dir, "split_examples")
-    scores = scoring.score_with_weight_table(examples, weights, wordpieces(spark, data_dir), "example_id")
-    return scores.withColumn("probability", sigmoid(F.col("logit")))
+    scored, codes = apply_model(examples, given_checkpoint(data_dir), "example_id")
+    return scoring.row_per_code(scored, ["example_id"], codes).withColumn("probability", sigmoid(F.col("logit")))
 
 
 SCORE_LOGITS_SQL = f"""

@@ -11,7 +11,7 @@ from tagloom.functions.labels import decode_labels
 from tagloom.functions.tokens import encoded
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MODEL_LENGTH_LIMIT
 from tagloom.operators.examples import TEST, TRAIN, VAL, in_split
-from tagloom.operators.scoring import predicted_codes, score_logits, score_with_each
+from tagloom.operators.scoring import predicted_codes, row_per_code, score_with_each, with_logits
 from tagloom.plans import headings, train, workflow
 from tagloom.plans.predict import predict_texts
 from tagloom.queries.inputs import (
@@ -116,7 +116,8 @@ def train_tfidf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     save_folder = work_folder(spark, "tfidf")
     run = train.train_tfidf_classifier(spark, _data(data_dir), save_folder)
     model = load_model(spark, Epoch(save_folder, len(run.history)))
-    scores = score_logits(_examples(spark, data_dir, VAL, TEST), model, ["example_id", "split_name"])
+    held_out = with_logits(_examples(spark, data_dir, VAL, TEST), model)
+    scores = row_per_code(held_out, ["example_id", "split_name"], model.codes)
     return scores.select("example_id", "code", "split_name", "logit")
 
 

@@ -52,6 +52,11 @@ class WeightTable:
     codes: Sequence[str] = SUBJECT_CODES
     max_length: int = DEFAULT_MAX_LENGTH
 
+    def read(self, spark: SparkSession, epoch: int | None = None) -> DataFrame:
+        """The weights of all epochs, or of one."""
+        weights = spark.read.schema(SCHEMAS["checkpoint_weights"]).parquet(self.weights_path)
+        return weights if epoch is None else weights.where(F.col("epoch") == epoch)
+
 
 @dataclass(frozen=True)
 class Epoch:
@@ -166,7 +171,7 @@ def read_matrices(spark: SparkSession, version: Version, table: str) -> dict[str
     rows = collect_bounded(stored, MAX_PARAMETERS, f"the checkpoint's {table}")
     matrices = {}
     for name, dtype in version.note["dtypes"][table].items():
-        values = rows.filter(pc.field("name") == name).sort_by("row")["values"]
+        values = rows.filter(pc.equal(rows["name"], name)).sort_by("row")["values"]
         matrices[name] = matrix_from_arrow(values, len(values[0])).astype(dtype)
     return matrices
 
@@ -184,38 +189,28 @@ def _matrix_table(matrices: Mapping[str, np.ndarray]) -> pa.Table:
     )
 
 
-def model_from_weights(
-    weights: DataFrame, tokenizer: Tokenizer, codes: Sequence[str], max_length: int
-) -> TokenSumModel:
-    """Build a linear model from rows of ``code``, ``token_id`` and ``weight``; absent weights are 0."""
-    rows = collect_bounded(weights.select("code", "token_id", "weight"), MAX_PARAMETERS, "the weight table")
-    return _dense_model(rows, tokenizer, codes, max_length)
-
-
-def _dense_model(rows: pa.Table, tokenizer: Tokenizer, codes: Sequence[str], max_length: int) -> TokenSumModel:
-    check_model_size(len(tokenizer) * len(codes))
-    tokens = pc.index_in(rows["token_id"], pa.array(tokenizer.token_ids))
-    labels = pc.index_in(rows["code"], pa.array(codes, pa.string()))
-    known = pa.table({"token": tokens, "label": labels, "weight": rows["weight"]}).drop_null()
-    weights = np.zeros((len(tokenizer), len(codes)))
-    weights[known["token"].to_numpy(), known["label"].to_numpy()] = known["weight"].to_numpy()
-    return TokenSumModel(tokenizer, tuple(codes), max_length, {"weights": weights})
-
-
 def _import_epochs(spark: SparkSession, source: WeightTable, only: int | None = None) -> dict[int, TrainableModel]:
-    weights = spark.read.schema(SCHEMAS["checkpoint_weights"]).parquet(source.weights_path)
-    if only is not None:
-        weights = weights.where(F.col("epoch") == only)
-    rows = collect_bounded(weights, MAX_PARAMETERS, "the weight table")
+    tokenizer = load_tokenizer(spark, source.vocabulary_path)
+    check_model_size(len(tokenizer) * len(source.codes))
+    rows = collect_bounded(source.read(spark, only), MAX_PARAMETERS, "the weight table")
     if not rows.num_rows:
         raise FileNotFoundError(f"{source.weights_path} has no checkpoint" + (f" for epoch {only}" if only else ""))
-    tokenizer = load_tokenizer(spark, source.vocabulary_path)
     return {
-        epoch: _dense_model(rows.filter(pc.field("epoch") == epoch), tokenizer, source.codes, source.max_length)
+        epoch: _dense_model(rows.filter(pc.equal(rows["epoch"], epoch)), tokenizer, source)
         for epoch in sorted(rows["epoch"].unique().to_pylist())
     }
 
 
+def _dense_model(rows: pa.Table, tokenizer: Tokenizer, source: WeightTable) -> TokenSumModel:
+    """Absent weights are 0, and those of unknown tokens or codes are left out."""
+    tokens = pc.index_in(rows["token_id"], pa.array(tokenizer.token_ids))
+    labels = pc.index_in(rows["code"], pa.array(source.codes, pa.string()))
+    known = pa.table({"token": tokens, "label": labels, "weight": rows["weight"]}).drop_null()
+    weights = np.zeros((len(tokenizer), len(source.codes)))
+    weights[known["token"].to_numpy(), known["label"].to_numpy()] = known["weight"].to_numpy()
+    return TokenSumModel(tokenizer, tuple(source.codes), source.max_length, {"weights": weights})
+
+
 def _import_graph(spark: SparkSession, source: OnnxExport) -> OnnxModel:
     if not files.exists(spark, source.graph_path):
         raise FileNotFoundError(f"{source.graph_path} does not exist")

@@ -1,12 +1,14 @@
 """Evaluating, publishing and applying saved models."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators.scoring import score_with_weight_table
+from tagloom.models import base
 from tagloom.plans import evaluate, predict
 from tagloom.queries import scoring
-from tagloom.queries.inputs import given_checkpoint, given_run, wordpieces
+from tagloom.queries.inputs import given_checkpoint, given_run
+from tagloom.runtime import TooLargeError
 from tagloom.sources.checkpoints import load_model, save_model
 from tagloom.sources.tables import read_table, table_path
 from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows
@@ -32,11 +34,19 @@ def test_publishing_replaces_the_model_only_when_it_is_complete(spark, medium_di
     assert np.array_equal(load_model(spark, str(tmp_path)).weights, earlier.weights)
 
 
-def test_a_model_too_large_to_broadcast_scores_the_same_by_join(spark, awkward_dir):
-    weights = read_table(spark, awkward_dir, "checkpoint_weights").where("epoch = 5")
-    examples, tokenizer = read_table(spark, awkward_dir, "split_examples"), wordpieces(spark, awkward_dir)
-    joined = score_with_weight_table(examples, weights, tokenizer, "example_id", broadcast_limit=0)
-    assert_same_table(joined, run_sql(scoring.SCORE_LOGITS_SQL, awkward_dir).drop("probability"))
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(scoring.score_logits, scoring.SCORE_LOGITS_SQL, id="logits"),
+        pytest.param(scoring.predict_texts, scoring.PREDICT_TEXTS_SQL, id="predictions"),
+        pytest.param(scoring.evaluate_checkpoint, scoring.EVALUATE_CHECKPOINT_SQL, id="metrics"),
+    ],
+)
+def test_a_model_too_large_to_broadcast_gives_the_same_by_join(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(base, "MAX_PARAMETERS", 10)
+    with pytest.raises(TooLargeError):
+        load_model(spark, given_checkpoint(awkward_dir))
+    assert_same_table(query(spark, awkward_dir), run_sql(sql, awkward_dir))
 
 
 def test_a_rerun_with_a_higher_threshold_replaces_the_predictions_by_fewer_codes(spark, small_dir, tmp_path):
