@@ -298,6 +298,7 @@ def _config_options(path: str) -> list[str]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show its result, if it has one."""
     common = argparse.ArgumentParser(add_help=False, allow_abbrev=False)
     common.add_argument("--config", help="a YAML file with values for the other options")
     parser = argparse.ArgumentParser(prog="tagloom", description="Multi-label text classification on Spark.")

@@ -18,6 +18,7 @@ def is_finite_vector(values: Column | str, length: int) -> Column:
 
 
 def sigmoid(logit: Column) -> Column:
+    """The probability that a logit stands for."""
     return 1 / (1 + F.exp(-logit))
 
 

@@ -114,4 +114,5 @@ def scored(text: Column | str, *models: TextModel) -> Column:
 
 
 def logits(text: Column | str, *models: TextModel) -> Column:
+    """Just the logits of ``scored``."""
     return scored(text, *models)["logits"]

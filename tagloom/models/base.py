@@ -26,6 +26,7 @@ class Gradient(NamedTuple):
 
 
 def check_model_size(n_parameters: int) -> None:
+    """Raise ``TooLargeError`` if a model of this size may not be broadcast."""
     if n_parameters > MAX_PARAMETERS:
         raise TooLargeError(f"{n_parameters:,} parameters are too many to broadcast; train the labels in groups")
 

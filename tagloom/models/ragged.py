@@ -97,5 +97,6 @@ def matrix_from_arrow(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarr
 
 
 def matrix_to_arrow(matrix: np.ndarray) -> pa.ListArray:
+    """A list column with one list per row of a matrix."""
     n_rows, width = matrix.shape
     return Ragged(np.arange(n_rows + 1) * width, matrix.ravel()).to_arrow()

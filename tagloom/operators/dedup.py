@@ -18,6 +18,7 @@ DIGEST = "text_digest"
 
 
 def with_digest(frame: DataFrame, text_col: str = "abstract_text") -> DataFrame:
+    """Add ``text_digest``, the key by which copies are recognized."""
     return frame.withColumn(DIGEST, text_digest(text_col))
 
 

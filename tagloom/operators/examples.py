@@ -35,6 +35,7 @@ def usable_examples(examples: DataFrame, n_labels: int = len(SUBJECT_CODES)) ->
 
 
 def in_split(examples: DataFrame, *names: str) -> DataFrame:
+    """The examples of the named splits."""
     return examples.where(F.col("split_name").isin(*names))
 
 

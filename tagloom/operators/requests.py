@@ -21,4 +21,5 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether a judged request has a text to score."""
     return F.col("status") == OK

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.labels import is_label_list
 from tagloom.functions.text import text_digest
+from tagloom.models.tokenizers import Tokenizer
 from tagloom.operators import labels, lengths
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.profile import column_info
@@ -17,6 +18,8 @@ from tagloom.runtime import materialize, spread, stage
 from tagloom.sources.checkpoints import load_tokenizer
 from tagloom.sources.csv_files import read_corpus
 
+_LENGTHS = ("n_chars", "n_words", "n_tokens")
+
 
 @dataclass(frozen=True)
 class CorpusProfile:
@@ -32,25 +35,8 @@ class CorpusProfile:
 def profile_corpus(spark: SparkSession, corpus_path: str, vocabulary_path: str, output_folder: str) -> CorpusProfile:
     """Profile a CSV or Parquet corpus: size, missing values, duplicates, labels, label sets and lengths."""
     articles = read_corpus(spark, corpus_path)
-    tokenizer = load_tokenizer(spark, vocabulary_path)
-
-    # A column's presence flag is null where the column is, so it has the same counts and a bit per row.
-    present = F.struct(*[F.when(F.col(name).isNotNull(), True).alias(name) for name in articles.columns])
-    measured = lengths.with_token_counts(lengths.with_text_lengths(with_digest(spread(articles, "row_id"))), tokenizer)
-    facts = stage(
-        measured.select(
-            "row_id",
-            DIGEST,
-            F.when(F.col("title").isNotNull(), text_digest("title")).alias("title_digest"),
-            present.alias("present"),
-            "meshroot",
-            "n_chars",
-            "n_words",
-            "n_tokens",
-        ),
-        "corpus-facts",
-    )
-    kept = materialize(first_per_digest(facts).select("row_id", "meshroot", "n_chars", "n_words", "n_tokens"))
+    facts = stage(_row_facts(spread(articles, "row_id"), load_tokenizer(spark, vocabulary_path)), "corpus-facts")
+    kept = materialize(first_per_digest(facts).select("row_id", "meshroot", *_LENGTHS))
     cells = materialize(labels.label_cells(kept))
 
     types = F.get(F.lit([kind for _, kind in articles.dtypes]), "position")
@@ -61,19 +47,33 @@ def profile_corpus(spark: SparkSession, corpus_path: str, vocabulary_path: str,
         "length_histograms": lengths.length_histograms(kept),
     }
     tables = write_tables(details, output_folder)
+    summary = _summary(facts, kept, cells, tables["columns"])
+    return CorpusProfile(write_table(summary, output_folder, "summary"), **tables)
 
+
+def _row_facts(articles: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """All that the profile needs to know about each row, in a fraction of its size."""
+    # A column's presence flag is null where the column is, so it gives the same counts.
+    present = F.struct(*[F.when(F.isnotnull(name), True).alias(name) for name in articles.columns]).alias("present")
+    title = F.when(F.isnotnull("title"), text_digest("title")).alias("title_digest")
+    measured = lengths.with_token_counts(lengths.with_text_lengths(with_digest(articles)), tokenizer)
+    return measured.select("row_id", DIGEST, title, present, "meshroot", *_LENGTHS)
+
+
+def _summary(facts: DataFrame, kept: DataFrame, cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row of headline figures. Those from other tables than ``kept`` are scalar subqueries."""
     count = F.count("*")
     n_rows = facts.agg(count).scalar()
     labelsets = cells.groupBy("codes").agg(F.sum("n_articles").alias("n_articles"))
-    summary = kept.agg(
+    return kept.agg(
         count.alias("n_kept"),
         F.count("n_chars").alias("n_texts"),
         F.count_if(~is_label_list("meshroot")).alias("n_bad_lists"),
         F.avg("n_words").alias("mean_words"),
     ).select(
         n_rows.alias("n_rows"),
-        F.lit(len(articles.columns)).alias("n_columns"),
-        tables["columns"].agg(F.sum("n_null")).scalar().alias("n_null_cells"),
+        columns.agg(count.cast("int")).scalar().alias("n_columns"),
+        columns.agg(F.sum("n_null")).scalar().alias("n_null_cells"),
         facts.agg(F.count_distinct("title_digest")).scalar().alias("n_titles"),
         "n_texts",
         "n_kept",
@@ -85,4 +85,3 @@ def profile_corpus(spark: SparkSession, corpus_path: str, vocabulary_path: str,
         "mean_words",
         lengths.length_percentiles(kept, percents=[95]).select("n_tokens").scalar().alias("p95_tokens"),
     )
-    return CorpusProfile(write_table(summary, output_folder, "summary"), **tables)

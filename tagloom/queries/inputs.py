@@ -23,18 +23,22 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def examples_to_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable examples of all splits, ready to be tokenized."""
     return usable_examples(read_spread(spark, data_dir, "split_examples"))
 
 
 def wordpieces(spark: SparkSession, data_dir: str) -> Tokenizer:
+    """The tokenizer for the folder's subword vocabulary."""
     return load_tokenizer(spark, table_path(data_dir, "wordpieces"))
 
 
 def given_run(data_dir: str) -> WeightTable:
+    """The training run whose weights come with the tables."""
     return WeightTable(table_path(data_dir, "checkpoint_weights"), table_path(data_dir, "wordpieces"))
 
 
 def given_checkpoint(data_dir: str, epoch: int = SERVED_EPOCH) -> Epoch:
+    """One epoch of that run."""
     return Epoch(given_run(data_dir), epoch)
 
 
@@ -125,6 +129,7 @@ tokenized AS (
 
 
 def special_id_sql(name: str) -> str:
+    """A subquery for the id of a special token, named without its brackets."""
     return f"(SELECT token_id FROM wordpieces WHERE token = '[{name}]')"
 
 

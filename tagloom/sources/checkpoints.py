@@ -80,6 +80,7 @@ ModelLocation = str | Epoch | OnnxExport
 
 
 def epoch_location(save_folder: str, epoch: int) -> str:
+    """Where a run keeps the checkpoint of an epoch, counted from 1."""
     return files.join(save_folder, f"epoch-{epoch}")
 
 

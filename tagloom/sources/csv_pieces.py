@@ -34,6 +34,7 @@ def cut_into_pieces(spark: SparkSession, path: str) -> str:
         F.monotonically_increasing_id().alias("line_no"),
         "value",
     )
+    # Stored once, the line numbers stay the same for both uses below, even if tasks are repeated.
     lines = stage(lines, "csv-lines")
 
     first_end = F.min(F.when(surely_ends_record(F.col("value")), F.col("line_no")))

@@ -40,21 +40,25 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, located = _locate(spark, path)
     return system.exists(located)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
     system, located = _locate(spark, path)
     return system.isDirectory(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     system, located = _locate(spark, path)
     system.mkdirs(located)
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
     system, located = _locate(spark, path)
     return system.getFileStatus(located).getLen()
 

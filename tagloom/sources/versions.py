@@ -46,6 +46,7 @@ def complete_versions(spark: SparkSession, location: str) -> Iterator[Version]:
 
 
 def latest_version(spark: SparkSession, location: str) -> Version | None:
+    """The newest finished version of ``location``, if there is any."""
     return next(complete_versions(spark, location), None)
 
 

@@ -28,6 +28,7 @@ _SLICE_SCHEMA = "source bigint, start bigint, content binary"
 
 
 def flatten(matrices: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The entries of several matrices as one vector."""
     return np.concatenate([matrix.ravel() for matrix in matrices.values()])
 
 
