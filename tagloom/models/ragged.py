@@ -30,6 +30,11 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(_offsets(lengths), lists.flatten().to_numpy(zero_copy_only=False))
 
+    @classmethod
+    def from_lengths(cls, lengths: np.ndarray, values: np.ndarray) -> Ragged:
+        """Cut ``values`` into consecutive rows of the given lengths."""
+        return cls(_offsets(lengths), values)
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

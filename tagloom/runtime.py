@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import math
 import tempfile
 import uuid
@@ -11,7 +12,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
-from typing import TypeVar
+from typing import Self, TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -71,11 +72,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _own_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
+    return files.OwnFolder(spark, files.join(shared_folder(spark), "tagloom"), purpose)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new, empty folder on shared storage."""
-    folder = files.join(shared_folder(spark), "tagloom", f"{purpose}-{uuid.uuid4().hex}")
-    files.make_folder(spark, folder)
-    return folder
+    """Create a new, empty folder on shared storage, for output that is meant to stay."""
+    return _own_folder(spark, purpose).path
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -84,11 +100,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Scratch:
+    """Intermediate tables on shared storage, which outlive any executor and go when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = _own_folder(spark, purpose)
+        self._folder.remove_at_exit()
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """A path inside the scratch folder that is not in use yet."""
+        return files.join(self._folder.path, f"table-{next(self._numbers)}")
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once as Parquet, and free the shuffle files that it took to get there."""
+        spark, path = frame.sparkSession, self.new_path()
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later steps read only the columns they use."""
-    path = files.join(work_folder(frame.sparkSession, purpose), "rows")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """``Scratch.stage`` for a table that a lazy result still reads. It goes when the application ends."""
+    return Scratch(frame.sparkSession, purpose).stage(frame)
 
 
 @contextmanager

@@ -1,8 +1,9 @@
-"""Small file operations on any storage that Spark can reach. Nothing here deletes a file."""
+"""Small file operations on any storage that Spark can reach. Only an ``OwnFolder`` is ever deleted."""
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
+class OwnFolder:
+    """A new folder with a random name. Nothing can have been in it before, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._system.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._located)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file."""
     system, located = _locate(spark, path)
