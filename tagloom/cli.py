@@ -7,7 +7,6 @@ a YAML file with values for them; options on the command line win.
 import argparse
 import inspect
 import logging
-import posixpath
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.functions.scores import DEFAULT_THRESHOLD
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH
-from tagloom.operators.examples import TRAIN, VAL
+from tagloom.operators.examples import VAL
 from tagloom.operators.ranking import DEFAULT_SEED
 from tagloom.plans import train as training
 from tagloom.plans.evaluate import evaluate_checkpoint, publish_best_checkpoint
@@ -32,10 +31,7 @@ from tagloom.plans.profile import profile_corpus
 from tagloom.plans.workflow import Workflow, corpus_to_predictions
 from tagloom.queries.catalog import all_queries
 from tagloom.runtime import build_session
-from tagloom.sources import files
-from tagloom.sources.checkpoints import ModelLocation, OnnxExport
 from tagloom.sources.csv_files import read_corpus
-from tagloom.sources.splits import read_examples
 from tagloom.streaming.corpus import track_first_copies, track_label_distribution
 from tagloom.streaming.metrics import track_macro_metrics
 from tagloom.streaming.requests import predict_stream, track_predicted_labels, track_request_status
@@ -47,13 +43,6 @@ def _settings(defaults: TrainingSettings, **chosen) -> TrainingSettings:
     return replace(defaults, **{name: value for name, value in chosen.items() if value is not None})
 
 
-def _model(location: str) -> ModelLocation:
-    """A saved model, or an ONNX file with its ``vocab.txt`` beside it."""
-    if location.endswith(".onnx"):
-        return OnnxExport(location, files.join(posixpath.dirname(location), "vocab.txt"))
-    return location
-
-
 def profile(spark: SparkSession, *, corpus: str, vocabulary: str, output: str) -> DataFrame:
     """Analyse a raw corpus: size, missing values, duplicates, labels and lengths."""
     return profile_corpus(spark, corpus, vocabulary, output).summary
@@ -89,24 +78,6 @@ def prepare(
     prepare_dataset(spark, corpus, output, val_share, tst_share, seed, output_format)
 
 
-def pretrain(
-    spark: SparkSession,
-    *,
-    train_path: str,
-    vocabulary: str,
-    save_folder: str,
-    text_col: str = "abstract_text",
-    max_length: int = DEFAULT_MAX_LENGTH,
-    epochs: int | None = None,
-    resume: bool = False,
-) -> DataFrame:
-    """Pretrain the transformer encoder on the texts of the train split."""
-    texts = read_examples(spark, train_path, [TRAIN], text_col, label_col=None)
-    settings = _settings(training.PRETRAINING_SETTINGS, epochs=epochs)
-    training.pretrain_encoder(texts, vocabulary, save_folder, max_length, settings=settings, resume=resume)
-    return read_history(spark, save_folder)
-
-
 def train(
     spark: SparkSession,
     *,
@@ -114,7 +85,6 @@ def train(
     val_path: str,
     save_folder: str,
     vocabulary: str | None = None,
-    encoder: str | None = None,
     start_from: str | None = None,
     label_dictionary: str | None = None,
     text_col: str = "abstract_text",
@@ -126,9 +96,9 @@ def train(
     seed: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Train on a --vocabulary, fine-tune an --encoder or go on from a checkpoint; with none of them, use TF-IDF."""
-    if sum(map(bool, (vocabulary, encoder, start_from))) > 1:
-        raise ValueError("give at most one of --vocabulary, --encoder and --start-from")
+    """Train on a --vocabulary or go on from a checkpoint; with neither, use TF-IDF."""
+    if vocabulary and start_from:
+        raise ValueError("give at most one of --vocabulary and --start-from")
     codes = list(read_labels(spark, label_dictionary)) if label_dictionary else SUBJECT_CODES
     data = training.TrainingData(train_path, val_path, text_col, label_col, codes)
 
@@ -138,8 +108,6 @@ def train(
 
     if vocabulary:
         training.train_classifier(spark, data, vocabulary, max_length=max_length, **options(training.LINEAR_SETTINGS))
-    elif encoder:
-        training.finetune_encoder(spark, data, encoder, **options(training.ENCODER_SETTINGS))
     elif start_from:
         training.finetune_checkpoint(spark, data, start_from, **options(training.FINETUNE_SETTINGS))
     else:
@@ -158,7 +126,7 @@ def evaluate(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Report a saved model's macro precision, recall and F1 on a split."""
-    return evaluate_checkpoint(spark, splits, _model(model), [split], text_col, label_col, threshold)
+    return evaluate_checkpoint(spark, splits, model, [split], text_col, label_col, threshold)
 
 
 def publish(
@@ -185,7 +153,7 @@ def predict(
     id_col: str = "row_id",
 ) -> DataFrame:
     """Label every text of a table."""
-    return predict_texts(spark, texts, output, _model(model), threshold, text_col, id_col).groupBy("status").count()
+    return predict_texts(spark, texts, output, model, threshold, text_col, id_col).groupBy("status").count()
 
 
 def answer(
@@ -200,7 +168,7 @@ def answer(
 ) -> DataFrame:
     """Answer the prediction requests in a folder; with an --interval such as '10 seconds', keep watching it."""
     options = StreamOptions(input_format, interval=interval)
-    job = predict_stream(spark, requests, output, _model(model), threshold, options)
+    job = predict_stream(spark, requests, output, model, threshold, options)
     return job.result().groupBy("status").count()
 
 
@@ -210,11 +178,10 @@ def workflow(
     corpus: str,
     vocabulary: str,
     output: str,
-    architecture: Literal["linear", "transformer"] = "linear",
     max_length: int = DEFAULT_MAX_LENGTH,
 ) -> DataFrame:
     """Prepare, train, publish, test and predict in one go; after a stop, go on from where it was."""
-    settings = Workflow(corpus, vocabulary, architecture, max_length=max_length)
+    settings = Workflow(corpus, vocabulary, max_length=max_length)
     return corpus_to_predictions(spark, settings, output).groupBy("split_name", "best_epoch").count()
 
 
@@ -238,7 +205,7 @@ def monitor(
     elif what == "request-status":
         job = track_request_status(spark, watch, output, options)
     elif what == "predicted-labels" and model:
-        job = track_predicted_labels(spark, watch, output, _model(model), options=options)
+        job = track_predicted_labels(spark, watch, output, model, options=options)
     elif what == "metrics" and examples:
         job = track_macro_metrics(spark.read.parquet(examples), watch, output, options=options)
     else:
@@ -260,7 +227,6 @@ COMMANDS = (
     ingest,
     merge,
     prepare,
-    pretrain,
     train,
     evaluate,
     publish,

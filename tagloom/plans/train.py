@@ -16,7 +16,6 @@ from tagloom.models.base import TrainableModel
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MAX_VOCABULARY_SIZE, SPECIAL_TOKENS, TermTokenizer
-from tagloom.models.transformer import DEFAULT_WIDTH, PretrainingModel
 from tagloom.operators.examples import TRAIN, VAL, in_split, usable_examples
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import align_features_labels
@@ -40,8 +39,6 @@ LINEAR_SETTINGS = TrainingSettings(learning_rate=0.05, epsilon=1e-3)
 TFIDF_SETTINGS = TrainingSettings(learning_rate=0.5, epsilon=1e-4)
 
 FINETUNE_SETTINGS = TrainingSettings(batch_size=None, learning_rate=0.01)
-PRETRAINING_SETTINGS = TrainingSettings(epochs=2, learning_rate=0.003)
-ENCODER_SETTINGS = TrainingSettings(learning_rate=0.007)
 
 
 @dataclass(frozen=True)
@@ -71,10 +68,7 @@ def _load_start(spark: SparkSession, start: ModelLocation, destination: str) ->
     source = start.run if isinstance(start, Epoch) else start
     if isinstance(source, str) and files.is_within(spark, source, destination):
         raise ValueError(f"saving to {destination} would supersede the starting model; choose another folder")
-    model = load_model(spark, start)
-    if not isinstance(model, TrainableModel):
-        raise ValueError(f"{start} can be applied, but not trained")
-    return model
+    return load_model(spark, start)
 
 
 def _fit_new(
@@ -194,38 +188,6 @@ def train_tfidf_classifier(
     return _fit_new(model, train, val, settings, save_folder, resume)
 
 
-def pretrain_encoder(
-    texts: DataFrame,
-    vocabulary_path: str,
-    save_folder: str,
-    max_length: int = DEFAULT_MAX_LENGTH,
-    width: int = DEFAULT_WIDTH,
-    settings: TrainingSettings = PRETRAINING_SETTINGS,
-    resume: bool = False,
-) -> TrainingRun:
-    """Teach a transformer encoder which halves of texts belong together. It needs no labels."""
-    tokenizer = load_tokenizer(texts.sparkSession, vocabulary_path)
-    model = PretrainingModel.untrained(tokenizer, max_length, width, settings.seed)
-    unlabelled = texts.where(F.col("abstract_text").isNotNull()).withColumn("labels", F.array())
-    with EncodedExamples(unlabelled, model) as corpus:
-        return fit(model, corpus, None, settings, save_folder, resume)
-
-
-def finetune_encoder(
-    spark: SparkSession,
-    data: TrainingData,
-    pretrained: ModelLocation,
-    save_folder: str,
-    settings: TrainingSettings = ENCODER_SETTINGS,
-    resume: bool = False,
-) -> TrainingRun:
-    """Give a pretrained encoder one output per code and train all its layers, with a checkpoint per epoch."""
-    encoder = _load_start(spark, pretrained, save_folder)
-    if not isinstance(encoder, PretrainingModel):
-        raise ValueError(f"{pretrained} holds a {encoder.kind} model, not a pretrained encoder")
-    return _fit_new(encoder.with_head(data.codes), *data.read(spark), settings, save_folder, resume)
-
-
 def train_dense_head(
     examples: DataFrame,
     vectors: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.labels import decode_labels, vector_bits
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH
-from tagloom.operators.examples import SPLIT_NAMES, TEST, TRAIN
+from tagloom.operators.examples import SPLIT_NAMES, TEST
 from tagloom.operators.ranking import DEFAULT_SEED
 from tagloom.operators.scoring import predicted_codes
 from tagloom.plans import train
@@ -31,25 +31,18 @@ logger = logging.getLogger(__name__)
 CHECKPOINTS = "checkpoints"
 MODEL = "model"
 
-ARCHITECTURES = {"linear": train.LINEAR_SETTINGS, "transformer": train.ENCODER_SETTINGS}
-
 
 @dataclass(frozen=True)
 class Workflow:
-    """The settings of ``corpus_to_predictions``. Without ``training``, the architecture's defaults apply."""
+    """The settings of ``corpus_to_predictions``."""
 
     corpus_path: str
     vocabulary_path: str
-    architecture: str = "linear"
     val_share: float = 0.1
     tst_share: float = 0.05
     split_seed: int = DEFAULT_SEED
     max_length: int = DEFAULT_MAX_LENGTH
-    training: TrainingSettings | None = None
-
-    def __post_init__(self) -> None:
-        if self.architecture not in ARCHITECTURES:
-            raise ValueError(f"the architecture must be one of {list(ARCHITECTURES)}, not {self.architecture}")
+    training: TrainingSettings = train.LINEAR_SETTINGS
 
 
 def corpus_to_predictions(spark: SparkSession, workflow: Workflow, output_folder: str) -> DataFrame:
@@ -118,12 +111,6 @@ def _once(spark: SparkSession, workflow: Workflow, output_folder: str, step: Cal
 def _train(spark: SparkSession, workflow: Workflow, prepared: PreparedDataset, output_folder: str) -> TrainingRun:
     """Train from the written splits, going on from any checkpoints that a stopped run left."""
     data = train.TrainingData(prepared.splits_path, prepared.splits_path, codes=list(prepared.labels))
-    settings = workflow.training or ARCHITECTURES[workflow.architecture]
     vocabulary, checkpoints = workflow.vocabulary_path, files.join(output_folder, CHECKPOINTS)
-    if workflow.architecture == "linear":
-        return train.train_classifier(spark, data, vocabulary, checkpoints, workflow.max_length, settings, resume=True)
-    encoder = files.join(output_folder, "pretraining")
-    texts = read_examples(spark, prepared.splits_path, [TRAIN])
-    pretraining = train.pretrain_encoder(texts, vocabulary, encoder, workflow.max_length, resume=True)
-    pretrained = Epoch(encoder, len(pretraining.history))
-    return train.finetune_encoder(spark, data, pretrained, checkpoints, settings, resume=True)
+    settings = workflow.max_length, workflow.training
+    return train.train_classifier(spark, data, vocabulary, checkpoints, *settings, resume=True)

@@ -13,18 +13,15 @@ from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MODEL_LENGTH_LIMIT
 from tagloom.operators.examples import TEST, TRAIN, VAL, in_split
 from tagloom.operators.scoring import predicted_codes, row_per_code, score_with_each, with_logits
 from tagloom.plans import headings, train, workflow
-from tagloom.plans.predict import predict_texts
 from tagloom.queries.inputs import (
     CHECKED_EXAMPLES_SQL,
     EARLIER_EPOCH,
     decoded_sql,
     examples_to_encode,
     given_checkpoint,
-    read_spread,
     scores_sql,
 )
 from tagloom.runtime import report_frame, work_folder
-from tagloom.sources import files
 from tagloom.sources.checkpoints import Epoch, load_epochs, load_model, save_model, weights_frame
 from tagloom.sources.tables import read_table, table_path
 from tagloom.training.trainer import read_history
@@ -135,26 +132,7 @@ def train_heading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return headings.train_heading_classifier(read_table(spark, data_dir, "articles"), work_folder(spark, "headings"))
 
 
-def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pretrain the transformer encoder on the train texts, fine-tune it and report every epoch."""
-    encoder_folder, save_folder = work_folder(spark, "pretrained"), work_folder(spark, "encoder")
-    texts = in_split(read_spread(spark, data_dir, "split_examples"), TRAIN)
-    pretraining = train.pretrain_encoder(texts, table_path(data_dir, "wordpieces"), encoder_folder)
-    train.finetune_encoder(spark, _data(data_dir), Epoch(encoder_folder, len(pretraining.history)), save_folder)
-    return read_history(spark, save_folder)
-
-
-def _workflow(data_dir: str, architecture: str) -> workflow.Workflow:
-    return workflow.Workflow(table_path(data_dir, "articles"), table_path(data_dir, "wordpieces"), architecture)
-
-
 def corpus_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the articles, train, publish the best epoch, test it and label them, all in one call."""
-    return workflow.corpus_to_predictions(spark, _workflow(data_dir, "linear"), work_folder(spark, "workflow"))
-
-
-def predict_with_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fine-tune the transformer on the prepared articles, then label the whole raw corpus from its checkpoint."""
-    folder = work_folder(spark, "encoder-workflow")
-    workflow.corpus_to_model(spark, _workflow(data_dir, "transformer"), folder)
-    return predict_texts(spark, table_path(data_dir, "articles"), folder, files.join(folder, workflow.MODEL))
+    settings = workflow.Workflow(table_path(data_dir, "articles"), table_path(data_dir, "wordpieces"))
+    return workflow.corpus_to_predictions(spark, settings, work_folder(spark, "workflow"))

@@ -22,7 +22,6 @@ from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.functions.scores import is_finite_vector
 from tagloom.models.base import MAX_PARAMETERS, TextModel, TrainableModel, check_model_size
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
-from tagloom.models.exported import OnnxModel
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
 from tagloom.models.tokenizers import (
@@ -32,13 +31,12 @@ from tagloom.models.tokenizers import (
     Tokenizer,
     WordPieceTokenizer,
 )
-from tagloom.models.transformer import PretrainingModel, TransformerModel
 from tagloom.runtime import collect_bounded, report_frame
 from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS
 from tagloom.sources.versions import Version, latest_version, new_version
 
-_MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel, TransformerModel, PretrainingModel)}
+_MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel)}
 _TOKENIZERS = {tokenizer.scheme: tokenizer for tokenizer in (WordPieceTokenizer, TermTokenizer)}
 _MATRIX_SCHEMA = "name string, row int, values array<double>"
 
@@ -66,17 +64,7 @@ class Epoch:
     number: int
 
 
-@dataclass(frozen=True)
-class OnnxExport:
-    """A classifier trained elsewhere, as one ONNX file. It can be evaluated and applied, but not trained."""
-
-    graph_path: str
-    vocabulary_path: str
-    codes: Sequence[str] = SUBJECT_CODES
-    max_length: int = DEFAULT_MAX_LENGTH
-
-
-ModelLocation = str | Epoch | OnnxExport
+ModelLocation = str | Epoch
 
 
 def epoch_location(save_folder: str, epoch: int) -> str:
@@ -133,8 +121,6 @@ def save_model(
 
 def load_model(spark: SparkSession, location: ModelLocation) -> TextModel:
     """Load a saved or published model, or raise ``FileNotFoundError`` if there is no complete one."""
-    if isinstance(location, OnnxExport):
-        return _import_graph(spark, location)
     if isinstance(location, Epoch):
         if isinstance(location.run, WeightTable):
             return _import_epochs(spark, location.run, location.number)[location.number]
@@ -212,14 +198,6 @@ def _dense_model(rows: pa.Table, tokenizer: Tokenizer, source: WeightTable) -> T
     return TokenSumModel(tokenizer, tuple(source.codes), source.max_length, {"weights": weights})
 
 
-def _import_graph(spark: SparkSession, source: OnnxExport) -> OnnxModel:
-    if not files.exists(spark, source.graph_path):
-        raise FileNotFoundError(f"{source.graph_path} does not exist")
-    check_model_size(files.size(spark, source.graph_path) // 8)
-    graph = spark.read.format("binaryFile").load(source.graph_path).select("content").toArrow()["content"][0].as_py()
-    return OnnxModel(load_tokenizer(spark, source.vocabulary_path), tuple(source.codes), source.max_length, graph)
-
-
 def weights_frame(spark: SparkSession, model: TokenSumModel) -> DataFrame:
     """A linear model as rows of ``code``, ``token_id`` and ``weight``."""
     per_token = pa.table({"token_id": model.tokenizer.token_ids, "weights": matrix_to_arrow(model.weights)})

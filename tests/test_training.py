@@ -159,23 +159,12 @@ def test_both_input_lengths_give_a_working_model(spark, medium_dir):
     assert short > 0.8 and long > 0.8 and short != long
 
 
-def test_the_finetuned_encoder_learns_the_labels(spark, large_dir):
-    history = training.finetune_encoder(spark, large_dir).toPandas()
-    assert list(history["epoch"]) == [1, 2, 3, 4, 5] and history["train_loss"].is_monotonic_decreasing
-    assert history["val_f1"].iloc[-1] > 0.6
-
-
 def test_finetuning_never_supersedes_its_starting_checkpoint(spark, tmp_path):
     for start in (Epoch(str(tmp_path), 2), f"file:{tmp_path}/epoch-2"):
         with pytest.raises(ValueError, match="supersede"):
             train.finetune_checkpoint(spark, data_at("unused"), start, f"{tmp_path}/")
 
 
-def test_only_a_pretrained_encoder_can_be_given_a_head(spark, small_dir, tmp_path):
-    with pytest.raises(ValueError, match="not a pretrained encoder"):
-        train.finetune_encoder(spark, data_at("unused"), given_checkpoint(small_dir), str(tmp_path))
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "awkward_dir"])
 def test_the_dense_head_converges(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
