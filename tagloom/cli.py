@@ -91,6 +91,7 @@ def train(
     label_col: str = "labels",
     max_length: int = DEFAULT_MAX_LENGTH,
     epochs: int | None = None,
+    steps_per_epoch: int | None = None,
     batch_size: int | None = None,
     learning_rate: float | None = None,
     seed: int | None = None,
@@ -103,7 +104,8 @@ def train(
     data = training.TrainingData(train_path, val_path, text_col, label_col, codes)
 
     def options(defaults: TrainingSettings) -> dict:
-        settings = _settings(defaults, epochs=epochs, batch_size=batch_size, learning_rate=learning_rate, seed=seed)
+        batches = {"epochs": epochs, "steps_per_epoch": steps_per_epoch, "batch_size": batch_size}
+        settings = _settings(defaults, learning_rate=learning_rate, seed=seed, **batches)
         return {"save_folder": save_folder, "settings": settings, "resume": resume}
 
     if vocabulary:

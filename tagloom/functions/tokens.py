@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.models.base import TextModel, check_model_size
+from tagloom.models.base import TextModel, TrainableModel, check_model_size
 from tagloom.models.ragged import matrix_to_arrow
 from tagloom.models.tokenizers import UNKNOWN, Tokenizer, token_room
 from tagloom.runtime import share
@@ -87,13 +87,14 @@ def token_frequencies(text: Column | str, tokenizer: Tokenizer, max_length: int
     return _map_texts(text, tokenizer, count_each_token, "array<struct<token_id: bigint, tf: int>>")
 
 
-def model_inputs(text: Column | str, tokenizer: Tokenizer, max_length: int | None) -> Column:
-    """A model's input as token indexes, the compact form in which training keeps its examples."""
+def model_inputs(text: Column | str, model: TrainableModel) -> Column:
+    """A model's ``training_inputs``, the compact form in which training keeps its examples."""
 
-    def index_tokens(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        return tokenizer.frame(tokenizer.tokenize(texts), max_length).to_arrow()
+    def training_inputs(model: TrainableModel, texts: pa.Array) -> pa.Array:
+        tokens = model.tokenizer.tokenize(texts)
+        return model.training_inputs(model.tokenizer.frame(tokens, model.max_length)).to_arrow()
 
-    return _map_texts(text, tokenizer, index_tokens, "array<int>")
+    return _map_texts(text, model, training_inputs, "array<int>" if model.trains_on_tokens else "array<float>")
 
 
 def scored(text: Column | str, *models: TextModel) -> Column:

@@ -76,6 +76,7 @@ class TrainableModel(TextModel):
     """A model that this library can fit and save. ``kind`` names its class in checkpoints."""
 
     kind: ClassVar[str]
+    trains_on_tokens: ClassVar[bool] = True
 
     parameters: dict[str, np.ndarray]
 
@@ -84,14 +85,22 @@ class TrainableModel(TextModel):
         return sum(matrix.size for matrix in self.parameters.values())
 
     @property
-    def trainable(self) -> list[str]:
-        """The names of the parameters that training changes."""
-        return list(self.parameters)
+    def trainable(self) -> dict[str, np.ndarray]:
+        """The parameters that training changes."""
+        return self.parameters
 
     def copy(self) -> Self:
         """A model whose parameters can be updated without touching this one."""
         return replace(self, parameters={name: matrix.copy() for name, matrix in self.parameters.items()})
 
+    def training_inputs(self, inputs: Ragged) -> Ragged:
+        """What training keeps of each input: its tokens, or the vector that the model's fixed layers make of them."""
+        return inputs
+
+    def trained_logits(self, kept: Ragged) -> np.ndarray:
+        """``logits`` from the ``training_inputs``."""
+        return self.logits(kept)
+
     def batch_of(self, inputs: Ragged) -> Any:
         """A mini-batch in the form that ``gradients`` takes. It does not depend on trainable parameters."""
         return inputs

@@ -34,8 +34,8 @@ class TokenSumModel(TrainableModel):
         return self.parameters["weights"]
 
     @property
-    def trainable(self) -> list[str]:
-        return ["weights"]
+    def trainable(self) -> dict[str, np.ndarray]:
+        return {"weights": self.weights}
 
     def with_bias(self, bias: np.ndarray) -> Self:
         model = self.copy()
@@ -60,7 +60,7 @@ class TokenSumModel(TrainableModel):
         column[used] = np.arange(len(used))
         cells = tokens.row_of_values() * len(used) + column[tokens.values]
         matrix = np.bincount(cells, factors, len(tokens) * len(used)).reshape(len(tokens), len(used))
-        return used, matrix.astype(self.weights.dtype, copy=False)
+        return used, matrix.astype(np.float64, copy=False)
 
     def gradients(self, batch: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
         used, matrix = batch

@@ -6,6 +6,7 @@ cuts each distinct chunk once, and array lookups put the texts together again.
 
 from __future__ import annotations
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, lru_cache
@@ -22,6 +23,9 @@ from tagloom.runtime import TooLargeError
 SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
 PAD, UNKNOWN, START, END = SPECIAL_TOKENS[:4]
 
+# The start of the tokens that stand for hashed terms. No term can be mistaken for one, as terms hold no space.
+TERM_BUCKET = "bucket "
+
 # Input lengths, [CLS] and [SEP] included: the configured one and the longest that an encoder takes.
 DEFAULT_MAX_LENGTH = 100
 MODEL_LENGTH_LIMIT = 512
@@ -133,13 +137,19 @@ class WordPieceTokenizer(Tokenizer):
 
 
 class TermTokenizer(Tokenizer):
-    """Looks up whole terms, as ``find_terms`` cuts them, in a vocabulary from the corpus."""
+    """Looks up whole terms, as ``find_terms`` cuts them. Others go to the vocabulary's hash buckets, if it has any."""
 
     scheme = "terms"
 
+    @cached_property
+    def _buckets(self) -> list[int]:
+        return [place for token, place in self.index.items() if token.startswith(TERM_BUCKET)] or [self.index[UNKNOWN]]
+
     def _cut(self, chunk: str) -> list[int]:
-        unknown = self.index[UNKNOWN]
-        return [self.index.get(term, unknown) for term in _TERM.findall(chunk)]
+        return [
+            self.index[term] if term in self.index else self._buckets[zlib.crc32(term.encode()) % len(self._buckets)]
+            for term in _TERM.findall(chunk)
+        ]
 
 
 def token_room(max_length: int) -> int:

@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagloom.functions.labels import SUBJECT_CODES, is_label_vector
+from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.models.base import TrainableModel
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.linear import TfidfModel, TokenSumModel
-from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MAX_VOCABULARY_SIZE, SPECIAL_TOKENS, TermTokenizer
+from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, SPECIAL_TOKENS, TermTokenizer
 from tagloom.operators.examples import TRAIN, VAL, in_split, usable_examples
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import align_features_labels
 from tagloom.operators.scoring import with_dense_logits
-from tagloom.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, term_vocabulary
+from tagloom.operators.vocabulary import LISTED_TERMS, term_features
 from tagloom.plans.outputs import write_table
-from tagloom.runtime import collect_bounded, materialize, report_frame, spread
+from tagloom.runtime import materialize, report_frame, spread
 from tagloom.sources import files
-from tagloom.sources.checkpoints import Epoch, ModelLocation, dense_head_frame, load_model, load_tokenizer, save_model
+from tagloom.sources.checkpoints import (
+    Epoch,
+    ModelLocation,
+    dense_head_frame,
+    load_model,
+    load_tokenizer,
+    save_model,
+    saved_epochs,
+)
 from tagloom.sources.splits import read_examples
 from tagloom.training.dataset import EncodedExamples
 from tagloom.training.newton import fit_dense_head
-from tagloom.training.trainer import HISTORY_SCHEMA, TrainingRun, TrainingSettings, fit, full_batch_step
+from tagloom.training.trainer import HISTORY_SCHEMA, TrainingRun, TrainingSettings, fit, take_step
 from tagloom.training.validation import place_of_best, validate
 
-logger = logging.getLogger(__name__)
-
-# AdamW steps as far for a faint gradient as for a strong one. With sparse features, a large epsilon
-# keeps it from fitting the noise of rare tokens.
-LINEAR_SETTINGS = TrainingSettings(learning_rate=0.05, epsilon=1e-3)
-TFIDF_SETTINGS = TrainingSettings(learning_rate=0.5, epsilon=1e-4)
-
-FINETUNE_SETTINGS = TrainingSettings(batch_size=None, learning_rate=0.01)
+LINEAR_SETTINGS = TrainingSettings(learning_rate=0.16, damping=8.0, scale_by_rarity=True)
+TFIDF_SETTINGS = TrainingSettings(learning_rate=1.2, damping=3.0, scale_by_rarity=True)
+FINETUNE_SETTINGS = TrainingSettings(steps_per_epoch=1, learning_rate=0.01)
 
 
 @dataclass(frozen=True)
@@ -52,15 +53,12 @@ class TrainingData:
     codes: Sequence[str] = SUBJECT_CODES
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The train and val examples that have a text and a valid label vector. Invalid vectors are reported."""
+        """The train and val examples that have a text and a valid label vector."""
         train, val = (
             read_examples(spark, path, [name], self.text_col, self.label_col)
             for path, name in ((self.train_path, TRAIN), (self.val_path, VAL))
         )
-        n_labels = len(self.codes)
-        if n_invalid := train.union(val).where(~is_label_vector("label_vector", n_labels)).count():
-            logger.warning("Skipping %d examples whose label vector does not hold %d bits", n_invalid, n_labels)
-        return usable_examples(spread(train, "example_id"), n_labels), usable_examples(val, n_labels)
+        return usable_examples(spread(train, "example_id"), len(self.codes)), usable_examples(val, len(self.codes))
 
 
 def _load_start(spark: SparkSession, start: ModelLocation, destination: str) -> TrainableModel:
@@ -106,8 +104,12 @@ def finetune_checkpoint(
     settings: TrainingSettings = FINETUNE_SETTINGS,
     resume: bool = False,
 ) -> TrainingRun:
-    """Go on training the saved model ``start``, which stays as it is, with checkpoints in ``save_folder``."""
-    model = _load_start(spark, start, save_folder)
+    """Go on training the saved model ``start``, which stays as it is, with checkpoints in ``save_folder``.
+
+    A run that resumes from such a checkpoint does not need ``start`` any more.
+    """
+    is_under_way = resume and saved_epochs(spark, save_folder)
+    model = load_model(spark, Epoch(save_folder, 1)) if is_under_way else _load_start(spark, start, save_folder)
     train, val = replace(data, codes=model.codes).read(spark)
     with EncodedExamples(train, model) as train_set, EncodedExamples(val, model) as val_set:
         return fit(model, train_set, val_set, settings, save_folder, resume)
@@ -132,7 +134,7 @@ def search_learning_rate(
     train, val = replace(data, codes=origin.codes).read(spark)
     with EncodedExamples(train, origin) as train_set:
         for _ in range(passes):
-            train_losses = full_batch_step(models, optimizers, train_set)
+            train_losses = take_step(models, optimizers, train_set.frame, train_set.n_partitions)
     scores = validate(models, EncodedExamples(val, origin))
 
     rows = []
@@ -164,12 +166,12 @@ def compare_max_lengths(
     return runs
 
 
-def fit_tfidf_features(train: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) -> TfidfModel:
-    """A model without outputs: the most frequent terms of the whole train texts and their document frequencies."""
-    terms = collect_bounded(term_vocabulary(train, size, min_articles=2), MAX_VOCABULARY_SIZE, "the vocabulary")
-    terms = terms.sort_by("token_id")
-    tokens = [*SPECIAL_TOKENS, *terms["term"].to_pylist()]
-    frequencies = np.array([train.count()] * len(SPECIAL_TOKENS) + terms["n_articles"].to_pylist(), np.float64)
+def fit_tfidf_features(train: DataFrame, listed_terms: int = LISTED_TERMS) -> TfidfModel:
+    """A model without outputs that has a feature for every term of the whole train texts; see ``term_features``."""
+    terms = term_features(train, listed_terms)
+    tokens = [*SPECIAL_TOKENS, *terms["token"].to_pylist()]
+    n_texts = train.count()
+    frequencies = np.minimum(np.append([float(n_texts)] * len(SPECIAL_TOKENS), terms["n_articles"]), n_texts)
     tokenizer = TermTokenizer(pa.table({"token_id": np.arange(len(tokens)), "token": tokens}))
     return TfidfModel.untrained(tokenizer, codes=(), max_length=None, document_frequency=frequencies[:, None])
 
@@ -178,13 +180,13 @@ def train_tfidf_classifier(
     spark: SparkSession,
     data: TrainingData,
     save_folder: str,
-    vocabulary_size: int = DEFAULT_VOCABULARY_SIZE,
+    listed_terms: int = LISTED_TERMS,
     settings: TrainingSettings = TFIDF_SETTINGS,
     resume: bool = False,
 ) -> TrainingRun:
     """Train a linear classifier on TF-IDF of whole texts. It needs no given vocabulary."""
     train, val = data.read(spark)
-    model = fit_tfidf_features(train, vocabulary_size).with_head(data.codes)
+    model = fit_tfidf_features(train, listed_terms).with_head(data.codes)
     return _fit_new(model, train, val, settings, save_folder, resume)
 
 

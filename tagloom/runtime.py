@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import itertools
-import math
 import tempfile
 import uuid
 import weakref
@@ -36,7 +35,6 @@ SESSION_DEFAULTS = {
 
 # Below these sizes a shuffle costs more than it saves, and above them it moves too much.
 _SPREAD_BYTES = range(1 << 20, 1 << 30)
-_GROUPS_PER_TASK = 16
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -156,14 +154,6 @@ def spread(scan: DataFrame, id_col: str) -> DataFrame:
     return scan.repartition(cores, id_col) if is_worthwhile else scan
 
 
-def task_count(spark: SparkSession, n_groups: int) -> int:
-    """The tasks to deal numbered groups of costly rows out to, with ``repartitionById``.
-
-    Hashing would bunch a few groups in one task, and adaptive execution would merge tasks with few bytes.
-    """
-    return min(n_groups, max(spark.sparkContext.defaultParallelism, math.ceil(n_groups / _GROUPS_PER_TASK)))
-
-
 def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Ask for a broadcast join if a narrow, stored ``frame`` has few rows; else leave it to a shuffle."""
     return frame.hint("broadcast") if frame.count() <= max_rows else frame

@@ -27,7 +27,10 @@ _NEGLIGIBLE_LOSS = 0.003
 
 
 def fit_dense_head(examples: DataFrame, codes: Sequence[str], width: int, max_steps: int = 100) -> DenseHead | None:
-    """Fit one output per code to the ``embedding`` and ``labels`` of stored examples; None if there are none."""
+    """Fit one output per code to the ``embedding`` and ``labels`` of stored examples; None if there are none.
+
+    Raises ``ArithmeticError`` if the fit has not converged after ``max_steps``.
+    """
     rows = examples.select("embedding", "labels")
     n_partitions = rows.rdd.getNumPartitions()
     best, step = np.zeros((2, len(codes), width + 1))
@@ -51,10 +54,8 @@ def fit_dense_head(examples: DataFrame, codes: Sequence[str], width: int, max_st
             is_done[label] = best_loss[label] < _NEGLIGIBLE_LOSS or squared_moves < _NEGLIGIBLE_MOVE**2
         logger.info("Dense head loss %.6f", best_loss.mean())
         if is_done.all():
-            break
-    else:
-        logger.warning("The dense head has not converged after %d steps", max_steps)
-    return DenseHead(tuple(codes), best.T)
+            return DenseHead(tuple(codes), best.T)
+    raise ArithmeticError(f"the dense head has not converged after {max_steps} steps")
 
 
 def _zero_sums(head: DenseHead) -> dict[str, np.ndarray]:

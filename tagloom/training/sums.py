@@ -2,6 +2,7 @@
 
 Vectors travel in slices and are added in a tree of shuffles, so that no process receives more than
 a fixed number of them, however many tasks there are. The order of addition is fixed, too.
+Zeros, of which a gradient over a large vocabulary mostly consists, are sent as one bit each.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ FAN_IN = 64
 
 _SLICE_VALUES = 1 << 16
 _FETCH_BYTES = 256 << 20
-_SLICE_SCHEMA = "source bigint, start bigint, content binary"
+_SLICE_SCHEMA = "source bigint, start bigint, is_sent binary, content binary"
 
 
 def flatten(matrices: Mapping[str, np.ndarray]) -> np.ndarray:
@@ -44,22 +45,21 @@ def sum_over_partitions(
     shared: T,
     summand: Callable[[T, Iterator[pa.RecordBatch]], np.ndarray],
     size: int,
-    dtype: type = np.float64,
 ) -> np.ndarray:
-    """The sum over all partitions of ``summand(shared, batches)``, a vector of ``size`` numbers sent as ``dtype``."""
+    """The sum over all partitions of ``summand(shared, batches)``, a vector of ``size`` numbers."""
     handle = share(frame.sparkSession, shared)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = summand(handle.value, batches).astype(dtype, copy=False)
+        vector = summand(handle.value, batches).astype(np.float64, copy=False)
         for start in range(0, size, _SLICE_VALUES):
             yield _slice_row(TaskContext.get().partitionId(), start, vector[start : start + _SLICE_VALUES])
 
     def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(content.as_buffer(), dtype) for content in rows.sort_by("source")["content"])
-        return pa.table(_slice_row(key[0].as_py(), key[1].as_py(), total))
+        parent, start = (part.as_py() for part in key)
+        return pa.table(_slice_row(parent, start, _added(rows, start, _SLICE_VALUES)))
 
     slices, n_sources = frame.mapInArrow(of_partition, _SLICE_SCHEMA), n_partitions
-    while n_sources > min(FAN_IN, max(1, _FETCH_BYTES // (1 + size * np.dtype(dtype).itemsize))):
+    while n_sources > min(FAN_IN, max(1, _FETCH_BYTES // (1 + 8 * size))):
         parents = slices.withColumn("parent", F.expr(f"source div {FAN_IN}"))
         slices = parents.groupBy("parent", "start").applyInArrow(add, _SLICE_SCHEMA)
         n_sources = math.ceil(n_sources / FAN_IN)
@@ -67,13 +67,20 @@ def sum_over_partitions(
         fetched = slices.toArrow()
     finally:
         handle.destroy()
-
-    total = np.zeros(size)
-    for row in np.argsort(fetched["source"].to_numpy(), kind="stable"):
-        start, values = fetched["start"][row].as_py(), np.frombuffer(fetched["content"][row].as_buffer(), dtype)
-        total[start : start + len(values)] += values
-    return total
+    return _added(fetched, 0, size)
 
 
 def _slice_row(source: int, start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"source": [source], "start": [start], "content": [values.tobytes()]})
+    is_sent = values != 0
+    packed = {"is_sent": [np.packbits(is_sent).tobytes()], "content": [values[is_sent].tobytes()]}
+    return pa.record_batch({"source": [source], "start": [start], **packed})
+
+
+def _added(slices: pa.Table, first: int, size: int) -> np.ndarray:
+    """``size`` entries from ``first`` on of the sum of some slices, added in the order of their sources."""
+    total = np.zeros(size)
+    for row in np.argsort(slices["source"].to_numpy(), kind="stable"):
+        part = total[slices["start"][row].as_py() - first :][:_SLICE_VALUES]
+        is_sent = np.unpackbits(np.frombuffer(slices["is_sent"][row].as_buffer(), np.uint8), count=len(part))
+        part[is_sent.view(bool)] += np.frombuffer(slices["content"][row].as_buffer())
+    return total

@@ -1,18 +1,22 @@
 """Distributed training against plain NumPy, across stops, and by its accuracy on held-out examples."""
 
+import random
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tagloom.functions.labels import SUBJECT_CODES
+from tagloom.models.tokenizers import SPECIAL_TOKENS
+from tagloom.operators.scoring import with_logits
 from tagloom.plans import headings, train
 from tagloom.plans.evaluate import evaluate_checkpoint
 from tagloom.queries import splits, training
 from tagloom.queries.inputs import CHECKED_EXAMPLES_SQL, KEPT_SQL, given_checkpoint, label_lists_sql, tokens_sql
 from tagloom.runtime import report_frame
-from tagloom.sources.checkpoints import Epoch, load_dense_head, load_model
+from tagloom.sources.checkpoints import Epoch, WeightTable, load_dense_head, load_model
 from tagloom.sources.tables import read_table, table_path
 from tagloom.sources.versions import latest_version
 from tagloom.training import sums
@@ -114,6 +118,41 @@ def test_a_model_depends_on_the_train_rows_alone_and_records_true_metrics(spark,
     assert np.array_equal(other.model.weights, run.model.weights)
 
 
+def test_resuming_needs_only_the_saved_state(spark, awkward_dir, tmp_path):
+    data, start = data_at(table_path(awkward_dir, "split_examples")), given_checkpoint(awkward_dir, 2)
+    unbroken = train.finetune_checkpoint(spark, data, start, str(tmp_path / "unbroken"))
+    train.finetune_checkpoint(spark, data, start, str(tmp_path / "run"), replace(train.FINETUNE_SETTINGS, epochs=2))
+    gone = Epoch(WeightTable(str(tmp_path / "no-weights"), str(tmp_path / "no-vocabulary")), 2)
+    resumed = train.finetune_checkpoint(spark, data, gone, str(tmp_path / "run"), resume=True)
+    assert np.array_equal(resumed.model.weights, unbroken.model.weights)
+
+
+@pytest.mark.parametrize("n_train", [6_800, 200_000])
+def test_a_label_with_200_examples_is_learned_however_many_others_there_are(spark, tmp_path, n_train):
+    (tmp_path / "vocab.txt").write_text("\n".join([*SPECIAL_TOKENS, "marker", *(f"w{n}" for n in range(2000))]))
+    is_marked = (F.col("id") < 200) | (F.col("id") >= n_train + 950)
+    words = [F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(place)), 2000)) for place in range(6)]
+    spark.range(n_train + 1000).select(
+        F.col("id").alias("example_id"),
+        F.when(F.col("id") < n_train, "train").otherwise("val").alias("split_name"),
+        F.concat_ws(" ", *words, F.when(is_marked, "marker")).alias("abstract_text"),
+        F.when(is_marked, "[1]").otherwise("[0]").alias("label_vector"),
+    ).write.parquet(str(tmp_path / "splits"))
+    data = replace(data_at(str(tmp_path / "splits")), codes=["A"])
+    on_tokens = train.train_classifier(spark, data, str(tmp_path / "vocab.txt"), str(tmp_path / "tokens"))
+    on_tfidf = train.train_tfidf_classifier(spark, data, str(tmp_path / "tfidf"))
+    assert on_tokens.history[-1].val_f1 >= 0.95 and on_tfidf.history[-1].val_f1 >= 0.95
+
+
+def test_the_val_loss_is_the_mean_of_the_batch_means(spark, awkward_dir, tmp_path):
+    data, settings = data_at(table_path(awkward_dir, "split_examples")), TrainingSettings(epochs=1, batch_size=50)
+    run = train.train_classifier(spark, data, table_path(awkward_dir, "wordpieces"), str(tmp_path), settings=settings)
+    scored = with_logits(data.read(spark)[1], run.model).select("example_id", "logits", "labels")
+    _, logits, true = map(np.array, zip(*sorted_rows(scored)))
+    batch_losses = [mean_loss(logits[start : start + 50], true[start : start + 50]) for start in range(0, len(true), 50)]
+    assert run.history[0].val_loss == pytest.approx(np.mean(batch_losses)) != mean_loss(logits, true)
+
+
 def test_vectors_of_many_tasks_are_added_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(sums, "FAN_IN", 3)
 
@@ -159,6 +198,18 @@ def test_both_input_lengths_give_a_working_model(spark, medium_dir):
     assert short > 0.8 and long > 0.8 and short != long
 
 
+def test_the_comparison_of_input_lengths_reports_each_final_model(spark, small_dir, tmp_path):
+    source, settings = table_path(small_dir, "split_examples"), replace(train.LINEAR_SETTINGS, epochs=2)
+    vocabulary = table_path(small_dir, "wordpieces")
+    train.compare_max_lengths(spark, data_at(source), vocabulary, str(tmp_path), (10, 512), settings)
+    short, long = spark.read.parquet(str(tmp_path / "comparison")).orderBy("max_length").collect()
+    for row in (short, long):
+        checkpoint = Epoch(str(tmp_path / f"max-length-{row.max_length}"), 2)
+        [report] = evaluate_checkpoint(spark, source, checkpoint, label_col="label_vector").collect()
+        assert row.epoch == 2 and row.val_loss > 0 and row[4:] == pytest.approx(report[3:])
+    assert (short.max_length, long.max_length) == (10, 512) and short.val_f1 != long.val_f1
+
+
 def test_finetuning_never_supersedes_its_starting_checkpoint(spark, tmp_path):
     for start in (Epoch(str(tmp_path), 2), f"file:{tmp_path}/epoch-2"):
         with pytest.raises(ValueError, match="supersede"):
@@ -194,6 +245,24 @@ def test_huge_vectors_and_useless_features_do_not_hold_back_the_dense_head(spark
     assert mean_loss(fit_dense_head(examples, ["A"], 4).logits(x), y) < mean_loss(x @ true_weights, y) + 1e-3
 
 
+def test_a_dense_head_that_has_not_converged_is_an_error(spark):
+    examples = report_frame(spark, [([1.0], [1]), ([-1.0], [0])], "embedding array<double>, labels array<int>")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_dense_head(examples, ["A"], 1, max_steps=2)
+
+
+@pytest.mark.parametrize("listed_terms", [headings.LISTED_TERMS, 8_100], ids=["listed", "hashed"])
+def test_a_heading_whose_only_marker_is_rarer_than_9000_other_terms_is_learned(spark, tmp_path, listed_terms):
+    rng, rows = random.Random(1), []
+    for row_id in range(30_000):
+        words = [f"w{rng.randrange(9000)}" for _ in range(30)]
+        rows.append((row_id, " ".join(words + ["marker"] * (row_id < 50)), "['Rare [R01]']" if row_id < 50 else "[]"))
+    articles = report_frame(spark, rows, "row_id bigint, abstract_text string, headings string")
+    result = headings.train_heading_classifier(articles, str(tmp_path), listed_terms=listed_terms)
+    held_out = np.array([row[2:] for row in sorted_rows(result) if row[1] == "holdout"]) == "R01"
+    assert macro_f1(held_out[:, 1:], held_out[:, :1]) >= 0.8
+
+
 def test_the_heading_classifier_learns_a_large_label_space(spark, large_dir, tmp_path):
     rows = sorted_rows(headings.train_heading_classifier(read_table(spark, large_dir, "articles"), str(tmp_path)))
     sql = f"""WITH {KEPT_SQL}, {label_lists_sql("kept", "headings")}
@@ -209,7 +278,7 @@ def test_the_heading_classifier_learns_a_large_label_space(spark, large_dir, tmp
 
 
 def test_labels_beyond_the_broadcast_limit_are_trained_in_groups(spark, small_dir, tmp_path):
-    articles, options = read_table(spark, small_dir, "articles"), {"list_col": "meshroot", "vocabulary_size": 995}
+    articles, options = read_table(spark, small_dir, "articles"), {"list_col": "meshroot", "listed_terms": 497}
     together = headings.train_heading_classifier(articles, str(tmp_path / "one"), **options)
     grouped = headings.train_heading_classifier(articles, str(tmp_path / "many"), broadcast_limit=6_000, **options)
     assert len(list((tmp_path / "many").iterdir())) == 3
