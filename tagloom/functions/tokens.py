@@ -65,7 +65,7 @@ def encoded(text: Column | str, tokenizer: Tokenizer, max_length: int) -> Column
     room = token_room(max_length)
 
     def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        tokens = tokenizer.tokenize(texts)
+        tokens = tokenizer.leading_tokens(texts, room + 1)
         inputs = tokenizer.frame(tokens, max_length)
         input_ids = inputs.with_values(tokenizer.token_ids[inputs.values])
         return _struct(input_ids=input_ids.to_arrow(), truncated=tokens.lengths > room)
@@ -77,9 +77,10 @@ def token_frequencies(text: Column | str, tokenizer: Tokenizer, max_length: int
     """Each distinct ``token_id`` of a text with its count ``tf``, among the tokens that fit the input."""
 
     def count_each_token(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        tokens = tokenizer.tokenize(texts)
-        if max_length is not None:
-            tokens = tokens.truncated(token_room(max_length))
+        if max_length is None:
+            tokens = tokenizer.tokenize(texts)
+        else:
+            tokens = tokenizer.leading_tokens(texts, max_length).truncated(token_room(max_length))
         distinct, counts = tokens.value_counts()
         items = _struct(token_id=tokenizer.token_ids[distinct.values], tf=counts.astype("int32"))
         return pa.ListArray.from_arrays(pa.array(distinct.offsets, pa.int32()), items)
@@ -91,29 +92,35 @@ def model_inputs(text: Column | str, model: TrainableModel) -> Column:
     """A model's ``training_inputs``, the compact form in which training keeps its examples."""
 
     def training_inputs(model: TrainableModel, texts: pa.Array) -> pa.Array:
-        tokens = model.tokenizer.tokenize(texts)
-        return model.training_inputs(model.tokenizer.frame(tokens, model.max_length)).to_arrow()
+        return model.training_inputs(model.tokenizer.inputs(texts, model.max_length)).to_arrow()
 
     return _map_texts(text, model, training_inputs, "array<int>" if model.trains_on_tokens else "array<float>")
 
 
-def scored(text: Column | str, *models: TextModel) -> Column:
-    """A struct of the whole text's ``n_tokens`` and the ``logits``: each model's in code order, one after another.
+def scored(text: Column | str, model: TextModel) -> Column:
+    """A struct of the whole text's ``n_tokens`` and the model's ``logits``."""
+
+    def score(model: TextModel, texts: pa.Array) -> pa.Array:
+        tokens = model.tokenizer.tokenize(texts)
+        scores = model.logits(model.tokenizer.frame(tokens, model.max_length))
+        return _struct(n_tokens=tokens.lengths.astype("int32"), logits=matrix_to_arrow(scores))
+
+    return _map_texts(text, model, score, "struct<n_tokens: int, logits: array<double>>")
+
+
+def logits(text: Column | str, *models: TextModel) -> Column:
+    """Each model's logits in code order, one model after another.
 
     Several models must share a vocabulary, because each text is tokenized only once.
     """
     check_model_size(sum(model.n_parameters for model in models))
     if any(model.tokenizer.index != models[0].tokenizer.index for model in models):
         raise ValueError("models that score together must share a vocabulary")
+    lengths = [model.max_length for model in models]
 
     def score(models: Sequence[TextModel], texts: pa.Array) -> pa.Array:
-        tokens = models[0].tokenizer.tokenize(texts)
-        scores = np.hstack([model.logits(model.tokenizer.frame(tokens, model.max_length)) for model in models])
-        return _struct(n_tokens=tokens.lengths.astype("int32"), logits=matrix_to_arrow(scores))
+        tokenizer = models[0].tokenizer
+        tokens = tokenizer.leading_tokens(texts, max(lengths)) if all(lengths) else tokenizer.tokenize(texts)
+        return matrix_to_arrow(np.hstack([model.logits(tokenizer.frame(tokens, model.max_length)) for model in models]))
 
-    return _map_texts(text, models, score, "struct<n_tokens: int, logits: array<double>>")
-
-
-def logits(text: Column | str, *models: TextModel) -> Column:
-    """Just the logits of ``scored``."""
-    return scored(text, *models)["logits"]
+    return _map_texts(text, models, score, "array<double>")

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from functools import cached_property, lru_cache
 from typing import ClassVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -48,7 +49,10 @@ _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+|\P{White_Space}")
 
 
 def _cut_texts(texts: pa.Array, cut: Callable[[str], list[int]]) -> Ragged:
-    chunks = pc.split_pattern(texts.fill_null(""), " ")
+    return _cut_chunks(pc.split_pattern(texts.fill_null(""), " "), cut)
+
+
+def _cut_chunks(chunks: pa.ListArray, cut: Callable[[str], list[int]]) -> Ragged:
     found = chunks.flatten().dictionary_encode()
     cuts = [cut(chunk) for chunk in found.dictionary.to_numpy(zero_copy_only=False)]
     tokens = pa.array(cuts, pa.list_(pa.int32())).take(found.indices)
@@ -95,6 +99,22 @@ class Tokenizer(ABC):
         """All tokens of every text, without special tokens. A null text has none."""
         return _cut_texts(texts, self._cached_cut)
 
+    def leading_tokens(self, texts: pa.Array, count: int) -> Ragged:
+        """The first ``count`` tokens of every text. The rest of a text is cut only if its first chunks hold too few."""
+        chunks = pc.split_pattern(texts.fill_null(""), " ", max_splits=count)
+        tokens = _cut_chunks(pc.list_slice(chunks, 0, count), self._cached_cut)
+        short = np.flatnonzero((tokens.lengths < count) & (chunks.value_lengths().to_numpy() > count))
+        if len(short):
+            rows = np.arange(len(texts))
+            rows[short] = len(texts) + np.arange(len(short))
+            both = pa.concat_arrays([tokens.to_arrow(), self.tokenize(texts.take(short)).to_arrow()])
+            tokens = Ragged.from_arrow(both.take(rows))
+        return tokens.truncated(count)
+
+    def inputs(self, texts: pa.Array, max_length: int | None) -> Ragged:
+        """The ``frame`` of every text."""
+        return self.frame(self.leading_tokens(texts, max_length) if max_length else self.tokenize(texts), max_length)
+
     def frame(self, tokens: Ragged, max_length: int | None) -> Ragged:
         """A model's input: ``[CLS]``, as many tokens as ``max_length`` has room for, and ``[SEP]``."""
         if max_length is not None:

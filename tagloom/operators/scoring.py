@@ -8,21 +8,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import each, each_with_place
+from tagloom.functions.arrays import each_with_place
 from tagloom.functions.labels import code_array, decode_labels
 from tagloom.functions.requests import OK, text_status
 from tagloom.functions.scores import DEFAULT_THRESHOLD, decisions
-from tagloom.functions.tokens import encoded, logits, map_batches, scored
+from tagloom.functions.tokens import logits, map_batches, scored, token_counts, token_frequencies
 from tagloom.models.base import TextModel
 from tagloom.models.dense import DenseHead
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
-from tagloom.models.tokenizers import MODEL_LENGTH_LIMIT, Tokenizer, token_room
+from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, END, MODEL_LENGTH_LIMIT, START, Tokenizer, token_room
+from tagloom.operators.joins import salted_lookup
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import sound_vectors
+from tagloom.runtime import stage
 
 
-def with_logits(frame: DataFrame, model: TextModel, text_col: str = "abstract_text") -> DataFrame:
-    """Add the array ``logits`` in the model's code order; null for a null text. This needs no shuffle."""
+def with_logits(
+    frame: DataFrame, model: TextModel, text_col: str = "abstract_text", count_tokens: bool = False
+) -> DataFrame:
+    """Add ``logits`` in the model's code order, null for a null text, and on request ``n_tokens``. No shuffle."""
+    if count_tokens:
+        return frame.withColumn("scored", scored(text_col, model)).select(*frame.columns, "scored.*")
     return frame.withColumn("logits", logits(text_col, model))
 
 
@@ -34,21 +40,36 @@ def with_joined_logits(
     max_length: int,
     id_col: str,
     text_col: str = "abstract_text",
+    count_tokens: bool = False,
 ) -> DataFrame:
-    """``with_logits`` for a sparse table of ``code``, ``token_id`` and ``weight`` that is too large to broadcast."""
-    inputs = frame.select(id_col, encoded(text_col, tokenizer, max_length)["input_ids"].alias("input_ids"))
+    """``with_logits`` for a sparse table of ``code``, ``token_id`` and ``weight`` that is too large to broadcast.
+
+    ``[CLS]`` and ``[SEP]`` are in every input, so their weights are added as a constant. The join for the other
+    tokens is salted, because the common ones are in nearly every text.
+    """
+    framing = weights.where(F.col("token_id").isin(tokenizer.token_id(START), tokenizer.token_id(END)))
+    by_code = F.map_from_entries(F.collect_list(F.struct("code", "logit")))
+    constant = framing.groupBy("code").agg(F.sum("weight").alias("logit")).agg(by_code).scalar()
+
+    tokens = frame.select(id_col, token_frequencies(text_col, tokenizer, max_length).alias("tokens"))
+    occurrences = stage(tokens.dropDuplicates([id_col]), "input-tokens").select(id_col, F.inline("tokens"))
     sums = (
-        inputs.dropDuplicates([id_col])
-        .select(id_col, each("input_ids").alias("token_id"))
-        .join(weights, "token_id")
+        salted_lookup(occurrences, weights, ["token_id"], id_col)
+        .dropna(subset="code")
         .groupBy(id_col, "code")
-        .agg(F.sum("weight").alias("logit"))
+        .agg(F.sum(F.col("weight").cast("double") * F.col("tf")).alias("logit"))
         .groupBy(id_col)
-        .agg(F.map_from_entries(F.collect_list(F.struct("code", "logit"))).alias("logit_by_code"))
+        .agg(by_code.alias("own_logits"))
     )
-    in_order = F.transform(code_array(codes), lambda code: F.nvl(F.try_element_at("logit_by_code", code), F.lit(0.0)))
-    joined = frame.join(sums, id_col, "left")
-    return joined.withColumn("logits", F.when(F.isnotnull(text_col), in_order)).drop("logit_by_code")
+
+    def logit(code: Column) -> Column:
+        return sum(F.nvl(F.try_element_at(part, code), F.lit(0.0)) for part in ("constant_logits", "own_logits"))
+
+    added = {"logits": F.when(F.isnotnull(text_col), F.transform(code_array(codes), logit))}
+    if count_tokens:
+        added["n_tokens"] = token_counts(text_col, tokenizer)["n_tokens"]
+    joined = frame.join(sums, id_col, "left").withColumn("constant_logits", constant)
+    return joined.withColumns(added).drop("own_logits", "constant_logits")
 
 
 def row_per_code(frame: DataFrame, keep: Sequence[str], codes: Sequence[str]) -> DataFrame:
@@ -104,14 +125,14 @@ def predict(
     return with_answers(with_logits(frame, model, text_col), model.codes, text_col, threshold)
 
 
-def metrics_by_text_length(examples: DataFrame, model: TextModel, limit: int = MODEL_LENGTH_LIMIT) -> DataFrame:
-    """Macro metrics for texts that fit the model's input, are truncated, or would not even fit ``limit``."""
-    n_tokens = F.col("scored.n_tokens")
+def metrics_by_text_length(
+    examples: DataFrame, max_length: int = DEFAULT_MAX_LENGTH, limit: int = MODEL_LENGTH_LIMIT
+) -> DataFrame:
+    """Macro metrics of scored examples whose ``n_tokens`` fit the input, are truncated, or exceed even ``limit``."""
+    n_tokens = F.col("n_tokens")
     band = (
-        F.when(n_tokens <= token_room(model.max_length or limit), "fits")
+        F.when(n_tokens <= token_room(max_length), "fits")
         .when(n_tokens <= token_room(limit), "truncated")
         .otherwise("over_limit")
     )
-    rows = examples.withColumn("scored", scored("abstract_text", model))
-    banded = rows.select("labels", "scored.logits", band.alias("length_band"))
-    return macro_metrics(banded, ["length_band"], count_as="n_examples")
+    return macro_metrics(examples.withColumn("length_band", band), ["length_band"], count_as="n_examples")

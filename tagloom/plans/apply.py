@@ -5,33 +5,43 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.scoring import with_joined_logits, with_logits
 from tagloom.runtime import TooLargeError
-from tagloom.sources.checkpoints import Epoch, ModelLocation, WeightTable, load_model, load_tokenizer
+from tagloom.sources.checkpoints import ModelLocation, load_model, load_tokenizer, weight_table_at
 
 logger = logging.getLogger(__name__)
 
 
-def apply_model(
-    frame: DataFrame, location: ModelLocation, id_col: str, text_col: str = "abstract_text"
-) -> tuple[DataFrame, Sequence[str]]:
-    """``frame`` with the model's ``logits``, and their code order. Rows with the same id must have the same text.
+class Scorer:
+    """A saved model that is broadcast if it is small enough; a weight table that is not is joined to the tokens.
 
-    The model is broadcast if it is small enough. A weight table that is not is joined to the texts' tokens.
+    Sizes are counted on the executors first, so the weights of a large model are never fetched.
     """
-    spark = frame.sparkSession
-    try:
-        model = load_model(spark, location)
-    except TooLargeError:
-        if not (isinstance(location, Epoch) and isinstance(location.run, WeightTable)):
-            raise
-        logger.info("%s is too large to broadcast and is applied by a join", location)
-        table = location.run
-        weights, tokenizer = table.read(spark, location.number), load_tokenizer(spark, table.vocabulary_path)
-        if weights.isEmpty():
-            raise FileNotFoundError(f"{table.weights_path} has no checkpoint for epoch {location.number}") from None
-        joined = with_joined_logits(frame, weights, tokenizer, table.codes, table.max_length, id_col, text_col)
-        return joined, table.codes
-    return with_logits(frame, model, text_col), model.codes
+
+    def __init__(self, spark: SparkSession, location: ModelLocation):
+        try:
+            self.model = load_model(spark, location)
+            self.codes = self.model.codes
+        except TooLargeError:
+            if not (epoch := weight_table_at(spark, location)):
+                raise
+            logger.info("%s is too large to broadcast and is applied by a join", location)
+            table = epoch.run
+            self.model, self.codes, tokenizer = None, table.codes, load_tokenizer(spark, table.vocabulary_path)
+            self._joined = table.read(spark, epoch.number), tokenizer, table.codes, table.max_length
+
+    def apply(self, frame: DataFrame, id_col: str, text_col: str, count_tokens: bool = False) -> DataFrame:
+        """Add ``logits`` and, on request, the whole text's ``n_tokens``. Rows with one id must have one text."""
+        if self.model:
+            return with_logits(frame, self.model, text_col, count_tokens)
+        return with_joined_logits(frame, *self._joined, id_col, text_col, count_tokens)
+
+
+def apply_model(
+    frame: DataFrame, location: ModelLocation, id_col: str, text_col: str = "abstract_text", count_tokens: bool = False
+) -> tuple[DataFrame, Sequence[str]]:
+    """``Scorer.apply`` for a single table, and the order of the codes."""
+    scorer = Scorer(frame.sparkSession, location)
+    return scorer.apply(frame, id_col, text_col, count_tokens), scorer.codes

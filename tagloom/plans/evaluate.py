@@ -12,8 +12,17 @@ from tagloom.functions.scores import DEFAULT_THRESHOLD
 from tagloom.operators.examples import VAL, check_examples, usable_examples
 from tagloom.operators.metrics import macro_averages, outcome_counts
 from tagloom.plans.apply import apply_model
-from tagloom.runtime import report_frame
-from tagloom.sources.checkpoints import ModelLocation, WeightTable, load_epochs, save_model
+from tagloom.runtime import TooLargeError, report_frame
+from tagloom.sources.checkpoints import (
+    Epoch,
+    ModelLocation,
+    WeightTable,
+    load_epochs,
+    load_model,
+    save_model,
+    save_weight_table,
+    saved_epochs,
+)
 from tagloom.sources.splits import read_examples
 from tagloom.training.dataset import EncodedExamples
 from tagloom.training.validation import place_of_best, validate
@@ -65,13 +74,28 @@ def publish_best_checkpoint(
 ) -> DataFrame:
     """Score every epoch of ``run`` on val in one pass, and publish the best by macro F1, the earliest on ties.
 
-    The model that was at ``model_location`` before stays loadable until the new one is complete.
+    Epochs that are too large to broadcast together are scored one by one, and a weight table of that size is
+    published as a table. The model that was at ``model_location`` stays loadable until the new one is complete.
     """
-    epochs, models = zip(*load_epochs(spark, run).items())
-    val = usable_examples(read_examples(spark, val_path, [VAL], text_col, label_col), len(models[0].codes))
-    f1_scores = [scores.f1 for scores in validate(models, EncodedExamples(val, models[0]))]
-    best = place_of_best(f1_scores)
-    save_model(spark, models[best], model_location, epoch=epochs[best], val_f1=f1_scores[best])
-    logger.info("Published epoch %d with val macro F1 %.4f at %s", epochs[best], f1_scores[best], model_location)
-    rows = [(epoch, f1, epoch == epochs[best]) for epoch, f1 in zip(epochs, f1_scores)]
+    try:
+        models = load_epochs(spark, run)
+    except TooLargeError:
+        models, f1_scores = {}, {}
+        for epoch in run.epochs(spark) if isinstance(run, WeightTable) else saved_epochs(spark, run):
+            report = evaluate_checkpoint(spark, val_path, Epoch(run, epoch), [VAL], text_col, label_col).first()
+            f1_scores[epoch] = (report and report.macro_f1) or 0.0
+    else:
+        first = next(iter(models.values()))
+        val = usable_examples(read_examples(spark, val_path, [VAL], text_col, label_col), len(first.codes))
+        all_scores = validate(list(models.values()), EncodedExamples(val, first))
+        f1_scores = {epoch: scores.f1 for epoch, scores in zip(models, all_scores)}
+
+    best = list(f1_scores)[place_of_best(list(f1_scores.values()))]
+    if isinstance(run, WeightTable) and not models:
+        save_weight_table(spark, run, best, model_location, val_f1=f1_scores[best])
+    else:
+        model = models.get(best) or load_model(spark, Epoch(run, best))
+        save_model(spark, model, model_location, epoch=best, val_f1=f1_scores[best])
+    logger.info("Published epoch %d with val macro F1 %.4f at %s", best, f1_scores[best], model_location)
+    rows = [(epoch, f1, epoch == best) for epoch, f1 in f1_scores.items()]
     return report_frame(spark, rows, "epoch int, val_f1 double, is_best boolean")

@@ -28,7 +28,7 @@ from tagloom.queries.inputs import (
 )
 from tagloom.queries.splits import SOUND_VECTORS_SQL
 from tagloom.runtime import work_folder
-from tagloom.sources.checkpoints import load_dense_head, load_model
+from tagloom.sources.checkpoints import load_dense_head
 from tagloom.sources.tables import read_table, table_path
 
 _HELD_OUT_SCORES_SQL = f"""RECURSIVE {CHECKED_EXAMPLES_SQL},
@@ -142,7 +142,8 @@ GROUP BY epoch"""
 def metrics_by_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's held-out metrics on texts that fit its input and on texts that are truncated."""
     held_out = in_split(examples_to_encode(spark, data_dir), VAL, TEST)
-    return scoring.metrics_by_text_length(held_out, load_model(spark, given_checkpoint(data_dir)))
+    scored, _ = apply_model(held_out, given_checkpoint(data_dir), "example_id", count_tokens=True)
+    return scoring.metrics_by_text_length(scored, given_run(data_dir).max_length)
 
 
 METRICS_BY_TEXT_LENGTH_SQL = f"""

@@ -18,9 +18,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.labels import SUBJECT_CODES
+from tagloom.functions.labels import SUBJECT_CODES, code_array
 from tagloom.functions.scores import is_finite_vector
-from tagloom.models.base import MAX_PARAMETERS, TextModel, TrainableModel, check_model_size
+from tagloom.models.base import MAX_PARAMETERS, TrainableModel, check_model_size
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
@@ -31,14 +31,18 @@ from tagloom.models.tokenizers import (
     Tokenizer,
     WordPieceTokenizer,
 )
-from tagloom.runtime import collect_bounded, report_frame
+from tagloom.runtime import TooLargeError, collect_bounded, report_frame
 from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS
 from tagloom.sources.versions import Version, latest_version, new_version
 
 _MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel)}
+_WEIGHT_TABLE = "weight_table"
 _TOKENIZERS = {tokenizer.scheme: tokenizer for tokenizer in (WordPieceTokenizer, TermTokenizer)}
-_MATRIX_SCHEMA = "name string, row int, values array<double>"
+
+# A fetched weight takes 20 bytes, so this many come to 160 MiB.
+MAX_FETCHED_WEIGHTS = 1 << 23
+_MAX_EPOCHS = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,10 +55,16 @@ class WeightTable:
     max_length: int = DEFAULT_MAX_LENGTH
 
     def read(self, spark: SparkSession, epoch: int | None = None) -> DataFrame:
-        """The weights of all epochs, or of one."""
+        """The weights of the model's codes, for all epochs or for one."""
         weights = spark.read.schema(SCHEMAS["checkpoint_weights"]).parquet(self.weights_path)
+        weights = weights.where(F.col("code").isin(list(self.codes)))
         return weights if epoch is None else weights.where(F.col("epoch") == epoch)
 
+    def epochs(self, spark: SparkSession) -> list[int]:
+        """The epochs that have weights, ascending."""
+        found = collect_bounded(self.read(spark).select("epoch").distinct(), _MAX_EPOCHS, "the list of epochs")
+        return sorted(found["epoch"].to_pylist())
+
 
 @dataclass(frozen=True)
 class Epoch:
@@ -82,7 +92,7 @@ def saved_epochs(spark: SparkSession, save_folder: str) -> dict[int, Version]:
     return found
 
 
-def load_tokenizer(spark: SparkSession, path: str, scheme: str = WordPieceTokenizer.scheme) -> Tokenizer:
+def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """Load a vocabulary: a table of ``token_id`` and ``token``, or a ``.txt`` file with one token per line."""
     if str(path).endswith(".txt"):
         lines = F.split(F.rtrim("value", F.lit("\r\n")), r"\r?\n")
@@ -90,7 +100,7 @@ def load_tokenizer(spark: SparkSession, path: str, scheme: str = WordPieceTokeni
     else:
         vocabulary = spark.read.schema(SCHEMAS["wordpieces"]).parquet(path)
     vocabulary = vocabulary.withColumn("token_id", F.col("token_id").cast("bigint"))
-    return _TOKENIZERS[scheme](collect_bounded(vocabulary, MAX_VOCABULARY_SIZE, "the vocabulary"))
+    return WordPieceTokenizer(collect_bounded(vocabulary, MAX_VOCABULARY_SIZE, "the vocabulary"))
 
 
 def save_model(
@@ -114,16 +124,47 @@ def save_model(
             dtypes[table] = {name: matrix.dtype.name for name, matrix in matrices.items()}
     with new_version(spark, location, model=description, dtypes=dtypes, **note) as version:
         for name, table in tables.items():
-            content = pa.BufferOutputStream()
-            pq.write_table(table, content, use_dictionary=["name"])
-            files.write_bytes(spark, files.join(version.path, f"{name}.parquet"), content.getvalue().to_pybytes())
+            _write_table(spark, version, name, table)
+
+
+def save_weight_table(spark: SparkSession, table: WeightTable, epoch: int, location: str, **note: Any) -> None:
+    """``save_model`` for one epoch of a weight table of any size. The executors copy the weights."""
+    description = {"kind": _WEIGHT_TABLE, "codes": table.codes, "max_length": table.max_length, "epoch": epoch}
+    with new_version(spark, location, model=description, epoch=epoch, **note) as version:
+        table.read(spark, epoch).write.parquet(files.join(version.path, "weights"))
+        _write_table(spark, version, "vocabulary", load_tokenizer(spark, table.vocabulary_path).vocabulary)
+
+
+def _write_table(spark: SparkSession, version: Version, name: str, table: pa.Table) -> None:
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content, use_dictionary=["name"])
+    files.write_bytes(spark, files.join(version.path, f"{name}.parquet"), content.getvalue().to_pybytes())
+
 
+def _read_table(spark: SparkSession, version: Version, name: str) -> pa.Table:
+    """A table that ``_write_table`` wrote from the memory of one process, which bounds its size."""
+    return pq.read_table(pa.BufferReader(files.read_bytes(spark, files.join(version.path, f"{name}.parquet"))))
 
-def load_model(spark: SparkSession, location: ModelLocation) -> TextModel:
-    """Load a saved or published model, or raise ``FileNotFoundError`` if there is no complete one."""
+
+def weight_table_at(spark: SparkSession, location: ModelLocation) -> Epoch | None:
+    """The epoch of a weight table that ``location`` names or has published, if it is one."""
+    if isinstance(location, Epoch):
+        return location if isinstance(location.run, WeightTable) else None
+    version = isinstance(location, str) and latest_version(spark, location)
+    if not version or (saved := version.note["model"])["kind"] != _WEIGHT_TABLE:
+        return None
+    paths = (files.join(version.path, name) for name in ("weights", "vocabulary.parquet"))
+    return Epoch(WeightTable(*paths, saved["codes"], saved["max_length"]), saved["epoch"])
+
+
+def load_model(spark: SparkSession, location: ModelLocation) -> TrainableModel:
+    """Load a saved or published model.
+
+    Raises ``FileNotFoundError`` if there is no complete one, and ``TooLargeError`` before fetching too large a one.
+    """
+    if epoch := weight_table_at(spark, location):
+        return _import_epochs(spark, epoch.run, epoch.number)[epoch.number]
     if isinstance(location, Epoch):
-        if isinstance(location.run, WeightTable):
-            return _import_epochs(spark, location.run, location.number)[location.number]
         location = epoch_location(location.run, location.number)
     version = latest_version(spark, location)
     if version is None:
@@ -132,12 +173,13 @@ def load_model(spark: SparkSession, location: ModelLocation) -> TextModel:
 
 
 def load_epochs(spark: SparkSession, run: str | WeightTable) -> dict[int, TrainableModel]:
-    """Every checkpoint of a training run, by epoch."""
+    """Every checkpoint of a training run, by epoch, or ``TooLargeError`` if they are too large together."""
     if isinstance(run, WeightTable):
         return _import_epochs(spark, run)
     models: dict[int, TrainableModel] = {}
-    for epoch, version in saved_epochs(spark, run).items():
+    for epoch, version in (versions := saved_epochs(spark, run)).items():
         models[epoch] = read_model(spark, version, models[1].tokenizer if models else None)
+        check_model_size(len(versions) * models[epoch].n_parameters)
     if not models:
         raise FileNotFoundError(f"there is no complete checkpoint in {run}")
     return models
@@ -147,16 +189,14 @@ def read_model(spark: SparkSession, version: Version, tokenizer: Tokenizer | Non
     """The model in a checkpoint. Checkpoints of one run can share a ``tokenizer`` that is loaded already."""
     description = version.note["model"]
     if tokenizer is None:
-        tokenizer = load_tokenizer(spark, files.join(version.path, "vocabulary.parquet"), description["tokenizer"])
+        tokenizer = _TOKENIZERS[description["tokenizer"]](_read_table(spark, version, "vocabulary"))
     parameters = read_matrices(spark, version, "parameters")
     return _MODELS[description["kind"]](tokenizer, tuple(description["codes"]), description["max_length"], parameters)
 
 
 def read_matrices(spark: SparkSession, version: Version, table: str) -> dict[str, np.ndarray]:
     """The matrices in a checkpoint's table ``parameters`` or ``optimizer``."""
-    stored = spark.read.schema(_MATRIX_SCHEMA).parquet(files.join(version.path, f"{table}.parquet"))
-    rows = collect_bounded(stored, MAX_PARAMETERS, f"the checkpoint's {table}")
-    matrices = {}
+    rows, matrices = _read_table(spark, version, table), {}
     for name, dtype in version.note["dtypes"][table].items():
         values = rows.filter(pc.equal(rows["name"], name)).sort_by("row")["values"]
         matrices[name] = matrix_from_arrow(values, len(values[0])).astype(dtype)
@@ -164,12 +204,13 @@ def read_matrices(spark: SparkSession, version: Version, table: str) -> dict[str
 
 
 def _matrix_table(matrices: Mapping[str, np.ndarray]) -> pa.Table:
+    dtype = np.result_type(*matrices.values())
     return pa.concat_tables(
         pa.table(
             {
                 "name": pa.repeat(name, len(matrix)),
                 "row": np.arange(len(matrix), dtype=np.int32),
-                "values": matrix_to_arrow(matrix.astype(np.float64)),
+                "values": matrix_to_arrow(matrix.astype(dtype)),
             }
         )
         for name, matrix in matrices.items()
@@ -177,22 +218,21 @@ def _matrix_table(matrices: Mapping[str, np.ndarray]) -> pa.Table:
 
 
 def _import_epochs(spark: SparkSession, source: WeightTable, only: int | None = None) -> dict[int, TrainableModel]:
-    tokenizer = load_tokenizer(spark, source.vocabulary_path)
-    check_model_size(len(tokenizer) * len(source.codes))
-    rows = collect_bounded(source.read(spark, only), MAX_PARAMETERS, "the weight table")
-    if not rows.num_rows:
+    weights, tokenizer = source.read(spark, only), load_tokenizer(spark, source.vocabulary_path)
+    if not (n_weights := weights.count()):
         raise FileNotFoundError(f"{source.weights_path} has no checkpoint" + (f" for epoch {only}" if only else ""))
-    return {
-        epoch: _dense_model(rows.filter(pc.equal(rows["epoch"], epoch)), tokenizer, source)
-        for epoch in sorted(rows["epoch"].unique().to_pylist())
-    }
+    if n_weights > MAX_FETCHED_WEIGHTS:
+        raise TooLargeError(f"{n_weights:,} weights are too many to fetch")
+    epochs = [only] if only else source.epochs(spark)
+    check_model_size(len(epochs) * len(tokenizer) * len(source.codes))
+    label = (F.array_position(code_array(source.codes), F.col("code")) - 1).cast("int").alias("label")
+    rows = weights.select("epoch", label, "token_id", "weight").toArrow()
+    return {epoch: _dense_model(rows.filter(pc.equal(rows["epoch"], epoch)), tokenizer, source) for epoch in epochs}
 
 
 def _dense_model(rows: pa.Table, tokenizer: Tokenizer, source: WeightTable) -> TokenSumModel:
-    """Absent weights are 0, and those of unknown tokens or codes are left out."""
-    tokens = pc.index_in(rows["token_id"], pa.array(tokenizer.token_ids))
-    labels = pc.index_in(rows["code"], pa.array(source.codes, pa.string()))
-    known = pa.table({"token": tokens, "label": labels, "weight": rows["weight"]}).drop_null()
+    """Absent weights are 0, and those of unknown tokens are left out."""
+    known = rows.append_column("token", pc.index_in(rows["token_id"], pa.array(tokenizer.token_ids))).drop_null()
     weights = np.zeros((len(tokenizer), len(source.codes)))
     weights[known["token"].to_numpy(), known["label"].to_numpy()] = known["weight"].to_numpy()
     return TokenSumModel(tokenizer, tuple(source.codes), source.max_length, {"weights": weights})

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_WRITE_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 16 << 20
 
 
 def join(folder: str, *names: str) -> str:
@@ -120,18 +120,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, located = _locate(spark, path)
     stream = system.create(located, False)
     try:
-        for start in range(0, len(content), _WRITE_CHUNK_BYTES):
-            stream.write(content[start : start + _WRITE_CHUNK_BYTES])
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+    """The content of a file whose size is known to be bounded."""
     system, located = _locate(spark, path)
     stream = system.open(located)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
     finally:
         stream.close()
 

@@ -6,14 +6,30 @@ from pyspark.sql import functions as F
 
 from tagloom.models import base
 from tagloom.plans import evaluate, predict
+from tagloom.plans.apply import apply_model
 from tagloom.queries import scoring
 from tagloom.queries.inputs import given_checkpoint, given_run
 from tagloom.runtime import TooLargeError
+from tagloom.sources import checkpoints
 from tagloom.sources.checkpoints import load_model, save_model
 from tagloom.sources.tables import read_table, table_path
 from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows
 
 
+@pytest.fixture
+def no_weights_fetched(spark, monkeypatch):
+    """Lower the limit on weight rows, and fail the test if any of them is brought to this process."""
+    monkeypatch.setattr(checkpoints, "MAX_FETCHED_WEIGHTS", 100)
+    frame_class = type(spark.range(0))
+    fetch = frame_class.toArrow
+
+    def guarded(frame):
+        assert "weight" not in frame.columns
+        return fetch(frame)
+
+    monkeypatch.setattr(frame_class, "toArrow", guarded)
+
+
 def test_evaluation_accounts_for_every_example(spark, awkward_dir):
     splits, checkpoint = table_path(awkward_dir, "split_examples"), given_checkpoint(awkward_dir)
     [report] = evaluate.evaluate_checkpoint(spark, splits, checkpoint, ["val"], label_col="label_vector").collect()
@@ -40,13 +56,26 @@ def test_publishing_replaces_the_model_only_when_it_is_complete(spark, medium_di
         pytest.param(scoring.score_logits, scoring.SCORE_LOGITS_SQL, id="logits"),
         pytest.param(scoring.predict_texts, scoring.PREDICT_TEXTS_SQL, id="predictions"),
         pytest.param(scoring.evaluate_checkpoint, scoring.EVALUATE_CHECKPOINT_SQL, id="metrics"),
+        pytest.param(scoring.metrics_by_text_length, scoring.METRICS_BY_TEXT_LENGTH_SQL, id="lengths"),
     ],
 )
-def test_a_model_too_large_to_broadcast_gives_the_same_by_join(spark, awkward_dir, monkeypatch, query, sql):
+def test_a_model_too_large_to_fetch_gives_the_same_by_join(spark, awkward_dir, no_weights_fetched, query, sql):
+    assert_same_table(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+
+def test_a_model_too_large_to_fetch_is_published_as_a_table(spark, awkward_dir, no_weights_fetched, tmp_path):
+    splits, run = table_path(awkward_dir, "split_examples"), given_run(awkward_dir)
+    report = evaluate.publish_best_checkpoint(spark, splits, run, str(tmp_path), label_col="label_vector")
+    assert_same_table(report, run_sql(scoring.PUBLISH_BEST_CHECKPOINT_SQL, awkward_dir))
+    best = given_checkpoint(awkward_dir, report.where("is_best").first().epoch)
+    examples = read_table(spark, awkward_dir, "split_examples")
+    assert_same_table(*[apply_model(examples, location, "example_id")[0] for location in (str(tmp_path), best)])
+
+
+def test_a_sparse_table_is_not_fetched_if_its_dense_form_is_too_large(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(base, "MAX_PARAMETERS", 10)
     with pytest.raises(TooLargeError):
         load_model(spark, given_checkpoint(awkward_dir))
-    assert_same_table(query(spark, awkward_dir), run_sql(sql, awkward_dir))
 
 
 def test_a_rerun_with_a_higher_threshold_replaces_the_predictions_by_fewer_codes(spark, small_dir, tmp_path):
