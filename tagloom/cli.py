@@ -25,12 +25,13 @@ from tagloom.plans import train as training
 from tagloom.plans.evaluate import evaluate_checkpoint, publish_best_checkpoint
 from tagloom.plans.ingest import StoredCorpus, ingest_deliveries
 from tagloom.plans.outputs import write_table
-from tagloom.plans.predict import predict_texts
+from tagloom.plans.predict import embed_texts, predict_texts
 from tagloom.plans.prepare import prepare_dataset, read_labels
 from tagloom.plans.profile import profile_corpus
 from tagloom.plans.workflow import Workflow, corpus_to_predictions
 from tagloom.queries.catalog import all_queries
 from tagloom.runtime import build_session
+from tagloom.sources.checkpoints import EncoderTables, load_model, save_model
 from tagloom.sources.csv_files import read_corpus
 from tagloom.streaming.corpus import track_first_copies, track_label_distribution
 from tagloom.streaming.metrics import track_macro_metrics
@@ -78,6 +79,33 @@ def prepare(
     prepare_dataset(spark, corpus, output, val_share, tst_share, seed, output_format)
 
 
+def adopt(
+    spark: SparkSession,
+    *,
+    tokens: str,
+    layers: str,
+    vocabulary: str,
+    heads: int,
+    model: str,
+    max_length: int = DEFAULT_MAX_LENGTH,
+) -> None:
+    """Save an encoder's tables of token vectors and tensors as a --model that the other commands take."""
+    save_model(spark, load_model(spark, EncoderTables(tokens, layers, vocabulary, heads, max_length=max_length)), model)
+
+
+def embed(
+    spark: SparkSession,
+    *,
+    texts: str,
+    model: str,
+    output: str,
+    text_col: str = "abstract_text",
+    id_col: str = "example_id",
+) -> None:
+    """Store an encoder's vector for every text of a table."""
+    embed_texts(spark, texts, output, model, text_col, id_col)
+
+
 def train(
     spark: SparkSession,
     *,
@@ -85,6 +113,7 @@ def train(
     val_path: str,
     save_folder: str,
     vocabulary: str | None = None,
+    encoder: str | None = None,
     start_from: str | None = None,
     label_dictionary: str | None = None,
     text_col: str = "abstract_text",
@@ -97,9 +126,9 @@ def train(
     seed: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Train on a --vocabulary or go on from a checkpoint; with neither, use TF-IDF."""
-    if vocabulary and start_from:
-        raise ValueError("give at most one of --vocabulary and --start-from")
+    """Train on a --vocabulary, fine-tune an --encoder or go on from a checkpoint; with none of them, use TF-IDF."""
+    if sum(map(bool, (vocabulary, encoder, start_from))) > 1:
+        raise ValueError("give at most one of --vocabulary, --encoder and --start-from")
     codes = list(read_labels(spark, label_dictionary)) if label_dictionary else SUBJECT_CODES
     data = training.TrainingData(train_path, val_path, text_col, label_col, codes)
 
@@ -110,6 +139,8 @@ def train(
 
     if vocabulary:
         training.train_classifier(spark, data, vocabulary, max_length=max_length, **options(training.LINEAR_SETTINGS))
+    elif encoder:
+        training.finetune_encoder(spark, data, encoder, **options(training.ENCODER_SETTINGS))
     elif start_from:
         training.finetune_checkpoint(spark, data, start_from, **options(training.FINETUNE_SETTINGS))
     else:
@@ -229,6 +260,8 @@ COMMANDS = (
     ingest,
     merge,
     prepare,
+    adopt,
+    embed,
     train,
     evaluate,
     publish,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.models.base import TextModel, TrainableModel, check_model_size
+from tagloom.models.encoder import EncoderModel
 from tagloom.models.ragged import matrix_to_arrow
 from tagloom.models.tokenizers import UNKNOWN, Tokenizer, token_room
 from tagloom.runtime import share
@@ -124,3 +125,13 @@ def logits(text: Column | str, *models: TextModel) -> Column:
         return matrix_to_arrow(np.hstack([model.logits(tokenizer.frame(tokens, model.max_length)) for model in models]))
 
     return _map_texts(text, models, score, "array<double>")
+
+
+def embedding(text: Column | str, encoder: EncoderModel) -> Column:
+    """The encoder's pooled vector for a text."""
+
+    def embed(encoder: EncoderModel, texts: pa.Array) -> pa.Array:
+        vectors = encoder.pooled_vectors(encoder.tokenizer.inputs(texts, encoder.max_length))
+        return matrix_to_arrow(vectors.astype(np.float32))
+
+    return _map_texts(text, encoder, embed, "array<float>")

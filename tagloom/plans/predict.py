@@ -1,4 +1,4 @@
-"""Batch prediction: screening requests, labelling tables and refreshing stored answers."""
+"""Batch prediction: screening requests, labelling or embedding tables, and refreshing stored answers."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.scores import DEFAULT_THRESHOLD
+from tagloom.functions.tokens import embedding
+from tagloom.models.encoder import EncoderModel
 from tagloom.operators.requests import is_accepted, judge_requests, validate_requests
 from tagloom.operators.scoring import with_answers
 from tagloom.plans.apply import apply_model
 from tagloom.plans.outputs import write_table
 from tagloom.runtime import materialize, spread
-from tagloom.sources.checkpoints import ModelLocation
+from tagloom.sources.checkpoints import ModelLocation, load_model
 from tagloom.sources.csv_files import read_any
 from tagloom.sources.versions import KeyedTable
 
@@ -31,6 +33,23 @@ def predict_texts(
     return write_table(labelled.select(id_col, "status", "prediction"), output_folder, "predictions")
 
 
+def embed_texts(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    model: ModelLocation,
+    text_col: str = "abstract_text",
+    id_col: str = "example_id",
+) -> DataFrame:
+    """Write and return ``encoder_vectors``: the id and the encoder's ``embedding`` of every row that has a text."""
+    encoder = load_model(spark, model)
+    if not isinstance(encoder, EncoderModel):
+        raise ValueError(f"{model} holds a {encoder.kind} model, not an encoder")
+    texts = spread(read_any(spark, input_path), id_col).where(F.col(text_col).isNotNull())
+    vectors = texts.select(F.col(id_col).cast("bigint"), embedding(text_col, encoder).alias("embedding"))
+    return write_table(vectors, output_folder, "encoder_vectors")
+
+
 def screen_requests(requests: DataFrame, output_folder: str) -> DataFrame:
     """Write and return ``requests``, each once, in a folder per ``status``. Rejected ones keep their raw body."""
     judged = validate_requests(requests).withColumn("body", F.when(~is_accepted(), F.col("body")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.models.base import TrainableModel
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
+from tagloom.models.encoder import EncoderModel
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, SPECIAL_TOKENS, TermTokenizer
 from tagloom.operators.examples import TRAIN, VAL, in_split, usable_examples
@@ -39,6 +40,7 @@ from tagloom.training.validation import place_of_best, validate
 
 LINEAR_SETTINGS = TrainingSettings(learning_rate=0.16, damping=8.0, scale_by_rarity=True)
 TFIDF_SETTINGS = TrainingSettings(learning_rate=1.2, damping=3.0, scale_by_rarity=True)
+ENCODER_SETTINGS = TrainingSettings(steps_per_epoch=12, learning_rate=0.05)
 FINETUNE_SETTINGS = TrainingSettings(steps_per_epoch=1, learning_rate=0.01)
 
 
@@ -190,6 +192,26 @@ def train_tfidf_classifier(
     return _fit_new(model, train, val, settings, save_folder, resume)
 
 
+def finetune_encoder(
+    spark: SparkSession,
+    data: TrainingData,
+    pretrained: ModelLocation,
+    save_folder: str,
+    settings: TrainingSettings = ENCODER_SETTINGS,
+    resume: bool = False,
+) -> TrainingRun:
+    """Give a pretrained encoder one output per code and train those and its pooler; its blocks stay frozen.
+
+    Each epoch is validated and saved as a checkpoint of the whole encoder, which any other job can apply.
+    """
+    if resume and saved_epochs(spark, save_folder):
+        return finetune_checkpoint(spark, data, pretrained, save_folder, settings, resume)
+    encoder = _load_start(spark, pretrained, save_folder)
+    if not isinstance(encoder, EncoderModel):
+        raise ValueError(f"{pretrained} holds a {encoder.kind} model, not an encoder")
+    return _fit_new(encoder.with_head(data.codes), *data.read(spark), settings, save_folder)
+
+
 def train_dense_head(
     examples: DataFrame,
     vectors: DataFrame,

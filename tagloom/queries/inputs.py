@@ -8,13 +8,15 @@ from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.models.tokenizers import Tokenizer
 from tagloom.operators.examples import usable_examples
 from tagloom.runtime import spread
-from tagloom.sources.checkpoints import Epoch, WeightTable, load_tokenizer
+from tagloom.sources.checkpoints import EncoderTables, Epoch, WeightTable, load_tokenizer
 from tagloom.sources.tables import read_table, table_path
 
 # The given checkpoint that is served, and the earlier one that is evaluated and fine-tuned.
 SERVED_EPOCH = 5
 EARLIER_EPOCH = 2
 
+ENCODER_HEADS = 2
+
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table, ready for costly work on each row."""
@@ -42,6 +44,12 @@ def given_checkpoint(data_dir: str, epoch: int = SERVED_EPOCH) -> Epoch:
     return Epoch(given_run(data_dir), epoch)
 
 
+def given_encoder(data_dir: str, stage: str) -> EncoderTables:
+    """The encoder that comes with the tables, ``pretrained`` or ``finetuned``."""
+    paths = (table_path(data_dir, name) for name in (f"{stage}_tokens", f"{stage}_layers", "wordpieces"))
+    return EncoderTables(*paths, ENCODER_HEADS)
+
+
 WHITE_SPACE_SQL = r"\t-\r\x{85}\p{Z}"
 WORD_COUNT_SQL = rf"len(regexp_extract_all(abstract_text, '[^{WHITE_SPACE_SQL}\x1c-\x1f]+'))::INT"
 STATUS_SQL = "CASE WHEN abstract_text IS NULL THEN 'missing' WHEN abstract_text = '' THEN 'empty' ELSE 'ok' END"

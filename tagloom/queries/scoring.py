@@ -22,6 +22,7 @@ from tagloom.queries.inputs import (
     decoded_sql,
     examples_to_encode,
     given_checkpoint,
+    given_encoder,
     given_run,
     read_spread,
     scores_sql,
@@ -110,6 +111,18 @@ SELECT row_id, {STATUS_SQL} AS status, prediction
 FROM articles LEFT JOIN (FROM answers WHERE epoch = {SERVED_EPOCH} AND abstract_text <> '') USING (abstract_text)"""
 
 
+def predict_with_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every article with the given fine-tuned encoder and store the predictions."""
+    articles, encoder = table_path(data_dir, "articles"), given_encoder(data_dir, "finetuned")
+    return predict.predict_texts(spark, articles, work_folder(spark, "encoder-predictions"), encoder)
+
+
+def embed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pretrained encoder's vector for every example that has a text."""
+    examples, encoder = table_path(data_dir, "split_examples"), given_encoder(data_dir, "pretrained")
+    return predict.embed_texts(spark, examples, work_folder(spark, "embeddings"), encoder)
+
+
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro precision, recall and F1 of the epoch 2 checkpoint on the validation and test splits."""
     checkpoint, splits = given_checkpoint(data_dir, EARLIER_EPOCH), table_path(data_dir, "split_examples")

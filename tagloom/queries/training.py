@@ -19,6 +19,7 @@ from tagloom.queries.inputs import (
     decoded_sql,
     examples_to_encode,
     given_checkpoint,
+    given_encoder,
     scores_sql,
 )
 from tagloom.runtime import report_frame, work_folder
@@ -132,6 +133,13 @@ def train_heading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return headings.train_heading_classifier(read_table(spark, data_dir, "articles"), work_folder(spark, "headings"))
 
 
+def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the top layers of the given pretrained encoder for the subject codes, and report every epoch."""
+    save_folder = work_folder(spark, "encoder")
+    train.finetune_encoder(spark, _data(data_dir), given_encoder(data_dir, "pretrained"), save_folder)
+    return read_history(spark, save_folder)
+
+
 def corpus_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the articles, train, publish the best epoch, test it and label them, all in one call."""
     settings = workflow.Workflow(table_path(data_dir, "articles"), table_path(data_dir, "wordpieces"))

@@ -22,6 +22,7 @@ from tagloom.functions.labels import SUBJECT_CODES, code_array
 from tagloom.functions.scores import is_finite_vector
 from tagloom.models.base import MAX_PARAMETERS, TrainableModel, check_model_size
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
+from tagloom.models.encoder import N_HEADS, TOKEN_VECTORS, EncoderModel
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.ragged import matrix_from_arrow, matrix_to_arrow
 from tagloom.models.tokenizers import (
@@ -36,7 +37,7 @@ from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS
 from tagloom.sources.versions import Version, latest_version, new_version
 
-_MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel)}
+_MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel, EncoderModel)}
 _WEIGHT_TABLE = "weight_table"
 _TOKENIZERS = {tokenizer.scheme: tokenizer for tokenizer in (WordPieceTokenizer, TermTokenizer)}
 
@@ -74,7 +75,22 @@ class Epoch:
     number: int
 
 
-ModelLocation = str | Epoch
+@dataclass(frozen=True)
+class EncoderTables:
+    """An encoder trained elsewhere: a table of token vectors, and one of its other tensors by name.
+
+    ``codes`` name the outputs of its classifier, if it has one.
+    """
+
+    tokens_path: str
+    layers_path: str
+    vocabulary_path: str
+    n_heads: int
+    codes: Sequence[str] = SUBJECT_CODES
+    max_length: int = DEFAULT_MAX_LENGTH
+
+
+ModelLocation = str | Epoch | EncoderTables
 
 
 def epoch_location(save_folder: str, epoch: int) -> str:
@@ -162,6 +178,8 @@ def load_model(spark: SparkSession, location: ModelLocation) -> TrainableModel:
 
     Raises ``FileNotFoundError`` if there is no complete one, and ``TooLargeError`` before fetching too large a one.
     """
+    if isinstance(location, EncoderTables):
+        return _import_encoder(spark, location)
     if epoch := weight_table_at(spark, location):
         return _import_epochs(spark, epoch.run, epoch.number)[epoch.number]
     if isinstance(location, Epoch):
@@ -238,6 +256,27 @@ def _dense_model(rows: pa.Table, tokenizer: Tokenizer, source: WeightTable) -> T
     return TokenSumModel(tokenizer, tuple(source.codes), source.max_length, {"weights": weights})
 
 
+def _import_encoder(spark: SparkSession, source: EncoderTables) -> EncoderModel:
+    tokens = spark.read.schema(SCHEMAS["pretrained_tokens"]).parquet(source.tokens_path)
+    layers = spark.read.schema(SCHEMAS["pretrained_layers"]).parquet(source.layers_path)
+    sizes = tokens.select("weights").union(layers.select("weights"))
+    check_model_size(sizes.agg(F.sum(F.size("weights"))).first()[0] or 0)
+
+    tokenizer, tokens = load_tokenizer(spark, source.vocabulary_path), tokens.toArrow().sort_by("token_id")
+    if not np.array_equal(tokens["token_id"], tokenizer.token_ids):
+        raise ValueError(f"{source.tokens_path} does not have one vector for each token of {source.vocabulary_path}")
+    parameters = {
+        TOKEN_VECTORS: matrix_from_arrow(tokens["weights"], len(tokens["weights"][0])),
+        N_HEADS: np.array([[source.n_heads]], np.float32),
+    }
+    for name, shape, weights in zip(*layers.toArrow().sort_by("tensor").columns):
+        parameters[name.as_py()] = weights.values.to_numpy().reshape(-1, shape.as_py()[-1])
+    n_outputs = len(parameters.get("classifier.weight", ()))
+    if n_outputs not in (0, len(source.codes)):
+        raise ValueError(f"the classifier in {source.layers_path} has {n_outputs} outputs, not {len(source.codes)}")
+    return EncoderModel(tokenizer, tuple(source.codes) if n_outputs else (), source.max_length, parameters)
+
+
 def weights_frame(spark: SparkSession, model: TokenSumModel) -> DataFrame:
     """A linear model as rows of ``code``, ``token_id`` and ``weight``."""
     per_token = pa.table({"token_id": model.tokenizer.token_ids, "weights": matrix_to_arrow(model.weights)})

@@ -22,6 +22,9 @@ FLAG_COLUMNS = {f"{FLAG_PREFIX}{letter}": "int" for letter in "abcdefghijlmnz"}
 RECORD_COLUMNS = LEADING_COLUMNS | FLAG_COLUMNS
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_COLUMNS.items())
 
+_TOKEN_VECTORS = "token_id bigint, weights array<float>"
+_TENSORS = "tensor string, shape array<int>, weights array<float>"
+
 SCHEMAS = {
     "articles": f"row_id bigint, {RECORD_SCHEMA}",
     "corpus_files": "file_id bigint, file_name string, csv_text string",
@@ -35,6 +38,10 @@ SCHEMAS = {
     "wordpieces": "token_id bigint, token string",
     "checkpoint_weights": "epoch int, code string, token_id bigint, weight float",
     "dense_head": "code string, bias float, weights array<float>",
+    "pretrained_tokens": _TOKEN_VECTORS,
+    "pretrained_layers": _TENSORS,
+    "finetuned_tokens": _TOKEN_VECTORS,
+    "finetuned_layers": _TENSORS,
 }
 
 

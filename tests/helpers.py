@@ -34,7 +34,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+            if name in sql:
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
         return pa.table(connection.sql(sql))
 
 

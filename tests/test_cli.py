@@ -56,10 +56,15 @@ def test_every_kind_of_model_trains_from_a_plain_csv_with_other_column_names(spa
     texts = " --train-path {out}/split.csv --text-col Summary"
     train = "train" + texts + " --val-path {out}/split.csv --label-col Bits --epochs 1"
 
+    tables = "--tokens {data}/pretrained_tokens.parquet --layers {data}/pretrained_layers.parquet"
+    run("adopt " + tables + " --vocabulary {data}/wordpieces.parquet --heads 2 --model {out}/a")
+    run("embed --texts {data}/split_examples.parquet --model {out}/a --output {out}")
+    assert spark.read.parquet(str(tmp_path / "encoder_vectors")).columns == ["example_id", "embedding"]
+    run(train + " --encoder {out}/a --save-folder {out}/b --steps-per-epoch 2")
     run(train + " --save-folder {out}/c")
     run(train + " --start-from {out}/c/epoch-1 --save-folder {out}/d")
-    kinds = [load_model(spark, str(tmp_path / name / "epoch-1")).kind for name in "cd"]
-    assert kinds == ["tfidf", "tfidf"]
+    kinds = [load_model(spark, str(tmp_path / name / "epoch-1")).kind for name in "bcd"]
+    assert kinds == ["encoder", "tfidf", "tfidf"]
     before, after = (read_history(spark, str(tmp_path / name)).first().val_loss for name in "cd")
     assert after < before
 
