@@ -23,7 +23,7 @@ from tagloom.operators.examples import VAL
 from tagloom.operators.ranking import DEFAULT_SEED
 from tagloom.plans import train as training
 from tagloom.plans.evaluate import evaluate_checkpoint, publish_best_checkpoint
-from tagloom.plans.ingest import StoredCorpus, ingest_deliveries
+from tagloom.plans.ingest import StoredCorpus, ingest_deliveries, load_corpus
 from tagloom.plans.outputs import write_table
 from tagloom.plans.predict import embed_texts, predict_texts
 from tagloom.plans.prepare import prepare_dataset, read_labels
@@ -32,7 +32,6 @@ from tagloom.plans.workflow import Workflow, corpus_to_predictions
 from tagloom.queries.catalog import all_queries
 from tagloom.runtime import build_session
 from tagloom.sources.checkpoints import EncoderTables, load_model, save_model
-from tagloom.sources.csv_files import read_corpus
 from tagloom.streaming.corpus import track_first_copies, track_label_distribution
 from tagloom.streaming.metrics import track_macro_metrics
 from tagloom.streaming.requests import predict_stream, track_predicted_labels, track_request_status
@@ -44,9 +43,16 @@ def _settings(defaults: TrainingSettings, **chosen) -> TrainingSettings:
     return replace(defaults, **{name: value for name, value in chosen.items() if value is not None})
 
 
-def profile(spark: SparkSession, *, corpus: str, vocabulary: str, output: str) -> DataFrame:
+def load(spark: SparkSession, *, corpus: str, output: str, null_markers: Sequence[str] = ()) -> DataFrame:
+    """Turn a CSV corpus into a typed table and a quarantine, and count each column's missing values."""
+    return load_corpus(spark, corpus, output, null_markers)["missing_values"].orderBy("position")
+
+
+def profile(
+    spark: SparkSession, *, corpus: str, vocabulary: str, output: str, null_markers: Sequence[str] = ()
+) -> DataFrame:
     """Analyse a raw corpus: size, missing values, duplicates, labels and lengths."""
-    return profile_corpus(spark, corpus, vocabulary, output).summary
+    return profile_corpus(spark, corpus, vocabulary, output, null_markers).summary
 
 
 def ingest(spark: SparkSession, *, deliveries: str, output: str, first_file_id: int = 0) -> DataFrame:
@@ -55,14 +61,12 @@ def ingest(spark: SparkSession, *, deliveries: str, output: str, first_file_id:
     return quarantine.groupBy("reason").count()
 
 
-def merge(
-    spark: SparkSession, *, deliveries: str, store: str, start_from: str | None = None, first_file_id: int = 0
-) -> None:
-    """Merge delivered CSV files into a stored deduplicated corpus; --start-from creates it first."""
+def merge(spark: SparkSession, *, deliveries: str, store: str, start_from: str | None = None) -> None:
+    """Merge delivered CSV files into a stored deduplicated corpus; --start-from creates it from loaded articles."""
     corpus = StoredCorpus(spark, store)
     if start_from and not corpus.exists():
-        corpus.create(read_corpus(spark, start_from))
-    corpus.merge(deliveries, first_file_id)
+        corpus.create(spark.read.parquet(start_from))
+    corpus.merge(deliveries)
 
 
 def prepare(
@@ -74,9 +78,10 @@ def prepare(
     tst_share: float = 0.05,
     seed: int = DEFAULT_SEED,
     output_format: Literal["csv", "parquet"] = "csv",
+    null_markers: Sequence[str] = (),
 ) -> None:
     """Deduplicate, relabel, shuffle and split a raw corpus."""
-    prepare_dataset(spark, corpus, output, val_share, tst_share, seed, output_format)
+    prepare_dataset(spark, corpus, output, val_share, tst_share, seed, output_format, null_markers=null_markers)
 
 
 def adopt(
@@ -256,6 +261,7 @@ def report(spark: SparkSession, *, name: str, data_dir: str, output: str | None
 
 
 COMMANDS = (
+    load,
     profile,
     ingest,
     merge,
@@ -278,13 +284,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         kind, alternatives = parameter.annotation, typing.get_args(parameter.annotation)
         if kind is bool:
             how = {"action": argparse.BooleanOptionalAction}
+        elif typing.get_origin(kind) is Sequence:
+            how = {"action": "extend", "nargs": "+"}
         elif typing.get_origin(kind) is Literal:
             how = {"choices": alternatives}
         else:
             how = {"type": alternatives[0] if alternatives else kind}
         if parameter.default is parameter.empty:
             how["required"] = True
-        elif parameter.default is not None:
+        elif parameter.default not in (None, ()):
             how |= {"default": parameter.default, "help": "default: %(default)s"}
         parser.add_argument(f"--{name.replace('_', '-')}", **how)
 
@@ -312,11 +320,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     known, arguments = common.parse_known_args(argv)
     if known.config:
         arguments[1:1] = _config_options(known.config)
-    options = vars(parser.parse_args(arguments))
-    del options["config"]
+    options = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tagloom").setLevel(logging.INFO)
     result = options.pop("command")(build_session(), **options)
     if result is not None:
-        result.show(truncate=60)
+        result.show(50, truncate=60)

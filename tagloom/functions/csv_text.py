@@ -35,6 +35,28 @@ def is_unclosed(raw_field: Column) -> Column:
     return raw_field.rlike(rf'\A"{_INSIDE_QUOTES}\z')
 
 
+def shape_fault(record: Column, n_fields: int) -> Column:
+    """Why a record is not exactly ``n_fields`` complete fields; null if it is."""
+    closed = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\r\n]*)'
+    n_found = F.size(fields := raw_fields(record))
+    return (
+        F.when(record.rlike(rf"\A{closed}(?:,{closed}){{{n_fields - 1}}}+\z"), None)
+        .when(is_unclosed(F.element_at(fields, -1)), "ends inside a quote")
+        .when(n_found != n_fields, F.format_string(f"has %d fields, not {n_fields}", n_found))
+        .otherwise("has a line break outside quotes")
+    )
+
+
+def print_record(values: Column) -> Column:
+    """An array of strings as one record, with quotes only where they are needed."""
+
+    def printed(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, printed), ",", "")
+
+
 def surely_ends_record(line: Column) -> Column:
     """Whether a line ends outside quotes, no matter if it starts a record or goes on with a quoted field."""
     ends_inside_quotes = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
@@ -54,6 +76,11 @@ def to_integer(value: Column, kind: str) -> Column:
     return F.when(value.rlike(_INTEGER), value.try_cast(kind))
 
 
+def to_whole_number(value: Column, kind: str) -> Column:
+    """Like ``to_integer``, but also for 7.0, as data frame libraries write 7 in a column that has gaps."""
+    return F.regexp_extract(value, r"\A([+-]?[0-9]++)(?:\.0)?\z", 1).try_cast(kind)
+
+
 def looks_like_integer(value: Column) -> Column:
     """Whether a value has at most 18 digits, which every bigint column can hold."""
     return value.rlike(_SHORT_INTEGER)

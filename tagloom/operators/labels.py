@@ -26,6 +26,7 @@ from tagloom.functions.labels import (
     name_codes,
 )
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
+from tagloom.operators.ranking import in_sorted_order
 from tagloom.operators.rows import drop_flags, flag_columns
 from tagloom.runtime import collect_bounded, report_frame
 
@@ -68,25 +69,29 @@ def _articles_per(cells: DataFrame, key: Column) -> DataFrame:
 def label_vocabulary(cells: DataFrame) -> DataFrame:
     """Every label ``name`` with its place in name order and the number of articles that hold it."""
     names = _articles_per(cells, F.explode(F.array_distinct("names")).alias("name"))
-    return names.select("name", (F.row_number().over(Window.orderBy("name")) - 1).alias("name_idx"), "n_articles")
+    return in_sorted_order(names, "name").select("name", F.col("position").cast("int").alias("name_idx"), "n_articles")
 
 
 def label_dictionary(cells: DataFrame) -> DataFrame:
     """Every ``code`` with its place in the label vector and the greatest of the names that have it."""
+    placed = in_sorted_order(_names_of_codes(cells), "code")
+    return placed.select("code", F.col("position").cast("int").alias("label_idx"), "name")
+
+
+def _names_of_codes(cells: DataFrame) -> DataFrame:
     names = cells.select(each("names").alias("name"))
-    codes = names.groupBy(name_code("name").alias("code")).agg(F.max("name").alias("name"))
-    return codes.select("code", (F.row_number().over(Window.orderBy("code")) - 1).alias("label_idx"), "name")
+    return names.groupBy(name_code("name").alias("code")).agg(F.max("name").alias("name"))
 
 
 def collect_labels(dictionary: DataFrame) -> dict[str, str]:
-    """A label dictionary as a mapping from code to name, in vector order."""
-    table = collect_bounded(dictionary, MAX_CODES, "the label dictionary").sort_by("label_idx")
+    """A label dictionary as a mapping from code to name, in vector order, which is that of the codes."""
+    table = collect_bounded(dictionary, MAX_CODES, "the label dictionary").sort_by("code")
     return dict(zip(table["code"].to_pylist(), table["name"].to_pylist()))
 
 
 def discover_labels(articles: DataFrame, list_col: str = "meshroot") -> dict[str, str]:
     """The name of every code that some article carries, in vector order."""
-    return collect_labels(label_dictionary(label_cells(articles, list_col)))
+    return collect_labels(_names_of_codes(label_cells(articles, list_col)))
 
 
 def label_distribution(cells: DataFrame) -> DataFrame:

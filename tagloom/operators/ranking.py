@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.runtime import shuffle_partitions
+from tagloom.runtime import materialize, shuffle_partitions
 
 CELL = "cell"
 
@@ -123,3 +123,9 @@ def random_holdout(frame: DataFrame, percent: int, id_col: str = "row_id", seed:
 def in_id_order(frame: DataFrame, id_col: str = "row_id") -> DataFrame:
     """Add each row's ``position`` by ascending id, closing any gaps between the ids."""
     return with_position(with_range_cell(frame, id_col, range_edges(frame, id_col)), [], [id_col])
+
+
+def in_sorted_order(frame: DataFrame, *columns: str) -> DataFrame:
+    """Add each row's ``position`` by columns of any type. Spark's own ranges are the cells, fixed by storing them."""
+    ranges = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *columns)
+    return with_position(materialize(ranges.withColumn(CELL, F.spark_partition_id())), [], columns)

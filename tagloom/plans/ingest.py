@@ -1,29 +1,62 @@
-"""Taking in delivered CSV files, and merging them into a stored deduplicated corpus."""
+"""Taking in CSV files, and merging deliveries into a stored deduplicated corpus."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.deliveries import DELIVERY_ORDER, bad_records, ok_records, parse_records
+from tagloom.operators.profile import column_info
 from tagloom.plans.outputs import write_tables
-from tagloom.runtime import report_frame, spread, stage
+from tagloom.runtime import Scratch, report_frame, spread
 from tagloom.sources import files
-from tagloom.sources.csv_files import read_deliveries
-from tagloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
+from tagloom.sources.csv_files import read_corpus, read_delivered_files
+from tagloom.sources.files import DataFile
+from tagloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS, file_format
 from tagloom.sources.versions import complete_versions, latest_version, new_version
 
 _CORPUS_SCHEMA = f"origin string, source_id bigint, record_no int, {RECORD_SCHEMA}, {DIGEST} binary"
 _QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, raw_record string"
+_FILE_SCHEMA = "uri string, n_bytes bigint, modified_at bigint"
+_NUMBERED_FILE_SCHEMA = f"{_FILE_SCHEMA}, file_id bigint"
 
 
-def _parsed_once(spark: SparkSession, input_path: str, first_file_id: int) -> DataFrame:
-    records = parse_records(spread(read_deliveries(spark, input_path, first_file_id), "file_id"))
+def load_corpus(
+    spark: SparkSession, input_path: str, output_folder: str, null_markers: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Turn a CSV corpus into the typed table ``articles``, a ``quarantine`` and the ``missing_values`` per column.
+
+    A field that equals one of the ``null_markers`` as a whole is missing, like an empty one. ``marked_records``
+    lists the articles that lost values that way, with their number ``n_marked``.
+    """
+    with Scratch(spark, "load") as scratch:
+        corpus = read_corpus(spark, input_path, scratch, null_markers)
+        tables = {
+            "articles": corpus.articles(),
+            "quarantine": corpus.malformed(),
+            "missing_values": column_info(corpus.articles()),
+            "marked_records": corpus.articles("n_marked").select("row_id", "n_marked").where(F.col("n_marked") > 0),
+        }
+        return write_tables(tables, output_folder)
+
+
+def _delivered_files(spark: SparkSession, input_path: str) -> list[DataFile]:
+    """The files of a folder of CSV deliveries in name order; none for a table of deliveries."""
+    return sorted(files.data_files(spark, input_path)) if file_format(spark, input_path) == "csv" else []
+
+
+def _parsed(spark: SparkSession, input_path: str, file_ids: Mapping[DataFile, int], scratch: Scratch) -> DataFrame:
+    if file_ids:
+        deliveries = read_delivered_files(spark, input_path, file_ids)
+    else:
+        deliveries = spark.read.schema(SCHEMAS["corpus_files"]).parquet(input_path)
     only_if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_record"))
-    return stage(records.withColumn("raw_record", only_if_bad), "parsed-deliveries")
+    return scratch.stage(parse_records(spread(deliveries, "file_id")).withColumn("raw_record", only_if_bad))
 
 
 def ingest_deliveries(
@@ -33,8 +66,10 @@ def ingest_deliveries(
 
     ``input_path`` is a table of deliveries, or a folder of CSV files to number from ``first_file_id``.
     """
-    records = _parsed_once(spark, input_path, first_file_id)
-    tables = write_tables({"records": ok_records(records), "quarantine": bad_records(records)}, output_folder)
+    file_ids = dict(zip(_delivered_files(spark, input_path), count(first_file_id)))
+    with Scratch(spark, "ingest") as scratch:
+        records = _parsed(spark, input_path, file_ids, scratch)
+        tables = write_tables({"records": ok_records(records), "quarantine": bad_records(records)}, output_folder)
     return tables["records"], tables["quarantine"]
 
 
@@ -62,18 +97,30 @@ class StoredCorpus:
             rows = first_per_digest(with_digest(texts)).select(*origin, *RECORD_COLUMNS, DIGEST)
             rows.write.parquet(files.join(version.path, "rows"))
 
-    def merge(self, input_path: str, first_file_id: int = 0) -> None:
-        """Add the first delivered copy of every text that is not stored yet. Repeating this changes nothing."""
-        records = _parsed_once(self.spark, input_path, first_file_id)
-        firsts = first_per_digest(with_digest(ok_records(records)), DELIVERY_ORDER)
-        origin = F.lit("corpus_files").alias("origin"), F.col("file_id").alias("source_id"), "record_no"
-        unseen = firsts.join(self._read("rows", _CORPUS_SCHEMA), DIGEST, "left_anti")
-        additions = {
-            "rows": unseen.select(*origin, *RECORD_COLUMNS, DIGEST),
-            "quarantine": bad_records(records).join(self.quarantine(), [*DELIVERY_ORDER, "raw_record"], "left_anti"),
-        }
-        with new_version(self.spark, self.location, tables=list(additions), source=str(input_path)) as version:
-            write_tables(additions, version.path)
+    def merge(self, input_path: str) -> None:
+        """Add the first delivered copy of every text that is not stored yet. Repeating this changes nothing.
+
+        A table of deliveries brings its own ids. The files of a folder are numbered in name order after all earlier
+        deliveries, except that a file which was merged before keeps its id.
+        """
+        latest = latest_version(self.spark, self.location)
+        last_id = latest.note.get("last_file_id", -1) if latest else -1
+        known = self._known_ids(delivered := _delivered_files(self.spark, input_path))
+        new = dict(zip([file for file in delivered if file not in known], count(last_id + 1)))
+        with Scratch(self.spark, "merge") as scratch:
+            records = _parsed(self.spark, input_path, known | new, scratch)
+            last_id = records.agg(F.greatest(F.max("file_id"), F.lit(last_id + len(new)))).first()[0]
+            firsts = first_per_digest(with_digest(ok_records(records)), DELIVERY_ORDER)
+            origin = F.lit("corpus_files").alias("origin"), F.col("file_id").alias("source_id"), "record_no"
+            unseen = firsts.join(self._read("rows", _CORPUS_SCHEMA), DIGEST, "left_anti")
+            refused = bad_records(records).join(self.quarantine(), [*DELIVERY_ORDER, "raw_record"], "left_anti")
+            additions = {"rows": unseen.select(*origin, *RECORD_COLUMNS, DIGEST), "quarantine": refused}
+            if new:
+                numbered = [(*file, file_id) for file, file_id in new.items()]
+                additions["files"] = report_frame(self.spark, numbered, _NUMBERED_FILE_SCHEMA)
+            note = {"tables": list(additions), "source": str(input_path), "last_file_id": last_id}
+            with new_version(self.spark, self.location, **note) as version:
+                write_tables(additions, version.path)
 
     def rows(self) -> DataFrame:
         """All articles, with the ``origin``, ``source_id`` and ``record_no`` that they came from."""
@@ -83,6 +130,13 @@ class StoredCorpus:
         """All malformed records of the merged deliveries."""
         return self._read("quarantine", _QUARANTINE_SCHEMA)
 
+    def _known_ids(self, delivered: Sequence[DataFile]) -> dict[DataFile, int]:
+        if not delivered:
+            return {}
+        asked = report_frame(self.spark, delivered, _FILE_SCHEMA)
+        known = asked.join(self._read("files", _NUMBERED_FILE_SCHEMA), asked.columns).collect()
+        return {DataFile(*file): file_id for *file, file_id in known}
+
     def _read(self, table: str, schema: str) -> DataFrame:
         versions = complete_versions(self.spark, self.location)
         paths = [files.join(version.path, table) for version in versions if table in version.note["tables"]]

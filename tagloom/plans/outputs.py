@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.sources import files
 
@@ -21,11 +23,13 @@ def write_table(frame: DataFrame, output_folder: str, name: str, partition_by: S
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run side by side so that their small stages do not wait for each other."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [running.result() for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def write_tables(frames: Mapping[str, DataFrame], output_folder: str) -> dict[str, DataFrame]:
-    """``write_table`` for independent tables at once, so that their small stages do not wait for each other."""
-    with ThreadPoolExecutor(len(frames)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(frame.sparkSession)(write_table), frame, output_folder, name)
-            for name, frame in frames.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+    """``write_table`` for independent tables ``at_once``."""
+    writes = [partial(write_table, frame, output_folder, name) for name, frame in frames.items()]
+    return dict(zip(frames, at_once(next(iter(frames.values())).sparkSession, *writes)))

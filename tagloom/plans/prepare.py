@@ -7,21 +7,22 @@ cross the network once, when they are joined to those decisions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.functions.labels import is_label_list
-from tagloom.operators.dedup import keep_first
+from tagloom.operators.dedup import DIGEST, first_per_digest, keep_first, require_unique
 from tagloom.operators.labels import collect_labels, discover_labels, indicator_names, relabel, with_code_sets
 from tagloom.operators.ranking import DEFAULT_SEED, seeded_shuffle
 from tagloom.operators.rows import drop_flags
 from tagloom.operators.stratify import stratified_split, train_val_test_shares
-from tagloom.plans.outputs import write_table
-from tagloom.runtime import materialize, report_frame, spread
+from tagloom.plans.outputs import at_once, write_table
+from tagloom.runtime import Scratch, materialize, report_frame, spread
 from tagloom.sources import files
-from tagloom.sources.csv_files import read_corpus
+from tagloom.sources.csv_files import RawCorpus, read_corpus
 from tagloom.sources.splits import write_splits
 
 logger = logging.getLogger(__name__)
@@ -47,40 +48,54 @@ def prepare_dataset(
     seed: int = DEFAULT_SEED,
     output_format: str = "csv",
     require_text: bool = False,
+    null_markers: Sequence[str] = (),
 ) -> PreparedDataset:
     """Prepare the CSV or Parquet corpus at ``input_path``. A rerun replaces the earlier output.
 
-    ``output_folder`` must exist. It receives ``splits``, the ``label_dictionary`` and a ``quarantine``
-    of the articles whose label list is malformed. Each file of a split is in shuffled order, and the
-    column ``position`` gives the order across its files. ``require_text`` leaves out the null text.
+    ``output_folder`` must exist. It receives ``splits``, the ``label_dictionary`` and a ``quarantine`` of malformed
+    CSV records and of articles with a malformed label list, each with its ``reason``. Each file of a split is in
+    shuffled order, and the column ``position`` gives the order across its files. ``require_text`` leaves out the
+    null text, and CSV fields that equal one of the ``null_markers`` are read as missing.
     """
     if not files.is_folder(spark, output_folder):
         raise FileNotFoundError(f"the output folder {output_folder} does not exist")
     shares = train_val_test_shares(val_share, tst_share)
 
-    articles = drop_flags(read_corpus(spark, input_path))
-    if require_text:
-        articles = articles.dropna(subset="abstract_text")
-    kept = materialize(keep_first(articles, verify=True).select("row_id", "meshroot"))
-
-    is_bad = ~is_label_list("meshroot")
-    write_table(articles.where(is_bad).join(kept.where(is_bad), "row_id", "left_semi"), output_folder, QUARANTINE)
-
-    placed = spread(articles, "row_id").join(place_articles(kept, shares, seed), "row_id")
-    labels = discover_labels(kept)
-    columns = indicator_names(list(labels), [*placed.columns, "labels"])
-    entries = zip(labels, range(len(labels)), labels.values(), columns)
-    dictionary = report_frame(spark, entries, "code string, label_idx int, name string, column_name string")
-    write_table(dictionary.coalesce(1), output_folder, LABEL_DICTIONARY)
-
-    prepared = relabel(placed, list(labels))
-    trailing = ["row_id", "position", "split_name"]
-    ordered = prepared.select(*prepared.drop(*trailing).columns, *trailing)
-    path = write_splits(ordered.sortWithinPartitions("split_name", "position"), output_folder, output_format)
+    with Scratch(spark, "prepare") as scratch:
+        corpus = read_corpus(spark, input_path, scratch, null_markers)
+        articles = drop_flags(corpus.articles(DIGEST))
+        if require_text:
+            articles = articles.dropna(subset="abstract_text")
+        kept = materialize(require_unique(first_per_digest(articles)).select("row_id", "meshroot"))
+        places, labels, _ = at_once(
+            spark,
+            lambda: place_articles(kept, shares, seed),
+            lambda: discover_labels(kept),
+            lambda: write_table(_refused(corpus, kept), output_folder, QUARANTINE),
+        )
+        placed = spread(articles.drop(DIGEST), "row_id").join(places, "row_id")
+        columns = indicator_names(list(labels), [*placed.columns, "labels"])
+        entries = zip(labels, range(len(labels)), labels.values(), columns)
+        dictionary = report_frame(spark, entries, "code string, label_idx int, name string, column_name string")
+
+        prepared, trailing = relabel(placed, list(labels)), ["row_id", "position", "split_name"]
+        ordered = prepared.select(*prepared.drop(*trailing).columns, *trailing)
+        path, _ = at_once(
+            spark,
+            lambda: write_splits(ordered.sortWithinPartitions("split_name", "position"), output_folder, output_format),
+            lambda: write_table(dictionary.coalesce(1), output_folder, LABEL_DICTIONARY),
+        )
     logger.info("Wrote splits with %d labels to %s", len(labels), path)
     return PreparedDataset(path, labels)
 
 
+def _refused(corpus: RawCorpus, kept: DataFrame) -> DataFrame:
+    is_bad = ~is_label_list("meshroot")
+    bad_lists = drop_flags(corpus.articles()).where(is_bad).join(kept.where(is_bad), "row_id", "left_semi")
+    explained = bad_lists.withColumn("reason", F.lit("meshroot is not a plain list"))
+    return explained.unionByName(corpus.malformed(), allowMissingColumns=True)
+
+
 def place_articles(kept: DataFrame, shares: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
     """The ``split_name`` and shuffled ``position`` of every deduplicated article with a plain label list."""
     sides = materialize(stratified_split(with_code_sets(kept), shares, seed=seed))

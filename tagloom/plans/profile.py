@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.labels import is_label_list
 from tagloom.functions.text import text_digest
 from tagloom.models.tokenizers import Tokenizer
 from tagloom.operators import labels, lengths
-from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
+from tagloom.operators.dedup import DIGEST, first_per_digest
 from tagloom.operators.profile import column_info
-from tagloom.plans.outputs import write_table, write_tables
-from tagloom.runtime import materialize, spread, stage
+from tagloom.plans.outputs import at_once, write_table, write_tables
+from tagloom.runtime import Scratch, materialize, report_frame, spread
 from tagloom.sources.checkpoints import load_tokenizer
 from tagloom.sources.csv_files import read_corpus
 
 _LENGTHS = ("n_chars", "n_words", "n_tokens")
+_SUMMARY_SCHEMA = (
+    "n_rows bigint, n_columns int, n_null_cells bigint, n_titles bigint, n_texts bigint, n_kept bigint, "
+    "n_surplus bigint, n_bad_lists bigint, n_label_names bigint, n_labelsets bigint, n_singleton_labelsets bigint, "
+    "mean_words double, p95_tokens double"
+)
 
 
 @dataclass(frozen=True)
@@ -30,58 +36,83 @@ class CorpusProfile:
     label_counts: DataFrame
     labelset_frequencies: DataFrame
     length_histograms: DataFrame
+    malformed_records: DataFrame
 
 
-def profile_corpus(spark: SparkSession, corpus_path: str, vocabulary_path: str, output_folder: str) -> CorpusProfile:
-    """Profile a CSV or Parquet corpus: size, missing values, duplicates, labels, label sets and lengths."""
-    articles = read_corpus(spark, corpus_path)
-    facts = stage(_row_facts(spread(articles, "row_id"), load_tokenizer(spark, vocabulary_path)), "corpus-facts")
-    kept = materialize(first_per_digest(facts).select("row_id", "meshroot", *_LENGTHS))
-    cells = materialize(labels.label_cells(kept))
+def profile_corpus(
+    spark: SparkSession, corpus_path: str, vocabulary_path: str, output_folder: str, null_markers: Sequence[str] = ()
+) -> CorpusProfile:
+    """Profile a CSV or Parquet corpus: size, missing values, duplicates, labels, label sets and lengths.
 
-    types = F.get(F.lit([kind for _, kind in articles.dtypes]), "position")
-    details = {
-        "columns": column_info(facts.select("present.*")).withColumn("data_type", types),
-        "label_counts": labels.label_distribution(cells),
-        "labelset_frequencies": labels.labelset_frequencies(cells),
-        "length_histograms": lengths.length_histograms(kept),
-    }
-    tables = write_tables(details, output_folder)
-    summary = _summary(facts, kept, cells, tables["columns"])
-    return CorpusProfile(write_table(summary, output_folder, "summary"), **tables)
+    Malformed CSV records take no part in the figures; they are listed in ``malformed_records``.
+    """
+    with Scratch(spark, "profile") as scratch:
+        corpus = read_corpus(spark, corpus_path, scratch, null_markers)
+        types = [kind for _, kind in corpus.articles().dtypes]
+        articles = spread(corpus.articles(DIGEST), "row_id")
+        facts = scratch.stage(_row_facts(articles, load_tokenizer(spark, vocabulary_path)))
+        kept = materialize(first_per_digest(facts).select("row_id", "meshroot", *_LENGTHS))
+        cells = materialize(labels.label_cells(kept))
+        details = {
+            "columns": column_info(facts.select("present.*")).withColumn("data_type", F.get(F.lit(types), "position")),
+            "label_counts": labels.label_distribution(cells),
+            "labelset_frequencies": labels.labelset_frequencies(cells),
+            "length_histograms": lengths.length_histograms(kept),
+            "malformed_records": corpus.malformed(),
+        }
+        tables, rows, texts, label_figures = at_once(
+            spark,
+            lambda: write_tables(details, output_folder),
+            lambda: _row_figures(facts),
+            lambda: _text_figures(kept),
+            lambda: _label_figures(cells),
+        )
+    summary = (
+        *(rows.n_rows, len(types), rows.n_null_cells or 0, rows.n_titles),
+        *(texts.n_texts, texts.n_kept, rows.n_rows - texts.n_kept, texts.n_bad_lists),
+        *(*label_figures, texts.mean_words, texts.p95_tokens),
+    )
+    stored = write_table(report_frame(spark, [summary], _SUMMARY_SCHEMA), output_folder, "summary")
+    return CorpusProfile(stored, **tables)
 
 
 def _row_facts(articles: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """All that the profile needs to know about each row, in a fraction of its size."""
+    names = articles.drop(DIGEST).columns
     # A column's presence flag is null where the column is, so it gives the same counts.
-    present = F.struct(*[F.when(F.isnotnull(name), True).alias(name) for name in articles.columns]).alias("present")
+    present = F.struct(*[F.when(F.isnotnull(name), True).alias(name) for name in names]).alias("present")
+    n_nulls = sum(F.isnull(name).cast("int") for name in names).alias("n_nulls")
     title = F.when(F.isnotnull("title"), text_digest("title")).alias("title_digest")
-    measured = lengths.with_token_counts(lengths.with_text_lengths(with_digest(articles)), tokenizer)
-    return measured.select("row_id", DIGEST, title, present, "meshroot", *_LENGTHS)
+    measured = lengths.with_token_counts(lengths.with_text_lengths(articles), tokenizer)
+    return measured.select("row_id", DIGEST, title, present, n_nulls, "meshroot", *_LENGTHS)
+
+
+def _row_figures(facts: DataFrame) -> Row:
+    return facts.agg(
+        F.count("*").alias("n_rows"),
+        F.sum("n_nulls").alias("n_null_cells"),
+        F.count_distinct("title_digest").alias("n_titles"),
+    ).first()
 
 
-def _summary(facts: DataFrame, kept: DataFrame, cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row of headline figures. Those from other tables than ``kept`` are scalar subqueries."""
-    count = F.count("*")
-    n_rows = facts.agg(count).scalar()
-    labelsets = cells.groupBy("codes").agg(F.sum("n_articles").alias("n_articles"))
+def _text_figures(kept: DataFrame) -> Row:
+    """``percentile`` holds one count per distinct length, and those stay few."""
     return kept.agg(
-        count.alias("n_kept"),
+        F.count("*").alias("n_kept"),
         F.count("n_chars").alias("n_texts"),
         F.count_if(~is_label_list("meshroot")).alias("n_bad_lists"),
         F.avg("n_words").alias("mean_words"),
-    ).select(
-        n_rows.alias("n_rows"),
-        columns.agg(count.cast("int")).scalar().alias("n_columns"),
-        columns.agg(F.sum("n_null")).scalar().alias("n_null_cells"),
-        facts.agg(F.count_distinct("title_digest")).scalar().alias("n_titles"),
-        "n_texts",
-        "n_kept",
-        (n_rows - F.col("n_kept")).alias("n_surplus"),
-        "n_bad_lists",
-        labels.label_vocabulary(cells).agg(count).scalar().alias("n_label_names"),
-        labelsets.agg(count).scalar().alias("n_labelsets"),
-        labelsets.agg(F.count_if(F.col("n_articles") == 1)).scalar().alias("n_singleton_labelsets"),
-        "mean_words",
-        lengths.length_percentiles(kept, percents=[95]).select("n_tokens").scalar().alias("p95_tokens"),
+        F.percentile("n_tokens", 0.95).alias("p95_tokens"),
+    ).first()
+
+
+def _label_figures(cells: DataFrame) -> Row:
+    """The numbers of label names, of label sets, and of label sets that a single article has."""
+    items = F.array_prepend("names", F.to_json("codes"))
+    counted = (
+        cells.select("n_articles", F.posexplode(items).alias("place", "item"))
+        .groupBy((F.col("place") == 0).alias("is_set"), "item")
+        .agg(F.sum("n_articles").alias("n"))
     )
+    is_set = F.col("is_set")
+    return counted.agg(F.count_if(~is_set), F.count_if(is_set), F.count_if(is_set & (F.col("n") == 1))).first()

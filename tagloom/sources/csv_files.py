@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tagloom.runtime import broadcast_if_small, materialize, report_frame, stage
-from tagloom.sources.csv_pieces import cut_into_pieces, has_huge_file
-from tagloom.sources.tables import RECORD_COLUMNS, SCHEMAS, file_format
+from tagloom.functions import csv_text
+from tagloom.operators.dedup import DIGEST, with_digest
+from tagloom.runtime import Scratch, TooLargeError, broadcast_if_small, materialize, report_frame
+from tagloom.sources.csv_pieces import HUGE_FILE_BYTES, cut_into_pieces, has_huge_file
+from tagloom.sources.files import DataFile
+from tagloom.sources.tables import RECORD_COLUMNS, file_format
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_SURPLUS, _RAW, _FAULT = "_csv_surplus", "_csv_raw", "_csv_fault"
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with all columns as strings. Empty fields are null; words such as NA stay text.
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as strings, with each record's raw text and what is wrong with its shape, if anything.
 
-    Lines are cut at LF alone, because Spark's detection of CRLF also rewrites line breaks inside texts.
-    What CRLF leaves behind, a final CR in the last column and blank lines, is removed here.
+    Spark hands out the raw text only of records that it finds corrupt, so the declared schema has one field too
+    many, which it mentions in a warning. Lines are cut at LF alone, because Spark's detection of CRLF also rewrites
+    line breaks inside texts. The raw text tells whether a final CR was quoted or belongs to the line end.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=True).csv(str(path))
-    place = next((place for place, name in enumerate(rows.columns) if name.endswith("\r")), len(rows.columns) - 1)
-    name, last = rows.columns[place], rows[place]
-    is_blank_line = rows[0].eqNullSafe("\r") & F.coalesce(*[rows[other] for other in range(1, place)], last).isNull()
-    return (
-        rows.where(~is_blank_line)
-        .withColumn(name, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
-        .withColumnRenamed(name, name.removesuffix("\r"))
-    )
+    names = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(str(path)).columns
+    names = [name.removesuffix("\r") for name in names]
+    schema = StructType([StructField(name, StringType()) for name in (*names, _SURPLUS, _RAW)])
+    rows = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord=_RAW).csv(str(path), schema)
+
+    fields = [rows[place] for place in range(len(names) + 1)]
+    raw = F.coalesce(F.trim(_RAW, F.lit("\r\n")), csv_text.print_record(F.array(*fields)))
+    unquoted = F.nullif(F.rtrim(fields[-2], F.lit("\r")), F.lit(""))
+    last = F.when(F.col(_RAW).endswith('"'), fields[-2]).otherwise(unquoted)
+    fault = csv_text.shape_fault(F.col(_RAW), len(names))
+    is_blank_line = fields[0].eqNullSafe("\r") & (F.trim(_RAW, F.lit("\r\n")).eqNullSafe(""))
+    return rows.where(~is_blank_line).withColumn(_RAW, raw).withColumns({names[-1]: last, _FAULT: fault})
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with all columns as strings. Empty fields are null; a malformed record fails the job that meets it."""
+    complaint = F.format_string("a record of %s %s: %.200s", F.lit(str(path)), _FAULT, _RAW)
+    records = _read_records(spark, path).where(F.assert_true(F.isnull(_FAULT), complaint).isNull())
+    return records.drop(_SURPLUS, _RAW, _FAULT)
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -41,52 +60,88 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
 
 
-def _typed(field: Column, kind: str) -> Column:
-    if kind == "string":
-        return field
-    # Data frame libraries write 7 as 7.0 in a column that has gaps.
-    return F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field).try_cast(kind)
+@dataclass(frozen=True)
+class RawCorpus:
+    """Every record of a corpus with its text's digest; a malformed one has a ``reason`` and its ``raw_record``.
+
+    ``n_marked`` counts a record's fields that became null because they held a marker for missing values.
+    """
+
+    records: DataFrame
+
+    def articles(self, *also: str) -> DataFrame:
+        """The well-formed records with their own columns, and ``also`` the named ones of the above."""
+        added = {DIGEST, "reason", "raw_record", "n_marked"}
+        return self.records.where(F.col("reason").isNull()).drop(*added.difference(also))
+
+    def malformed(self) -> DataFrame:
+        """The other records as they were written, with the reason."""
+        return self.records.where(F.col("reason").isNotNull()).select("row_id", "reason", "raw_record")
 
 
-def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse raw records once into a Parquet table with the declared schema, and return that.
+def read_corpus(spark: SparkSession, path: str, scratch: Scratch, null_markers: Sequence[str] = ()) -> RawCorpus:
+    """Read a raw corpus from Parquet, or parse it once from CSV into ``scratch``.
 
-    Columns are taken by position, whatever their names, and a value that does not fit its type becomes
-    null. Unless the files start with a column ``row_id``, records are numbered from 0 in file order.
+    CSV columns are taken by position, whatever their names. A field is null if it is empty or equals one of the
+    ``null_markers``. Unless the files start with a column ``row_id``, records are numbered from 0 in file order.
     """
-    rows = read_csv(spark, cut_into_pieces(spark, path) if has_huge_file(spark, path) else path)
-    has_ids = rows.columns[0] == "row_id"
-    if len(rows.columns) != has_ids + len(RECORD_COLUMNS):
-        raise ValueError(f"{path} has the columns {rows.columns}; expected those of {list(RECORD_COLUMNS)}")
-    declared = enumerate(RECORD_COLUMNS.items(), int(has_ids))
-    typed = [_typed(rows[place], kind).alias(name) for place, (name, kind) in declared]
-    if has_ids:
-        return stage(rows.select(F.col("row_id").cast("bigint"), *typed), "parsed-corpus")
+    if file_format(spark, path) != "csv":
+        sound = dict.fromkeys(["reason", "raw_record"], F.lit(None).cast("string")) | {"n_marked": F.lit(0)}
+        return RawCorpus(with_digest(spark.read.parquet(path)).withColumns(sound))
+
+    rows = _read_records(spark, cut_into_pieces(spark, path, scratch) if has_huge_file(spark, path) else path)
+    names = rows.columns[: rows.columns.index(_SURPLUS)]
+    declared = {"row_id": "bigint"} | RECORD_COLUMNS if names[0] == "row_id" else RECORD_COLUMNS
+    if len(names) != len(declared):
+        raise ValueError(f"{path} has the columns {names}; expected those of {list(RECORD_COLUMNS)}")
+    if "row_id" in declared:
+        return RawCorpus(scratch.stage(_typed_records(rows, declared, null_markers)))
 
     # A task may read several files, so its counter is taken relative to the first row of each file.
-    counted = rows.select(*typed, "_metadata.file_path", F.monotonically_increasing_id().alias("counter"))
-    parsed = stage(counted, "parsed-corpus")
+    place = F.input_file_name().alias("file_path"), F.monotonically_increasing_id().alias("counter")
+    parsed = scratch.stage(_typed_records(rows, declared, null_markers, place))
     shift = F.sum("n").over(Window.orderBy("file_path")) - F.col("n") - F.col("start")
     sizes = parsed.groupBy("file_path").agg(F.count("*").alias("n"), F.min("counter").alias("start"))
     shifts = broadcast_if_small(materialize(sizes.select("file_path", shift.alias("shift"))))
-    return parsed.join(shifts, "file_path").select(F.expr("counter + shift AS row_id"), *RECORD_COLUMNS)
-
-
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw corpus from Parquet or CSV."""
-    return read_corpus_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(path)
-
-
-def read_deliveries(spark: SparkSession, path: str, first_file_id: int = 0) -> DataFrame:
-    """One row per delivered file, from a table of them or from a folder of CSV files in name order."""
-    if file_format(spark, path) != "csv":
-        return spark.read.schema(SCHEMAS["corpus_files"]).parquet(path)
-    scan = spark.read.text(path, wholetext=True)
-    listing = report_frame(spark, enumerate(sorted(scan.inputFiles()), first_file_id), "file_id bigint, uri string")
+    numbered = parsed.join(shifts, "file_path").selectExpr("counter + shift AS row_id", "*")
+    return RawCorpus(numbered.drop("file_path", "counter", "shift"))
+
+
+def _typed_records(
+    rows: DataFrame, declared: dict[str, str], null_markers: Sequence[str], keep: Sequence[Column] = ()
+) -> DataFrame:
+    fields, n_marked = {name: rows[place] for place, name in enumerate(declared)}, F.lit(0)
+    if null_markers:
+        n_marked = sum(F.when(fields[name].isin(*null_markers), 1).otherwise(0) for name in RECORD_COLUMNS)
+        fields = {name: F.when(~field.isin(*null_markers), field) for name, field in fields.items()}
+    numeric = {name: kind for name, kind in declared.items() if kind != "string"}
+    typed = rows.select(
+        *[field.alias(name) for name, field in fields.items()],
+        F.array(*[fields[name] for name in numeric]).alias("written"),
+        n_marked.alias("n_marked"),
+        _RAW,
+        _FAULT,
+        *keep,
+    ).withColumns({name: csv_text.to_whole_number(F.col(name), kind) for name, kind in numeric.items()})
+    is_expected = (F.col("written")[place].isNotNull() | (name == "row_id") for place, name in enumerate(numeric))
+    misfits = [
+        F.when(expected & F.isnull(name), f"{name} is not of type {kind}")
+        for expected, (name, kind) in zip(is_expected, numeric.items())
+    ]
+    judged = with_digest(typed.withColumn("reason", F.coalesce(_FAULT, *misfits)))
+    return judged.withColumn("raw_record", F.when(F.isnotnull("reason"), F.col(_RAW))).drop("written", _RAW, _FAULT)
+
+
+def read_delivered_files(spark: SparkSession, folder: str, file_ids: Mapping[DataFile, int]) -> DataFrame:
+    """One row for each of the given files of a folder, with its ``file_id``, its name and its whole text."""
+    if any(file.n_bytes > HUGE_FILE_BYTES for file in file_ids):
+        raise TooLargeError(f"a delivery may have {HUGE_FILE_BYTES:,} bytes; load a larger file as a corpus")
+    listing = report_frame(spark, [(number, file.uri) for file, number in file_ids.items()], "file_id bigint, uri string")
     # Scans and listings differ in the number of slashes after the scheme.
     scanned, listed = (F.regexp_replace(uri, ":/+", ":/") for uri in ("file_path", "uri"))
     return (
-        scan.select("value", "_metadata.file_path")
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        .select("value", "_metadata.file_path")
         .join(broadcast_if_small(listing), scanned == listed)
         .select("file_id", F.substring_index("uri", "/", -1).alias("file_name"), F.col("value").alias("csv_text"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.csv_text import surely_ends_record
-from tagloom.runtime import broadcast_if_small, materialize, stage, work_folder
+from tagloom.runtime import Scratch, broadcast_if_small, materialize
 from tagloom.sources import files
 
 HUGE_FILE_BYTES = 256 << 20
@@ -26,7 +26,7 @@ def has_huge_file(spark: SparkSession, path: str) -> bool:
     return bool(largest) and largest > max(HUGE_FILE_BYTES, _EXTRA_WORK * total / spark.sparkContext.defaultParallelism)
 
 
-def cut_into_pieces(spark: SparkSession, path: str) -> str:
+def cut_into_pieces(spark: SparkSession, path: str, scratch: Scratch) -> str:
     """Write the CSV files at ``path`` as pieces with a header each; return a pattern whose name order is file order."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -35,7 +35,7 @@ def cut_into_pieces(spark: SparkSession, path: str) -> str:
         "value",
     )
     # Stored once, the line numbers stay the same for both uses below, even if tasks are repeated.
-    lines = stage(lines, "csv-lines")
+    lines = scratch.stage(lines)
 
     first_end = F.min(F.when(surely_ends_record(F.col("value")), F.col("line_no")))
     so_far = Window.orderBy("file", "block")
@@ -53,7 +53,7 @@ def cut_into_pieces(spark: SparkSession, path: str) -> str:
     header = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()["value"]
     headers = blocks.dropna().select("last_piece", F.lit(-1), F.lit(-1), F.lit(header))
 
-    folder = files.join(work_folder(spark, "csv-pieces"), "pieces")
+    folder = scratch.new_path()
     ordered = body.union(headers).withColumn("piece", F.format_string("%012d", "piece")).repartition("piece")
     ordered = ordered.sortWithinPartitions("piece", "block", "line_no").select("piece", "value")
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder, lineSep="\n")

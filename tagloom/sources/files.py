@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -102,17 +104,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """Some file at or below ``path`` that is not a marker or a checksum; None if there is none."""
+class DataFile(NamedTuple):
+    """What tells one file from another, and from its own earlier content."""
+
+    uri: str
+    n_bytes: int
+    modified_at: int
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The files at or below ``path`` that are not markers or checksums."""
     system, located = _locate(spark, path)
     if not system.exists(located):
         raise FileNotFoundError(f"{path} does not exist")
     for status in system.listStatus(located):
-        child = status.getPath().toString()
-        if not posixpath.basename(child).startswith(("_", ".")):
-            if found := child if status.isFile() else first_data_file(spark, child):
-                return found
-    return None
+        if (child := status.getPath()).getName().startswith(("_", ".")):
+            continue
+        if status.isFile():
+            yield DataFile(child.toUri().toString(), status.getLen(), status.getModificationTime())
+        else:
+            yield from data_files(spark, child.toString())
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The URI of one of the ``data_files``; None if there is none."""
+    return next((file.uri for file in data_files(spark, path)), None)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -7,13 +7,13 @@ from collections import defaultdict
 import pytest
 
 from tagloom.operators.stratify import train_val_test_shares
-from tagloom.plans.ingest import StoredCorpus, ingest_deliveries
+from tagloom.plans.ingest import StoredCorpus, ingest_deliveries, load_corpus
 from tagloom.plans.prepare import prepare_dataset, read_labels
 from tagloom.plans.profile import profile_corpus
 from tagloom.queries import corpus, deliveries, labels, texts
 from tagloom.sources.csv_files import csv_writer
 from tagloom.sources.tables import LEADING_COLUMNS, RECORD_COLUMNS, read_table, table_path
-from tests.awkward import BAD_LISTS
+from tests.awkward import BAD_LISTS, csv_file
 from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows, split_gap, write_rows
 
 
@@ -54,6 +54,54 @@ def test_preparation_from_csv_agrees_with_a_plain_loop(spark, awkward_dir, tmp_p
     assert sorted_rows(quarantined) == sorted((row["row_id"],) for row in kept if row["row_id"] not in good)
 
 
+def test_every_malformed_record_is_quarantined_as_it_was_written(spark, tmp_path):
+    # These records are made up and damaged on purpose.
+    flags = ",0" * 14
+    malformed = {
+        f"t,a,,12x,j,[]{flags}": "accession is not of type bigint",
+        f"t,b,,1,j,[]{flags}.5": "flag_z is not of type int",
+        f't,"c,\nc",,1,j,[]{flags},surplus': "has 21 fields, not 20",
+        f"t,d,,1,j,[]{flags},,": "has 22 fields, not 20",
+        "t,e,,1,j,[],0": "has 7 fields, not 20",
+        f't,f,,1,j,[]{flags[:-1]}"0': "ends inside a quote",
+    }
+    sound = csv_file([{"abstract_text": "good", "meshroot": "['x [A]']"}, {"abstract_text": "other", "meshroot": "?"}])
+    (tmp_path / "corpus.csv").write_text(sound + "\n".join(malformed))
+    prepare_dataset(spark, str(tmp_path / "corpus.csv"), str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("row_id", "raw_record", "reason")
+    expected = enumerate([(None, "meshroot is not a plain list"), *malformed.items()], 1)
+    assert sorted_rows(quarantine) == [(row_id, *rest) for row_id, rest in expected]
+    assert list(read_split_files(tmp_path)) == [0]
+
+
+def test_only_whole_fields_that_equal_a_marker_are_missing(spark, tmp_path):
+    records = [{"title": "NA", "accession": "n/a", "journal": "Na"}, {"title": "NA ", "accession": 3, "journal": " "}]
+    (tmp_path / "corpus.csv").write_text(csv_file(records, quoting=csv.QUOTE_ALL))
+    loaded = load_corpus(spark, str(tmp_path / "corpus.csv"), str(tmp_path), ["NA", "n/a"])
+    assert loaded["articles"].dtypes == [("row_id", "bigint"), *RECORD_COLUMNS.items()]
+    articles = loaded["articles"].select("row_id", "title", "accession", "journal")
+    assert sorted_rows(articles) == [(0, None, None, "Na"), (1, "NA ", 3, " ")]
+    assert sorted_rows(loaded["marked_records"]) == [(0, 2)] and loaded["quarantine"].isEmpty()
+    n_null = dict(sorted_rows(loaded["missing_values"].select("column_name", "n_null")))
+    assert (n_null["title"], n_null["journal"], n_null["meshroot"]) == (1, 0, 2)
+
+
+def test_merging_two_folders_in_turn_equals_merging_one(spark, tmp_path):
+    contents = {"1 a.csv": ["one", "two"], "2.csv": [], "3.csv": ["three", "one"], "4.csv": ["four"]}
+    for name, own in contents.items():
+        for folder in ("all", "early" if name < "3" else "late"):
+            (tmp_path / folder).mkdir(exist_ok=True)
+            (tmp_path / folder / name).write_text(csv_file([{"abstract_text": one} for one in own]) + "bad" * len(own))
+    at_once, in_turn = (StoredCorpus(spark, str(tmp_path / name)) for name in ("at-once", "in-turn"))
+    at_once.merge(str(tmp_path / "all"))
+    for folder in ("early", "late", "early"):
+        in_turn.merge(str(tmp_path / folder))
+    expected = [(0, 1, "one"), (0, 2, "two"), (2, 1, "three"), (3, 1, "four")]
+    for stored in (at_once, in_turn):
+        assert sorted_rows(stored.rows().select("source_id", "record_no", "abstract_text")) == expected
+        assert sorted_rows(stored.quarantine().select("file_id", "record_no")) == [(0, 3), (2, 3), (3, 2)]
+
+
 def test_preparation_checks_its_arguments_before_reading(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="output folder"):
         prepare_dataset(spark, "no-such-corpus", str(tmp_path / "absent"))

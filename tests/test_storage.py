@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tagloom.queries.inputs import given_checkpoint
-from tagloom.runtime import TooLargeError, collect_bounded, report_frame, work_folder
-from tagloom.sources import csv_files
+from tagloom.runtime import Scratch, TooLargeError, collect_bounded, report_frame, work_folder
+from tagloom.sources import csv_files, files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
 from tagloom.sources.csv_pieces import cut_into_pieces
 from tagloom.sources.splits import read_examples, splits_path, write_splits
@@ -19,6 +19,27 @@ from tests.helpers import sorted_rows
 EXAMPLE_SCHEMA = "example_id bigint, split_name string, abstract_text string, labels array<int>"
 
 
+def read_articles(spark, path: str):
+    return csv_files.read_corpus(spark, path, Scratch(spark, "test")).articles()
+
+
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r\n\r\n\n"]], ids=repr)
+def test_only_the_carriage_return_of_a_line_end_is_removed(spark, tmp_path, line_ends):
+    rng = random.Random(8)
+    texts = ["\r", "ends\r", "ends\r\n", "plain", None, 'quote"', " ", *(awkward.text(rng) for _ in range(30_000))]
+    with (tmp_path / "texts.csv").open("w", newline="", encoding="utf-8") as file:
+        for row in [("row_id", "abstract_text"), *enumerate(texts)]:
+            csv.writer(file, lineterminator=rng.choice(line_ends)).writerow(row)
+    rows = csv_files.read_csv(spark, str(tmp_path / "texts.csv")).selectExpr("int(row_id)", "abstract_text")
+    assert sorted_rows(rows) == list(enumerate(texts))
+
+
+def test_a_malformed_record_in_a_plain_table_is_an_error(spark, tmp_path):
+    (tmp_path / "texts.csv").write_text("row_id,abstract_text\n1,one,two\n")
+    with pytest.raises(Exception, match="has 3 fields, not 2: 1,one,two"):
+        csv_files.read_csv(spark, str(tmp_path)).count()
+
+
 def test_any_text_survives_export_for_spark_and_for_other_readers(spark, tmp_path):
     rng = random.Random(4)
     texts = dict(enumerate(awkward.text(rng) for _ in range(3000)))
@@ -50,11 +71,11 @@ def test_a_corpus_without_ids_is_numbered_in_file_order_however_it_is_scanned(sp
     for name, (texts, line_end) in contents.items():
         content = awkward.csv_file([{"abstract_text": one, "flag_z": 1} for one in texts], line_end) + line_end
         (folder / f"{name}.csv").write_text(content.replace("abstract_text", "Abstract"), newline="")
-    rows = sorted_rows(csv_files.read_corpus(spark, str(folder)).select("row_id", "abstract_text", "flag_z"))
+    rows = sorted_rows(read_articles(spark, str(folder)).select("row_id", "abstract_text", "flag_z"))
     assert [row[1:] for row in rows] == [(one, 1) for texts, _ in contents.values() for one in texts]
 
     set_conf({"spark.sql.files.minPartitionNum": "1"})
-    assert sorted_rows(csv_files.read_corpus(spark, str(folder)).select("row_id", "abstract_text", "flag_z")) == rows
+    assert sorted_rows(read_articles(spark, str(folder)).select("row_id", "abstract_text", "flag_z")) == rows
 
 
 @pytest.mark.parametrize(("block_bytes", "least"), [(700, 30), (9000, 3)])
@@ -67,22 +88,22 @@ def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set_conf,
     (tmp_path / "b.csv").write_text(awkward.csv_file(records[70:])[:-1], newline="")
 
     set_conf({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
-    assert len(spark.read.text(cut_into_pieces(spark, str(tmp_path))).inputFiles()) >= least
+    assert len(spark.read.text(cut_into_pieces(spark, str(tmp_path), Scratch(spark, "test"))).inputFiles()) >= least
     monkeypatch.setattr(csv_files, "has_huge_file", lambda *_: True)
-    rows = sorted_rows(csv_files.read_corpus(spark, str(tmp_path)).select("row_id", "abstract_text", "flag_z"))
+    rows = sorted_rows(read_articles(spark, str(tmp_path)).select("row_id", "abstract_text", "flag_z"))
     assert rows == [(n, record["abstract_text"], record.get("flag_z")) for n, record in enumerate(records)]
 
 
 def test_whole_numbers_written_with_a_decimal_point_are_kept(spark, tmp_path):
     (tmp_path / "corpus.csv").write_text(awkward.csv_file([{"accession": one} for one in (7, -70.0, 7.5, "x", None)]))
-    corpus = csv_files.read_corpus(spark, str(tmp_path / "corpus.csv"))
-    assert sorted_rows(corpus.select("row_id", "accession")) == list(enumerate([7, -70, None, None, None]))
+    corpus = read_articles(spark, str(tmp_path / "corpus.csv"))
+    assert sorted_rows(corpus.select("row_id", "accession")) == [(0, 7), (1, -70), (4, None)]
 
 
 def test_a_corpus_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "corpus.csv").write_text("title,abstract_text\na,b\n")
     with pytest.raises(ValueError, match="columns"):
-        csv_files.read_corpus(spark, str(tmp_path / "corpus.csv"))
+        read_articles(spark, str(tmp_path / "corpus.csv"))
 
 
 def test_a_failed_update_stays_invisible(spark, tmp_path):
@@ -133,3 +154,11 @@ def test_fetching_too_many_rows_fails_instead_of_cutting_them_off(spark):
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = work_folder(spark, "test")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", "")) and folder != work_folder(spark, "test")
+
+
+def test_scratch_tables_go_when_their_block_ends_even_by_an_error(spark):
+    with pytest.raises(KeyboardInterrupt), Scratch(spark, "test") as scratch:
+        stored = scratch.stage(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, stored)
+        raise KeyboardInterrupt
+    assert not files.exists(spark, stored)
