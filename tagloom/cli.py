@@ -34,7 +34,12 @@ from tagloom.runtime import build_session
 from tagloom.sources.checkpoints import EncoderTables, load_model, save_model
 from tagloom.streaming.corpus import track_first_copies, track_label_distribution
 from tagloom.streaming.metrics import track_macro_metrics
-from tagloom.streaming.requests import predict_stream, track_predicted_labels, track_request_status
+from tagloom.streaming.requests import (
+    answer_request_lines,
+    predict_stream,
+    track_predicted_labels,
+    track_request_status,
+)
 from tagloom.streaming.runner import StreamOptions
 from tagloom.training.trainer import TrainingSettings, read_history
 
@@ -201,12 +206,13 @@ def answer(
     model: str,
     output: str,
     threshold: float = DEFAULT_THRESHOLD,
-    input_format: Literal["parquet", "json"] = "parquet",
+    input_format: Literal["parquet", "json", "lines"] = "parquet",
     interval: str | None = None,
 ) -> DataFrame:
     """Answer the prediction requests in a folder; with an --interval such as '10 seconds', keep watching it."""
     options = StreamOptions(input_format, interval=interval)
-    job = predict_stream(spark, requests, output, model, threshold, options)
+    start = answer_request_lines if input_format == "lines" else predict_stream
+    job = start(spark, requests, output, model, threshold, options)
     return job.result().groupBy("status").count()
 
 

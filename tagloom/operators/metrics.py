@@ -35,13 +35,17 @@ def sound_log_rows(log: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFr
     return log.where(is_finite_vector("logits", n_labels))
 
 
+def true_labels(examples: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFrame:
+    """The ``example_id`` and ``labels`` of the usable examples."""
+    return examples.where(is_usable(n_labels)).select("example_id", vector_bits("label_vector").alias("labels"))
+
+
 def with_truth(log: DataFrame, examples: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFrame:
     """Add the true ``labels`` to the log rows that have a usable example.
 
     This is a plain equi-join, which adaptive execution splits if one example fills much of the log.
     """
-    truth = examples.where(is_usable(n_labels)).select("example_id", vector_bits("label_vector").alias("labels"))
-    return log.join(truth, "example_id")
+    return log.join(true_labels(examples, n_labels), "example_id")
 
 
 def scored_log(log: DataFrame, examples: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFrame:

@@ -65,14 +65,14 @@ checked AS (
           FROM split_examples)),
 usable AS (SELECT * FROM checked WHERE labels IS NOT NULL AND abstract_text IS NOT NULL)"""
 
+REQUEST_TEXT_SQL = """(SELECT CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END
+    FROM json_each(CASE WHEN json_valid(r.body) THEN r.body END) member
+    WHERE member.key = 'texts' ORDER BY member.id DESC LIMIT 1)"""
+
 JUDGED_REQUESTS_SQL = f"""
 judged AS (
     SELECT *, {STATUS_SQL} AS status
-    FROM (SELECT r.*,
-                 (SELECT CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END
-                  FROM json_each(CASE WHEN json_valid(r.body) THEN r.body END) member
-                  WHERE member.key = 'texts' ORDER BY member.id DESC LIMIT 1) AS abstract_text
-          FROM (SELECT DISTINCT * FROM predict_requests) r)),
+    FROM (SELECT r.*, {REQUEST_TEXT_SQL} AS abstract_text FROM (SELECT DISTINCT * FROM predict_requests) r)),
 accepted AS (SELECT * FROM judged WHERE status = 'ok')"""
 
 OUTCOMES_SQL = """count(*) AS n,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.dedup import DIGEST
 from tagloom.queries.deliveries import RECORDS_SQL
 from tagloom.queries.inputs import JUDGED_REQUESTS_SQL, SERVED_EPOCH, given_checkpoint, label_lists_sql, scores_sql
 from tagloom.queries.runs import LOGGED_SCORES_SQL
@@ -20,7 +19,7 @@ def _folders(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's one response to every request."""
     folders = _folders(spark, data_dir, "predict_requests")
-    return requests.predict_stream(spark, *folders, given_checkpoint(data_dir)).result()
+    return requests.predict_stream(spark, *folders, given_checkpoint(data_dir)).result().drop("body")
 
 
 PREDICT_STREAM_SQL = f"""
@@ -56,8 +55,8 @@ FROM accepted JOIN scores USING (abstract_text) WHERE epoch = {SERVED_EPOCH} GRO
 
 def stream_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row and the number of copies of every abstract."""
-    job = corpus.track_first_copies(spark, *_folders(spark, data_dir, "articles"), columns=["title", "meshroot"])
-    return job.result().drop(DIGEST)
+    job = corpus.track_first_copies(spark, *_folders(spark, data_dir, "articles"))
+    return job.result().select("row_id", "title", "meshroot", "n_copies")
 
 
 STREAM_DEDUP_KEEP_FIRST_SQL = """

@@ -7,13 +7,14 @@ folder is renamed or removed, which keeps this safe on object stores. A location
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.runtime import report_frame
@@ -22,6 +23,7 @@ from tagloom.sources import files
 _VERSION_NAME = re.compile(r"v(\d+)")
 _NOTE = "_note.json"
 _COMPLETE = "_COMPLETE"
+_FOLDED_FROM, _TIER = "folded_from", "tier"
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,12 @@ def _numbered_folders(spark: SparkSession, location: str) -> list[tuple[int, str
 
 
 def complete_versions(spark: SparkSession, location: str) -> Iterator[Version]:
-    """The finished versions of ``location``, newest first."""
+    """The finished versions of ``location``, newest first, without those that a later one was folded from."""
+    folded_from = math.inf
     for number, path in reversed(_numbered_folders(spark, location)):
-        if files.exists(spark, files.join(path, _COMPLETE)):
-            yield Version(number, path, json.loads(files.read_text(spark, files.join(path, _NOTE))))
+        if number < folded_from and files.exists(spark, files.join(path, _COMPLETE)):
+            yield (version := Version(number, path, json.loads(files.read_text(spark, files.join(path, _NOTE)))))
+            folded_from = version.note.get(_FOLDED_FROM, number)
 
 
 def latest_version(spark: SparkSession, location: str) -> Version | None:
@@ -60,61 +64,62 @@ def new_version(spark: SparkSession, location: str, **note: Any) -> Iterator[Ver
     files.write_bytes(spark, files.join(version.path, _COMPLETE), b"")
 
 
+def newest_row(columns: Sequence[str]) -> Column:
+    """The usual way to combine the rows of a key: the latest upsert wins."""
+    return F.max_by(F.struct(*columns), "version")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with upserts that cost as much as the changed rows, not the whole table.
 
-    Each upsert is a version, and a read keeps the newest row of every key. After ``compact_after``
-    upserts, the versions are folded into one snapshot; older ones are then never read and may be expired.
+    Each upsert is a version, and a read applies the aggregate ``combine`` to the rows of every key. Whenever
+    ``compact_after`` versions of one tier have gathered, they are folded into one of the next tier, so a row is
+    rewritten only a logarithmic number of times. Folded versions are never read again and may be expired.
     """
 
     spark: SparkSession
     location: str
     schema: str
     key: Sequence[str]
-    compact_after: int = 64
+    combine: Callable[[Sequence[str]], Column] = newest_row
+    compact_after: int = 16
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``keys``."""
-        paths = [version.path for version in self._live_versions()]
-        if not paths:
-            return report_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, version bigint").parquet(*paths)
-        columns = rows.columns[:-1]
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
-        if len(paths) == 1:
-            return rows.select(*columns)
-        newest = F.max_by(F.struct(*columns), "version").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows_of(self._versions())
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        return rows.groupBy(*self.key).agg(self.combine(rows.drop("version").columns).alias("row")).select("row.*")
 
     def upsert(self, rows: DataFrame, **note: Any) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        if len(self._live_versions()) >= self.compact_after:
-            self.compact()
+        """Insert ``rows``, which hold each key at most once, or combine them with the stored ones."""
+        while len(newest := self._versions()[: self.compact_after]) == self.compact_after:
+            if (tier := newest[0].note.get(_TIER, 0)) != newest[-1].note.get(_TIER, 0):
+                break
+            folded_from = newest[-1].note.get(_FOLDED_FROM, newest[-1].number)
+            self._write(self._rows_of(newest), newest[0].note | {_TIER: tier + 1, _FOLDED_FROM: folded_from})
         self._write(rows, note)
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, {**note, "snapshot": True})
-
-    def compact(self) -> None:
-        """Fold all versions into one, so that reads need no shuffle."""
-        self.replace(self.read(), **self.last_note())
+        self._write(rows, note | {_FOLDED_FROM: 0})
 
     def last_note(self) -> dict[str, Any]:
         """What the latest upsert recorded about itself."""
         version = latest_version(self.spark, self.location)
         return version.note if version else {}
 
+    def _versions(self) -> list[Version]:
+        return list(complete_versions(self.spark, self.location))
+
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            return report_frame(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, version bigint").parquet(*[one.path for one in versions])
+        return rows.drop("version") if len(versions) == 1 else self.combined(rows)
+
     def _write(self, rows: DataFrame, note: dict[str, Any]) -> None:
         with new_version(self.spark, self.location, **note) as version:
             rows.withColumn("version", F.lit(version.number).cast("bigint")).write.parquet(version.path)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in complete_versions(self.spark, self.location):
-            live.append(version)
-            if version.note.get("snapshot"):
-                break
-        return live

@@ -1,42 +1,47 @@
-"""Keeping a deduplicated corpus and its label counts current while rows arrive in any order."""
+"""Keeping a deduplicated corpus and its label counts current while rows arrive in any order.
+
+A micro-batch costs as much as its own rows: neither job reads what earlier batches have stored.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tagloom.functions.labels import code_set, label_names
-from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
+from tagloom.operators.dedup import DIGEST, with_digest
 from tagloom.operators.deliveries import DELIVERY_ORDER, ok_records, parse_records
+from tagloom.operators.labels import with_code_sets
 from tagloom.runtime import cached, shuffle_partitions
 from tagloom.sources import files
-from tagloom.sources.tables import LEADING_COLUMNS
 from tagloom.sources.versions import KeyedTable
-from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied, keep_current, start
+from tagloom.streaming.runner import StreamJob, StreamOptions, first_in_each_batch, is_applied
 
 
 def track_first_copies(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    columns: Sequence[str] = tuple(LEADING_COLUMNS),
-    options: StreamOptions = StreamOptions(),
+    spark: SparkSession, input_folder: str, output_folder: str, options: StreamOptions = StreamOptions()
 ) -> StreamJob:
-    """Keep ``first_copies`` current: for each text, the row with the lowest ``row_id`` so far and ``n_copies``.
+    """Keep ``first_copies`` current: for each text, the whole row with the lowest ``row_id`` so far and ``n_copies``.
 
-    The state holds ``columns`` of that row. Leaving out the text keeps it small; ``row_id`` still leads to it.
+    The stream has no state. Each batch upserts its own first copies and counts, and the table combines them.
     """
-    articles = with_digest(options.read(spark, input_folder, "articles"))
-    firsts = (
-        articles.groupBy(DIGEST)
-        .agg(F.min_by(F.struct("row_id", *columns), "row_id").alias("first"), F.count("*").alias("n_copies"))
-        .select(DIGEST, "first.*", "n_copies")
-    )
-    schema = ", ".join(f"{name} {kind}" for name, kind in firsts.dtypes)
-    table = KeyedTable(spark, files.join(output_folder, "first_copies"), schema, [DIGEST])
-    return keep_current(firsts, table, output_folder, options)
+    source = options.open(spark, input_folder, "articles")
+    articles = with_digest(source.rows).withColumn("n_copies", F.lit(1).cast("bigint"))
+
+    def first_with_total(columns: Sequence[str]) -> Column:
+        return F.min_by(F.struct(*columns), "row_id").withField("n_copies", F.sum("n_copies"))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in articles.dtypes)
+    table = KeyedTable(spark, files.join(output_folder, "first_copies"), schema, [DIGEST], first_with_total)
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        if not is_applied(table, batch_id):
+            table.upsert(table.combined(rows), batch_id=batch_id)
+
+    return source.run(articles.writeStream.foreachBatch(apply_batch), output_folder, table.read)
 
 
 def track_label_distribution(
@@ -44,45 +49,42 @@ def track_label_distribution(
 ) -> StreamJob:
     """Keep ``label_counts`` current: how many deduplicated records of the deliveries have and lack each code.
 
-    A late file can displace the kept copy of a text. Each batch therefore adds the labels of its winners
-    and takes back those of the copies they displace, instead of counting the whole corpus again.
+    The state holds the place and label list of each text's first copy. A late file can displace that copy, so a
+    batch adds the labels of its winners and takes back those of the copies that they displace.
     """
-    kept_schema = f"{DIGEST} binary, file_id bigint, record_no int, codes array<string>"
-    kept = KeyedTable(spark, files.join(output_folder, "kept_records"), kept_schema, [DIGEST])
+    source = options.open(spark, input_folder, "corpus_files")
     counts_schema = "code string, n_zero bigint, n_one bigint"
     counts = KeyedTable(spark, files.join(output_folder, "label_counts"), counts_schema, ["code"])
 
-    def apply_batch(deliveries: DataFrame, batch_id: int) -> None:
-        # One input file can hold many deliveries, and cutting them costs far more than spreading them.
-        parsed = parse_records(deliveries.repartition(shuffle_partitions(spark), "file_id"))
-        records = first_per_digest(with_digest(ok_records(parsed)), DELIVERY_ORDER)
-        arrived = records.select(DIGEST, *DELIVERY_ORDER, code_set(label_names("meshroot")).alias("codes"))
-        with cached(arrived), cached(_winners(arrived, kept)) as winners:
-            # The counts go first: they need the old copies, and the second upsert can safely be repeated.
+    def contest(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        copies = (copy for part in arrived for copy in zip(part["file_id"], part["record_no"], part["meshroot"]))
+        first, kept = min(copies, key=lambda copy: copy[:2]), state.getOption
+        if kept is None or first[:2] < kept[:2]:
+            state.update(first)
+            yield pd.DataFrame([(first[2], 1), (kept[2], -1)] if kept else [(first[2], 1)])
+
+    def apply_batch(changes: DataFrame, batch_id: int) -> None:
+        with cached(with_code_sets(changes.groupBy("meshroot").agg(F.sum("change").alias("change")))) as net:
+            # The state is committed only by reading the whole batch, so this runs for a replayed one too.
+            gained = net.agg(F.sum("change")).first()[0] or 0
             if not is_applied(counts, batch_id):
-                _update_counts(counts, winners, batch_id)
-            kept.upsert(winners.drop("displaced_codes"))
-
-    writer = options.read(spark, input_folder, "corpus_files").writeStream.foreachBatch(apply_batch)
-    return StreamJob(start(spark, writer, output_folder, options), counts.read)
-
-
-def _winners(arrived: DataFrame, kept: KeyedTable) -> DataFrame:
-    """The records with a new text or ahead of its kept copy, with the ``displaced_codes`` of that copy."""
-    order = F.struct(*DELIVERY_ORDER)
-    rivals = kept.read(keys=arrived).select(DIGEST, order.alias("rival"), F.col("codes").alias("displaced_codes"))
-    return arrived.join(rivals, DIGEST, "left").where(F.col("rival").isNull() | (order < F.col("rival"))).drop("rival")
-
-
-def _update_counts(counts: KeyedTable, winners: DataFrame, batch_id: int) -> None:
-    gained = winners.agg(F.count("codes") - F.count("displaced_codes")).first()[0]
-    n_records = counts.last_note().get("n_records", 0) + gained
-    totals = (
-        counts.read()
-        .select("code", "n_one")
-        .union(winners.select(F.explode("codes"), F.lit(1)))
-        .union(winners.select(F.explode("displaced_codes"), F.lit(-1)))
-        .groupBy("code")
-        .agg((n_records - F.sum("n_one")).alias("n_zero"), F.sum("n_one").alias("n_one"))
+                n_records = counts.last_note().get("n_records", 0) + gained
+                counts.replace(_new_counts(counts.read(), net, n_records), batch_id=batch_id, n_records=n_records)
+
+    # One input file can hold many deliveries, and cutting them costs far more than spreading them.
+    records = ok_records(parse_records(source.rows.repartition(shuffle_partitions(spark), "file_id")))
+    keyed = with_digest(records).select(F.hex(DIGEST).alias(DIGEST), *DELIVERY_ORDER, "meshroot")
+    changes = first_in_each_batch(keyed, DIGEST, DELIVERY_ORDER).groupBy(DIGEST).applyInPandasWithState(
+        contest,
+        outputStructType="meshroot string, change bigint",
+        stateStructType="file_id bigint, record_no int, meshroot string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    counts.replace(totals.where(F.col("n_one") > 0), batch_id=batch_id, n_records=n_records)
+    return source.run(changes.writeStream.foreachBatch(apply_batch), output_folder, counts.read)
+
+
+def _new_counts(before: DataFrame, changes: DataFrame, n_records: int) -> DataFrame:
+    amounts = before.select("code", "n_one").union(changes.select(F.explode("codes"), "change"))
+    totals = amounts.groupBy("code").agg((n_records - F.sum("n_one")).alias("n_zero"), F.sum("n_one").alias("n_one"))
+    return totals.where(F.col("n_one") > 0)

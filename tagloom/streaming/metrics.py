@@ -13,12 +13,12 @@ from tagloom.operators.metrics import (
     mean_loss,
     outcome_counts,
     sound_log_rows,
-    with_truth,
+    true_labels,
 )
-from tagloom.runtime import cached
+from tagloom.runtime import cached, stage
 from tagloom.sources import files
 from tagloom.sources.versions import KeyedTable
-from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied, once_per_id, start
+from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied, once_per_id
 
 _PHASE_SCHEMA = "run_name string, epoch int, phase string"
 _TOTALS_SCHEMA = (
@@ -40,10 +40,12 @@ def track_macro_metrics(
 ) -> StreamJob:
     """Keep ``metrics`` current for every run, epoch and phase, against the labels of the fixed ``examples``.
 
-    The stream only drops repeated rows. Each batch is joined and counted as a batch query, where adaptive
+    The labels are stored once, in id order and without the texts, and a batch reads only the range of ids that it
+    has. The stream only drops repeated rows. Each batch is joined and counted as a batch query, where adaptive
     execution can split a skewed join, and its counts are added to the stored ``label_totals`` once.
     """
     spark = examples.sparkSession
+    truth = stage(true_labels(examples, n_labels).sortWithinPartitions("example_id"), "true-labels")
     label = [*PHASE_KEYS, "label_idx"]
     totals = KeyedTable(spark, files.join(output_folder, "label_totals"), _TOTALS_SCHEMA, label)
     metrics = KeyedTable(spark, files.join(output_folder, "metrics"), _METRICS_SCHEMA, PHASE_KEYS)
@@ -52,13 +54,16 @@ def track_macro_metrics(
     def apply_batch(log: DataFrame, batch_id: int) -> None:
         with cached(log):
             # The deduplication state is committed only by reading the whole batch, which a join need not do.
-            if log.count() and not is_applied(totals, batch_id):
-                scored = with_truth(log.withColumnRenamed("logged_at", "last_logged_at"), examples, n_labels)
+            lowest, highest = log.agg(F.min("example_id"), F.max("example_id")).first()
+            if lowest is not None and not is_applied(totals, batch_id):
+                in_range = truth.where(F.col("example_id").between(lowest, highest))
+                scored = log.withColumnRenamed("logged_at", "last_logged_at").join(in_range, "example_id")
                 added = label_scores(scored).groupBy(*label).agg(*outcome_counts(), latest)
                 sums = [F.sum(name).alias(name) for name in ("n", "tp", "fp", "fn", "loss_sum")]
                 totals.replace(totals.read().unionByName(added).groupBy(*label).agg(*sums, latest), batch_id=batch_id)
         figures = F.max("n").alias("n_rows"), latest, mean_loss(), *macro_averages()
         metrics.upsert(totals.read().groupBy(*PHASE_KEYS).agg(*figures))
 
-    log = once_per_id(sound_log_rows(options.read(spark, input_folder, "logit_log"), n_labels), "log_id")
-    return StreamJob(start(spark, log.writeStream.foreachBatch(apply_batch), output_folder, options), metrics.read)
+    source = options.open(spark, input_folder, "logit_log")
+    log = once_per_id(sound_log_rows(source.rows, n_labels), "log_id")
+    return source.run(log.writeStream.foreachBatch(apply_batch), output_folder, metrics.read)

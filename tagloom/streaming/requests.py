@@ -1,6 +1,7 @@
 """Answering and monitoring prediction requests as they arrive.
 
-Requests are judged and scored before repeats are dropped, so no request body is ever shuffled.
+Requests are judged and scored before repeats are dropped, so the texts of accepted requests are not shuffled.
+A JSON line is an envelope with the columns of ``predict_requests``, or else is itself taken as the body.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tagloom.operators.scoring import predict
 from tagloom.sources import files
 from tagloom.sources.checkpoints import ModelLocation, load_model
 from tagloom.sources.versions import KeyedTable
-from tagloom.streaming.runner import StreamJob, StreamOptions, keep_current, once_per_id, start
+from tagloom.streaming.runner import StreamJob, StreamOptions, StreamSource, once_per_id
 
 _HOUR_SECONDS = 3_600
 _DAY_SECONDS = 86_400
@@ -28,6 +29,33 @@ def _utc_period(seconds: int) -> Column:
     return F.floor(F.unix_seconds("sent_at") / seconds)
 
 
+def _judged_requests(spark: SparkSession, input_folder: str, options: StreamOptions) -> StreamSource:
+    if options.input_format != "json":
+        return StreamSource(options, judge_requests(options.open(spark, input_folder, "predict_requests").rows))
+    records = options.json_records(spark, input_folder, "predict_requests")
+    # A damaged line keeps no id, so that it cannot stand in for the request when that is sent again.
+    whole = {name: F.when(F.col("is_readable"), F.col(name)) for name in ("request_id", "body")}
+    requests = records.withColumns(whole).withColumn("body", F.coalesce("body", "line"))
+    return StreamSource(options, judge_requests(requests))
+
+
+def answer_request_lines(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    model: ModelLocation,
+    threshold: float = DEFAULT_THRESHOLD,
+    options: StreamOptions = StreamOptions(),
+) -> StreamJob:
+    """Write exactly one row to ``responses`` for each line of some text files, such as ``{"texts": "one text"}``.
+
+    It has the raw ``line``, its ``status`` and, if that is ok, a ``prediction``. There is no shuffle and no state.
+    """
+    source = StreamSource(options, judge_requests(options.lines(spark, input_folder).withColumn("body", F.col("line"))))
+    answers = predict(source.rows, load_model(spark, model), "texts", threshold)
+    return source.append(answers.select("line", "status", "prediction"), output_folder, "responses")
+
+
 def predict_stream(
     spark: SparkSession,
     input_folder: str,
@@ -36,29 +64,31 @@ def predict_stream(
     threshold: float = DEFAULT_THRESHOLD,
     options: StreamOptions = StreamOptions(),
 ) -> StreamJob:
-    """Write exactly one row to ``responses`` per request: its ``status`` and, if that is ok, a ``prediction``."""
-    requests = judge_requests(options.read(spark, input_folder, "predict_requests"))
-    answers = predict(requests, load_model(spark, model), "texts", threshold)
-    responses = once_per_id(answers.select("request_id", "caller", "status", "prediction"), "request_id")
-    path = files.join(output_folder, "responses")
-    query = start(spark, responses.writeStream.format("parquet").option("path", path), output_folder, options)
-    return StreamJob(query, lambda: spark.read.schema(responses.schema).parquet(path))
+    """Write exactly one row to ``responses`` per request: its ``status`` and, if that is ok, a ``prediction``.
+
+    A request that is rejected, or has no ``request_id`` to know it by, also keeps its raw ``body``.
+    """
+    source = _judged_requests(spark, input_folder, options)
+    answers = predict(source.rows, load_model(spark, model), "texts", threshold)
+    body = F.when(~is_accepted() | F.col("request_id").isNull(), F.col("body")).alias("body")
+    responses = once_per_id(answers.select("request_id", "caller", "status", "prediction", body), "request_id")
+    return source.append(responses, output_folder, "responses")
 
 
 def track_request_status(
     spark: SparkSession, input_folder: str, output_folder: str, options: StreamOptions = StreamOptions()
 ) -> StreamJob:
-    """Keep ``hourly_status`` current: accepted, empty and malformed requests per UTC hour."""
+    """Keep ``hourly_status`` current: accepted, empty and malformed requests per UTC hour, null if unknown."""
     hour = F.timestamp_seconds(_utc_period(_HOUR_SECONDS) * _HOUR_SECONDS).alias("hour_start")
-    requests = judge_requests(options.read(spark, input_folder, "predict_requests"))
+    source = _judged_requests(spark, input_folder, options)
     counts = (
-        once_per_id(requests.select("request_id", hour, "status"), "request_id")
+        once_per_id(source.rows.select("request_id", hour, "status"), "request_id")
         .groupBy("hour_start")
         .agg(*[F.count_if(F.col("status") == status).alias(f"n_{status}") for status in (OK, EMPTY, MISSING)])
     )
     schema = "hour_start timestamp, n_ok bigint, n_empty bigint, n_missing bigint"
     table = KeyedTable(spark, files.join(output_folder, "hourly_status"), schema, ["hour_start"])
-    return keep_current(counts, table, output_folder, options)
+    return source.keep_current(counts, table, output_folder)
 
 
 def track_predicted_labels(
@@ -71,8 +101,8 @@ def track_predicted_labels(
 ) -> StreamJob:
     """Keep ``daily_labels`` current: the share of accepted requests that get each code, per UTC day."""
     classifier = load_model(spark, model)
-    accepted = judge_requests(options.read(spark, input_folder, "predict_requests")).where(is_accepted())
-    decided = accepted.select(
+    source = _judged_requests(spark, input_folder, options)
+    decided = source.rows.where(is_accepted()).select(
         "request_id",
         F.date_from_unix_date(_utc_period(_DAY_SECONDS).cast("int")).alias("sent_day"),
         decisions(logits("texts", classifier), threshold).alias("bits"),
@@ -86,4 +116,4 @@ def track_predicted_labels(
     )
     schema = "sent_day date, code string, n_requests bigint, n_predicted bigint, share double"
     table = KeyedTable(spark, files.join(output_folder, "daily_labels"), schema, ["sent_day", "code"])
-    return keep_current(counts, table, output_folder, options)
+    return source.keep_current(counts, table, output_folder)

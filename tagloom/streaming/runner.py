@@ -6,16 +6,19 @@ watermark, and their state lives in RocksDB, where it can outgrow the executors'
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tagloom.functions.arrays import computed_once
+from tagloom.runtime import session_settings
 from tagloom.sources import files
-from tagloom.sources.tables import read_file_stream
+from tagloom.sources.tables import SCHEMAS, read_file_stream
 from tagloom.sources.versions import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,62 +37,108 @@ class StreamOptions:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, spark: SparkSession, input_path: str, table: str) -> DataFrame:
-        return read_file_stream(spark, input_path, table, self.input_format, self.files_per_batch)
+    def lines(self, spark: SparkSession, input_path: str) -> DataFrame:
+        """Every ``line`` of the text files that arrive."""
+        return read_file_stream(spark, input_path, "text", "value string", self.files_per_batch).toDF("line")
+
+    def json_records(self, spark: SparkSession, input_path: str, table: str) -> DataFrame:
+        """Every ``line`` with what it holds of a standard table's columns, and whether it ``is_readable`` as such."""
+        record = F.from_json("line", f"{SCHEMAS[table]}, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
+        parsed = self.lines(spark, input_path).withColumn("record", computed_once(record))
+        is_readable = F.col("record").isNotNull() & F.col("record.corrupt").isNull()
+        return parsed.select("record.*", "line", is_readable.alias("is_readable")).drop("corrupt")
+
+    def open(self, spark: SparkSession, input_path: str, table: str) -> StreamSource:
+        """The arriving rows of a standard table. JSON lines that are unreadable or lack its id are set aside."""
+        if self.input_format != "json":
+            rows = read_file_stream(spark, input_path, self.input_format, SCHEMAS[table], self.files_per_batch)
+            return StreamSource(self, rows)
+        records = self.json_records(spark, input_path, table)
+        is_sound = F.col("is_readable") & records[0].isNotNull()
+        rows, unreadable = records.where(is_sound).drop("line", "is_readable"), records.where(~is_sound).select("line")
+        return StreamSource(self, rows, unreadable)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started query, and a way to read its output at any time."""
+    """Started queries, the main one first, and a way to read the output at any time."""
 
-    query: StreamingQuery
+    queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
-        """Wait for the query to end and return its output."""
-        self.query.awaitTermination()
+        """Wait for the queries to end and return the output. If one fails, the others are stopped."""
+        try:
+            for query in self.queries:
+                query.awaitTermination()
+        finally:
+            self.stop()
         return self.read()
 
-
-def start(spark: SparkSession, writer: DataStreamWriter, output_folder: str, options: StreamOptions) -> StreamingQuery:
-    """Start a query that records its progress in ``output_folder``, and so resumes from there after a stop."""
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", files.join(output_folder, "progress")).trigger(**trigger)
-
-    defaults = dict(_STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never merged, and Spark's 200 would mean 200 databases on one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-
-    # A query copies the settings when it starts, so the caller's session gets its own back at once.
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def keep_current(aggregated: DataFrame, table: KeyedTable, output_folder: str, options: StreamOptions) -> StreamJob:
-    """Upsert the changed rows of a streaming aggregation. A replayed batch upserts the same rows again."""
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return StreamJob(start(aggregated.sparkSession, writer, output_folder, options), table.read)
+    def stop(self) -> None:
+        """Stop the job. Started again on the same folders, it goes on from where it was."""
+        for query in self.queries:
+            query.stop()
 
 
-def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
-    """Let the first arrival of every id through. Rows without an id, such as unreadable JSON lines, are dropped.
-
-    Streaming deduplication has no step ahead of its shuffle, so a flood of repeats would all go to one
-    task. Each Arrow batch therefore drops its own repeats first.
+@dataclass(frozen=True)
+class StreamSource:
+    """The ``rows`` that a job works on, and the lines that could not be made into rows."""
+
+    options: StreamOptions
+    rows: DataFrame
+    unreadable: DataFrame | None = None
+
+    def run(self, writer: DataStreamWriter, output_folder: str, read: Callable[[], DataFrame]) -> StreamJob:
+        """Start a query on these rows that resumes after a stop, and store the other lines as ``unreadable``."""
+        queries = [self._start(writer, files.join(output_folder, "progress"))]
+        if self.unreadable is not None:
+            aside = self.unreadable.writeStream.format("parquet").option("path", files.join(output_folder, "unreadable"))
+            queries.append(self._start(aside, files.join(output_folder, "unreadable-progress")))
+        return StreamJob(queries, read)
+
+    def append(self, results: DataFrame, output_folder: str, name: str) -> StreamJob:
+        """Write each row of ``results`` exactly once to the Parquet table ``name``."""
+        path, reader = files.join(output_folder, name), results.sparkSession.read.schema(results.schema)
+        writer = results.writeStream.format("parquet").option("path", path)
+        return self.run(writer, output_folder, lambda: reader.parquet(path))
+
+    def keep_current(self, aggregated: DataFrame, table: KeyedTable, output_folder: str) -> StreamJob:
+        """Upsert the changed rows of a streaming aggregation. A replayed batch upserts the same rows again."""
+        writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+        return self.run(writer, output_folder, table.read)
+
+    def _start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
+        spark, interval = self.rows.sparkSession, self.options.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        defaults = dict(_STATE_DEFAULTS)
+        if spark.sparkContext.master.startswith("local"):
+            # State partitions are never merged, and Spark's 200 would mean 200 databases on one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A query copies the settings when it starts, so the caller's session gets its own back at once.
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with session_settings(spark, unset):
+            return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def first_in_each_batch(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key of each Arrow batch: the first by ``order``.
+
+    Stateful operators have no step ahead of their shuffle, so without this a flood of repeats would go to one task.
     """
 
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[id_col].to_numpy(), return_index=True)[1])
+            batch = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            yield batch.take(np.unique(batch[key].dictionary_encode().indices.to_numpy(), return_index=True)[1])
 
-    return stream.dropna(subset=id_col).mapInArrow(without_repeats, stream.schema).dropDuplicates([id_col])
+    return stream.mapInArrow(without_repeats, stream.schema)
+
+
+def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
+    """Let the first arrival of every id through, and every row without an id, which cannot be told from others."""
+    keyed = stream.withColumn("arrival", F.coalesce(F.col(id_col).cast("string"), F.uuid()))
+    return first_in_each_batch(keyed, "arrival").dropDuplicates(["arrival"]).drop("arrival")
 
 
 def is_applied(table: KeyedTable, batch_id: int) -> bool:

@@ -45,8 +45,9 @@ def test_from_a_csv_file_to_answered_requests(spark, medium_dir, tmp_path, run):
     (tmp_path / "requests").mkdir()
     (tmp_path / "requests" / "1.json").write_text(json.dumps(request) + "\nnot json\n")
     run("answer --requests {out}/requests --input-format json --model {out}/model --output {out}")
-    [response] = spark.read.parquet(str(tmp_path / "responses")).collect()
-    assert response.status == "ok" and response.prediction is not None
+    refused, answered = spark.read.parquet(str(tmp_path / "responses")).orderBy("status").collect()
+    assert answered.status == "ok" and answered.prediction is not None
+    assert (refused.status, refused.body) == ("missing", "not json")
 
 
 def test_every_kind_of_model_trains_from_a_plain_csv_with_other_column_names(spark, small_dir, tmp_path, run):

@@ -12,7 +12,7 @@ from tagloom.sources import csv_files, files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
 from tagloom.sources.csv_pieces import cut_into_pieces
 from tagloom.sources.splits import read_examples, splits_path, write_splits
-from tagloom.sources.versions import KeyedTable, latest_version, new_version
+from tagloom.sources.versions import KeyedTable, complete_versions, latest_version, new_version
 from tests import awkward
 from tests.helpers import sorted_rows
 
@@ -126,10 +126,17 @@ def test_upserts_and_compaction_keep_the_newest_row_of_each_key(spark, tmp_path)
         table.upsert(report_frame(spark, changes.items(), table.schema), step=step)
         expected |= changes
     assert dict(sorted_rows(table.read())) == expected and table.last_note() == {"step": 4}
-    assert sorted_rows(table.read(keys=report_frame(spark, [(2,), (9,)], "key int"))) == [(2, "step 4")]
     assert not any("v000001" in path for path in table.read().inputFiles())
 
 
+def test_compaction_rewrites_old_rows_ever_more_rarely(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int", ["key"], compact_after=2)
+    for key in range(8):
+        table.upsert(report_frame(spark, [(key,)], table.schema))
+    sizes = [spark.read.parquet(version.path).count() for version in complete_versions(spark, tmp_path)]
+    assert sizes == [1, 1, 2, 4] and sorted_rows(table.read()) == [(key,) for key in range(8)]
+
+
 def test_a_saved_model_comes_back_identical(spark, awkward_dir, tmp_path):
     model = load_model(spark, given_checkpoint(awkward_dir))
     save_model(spark, model, str(tmp_path))

@@ -1,12 +1,13 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import json
 import random
 
 import pytest
 
 from tagloom.operators.dedup import DIGEST
 from tagloom.queries import streams
-from tagloom.queries.inputs import given_checkpoint
+from tagloom.queries.inputs import KEPT_SQL, given_checkpoint
 from tagloom.sources.tables import read_table
 from tagloom.sources.versions import KeyedTable
 from tagloom.streaming import corpus, metrics, requests
@@ -30,7 +31,7 @@ def predicted_labels(spark, data_dir, *folders):
 
 
 def first_copies(spark, data_dir, *folders):
-    return corpus.track_first_copies(spark, *folders, ["title", "meshroot"], **FILE_BY_FILE)
+    return corpus.track_first_copies(spark, *folders, **FILE_BY_FILE)
 
 
 def label_distribution(spark, data_dir, *folders):
@@ -68,8 +69,9 @@ def test_a_restart_that_replays_a_batch_loses_and_repeats_nothing(spark, awkward
         commit.unlink()
     write_rows(tmp_path / "in" / "2.parquet", table, rows[2::3])
     job = start(spark, awkward_dir, *folders)
-    assert_same_table(job.result().drop(DIGEST), run_sql(sql, awkward_dir))
-    assert [progress.batchId for progress in job.query.recentProgress] == [1, 2]
+    expected = run_sql(sql, awkward_dir)
+    assert_same_table(job.result().select(expected.column_names), expected)
+    assert [progress.batchId for progress in job.queries[0].recentProgress] == [1, 2]
 
 
 def test_a_late_file_takes_back_the_labels_of_the_copy_it_displaces(spark, tmp_path, monkeypatch):
@@ -82,10 +84,71 @@ def test_a_late_file_takes_back_the_labels_of_the_copy_it_displaces(spark, tmp_p
 
     assert deliver(5, one="['x [V]']", two="['x [A]']", three="[]") == [("A", 2, 1), ("V", 2, 1)]
 
-    def stop(*arguments):
-        raise OSError("stopped between the two tables")
+    def stop(*arguments, **note):
+        raise OSError("stopped between the state and the counts")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped between"):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(KeyedTable, "replace", stop)
         deliver(3, one="['x [A]']", three="not a list")
     assert deliver(4, one="['x [B]']") == [("A", 0, 2)]
+
+
+@pytest.mark.parametrize("answer", [requests.predict_stream, requests.answer_request_lines])
+def test_good_cut_off_and_bare_lines_each_get_one_response_across_a_restart(spark, awkward_dir, tmp_path, answer):
+    # The requests are made up, and one is cut off on purpose.
+    bare = '{"texts":"Sample text."}'
+    good, cut_off = json.dumps({"request_id": 1, "body": bare, "texts": "Sample text."}), '{"request_id": 2, "bo'
+    (tmp_path / "in").mkdir()
+    for name, lines in {"0.json": [good, cut_off, bare], "1.json": [bare, ""]}.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines) + "\n")
+        for commit in tmp_path.glob("progress/commits/*"):
+            commit.unlink()
+        folders = str(tmp_path / "in"), str(tmp_path)
+        rows = answer(spark, *folders, given_checkpoint(awkward_dir), options=StreamOptions("json")).result().collect()
+
+    raw_texts = [row.line if "line" in row else good if row.request_id == 1 else row.body for row in rows]
+    expected = [(good, "ok"), (cut_off, "missing"), (bare, "ok"), (bare, "ok"), ("", "missing")]
+    assert sorted(zip(raw_texts, [row.status for row in rows])) == sorted(expected)
+    [prediction] = {row.prediction for row in rows if row.status == "ok"}
+    assert prediction
+
+
+def test_unreadable_lines_of_other_streams_are_set_aside(spark, tmp_path):
+    # The second and third line are made up to be unusable.
+    lines = ['{"row_id": 1, "abstract_text": "a"}', '{"row_id": 2, "abs', '{"abstract_text": "no id"}']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "0.json").write_text("\n".join(lines))
+    kept = corpus.track_first_copies(spark, str(tmp_path / "in"), str(tmp_path), StreamOptions("json")).result()
+    assert sorted_rows(kept.select("row_id", "abstract_text", "n_copies")) == [(1, "a", 1)]
+    assert [line for (line,) in sorted_rows(spark.read.parquet(str(tmp_path / "unreadable")))] == sorted(lines[1:])
+
+
+def test_later_batches_store_whole_rows_without_reading_the_stored_corpus(spark, awkward_dir, tmp_path):
+    rows, folders = read_rows(awkward_dir, "articles"), (str(tmp_path / "in"), str(tmp_path / "out"))
+    stored = {}
+    for part in range(3):
+        write_rows(tmp_path / "in" / f"{part}.parquet", "articles", rows[part::3])
+        (job := corpus.track_first_copies(spark, *folders)).queries[0].awaitTermination()
+        for path in set(tmp_path.glob("out/first_copies/*/*.parquet")) - stored.keys():
+            stored[path] = path.read_bytes()
+            path.write_bytes(b"made up, so that any read fails")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert_same_table(job.read().drop(DIGEST, "n_copies"), run_sql(f"WITH {KEPT_SQL} FROM kept", awkward_dir))
+
+
+def test_the_examples_are_not_read_again_once_the_metrics_stream_has_started(spark, awkward_dir, tmp_path):
+    source = tmp_path / "split_examples.parquet"
+    write_rows(source, "split_examples", read_rows(awkward_dir, "split_examples"))
+    (tmp_path / "in").mkdir()
+    examples, folders = read_table(spark, str(tmp_path), "split_examples"), (str(tmp_path / "in"), str(tmp_path / "out"))
+    job = metrics.track_macro_metrics(examples, *folders, options=StreamOptions(interval="100 milliseconds"))
+    try:
+        source.write_bytes(b"made up, so that any read fails")
+        for part in range(2):
+            rows = read_rows(awkward_dir, "logit_log")[part::2]
+            (tmp_path / "in" / f"{part}.parquet").hardlink_to(write_rows(tmp_path / str(part), "logit_log", rows))
+            job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert_same_table(job.read(), run_sql(streams.STREAM_MACRO_METRICS_SQL, awkward_dir))
