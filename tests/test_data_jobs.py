@@ -10,7 +10,7 @@ from tagloom.operators.stratify import train_val_test_shares
 from tagloom.plans.ingest import StoredCorpus, ingest_deliveries, load_corpus
 from tagloom.plans.prepare import prepare_dataset, read_labels
 from tagloom.plans.profile import profile_corpus
-from tagloom.queries import corpus, deliveries, labels, texts
+from tagloom.queries import corpus, deliveries, labels, splits, texts
 from tagloom.sources.csv_files import csv_writer
 from tagloom.sources.tables import LEADING_COLUMNS, RECORD_COLUMNS, read_table, table_path
 from tests.awkward import BAD_LISTS, csv_file
@@ -155,3 +155,11 @@ def test_merging_in_steps_again_or_after_a_stop_equals_merging_once(spark, awkwa
     assert set(RECORD_COLUMNS) < set(stored.rows().columns)
     with pytest.raises(FileExistsError):
         stored.create(read_table(spark, awkward_dir, "articles"))
+
+
+def test_the_selection_also_stores_the_unlisted_rows(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "work_folder", lambda *_: str(tmp_path))
+    listed = splits.select_split_rows(spark, awkward_dir)
+    unlisted = spark.read.parquet(str(tmp_path / "examples" / "is_listed=false"))
+    assert not listed.isEmpty() and not unlisted.isEmpty()
+    assert_same_table(listed.union(unlisted), read_table(spark, awkward_dir, "split_examples"))

@@ -14,6 +14,7 @@ from tagloom.operators.encoding import encode_padded
 from tagloom.runtime import report_frame
 from tagloom.sources.checkpoints import load_tokenizer
 from tagloom.sources.tables import table_path
+from tests.awkward import FRAGMENTS
 from tests.helpers import read_rows, sorted_rows
 
 TOKENS = [*SPECIAL_TOKENS, "Sample", "text", ".", "class", "##ification", "for", "##s"]
@@ -61,6 +62,13 @@ def test_the_term_tokenizer_cuts_as_the_vocabulary_builder_does():
         assert [[tokens[index] for index in own] for own in as_lists(found)] == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5), st.integers(1, 6))
+def test_stopping_early_gives_the_same_leading_tokens(texts, count):
+    tokenizer, texts = WordPieceTokenizer(vocabulary(TOKENS)), pa.array(texts, pa.string())
+    assert as_lists(tokenizer.leading_tokens(texts, count)) == as_lists(tokenizer.tokenize(texts).truncated(count))
+
+
 def test_a_vocabulary_file_has_one_token_per_line(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("\n".join(TOKENS) + "\n")
     assert list(load_tokenizer(spark, str(tmp_path / "vocab.txt")).index) == TOKENS
