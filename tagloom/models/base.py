@@ -89,6 +89,11 @@ class TrainableModel(TextModel):
         """The parameters that training changes."""
         return self.parameters
 
+    @property
+    def input_width(self) -> int:
+        """The number of tokens, or the length of the vectors, in ``training_inputs``."""
+        return len(self.tokenizer)
+
     def copy(self) -> Self:
         """A model whose parameters can be updated without touching this one."""
         return replace(self, parameters={name: matrix.copy() for name, matrix in self.parameters.items()})
@@ -106,8 +111,8 @@ class TrainableModel(TextModel):
         return inputs
 
     @abstractmethod
-    def with_bias(self, bias: np.ndarray) -> Self:
-        """A copy with the given constant term for each code."""
+    def with_bias(self, bias: np.ndarray, mean_input: np.ndarray) -> Self:
+        """A copy with the given constant term for each code, ready for training inputs with the given mean."""
 
     @abstractmethod
     def gradients(self, batch: Any, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:

@@ -18,7 +18,7 @@ from tagloom.models.ragged import Ragged
 TOKEN_VECTORS = "embeddings.word_embeddings.weight"
 N_HEADS = "attention_heads"
 
-_POOLER, _CLASSIFIER = "pooler.dense", "classifier"
+_CENTRE, _POOLER, _CLASSIFIER = "pooler.centre", "pooler.dense", "classifier"
 _ENCODED_ROWS = 32
 
 # The approximation 7.1.26 of the error function by Abramowitz and Stegun, good to 1.5e-7.
@@ -39,12 +39,18 @@ class EncoderModel(TrainableModel):
 
     def with_head(self, codes: Sequence[str]) -> Self:
         """This encoder with an untrained output for each code."""
-        width = self.parameters[TOKEN_VECTORS].shape[1]
-        head = {f"{_CLASSIFIER}.weight": np.zeros((len(codes), width)), f"{_CLASSIFIER}.bias": np.zeros((1, len(codes)))}
-        return replace(self, codes=tuple(codes), parameters=self.parameters | head)
+        head = {"weight": np.zeros((len(codes), self.input_width)), "bias": np.zeros((1, len(codes)))}
+        named = {f"{_CLASSIFIER}.{name}": matrix for name, matrix in head.items()}
+        return replace(self, codes=tuple(codes), parameters=self.parameters | named)
 
-    def with_bias(self, bias: np.ndarray) -> Self:
-        return replace(self, parameters=self.parameters | {f"{_CLASSIFIER}.bias": bias[None].copy()})
+    def with_bias(self, bias: np.ndarray, mean_input: np.ndarray) -> Self:
+        """The blocks' outputs share a mean far larger than their spread, so the pooler learns faster without it."""
+        rows = {f"{_CLASSIFIER}.bias": bias, _CENTRE: mean_input, f"{_POOLER}.bias": 0 * mean_input}
+        return replace(self, parameters=self.parameters | {name: np.array([row]) for name, row in rows.items()})
+
+    @property
+    def input_width(self) -> int:
+        return self.parameters[TOKEN_VECTORS].shape[1]
 
     @property
     def trainable(self) -> dict[str, np.ndarray]:
@@ -59,7 +65,7 @@ class EncoderModel(TrainableModel):
 
     def training_inputs(self, inputs: Ragged) -> Ragged:
         """The last block's vector at ``[CLS]``."""
-        states = np.empty((len(inputs), self.parameters[TOKEN_VECTORS].shape[1]), np.float32)
+        states = np.empty((len(inputs), self.input_width), np.float32)
         for start in range(0, len(inputs), _ENCODED_ROWS):
             states[start : start + _ENCODED_ROWS] = self._encode(inputs.slice(start, start + _ENCODED_ROWS))
         return Ragged(np.arange(len(states) + 1) * states.shape[1], states.ravel())
@@ -70,7 +76,7 @@ class EncoderModel(TrainableModel):
         return self._linear(_CLASSIFIER, self._pooled(self.batch_of(kept)))
 
     def batch_of(self, inputs: Ragged) -> np.ndarray:
-        return inputs.values.astype(np.float64).reshape(-1, self.parameters[TOKEN_VECTORS].shape[1])
+        return inputs.values.astype(np.float64).reshape(-1, self.input_width) - self.parameters.get(_CENTRE, 0.0)
 
     def gradients(self, batch: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, Gradient]]:
         pooled = self._pooled(batch)

@@ -37,7 +37,7 @@ class TokenSumModel(TrainableModel):
     def trainable(self) -> dict[str, np.ndarray]:
         return {"weights": self.weights}
 
-    def with_bias(self, bias: np.ndarray) -> Self:
+    def with_bias(self, bias: np.ndarray, mean_input: np.ndarray) -> Self:
         model = self.copy()
         model.weights[self.tokenizer.index[START]] = bias
         return model

@@ -38,9 +38,9 @@ from tagloom.training.newton import fit_dense_head
 from tagloom.training.trainer import HISTORY_SCHEMA, TrainingRun, TrainingSettings, fit, take_step
 from tagloom.training.validation import place_of_best, validate
 
-LINEAR_SETTINGS = TrainingSettings(learning_rate=0.16, damping=8.0, scale_by_rarity=True)
-TFIDF_SETTINGS = TrainingSettings(learning_rate=1.2, damping=3.0, scale_by_rarity=True)
-ENCODER_SETTINGS = TrainingSettings(steps_per_epoch=12, learning_rate=0.05)
+LINEAR_SETTINGS = TrainingSettings(learning_rate=0.22, damping=8.0, scale_by_rarity=True)
+TFIDF_SETTINGS = TrainingSettings(learning_rate=3.0, damping=1.5, scale_by_rarity=True)
+ENCODER_SETTINGS = TrainingSettings(learning_rate=0.1)
 FINETUNE_SETTINGS = TrainingSettings(steps_per_epoch=1, learning_rate=0.01)
 
 
@@ -81,7 +81,7 @@ def _fit_new(
 ) -> TrainingRun:
     """Fit a model whose outputs are untrained, starting each from its label's share of ``train``."""
     with EncodedExamples(train, model) as train_set, EncodedExamples(val, model) as val_set:
-        return fit(model.with_bias(train_set.label_log_odds()), train_set, val_set, settings, save_folder, resume)
+        return fit(train_set.starting_point(model), train_set, val_set, settings, save_folder, resume)
 
 
 def train_classifier(

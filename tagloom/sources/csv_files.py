@@ -136,7 +136,8 @@ def read_delivered_files(spark: SparkSession, folder: str, file_ids: Mapping[Dat
     """One row for each of the given files of a folder, with its ``file_id``, its name and its whole text."""
     if any(file.n_bytes > HUGE_FILE_BYTES for file in file_ids):
         raise TooLargeError(f"a delivery may have {HUGE_FILE_BYTES:,} bytes; load a larger file as a corpus")
-    listing = report_frame(spark, [(number, file.uri) for file, number in file_ids.items()], "file_id bigint, uri string")
+    numbered = [(number, file.uri) for file, number in file_ids.items()]
+    listing = report_frame(spark, numbered, "file_id bigint, uri string")
     # Scans and listings differ in the number of slashes after the scheme.
     scanned, listed = (F.regexp_replace(uri, ":/+", ":/") for uri in ("file_path", "uri"))
     return (

@@ -61,7 +61,8 @@ def track_label_distribution(
         first, kept = min(copies, key=lambda copy: copy[:2]), state.getOption
         if kept is None or first[:2] < kept[:2]:
             state.update(first)
-            yield pd.DataFrame([(first[2], 1), (kept[2], -1)] if kept else [(first[2], 1)])
+            changes = [(first[2], 1), (kept[2], -1)] if kept else [(first[2], 1)]
+            yield pd.DataFrame(changes, columns=["meshroot", "change"])
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
         with cached(with_code_sets(changes.groupBy("meshroot").agg(F.sum("change").alias("change")))) as net:

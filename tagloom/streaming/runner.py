@@ -93,7 +93,8 @@ class StreamSource:
         """Start a query on these rows that resumes after a stop, and store the other lines as ``unreadable``."""
         queries = [self._start(writer, files.join(output_folder, "progress"))]
         if self.unreadable is not None:
-            aside = self.unreadable.writeStream.format("parquet").option("path", files.join(output_folder, "unreadable"))
+            path = files.join(output_folder, "unreadable")
+            aside = self.unreadable.writeStream.format("parquet").option("path", path)
             queries.append(self._start(aside, files.join(output_folder, "unreadable-progress")))
         return StreamJob(queries, read)
 

@@ -55,7 +55,8 @@ def test_every_example_with_a_text_gets_its_pooled_vector(spark, small_dir):
     plain, inputs = PlainEncoder(small_dir, "pretrained"), input_ids(small_dir, "split_examples", "example_id")
     stored = scoring.embed_examples(spark, small_dir)
     ids, vectors = zip(*sorted_rows(stored))
-    assert stored.dtypes == [("example_id", "bigint"), ("embedding", "array<float>")] and list(ids) == list(dict(inputs))
+    assert stored.dtypes == [("example_id", "bigint"), ("embedding", "array<float>")]
+    assert list(ids) == list(dict(inputs))
     np.testing.assert_allclose(vectors, [plain.pooled(own) for _, own in inputs], atol=1e-4)
 
 
@@ -94,5 +95,6 @@ def test_finetuning_learns_the_labels_and_saves_whole_encoders(spark, large_dir,
 
 
 def test_only_an_encoder_can_be_given_a_head(spark, small_dir, tmp_path):
+    data = train.TrainingData("unused", "unused")
     with pytest.raises(ValueError, match="not an encoder"):
-        train.finetune_encoder(spark, train.TrainingData("unused", "unused"), given_checkpoint(small_dir), str(tmp_path))
+        train.finetune_encoder(spark, data, given_checkpoint(small_dir), str(tmp_path))

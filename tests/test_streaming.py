@@ -141,7 +141,8 @@ def test_the_examples_are_not_read_again_once_the_metrics_stream_has_started(spa
     source = tmp_path / "split_examples.parquet"
     write_rows(source, "split_examples", read_rows(awkward_dir, "split_examples"))
     (tmp_path / "in").mkdir()
-    examples, folders = read_table(spark, str(tmp_path), "split_examples"), (str(tmp_path / "in"), str(tmp_path / "out"))
+    examples = read_table(spark, str(tmp_path), "split_examples")
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
     job = metrics.track_macro_metrics(examples, *folders, options=StreamOptions(interval="100 milliseconds"))
     try:
         source.write_bytes(b"made up, so that any read fails")

@@ -149,7 +149,7 @@ def test_the_val_loss_is_the_mean_of_the_batch_means(spark, awkward_dir, tmp_pat
     run = train.train_classifier(spark, data, table_path(awkward_dir, "wordpieces"), str(tmp_path), settings=settings)
     scored = with_logits(data.read(spark)[1], run.model).select("example_id", "logits", "labels")
     _, logits, true = map(np.array, zip(*sorted_rows(scored)))
-    batch_losses = [mean_loss(logits[start : start + 50], true[start : start + 50]) for start in range(0, len(true), 50)]
+    batch_losses = [mean_loss(logits[at : at + 50], true[at : at + 50]) for at in range(0, len(true), 50)]
     assert run.history[0].val_loss == pytest.approx(np.mean(batch_losses)) != mean_loss(logits, true)
 
 
