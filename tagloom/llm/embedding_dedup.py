@@ -84,13 +84,9 @@ class CollisionSearch:
         """For blocks of unit ``queries``: the first one's place, and which ``others`` each collides with enough."""
         lines = np.random.default_rng([self.seed, 0]).standard_normal((self.n_projections, others.shape[1]))
         projected, place_type = lines @ others.T, np.min_scalar_type(len(others))
-        order = np.argsort(projected, axis=1)
-        places = np.argsort(order, axis=1).astype(place_type)
-        reach = np.array([[-self.half_window], [self.half_window]])
-        windows = np.array(
-            [np.searchsorted(line[by], centres + reach) for line, by, centres in zip(projected, order, lines @ queries.T)],
-            place_type,
-        )
+        places = np.argsort(np.argsort(projected)).astype(place_type)
+        edges = (lines @ queries.T)[:, None] + [[-self.half_window], [self.half_window]]
+        windows = np.array(list(map(np.searchsorted, np.sort(projected), edges)), place_type)
         needed = self.min_collisions
         for first in range(0, len(queries), _COUNTED_ROWS):
             block = windows[:, :, first : first + _COUNTED_ROWS, None]

@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -135,7 +134,9 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: frozenset[bytes])
     return {word: 1 + math.log((1 + counts[b""]) / (1 + counts[word])) for word in vocabulary}
 
 
-def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_words`` and all ``matches`` in its whole text, by template and then by place.
 
     A match has the ``template``'s number, its ``label``, the ``first_word`` from 0 and a ``score`` up to 1. A null

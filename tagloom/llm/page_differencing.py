@@ -21,7 +21,7 @@ from xxhash import xxh3_64_digest
 
 from tagloom.llm.batches import utf8_bytes, values_of
 from tagloom.llm.html_lines import Line, text_lines
-from tagloom.llm.skew import salted_lookup
+from tagloom.operators.joins import salted_lookup
 from tagloom.operators.ranking import CELL, with_position
 from tagloom.runtime import Scratch, ship_package, shuffle_partitions, stage
 
@@ -91,7 +91,7 @@ def _articles(pages: pa.Array, paths: pa.Array, neighbours: pa.Array) -> pa.Arra
     decompressor, articles = zstandard.ZstdDecompressor(), []
     for html, path, others in zip(values_of(pages), values_of(paths), values_of(neighbours)):
         by_nearness = sorted(
-            (-len(os.path.commonprefix([path, other["path"]])), other["path"], other["hashes"]) for other in others or ()
+            (-len(os.path.commonprefix([path, one["path"]])), one["path"], one["hashes"]) for one in others or ()
         )
         lines = text_lines(decompressor.decompress(html).decode(errors="replace"))
         articles.append(main_text(lines, [hashes for _, _, hashes in by_nearness]))

@@ -123,7 +123,8 @@ class PieceLattice:
         self._lengths[list(steps.pieces.values())] = list(map(len, steps.pieces))
         prefixes = sorted({piece[:length] for piece in steps.pieces for length in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self._trie = _SortedMap({nodes[text[:-1]] << _CHAR_BITS | ord(text[-1]): nodes[text] for text in prefixes[1:]}, 0)
+        children = {nodes[prefix[:-1]] << _CHAR_BITS | ord(prefix[-1]): nodes[prefix] for prefix in prefixes[1:]}
+        self._trie = _SortedMap(children, 0)
         self._piece_of_node = np.array([steps.pieces.get(prefix, -1) for prefix in prefixes], np.int32)
 
     def best_paths(self, texts: Sequence[str], before: np.ndarray | None = None) -> Paths:

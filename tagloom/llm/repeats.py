@@ -32,7 +32,7 @@ _FAMILY = ["owner", "owner_section"]
 _SORTED_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
 _OCCURRENCE_COLUMNS = ["repeat_id", "first_doc", "doc_id", "start", "length"]
-_REMOVAL_TYPE = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))})
+_CUT_TYPE = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))})
 
 
 def find_repeats(
@@ -87,7 +87,7 @@ def remove_repeats(
 
     def cut_covered(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(values_of(texts), values_of(spans))
-        return pa.array([_cut(text, own, whole_characters) if own else (None, []) for text, own in pairs], _REMOVAL_TYPE)
+        return pa.array([_cut(text, own, whole_characters) if own else (None, []) for text, own in pairs], _CUT_TYPE)
 
     cut = F.arrow_udf(cut_covered, "struct<kept: binary, removed: array<struct<start: bigint, stop: bigint>>>")
     return (

@@ -23,11 +23,13 @@ def test_paths_hubs_and_repeated_links_get_their_smallest_id(spark, monkeypatch,
         assert dict(sorted_rows(found)) == components({end for link in links for end in link}, links)
 
 
-def test_a_salted_lookup_is_a_left_join(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 3], ids=["salted", "broadcast"])
+def test_a_lookup_is_a_left_join(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     keys = [7] * 40 + [1, 2, None]
     rows = report_frame(spark, enumerate(keys), "id bigint, key bigint")
     values = report_frame(spark, [(7, "hot"), (1, "rare"), (3, "unused")], "key bigint, value string")
-    joined = skew.salted_lookup(rows, values, ["key"], "id").select("id", "value")
+    joined = skew.lookup(rows, values, ["key"], "id").select("id", "value")
     assert sorted_rows(joined) == [(place, {7: "hot", 1: "rare"}.get(key)) for place, key in enumerate(keys)]
 
 

@@ -58,8 +58,8 @@ def test_a_copy_at_the_nearest_url_is_passed_over(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     long = [f"Line {number}" for number in range(30_000)]
-    rows = [(1, None, "<p>No address"), (2, "no host", "plain"), (3, "//a/", None), (4, "//a/b", ""), (None, "//a/c", "x")]
-    rows += [(5, "//b/1", "<p>".join(["top", *long])), (6, "//b/2", "top<p>other")]
+    rows = [(1, None, "<p>No address"), (2, "no host", "plain"), (3, "//a/", None), (4, "//a/b", "")]
+    rows += [(None, "//a/c", "x"), (5, "//b/1", "<p>".join(["top", *long])), (6, "//b/2", "top<p>other")]
     texts = {row[0]: row[2] for row in sorted_rows(extract_main_text(table(spark, rows, SCHEMA)))}
     assert texts == {1: "No address", 2: "plain", 3: "", 4: "", None: "x", 5: "\n\n".join(long), 6: "other"}
     assert extract_main_text(table(spark, [], SCHEMA)).count() == 0

@@ -26,7 +26,8 @@ def test_pairs_and_skip_grams_give_a_small_model_however_rows_are_stored(spark):
     chance, rows, marks = random.Random(0), [], []
     for one in range(1200):
         first, last = [("mud", "head"), ("head", "mud"), ("", "")][one % 3]
-        rows.append((one, f"{prose(one, 10)} {first} {prose(-one, chance.randint(0, 1))} {last} {prose(one + 5000, 10)}"))
+        between = prose(-one, chance.randint(0, 1))
+        rows.append((one, f"{prose(one, 10)} {first} {between} {last} {prose(one + 5000, 10)}"))
         marks.append((one, int(one % 3 == 0)))
     docs = documents(spark, [*rows, *rows[:9], *enumerate(ODD_TEXTS, 2000), (None, "mud")])
     labels = table(spark, [*marks, *marks[:9], (2000, 0), (2001, None), (9999, 1), (None, 1)], LABELS)
