@@ -41,6 +41,16 @@ def binary_column(rows: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
 
 
+def mixed_hash(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash per row of some uint64 columns. Its high bits are the best mixed."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes ^= hashes >> 32
+        hashes += column
+        hashes *= HASH_FACTOR
+    return hashes
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for every pair, one after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

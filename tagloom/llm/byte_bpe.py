@@ -1,21 +1,23 @@
 """A ``tokenizers`` file as a batch encoder that gives exactly the library's ids, several times as fast."""
 
 import json
-import re
 import string
-from array import array
-from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tagloom.llm.batches import byte_rows
 from tagloom.llm.word_cache import WordCache
 from tagloom.models.ragged import Ragged
 
 _WORD_ENDS = " \n.,;:!?"
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7])+")
+# In UTF-8, the byte C3 starts the letters of Latin-1, and the signs for times and division.
+_LATIN_LEAD, _LATIN_SIGNS = 0xC3, (0x97, 0xB7)
+_LATIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[^\x97\xb7])+$"
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as U+0100 and onwards.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -50,24 +52,33 @@ class TokenizerFile:
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         if self._is_wordwise:
-            # No two-byte character from U+00C0 on is white space, so a space after one starts a word as well.
-            cuts[1:] |= (data[:-2] >= 0xC3) & (data[2:] == 0x20)
+            ends = np.flatnonzero(data[:-2] == _LATIN_LEAD) + 1
+            ends = ends[~np.isin(data[ends], _LATIN_SIGNS)]
+            cuts[ends] = self._is_cut[ord("a"), data[ends + 1]]
+            # A single line break between two visible characters is a token of its own.
+            breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+            cuts[breaks] = cuts[breaks - 1] & (data[breaks + 1] > 0x20) & (data[breaks + 1] < 0x7F)
         return cuts
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        tokenizer, model = self._tokenizer, self._tokenizer.model
-        for word in words:
-            if self._is_wordwise and _LATIN_WORD.fullmatch(word):
-                ids = [token.id for token in model.tokenize(word.decode("latin-1").translate(_BYTE_ALPHABET))]
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """A plain word needs no splitting, so it goes straight to the library's merges."""
+        rows, merge, ids, ends = byte_rows(words), self._tokenizer.model.tokenize, [], [0]
+        spelled = rows.values.tobytes().decode("latin-1").translate(_BYTE_ALPHABET)
+        is_plain = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False) & self._is_wordwise
+        for (start, stop), plain in zip(pairwise(rows.offsets.tolist()), is_plain.tolist()):
+            if plain:
+                ids += [token.id for token in merge(spelled[start:stop])]
             else:
-                ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-            yield array("i", ids).tobytes()
+                word = rows.values[start:stop].tobytes().decode(errors="replace")
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return Ragged(np.array(ends), np.array(ids, np.int32))
 
 
 def _splits_at_word_ends(spec: dict) -> bool:
     splitter, model = spec.get("pre_tokenizer") or {}, spec["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and model.get("type") == "BPE"
         and not (spec.get("normalizer") or model.get("dropout"))
         and not any(

@@ -146,9 +146,10 @@ class PieceModel:
         first, last = begin + len(inner[: cuts[0]].decode()), end - len(inner[cuts[-1] :].decode())
         return Stretch(window[:first], begin, first), Stretch(window[last:], 0, end - last)
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for first, stop in portions(np.fromiter(map(len, words), np.int64, len(words)), LATTICE_CHARS):
-            paths = self.lattice.best_paths(list(map(bytes.decode, words[first:stop])))
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        texts, parts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False), []
+        for first, stop in portions(byte_rows(words).lengths, LATTICE_CHARS):
+            paths = self.lattice.best_paths(texts[first:stop])
             ends = self.lattice.backtrace(paths)
             ids, widths = paths.last_pieces[ends], np.ones(len(ends), np.int64)
             if len(self._byte_ids) and len(unknown := np.flatnonzero(ids == self._unknown)):
@@ -157,4 +158,5 @@ class PieceModel:
                 ids = np.repeat(ids, widths)
                 ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
             offsets = np.append(0, np.cumsum(widths)[np.searchsorted(ends, paths.ends)])
-            yield from binary_column(Ragged(offsets, ids)).to_numpy(zero_copy_only=False)
+            parts.append(Ragged(offsets, ids).to_arrow())
+        return Ragged.from_arrow(pa.chunked_array(parts, pa.list_(pa.int32())))

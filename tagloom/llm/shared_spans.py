@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagloom.llm.batches import HASH_FACTOR, each_group, gathered, ranges, run_bounds, values_of
+from tagloom.llm.batches import each_group, gathered, mixed_hash, ranges, run_bounds, values_of
 from tagloom.runtime import Scratch, shuffle_partitions
 
 SECTION_BYTES = 1 << 17
@@ -54,7 +54,7 @@ class Minimizers(NamedTuple):
         """The keys of the windows at ``starts``."""
         hashed = self.width // 16 * 8
         words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-        least = _mixed([words[skip : len(words) - (hashed - 8 - skip)] for skip in range(0, hashed, 8)])
+        least = mixed_hash([words[skip : len(words) - (hashed - 8 - skip)] for skip in range(0, hashed, 8)])
         covered = 1
         while step := min(covered, self.width - hashed + 1 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -100,15 +100,6 @@ def shared_spans(texts: DataFrame, n_bytes: int, keying: Keying, scratch: Scratc
         return scratch.stage(by_slice.mapInArrow(partial(_merge_runs, keying.width), _SPAN_SCHEMA))
 
 
-def _mixed(columns: list[np.ndarray]) -> np.ndarray:
-    hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        hashes ^= hashes >> 32
-        hashes += column
-        hashes *= HASH_FACTOR
-    return hashes
-
-
 def _pack(*columns: np.ndarray) -> list[bytes]:
     """Columns byte plane by byte plane, in which the high bytes of numbers compress to almost nothing."""
     compressor = zstandard.ZstdCompressor(level=1)
@@ -140,7 +131,7 @@ class _Runs(NamedTuple):
 def _sections(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, int, bytes]]:
     """Overlapping parts of the texts, such that each window lies in exactly one."""
     for batch in batches:
-        for doc_id, start, text in zip(batch["doc_id"].to_pylist(), batch["start"].to_pylist(), values_of(batch["text"])):
+        for doc_id, start, text in zip(*[values_of(batch[name]) for name in ("doc_id", "start", "text")]):
             for skip in range(0, len(text) - width + 1, SECTION_BYTES):
                 yield doc_id, start + skip, text[skip : skip + SECTION_BYTES + width - 1]
 
@@ -166,7 +157,7 @@ def _announce(
     for number, parts in enumerate(gathered(all_runs, lambda runs: runs.keys.nbytes, _SLICE_KEY_BYTES)):
         slice_id, runs = number << 32 | TaskContext.get().partitionId(), _Runs(*map(np.concatenate, zip(*parts)))
         distinct, numbers = np.unique(runs.keys, return_inverse=True)
-        buckets = (_mixed(list(distinct.view(np.uint64).reshape(len(distinct), -1).T)) >> 24) % n_buckets
+        buckets = (mixed_hash(distinct.view(np.uint64).reshape(len(distinct), -1).T) >> 24) % n_buckets
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
         renumbered = np.empty_like(order)
         renumbered[order] = np.arange(len(order))

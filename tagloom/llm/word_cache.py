@@ -1,35 +1,41 @@
 """Tokenizing texts word by word, so that a worker spends real work only on words that it has not seen."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tagloom.llm.batches import binary_column, byte_rows
+from tagloom.llm.batches import binary_column, byte_rows, mixed_hash, ranges
 from tagloom.models.ragged import Ragged
 
 SLICE_BYTES = 2 << 20
 
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 48
+# A key is a word's bytes, padded with zeros, and then its length. Longer words are not kept.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tri(_KEY_BYTES, k=-1, dtype=np.uint8) * np.uint8(0xFF)
+_SLOT_BITS = 21
+_POOLED_IDS = 1 << 23
 
 
 class WordCache:
-    """Remembers the token ids of a bounded number of short words."""
+    """The token ids of short words in a hash table of fixed size, where a new word takes the slot of an old one."""
 
     def __init__(self) -> None:
-        self._ids: dict[bytes, bytes] = {}
+        # A slot holds a key, and where in the pool the word's ids start and how many they are.
+        self._slots = np.zeros(1 << _SLOT_BITS, [("key", f"S{_KEY_BYTES}"), ("start", "i4"), ("count", "i4")])
+        self._pool, self._n_pooled = np.empty(_POOLED_IDS, np.int32), 0
+
+    def __reduce__(self):
+        return WordCache, ()
 
     def encode(
-        self,
-        texts: pa.Array,
-        is_cut: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[bytes]], Iterable[bytes]],
+        self, texts: pa.Array, is_cut: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], Ragged]
     ) -> Ragged:
         """The int32 ids of each text.
 
-        ``is_cut`` tells for each two neighbouring bytes whether the tokenizer treats the two sides independently.
-        ``encode_words`` gives the ids of each word between such cuts, packed as bytes.
+        ``is_cut`` tells for each two neighbouring bytes whether the tokenizer treats the two sides independently,
+        and ``encode_words`` gives the ids of the words between such cuts.
         """
         rows = byte_rows(texts)
         is_bound = np.zeros(len(rows.values) + 1, bool)
@@ -37,17 +43,34 @@ class WordCache:
         is_bound[rows.offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binary_column(Ragged(bounds, rows.values)).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        found = list(map(self._ids.get, distinct))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, encode_words([distinct[place] for place in new]), strict=True):
-            found[place] = ids
-            if len(distinct[place]) <= _CACHED_WORD_BYTES:
-                self._ids[distinct[place]] = ids
-        # Frequent words are met early, so a full cache forgets its latest entries.
-        for _ in range(len(self._ids) // 3 if len(self._ids) > _CACHED_WORDS else 0):
-            self._ids.popitem()
-
-        packed = byte_rows(pa.array(found, pa.large_binary()).take(words.indices))
+        packed = byte_rows(self._packed_ids(words.dictionary, encode_words).take(words.indices))
         return Ragged(packed.offsets[np.searchsorted(bounds, rows.offsets)] // 4, packed.values.view(np.int32))
+
+    def _packed_ids(self, distinct: pa.Array, encode_words: Callable[[pa.Array], Ragged]) -> pa.Array:
+        words = byte_rows(distinct)
+        lengths = np.where(words.lengths < _KEY_BYTES, words.lengths, 0)
+        keys = sliding_window_view(np.pad(words.values, (0, _KEY_BYTES)), _KEY_BYTES)[words.offsets[:-1]]
+        keys &= _KEY_MASKS.take(lengths, axis=0)
+        keys[:, -1] = lengths
+        places = (mixed_hash(keys.view(np.uint64).T) >> 64 - _SLOT_BITS).view(np.int64)
+        keys, slots = keys.view(f"S{_KEY_BYTES}").ravel(), self._slots.take(places)
+        is_known = (slots["key"] == keys) & (lengths > 0)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        counts = slots["count"][known]
+        recalled = Ragged.from_lengths(counts, self._pool.take(ranges(slots["start"][known], counts)))
+        encoded = encode_words(distinct.take(new))
+        self._remember(places[new], keys[new], encoded)
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([known, new])] = np.arange(len(words))
+        return pa.concat_arrays([binary_column(recalled), binary_column(encoded)]).take(order)
+
+    def _remember(self, places: np.ndarray, keys: np.ndarray, ids: Ragged) -> None:
+        if self._n_pooled + len(ids.values) > _POOLED_IDS:
+            self._slots["key"], self._n_pooled = b"", 0
+        if len(ids.values) <= _POOLED_IDS:
+            filled = np.empty(len(keys), self._slots.dtype)
+            filled["key"], filled["start"], filled["count"] = keys, self._n_pooled + ids.offsets[:-1], ids.lengths
+            self._slots[places] = filled
+            self._pool[self._n_pooled : self._n_pooled + len(ids.values)] = ids.values
+            self._n_pooled += len(ids.values)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tagloom.llm import queries
+from tagloom.llm import queries, word_cache
 from tagloom.llm.byte_bpe import TokenizerFile
 from tagloom.llm.token_files import Layout, read_token_files, read_token_range, write_token_files
 from tests.helpers import plan_of, read_rows, sorted_rows
@@ -31,10 +31,12 @@ def plain_rows(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", [queries.BYTE_BPE, "word_bpe_49k.json"])
-def test_cached_words_give_the_ids_of_whole_texts(name):
+def test_cached_words_give_the_ids_of_whole_texts_even_when_the_cache_overflows(name, monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLOT_BITS", 7)
+    monkeypatch.setattr(word_cache, "_POOLED_IDS", 400)
     library, cached = Tokenizer.from_file(local_path(name)), TokenizerFile(Path(local_path(name)).read_text())
 
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=1000, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), max_size=5))
     def check(texts):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -49,7 +51,9 @@ def test_the_corpus_reads_back_with_the_ids_of_the_library(spark, medium_dir):
     assert sorted_rows(queries.token_file_index(spark, medium_dir)) == expected
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_odd_rows_in_a_set_layout_can_be_read_selectively(spark, tmp_path, encoding, stored_as):
     texts = [*ODD_TEXTS, prose(0, 60_000), *(prose(seed, 100) for seed in range(400))]
     rows = [(None, "no id"), (-1, "again"), (-1, "again"), *enumerate(texts)]
