@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, ready for costly work on each row."""
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
@@ -62,7 +63,7 @@ def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the SentencePiece model, and decode it again."""
-    return encode_pieces(_documents(spark, data_dir))
+    return encode_pieces(read_documents(spark, data_dir))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined_labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
 
-    return scan_licences(_documents(spark, data_dir)).select(
+    return scan_licences(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
@@ -152,7 +153,7 @@ def alternating_weights(sources: Sequence[mixing.Source]) -> mixing.Weights:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with no document over three times."""
-    plan = mixing.plan_mix(_documents(spark, data_dir), alternating_weights)
+    plan = mixing.plan_mix(read_documents(spark, data_dir), alternating_weights)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -187,7 +188,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was kept from the model."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     score = toxicity_model(docs, data_dir).score("text")
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -202,7 +203,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses as repeats of earlier documents, and a digest of the bytes that it keeps."""
     n_bytes = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("bigint")
-    return remove_repeats(_documents(spark, data_dir)).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "document.doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -213,5 +214,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among the documents that links connect it with."""
-    components = simhash_components(_documents(spark, data_dir))
+    components = simhash_components(read_documents(spark, data_dir))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
