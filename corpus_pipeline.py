@@ -47,7 +47,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read back by the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     with Scratch(spark, "corpus-pipeline") as scratch:
         for _, function in STAGES[:-1]:
             docs = scratch.stage(function(spark, docs, sf_dir))
