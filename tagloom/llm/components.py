@@ -13,17 +13,20 @@ from tagloom.runtime import Scratch, ship_package
 TASK_LINKS = 500_000
 
 
-def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of some links held in memory, and for each the smallest id that it can reach."""
-    ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(ids))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(above := root[root], root):
-            root = above
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return ids, ids[root]
+class Forest:
+    """Union-find over the numbers below ``size``, many links at a time. ``roots`` holds each set's smallest."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Merge the sets of each two linked numbers."""
+        ends = self.roots[np.stack([left, right])]
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(self.roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(above := self.roots[self.roots], self.roots):
+                self.roots = above
+            ends = self.roots[ends]
 
 
 def connected_components(links: DataFrame, scratch: Scratch, task_links: int = TASK_LINKS) -> DataFrame:
@@ -67,5 +70,7 @@ def _merge_neighbours(links: DataFrame, seed: int, scratch: Scratch) -> DataFram
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := list(batches):
         links = pa.concat_batches(parts)
-        ids, smallest = smallest_reachable(links["id"].to_numpy(), links["other"].to_numpy())
-        yield pa.record_batch({"id": ids, "component_id": smallest})
+        ids, ends = np.unique([links["id"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+        forest = Forest(len(ids))
+        forest.join(*ends.reshape(2, -1))
+        yield pa.record_batch({"id": ids, "component_id": ids[forest.roots]})

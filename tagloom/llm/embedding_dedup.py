@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.components import connected_components, smallest_reachable
+from tagloom.llm.components import Forest, connected_components
 from tagloom.llm.skew import compare_in_buckets, lookup
 from tagloom.models.ragged import matrix_from_arrow
 from tagloom.runtime import Scratch, stage
@@ -103,8 +103,7 @@ class CollisionSearch:
         n_planes, cut = left["n_planes"][0].as_py(), left["cut"][0].as_py()
         earlier_cells = [[self.cells(vectors, n_planes, earlier) for vectors in sides] for earlier in range(cut)]
         tile = left if left is right else pa.concat_batches([left, right])
-        n_copies, n_links = tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        linked = roots = np.empty(0, np.int64)
+        n_copies, n_links, forest = tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64), Forest(len(tile))
         for first, passed in self.candidates(*[vectors / norm[:, None] for vectors, norm in zip(sides, norms)]):
             passed = np.triu(passed, first + 1) if left is right else passed
             rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
@@ -116,9 +115,9 @@ class CollisionSearch:
             row, column = np.nonzero(passed & (cosines >= self.min_cosine))
             ends = np.stack([rows[row], columns[column] + len(tile) - len(right)])
             np.add.at(n_links, ends.ravel(), n_copies[ends[::-1].ravel()])
-            linked, roots = smallest_reachable(np.append(linked, ends[0]), np.append(roots, ends[1]))
-        ids = tile["id"].to_numpy()
-        yield pa.record_batch({"id": ids[linked], "other": ids[roots], "n_links": n_links[linked]})
+            forest.join(*ends)
+        ids, linked = tile["id"].to_numpy(), np.flatnonzero(n_links)
+        yield pa.record_batch({"id": ids[linked], "other": ids[forest.roots[linked]], "n_links": n_links[linked]})
 
 
 def _vectors(rows: pa.RecordBatch) -> np.ndarray:

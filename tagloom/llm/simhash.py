@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tagloom.llm.batches import utf8_bytes, values_of
-from tagloom.llm.components import connected_components, smallest_reachable
+from tagloom.llm.components import Forest, connected_components
 from tagloom.llm.skew import compare_in_buckets, lookup
 from tagloom.runtime import Scratch, broadcast_if_small, ship_package, stage
 
@@ -31,7 +31,7 @@ SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
 # The binary Golay code: 23 bits, 11 of them checks, generated by x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _CODE_BITS, _CHECK_BITS, _GENERATOR = 23, 11, 0b110001110101
 
-_COMPARED_ROWS = 256
+_COMPARED_PAIRS = 1 << 18
 _COUNTED_HASHES = 1 << 16
 
 
@@ -84,11 +84,13 @@ def drop_near_duplicates(
     return docs.join(broadcast_if_small(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = 4096) -> DataFrame:
+def link_fingerprints(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = 4096, tile_rows: int = 32_768
+) -> DataFrame:
     """Add ``component_id`` to ``(doc_id, fingerprint)``, linking at up to ``max_distance`` differing bits.
 
     Equal fingerprints take part only once. Keys grow with the corpus so that a bucket is expected to hold
-    ``bucket_rows`` at most, and a cluster that overfills one is compared in tiles. Neither changes the result.
+    ``bucket_rows`` at most, and a cluster of over ``tile_rows`` is compared in tiles. Neither changes the result.
     """
     if not 0 <= max_distance < 2 * len(SEGMENTS):
         raise ValueError(f"the distance must be from 0 to {2 * len(SEGMENTS) - 1}")
@@ -104,7 +106,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucke
         )
         verify = functools.partial(_verified_links, max_distance=max_distance)
         keys = ["codeword", "exact_bits"]
-        links = compare_in_buckets(keyed, keys, verify, "id bigint, other bigint", bucket_rows, scratch)
+        links = compare_in_buckets(keyed, keys, verify, "id bigint, other bigint", tile_rows, scratch)
         grouped = scratch.stage(
             distinct.join(connected_components(links, scratch), "id", "left")
             .where(F.col("component_id").isNotNull() | (F.col("n_copies") > 1))
@@ -176,17 +178,15 @@ def _with_keys(batches: Iterator[pa.RecordBatch], masks: list[tuple[range, int]]
 
 def _verified_links(left: pa.RecordBatch, right: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
     """A forest that connects what the links of a tile connect, so that a dense cluster gives few rows."""
-    ids = roots = np.empty(0, np.int64)
-    for hosts, guests in [(left, right)] if left is right else [(left, right), (right, left)]:
-        at_home = np.flatnonzero(hosts["is_home"].to_numpy(zero_copy_only=False))
-        host_ids, guest_ids = hosts["id"].to_numpy(), guests["id"].to_numpy()
-        host_prints, guest_prints = (side["fingerprint"].to_numpy().view(np.uint64) for side in (hosts, guests))
-        for start in range(0, len(at_home), _COMPARED_ROWS):
-            rows = at_home[start : start + _COMPARED_ROWS]
-            host, guest = np.nonzero(np.bitwise_count(host_prints[rows, None] ^ guest_prints) <= max_distance)
-            # Each of two linked prints is a guest of the other, so one direction is enough.
-            ends = np.stack([host_ids[rows[host]], guest_ids[guest]])
-            if (ends := ends[:, ends[0] < ends[1]]).size:
-                ids, roots = smallest_reachable(np.append(ids, ends[0]), np.append(roots, ends[1]))
-    if len(ids):
-        yield pa.record_batch({"id": ids[ids != roots], "other": roots[ids != roots]})
+    tile = left if left is right else pa.concat_batches([left, right])
+    ids, prints, forest = tile["id"].to_numpy(), tile["fingerprint"].to_numpy().view(np.uint64), Forest(len(tile))
+    is_home = tile["is_home"].to_numpy(zero_copy_only=False)
+    sides = slice(0, len(left)), slice(len(tile) - len(right), len(tile))
+    for hosts, guests in [sides] if left is right else [sides, sides[::-1]]:
+        at_home, step = hosts.start + np.flatnonzero(is_home[hosts]), max(_COMPARED_PAIRS // len(tile), 1)
+        for rows in (at_home[start : start + step] for start in range(0, len(at_home), step)):
+            is_near = np.bitwise_count(prints[rows, None] ^ prints[guests]) <= max_distance
+            host, guest = np.divmod(np.flatnonzero(is_near), is_near.shape[1])
+            forest.join(rows[host], guests.start + guest)
+    if len(joined := np.flatnonzero(ids != ids[forest.roots])):
+        yield pa.record_batch({"id": ids[joined], "other": ids[forest.roots[joined]]})

@@ -66,5 +66,5 @@ def test_no_link_is_lost_in_tiles_or_under_longer_keys(spark, distance, bucket_r
         values += [centre, *(centre ^ sum(1 << bit for bit in bits) for bits in flips)]
     prints = {one: value - 2**63 for one, value in enumerate(chance.sample(values, len(values)))}
     frame = report_frame(spark, prints.items(), "doc_id bigint, fingerprint bigint")
-    found = simhash.link_fingerprints(frame, distance, bucket_rows).drop("fingerprint")
+    found = simhash.link_fingerprints(frame, distance, bucket_rows, tile_rows=bucket_rows).drop("fingerprint")
     assert dict(sorted_rows(found)) == plain_components(prints, distance)
