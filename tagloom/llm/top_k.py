@@ -25,6 +25,7 @@ from tagloom.training.sums import sum_over_partitions
 MAX_DIMENSIONS = 4096
 
 _SCORES = np.iinfo(np.int64)
+_LEAST_BAND_ROWS, _BAND_VALUES = 1 << 14, 1 << 22
 _LEADING_ENERGY = 0.85
 # Far more than the relative rounding error of a bound, so that pruning never costs a result.
 _SLACK = 1e-9
@@ -42,8 +43,8 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 10,
     skip_own_id: bool = False,
-    band_rows: int = 16_384,
-    block_rows: int = 4096,
+    band_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
@@ -53,6 +54,7 @@ def top_inner_products(
 
     Candidates are sorted into bands of about ``band_rows`` by length, and one task meets one band with about
     ``block_rows`` queries. The longest band is searched first; its scores tell which others a query must visit.
+    Both sizes grow with the tables, up to 32 MiB of vectors, since larger tiles mean fewer copies of each vector.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -62,11 +64,13 @@ def top_inner_products(
         n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("embedding"))).first()
         if not (n_candidates and (n_queries := queries.count())):
             return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-        n_bands = math.ceil(n_candidates / band_rows)
+        width, n_tasks = max(width, 1), shuffle_partitions(spark)
+        tile_rows = min(max(math.isqrt(n_candidates * n_queries // n_tasks), _LEAST_BAND_ROWS), _BAND_VALUES // width)
+        n_bands = math.ceil(n_candidates / (band_rows or tile_rows))
+        n_blocks = max(math.ceil(n_queries / (block_rows or tile_rows)), min(n_tasks // n_bands, 4))
         by_length = candidates.repartitionByRange(n_bands, F.desc("length"), "vec_id")
         bands = scratch.stage(by_length.withColumn("band", F.spark_partition_id()))
-        scan = _Scan(_leading_directions(candidates, max(width, 1)), k, skip_own_id)
-        n_blocks = max(math.ceil(n_queries / block_rows), min(n_queries, shuffle_partitions(spark) // n_bands, 4))
+        scan = _Scan(_leading_directions(candidates, width), k, skip_own_id)
 
         def search(visits: DataFrame, visited: DataFrame) -> DataFrame:
             return _search_bands(visits, visited, scan, n_blocks)
