@@ -7,16 +7,34 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.models.ragged import Ragged
+from tagloom.runtime import ship_package
 
 T = TypeVar("T")
 
 # An odd constant with well-mixed bits (2^64 over the golden ratio), for multiplicative hashing.
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Spark's batch sizes suit short rows. With documents, they make every task hold hundreds of megabytes.
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Send the package to the executors, and give the session small batches unless it has settings of its own.
+
+    The settings stay, because Spark reads them only when a result is computed.
+    """
+    ship_package(spark)
+    for key, value in _BATCH_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def utf8_bytes(text: Column | str) -> Column:
     """A text as bytes; null counts as empty."""

@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tagloom.functions.tokens import map_batches
-from tagloom.llm.batches import utf8_bytes, values_of
+from tagloom.llm.batches import prepare_session, utf8_bytes, values_of
 from tagloom.llm.licence_texts import TEMPLATES, Template
-from tagloom.runtime import TooLargeError, collect_bounded, ship_package
+from tagloom.runtime import TooLargeError, collect_bounded
 
 MAX_TEMPLATE_WORDS = 2_000_000
 MIN_SCORE = 0.75
@@ -117,7 +117,7 @@ class LicenceIndex:
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, float]:
     """The smoothed IDF of some words over all documents. Each task sends one count per word."""
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # No word is empty, so the empty word can carry the number of documents.

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from tagloom.llm.batches import utf8_bytes, values_of
+from tagloom.llm.batches import prepare_session, utf8_bytes, values_of
 from tagloom.llm.html_lines import Line, text_lines
 from tagloom.operators.joins import salted_lookup
 from tagloom.operators.ranking import CELL, with_position
-from tagloom.runtime import Scratch, ship_package, shuffle_partitions, stage
+from tagloom.runtime import Scratch, shuffle_partitions, stage
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _URL_VARIANTS = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|ref)=[^&]*&?|(?:/index)?\.html?(?=\?|$)"
@@ -42,7 +42,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pairing moves only hashes of lines. No task gets a whole host, and the pages cross one shuffle, compressed.
     """
-    ship_package(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     host, path = _address(F.coalesce("url", F.lit("")))
     rows = pages.select("page_id", "url", host.alias("host"), path.alias("path"), utf8_bytes("html").alias("html"))
     packed = rows.withColumn("html", F.arrow_udf(_compress, "binary")("html"))

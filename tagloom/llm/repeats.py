@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from tagloom.llm.batches import portions, run_bounds, slices, utf8_bytes, values_of, whole_groups
+from tagloom.llm.batches import portions, prepare_session, run_bounds, slices, utf8_bytes, values_of, whole_groups
 from tagloom.llm.shared_spans import Minimizers, WholeWindows, shared_spans
 from tagloom.llm.skew import lookup
 from tagloom.llm.suffix_array import Occurrences, RepeatTree
-from tagloom.runtime import Scratch, ship_package, shuffle_partitions, stage
+from tagloom.runtime import Scratch, shuffle_partitions, stage
 
 MIN_LENGTH = 50
 FAMILY_BYTES = 1 << 20
@@ -51,7 +51,7 @@ def find_repeats(
     if min_length < 16:
         raise ValueError("repeats must be at least 16 bytes long")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), F.lit(0).cast("bigint").alias("start"), utf8_bytes("text").alias("text")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tagloom.functions.tokens import map_batches
-from tagloom.llm.batches import each_group, portions, slices, utf8_bytes, values_of, whole_groups
+from tagloom.llm.batches import each_group, portions, prepare_session, slices, utf8_bytes, values_of, whole_groups
 from tagloom.llm.piece_lattice import Stretch, best_states
 from tagloom.llm.piece_model import PieceModel
 from tagloom.llm.word_cache import SLICE_BYTES
@@ -43,6 +43,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         parts = (model.decode(rows.slice(start, stop)) for start, stop in portions(rows.lengths, SLICE_BYTES))
         return pa.array([text for part in parts for text in part], pa.string())
 
+    prepare_session(SparkSession.active())
     return map_batches(ids, model, decode_ids, "string")
 
 
@@ -54,7 +55,7 @@ def encode(docs: DataFrame, model: PieceModel, giant_bytes: int = 32_768, chunk_
     """
     if chunk_chars < 1 or giant_bytes < 0:
         raise ValueError("chunks need at least one character")
-    spark = docs.sparkSession
+    prepare_session(spark := docs.sparkSession)
     shared, n_tasks = share(spark, model), shuffle_partitions(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8_bytes("text").alias("text"))
     is_giant = F.length("text") > giant_bytes

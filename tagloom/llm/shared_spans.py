@@ -29,8 +29,8 @@ from tagloom.runtime import Scratch, shuffle_partitions
 
 SECTION_BYTES = 1 << 17
 
-_SLICE_KEY_BYTES = 8 << 20
-_BUCKET_KEY_BYTES = 16 << 20
+_SLICE_KEY_BYTES = 4 << 20
+_BUCKET_KEY_BYTES = 8 << 20
 
 # A slice announces its keys from ``first_key`` on to each bucket, and keeps its ``layout`` in a row without one.
 _PARCEL_SCHEMA = "slice bigint, bucket bigint, first_key bigint, columns array<binary>"

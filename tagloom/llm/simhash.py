@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagloom.llm.batches import utf8_bytes, values_of
+from tagloom.llm.batches import prepare_session, utf8_bytes, values_of
 from tagloom.llm.components import Forest, connected_components
 from tagloom.llm.skew import compare_in_buckets, lookup
-from tagloom.runtime import Scratch, broadcast_if_small, ship_package, stage
+from tagloom.runtime import Scratch, broadcast_if_small, stage
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -43,7 +43,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         found = (_fingerprint(one.lower().split(), shingle_words) for one in values_of(texts))

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import slices, utf8_bytes
+from tagloom.llm.batches import prepare_session, slices, utf8_bytes
 from tagloom.llm.byte_bpe import TokenizerFile
 from tagloom.llm.word_cache import SLICE_BYTES
 from tagloom.operators.ranking import sum_before
@@ -70,7 +70,7 @@ def write_token_files(
     come first. An empty table gives files without rows. Unless set, the shards are as many as a shuffle has
     partitions. Texts are shuffled once, and their order is total, so a task that is run again writes the same rows.
     """
-    spark = docs.sparkSession
+    prepare_session(spark := docs.sparkSession)
     tokenizer = share(spark, TokenizerFile(files.read_text(spark, tokenizer_path)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

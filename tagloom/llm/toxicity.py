@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tagloom.functions.tokens import map_batches
-from tagloom.llm.batches import HASH_FACTOR, portions, run_bounds, values_of
+from tagloom.llm.batches import HASH_FACTOR, portions, prepare_session, run_bounds, values_of
 from tagloom.operators.ranking import draw
-from tagloom.runtime import Scratch, broadcast_if_small, collect_bounded, ship_package, shuffle_partitions
+from tagloom.runtime import Scratch, broadcast_if_small, collect_bounded, shuffle_partitions
 
 # Words and pairs are hashed into separate ranges, so that the many pairs cannot pass for a toxic word.
 _HASH_BITS = 22
@@ -78,6 +78,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. A null text scores as the empty one does."""
+        prepare_session(SparkSession.active())
         return map_batches(F.make_valid_utf8(text), self, ToxicityModel.probabilities, "double")
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
@@ -135,7 +136,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     the seed, but not on how the rows are stored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
 
     def hashed_features(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_features(texts)), pa.list_(pa.int32()))
