@@ -20,7 +20,7 @@ from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, END, MODEL_LENGTH_LIMI
 from tagloom.operators.joins import salted_lookup
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import sound_vectors
-from tagloom.runtime import stage
+from tagloom.runtime import Scratch
 
 
 def with_logits(
@@ -41,6 +41,7 @@ def with_joined_logits(
     id_col: str,
     text_col: str = "abstract_text",
     count_tokens: bool = False,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """``with_logits`` for a sparse table of ``code``, ``token_id`` and ``weight`` that is too large to broadcast.
 
@@ -52,7 +53,8 @@ def with_joined_logits(
     constant = framing.groupBy("code").agg(F.sum("weight").alias("logit")).agg(by_code).scalar()
 
     tokens = frame.select(id_col, token_frequencies(text_col, tokenizer, max_length).alias("tokens"))
-    occurrences = stage(tokens.dropDuplicates([id_col]), "input-tokens").select(id_col, F.inline("tokens"))
+    scratch = scratch or Scratch(frame.sparkSession, "input-tokens")
+    occurrences = scratch.stage(tokens.dropDuplicates([id_col])).select(id_col, F.inline("tokens"))
     sums = (
         salted_lookup(occurrences, weights, ["token_id"], id_col)
         .dropna(subset="code")

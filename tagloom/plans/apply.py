@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.scoring import with_joined_logits, with_logits
-from tagloom.runtime import TooLargeError
+from tagloom.runtime import Scratch, TooLargeError
 from tagloom.sources.checkpoints import ModelLocation, load_model, load_tokenizer, weight_table_at
 
 logger = logging.getLogger(__name__)
@@ -32,11 +32,13 @@ class Scorer:
             self.model, self.codes, tokenizer = None, table.codes, load_tokenizer(spark, table.vocabulary_path)
             self._joined = table.read(spark, epoch.number), tokenizer, table.codes, table.max_length
 
-    def apply(self, frame: DataFrame, id_col: str, text_col: str, count_tokens: bool = False) -> DataFrame:
+    def apply(
+        self, frame: DataFrame, id_col: str, text_col: str, count_tokens: bool = False, scratch: Scratch | None = None
+    ) -> DataFrame:
         """Add ``logits`` and, on request, the whole text's ``n_tokens``. Rows with one id must have one text."""
         if self.model:
             return with_logits(frame, self.model, text_col, count_tokens)
-        return with_joined_logits(frame, *self._joined, id_col, text_col, count_tokens)
+        return with_joined_logits(frame, *self._joined, id_col, text_col, count_tokens, scratch)
 
 
 def apply_model(

@@ -6,15 +6,20 @@ A JSON line is an envelope with the columns of ``predict_requests``, or else is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.labels import code_array
 from tagloom.functions.requests import EMPTY, MISSING, OK
 from tagloom.functions.scores import DEFAULT_THRESHOLD, decisions
 from tagloom.functions.tokens import logits
+from tagloom.operators.dedup import DIGEST, with_digest
 from tagloom.operators.requests import is_accepted, judge_requests
-from tagloom.operators.scoring import predict
+from tagloom.operators.scoring import predict, with_answers
+from tagloom.plans.apply import Scorer
+from tagloom.runtime import Scratch
 from tagloom.sources import files
 from tagloom.sources.checkpoints import ModelLocation, load_model
 from tagloom.sources.versions import KeyedTable
@@ -39,6 +44,30 @@ def _judged_requests(spark: SparkSession, input_folder: str, options: StreamOpti
     return StreamSource(options, judge_requests(requests))
 
 
+def _respond(
+    source: StreamSource,
+    columns: Sequence[Column | str],
+    output_folder: str,
+    model: ModelLocation,
+    threshold: float,
+    id_col: str | None = None,
+) -> StreamJob:
+    """Append ``columns`` of the answered requests. A model too large to broadcast is joined to each batch."""
+    scorer = Scorer(source.rows.sparkSession, model)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return once_per_id(rows, id_col) if id_col else rows
+
+    def answer_by_join(batch: DataFrame, scratch: Scratch) -> DataFrame:
+        scored = scorer.apply(with_digest(batch, "texts"), DIGEST, "texts", scratch=scratch)
+        return with_answers(scored, scorer.codes, "texts", threshold).select(*columns)
+
+    if scorer.model is None:
+        return source.append_each_batch(distinct(source.rows), answer_by_join, output_folder, "responses")
+    responses = predict(source.rows, scorer.model, "texts", threshold).select(*columns)
+    return source.append(distinct(responses), output_folder, "responses")
+
+
 def answer_request_lines(
     spark: SparkSession,
     input_folder: str,
@@ -49,11 +78,10 @@ def answer_request_lines(
 ) -> StreamJob:
     """Write exactly one row to ``responses`` for each line of some text files, such as ``{"texts": "one text"}``.
 
-    It has the raw ``line``, its ``status`` and, if that is ok, a ``prediction``. There is no shuffle and no state.
+    It has the raw ``line``, its ``status`` and, if that is ok, a ``prediction``. The stream has no state.
     """
     source = StreamSource(options, judge_requests(options.lines(spark, input_folder).withColumn("body", F.col("line"))))
-    answers = predict(source.rows, load_model(spark, model), "texts", threshold)
-    return source.append(answers.select("line", "status", "prediction"), output_folder, "responses")
+    return _respond(source, ["line", "status", "prediction"], output_folder, model, threshold)
 
 
 def predict_stream(
@@ -68,11 +96,10 @@ def predict_stream(
 
     A request that is rejected, or has no ``request_id`` to know it by, also keeps its raw ``body``.
     """
-    source = _judged_requests(spark, input_folder, options)
-    answers = predict(source.rows, load_model(spark, model), "texts", threshold)
     body = F.when(~is_accepted() | F.col("request_id").isNull(), F.col("body")).alias("body")
-    responses = once_per_id(answers.select("request_id", "caller", "status", "prediction", body), "request_id")
-    return source.append(responses, output_folder, "responses")
+    columns = "request_id", "caller", "status", "prediction", body
+    source = _judged_requests(spark, input_folder, options)
+    return _respond(source, columns, output_folder, model, threshold, id_col="request_id")
 
 
 def track_request_status(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagloom.functions.arrays import computed_once
-from tagloom.runtime import session_settings
+from tagloom.plans.outputs import write_table
+from tagloom.runtime import Scratch, session_settings
 from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS, read_file_stream
 from tagloom.sources.versions import KeyedTable
@@ -104,6 +105,21 @@ class StreamSource:
         writer = results.writeStream.format("parquet").option("path", path)
         return self.run(writer, output_folder, lambda: reader.parquet(path))
 
+    def append_each_batch(
+        self, rows: DataFrame, compute: Callable[[DataFrame, Scratch], DataFrame], output_folder: str, name: str
+    ) -> StreamJob:
+        """``append`` for results that only a batch query can ``compute``. A replayed batch replaces its own folder."""
+        spark, path = rows.sparkSession, files.join(output_folder, name)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(spark, name) as scratch:
+                write_table(compute(scratch.stage(batch), scratch), path, f"batch={batch_id}")
+
+        def read() -> DataFrame:
+            return spark.read.parquet(path, recursiveFileLookup=True)
+
+        return self.run(rows.writeStream.foreachBatch(write_batch), output_folder, read)
+
     def keep_current(self, aggregated: DataFrame, table: KeyedTable, output_folder: str) -> StreamJob:
         """Upsert the changed rows of a streaming aggregation. A replayed batch upserts the same rows again."""
         writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

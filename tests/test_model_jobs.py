@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tagloom.models import base
 from tagloom.plans import evaluate, predict
 from tagloom.plans.apply import apply_model
-from tagloom.queries import scoring
+from tagloom.queries import scoring, streams
 from tagloom.queries.inputs import given_checkpoint, given_run
 from tagloom.runtime import TooLargeError
 from tagloom.sources import checkpoints
@@ -57,6 +57,7 @@ def test_publishing_replaces_the_model_only_when_it_is_complete(spark, medium_di
         pytest.param(scoring.predict_texts, scoring.PREDICT_TEXTS_SQL, id="predictions"),
         pytest.param(scoring.evaluate_checkpoint, scoring.EVALUATE_CHECKPOINT_SQL, id="metrics"),
         pytest.param(scoring.metrics_by_text_length, scoring.METRICS_BY_TEXT_LENGTH_SQL, id="lengths"),
+        pytest.param(streams.predict_stream, streams.PREDICT_STREAM_SQL, id="stream"),
     ],
 )
 def test_a_model_too_large_to_fetch_gives_the_same_by_join(spark, awkward_dir, no_weights_fetched, query, sql):
