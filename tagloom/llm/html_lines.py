@@ -32,6 +32,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits, and eight are already too many for a character.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Place(NamedTuple):
@@ -78,7 +80,7 @@ def text_lines(html: str) -> list[Line]:
     for number, (text, raw_tag, raw_text, slash, tag, attributes) in enumerate(zip(*[pieces] * 6), 1):
         # Furniture inside a line, such as a button, adds nothing to it.
         if text and (place := stack[-1][1]).is_furniture <= line_place.is_furniture:
-            parts.append(unescape(text))
+            parts.append(unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)))
             is_link = is_link and (place.in_link or not any(map(str.isalnum, parts[-1])))
         if raw_text and raw_tag.lower() == "title":
             lines.append(Line(raw_text, Place("title", is_furniture=True), False))
