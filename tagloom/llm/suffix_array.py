@@ -21,7 +21,7 @@ def enhanced_suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     The symbols must not be negative, and the last one must occur nowhere else.
     """
     size, place_bits = len(symbols), len(symbols).bit_length()
-    ranks, span, levels = symbols, 1, []
+    ranks, span, levels, order = symbols, 1, [], np.arange(len(symbols))
     while True:
         rank_bits = max(int(ranks.max()).bit_length(), 1)
         n_joined = max((63 - place_bits) // rank_bits, 2)
@@ -30,12 +30,15 @@ def enhanced_suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for later in (ranks[step * span :] for step in range(1, n_joined)):
             keys <<= rank_bits
             keys[: len(later)] |= later
+        # After the first few bytes, the order so far is nearly right, and a merge sort has little left to do.
+        keys, kind = keys.take(order), "stable" if span > 1 else "quicksort"
         if n_joined * rank_bits + place_bits < 64:
-            # Sorting keys that carry their places is several times as fast as an indirect sort.
-            keys = np.sort(keys << place_bits | np.arange(size))
+            # Sorting keys that carry their places is faster than an indirect sort.
+            keys = np.sort(keys << place_bits | order, kind=kind)
             order, keys = keys & (1 << place_bits) - 1, keys >> place_bits
         else:
-            keys = keys[order := np.argsort(keys)]
+            moves = np.argsort(keys, kind=kind)
+            order, keys = order[moves], keys[moves]
         names = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
         if size == 1 or names[-1] == size - 1:
             break
