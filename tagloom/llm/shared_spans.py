@@ -3,28 +3,25 @@
 A *window* is any ``width`` consecutive bytes of a text. Each window has a key that depends on its bytes alone, and
 a key's *owner* is the first section of the first document that has it. Equal windows therefore have the same owner.
 
-Keys are far too many for one row each. A task reduces a slice of the corpus to its distinct keys and sends them as
-one packed parcel per bucket; the buckets answer each slice with the owners of its shared keys. A key that fills a
-third of the corpus thus reaches its bucket once per slice, and its occurrences never leave their slices.
+Keys are far too many for one row each. A task reduces a slice of the corpus to its distinct keys and sends them in
+parcels to their buckets, which answer each slice with the owners of its shared keys. A key that fills a third of
+the corpus thus reaches its bucket once per slice, and its occurrences never leave their slices.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tagloom.llm.batches import each_group, gathered, mixed_hash, ranges, run_bounds, values_of
+from tagloom.llm import parcels
+from tagloom.llm.batches import gathered, mixed_hash, ranges, run_bounds, values_of
 from tagloom.runtime import Scratch, shuffle_partitions
 
 SECTION_BYTES = 1 << 17
@@ -32,8 +29,6 @@ SECTION_BYTES = 1 << 17
 _SLICE_KEY_BYTES = 4 << 20
 _BUCKET_KEY_BYTES = 8 << 20
 
-# A slice announces its keys from ``first_key`` on to each bucket, and keeps its ``layout`` in a row without one.
-_PARCEL_SCHEMA = "slice bigint, bucket bigint, first_key bigint, columns array<binary>"
 _SPAN_SCHEMA = "doc_id bigint, start bigint, length bigint, owner bigint, owner_section bigint"
 
 
@@ -86,29 +81,14 @@ def shared_spans(texts: DataFrame, n_bytes: int, keying: Keying, scratch: Scratc
     ``texts`` has a ``doc_id``, the ``start`` in that document and a binary ``text``, with ``n_bytes`` in all.
     A span has the ``doc_id``, ``start`` and ``length`` of its bytes, the ``owner`` and the ``owner_section``.
     """
-    spark, parcel_schema = texts.sparkSession, StructType.fromDDL(_PARCEL_SCHEMA)
-    key_bytes = n_bytes * keying.keys_per_byte * keying.dtype.itemsize
-    n_buckets = max(shuffle_partitions(spark), math.ceil(key_bytes / _BUCKET_KEY_BYTES))
-
-    with Scratch(spark, "window-keys") as parcel_scratch:
-        common = keying, to_arrow_schema(parcel_schema)
-        parcels = parcel_scratch.stage(texts.mapInArrow(partial(_announce, *common, n_buckets), parcel_schema))
-        announced = parcels.where(F.col("bucket").isNotNull()).repartitionById(n_buckets, F.col("bucket").cast("int"))
-        answers = announced.mapInArrow(partial(_answer, *common), parcel_schema)
-        returned = answers.union(parcels.where(F.col("bucket").isNull()))
-        by_slice = returned.repartition(n_buckets, "slice").sortWithinPartitions("slice", "bucket")
-        return scratch.stage(by_slice.mapInArrow(partial(_merge_runs, keying.width), _SPAN_SCHEMA))
-
-
-def _pack(*columns: np.ndarray) -> list[bytes]:
-    """Columns byte plane by byte plane, in which the high bytes of numbers compress to almost nothing."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()) for column in columns]
-
-
-def _unpack(packed: bytes, dtype: np.dtype = np.dtype(np.int64)) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), dtype)
+    spark, key_bytes = texts.sparkSession, n_bytes * keying.keys_per_byte * keying.dtype.itemsize
+    route = parcels.Route.to(max(shuffle_partitions(spark), math.ceil(key_bytes / _BUCKET_KEY_BYTES)))
+    with Scratch(spark, "window-keys") as key_scratch:
+        # Once stored, the slices stay the same for the keys and for the runs, even if tasks are run again.
+        sent = key_scratch.stage(texts.mapInArrow(partial(_announce, keying, route), parcels.SCHEMA))
+        answers = route.deliver(sent.where(~F.col("is_direct"))).mapInArrow(partial(_answer, route), parcels.SCHEMA)
+        returned = route.deliver(answers, direct=sent.where("is_direct"))
+        return scratch.stage(returned.mapInArrow(partial(_merge_runs, keying.width), _SPAN_SCHEMA))
 
 
 class _Runs(NamedTuple):
@@ -149,62 +129,59 @@ def _runs(sections: list[tuple[int, int, bytes]], keying: Keying) -> _Runs:
     return _Runs(np.array(doc_ids), np.array(starts), n_runs, np.diff(bounds), keys[bounds[:-1]])
 
 
-def _announce(
-    keying: Keying, schema: pa.Schema, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+Batches = Iterator[pa.RecordBatch]
+
+
+def _slice_hashes(slice_ids: np.ndarray) -> np.ndarray:
+    return mixed_hash([slice_ids.view(np.uint64)]) >> 32
+
+
+def _announce(keying: Keying, route: parcels.Route, batches: Batches) -> Batches:
+    """Send each slice's distinct keys with their first places to the buckets, and its runs ahead to their answers."""
     sections = gathered(_sections(batches, keying.width), lambda section: len(section[2]), SECTION_BYTES)
     all_runs = (_runs(some, keying) for some in sections)
     for number, parts in enumerate(gathered(all_runs, lambda runs: runs.keys.nbytes, _SLICE_KEY_BYTES)):
-        slice_id, runs = number << 32 | TaskContext.get().partitionId(), _Runs(*map(np.concatenate, zip(*parts)))
-        distinct, numbers = np.unique(runs.keys, return_inverse=True)
-        buckets = (mixed_hash(distinct.view(np.uint64).reshape(len(distinct), -1).T) >> 24) % n_buckets
-        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-        renumbered = np.empty_like(order)
-        renumbered[order] = np.arange(len(order))
-        runs, distinct, buckets = runs._replace(keys=renumbered[numbers]), distinct[order], buckets[order]
-        first = runs.first_sections()
-        columns = distinct, runs.doc_ids[first], (runs.starts // SECTION_BYTES)[first]
-        parcels = [(slice_id, None, None, _pack(*runs))] + [
-            (slice_id, int(buckets[start]), start, _pack(*[column[start:stop] for column in columns]))
-            for start, stop in pairwise(run_bounds(buckets).tolist())
-        ]
-        yield pa.record_batch(list(zip(*parcels)), schema=schema)
-
-
-def _answer(keying: Keying, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in each_group(batches, ["bucket"]):
-        parts = [(_unpack(keys, keying.dtype), *map(_unpack, rest)) for keys, *rest in values_of(rows["columns"])]
-        offsets = np.cumsum([0, *(len(part[0]) for part in parts)])
-        keys, owners, sections = map(np.concatenate, zip(*parts))
-        del parts
-        order = np.argsort(keys)
-        sizes = np.diff(run_bounds(keys[order]))
-        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-        starts = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.minimum.reduceat(owners[order], starts), sizes)
-        in_owner = np.where(owners[order] == owner, sections[order], np.iinfo(np.int64).max)
-        owners[order], sections[order] = owner, np.repeat(np.minimum.reduceat(in_owner, starts), sizes)
-
-        shared, answers = np.sort(order), []
-        senders = zip(*rows.select(["slice", "bucket", "first_key"]).to_pydict().values())
-        for sender, offset, own in zip(senders, offsets, np.split(shared, np.searchsorted(shared, offsets[1:]))):
-            if len(own):
-                answers.append((*sender, _pack(own - offset, owners[own], sections[own])))
-        if answers:
-            yield pa.record_batch(list(zip(*answers)), schema=schema)
-
-
-def _merge_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in each_group(batches, ["slice"]):
-        (_, layout), *answers = zip(rows["first_key"].to_pylist(), values_of(rows["columns"]))
-        runs = _Runs(*map(_unpack, layout))
+        slice_id = np.array([number << 32 | TaskContext.get().partitionId()])
+        runs, sender = _Runs(*map(np.concatenate, zip(*parts))), _slice_hashes(slice_id).item()
+        keys, numbers = np.unique(runs.keys, return_inverse=True)
+        runs = runs._replace(keys=numbers)
+        yield route.send_direct(sender % route.n_tasks, [slice_id, *runs])
+
+        first, address = runs.first_sections(), (slice_id.repeat(len(keys)), np.arange(len(keys), dtype=np.int32))
+        owners = runs.doc_ids[first], (runs.starts // SECTION_BYTES).astype(np.int16)[first]
+        buckets = (mixed_hash(keys.view(np.uint64).reshape(len(keys), -1).T) >> 24) % route.n_tasks
+        yield route.send(buckets, [keys, *address, *owners], sender)
+
+
+def _answer(route: parcels.Route, batches: Batches) -> Batches:
+    """Tell the slices the owners of the keys that several of them have."""
+    if not (columns := parcels.received(parcels.contents(batches))):
+        return
+    order = np.argsort(columns[0])
+    sizes = np.diff(run_bounds(columns[0][order]))
+    shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    slice_ids, numbers, docs, sections = (column[shared] for column in columns[1:])
+
+    def least_of_key(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(values, np.cumsum(sizes) - sizes), sizes)
+
+    owners = least_of_key(docs)
+    sections = least_of_key(np.where(docs == owners, sections, np.iinfo(sections.dtype).max))
+    tasks = _slice_hashes(slice_ids) % route.n_tasks
+    yield route.send(tasks, [slice_ids, numbers, owners, sections], TaskContext.get().partitionId())
+
+
+def _merge_runs(width: int, batches: Batches) -> Batches:
+    batches = list(batches)
+    slice_ids, *answers = parcels.received(parcels.contents(batches)) or np.empty((4, 0), np.int64)
+    for slice_id, *columns in map(parcels.unpack, parcels.contents(batches, direct=True)):
+        runs = _Runs(*columns)
         first, section = runs.first_sections(), np.repeat(np.arange(len(runs.n_runs)), runs.n_runs)
         owners, owner_sections = runs.doc_ids[first], (runs.starts // SECTION_BYTES)[first]
         is_shared = np.zeros(len(first), bool)
         is_shared[runs.keys[runs.doc_ids[section] != owners[runs.keys]]] = True
-        for first_key, columns in answers:
-            keys = first_key + _unpack(columns[0])
-            is_shared[keys], owners[keys], owner_sections[keys] = True, _unpack(columns[1]), _unpack(columns[2])
+        keys, *answered = (column[slice_ids == slice_id] for column in answers)
+        is_shared[keys], owners[keys], owner_sections[keys] = True, *answered
 
         bounds = run_bounds(section, is_shared[runs.keys], owners[runs.keys], owner_sections[runs.keys])
         is_span = is_shared[runs.keys[bounds[:-1]]]

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagloom.llm import queries
+from tagloom.llm import parcels, queries
 from tagloom.llm.repeats import find_repeats, remove_repeats, strip_repeats
 from tagloom.llm.suffix_array import RepeatTree
 from tests.helpers import read_rows, sorted_rows
@@ -63,8 +63,10 @@ def test_the_corpus_matches_a_set_of_all_windows(spark, medium_dir):
     assert sorted_rows(queries.repeated_passages(spark, medium_dir)) == expected
 
 
-@pytest.mark.parametrize("family_bytes", [1 << 20, 700])
-def test_odd_texts_and_large_families_lose_exactly_their_repeats(spark, family_bytes):
+@pytest.mark.parametrize(("family_bytes", "fan_out"), [(1 << 20, 2048), (700, 2)])
+def test_odd_texts_and_large_families_lose_exactly_their_repeats(spark, monkeypatch, set_conf, family_bytes, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    set_conf({"spark.sql.shuffle.partitions": "7"})
     chance, base, line, long = random.Random(2), prose(1, 60), prose(2, 12), prose(3, 50_000)
     near = [base[:at] + chance.choice("XYZé") + base[at:] for at in chance.choices(range(0, len(base), 20), k=40)]
     quoting = [f"{prose(seed % 7, 3)} {line} {prose(seed, 9)}" for seed in range(10, 50)]
