@@ -5,7 +5,7 @@ grouped by the first place that has those minimizers, which brings all occurrenc
 out the text that cannot repeat. Each family gets an enhanced suffix array, whose interval tree yields its maximal
 repeats with all their occurrences. Hashes only decide where bytes go; a repeat is always found by comparing bytes.
 
-A family that outgrows ``family_bytes``, such as a huge group of copies, is dealt into parts of that size. Whatever
+A family of over ``family_bytes`` or thousands of spans, such as a huge group of copies, is dealt into parts. What
 is not a later copy within its part is then compared across the parts, window by window, so nothing is missed.
 """
 
@@ -29,6 +29,7 @@ MIN_LENGTH = 50
 FAMILY_BYTES = 1 << 20
 
 _FAMILY = ["owner", "owner_section"]
+_FAMILY_SPANS, _PART_SPANS = 2048, 512
 _SORTED_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
 _OCCURRENCE_COLUMNS = ["repeat_id", "first_doc", "doc_id", "start", "length"]
@@ -112,8 +113,10 @@ def _total_bytes(texts: DataFrame) -> int:
 
 def _passages_by_part(texts: DataFrame, spans: DataFrame, family_bytes: int, scratch: Scratch) -> DataFrame:
     """The bytes of every span, sorted into the parts of their families."""
-    sizes = spans.groupBy(*_FAMILY).agg(F.ceil(F.sum("length") / family_bytes).alias("n_parts"))
-    sized = lookup(spans, scratch.stage(sizes.where(F.col("n_parts") > 1)), _FAMILY, "doc_id")
+    fill, n_spans = F.sum("length") / family_bytes, F.count("*")
+    is_large = (fill > 1) | (n_spans > _FAMILY_SPANS)
+    n_parts = F.when(is_large, F.ceil(F.greatest(fill, n_spans / _PART_SPANS))).alias("n_parts")
+    sized = lookup(spans, scratch.stage(spans.groupBy(*_FAMILY).agg(n_parts).dropna()), _FAMILY, "doc_id")
     part = F.xxhash64(*_FAMILY, F.pmod(F.xxhash64("doc_id", "start"), F.col("n_parts")))
     span = F.struct("start", "length", part.alias("part"), F.col("n_parts").isNotNull().alias("is_dealt"))
     wanted = sized.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
