@@ -13,11 +13,11 @@ import numpy as np
 
 from tagloom.llm.batches import HASH_FACTOR, portions
 
-LATTICE_CHARS = 1 << 18
+LATTICE_CHARS = 1 << 17
 
 _CHAR_BITS = 21
 _TEXT_END = (1 << _CHAR_BITS) - 1
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 
 
 class Stretch(NamedTuple):

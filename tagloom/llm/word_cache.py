@@ -9,7 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tagloom.llm.batches import binary_column, byte_rows, mixed_hash, ranges
 from tagloom.models.ragged import Ragged
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # A key is a word's bytes, padded with zeros, and then its length. Longer words are not kept.
 _KEY_BYTES = 24
