@@ -56,7 +56,7 @@ class Place(NamedTuple):
 
 
 class Line(NamedTuple):
-    """The text of one block, with references decoded and single spaces. A link line has no text outside links."""
+    """The text of one block, with references decoded and single spaces. A link line has words only in links."""
 
     text: str
     place: Place
@@ -65,7 +65,7 @@ class Line(NamedTuple):
 
 def text_lines(html: str) -> list[Line]:
     """A page's lines in order, its title included. Broken markup is read as a browser would, within reason."""
-    lines, parts, is_link = [], [], True
+    lines, parts, words_in_link = [], [], set()
     stack, n_open = [("", Place())], Counter()
     line_place = stack[0][1]
 
@@ -81,15 +81,16 @@ def text_lines(html: str) -> list[Line]:
         # Furniture inside a line, such as a button, adds nothing to it.
         if text and (place := stack[-1][1]).is_furniture <= line_place.is_furniture:
             parts.append(unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)))
-            is_link = is_link and (place.in_link or not any(map(str.isalnum, parts[-1])))
+            if any(map(str.isalnum, parts[-1])):
+                words_in_link.add(place.in_link)
         if raw_text and raw_tag.lower() == "title":
             lines.append(Line(raw_text, Place("title", is_furniture=True), False))
         if not tag:
             continue
         if (tag := tag.lower()) in _BLOCKS:
             if parts and (joined := " ".join("".join(parts).split())):
-                lines.append(Line(joined, line_place, is_link))
-            parts, is_link = [], True
+                lines.append(Line(joined, line_place, words_in_link == {True}))
+            parts, words_in_link = [], set()
             if n_open["p"] and not slash:
                 close("p")
             if not slash and tag in ("li", "dt", "dd", "td", "th") and stack[-1][1].block == tag:

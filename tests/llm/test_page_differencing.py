@@ -78,6 +78,7 @@ def test_odd_rows_and_an_empty_table(spark):
         ("<ul><li><a>Home</a> | <a>About</a></ul><p>See <a>this</a>.<form>Search</form>", ["See this."]),
         ("<form><main><table><tr><td>a<td>b</table></main></form>", ["a", "b"]),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER} A"]),
+        ("<p>* * *<p>😀", ["* * *", "😀"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
