@@ -15,7 +15,7 @@ from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.encoder import EncoderModel
 from tagloom.models.linear import TfidfModel, TokenSumModel
 from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, SPECIAL_TOKENS, TermTokenizer
-from tagloom.operators.examples import TRAIN, VAL, in_split, usable_examples
+from tagloom.operators.examples import TRAIN, VAL, check_examples, in_split, usable_examples
 from tagloom.operators.metrics import macro_metrics
 from tagloom.operators.rows import align_features_labels
 from tagloom.operators.scoring import with_dense_logits
@@ -55,12 +55,12 @@ class TrainingData:
     codes: Sequence[str] = SUBJECT_CODES
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The train and val examples that have a text and a valid label vector."""
+        """The train and val examples with their ``labels``, null if invalid, and whether they are ``usable``."""
         train, val = (
             read_examples(spark, path, [name], self.text_col, self.label_col)
             for path, name in ((self.train_path, TRAIN), (self.val_path, VAL))
         )
-        return usable_examples(spread(train, "example_id"), len(self.codes)), usable_examples(val, len(self.codes))
+        return check_examples(spread(train, "example_id"), len(self.codes)), check_examples(val, len(self.codes))
 
 
 def _load_start(spark: SparkSession, start: ModelLocation, destination: str) -> TrainableModel:
@@ -188,7 +188,7 @@ def train_tfidf_classifier(
 ) -> TrainingRun:
     """Train a linear classifier on TF-IDF of whole texts. It needs no given vocabulary."""
     train, val = data.read(spark)
-    model = fit_tfidf_features(train, listed_terms).with_head(data.codes)
+    model = fit_tfidf_features(train.where("usable"), listed_terms).with_head(data.codes)
     return _fit_new(model, train, val, settings, save_folder, resume)
 
 

@@ -71,6 +71,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder with all that is in it."""
         self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

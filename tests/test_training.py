@@ -144,10 +144,11 @@ def test_a_label_with_200_examples_is_learned_however_many_others_there_are(spar
     assert on_tokens.history[-1].val_f1 >= 0.95 and on_tfidf.history[-1].val_f1 >= 0.95
 
 
-def test_the_val_loss_is_the_mean_of_the_batch_means(spark, awkward_dir, tmp_path):
+def test_the_val_loss_is_the_mean_of_the_batch_means(spark, awkward_dir, tmp_path, caplog):
     data, settings = data_at(table_path(awkward_dir, "split_examples")), TrainingSettings(epochs=1, batch_size=50)
     run = train.train_classifier(spark, data, table_path(awkward_dir, "wordpieces"), str(tmp_path), settings=settings)
-    scored = with_logits(data.read(spark)[1], run.model).select("example_id", "logits", "labels")
+    assert "examples without a text or a vector of 15 bits" in caplog.text
+    scored = with_logits(data.read(spark)[1].where("usable"), run.model).select("example_id", "logits", "labels")
     _, logits, true = map(np.array, zip(*sorted_rows(scored)))
     batch_losses = [mean_loss(logits[at : at + 50], true[at : at + 50]) for at in range(0, len(true), 50)]
     assert run.history[0].val_loss == pytest.approx(np.mean(batch_losses)) != mean_loss(logits, true)
