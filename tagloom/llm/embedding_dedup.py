@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,21 @@ def is_finite_vector(vector: Column | str) -> Column:
     return F.coalesce(F.forall(vector, lambda component: F.abs(component) < math.inf), F.lit(False))
 
 
+class Windows(NamedTuple):
+    """For each line: every vector's place in its order, and the places at which each query's window starts and ends."""
+
+    places: np.ndarray
+    bounds: np.ndarray
+
+    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """In how many windows of each of some queries each of some other vectors lies."""
+        counts = np.zeros((len(queries), len(others)), np.uint8)
+        for places, (low, high) in zip(self.places.take(others, axis=1), self.bounds.take(queries, axis=2)[..., None]):
+            # Unsigned subtraction wraps around, so one comparison tests both ends of the window.
+            counts += (places - low < high - low).view(np.uint8)
+        return counts
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     """A link at exactly ``min_cosine`` is missed with probability ``miss_rate`` at most; closer ones more rarely."""
@@ -80,46 +96,55 @@ class CollisionSearch:
                     numbered = rows.append_column("cut", pa.array(np.full(len(rows), cut)))
                     yield numbered.append_column("cell", pa.array(self.cells(vectors, n_planes, cut)))
 
-    def candidates(self, queries: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For blocks of unit ``queries``: the first one's place, and which ``others`` each collides with enough."""
+    def windows(self, queries: np.ndarray, others: np.ndarray) -> Windows:
+        """Sort the projections of the unit vectors ``others``, and centre a window on each of the ``queries``."""
         lines = np.random.default_rng([self.seed, 0]).standard_normal((self.n_projections, others.shape[1]))
         projected, place_type = lines @ others.T, np.min_scalar_type(len(others))
-        places = np.argsort(np.argsort(projected)).astype(place_type)
         edges = (lines @ queries.T)[:, None] + [[-self.half_window], [self.half_window]]
-        windows = np.array(list(map(np.searchsorted, np.sort(projected), edges)), place_type)
-        needed = self.min_collisions
-        for first in range(0, len(queries), _COUNTED_ROWS):
-            block = windows[:, :, first : first + _COUNTED_ROWS, None]
-            collisions = np.zeros((block.shape[2], len(others)), np.uint8)
-            for line_places, (low, high) in zip(places, block):
-                # Unsigned subtraction wraps around, so one comparison tests both ends of the window.
-                collisions += (line_places - low < high - low).view(np.uint8)
-            yield first, collisions >= needed
+        bounds = np.array(list(map(np.searchsorted, np.sort(projected), edges)), place_type)
+        return Windows(np.argsort(np.argsort(projected)).astype(place_type), bounds)
 
     def link(self, left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each vector with a link in a tile: how many rows it links to, and a vector that it is connected with."""
-        sides = [_vectors(left), _vectors(right)]
-        norms = [np.linalg.norm(vectors, axis=1) for vectors in sides]
-        n_planes, cut = left["n_planes"][0].as_py(), left["cut"][0].as_py()
-        earlier_cells = [[self.cells(vectors, n_planes, earlier) for vectors in sides] for earlier in range(cut)]
         tile = left if left is right else pa.concat_batches([left, right])
-        n_copies, n_links, forest = tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64), Forest(len(tile))
-        for first, passed in self.candidates(*[vectors / norm[:, None] for vectors, norm in zip(sides, norms)]):
-            passed = np.triu(passed, first + 1) if left is right else passed
-            rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
-            passed, rows = passed[np.ix_(rows, columns)], rows + first
-            # A pair belongs to the first cut that leaves it together.
-            for row_cells, column_cells in earlier_cells:
-                passed &= row_cells[rows, None] != column_cells[columns]
-            cosines = sides[0][rows] @ sides[1][columns].T / (norms[0][rows, None] * norms[1][columns])
-            row, column = np.nonzero(passed & (cosines >= self.min_cosine))
-            ends = np.stack([rows[row], columns[column] + len(tile) - len(right)])
-            np.add.at(n_links, ends.ravel(), n_copies[ends[::-1].ravel()])
-            forest.join(*ends)
+        vectors, n_copies, first_right = _vectors(tile), tile["n_copies"].to_numpy(), len(tile) - len(right)
+        norms, n_links, forest = np.linalg.norm(vectors, axis=1), np.zeros(len(tile), np.int64), Forest(len(tile))
+        units, n_planes, needed = vectors / norms[:, None], tile["n_planes"][0].as_py(), self.min_collisions
+        windows = self.windows(units[: len(left)], units[first_right:])
+        earlier = [self.cells(vectors, n_planes, cut) for cut in range(tile["cut"][0].as_py())]
+        for rows, columns, is_new in _new_pairs(len(left), first_right, len(tile), earlier):
+            passed = is_new & (windows.collisions(rows, columns - first_right) >= needed)
+            in_row, in_column = passed.any(axis=1), passed.any(axis=0)
+            rows, columns, passed = rows[in_row], columns[in_column], passed[in_row][:, in_column]
+            passed &= vectors[rows] @ vectors[columns].T / (norms[rows, None] * norms[columns]) >= self.min_cosine
+            n_links[rows] += passed @ n_copies[columns]
+            n_links[columns] += n_copies[rows] @ passed
+            row, column = np.nonzero(passed & (forest.roots[rows, None] != forest.roots[columns]))
+            forest.join(rows[row], columns[column])
         ids, linked = tile["id"].to_numpy(), np.flatnonzero(n_links)
         yield pa.record_batch({"id": ids[linked], "other": ids[forest.roots[linked]], "n_links": n_links[linked]})
 
 
+def _new_pairs(
+    n_left: int, first_right: int, size: int, earlier_cells: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of a tile's rows and columns, and which of their pairs no earlier block or earlier cut has had.
+
+    Rows are ordered by their earlier cells, so that a dense cluster, which most cuts leave whole, is passed over.
+    """
+    order = np.lexsort([np.arange(n_left), *(cells[:n_left] for cells in reversed(earlier_cells))])
+    ranks = np.append(np.argsort(order), np.arange(n_left, size))
+    for first in range(0, n_left, _COUNTED_ROWS):
+        rows, columns = order[first : first + _COUNTED_ROWS], np.flatnonzero(ranks >= max(first, first_right))
+        for cells in earlier_cells:
+            if not np.ptp(cells[rows]):
+                columns = columns[cells[columns] != cells[rows[0]]]
+        is_new = ranks[rows, None] < ranks[columns]
+        for cells in earlier_cells:
+            is_new &= cells[rows, None] != cells[columns]
+        yield rows, columns, is_new
+
+
 def _vectors(rows: pa.RecordBatch) -> np.ndarray:
     """The embeddings in double precision, each scaled by a power of two so that no square overflows."""
     vectors = matrix_from_arrow(rows["embedding"], len(rows["embedding"][0])).astype(np.float64)

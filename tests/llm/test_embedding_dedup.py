@@ -62,6 +62,7 @@ def test_the_collision_count_meets_its_recall_and_rejects_far_pairs():
     for seed in range(8):
         left = np.array([turned(chance, vector, 1.0) for vector in chance.standard_normal((500, 64))])
         right = np.array([turned(chance, vector, 0.98) for vector in left])
-        blocks = np.vstack([block for _, block in CollisionSearch(miss_rate=0.05, seed=seed).candidates(left, right)])
-        missed, passed = missed + 500 - np.trace(blocks), passed + blocks.sum() - np.trace(blocks)
+        search = CollisionSearch(miss_rate=0.05, seed=seed)
+        enough = search.windows(left, right).collisions(np.arange(500), np.arange(500)) >= search.min_collisions
+        missed, passed = missed + 500 - np.trace(enough), passed + enough.sum() - np.trace(enough)
     assert 0 < missed <= 0.025 * 4000 and passed < 10
