@@ -42,6 +42,7 @@ class Place(NamedTuple):
     block: str = "html"
     container: int = 0
     in_article: bool = False
+    in_main: bool = False
     is_furniture: bool = False
     in_header: bool = False
     in_link: bool = False
@@ -113,12 +114,13 @@ def _inside(outer: Place, tag: str, attributes: str, number: int) -> Place:
         # Whole pages are sometimes wrapped in a form, or have classes that name their sidebar.
         is_furniture = False
     else:
-        is_marked = tag in _FURNITURE or (tag == "header" and not outer.in_article)
+        is_marked = tag in _FURNITURE or (tag == "header" and not (outer.in_article or outer.in_main))
         is_furniture = outer.is_furniture or is_marked or (bool(attributes) and _marks_furniture(tag, attributes))
     return Place(
         tag if tag in _BLOCKS else outer.block,
         number if tag in _CONTAINERS and not outer.in_article else outer.container,
         outer.in_article or tag == "article",
+        outer.in_main or tag == "main",
         is_furniture,
         outer.in_header or tag == "header",
         outer.in_link or tag == "a",

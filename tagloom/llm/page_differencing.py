@@ -110,6 +110,9 @@ def main_text(lines: Sequence[Line], neighbours: Sequence[bytes]) -> tuple[str,
     [(body, _)] = weights.most_common(1)
     in_body = [place for place in own if lines[place].place.container == body]
     is_article = lines[in_body[0]].place.in_article
+    # A template's heading after the article, such as "Comments", starts a part that differs but is not the article.
+    headings = (place for place in shared if lines[place].place.is_heading and lines[place].place.container != body)
+    end = min((place for place in headings if place > in_body[-1] and _weight(lines[place])), default=len(lines))
 
     def is_kept(place: int, line: Line) -> bool:
         where = line.place
@@ -119,7 +122,7 @@ def main_text(lines: Sequence[Line], neighbours: Sequence[bytes]) -> tuple[str,
             return place not in shared or (where.is_prose and not line.is_link)
         return place not in shared and not line.is_link and (not is_article or where.block == "h1")
 
-    kept = [place for place, line in enumerate(lines) if is_kept(place, line)]
+    kept = [place for place, line in enumerate(lines[:end]) if is_kept(place, line)]
     return "\n\n".join(lines[place].text for place in kept), len(shared.difference(kept))
 
 

@@ -56,6 +56,13 @@ def test_a_copy_at_the_nearest_url_is_passed_over(spark):
     assert original == "\n\n".join(story) and original in copy
 
 
+def test_unmarked_comments_under_a_shared_heading_are_left_out(spark):
+    stories = {one: prose(one, 40) for one in range(2)}
+    pages = (f"<div><p>{own}</div><h3>Replies</h3><div><p>{prose(-one - 1, 9)}</div>" for one, own in stories.items())
+    rows = [(one, f"//site/{one}", page) for one, page in enumerate(pages)]
+    assert dict(sorted_rows(extract_main_text(table(spark, rows, SCHEMA)).select("page_id", "text"))) == stories
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = [f"Line {number}" for number in range(30_000)]
     rows = [(1, None, "<p>No address"), (2, "no host", "plain"), (3, "//a/", None), (4, "//a/b", "")]
@@ -79,6 +86,7 @@ def test_odd_rows_and_an_empty_table(spark):
         ("<form><main><table><tr><td>a<td>b</table></main></form>", ["a", "b"]),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER} A"]),
         ("<p>* * *<p>😀", ["* * *", "😀"]),
+        ("<header><h1>Site</h1></header><main><header><h1>Head</h1></header><p>kept", ["Head", "kept"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
