@@ -58,6 +58,17 @@ def connected_components(links: DataFrame, scratch: Scratch, task_links: int = T
     return labels
 
 
+def named_components(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``connected_components``, but ``component_id`` is the smallest ``name`` among a component's ``nodes(id, name)``.
+
+    Ids must be unique. Names need not be, and a shared name links nothing.
+    """
+    roots = connected_components(links, scratch).toDF("id", "root")
+    members = scratch.stage(nodes.select("id", "name").join(roots, "id"))
+    names = scratch.stage(members.groupBy("root").agg(F.min("name").alias("component_id")))
+    return lookup(members, names, ["root"], "id").select("id", "component_id")
+
+
 def _merge_neighbours(links: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Group the nodes by the neighbour that they choose, and name each group after its smallest member."""
     favourite = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("id", "other")])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.components import Forest, connected_components
+from tagloom.llm.components import Forest, named_components
 from tagloom.llm.skew import compare_in_buckets, lookup
 from tagloom.models.ragged import matrix_from_arrow
 from tagloom.runtime import Scratch, stage
@@ -157,9 +157,9 @@ def embedding_components(
     """Each row's ``vec_id``, ``n_links``, ``component_id`` (the smallest id it can reach) and whether it is ``kept``.
 
     Only vectors of equal length and equal ``label`` are compared. Nothing links to a row with a null label, or
-    with a vector that is null, empty, zero or not finite. Repeated rows count as copies of each other, a row
-    without an id is left out, and an empty table gives an empty result. Identical vectors are searched only once
-    and links are counted where they are found, so no group of copies is ever expanded into pairs.
+    with a vector that is null, empty, zero or not finite. Rows that share an id are each judged by their own
+    vector, a row without an id is left out, and an empty table gives an empty result. Identical vectors are searched
+    only once and links are counted where they are found, so no group of copies is ever expanded into pairs.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", label).toDF("vec_id", "embedding", "label")
     is_usable = F.col("label").isNotNull() & is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)
@@ -167,19 +167,21 @@ def embedding_components(
     rows = rows.where(F.col("vec_id").isNotNull()).withColumn("digest", digest)
 
     with Scratch(embeddings.sparkSession, "embedding-dedup") as scratch:
+        # Vector ids may repeat, so each distinct vector gets a number, which storing it fixes for good.
         distinct = scratch.stage(
             rows.where(is_usable)
             .groupBy("digest", "label", "embedding", F.size("embedding").alias("width"))
-            .agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies"))
+            .agg(F.min("vec_id").alias("name"), F.count("*").alias("n_copies"))
+            .withColumn("id", F.monotonically_increasing_id())
         )
         found = scratch.stage(_search_labels(distinct, search, scratch))
         grouped = scratch.stage(
             distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-            .join(connected_components(found, scratch), "id", "left")
+            .join(named_components(distinct, found, scratch), "id", "left")
             .select(
                 "digest",
                 (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
-                F.coalesce("component_id", "id").alias("component_id"),
+                F.coalesce("component_id", "name").alias("component_id"),
             )
             .where(F.col("n_links") > 0)
         )

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tagloom.llm.batches import prepare_session, utf8_bytes, values_of
-from tagloom.llm.components import Forest, connected_components
-from tagloom.llm.skew import compare_in_buckets, lookup
+from tagloom.llm.components import Forest, named_components
+from tagloom.llm.skew import compare_in_buckets, lookup, split_repeated
 from tagloom.runtime import Scratch, broadcast_if_small, stage
 
 SHINGLE_WORDS = 4
@@ -67,8 +67,8 @@ def simhash_components(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
-    Texts without words, null ones too, all link with each other. Repeated rows each get a row, a row without an
-    id gets none, and an empty table gives an empty result.
+    Texts without words, null ones too, all link with each other. Rows that share an id are each judged by their own
+    text, a row without an id gets no result, and an empty table gives an empty one.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     prints = identified.select(F.col("doc_id").cast("bigint"), fingerprint("text", shingle_words).alias("fingerprint"))
@@ -78,10 +78,20 @@ def simhash_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns, and rows without an id."""
+    """Keep the document with the smallest id of each component, with all its columns, and rows without an id.
+
+    Of rows with the same id and the same fingerprint one stays, the first in the order of their JSON form.
+    """
     components = simhash_components(docs, shingle_words, max_distance)
-    surplus = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(broadcast_if_small(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")
+    is_first = F.col("doc_id") == F.col("component_id")
+    unique, repeated = split_repeated(docs, "doc_id")
+    surplus = components.where(~is_first).select("doc_id")
+    kept = unique.join(broadcast_if_small(surplus), unique["doc_id"] == surplus["doc_id"], "left_anti")
+
+    keys = ["doc_id", "fingerprint"]
+    tied = repeated.select(F.col("doc_id").cast("bigint"), fingerprint("text", shingle_words), F.struct("*"))
+    untied = tied.toDF(*keys, "row").groupBy(*keys).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.union(untied.join(components.where(is_first), keys, "left_semi").select("row.*"))
 
 
 def link_fingerprints(
@@ -96,21 +106,20 @@ def link_fingerprints(
         raise ValueError(f"the distance must be from 0 to {2 * len(SEGMENTS) - 1}")
     with Scratch(prints.sparkSession, "simhash") as scratch:
         prints = scratch.stage(prints.select("doc_id", "fingerprint"))
-        distinct = scratch.stage(
-            prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies"))
-        )
+        # The nodes of the graph are the distinct fingerprints, which serve as their own ids.
+        by_print = prints.groupBy(F.col("fingerprint").alias("id"))
+        distinct = scratch.stage(by_print.agg(F.min("doc_id").alias("name"), F.count("*").alias("n_copies")))
         masks = _exact_masks(distinct.count(), max_distance, bucket_rows)
-        keyed = distinct.select("id", "fingerprint").mapInArrow(
-            functools.partial(_with_keys, masks=masks),
-            "id bigint, fingerprint bigint, codeword int, exact_bits bigint, is_home boolean",
+        keyed = distinct.select("id").mapInArrow(
+            functools.partial(_with_keys, masks=masks), "id bigint, codeword int, exact_bits bigint, is_home boolean"
         )
         verify = functools.partial(_verified_links, max_distance=max_distance)
         keys = ["codeword", "exact_bits"]
         links = compare_in_buckets(keyed, keys, verify, "id bigint, other bigint", tile_rows, scratch)
         grouped = scratch.stage(
-            distinct.join(connected_components(links, scratch), "id", "left")
+            distinct.join(named_components(distinct, links, scratch), "id", "left")
             .where(F.col("component_id").isNotNull() | (F.col("n_copies") > 1))
-            .select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+            .select(F.col("id").alias("fingerprint"), F.coalesce("component_id", "name").alias("component_id"))
         )
         labelled = lookup(prints, grouped, ["fingerprint"], "doc_id")
         component_id = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -162,13 +171,12 @@ def _exact_masks(n_prints: int, max_distance: int, bucket_rows: int) -> list[tup
 
 def _with_keys(batches: Iterator[pa.RecordBatch], masks: list[tuple[range, int]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, prints = batch["id"].to_numpy(), batch["fingerprint"].to_numpy()
+        prints = batch["id"].to_numpy()
         for number, (segment, mask) in enumerate(masks):
             places, codewords, is_home = nearby_codewords(prints >> segment.start & (1 << len(segment)) - 1)
             yield pa.record_batch(
                 {
-                    "id": ids[places],
-                    "fingerprint": prints[places],
+                    "id": prints[places],
                     "codeword": (codewords * len(masks) + number).astype(np.int32),
                     "exact_bits": prints[places] & np.uint64(mask).view(np.int64),
                     "is_home": is_home,
@@ -179,8 +187,8 @@ def _with_keys(batches: Iterator[pa.RecordBatch], masks: list[tuple[range, int]]
 def _verified_links(left: pa.RecordBatch, right: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
     """A forest that connects what the links of a tile connect, so that a dense cluster gives few rows."""
     tile = left if left is right else pa.concat_batches([left, right])
-    ids, prints, forest = tile["id"].to_numpy(), tile["fingerprint"].to_numpy().view(np.uint64), Forest(len(tile))
-    is_home = tile["is_home"].to_numpy(zero_copy_only=False)
+    ids, is_home = tile["id"].to_numpy(), tile["is_home"].to_numpy(zero_copy_only=False)
+    prints, forest = ids.view(np.uint64), Forest(len(tile))
     sides = slice(0, len(left)), slice(len(tile) - len(right), len(tile))
     for hosts, guests in [sides] if left is right else [sides, sides[::-1]]:
         at_home, step = hosts.start + np.flatnonzero(is_home[hosts]), max(_COMPARED_PAIRS // len(tile), 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.batches import each_group
 from tagloom.operators.joins import salted_lookup
-from tagloom.runtime import Scratch, ship_package, shuffle_partitions
+from tagloom.runtime import Scratch, broadcast_if_small, ship_package, shuffle_partitions, stage
 
 BROADCAST_ROWS = 100_000
 
@@ -22,6 +22,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Co
     return salted_lookup(rows, table, keys, spread_by)
 
 
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is unique or null, and the others. Only the keys are counted to tell them apart."""
+    counts = rows.select(key).dropna().groupBy(key).count()
+    repeated = stage(counts.where(F.col("count") > 1).select(key), "repeated-keys")
+    if repeated.isEmpty():
+        return rows, rows.where(F.lit(False))
+    is_repeated, repeated = rows[key] == repeated[key], broadcast_if_small(repeated)
+    return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")
+
+
 def compare_in_buckets(
     rows: DataFrame, keys: Sequence[str], compare: Comparison, schema: str, block_rows: int, scratch: Scratch
 ) -> DataFrame:

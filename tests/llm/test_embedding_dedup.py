@@ -66,3 +66,10 @@ def test_the_collision_count_meets_its_recall_and_rejects_far_pairs():
         enough = search.windows(left, right).collisions(np.arange(500), np.arange(500)) >= search.min_collisions
         missed, passed = missed + 500 - np.trace(enough), passed + enough.sum() - np.trace(enough)
     assert 0 < missed <= 0.025 * 4000 and passed < 10
+
+
+def test_a_shared_id_links_neither_vectors_nor_labels(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.01], 1), (1, [1.0, 0.0, 0.0], 0), (2, [1.0, 0.02], 0)]
+    rows += [(2, [0.0, 1.0], 0), (3, [0.01, 1.0], 0)]
+    found = sorted_rows(embedding_components(table(spark, rows, SCHEMA)))
+    assert [row[:3] for row in found] == [(1, 0, 1), (1, 0, 1), (1, 1, 1), (2, 1, 1), (2, 1, 2), (3, 1, 2)]

@@ -41,7 +41,18 @@ def test_odd_long_and_repeated_rows(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row[0] for row in sorted_rows(kept)] == [None, *sorted(one for one, _ in rows if first[one] == one)]
+    assert [row[0] for row in sorted_rows(kept)] == [None, *sorted(set(first.values()))]
+
+
+def test_a_shared_id_neither_links_nor_drops_different_texts(spark):
+    first, second, alone = prose(1, 20_000), prose(2, 20_000), prose(3, 50)
+    rows = [(1, first), (2, f"{first} {prose(4, 40)}"), (2, second), (2, alone), (3, f"{second} {prose(5, 40)}")]
+    assert [row[:2] for row in sorted_rows(simhash.drop_near_duplicates(documents(spark, rows * 2)))] == sorted(
+        [(1, first), (2, second), (2, alone)]
+    )
+
+    prints = report_frame(spark, [(1, 0), (2, 1), (2, -1), (3, -2)], "doc_id bigint, fingerprint bigint")
+    assert sorted_rows(simhash.link_fingerprints(prints)) == [(1, 0, 1), (2, -1, 2), (2, 1, 1), (3, -2, 2)]
 
 
 def test_an_empty_table(spark):
