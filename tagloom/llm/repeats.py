@@ -15,15 +15,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from tagloom.llm.batches import portions, prepare_session, run_bounds, slices, utf8_bytes, values_of, whole_groups
 from tagloom.llm.shared_spans import Minimizers, WholeWindows, shared_spans
-from tagloom.llm.skew import lookup
+from tagloom.llm.skew import lookup, split_repeated
 from tagloom.llm.suffix_array import Occurrences, RepeatTree
-from tagloom.runtime import Scratch, shuffle_partitions, stage
+from tagloom.operators.ranking import sum_before
+from tagloom.runtime import Scratch, broadcast_if_small, shuffle_partitions, stage
 
 MIN_LENGTH = 50
 FAMILY_BYTES = 1 << 20
@@ -48,26 +49,12 @@ def find_repeats(
     A repeat is maximal within its family, so one whose parts have different owners comes in overlapping pieces. In
     a family that was dealt into parts, ``first_doc`` is the first of a part, and what recurs only across parts is
     listed by its later occurrences, with a null ``repeat_id``. The covered bytes are exact in every case.
-    """
-    if min_length < 16:
-        raise ValueError("repeats must be at least 16 bytes long")
-    spark = docs.sparkSession
-    prepare_session(spark)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), F.lit(0).cast("bigint").alias("start"), utf8_bytes("text").alias("text")
-    )
-    with Scratch(spark, "repeats") as scratch:
-        spans = shared_spans(texts, _total_bytes(texts), Minimizers(min_length), scratch)
-        passages = _passages_by_part(texts, spans, family_bytes, scratch)
-        schema = ", ".join([*(f"{name} bigint" for name in _OCCURRENCE_COLUMNS), "text binary"])
-        scanned = scratch.stage(passages.mapInArrow(partial(_scan_families, min_length, later_only), schema))
 
-        found, unsettled = scanned.where(F.col("text").isNull()).drop("text"), scanned.where(F.col("text").isNotNull())
-        if n_bytes := _total_bytes(unsettled):
-            across = shared_spans(unsettled, n_bytes, WholeWindows(min_length), scratch)
-            later = across.where(F.col("owner") < F.col("doc_id")).withColumnRenamed("owner", "first_doc")
-            found = found.unionByName(later.drop("owner_section"), allowMissingColumns=True)
-        return stage(found, "repeats")
+    Repeated rows count once. Different texts under one id are parts of one document, which ``start`` counts through
+    in their byte order; no repeat runs from one part into the next.
+    """
+    unique, parts = _placed_texts(docs)
+    return _occurrences(unique.unionByName(parts), min_length, later_only, family_bytes)
 
 
 def remove_repeats(
@@ -78,13 +65,14 @@ def remove_repeats(
     Each row gives the ``document`` as a struct of its columns, the bytes that are ``kept``, and the maximal runs that
     were ``removed``, from ``start`` up to ``stop``. With ``whole_characters``, ``kept`` also loses what a cut left
     of a character. Repeats within one document stay, unless an earlier one has them. A null text counts as empty,
-    and a row without an id neither loses nor removes anything. Rows that share an id must be copies, and get the
-    same result. An empty table gives an empty result.
+    and a row without an id neither loses nor removes anything. Rows that share an id are each judged by their own
+    text, and remove nothing from each other. An empty table gives an empty result.
     """
-    found = find_repeats(docs, min_length, later_only=True, family_bytes=family_bytes)
-    covered = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "length"))).alias("covered"))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("document"))
-    text = utf8_bytes("document.text")
+    unique, parts = _placed_texts(docs)
+    found = _occurrences(unique.unionByName(parts), min_length, True, family_bytes)
+    covered = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
+    rows, text = _placed_rows(docs, parts), utf8_bytes("document.text")
+    own_spans = F.transform(_own_spans(), lambda span: F.array(span["start"] - F.col("start"), span["length"]))
 
     def cut_covered(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(values_of(texts), values_of(spans))
@@ -93,7 +81,7 @@ def remove_repeats(
     cut = F.arrow_udf(cut_covered, "struct<kept: binary, removed: array<struct<start: bigint, stop: bigint>>>")
     return (
         rows.join(covered.hint("shuffle_hash"), "doc_id", "left")
-        .select("document", cut(F.when(F.col("covered").isNotNull(), text), "covered").alias("cut"))
+        .select("document", cut(F.when(F.col("spans").isNotNull(), text), own_spans).alias("cut"))
         .select("document", F.coalesce("cut.kept", text).alias("kept"), "cut.removed")
     )
 
@@ -107,6 +95,47 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return cut.select(F.inline(survivor))
 
 
+def _placed_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``text`` and ``start`` of the texts with an id of their own, and of the distinct other ones."""
+    prepare_session(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("bigint"), utf8_bytes("text").alias("text"))
+    unique, repeated = split_repeated(texts.where(F.col("doc_id").isNotNull()), "doc_id")
+    parts = repeated.distinct().withColumn("start", sum_before(F.length("text"), ["doc_id"], "text"))
+    stored = parts if repeated.isEmpty() else stage(parts, "repeated-texts")
+    return unique.withColumn("start", F.lit(0).cast("bigint")), stored
+
+
+def _placed_rows(docs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every row as a ``document``, with its ``doc_id`` and the ``start`` and ``n_bytes`` of its text."""
+    text = utf8_bytes("text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), F.length(text), F.struct("*"))
+    starts = broadcast_if_small(parts.select("doc_id", F.xxhash64("text").alias("digest"), "start"))
+    placed = rows.toDF("doc_id", "digest", "n_bytes", "document").join(starts, ["doc_id", "digest"], "left")
+    return placed.fillna({"start": 0})
+
+
+def _own_spans() -> Column:
+    """Those of a document's ``spans`` that lie in a row's text, which has ``n_bytes`` from ``start`` on."""
+    return F.filter("spans", lambda span: (span["start"] - F.col("start")).between(0, F.col("n_bytes") - 1))
+
+
+def _occurrences(texts: DataFrame, min_length: int, later_only: bool, family_bytes: int) -> DataFrame:
+    if min_length < 16:
+        raise ValueError("repeats must be at least 16 bytes long")
+    with Scratch(texts.sparkSession, "repeats") as scratch:
+        spans = shared_spans(texts, _total_bytes(texts), Minimizers(min_length), scratch)
+        passages = _passages_by_part(texts, spans, family_bytes, scratch)
+        schema = ", ".join([*(f"{name} bigint" for name in _OCCURRENCE_COLUMNS), "text binary"])
+        scanned = scratch.stage(passages.mapInArrow(partial(_scan_families, min_length, later_only), schema))
+
+        found, unsettled = scanned.where(F.col("text").isNull()).drop("text"), scanned.where(F.col("text").isNotNull())
+        if n_bytes := _total_bytes(unsettled):
+            across = shared_spans(unsettled, n_bytes, WholeWindows(min_length), scratch)
+            later = across.where(F.col("owner") < F.col("doc_id")).withColumnRenamed("owner", "first_doc")
+            found = found.unionByName(later.drop("owner_section"), allowMissingColumns=True)
+        return stage(found, "repeats")
+
+
 def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
@@ -120,7 +149,8 @@ def _passages_by_part(texts: DataFrame, spans: DataFrame, family_bytes: int, scr
     part = F.xxhash64(*_FAMILY, F.pmod(F.xxhash64("doc_id", "start"), F.col("n_parts")))
     span = F.struct("start", "length", part.alias("part"), F.col("n_parts").isNotNull().alias("is_dealt"))
     wanted = sized.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    passages = texts.drop("start").join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(
+    joined = texts.withColumn("n_bytes", F.length("text")).join(wanted.hint("shuffle_hash"), "doc_id")
+    passages = joined.withColumn("spans", _own_spans()).mapInArrow(
         _cut_passages, "start bigint, part bigint, is_dealt boolean, doc_id bigint, text binary"
     )
     return passages.repartition(shuffle_partitions(texts.sparkSession), "part").sortWithinPartitions("part")
@@ -130,7 +160,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for rows in slices(batches, "text", _CUT_BYTES):
         texts, spans = rows["text"].to_pylist(), pa.RecordBatch.from_struct_array(rows["spans"].flatten())
         sources = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths())
-        places = zip(sources.tolist(), spans["start"].to_pylist(), spans["length"].to_pylist())
+        offsets = spans["start"].to_numpy() - rows["start"].to_numpy()[sources]
+        places = zip(sources.tolist(), offsets.tolist(), spans["length"].to_pylist())
         passages = pa.array([texts[source][start : start + length] for source, start, length in places], pa.binary())
         located = spans.drop_columns("length").append_column("doc_id", rows["doc_id"].take(sources))
         yield located.append_column("text", passages)

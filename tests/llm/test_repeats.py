@@ -81,10 +81,24 @@ def test_odd_texts_and_large_families_lose_exactly_their_repeats(spark, monkeypa
         assert (kept, list(map(tuple, removed))) == expected[document.doc_id]
 
 
+@pytest.mark.parametrize("family_bytes", [1 << 20, 300])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, family_bytes):
+    first, second, third = (prose(seed, 30) for seed in range(3))
+    rows = [(1, first), (1, first), (2, f"{second} {first}"), (2, second), (2, third), (2, "short"), (2, None)]
+    rows += [(3, first), (3, prose(9, 70)), (3, f"{third}!"), (4, second), (5, "y" * 30), (5, "z" * 30)]
+    rows += [(6, "y" * 30 + "z" * 30)]
+    found = remove_repeats(documents(spark, rows), family_bytes=family_bytes).collect()
+    assert len(found) == len(rows)
+    for document, kept, removed in found:
+        texts = [*(text for one, text in rows if one < document.doc_id), document.text]
+        expected = plain_removal({place: (text or "").encode() for place, text in enumerate(texts)})
+        assert (kept, list(map(tuple, removed))) == expected[len(texts) - 1]
+
+
 def test_a_repeat_is_one_group_with_all_its_occurrences(spark):
     passage = prose(1, 40).replace("é", "e")
     rows = [(7, f"A{passage}B"), (3, f"CC{passage}D{passage}"), (5, passage), (9, prose(2, 40))]
-    found = sorted_rows(find_repeats(documents(spark, rows)))
+    found = sorted_rows(find_repeats(documents(spark, [*rows, rows[0]])))
     assert len({row[0] for row in found}) == 1
     places = [(3, 2), (3, len(passage) + 3), (5, 0), (7, 1)]
     assert [row[1:] for row in found] == [(3, *place, len(passage)) for place in places]
