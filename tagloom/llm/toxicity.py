@@ -1,6 +1,7 @@
 """A toxicity classifier: logistic regression fitted by FTRL-Proximal (McMahan et al., 2013).
 
-A text's features are its hashed words, word pairs, and pairs that skip one word. Every coordinate has its own
+A text's features are its hashed words, word pairs, and pairs that skip one word. Words also count by their stems,
+which carries what is learned about one form of a word over to its other forms. Every coordinate has its own
 learning rate, so a rare insult is learned from a few examples. The L1 term holds nearly all weights at exactly
 zero, and the few others are broadcast to score a corpus without a shuffle.
 """
@@ -24,13 +25,15 @@ from tagloom.llm.batches import HASH_FACTOR, portions, prepare_session, run_boun
 from tagloom.operators.ranking import draw
 from tagloom.runtime import Scratch, broadcast_if_small, collect_bounded, shuffle_partitions
 
-# Words and pairs are hashed into separate ranges, so that the many pairs cannot pass for a toxic word.
+# Words, pairs and stems are hashed into separate ranges, so that the many pairs cannot pass for a toxic word.
 _HASH_BITS = 22
-_FIRST_PAIR, _BIAS = 1 << _HASH_BITS, 2 << _HASH_BITS
+_FIRST_PAIR, _FIRST_STEM, _BIAS = 1 << _HASH_BITS, 2 << _HASH_BITS, 3 << _HASH_BITS
 N_FEATURES = _BIAS + 1
 
-# What a present word, a present pair and the constant feature count for.
-_FEATURE_VALUES = np.array([1.0, 0.25, 4.0], np.float32)
+# What a word, a pair, a stem and the constant feature count for if they are present.
+_FEATURE_VALUES = np.array([1.0, 0.25, 1.0, 4.0], np.float32)
+# A word's stems are its first so many bytes, which needs no knowledge of its language.
+_STEM_BYTES = (4, 6, 8)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WIDE_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -46,13 +49,31 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
     for start, stop in portions(pc.binary_length(texts).to_numpy(), _NORMALIZED_BYTES):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts[start:stop]), _WIDE_SEPARATORS, " ")
         for text in values_of(plain.cast(pa.large_binary())):
-            words = np.fromiter(map(xxh3_64_intdigest, text.translate(_PUNCTUATION_TO_SPACE).split()), np.uint64)
-            leading = words * HASH_FACTOR
-            hashes = np.concatenate([words, leading[:-1] + words[1:], ~leading[:-2] + words[2:]]) * HASH_FACTOR
-            features = np.append((hashes >> 64 - _HASH_BITS).astype(np.int32), np.int32(_BIAS))
-            features[len(words) : -1] += _FIRST_PAIR
-            features.sort()
-            yield features[run_bounds(features)[:-1]]
+            yield _word_features(text.translate(_PUNCTUATION_TO_SPACE).split())
+
+
+def _word_features(words: list[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    leading = hashes * HASH_FACTOR
+    pairs = np.concatenate([leading[:-1] + hashes[1:], ~leading[:-2] + hashes[2:]])
+    kinds = _buckets(hashes), _FIRST_PAIR + _buckets(pairs), _FIRST_STEM + _buckets(_stems(words))
+    features = np.sort(np.concatenate([*kinds, np.int32([_BIAS])]))
+    return features[run_bounds(features)[:-1]]
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * HASH_FACTOR >> 64 - _HASH_BITS).astype(np.int32)
+
+
+def _stems(words: list[bytes]) -> np.ndarray:
+    """Each stem as the number that its bytes spell, and that number's complement too if the stem recurs."""
+    heads = np.sort(np.array(words, "S8").view(">u8").astype(np.uint64))
+    stems = np.concatenate([heads >> 64 - 8 * n_bytes for n_bytes in _STEM_BYTES])
+    # A last byte of zero is the padding of a word that is too short for the stem.
+    stems = stems[stems & 0xFF != 0]
+    bounds = run_bounds(stems)
+    distinct = stems[bounds[:-1]]
+    return np.concatenate([distinct, ~distinct[np.diff(bounds) > 1]])
 
 
 def _probability(evidence: float) -> float:
@@ -98,12 +119,14 @@ class Ftrl:
     """A coordinate's rate is ``alpha / (beta + root of its squared gradients)``; ``l1`` and ``l2`` regularize.
 
     Each update needs the one before it, so the examples stream through a single learner. They are a seeded sample
-    of at most ``max_examples`` labelled documents, whose features are computed across the cluster.
+    of at most ``max_examples`` labelled documents, whose features are computed across the cluster. The rarer class
+    gets up to half of those places, so no number of clean labels crowds out the toxic ones; scores then refer to
+    the sample's share of toxic texts.
     """
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.01
     passes: int = 2
     max_examples: int = 30_000
@@ -144,7 +167,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("is_toxic")).dropna()
     usable = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     with Scratch(spark, "toxicity") as scratch:
-        sample = scratch.stage(usable.orderBy(draw(ftrl.seed, "sample", "doc_id")).limit(ftrl.max_examples))
+        sample = scratch.stage(_sample(scratch.stage(usable), ftrl.max_examples, ftrl.seed))
         texts = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id")
         examples = (
             texts.repartition(shuffle_partitions(spark), "doc_id")
@@ -161,6 +184,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
         return ToxicityModel.from_frame(scratch.stage(in_order.mapInArrow(ftrl.learn, "feature int, weight float")))
 
 
+def _sample(marks: DataFrame, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` marks, half of each class. One class takes the places that the other cannot fill."""
+    is_toxic, drawn = F.col("is_toxic"), draw(seed, "sample", "doc_id")
+    n_toxic, n_clean = marks.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    n_taken = min(n_toxic, max(size // 2, size - n_clean))
+    toxic, clean = marks.where(is_toxic).orderBy(drawn), marks.where(~is_toxic).orderBy(drawn)
+    return toxic.limit(n_taken).union(clean.limit(size - n_taken))
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Keep the rows, with all their columns, whose ``text`` scores below the threshold. Each row is judged alone."""
     return docs.where(model.score("text") < threshold)

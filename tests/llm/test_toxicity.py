@@ -41,6 +41,23 @@ def test_pairs_and_skip_grams_give_a_small_model_however_rows_are_stored(spark):
     assert kept.columns == docs.columns and [row[0] for row in sorted_rows(kept)] == list(range(2, len(texts)))
 
 
+def test_a_form_of_an_insult_that_no_example_has_is_known_by_its_stem(spark):
+    # Made-up insults: every toxic text has two words that begin with "zzyx", and no such word comes twice.
+    rows = [(one, prose(one, 20) + f" zzyx{one}a zzyx{one}b" * (one % 4 == 0)) for one in range(400)]
+    model = train_toxicity(documents(spark, rows), table(spark, [(one, int(one % 4 == 0)) for one, _ in rows], LABELS))
+    texts = [f"{prose(-1, 20)} {words}" for words in ("zzyxish zzyxing", "zzy zzy", "azzyx bzzyx")]
+    assert [score >= 0.5 for score in column_of(spark, texts, "string", model.score)] == [True, False, False]
+
+
+def test_rare_toxic_labels_are_not_crowded_out_of_the_sample(spark):
+    # "mudhead" is a made-up insult. An even sample of these rows would be expected to hold it less than once.
+    rows = [(one, prose(one % 3000, 6) + " mudhead" * (one < 60)) for one in range(50_000)]
+    labels = table(spark, [(one, int(one < 60)) for one, _ in rows], LABELS)
+    model = train_toxicity(documents(spark, rows), labels, Ftrl(max_examples=500))
+    texts = [f"{prose(9000, 6)} mudhead", prose(9001, 6)]
+    assert [score >= 0.5 for score in column_of(spark, texts, "string", model.score)] == [True, False]
+
+
 def test_without_examples_every_text_is_clean(spark):
     model = train_toxicity(documents(spark, []), table(spark, [], LABELS))
     scores = column_of(spark, [None, "", "anything"], "string", model.score)
