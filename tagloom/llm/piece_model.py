@@ -1,6 +1,7 @@
 """A SentencePiece model file as an encoder and decoder of batches. Only normalizing is left to the library."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -18,11 +19,12 @@ MAX_MODEL_BYTES = 32 << 20
 # Field numbers and values of the model file's protocol buffers.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TYPE, _MODEL_TYPE, _DUMMY_PREFIX, _TRIMS_SPACES, _ESCAPES_SPACES = 3, 3, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6
 _STEPS_OF_MODEL_TYPE = {1: UnigramSteps, 2: MergeSteps}
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
+_PRIVATE_USE = range(0xF0000, 0x10FFFE)
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -47,10 +49,34 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield field, message[at : (at := at + size)]
 
 
+class _StandIns:
+    """One character for each user-defined piece, so that the lattice can neither cut nor extend such a piece.
+
+    They are characters that no piece has. Where a text has one itself, it gives way to the stand-ins of its bytes,
+    or without byte fallback to another unknown character.
+    """
+
+    def __init__(self, user_ids: Mapping[str, int], byte_ids: Mapping[int, int], normal_pieces: Iterable[str]):
+        taken = set().union(*normal_pieces, *user_ids)
+        free = (char for char in map(chr, _PRIVATE_USE) if char not in taken)
+        chars, unknown = dict(zip([*user_ids.values(), *byte_ids.values()], free)), next(free)
+        self.ids = {char: number for number, char in chars.items()}
+        self._replacements = {piece.encode(): chars[number].encode() for piece, number in user_ids.items()}
+        for literal in map(str.encode, self.ids):
+            spelled = "".join(chars[byte_ids[byte]] for byte in literal) if byte_ids else unknown
+            self._replacements[literal] = spelled.encode()
+        self._pattern = re.compile(b"|".join(map(re.escape, sorted(self._replacements, key=len, reverse=True))))
+
+    def put_into(self, text: bytes) -> bytes:
+        """Replace the user-defined pieces of a normalized text, the leftmost and then the longest first."""
+        return self._pattern.sub(lambda found: self._replacements[found[0]], text)
+
+
 class PieceModel:
-    """A unigram or BPE model, with or without byte fallback. User-defined and unused pieces are not supported.
+    """A unigram or BPE model, with or without byte fallback. Pieces marked as unused are not supported.
 
     BPE gives exactly the library's ids. Unigram paths have its score, but may differ from it where scores tie.
+    User-defined pieces are always taken whole; the library's unigram search only strongly prefers them.
     """
 
     def __init__(self, content: bytes):
@@ -61,21 +87,26 @@ class PieceModel:
         kinds = [dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for field, piece in fields if field == _PIECE]
         trainer, normalizer = (dict(_fields(dict(fields).get(spec, b""))) for spec in (_TRAINER, _NORMALIZER))
         steps = _STEPS_OF_MODEL_TYPE.get(trainer.get(_MODEL_TYPE, 1))
-        if not (steps and set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE} and normalizer.get(_ESCAPES_SPACES, 1)):
-            raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
-        self._starts_with_space = normalizer.get(_DUMMY_PREFIX, 1) or normalizer.get(_TRIMS_SPACES, 1)
+        if not steps or _UNUSED in kinds or not normalizer.get(_ESCAPES_SPACES, 1):
+            raise ValueError("only unigram and BPE models that mark spaces and have no unused pieces are supported")
+        self._adds_space, self._trims_spaces = normalizer.get(_DUMMY_PREFIX, 1), normalizer.get(_TRIMS_SPACES, 1)
 
-        ids, surfaces, byte_ids, self._unknown = {}, [], {}, library.unk_id()
+        ids, user_ids, byte_ids, surfaces, self._unknown = {}, {}, {}, [], library.unk_id()
         for number, kind in enumerate(kinds):
             piece = library.id_to_piece(number).replace(_SPACE_MARK, " ")
-            surfaces.append({_NORMAL: piece, _UNKNOWN: _UNKNOWN_TEXT}.get(kind, "").encode())
+            surfaces.append({_NORMAL: piece, _USER_DEFINED: piece, _UNKNOWN: _UNKNOWN_TEXT}.get(kind, "").encode())
             if kind == _NORMAL:
                 ids[piece] = number
+            elif kind == _USER_DEFINED:
+                user_ids[piece] = number
             elif kind == _BYTE:
                 surfaces[-1] = bytes.fromhex(piece[3:5])
                 byte_ids[surfaces[-1][0]] = number
         self._kinds, self._surfaces = np.array(kinds), pa.array(surfaces, pa.large_binary())
         self._byte_ids = np.array([byte_ids[byte] for byte in sorted(byte_ids)], np.int32)
+        self._stand_ins = _StandIns(user_ids, byte_ids, ids) if user_ids else None
+        if self._stand_ins:
+            ids |= self._stand_ins.ids
         scores = np.array([library.get_score(number) for number in range(len(kinds))])
         self.lattice = PieceLattice(steps(ids, scores, self._unknown), len(kinds), self._unknown)
 
@@ -86,10 +117,10 @@ class PieceModel:
             self._is_cut[encoded[:-1], encoded[1:]] = False
 
     def normalize(self, texts: pa.Array) -> pa.Array:
-        """Texts as the lattice sees them: valid UTF-8 in the model's normal form, with plain spaces."""
+        """Texts as the lattice sees them: valid UTF-8 in the model's normal form, with plain spaces and stand-ins."""
         mark = _SPACE_MARK.encode()
         normal = [self._library.normalize(text).replace(mark, b" ") if text else b"" for text in values_of(texts)]
-        return pa.array(normal, pa.large_binary())
+        return pa.array(map(self._stand_ins.put_into, normal) if self._stand_ins else normal, pa.large_binary())
 
     def best_ids(self, normal: pa.Array) -> Ragged:
         """The ids along the best path through each normalized text."""
@@ -119,12 +150,10 @@ class PieceModel:
         is_known = (ids.values >= 0) & (ids.values < len(self._kinds))
         numbers = np.where(is_known, ids.values, self._unknown).astype(np.int32, copy=False)
         surfaces = byte_rows(self._surfaces.take(numbers))
-        bounds = surfaces.offsets[ids.offsets]
-        first_shown = np.searchsorted(surfaces.offsets, bounds[:-1], "right") - 1
-        texts = []
-        for first, raw in zip(first_shown, values_of(binary_column(Ragged(bounds, surfaces.values)))):
-            if raw and self._starts_with_space and self._kinds[numbers[first]] == _NORMAL:
-                raw = raw.removeprefix(b" ")
+        joined, texts = binary_column(Ragged(surfaces.offsets[ids.offsets], surfaces.values)), []
+        for own, raw in zip(np.split(numbers, ids.offsets[1:-1]), values_of(joined)):
+            if self._adds_space or self._trims_spaces:
+                raw = raw[self._n_leading_spaces(own) :]
             try:
                 texts.append(raw.decode())
             except UnicodeDecodeError:
@@ -135,6 +164,17 @@ class PieceModel:
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    def _n_leading_spaces(self, numbers: np.ndarray) -> int:
+        """The first piece loses its leading space, and in a model that trims spaces each does until there is text."""
+        n_spaces = 0
+        for number in numbers:
+            surface = self._surfaces[number].as_py()
+            loses_space = surface.startswith(b" ") and self._kinds[number] in (_NORMAL, _USER_DEFINED)
+            n_spaces += loses_space
+            if len(surface) > (loses_space and self._trims_spaces):
+                break
+        return n_spaces
+
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         return self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 

@@ -18,6 +18,9 @@ from tests.helpers import column_of, read_rows, sorted_rows
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 UNIGRAM_SCORES = {"▁": -3.1, "a": -2.3, "b": -2.9, "ab": -3.7, "ba": -4.3, "aab": -4.9, "▁a": -4.1, "babab": -6.2}
+USER_PIECES = ["<turn>", "<turn>>", "n><", "▁<sep>", "\n", "\n\n"]
+# The private-use characters are those that the encoder picks as stand-ins.
+USER_FRAGMENTS = [*USER_PIECES, "<sep>", "<", ">", "turn", " ", "a", "\U000f0000", "\U000f0006", "\U000f0106"]
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +39,12 @@ def library(content) -> SentencePieceProcessor:
 
 
 def unigram_file() -> bytes:
-    """A model file with made-up pieces and no byte fallback, written field by field."""
-    pieces = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in UNIGRAM_SCORES.items())]
+    """A model file with made-up pieces and no byte fallback."""
+    return piece_fields([("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in UNIGRAM_SCORES.items())])
+
+
+def piece_fields(pieces: list[tuple[str, float, int]]) -> bytes:
+    """Pieces with their scores and types as a model file has them. Appended to such a file, they extend it."""
     messages = (
         b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
         for piece, score, kind in pieces
@@ -82,6 +89,28 @@ def test_a_unigram_model_gets_paths_as_good_as_the_library_finds(spark):
         assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, expected)))
 
 
+def test_a_whole_vocabulary_searched_as_a_unigram_model(spark, small_dir, content):
+    # The appended field sets the model type, so that the ranks of the merges count as log-probabilities.
+    as_unigram = content + b"\x12\x02\x18\x01"
+    library = SentencePieceProcessor(model_proto=as_unigram)
+    texts = [row["text"] for row in read_rows(small_dir, "documents")]
+    found = sorted_rows(encode(documents(spark, enumerate(texts)), PieceModel(as_unigram), 2000, chunk_chars=300))
+    for (_, ids, round_trip), expected in zip(found, library.encode(texts), strict=True):
+        assert round_trip and sum(map(library.get_score, ids)) >= sum(map(library.get_score, expected))
+
+
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_user_defined_pieces_stay_whole(spark, content, is_bpe):
+    # The library's unigram search may choose differently among user-defined pieces that overlap.
+    base, pieces = (content, USER_PIECES) if is_bpe else (unigram_file(), ["<turn>", "▁<sep>"])
+    extended, chance = base + piece_fields([(piece, 0.0, 4) for piece in pieces]), random.Random(0)
+    model, library = PieceModel(extended), SentencePieceProcessor(model_proto=extended)
+    texts = ["<sep>", *("".join(chance.choices(USER_FRAGMENTS, k=size % 40)) for size in range(200))]
+    encoded = encode(documents(spark, enumerate(texts)), model, giant_bytes=60, chunk_chars=5)
+    found = sorted_rows(encoded.select("doc_id", "ids", decode("ids", model).alias("text")))
+    assert found == [(one, ids, library.decode(ids) or "") for one, ids in enumerate(library.encode(texts))]
+
+
 def test_decoding_odd_ids(spark, model, library):
     lists = [[1, 264, 2], [28705, 0, 264, 200], [35, 264], [229, 153], [], [1]]
     found = column_of(spark, [*lists, None, [-1, None, 10**6]], "array<int>", lambda ids: decode(ids, model))
