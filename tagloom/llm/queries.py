@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import mixing, sentence_pieces
+from tagloom.llm.divergence import audit_sources
 from tagloom.llm.embedding_dedup import embedding_components
 from tagloom.llm.licence_texts import FAMILY_NAMES, TEMPLATES
 from tagloom.llm.licences import scan_licences
 from tagloom.llm.page_differencing import extract_main_text
 from tagloom.llm.repeats import remove_repeats
+from tagloom.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tagloom.llm.simhash import simhash_components
 from tagloom.llm.token_files import read_token_files, write_token_files
 from tagloom.llm.top_k import quantized, top_inner_products
@@ -216,3 +218,55 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among the documents that links connect it with."""
     components = simhash_components(read_documents(spark, data_dir))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pattern matches in each document, a digest of those matches, and the spans of all secrets."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        (F.size("secrets") - F.size(of_kinds(*PATTERN_KINDS))).cast("bigint").alias("n_confirmed"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language: its distance from every other source, and the 200 terms that it favours most."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT row_no) >= 3
+), shares AS (
+    SELECT lang, source, term, q, coalesce(n, 0) AS used,
+           1 + 1000000000::HUGEINT * (used + 1) // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE used > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
