@@ -26,6 +26,7 @@ from tagloom.functions.labels import (
     name_codes,
 )
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
+from tagloom.operators.frequent import frequent_values
 from tagloom.operators.ranking import in_sorted_order
 from tagloom.operators.rows import drop_flags, flag_columns
 from tagloom.runtime import collect_bounded, report_frame
@@ -122,10 +123,10 @@ def labelset_frequencies(cells: DataFrame) -> DataFrame:
     return sets.withColumn("share", F.col("n_articles") / _article_total(sets))
 
 
-def frequent_labelsets(cells: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The combinations that at least one in ``one_in`` articles has."""
-    sets = _articles_per(cells, join_codes("codes").alias("labelset"))
-    return sets.where(F.col("n_articles") * one_in >= _article_total(sets))
+def frequent_labelsets(articles: DataFrame, list_col: str = "meshroot", one_in: int = 1000) -> DataFrame:
+    """The combinations that at least one in ``one_in`` articles with a plain list has; see ``frequent_values``."""
+    sets = with_code_sets(articles, list_col).select(join_codes("codes").alias("labelset"))
+    return frequent_values(sets, "labelset", one_in).withColumnRenamed("count", "n_articles")
 
 
 def singleton_labelsets(cells: DataFrame) -> DataFrame:

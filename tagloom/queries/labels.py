@@ -155,8 +155,8 @@ FROM labelled QUALIFY count(*) OVER (PARTITION BY labelset) = 1"""
 
 
 def frequent_heading_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of fine headings that at least one article in a thousand has."""
-    return labels.frequent_labelsets(labels.label_cells(_kept(spark, data_dir), "headings"))
+    """The combinations of fine headings that at least one article in a thousand has, with estimated counts."""
+    return labels.frequent_labelsets(_kept(spark, data_dir), "headings")
 
 
 FREQUENT_HEADING_SETS_SQL = f"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -78,6 +80,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def task_totals(spark) -> Iterator[Counter]:
+    """Filled when the block ends: its ``jobs``, the rows ``read`` from files or caches, and those ``shuffled``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {one for job in jobs for one in job.stageIds}):
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    totals["jobs"] = len(jobs)
+
+
 def column_of(spark, values: Iterable, kind: str, expression) -> list:
     """``expression`` applied to each of ``values``, in order."""
     frame = report_frame(spark, enumerate(values), f"place int, value {kind}")
