@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?>[^,\r\n]*)'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
@@ -22,7 +22,7 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 def raw_records(csv_text: Column) -> Column:
     """The records of a file, header included. They end at line breaks outside quotes and are never empty."""
     content = F.when(csv_text.startswith(_BYTE_ORDER_MARK), F.substr(csv_text, F.lit(2))).otherwise(csv_text)
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(content, F.lit(RECORD), 0)
 
 
 def raw_fields(record: Column | str) -> Column:
@@ -35,34 +35,6 @@ def is_unclosed(raw_field: Column) -> Column:
     return raw_field.rlike(rf'\A"{_INSIDE_QUOTES}\z')
 
 
-def shape_fault(record: Column, n_fields: int) -> Column:
-    """Why a record is not exactly ``n_fields`` complete fields; null if it is."""
-    closed = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\r\n]*)'
-    n_found = F.size(fields := raw_fields(record))
-    return (
-        F.when(record.rlike(rf"\A{closed}(?:,{closed}){{{n_fields - 1}}}+\z"), None)
-        .when(is_unclosed(F.element_at(fields, -1)), "ends inside a quote")
-        .when(n_found != n_fields, F.format_string(f"has %d fields, not {n_fields}", n_found))
-        .otherwise("has a line break outside quotes")
-    )
-
-
-def print_record(values: Column) -> Column:
-    """An array of strings as one record, with quotes only where they are needed."""
-
-    def printed(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)
-
-    return F.array_join(F.transform(values, printed), ",", "")
-
-
-def surely_ends_record(line: Column) -> Column:
-    """Whether a line ends outside quotes, no matter if it starts a record or goes on with a quoted field."""
-    ends_inside_quotes = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-    return ~line.rlike(ends_inside_quotes) & ~F.concat(F.lit('"'), line).rlike(ends_inside_quotes)
-
-
 def field_value(raw_field: Column) -> Column:
     """A field's content, untrimmed; null if it is empty. Text after a closing quote is content too."""
     inside = F.replace(F.regexp_extract(raw_field, rf'\A"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import csv_text
-from tagloom.functions.arrays import computed_once
+from tagloom.operators.records import with_fields, with_typed_columns
 from tagloom.runtime import report_frame
 from tagloom.sources.tables import RECORD_COLUMNS
 
@@ -19,30 +19,12 @@ def cut_records(deliveries: DataFrame) -> DataFrame:
     ``reason`` says why a record does not have the expected shape, and is null if it does.
     """
     numbered = F.posexplode(csv_text.raw_records(F.col("csv_text"))).alias("record_no", "raw_record")
-    raw_fields, n_columns = F.col("raw_fields"), len(RECORD_COLUMNS)
-    reason = F.coalesce(
-        F.when(csv_text.is_unclosed(F.element_at(raw_fields, -1)), "ends inside a quote"),
-        F.when(F.size(raw_fields) != n_columns, F.format_string(f"has %d fields, not {n_columns}", F.size(raw_fields))),
-    )
-    return (
-        deliveries.select("file_id", numbered)
-        .where(F.col("record_no") > 0)
-        .withColumn("raw_fields", csv_text.raw_fields("raw_record"))
-        .withColumns({"fields": F.transform(raw_fields, csv_text.field_value), "reason": reason})
-        .drop("raw_fields")
-    )
+    return with_fields(deliveries.select("file_id", numbered).where(F.col("record_no") > 0), len(RECORD_COLUMNS))
 
 
 def parse_records(deliveries: DataFrame) -> DataFrame:
     """Every record with its typed columns and, if it is malformed or a value does not fit, the ``reason``."""
-    columns, misfits = {}, []
-    for place, (name, kind) in enumerate(RECORD_COLUMNS.items()):
-        columns[name] = field = F.get("fields", place)
-        if kind != "string":
-            columns[name] = csv_text.to_integer(field, kind)
-            misfits.append(F.when(field.isNotNull() & F.isnull(name), f"{name} is not of type {kind}"))
-    typed = cut_records(deliveries).withColumns(columns)
-    return typed.withColumn("reason", computed_once(F.coalesce("reason", *misfits))).drop("fields")
+    return with_typed_columns(cut_records(deliveries), RECORD_COLUMNS)
 
 
 def ok_records(records: DataFrame) -> DataFrame:

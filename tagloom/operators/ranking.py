@@ -125,7 +125,12 @@ def in_id_order(frame: DataFrame, id_col: str = "row_id") -> DataFrame:
     return with_position(with_range_cell(frame, id_col, range_edges(frame, id_col)), [], [id_col])
 
 
-def in_sorted_order(frame: DataFrame, *columns: str) -> DataFrame:
-    """Add each row's ``position`` by columns of any type. Spark's own ranges are the cells, fixed by storing them."""
+def with_sorted_cells(frame: DataFrame, *columns: str) -> DataFrame:
+    """Add the ``cell`` for an order by columns of any type: Spark's own ranges, fixed by storing them."""
     ranges = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *columns)
-    return with_position(materialize(ranges.withColumn(CELL, F.spark_partition_id())), [], columns)
+    return materialize(ranges.withColumn(CELL, F.spark_partition_id()))
+
+
+def in_sorted_order(frame: DataFrame, *columns: str) -> DataFrame:
+    """Add each row's ``position`` by columns of any type."""
+    return with_position(with_sorted_cells(frame, *columns), [], columns)

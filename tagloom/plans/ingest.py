@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.dedup import DIGEST, first_per_digest, with_digest
 from tagloom.operators.deliveries import DELIVERY_ORDER, bad_records, ok_records, parse_records
+from tagloom.operators.membership import likely_matches, not_yet_in
 from tagloom.operators.profile import column_info
+from tagloom.operators.records import keep_raw_if_bad
 from tagloom.plans.outputs import write_tables
 from tagloom.runtime import Scratch, report_frame, spread
 from tagloom.sources import files
-from tagloom.sources.csv_files import read_corpus, read_delivered_files
-from tagloom.sources.files import DataFile
+from tagloom.sources.csv_files import number_files, read_corpus, read_deliveries
+from tagloom.sources.csv_records import CsvFiles
 from tagloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS, file_format
 from tagloom.sources.versions import complete_versions, latest_version, new_version
 
 _CORPUS_SCHEMA = f"origin string, source_id bigint, record_no int, {RECORD_SCHEMA}, {DIGEST} binary"
 _QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, raw_record string"
-_FILE_SCHEMA = "uri string, n_bytes bigint, modified_at bigint"
-_NUMBERED_FILE_SCHEMA = f"{_FILE_SCHEMA}, file_id bigint"
+_LEDGER_SCHEMA = "uri string, n_bytes bigint, modified_at bigint, file_id bigint"
 
 
 def load_corpus(
@@ -45,18 +45,18 @@ def load_corpus(
         return write_tables(tables, output_folder)
 
 
-def _delivered_files(spark: SparkSession, input_path: str) -> list[DataFile]:
-    """The files of a folder of CSV deliveries in name order; none for a table of deliveries."""
-    return sorted(files.data_files(spark, input_path)) if file_format(spark, input_path) == "csv" else []
-
-
-def _parsed(spark: SparkSession, input_path: str, file_ids: Mapping[DataFile, int], scratch: Scratch) -> DataFrame:
-    if file_ids:
-        deliveries = read_delivered_files(spark, input_path, file_ids)
-    else:
+def _delivered(
+    spark: SparkSession, input_path: str, first_id: int, scratch: Scratch, ledger: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The parsed records of some deliveries and, for a folder, its numbered files, less those in the ``ledger``."""
+    if file_format(spark, input_path) != "csv":
         deliveries = spark.read.schema(SCHEMAS["corpus_files"]).parquet(input_path)
-    only_if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_record"))
-    return scratch.stage(parse_records(spread(deliveries, "file_id")).withColumn("raw_record", only_if_bad))
+        return scratch.stage(keep_raw_if_bad(parse_records(spread(deliveries, "file_id")))), None
+    folder = CsvFiles(spark, input_path, is_nested=True)
+    listing = scratch.stage(folder.listing())
+    unknown = listing if ledger is None else not_yet_in(listing, ledger, listing.columns)
+    numbered = scratch.stage(number_files(unknown, first_id))
+    return read_deliveries(folder, numbered, scratch), numbered
 
 
 def ingest_deliveries(
@@ -64,11 +64,10 @@ def ingest_deliveries(
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return the typed ``records`` and the ``quarantine`` of malformed ones.
 
-    ``input_path`` is a table of deliveries, or a folder of CSV files to number from ``first_file_id``.
+    ``input_path`` is a table of deliveries, or a folder of CSV files of any size to number from ``first_file_id``.
     """
-    file_ids = dict(zip(_delivered_files(spark, input_path), count(first_file_id)))
     with Scratch(spark, "ingest") as scratch:
-        records = _parsed(spark, input_path, file_ids, scratch)
+        records, _ = _delivered(spark, input_path, first_file_id, scratch)
         tables = write_tables({"records": ok_records(records), "quarantine": bad_records(records)}, output_folder)
     return tables["records"], tables["quarantine"]
 
@@ -77,8 +76,9 @@ def ingest_deliveries(
 class StoredCorpus:
     """A corpus in which no text comes twice; the empty text counts as null, as it does in CSV.
 
-    Rows never change, so a merge only adds a version with its new rows and quarantined records.
-    Both become visible together. Digests are stored, so a merge reads none of the stored texts.
+    Rows never change, so a merge only adds a version with its new rows, quarantined records and files, which become
+    visible together. It reads none of the stored texts, only their digests, and a Bloom filter of the arriving ones
+    drops nearly all of those in the scan. What a merge shuffles is therefore about the size of the delivery.
     """
 
     spark: SparkSession
@@ -101,23 +101,21 @@ class StoredCorpus:
         """Add the first delivered copy of every text that is not stored yet. Repeating this changes nothing.
 
         A table of deliveries brings its own ids. The files of a folder are numbered in name order after all earlier
-        deliveries, except that a file which was merged before keeps its id.
+        deliveries; a file that the ``ledger`` has, with the same size and time of change, is not merged again.
         """
         latest = latest_version(self.spark, self.location)
         last_id = latest.note.get("last_file_id", -1) if latest else -1
-        known = self._known_ids(delivered := _delivered_files(self.spark, input_path))
-        new = dict(zip([file for file in delivered if file not in known], count(last_id + 1)))
         with Scratch(self.spark, "merge") as scratch:
-            records = _parsed(self.spark, input_path, known | new, scratch)
-            last_id = records.agg(F.greatest(F.max("file_id"), F.lit(last_id + len(new)))).first()[0]
-            firsts = first_per_digest(with_digest(ok_records(records)), DELIVERY_ORDER)
+            records, new_files = _delivered(self.spark, input_path, last_id + 1, scratch, self.ledger())
+            arriving = with_digest(ok_records(records))
+            rivals = likely_matches(self._read("rows", _CORPUS_SCHEMA), arriving, [DIGEST])
+            unseen = first_per_digest(arriving, DELIVERY_ORDER).join(rivals, DIGEST, "left_anti")
             origin = F.lit("corpus_files").alias("origin"), F.col("file_id").alias("source_id"), "record_no"
-            unseen = firsts.join(self._read("rows", _CORPUS_SCHEMA), DIGEST, "left_anti")
-            refused = bad_records(records).join(self.quarantine(), [*DELIVERY_ORDER, "raw_record"], "left_anti")
+            refused = not_yet_in(bad_records(records), self.quarantine(), [*DELIVERY_ORDER, "raw_record"])
             additions = {"rows": unseen.select(*origin, *RECORD_COLUMNS, DIGEST), "quarantine": refused}
-            if new:
-                numbered = [(*file, file_id) for file, file_id in new.items()]
-                additions["files"] = report_frame(self.spark, numbered, _NUMBERED_FILE_SCHEMA)
+            if new_files is not None:
+                additions["files"] = new_files
+            last_id = additions.get("files", records).agg(F.greatest(F.max("file_id"), F.lit(last_id))).first()[0]
             note = {"tables": list(additions), "source": str(input_path), "last_file_id": last_id}
             with new_version(self.spark, self.location, **note) as version:
                 write_tables(additions, version.path)
@@ -130,12 +128,9 @@ class StoredCorpus:
         """All malformed records of the merged deliveries."""
         return self._read("quarantine", _QUARANTINE_SCHEMA)
 
-    def _known_ids(self, delivered: Sequence[DataFile]) -> dict[DataFile, int]:
-        if not delivered:
-            return {}
-        asked = report_frame(self.spark, delivered, _FILE_SCHEMA)
-        known = asked.join(self._read("files", _NUMBERED_FILE_SCHEMA), asked.columns).collect()
-        return {DataFile(*file): file_id for *file, file_id in known}
+    def ledger(self) -> DataFrame:
+        """Every file that was merged from a folder: its ``uri``, ``n_bytes``, ``modified_at`` and ``file_id``."""
+        return self._read("files", _LEDGER_SCHEMA)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         versions = complete_versions(self.spark, self.location)

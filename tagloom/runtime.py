@@ -74,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
-    return files.OwnFolder(spark, files.join(shared_folder(spark), "tagloom"), purpose)
+    return files.OwnFolder(spark, files.join(shared_folder(spark), "tagloom", f"{purpose}-{uuid.uuid4().hex}"))
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -113,6 +113,10 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the tables now."""
         self._folder.remove()
 
     def new_path(self) -> str:
@@ -126,6 +130,17 @@ class Scratch:
             frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
+    def stage_bucketed(self, frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """``stage`` in one sorted file per bucket of ``key``, so that joins on that key leave these rows in place."""
+        spark, name = frame.sparkSession, f"tagloom_{uuid.uuid4().hex}"
+        writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=self.new_path())
+        try:
+            return spark.table(name)
+        finally:
+            # Spark learns of buckets only through the catalog. The plan remembers them, and the files stay.
+            spark.sql(f"DROP TABLE {name}")
+
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """``Scratch.stage`` for a table that a lazy result still reads. It goes when the application ends."""

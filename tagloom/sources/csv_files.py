@@ -1,51 +1,44 @@
-"""CSV with a header, doubled quotes and line breaks inside fields, which Spark's defaults would garble."""
+"""CSV with a header, doubled quotes and line breaks inside fields, which Spark's own reader would garble.
+
+Tables, corpora and deliveries are all cut by ``csv_records`` and parsed by ``operators.records``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tagloom.functions import csv_text
+from tagloom.functions.arrays import computed_once
 from tagloom.operators.dedup import DIGEST, with_digest
-from tagloom.runtime import Scratch, TooLargeError, broadcast_if_small, materialize, report_frame
-from tagloom.sources.csv_pieces import HUGE_FILE_BYTES, cut_into_pieces, has_huge_file
-from tagloom.sources.files import DataFile
+from tagloom.operators.ranking import in_sorted_order, with_running_totals, with_sorted_cells
+from tagloom.operators.records import keep_raw_if_bad, with_fields, with_typed_columns
+from tagloom.runtime import Scratch, broadcast_if_small
+from tagloom.sources.csv_records import CsvFiles
 from tagloom.sources.tables import RECORD_COLUMNS, file_format
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_SURPLUS, _RAW, _FAULT = "_csv_surplus", "_csv_raw", "_csv_fault"
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as strings, with each record's raw text and what is wrong with its shape, if anything.
+def read_csv(spark: SparkSession, path: str, partitions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Read CSV with all columns as strings. Empty fields are null; a malformed record fails the job that meets it.
 
-    Spark hands out the raw text only of records that it finds corrupt, so the declared schema has one field too
-    many, which it mentions in a warning. Lines are cut at LF alone, because Spark's detection of CRLF also rewrites
-    line breaks inside texts. The raw text tells whether a final CR was quoted or belongs to the line end.
+    If the files are partitioned by a column of ``partitions``, only the folders of the listed values are read.
     """
-    names = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(str(path)).columns
-    names = [name.removesuffix("\r") for name in names]
-    schema = StructType([StructField(name, StringType()) for name in (*names, _SURPLUS, _RAW)])
-    rows = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord=_RAW).csv(str(path), schema)
-
-    fields = [rows[place] for place in range(len(names) + 1)]
-    raw = F.coalesce(F.trim(_RAW, F.lit("\r\n")), csv_text.print_record(F.array(*fields)))
-    unquoted = F.nullif(F.rtrim(fields[-2], F.lit("\r")), F.lit(""))
-    last = F.when(F.col(_RAW).endswith('"'), fields[-2]).otherwise(unquoted)
-    fault = csv_text.shape_fault(F.col(_RAW), len(names))
-    is_blank_line = fields[0].eqNullSafe("\r") & (F.trim(_RAW, F.lit("\r\n")).eqNullSafe(""))
-    return rows.where(~is_blank_line).withColumn(_RAW, raw).withColumns({names[-1]: last, _FAULT: fault})
+    source = CsvFiles(spark, path)
+    names, folders = source.header(), source.partition_columns()
+    for name in set(folders).intersection(partitions or ()):
+        is_listed = F.col(name).isin(*partitions[name])
+        source = replace(source, wanted=is_listed if source.wanted is None else source.wanted & is_listed)
 
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with all columns as strings. Empty fields are null; a malformed record fails the job that meets it."""
-    complaint = F.format_string("a record of %s %s: %.200s", F.lit(str(path)), _FAULT, _RAW)
-    records = _read_records(spark, path).where(F.assert_true(F.isnull(_FAULT), complaint).isNull())
-    return records.drop(_SURPLUS, _RAW, _FAULT)
+    complaint = F.format_string("a record of %s %s: %.200s", F.lit(str(path)), "reason", "raw_record")
+    sound = F.when(F.isnull("reason"), F.col("fields")).otherwise(F.raise_error(complaint))
+    records = source.records(lambda raw: keep_raw_if_bad(with_fields(raw, len(names))))
+    columns = [F.get("sound", place).alias(name) for place, name in enumerate(names) if name not in folders]
+    return records.withColumn("sound", computed_once(sound)).select(*columns, *folders)
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -55,9 +48,9 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     )
 
 
-def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, or CSV with all columns as strings."""
-    return read_csv(spark, path) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
+def read_any(spark: SparkSession, path: str, partitions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Read Parquet, or CSV with all columns as strings. The caller needs no rows outside the given ``partitions``."""
+    return read_csv(spark, path, partitions) if file_format(spark, path) == "csv" else spark.read.parquet(str(path))
 
 
 @dataclass(frozen=True)
@@ -89,60 +82,43 @@ def read_corpus(spark: SparkSession, path: str, scratch: Scratch, null_markers:
         sound = dict.fromkeys(["reason", "raw_record"], F.lit(None).cast("string")) | {"n_marked": F.lit(0)}
         return RawCorpus(with_digest(spark.read.parquet(path)).withColumns(sound))
 
-    rows = _read_records(spark, cut_into_pieces(spark, path, scratch) if has_huge_file(spark, path) else path)
-    names = rows.columns[: rows.columns.index(_SURPLUS)]
-    declared = {"row_id": "bigint"} | RECORD_COLUMNS if names[0] == "row_id" else RECORD_COLUMNS
+    source = CsvFiles(spark, path, is_nested=True)
+    names = source.header()
+    declared = {"row_id": "bigint"} | RECORD_COLUMNS if names[:1] == ["row_id"] else RECORD_COLUMNS
     if len(names) != len(declared):
         raise ValueError(f"{path} has the columns {names}; expected those of {list(RECORD_COLUMNS)}")
-    if "row_id" in declared:
-        return RawCorpus(scratch.stage(_typed_records(rows, declared, null_markers)))
-
-    # A task may read several files, so its counter is taken relative to the first row of each file.
-    place = F.input_file_name().alias("file_path"), F.monotonically_increasing_id().alias("counter")
-    parsed = scratch.stage(_typed_records(rows, declared, null_markers, place))
-    shift = F.sum("n").over(Window.orderBy("file_path")) - F.col("n") - F.col("start")
-    sizes = parsed.groupBy("file_path").agg(F.count("*").alias("n"), F.min("counter").alias("start"))
-    shifts = broadcast_if_small(materialize(sizes.select("file_path", shift.alias("shift"))))
-    numbered = parsed.join(shifts, "file_path").selectExpr("counter + shift AS row_id", "*")
-    return RawCorpus(numbered.drop("file_path", "counter", "shift"))
-
-
-def _typed_records(
-    rows: DataFrame, declared: dict[str, str], null_markers: Sequence[str], keep: Sequence[Column] = ()
-) -> DataFrame:
-    fields, n_marked = {name: rows[place] for place, name in enumerate(declared)}, F.lit(0)
-    if null_markers:
-        n_marked = sum(F.when(fields[name].isin(*null_markers), 1).otherwise(0) for name in RECORD_COLUMNS)
-        fields = {name: F.when(~field.isin(*null_markers), field) for name, field in fields.items()}
-    numeric = {name: kind for name, kind in declared.items() if kind != "string"}
-    typed = rows.select(
-        *[field.alias(name) for name, field in fields.items()],
-        F.array(*[fields[name] for name in numeric]).alias("written"),
-        n_marked.alias("n_marked"),
-        _RAW,
-        _FAULT,
-        *keep,
-    ).withColumns({name: csv_text.to_whole_number(F.col(name), kind) for name, kind in numeric.items()})
-    is_expected = (F.col("written")[place].isNotNull() | (name == "row_id") for place, name in enumerate(numeric))
-    misfits = [
-        F.when(expected & F.isnull(name), f"{name} is not of type {kind}")
-        for expected, (name, kind) in zip(is_expected, numeric.items())
-    ]
-    judged = with_digest(typed.withColumn("reason", F.coalesce(_FAULT, *misfits)))
-    return judged.withColumn("raw_record", F.when(F.isnotnull("reason"), F.col(_RAW))).drop("written", _RAW, _FAULT)
-
-
-def read_delivered_files(spark: SparkSession, folder: str, file_ids: Mapping[DataFile, int]) -> DataFrame:
-    """One row for each of the given files of a folder, with its ``file_id``, its name and its whole text."""
-    if any(file.n_bytes > HUGE_FILE_BYTES for file in file_ids):
-        raise TooLargeError(f"a delivery may have {HUGE_FILE_BYTES:,} bytes; load a larger file as a corpus")
-    numbered = [(number, file.uri) for file, number in file_ids.items()]
-    listing = report_frame(spark, numbered, "file_id bigint, uri string")
-    # Scans and listings differ in the number of slashes after the scheme.
-    scanned, listed = (F.regexp_replace(uri, ":/+", ":/") for uri in ("file_path", "uri"))
-    return (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-        .select("value", "_metadata.file_path")
-        .join(broadcast_if_small(listing), scanned == listed)
-        .select("file_id", F.substring_index("uri", "/", -1).alias("file_name"), F.col("value").alias("csv_text"))
-    )
+
+    def parse(raw: DataFrame) -> DataFrame:
+        n_marked = F.size(F.filter("fields", lambda field: field.isin(*null_markers))) if null_markers else F.lit(0)
+        cut = with_fields(raw, len(declared)).withColumn("n_marked", n_marked)
+        typed = with_typed_columns(cut, declared, csv_text.to_whole_number, null_markers, required=["row_id"])
+        return with_digest(keep_raw_if_bad(typed))
+
+    records = source.records(parse, scratch)
+    if "row_id" not in declared:
+        sizes = with_sorted_cells(records.groupBy("uri").agg(F.count("*").alias("n")), "uri")
+        shifts = with_running_totals(sizes, [], F.col("uri"), ["n"]).selectExpr("uri", "running_n - n - 1 AS shift")
+        numbered = records.join(broadcast_if_small(scratch.stage(shifts)), "uri")
+        records = numbered.selectExpr("record_no + shift AS row_id", "*")
+    return RawCorpus(records.drop("uri", "record_no", "shift"))
+
+
+def number_files(listing: DataFrame, first_id: int) -> DataFrame:
+    """Add a ``file_id`` to a listing of files, counting from ``first_id`` in name order."""
+    return in_sorted_order(listing, "uri").withColumn("file_id", F.col("position") + first_id).drop("position")
+
+
+def read_deliveries(folder: CsvFiles, numbered: DataFrame, scratch: Scratch) -> DataFrame:
+    """The typed records of a folder's ``numbered`` files, a stored listing, by ``file_id`` and ``record_no``.
+
+    A file may have any size. Those that are older than every numbered one are not opened.
+    """
+
+    def parse(raw: DataFrame) -> DataFrame:
+        return keep_raw_if_bad(with_typed_columns(with_fields(raw, len(RECORD_COLUMNS)), RECORD_COLUMNS))
+
+    oldest = numbered.where(F.col("n_bytes") > 0).agg(F.min("modified_at")).first()[0]
+    is_recent = F.unix_millis("_metadata.file_modification_time") >= F.lit(oldest).cast("bigint")
+    records = replace(folder, wanted=is_recent).records(parse, scratch)
+    identified = records.join(broadcast_if_small(numbered.select("uri", "file_id")), "uri")
+    return identified.withColumn("record_no", F.col("record_no").cast("int")).drop("uri")

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHUNK_BYTES = 16 << 20
 
@@ -61,11 +59,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A new folder with a random name. Nothing can have been in it before, so it is safe to remove."""
+    """A folder that is created here. Nothing can have been in it before, so it is safe to remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
-        self._system, self._located = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._located = _locate(spark, path)
+        if self._system.exists(self._located):
+            raise FileExistsError(f"{path} exists already")
         self._system.mkdirs(self._located)
 
     def remove(self) -> None:
@@ -105,31 +105,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-class DataFile(NamedTuple):
-    """What tells one file from another, and from its own earlier content."""
-
-    uri: str
-    n_bytes: int
-    modified_at: int
-
-
-def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
-    """The files at or below ``path`` that are not markers or checksums."""
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The URI of a file at or below ``path`` that is not a marker or a checksum; None if there is none."""
     system, located = _locate(spark, path)
     if not system.exists(located):
         raise FileNotFoundError(f"{path} does not exist")
     for status in system.listStatus(located):
-        if (child := status.getPath()).getName().startswith(("_", ".")):
-            continue
-        if status.isFile():
-            yield DataFile(child.toUri().toString(), status.getLen(), status.getModificationTime())
-        else:
-            yield from data_files(spark, child.toString())
+        if not (child := status.getPath()).getName().startswith(("_", ".")):
+            if uri := child.toUri().toString() if status.isFile() else first_data_file(spark, child.toString()):
+                return uri
+    return None
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The URI of one of the ``data_files``; None if there is none."""
-    return next((file.uri for file in data_files(spark, path)), None)
+def input_uris(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, empty ones included, as a table with the one column ``value``."""
+    uris = _java(scan.sparkSession, "org.apache.spark.sql.functions").lit(scan._jdf.inputFiles())
+    return scan.sparkSession.range(1, numPartitions=1).select(F.explode(Column(uris)).alias("value"))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -153,6 +144,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The start of a file of any size."""
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     return read_bytes(spark, path).decode()

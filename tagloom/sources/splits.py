@@ -55,7 +55,7 @@ def read_examples(
     """
     if files.first_data_file(spark, path) is None:
         return report_frame(spark, [], SCHEMAS["split_examples"])
-    rows = read_any(spark, path)
+    rows = read_any(spark, path, {"split_name": split_names})
     if "split_name" not in rows.columns:
         rows = rows.withColumn("split_name", F.lit(split_names[0]))
 

@@ -2,9 +2,11 @@
 
 import ast
 import csv
+import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.operators.stratify import train_val_test_shares
 from tagloom.plans.ingest import StoredCorpus, ingest_deliveries, load_corpus
@@ -14,7 +16,7 @@ from tagloom.queries import corpus, deliveries, labels, splits, texts
 from tagloom.sources.csv_files import csv_writer
 from tagloom.sources.tables import LEADING_COLUMNS, RECORD_COLUMNS, read_table, table_path
 from tests.awkward import BAD_LISTS, csv_file
-from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows, split_gap, write_rows
+from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows, split_gap, task_totals, write_rows
 
 
 def read_split_files(folder) -> dict[int, dict]:
@@ -102,6 +104,27 @@ def test_merging_two_folders_in_turn_equals_merging_one(spark, tmp_path):
         assert sorted_rows(stored.quarantine().select("file_id", "record_no")) == [(0, 3), (2, 3), (3, 2)]
 
 
+def test_a_small_delivery_shuffles_about_its_own_size_and_merged_files_are_not_read_again(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    blank = {name: F.lit(None).cast(kind) for name, kind in RECORD_COLUMNS.items()}
+    stored, inbox = StoredCorpus(spark, str(tmp_path / "corpus")), tmp_path / "inbox"
+    stored.create(spark.range(100_000).toDF("row_id").withColumns(blank | {"abstract_text": F.expr("string(row_id)")}))
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(csv_file([{"abstract_text": number} for number in range(99_950, 100_050)]))
+    with task_totals(spark) as totals:
+        stored.merge(str(inbox))
+    assert 100 <= totals["shuffled"] < 400
+
+    # The content changes behind the ledger's back, which would show if the file were read again.
+    before = (inbox / "a.csv").stat()
+    (inbox / "a.csv").write_text((inbox / "a.csv").read_text().replace("1000", "2000"))
+    os.utime(inbox / "a.csv", ns=(before.st_atime_ns, before.st_mtime_ns))
+    stored.merge(str(inbox))
+    added = stored.rows().where("origin = 'corpus_files'").select("abstract_text")
+    assert sorted_rows(added) == [(str(number),) for number in range(100_000, 100_050)]
+    assert sorted_rows(stored.ledger().select("n_bytes", "file_id")) == [(before.st_size, 0)]
+
+
 def test_preparation_checks_its_arguments_before_reading(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="output folder"):
         prepare_dataset(spark, "no-such-corpus", str(tmp_path / "absent"))
