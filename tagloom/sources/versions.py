@@ -1,7 +1,7 @@
 """Crash-safe updates on plain files: every update is a new numbered folder, marked when complete.
 
 Readers see only marked folders, so a writer that stops half-way changes nothing for them. No
-folder is renamed or removed, which keeps this safe on object stores. A location has one writer.
+folder is renamed, which keeps this safe on object stores. A location has one writer.
 """
 
 from __future__ import annotations
@@ -9,14 +9,17 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators.membership import likely_matches
 from tagloom.runtime import report_frame
 from tagloom.sources import files
 
@@ -54,6 +57,13 @@ def latest_version(spark: SparkSession, location: str) -> Version | None:
     return next(complete_versions(spark, location), None)
 
 
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folded or abandoned versions of ``location``, which no new reader opens; for a retention job to remove."""
+    live = [version.number for version in complete_versions(spark, location)]
+    earlier = (one for one in _numbered_folders(spark, location) if one[0] < max(live, default=0))
+    return [path for number, path in earlier if number not in live]
+
+
 @contextmanager
 def new_version(spark: SparkSession, location: str, **note: Any) -> Iterator[Version]:
     """Yield the next version to write into; it becomes visible if the block ends without an error."""
@@ -75,7 +85,12 @@ class KeyedTable:
 
     Each upsert is a version, and a read applies the aggregate ``combine`` to the rows of every key. Whenever
     ``compact_after`` versions of one tier have gathered, they are folded into one of the next tier, so a row is
-    rewritten only a logarithmic number of times. Folded versions are never read again and may be expired.
+    rewritten only a logarithmic number of times.
+
+    A folded version stays for ``retained_writes`` further writes, for the readers that started before, and then
+    expires. The location thus holds a bounded number of folders however long a stream runs. A reader that takes even
+    longer fails, but never sees wrong rows. A table removes only what it has written itself; ``superseded_folders``
+    lists what earlier runs have left.
     """
 
     spark: SparkSession
@@ -84,18 +99,25 @@ class KeyedTable:
     key: Sequence[str]
     combine: Callable[[Sequence[str]], Column] = newest_row
     compact_after: int = 16
+    retained_writes: int = 100
+    _live: dict[int, files.OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _folded: deque[list[files.OwnFolder]] = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._rows_of(self._versions())
 
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, and perhaps a few others. The rest is not shuffled."""
+        return self._rows_of(self._versions(), wanted)
+
     def combined(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
         return rows.groupBy(*self.key).agg(self.combine(rows.drop("version").columns).alias("row")).select("row.*")
 
     def upsert(self, rows: DataFrame, **note: Any) -> None:
         """Insert ``rows``, which hold each key at most once, or combine them with the stored ones."""
-        while len(newest := self._versions()[: self.compact_after]) == self.compact_after:
+        while len(newest := self._versions(self.compact_after)) == self.compact_after:
             if (tier := newest[0].note.get(_TIER, 0)) != newest[-1].note.get(_TIER, 0):
                 break
             folded_from = newest[-1].note.get(_FOLDED_FROM, newest[-1].number)
@@ -111,15 +133,24 @@ class KeyedTable:
         version = latest_version(self.spark, self.location)
         return version.note if version else {}
 
-    def _versions(self) -> list[Version]:
-        return list(complete_versions(self.spark, self.location))
+    def _versions(self, at_most: int | None = None) -> list[Version]:
+        return list(islice(complete_versions(self.spark, self.location), at_most))
 
-    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+    def _rows_of(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
         if not versions:
             return report_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, version bigint").parquet(*[one.path for one in versions])
+        reader = self.spark.read.schema(f"{self.schema}, version bigint").option("ignoreMissingFiles", False)
+        rows = reader.parquet(*[one.path for one in versions])
+        rows = rows if wanted is None else likely_matches(rows, wanted, self.key)
         return rows.drop("version") if len(versions) == 1 else self.combined(rows)
 
     def _write(self, rows: DataFrame, note: dict[str, Any]) -> None:
         with new_version(self.spark, self.location, **note) as version:
-            rows.withColumn("version", F.lit(version.number).cast("bigint")).write.parquet(version.path)
+            folder = files.OwnFolder(self.spark, version.path)
+            rows.withColumn("version", F.lit(version.number).cast("bigint")).write.parquet(version.path, "append")
+        folded = [number for number in self._live if number >= note.get(_FOLDED_FROM, math.inf)]
+        self._folded.append([self._live.pop(number) for number in folded])
+        self._live[version.number] = folder
+        if len(self._folded) > self.retained_writes:
+            for expired in self._folded.popleft():
+                expired.remove()

@@ -2,17 +2,17 @@
 
 import csv
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tagloom.queries.inputs import given_checkpoint
 from tagloom.runtime import Scratch, TooLargeError, collect_bounded, report_frame, work_folder
-from tagloom.sources import csv_files, files
+from tagloom.sources import csv_files, csv_records, files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
-from tagloom.sources.csv_pieces import cut_into_pieces
 from tagloom.sources.splits import read_examples, splits_path, write_splits
-from tagloom.sources.versions import KeyedTable, complete_versions, latest_version, new_version
+from tagloom.sources.versions import KeyedTable, complete_versions, latest_version, new_version, superseded_folders
 from tests import awkward
 from tests.helpers import sorted_rows
 
@@ -79,7 +79,7 @@ def test_a_corpus_without_ids_is_numbered_in_file_order_however_it_is_scanned(sp
 
 
 @pytest.mark.parametrize(("block_bytes", "least"), [(700, 30), (9000, 3)])
-def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set_conf, monkeypatch, block_bytes, least):
+def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, monkeypatch, block_bytes, least):
     rng = random.Random(6)
     records = [awkward.record(rng, awkward.text(rng)) for _ in range(150)]
     records[40]["abstract_text"] = 'one record,"x",\n' * 200 + "without quotes\n" * 200
@@ -87,10 +87,11 @@ def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set_conf,
     (tmp_path / "a.csv").write_text(awkward.BYTE_ORDER_MARK + awkward.csv_file(records[:70], "\r\n"), newline="")
     (tmp_path / "b.csv").write_text(awkward.csv_file(records[70:])[:-1], newline="")
 
-    set_conf({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
-    assert len(spark.read.text(cut_into_pieces(spark, str(tmp_path), Scratch(spark, "test"))).inputFiles()) >= least
-    monkeypatch.setattr(csv_files, "has_huge_file", lambda *_: True)
-    rows = sorted_rows(read_articles(spark, str(tmp_path)).select("row_id", "abstract_text", "flag_z"))
+    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    articles = read_articles(spark, str(tmp_path))
+    assert len(articles.inputFiles()) >= least
+    rows = sorted_rows(articles.select("row_id", "abstract_text", "flag_z"))
     assert rows == [(n, record["abstract_text"], record.get("flag_z")) for n, record in enumerate(records)]
 
 
@@ -137,6 +138,31 @@ def test_compaction_rewrites_old_rows_ever_more_rarely(spark, tmp_path):
     assert sizes == [1, 1, 2, 4] and sorted_rows(table.read()) == [(key,) for key in range(8)]
 
 
+def test_folded_versions_expire_but_not_under_a_reader_nor_those_of_another_run(spark, tmp_path):
+    def table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "key int", ["key"], compact_after=2, retained_writes=3)
+
+    table().upsert(report_frame(spark, [(0,)], "key int"))
+    writer, readers = table(), []
+    for key in range(1, 6):
+        writer.upsert(report_frame(spark, [(key,)], "key int"))
+        readers.append(table().read())
+    assert [sorted_rows(reader) for reader in readers[-2:]] == [[(key,) for key in range(n)] for n in (5, 6)]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        readers[0].collect()
+    assert superseded_folders(spark, tmp_path)[0] == str(tmp_path / "v000001") and not (tmp_path / "v000002").exists()
+
+
+def test_the_folders_stay_few_over_many_upserts(spark, tmp_path, monkeypatch):
+    # Only the bookkeeping is under test, so no rows are read or written.
+    monkeypatch.setattr(KeyedTable, "_rows_of", lambda *_: Mock())
+    table, sizes = KeyedTable(spark, str(tmp_path), "key int", ["key"], compact_after=3, retained_writes=4), []
+    for step in range(120):
+        table.upsert(Mock(), step=step)
+        sizes.append(len(list(tmp_path.iterdir())))
+    assert max(sizes) <= 25 and table.last_note() == {"step": 119}
+
+
 def test_a_saved_model_comes_back_identical(spark, awkward_dir, tmp_path):
     model = load_model(spark, given_checkpoint(awkward_dir))
     save_model(spark, model, str(tmp_path))
