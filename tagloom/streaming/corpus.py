@@ -1,24 +1,22 @@
 """Keeping a deduplicated corpus and its label counts current while rows arrive in any order.
 
-A micro-batch costs as much as its own rows: neither job reads what earlier batches have stored.
+Neither job reads the corpus that earlier micro-batches have built, and neither runs any Python on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagloom.operators.dedup import DIGEST, with_digest
 from tagloom.operators.deliveries import DELIVERY_ORDER, ok_records, parse_records
 from tagloom.operators.labels import with_code_sets
-from tagloom.runtime import cached, shuffle_partitions
+from tagloom.runtime import cached
 from tagloom.sources import files
 from tagloom.sources.versions import KeyedTable
-from tagloom.streaming.runner import StreamJob, StreamOptions, first_in_each_batch, is_applied
+from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied
 
 
 def track_first_copies(
@@ -49,43 +47,63 @@ def track_label_distribution(
 ) -> StreamJob:
     """Keep ``label_counts`` current: how many deduplicated records of the deliveries have and lack each code.
 
-    The state holds the place and label list of each text's first copy. A late file can displace that copy, so a
-    batch adds the labels of its winners and takes back those of the copies that they displace.
+    A batch adds the labels of its winners, the records that are now the first copy of their text, and takes back those
+    of the copies that they displace. The stream's state knows a text's current winner and its opening one. Any winners
+    between the two are in ``overturned``, which holds only the texts that late files have won, and which only a batch
+    with such a file reads.
     """
-    source = options.open(spark, input_folder, "corpus_files")
-    counts_schema = "code string, n_zero bigint, n_one bigint"
+    counts_schema, overturned_schema = "code string, n_zero bigint, n_one bigint", f"{DIGEST} binary, meshroot string"
     counts = KeyedTable(spark, files.join(output_folder, "label_counts"), counts_schema, ["code"])
+    overturned = KeyedTable(spark, files.join(output_folder, "overturned"), overturned_schema, [DIGEST])
 
-    def contest(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        copies = (copy for part in arrived for copy in zip(part["file_id"], part["record_no"], part["meshroot"]))
-        first, kept = min(copies, key=lambda copy: copy[:2]), state.getOption
-        if kept is None or first[:2] < kept[:2]:
-            state.update(first)
-            changes = [(first[2], 1), (kept[2], -1)] if kept else [(first[2], 1)]
-            yield pd.DataFrame(changes, columns=["meshroot", "change"])
-
-    def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        with cached(with_code_sets(changes.groupBy("meshroot").agg(F.sum("change").alias("change")))) as net:
-            # The state is committed only by reading the whole batch, so this runs for a replayed one too.
-            gained = net.agg(F.sum("change")).first()[0] or 0
+    def apply_batch(winners: DataFrame, batch_id: int) -> None:
+        with cached(winners):
+            # The state is committed only by reading the whole batch, so this count runs for a replayed one too.
+            n_late = (late := winners.where(F.col("opening").isNotNull())).count()
+            # The counts come first, because they need ``overturned`` as it was before this batch.
             if not is_applied(counts, batch_id):
-                n_records = counts.last_note().get("n_records", 0) + gained
-                counts.replace(_new_counts(counts.read(), net, n_records), batch_id=batch_id, n_records=n_records)
+                changes = winners.select("meshroot", F.lit(1).alias("change"))
+                if n_late:
+                    displaced = late.drop("meshroot").join(overturned.read_around(late), DIGEST, "left")
+                    changes = changes.union(displaced.select(F.coalesce("meshroot", "opening"), F.lit(-1)))
+                _add_to_counts(counts, changes, batch_id)
+            if n_late and not is_applied(overturned, batch_id):
+                overturned.upsert(late.select(DIGEST, "meshroot"), batch_id=batch_id)
 
+    source = options.open(spark, input_folder, "corpus_files")
     # One input file can hold many deliveries, and cutting them costs far more than spreading them.
-    records = ok_records(parse_records(source.rows.repartition(shuffle_partitions(spark), "file_id")))
-    keyed = with_digest(records).select(F.hex(DIGEST).alias(DIGEST), *DELIVERY_ORDER, "meshroot")
-    changes = first_in_each_batch(keyed, DIGEST, DELIVERY_ORDER).groupBy(DIGEST).applyInPandasWithState(
-        contest,
-        outputStructType="meshroot string, change bigint",
-        stateStructType="file_id bigint, record_no int, meshroot string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    records = ok_records(parse_records(source.rows.repartition("file_id")))
+    writer = new_winners(records).writeStream.outputMode("update").foreachBatch(apply_batch)
+    return source.run(writer, output_folder, counts.read)
+
+
+def new_winners(records: DataFrame) -> DataFrame:
+    """For a stream of records, in update mode: each text whose first copy has just arrived, with its ``meshroot``.
+
+    ``opening`` is null for a new text, and else the list that won the batch in which the text first came. Batches are
+    told apart by their start, which Spark logs and so repeats in a replay. The aggregates are partial, so a text that
+    floods a batch leaves each task as one row.
+    """
+    # A missing list is as bad as an empty cell, and this keeps null free to mean that there was no earlier winner.
+    stamps = {"meshroot": F.coalesce("meshroot", F.lit("")), "arrived_at": F.current_timestamp()}
+    state = with_digest(records).withColumns(stamps).groupBy(DIGEST).agg(
+        F.min(F.struct(*DELIVERY_ORDER, "arrived_at", "meshroot")).alias("winner"),
+        F.min(F.struct("arrived_at", *DELIVERY_ORDER, "meshroot")).alias("opener"),
+        F.max("arrived_at").alias("now"),
+    )
+    opening = (
+        F.when(F.col("now") > F.current_timestamp(), F.raise_error("the clock was set back past an earlier batch"))
+        .when(F.col("opener.arrived_at") < F.col("now"), F.col("opener.meshroot"))
+        .alias("opening")
     )
-    return source.run(changes.writeStream.foreachBatch(apply_batch), output_folder, counts.read)
+    is_new = (F.col("winner.arrived_at") == F.col("now")) | (F.col("now") > F.current_timestamp())
+    return state.where(is_new).select(DIGEST, "winner.meshroot", opening)
 
 
-def _new_counts(before: DataFrame, changes: DataFrame, n_records: int) -> DataFrame:
-    amounts = before.select("code", "n_one").union(changes.select(F.explode("codes"), "change"))
-    totals = amounts.groupBy("code").agg((n_records - F.sum("n_one")).alias("n_zero"), F.sum("n_one").alias("n_one"))
-    return totals.where(F.col("n_one") > 0)
+def _add_to_counts(counts: KeyedTable, changes: DataFrame, batch_id: int) -> None:
+    with cached(with_code_sets(changes.groupBy("meshroot").agg(F.sum("change").alias("change")))) as net:
+        n_records = counts.last_note().get("n_records", 0) + (net.agg(F.sum("change")).first()[0] or 0)
+        amounts = counts.read().select("code", "n_one").union(net.select(F.explode("codes"), "change"))
+        n_one = F.sum("n_one")
+        totals = amounts.groupBy("code").agg((F.lit(n_records) - n_one).alias("n_zero"), n_one.alias("n_one"))
+        counts.replace(totals.where(F.col("n_one") > 0), batch_id=batch_id, n_records=n_records)

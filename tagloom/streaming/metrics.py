@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import each_with_place
 from tagloom.functions.labels import SUBJECT_CODES
-from tagloom.operators.metrics import (
-    PHASE_KEYS,
-    label_scores,
-    macro_averages,
-    mean_loss,
-    outcome_counts,
-    sound_log_rows,
-    true_labels,
-)
-from tagloom.runtime import cached, stage
+from tagloom.functions.scores import cross_entropy, is_predicted
+from tagloom.operators.metrics import PHASE_KEYS, macro_averages, mean_loss, sound_log_rows, true_labels
+from tagloom.runtime import Scratch, cached
 from tagloom.sources import files
 from tagloom.sources.versions import KeyedTable
 from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied, once_per_id
 
+_BUCKET_ROWS = 1 << 20
+_MAX_BUCKETS = 100_000
+_LISTED_IDS = 1000
+
 _PHASE_SCHEMA = "run_name string, epoch int, phase string"
 _TOTALS_SCHEMA = (
     f"{_PHASE_SCHEMA}, label_idx int, n bigint, tp bigint, fp bigint, fn bigint, "
@@ -40,12 +40,11 @@ def track_macro_metrics(
 ) -> StreamJob:
     """Keep ``metrics`` current for every run, epoch and phase, against the labels of the fixed ``examples``.
 
-    The labels are stored once, in id order and without the texts, and a batch reads only the range of ids that it
-    has. The stream only drops repeated rows. Each batch is joined and counted as a batch query, where adaptive
-    execution can split a skewed join, and its counts are added to the stored ``label_totals`` once.
+    The labels are stored once, bucketed by id and without the texts. Each batch goes to the buckets, so the labels are
+    never shuffled, sorted or broadcast, in whatever order the examples are logged. The stream itself only drops
+    repeated rows, and a batch's counts are added to the stored ``label_totals`` once.
     """
-    spark = examples.sparkSession
-    truth = stage(true_labels(examples, n_labels).sortWithinPartitions("example_id"), "true-labels")
+    spark, truth = examples.sparkSession, bucketed_labels(examples, n_labels)
     label = [*PHASE_KEYS, "label_idx"]
     totals = KeyedTable(spark, files.join(output_folder, "label_totals"), _TOTALS_SCHEMA, label)
     metrics = KeyedTable(spark, files.join(output_folder, "metrics"), _METRICS_SCHEMA, PHASE_KEYS)
@@ -54,11 +53,8 @@ def track_macro_metrics(
     def apply_batch(log: DataFrame, batch_id: int) -> None:
         with cached(log):
             # The deduplication state is committed only by reading the whole batch, which a join need not do.
-            lowest, highest = log.agg(F.min("example_id"), F.max("example_id")).first()
-            if lowest is not None and not is_applied(totals, batch_id):
-                in_range = truth.where(F.col("example_id").between(lowest, highest))
-                scored = log.withColumnRenamed("logged_at", "last_logged_at").join(in_range, "example_id")
-                added = label_scores(scored).groupBy(*label).agg(*outcome_counts(), latest)
+            if log.count() and not is_applied(totals, batch_id):
+                added = batch_outcomes(log, truth, n_labels)
                 sums = [F.sum(name).alias(name) for name in ("n", "tp", "fp", "fn", "loss_sum")]
                 totals.replace(totals.read().unionByName(added).groupBy(*label).agg(*sums, latest), batch_id=batch_id)
         figures = F.max("n").alias("n_rows"), latest, mean_loss(), *macro_averages()
@@ -67,3 +63,48 @@ def track_macro_metrics(
     source = options.open(spark, input_folder, "logit_log")
     log = once_per_id(sound_log_rows(source.rows, n_labels), "log_id")
     return source.run(log.writeStream.foreachBatch(apply_batch), output_folder, metrics.read)
+
+
+def bucketed_labels(examples: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFrame:
+    """The ``labels`` of the usable examples, stored in buckets of ``example_id`` until the application ends."""
+    spark = examples.sparkSession
+    n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(examples.count() / _BUCKET_ROWS))
+    scratch = Scratch(spark, "true-labels")
+    return scratch.stage_bucketed(true_labels(examples, n_labels), "example_id", min(n_buckets, _MAX_BUCKETS))
+
+
+def batch_outcomes(log: DataFrame, truth: DataFrame, n_labels: int = len(SUBJECT_CODES)) -> DataFrame:
+    """What some sound log rows add to the totals of each phase and label, given the ``bucketed_labels``.
+
+    The rows of an example are summed for either truth before they move, so one example that fills the log burdens no
+    bucket. A batch with few examples opens only their buckets; for any other, the labels are scanned where they lie.
+    """
+
+    def tally(logit: Column) -> Column:
+        losses = F.array(*[F.sum(cross_entropy(logit, F.lit(bit))) for bit in (0, 1)])
+        return F.struct(F.count_if(is_predicted(logit)).alias("n_yes"), losses.alias("losses"))
+
+    per_example = log.groupBy(*PHASE_KEYS, "example_id").agg(
+        F.count("*").alias("n"),
+        F.max("logged_at").alias("logged_at"),
+        F.array(*[tally(F.get("logits", place)) for place in range(n_labels)]).alias("tallies"),
+    )
+    ids = log.select("example_id").dropna().distinct().limit(_LISTED_IDS + 1).toArrow()["example_id"].to_pylist()
+    if 0 < len(ids) <= _LISTED_IDS:
+        truth = truth.where(f"example_id IN ({', '.join(map(str, ids))})")
+
+    bit, n_yes = F.get("labels", "label_idx"), F.col("tally.n_yes")
+    return (
+        per_example.hint("shuffle_hash")
+        .join(truth, "example_id")
+        .select(*PHASE_KEYS, "n", "logged_at", "labels", each_with_place("tallies").alias("label_idx", "tally"))
+        .groupBy(*PHASE_KEYS, "label_idx")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(n_yes * bit).alias("tp"),
+            F.sum(n_yes * (1 - bit)).alias("fp"),
+            F.sum((F.col("n") - n_yes) * bit).alias("fn"),
+            F.sum(F.get("tally.losses", bit)).alias("loss_sum"),
+            F.max("logged_at").alias("last_logged_at"),
+        )
+    )

@@ -138,24 +138,24 @@ class StreamSource:
             return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
 
 
-def first_in_each_batch(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per key of each Arrow batch: the first by ``order``.
+def first_in_each_batch(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first row per key of each Arrow batch.
 
     Stateful operators have no step ahead of their shuffle, so without this a flood of repeats would go to one task.
     """
 
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([(name, "ascending") for name in order]) if order else batch
             yield batch.take(np.unique(batch[key].dictionary_encode().indices.to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(without_repeats, stream.schema)
 
 
 def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
-    """Let the first arrival of every id through, and every row without an id, which cannot be told from others."""
-    keyed = stream.withColumn("arrival", F.coalesce(F.col(id_col).cast("string"), F.uuid()))
-    return first_in_each_batch(keyed, "arrival").dropDuplicates(["arrival"]).drop("arrival")
+    """Let the first arrival of every id through. Rows without an id all pass, and leave nothing in the state."""
+    has_id = F.col(id_col).isNotNull()
+    firsts = first_in_each_batch(stream.where(has_id), id_col).dropDuplicates([id_col])
+    return firsts.union(stream.where(~has_id))
 
 
 def is_applied(table: KeyedTable, batch_id: int) -> bool:

@@ -2,8 +2,10 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.operators.dedup import DIGEST
 from tagloom.queries import streams
@@ -11,9 +13,9 @@ from tagloom.queries.inputs import KEPT_SQL, given_checkpoint
 from tagloom.sources.tables import read_table
 from tagloom.sources.versions import KeyedTable
 from tagloom.streaming import corpus, metrics, requests
-from tagloom.streaming.runner import StreamOptions
+from tagloom.streaming.runner import StreamOptions, once_per_id
 from tests import awkward
-from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows, write_rows
+from tests.helpers import assert_same_table, plan_of, read_rows, run_sql, sorted_rows, task_totals, write_rows
 
 FILE_BY_FILE = {"options": StreamOptions(files_per_batch=1)}
 
@@ -93,6 +95,65 @@ def test_a_late_file_takes_back_the_labels_of_the_copy_it_displaces(spark, tmp_p
     assert deliver(4, one="['x [B]']") == [("A", 0, 2)]
 
 
+def test_texts_that_are_won_again_and_again_keep_the_right_counts_after_every_batch(spark, tmp_path, monkeypatch):
+    folders, chance, copies = (str(tmp_path / "in"), str(tmp_path / "out")), random.Random(1), []
+    cells = {"['x [A]']": "A", "['x [B]', 'x [A]']": "AB", "[]": "", None: None}
+    published, replace = [], KeyedTable.replace
+
+    def record(table: KeyedTable, rows, **note) -> None:
+        replace(table, rows, **note)
+        published.append(sorted_rows(table.read()))
+
+    def plain_counts() -> list[tuple]:
+        first = {text: cells[cell] for _, text, cell in sorted(copies, reverse=True)}
+        labelled = [codes for codes in first.values() if codes is not None]
+        return sorted((code, len(labelled) - n, n) for code, n in Counter("".join(labelled)).items())
+
+    monkeypatch.setattr(KeyedTable, "replace", record)
+    (tmp_path / "in").mkdir()
+    job, expected = corpus.track_label_distribution(spark, *folders, StreamOptions(interval="50 milliseconds")), []
+    try:
+        for file_id in (9, 7, 8, 3, 1):
+            drawn = [(f"text {chance.randrange(40)}", chance.choice(list(cells))) for _ in range(40)]
+            copies += [((file_id, place), *copy) for place, copy in enumerate(drawn)]
+            content = awkward.csv_file([{"abstract_text": text, "meshroot": cell} for text, cell in drawn])
+            written = write_rows(tmp_path / str(file_id), "corpus_files", [{"file_id": file_id, "csv_text": content}])
+            (tmp_path / "in" / f"{file_id}.parquet").hardlink_to(written)
+            job.queries[0].processAllAvailable()
+            expected.append(plain_counts())
+        plan = job.queries[0]._jsq.explainInternal(False)
+    finally:
+        job.stop()
+    assert published == expected
+    assert "StateStoreSave" in plan and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
+def test_rows_without_an_id_all_pass_and_add_no_state(spark, tmp_path):
+    ids = [1, None, 2, 1, None, None]
+    write_rows(tmp_path / "in" / "0.parquet", "predict_requests", [{"request_id": one} for one in ids])
+    source = StreamOptions().open(spark, str(tmp_path / "in"), "predict_requests")
+    job = source.append(once_per_id(source.rows.select("request_id"), "request_id"), str(tmp_path), "passed")
+    assert sorted_rows(job.result()) == [(None,)] * 3 + [(1,), (2,)]
+    assert job.queries[0].lastProgress.stateOperators[0].numRowsUpdated == 2
+
+
+@pytest.mark.parametrize("n_logged", [3, 3000])
+def test_a_batch_goes_to_the_labels_which_stay_where_they_are(spark, set_conf, n_logged):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "9"})
+    columns = "id AS example_id", "'' AS abstract_text", "string(id % 2) AS label_vector"
+    truth = metrics.bucketed_labels(spark.range(50_000).selectExpr(*columns), n_labels=1)
+    # A third of the rows are of example 1, and the others are scattered over the even ids.
+    scattered = F.when(F.col("id") % 3 == 0, 1).otherwise(2 * F.pmod(F.xxhash64("id"), 25_000)).alias("example_id")
+    log = spark.range(n_logged).select(scattered, F.lit([1.0]).alias("logits"), F.now().alias("logged_at"))
+    log = log.withColumns({"run_name": F.lit("run"), "epoch": F.lit(1), "phase": F.lit("train")})
+    outcomes = metrics.batch_outcomes(log, truth, n_labels=1).select("n", "tp", "fp", "fn")
+    with task_totals(spark) as totals:
+        assert outcomes.collect() == [(n_logged, n_logged // 3, n_logged // 3 * 2, 0)]
+    assert totals["shuffled"] <= n_logged * 4 // 3 + 12 and totals["read"] < 50_000 * min(n_logged, 4) / 3.5
+    assert "Bucketed: true" in plan_of(outcomes) and "Broadcast" not in plan_of(outcomes)
+    assert not spark.catalog.listTables(pattern="tagloom*")
+
+
 @pytest.mark.parametrize("answer", [requests.predict_stream, requests.answer_request_lines])
 def test_good_cut_off_and_bare_lines_each_get_one_response_across_a_restart(spark, awkward_dir, tmp_path, answer):
     # The requests are made up, and one is cut off on purpose.
