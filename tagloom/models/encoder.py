@@ -19,6 +19,7 @@ TOKEN_VECTORS = "embeddings.word_embeddings.weight"
 N_HEADS = "attention_heads"
 
 _CENTRE, _POOLER, _CLASSIFIER = "pooler.centre", "pooler.dense", "classifier"
+_BLOCK = "encoder.layer."
 _ENCODED_ROWS = 32
 
 # The approximation 7.1.26 of the error function by Abramowitz and Stegun, good to 1.5e-7.
@@ -37,6 +38,34 @@ class EncoderModel(TrainableModel):
     kind = "encoder"
     trains_on_tokens = False
 
+    def faults(self) -> list[str]:
+        """Which tensors are missing or do not fit the others."""
+        width, found = self.input_width, {name: matrix.shape for name, matrix in self.parameters.items()}
+
+        def n_rows(name: str, least: int = 1) -> int:
+            return max(found.get(f"{name}.weight", [0])[0], least)
+
+        layers = {"embeddings.LayerNorm": (1, width), _POOLER: (width, width)}
+        for number in range(max((int(name.split(".")[2]) + 1 for name in found if name.startswith(_BLOCK)), default=1)):
+            inner = n_rows(f"{_BLOCK}{number}.intermediate.dense")
+            own = {f"attention.{part}": (width, width) for part in ("self.query", "self.key", "self.value")}
+            own |= {"attention.output.dense": (width, width), "attention.output.LayerNorm": (1, width)}
+            own |= {"intermediate.dense": (inner, width), "output.dense": (width, inner)}
+            own |= {"output.LayerNorm": (1, width)}
+            layers |= {f"{_BLOCK}{number}.{name}": shape for name, shape in own.items()}
+        if any(name.startswith(_CLASSIFIER) for name in found):
+            layers[_CLASSIFIER] = len(self.codes), width
+
+        tables = {"embeddings.position_embeddings": self.max_length, "embeddings.token_type_embeddings": 1}
+        expected = {f"{name}.weight": (n_rows(name, least), width) for name, least in tables.items()}
+        for name, shape in layers.items():
+            expected |= {f"{name}.weight": shape, f"{name}.bias": shape if "LayerNorm" in name else (1, shape[0])}
+        return [
+            f"{name} has the shape {found[name]}, not {shape}" if name in found else f"{name} is missing"
+            for name, shape in expected.items()
+            if found.get(name) != shape
+        ]
+
     def with_head(self, codes: Sequence[str]) -> Self:
         """This encoder with an untrained output for each code."""
         head = {"weight": np.zeros((len(codes), self.input_width)), "bias": np.zeros((1, len(codes)))}
@@ -98,7 +127,7 @@ class EncoderModel(TrainableModel):
         n_blocks = sum(name.endswith("intermediate.dense.weight") for name in self.parameters)
         for number in range(n_blocks):
             # Nothing reads the last block anywhere but at [CLS].
-            x = self._block(f"encoder.layer.{number}", x[:, :1] if number == n_blocks - 1 else x, x, is_token)
+            x = self._block(f"{_BLOCK}{number}", x[:, :1] if number == n_blocks - 1 else x, x, is_token)
         return x[:, 0]
 
     def _block(self, name: str, x: np.ndarray, context: np.ndarray, is_token: np.ndarray) -> np.ndarray:

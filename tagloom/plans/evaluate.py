@@ -22,6 +22,7 @@ from tagloom.sources.checkpoints import (
     save_model,
     save_weight_table,
     saved_epochs,
+    weight_table_at,
 )
 from tagloom.sources.splits import read_examples
 from tagloom.training.dataset import EncodedExamples
@@ -91,8 +92,8 @@ def publish_best_checkpoint(
         f1_scores = {epoch: scores.f1 for epoch, scores in zip(models, all_scores)}
 
     best = list(f1_scores)[place_of_best(list(f1_scores.values()))]
-    if isinstance(run, WeightTable) and not models:
-        save_weight_table(spark, run, best, model_location, val_f1=f1_scores[best])
+    if not models and (table := weight_table_at(spark, Epoch(run, best))):
+        save_weight_table(spark, table.run, best, model_location, val_f1=f1_scores[best])
     else:
         model = models.get(best) or load_model(spark, Epoch(run, best))
         save_model(spark, model, model_location, epoch=best, val_f1=f1_scores[best])

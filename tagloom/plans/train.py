@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.labels import SUBJECT_CODES
-from tagloom.models.base import TrainableModel
+from tagloom.models.base import MAX_PARAMETERS, TrainableModel
 from tagloom.models.dense import EMBEDDING_WIDTH, DenseHead
 from tagloom.models.encoder import EncoderModel
 from tagloom.models.linear import TfidfModel, TokenSumModel
@@ -35,6 +35,7 @@ from tagloom.sources.checkpoints import (
 from tagloom.sources.splits import read_examples
 from tagloom.training.dataset import EncodedExamples
 from tagloom.training.newton import fit_dense_head
+from tagloom.training.sharded import BLOCK_VALUES, fit_sharded
 from tagloom.training.trainer import HISTORY_SCHEMA, TrainingRun, TrainingSettings, fit, take_step
 from tagloom.training.validation import place_of_best, validate
 
@@ -92,10 +93,20 @@ def train_classifier(
     max_length: int = DEFAULT_MAX_LENGTH,
     settings: TrainingSettings = LINEAR_SETTINGS,
     resume: bool = False,
+    broadcast_limit: int = MAX_PARAMETERS,
 ) -> TrainingRun:
-    """Train a linear classifier on subword tokens, validating it and saving a checkpoint after each epoch."""
-    model = TokenSumModel.untrained(load_tokenizer(spark, vocabulary_path), data.codes, max_length)
-    return _fit_new(model, *data.read(spark), settings, save_folder, resume)
+    """Train a linear classifier on subword tokens, validating it and saving a checkpoint after each epoch.
+
+    With more than ``broadcast_limit`` weights, the same model is trained in shards that stay on the executors.
+    """
+    features = TokenSumModel.untrained(load_tokenizer(spark, vocabulary_path), (), max_length)
+    if len(features.tokenizer) * len(data.codes) <= broadcast_limit:
+        return _fit_new(features.with_head(data.codes), *data.read(spark), settings, save_folder, resume)
+    train, val = (EncodedExamples(examples, features, len(data.codes)) for examples in data.read(spark))
+    with train, val:
+        block_values = min(BLOCK_VALUES, broadcast_limit)
+        history = fit_sharded(features, data.codes, train, val, settings, save_folder, resume, block_values)
+    return TrainingRun(None, history)
 
 
 def finetune_checkpoint(
@@ -192,7 +203,7 @@ def train_tfidf_classifier(
     return _fit_new(model, train, val, settings, save_folder, resume)
 
 
-def finetune_encoder(
+def tune_encoder_head(
     spark: SparkSession,
     data: TrainingData,
     pretrained: ModelLocation,

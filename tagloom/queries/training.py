@@ -133,10 +133,10 @@ def train_heading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return headings.train_heading_classifier(read_table(spark, data_dir, "articles"), work_folder(spark, "headings"))
 
 
-def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the top layers of the given pretrained encoder for the subject codes, and report every epoch."""
+def tune_encoder_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the pooler and a classifier on the frozen blocks of the given pretrained encoder, and report every epoch."""
     save_folder = work_folder(spark, "encoder")
-    train.finetune_encoder(spark, _data(data_dir), given_encoder(data_dir, "pretrained"), save_folder)
+    train.tune_encoder_head(spark, _data(data_dir), given_encoder(data_dir, "pretrained"), save_folder)
     return read_history(spark, save_folder)
 
 

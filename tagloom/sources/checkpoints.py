@@ -145,10 +145,26 @@ def save_model(
 
 def save_weight_table(spark: SparkSession, table: WeightTable, epoch: int, location: str, **note: Any) -> None:
     """``save_model`` for one epoch of a weight table of any size. The executors copy the weights."""
-    description = {"kind": _WEIGHT_TABLE, "codes": table.codes, "max_length": table.max_length, "epoch": epoch}
+    weights, tokenizer = table.read(spark, epoch), load_tokenizer(spark, table.vocabulary_path)
+    write_weight_table({"weights": weights}, tokenizer, table.codes, table.max_length, epoch, location, **note)
+
+
+def write_weight_table(
+    tables: Mapping[str, DataFrame],
+    tokenizer: Tokenizer,
+    codes: Sequence[str],
+    max_length: int,
+    epoch: int,
+    location: str,
+    **note: Any,
+) -> None:
+    """Have the executors write a checkpoint: the sparse ``weights`` of an epoch, and any further ``tables``."""
+    spark = tables["weights"].sparkSession
+    description = {"kind": _WEIGHT_TABLE, "codes": codes, "max_length": max_length, "epoch": epoch}
     with new_version(spark, location, model=description, epoch=epoch, **note) as version:
-        table.read(spark, epoch).write.parquet(files.join(version.path, "weights"))
-        _write_table(spark, version, "vocabulary", load_tokenizer(spark, table.vocabulary_path).vocabulary)
+        for name, table in tables.items():
+            table.write.parquet(files.join(version.path, name))
+        _write_table(spark, version, "vocabulary", tokenizer.vocabulary)
 
 
 def _write_table(spark: SparkSession, version: Version, name: str, table: pa.Table) -> None:
@@ -165,7 +181,9 @@ def _read_table(spark: SparkSession, version: Version, name: str) -> pa.Table:
 def weight_table_at(spark: SparkSession, location: ModelLocation) -> Epoch | None:
     """The epoch of a weight table that ``location`` names or has published, if it is one."""
     if isinstance(location, Epoch):
-        return location if isinstance(location.run, WeightTable) else None
+        if isinstance(location.run, WeightTable):
+            return location
+        location = epoch_location(location.run, location.number)
     version = isinstance(location, str) and latest_version(spark, location)
     if not version or (saved := version.note["model"])["kind"] != _WEIGHT_TABLE:
         return None
@@ -206,6 +224,8 @@ def load_epochs(spark: SparkSession, run: str | WeightTable) -> dict[int, Traina
 def read_model(spark: SparkSession, version: Version, tokenizer: Tokenizer | None = None) -> TrainableModel:
     """The model in a checkpoint. Checkpoints of one run can share a ``tokenizer`` that is loaded already."""
     description = version.note["model"]
+    if description["kind"] == _WEIGHT_TABLE:
+        raise TooLargeError(f"{version.path} was written as a table, because it is too large for one process")
     if tokenizer is None:
         tokenizer = _TOKENIZERS[description["tokenizer"]](_read_table(spark, version, "vocabulary"))
     parameters = read_matrices(spark, version, "parameters")
@@ -257,6 +277,9 @@ def _dense_model(rows: pa.Table, tokenizer: Tokenizer, source: WeightTable) -> T
 
 
 def _import_encoder(spark: SparkSession, source: EncoderTables) -> EncoderModel:
+    for path in (source.tokens_path, source.layers_path):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"there is no encoder table at {path}")
     tokens = spark.read.schema(SCHEMAS["pretrained_tokens"]).parquet(source.tokens_path)
     layers = spark.read.schema(SCHEMAS["pretrained_layers"]).parquet(source.layers_path)
     sizes = tokens.select("weights").union(layers.select("weights"))
@@ -265,16 +288,23 @@ def _import_encoder(spark: SparkSession, source: EncoderTables) -> EncoderModel:
     tokenizer, tokens = load_tokenizer(spark, source.vocabulary_path), tokens.toArrow().sort_by("token_id")
     if not np.array_equal(tokens["token_id"], tokenizer.token_ids):
         raise ValueError(f"{source.tokens_path} does not have one vector for each token of {source.vocabulary_path}")
+    if len(pc.unique(pc.list_value_length(tokens["weights"]))) != 1:
+        raise ValueError(f"the vectors in {source.tokens_path} differ in length")
     parameters = {
         TOKEN_VECTORS: matrix_from_arrow(tokens["weights"], len(tokens["weights"][0])),
         N_HEADS: np.array([[source.n_heads]], np.float32),
     }
     for name, shape, weights in zip(*layers.toArrow().sort_by("tensor").columns):
+        if len(weights) != np.prod(shape.as_py()):
+            raise ValueError(f"{name} in {source.layers_path} has {len(weights)} entries, but the shape {shape}")
         parameters[name.as_py()] = weights.values.to_numpy().reshape(-1, shape.as_py()[-1])
     n_outputs = len(parameters.get("classifier.weight", ()))
     if n_outputs not in (0, len(source.codes)):
         raise ValueError(f"the classifier in {source.layers_path} has {n_outputs} outputs, not {len(source.codes)}")
-    return EncoderModel(tokenizer, tuple(source.codes) if n_outputs else (), source.max_length, parameters)
+    encoder = EncoderModel(tokenizer, tuple(source.codes) if n_outputs else (), source.max_length, parameters)
+    if faults := encoder.faults():
+        raise ValueError(f"{source.layers_path} is not a complete encoder: {'; '.join(faults)}")
+    return encoder
 
 
 def weights_frame(spark: SparkSession, model: TokenSumModel) -> DataFrame:
