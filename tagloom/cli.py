@@ -22,6 +22,7 @@ from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH
 from tagloom.operators.examples import VAL
 from tagloom.operators.ranking import DEFAULT_SEED
 from tagloom.plans import train as training
+from tagloom.plans.compare import compare_checkpoints
 from tagloom.plans.evaluate import evaluate_checkpoint, publish_best_checkpoint
 from tagloom.plans.ingest import StoredCorpus, ingest_deliveries, load_corpus
 from tagloom.plans.outputs import write_table
@@ -32,6 +33,7 @@ from tagloom.plans.workflow import Workflow, corpus_to_predictions
 from tagloom.queries.catalog import all_queries
 from tagloom.runtime import build_session
 from tagloom.sources.checkpoints import EncoderTables, load_model, save_model
+from tagloom.sources.versions import superseded_folders
 from tagloom.streaming.corpus import track_first_copies, track_label_distribution
 from tagloom.streaming.metrics import track_macro_metrics
 from tagloom.streaming.requests import (
@@ -136,7 +138,7 @@ def train(
     seed: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Train on a --vocabulary, fine-tune an --encoder or go on from a checkpoint; with none of them, use TF-IDF."""
+    """Train on a --vocabulary, tune an --encoder's head or go on from a checkpoint; with none of them, use TF-IDF."""
     if sum(map(bool, (vocabulary, encoder, start_from))) > 1:
         raise ValueError("give at most one of --vocabulary, --encoder and --start-from")
     codes = list(read_labels(spark, label_dictionary)) if label_dictionary else SUBJECT_CODES
@@ -150,7 +152,7 @@ def train(
     if vocabulary:
         training.train_classifier(spark, data, vocabulary, max_length=max_length, **options(training.LINEAR_SETTINGS))
     elif encoder:
-        training.finetune_encoder(spark, data, encoder, **options(training.ENCODER_SETTINGS))
+        training.tune_encoder_head(spark, data, encoder, **options(training.ENCODER_SETTINGS))
     elif start_from:
         training.finetune_checkpoint(spark, data, start_from, **options(training.FINETUNE_SETTINGS))
     else:
@@ -172,6 +174,22 @@ def evaluate(
     return evaluate_checkpoint(spark, splits, model, [split], text_col, label_col, threshold)
 
 
+def compare(
+    spark: SparkSession,
+    *,
+    splits: str,
+    model: str,
+    rival: str,
+    output: str,
+    text_col: str = "abstract_text",
+    label_col: str = "labels",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Compare a saved model with a --rival on the validation and test splits, code by code."""
+    options = {"text_col": text_col, "label_col": label_col, "threshold": threshold}
+    return compare_checkpoints(spark, splits, {"model": model, "rival": rival}, output, **options).macro_metrics
+
+
 def publish(
     spark: SparkSession,
     *,
@@ -257,6 +275,12 @@ def monitor(
     return job.result()
 
 
+def superseded(spark: SparkSession, *, location: str) -> None:
+    """Print the folders of a stored table that newer versions have replaced, one per line. Nothing is removed."""
+    for folder in superseded_folders(spark, location):
+        print(folder)
+
+
 def report(spark: SparkSession, *, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run one of the ready-made queries, such as label_distribution, on a folder with the standard tables."""
     queries = all_queries()
@@ -276,11 +300,13 @@ COMMANDS = (
     embed,
     train,
     evaluate,
+    compare,
     publish,
     predict,
     answer,
     workflow,
     monitor,
+    superseded,
     report,
 )
 

@@ -78,7 +78,7 @@ def label_outcomes(scored: DataFrame, keys: Sequence[str], threshold: float = DE
     return label_scores(scored).groupBy(*keys, "label_idx").agg(*outcome_counts(threshold))
 
 
-def _label_rates() -> dict[str, Column]:
+def label_rates() -> dict[str, Column]:
     """Precision, recall and F1 from ``tp``, ``fp`` and ``fn``; a zero denominator scores 0."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     fractions = {"precision": (tp, tp + fp), "recall": (tp, tp + fn), "f1": (2 * tp, 2 * tp + fp + fn)}
@@ -88,7 +88,7 @@ def _label_rates() -> dict[str, Column]:
 def macro_averages(prefix: str = "macro", where: Column | None = None) -> list[Column]:
     """Aggregates over the labels' outcomes. Macro F1 is the mean of their F1, not a mean of the other two."""
     counts = F.lit(True) if where is None else where
-    return [F.avg(F.when(counts, rate)).alias(f"{prefix}_{name}") for name, rate in _label_rates().items()]
+    return [F.avg(F.when(counts, rate)).alias(f"{prefix}_{name}") for name, rate in label_rates().items()]
 
 
 def mean_loss() -> Column:
@@ -107,7 +107,7 @@ def confusion_counts(
         "fp",
         "fn",
         F.expr("n - tp - fp - fn").alias("tn"),
-        *[rate.alias(f"label_{name}") for name, rate in _label_rates().items()],
+        *[rate.alias(f"label_{name}") for name, rate in label_rates().items()],
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.models.encoder import EncoderModel
 from tagloom.operators.scoring import with_joined_logits, with_logits
 from tagloom.runtime import Scratch, TooLargeError
 from tagloom.sources.checkpoints import ModelLocation, load_model, load_tokenizer, weight_table_at
@@ -31,6 +32,8 @@ class Scorer:
             table = epoch.run
             self.model, self.codes, tokenizer = None, table.codes, load_tokenizer(spark, table.vocabulary_path)
             self._joined = table.read(spark, epoch.number), tokenizer, table.codes, table.max_length
+        if isinstance(self.model, EncoderModel) and not self.codes:
+            raise ValueError(f"{location} holds an encoder without a classifier")
 
     def apply(
         self, frame: DataFrame, id_col: str, text_col: str, count_tokens: bool = False, scratch: Scratch | None = None

@@ -9,7 +9,7 @@ from tagloom.functions import labels
 from tagloom.functions.scores import decisions, sigmoid
 from tagloom.operators import scoring
 from tagloom.operators.examples import TEST, VAL, check_examples, in_split
-from tagloom.plans import evaluate, predict
+from tagloom.plans import compare, evaluate, predict
 from tagloom.plans.apply import apply_model
 from tagloom.queries.inputs import (
     CHECKED_EXAMPLES_SQL,
@@ -137,6 +137,13 @@ FROM (SELECT split_name, {OUTCOMES_SQL} FROM judged WHERE epoch = {EARLIER_EPOCH
 GROUP BY split_name"""
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out split and code: the F1 of the fine-tuned encoder and of the served model, and where they differ."""
+    models = {"encoder": given_encoder(data_dir, "finetuned"), "linear": given_checkpoint(data_dir)}
+    splits, folder = table_path(data_dir, "split_examples"), work_folder(spark, "comparison")
+    return compare.compare_checkpoints(spark, splits, models, folder, label_col="label_vector").per_code
+
+
 def publish_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all given epochs on the validation split and publish the best."""
     splits, location = table_path(data_dir, "split_examples"), work_folder(spark, "published")

@@ -9,12 +9,14 @@ import pytest
 
 from tagloom.functions.labels import SUBJECT_CODES
 from tagloom.plans import train
+from tagloom.plans.apply import Scorer
+from tagloom.plans.compare import compare_checkpoints
 from tagloom.plans.evaluate import evaluate_checkpoint
 from tagloom.queries import scoring
-from tagloom.queries.inputs import given_checkpoint, given_encoder, tokens_sql
+from tagloom.queries.inputs import CHECKED_EXAMPLES_SQL, given_checkpoint, given_encoder, tokens_sql
 from tagloom.sources.checkpoints import Epoch, load_model
 from tagloom.sources.tables import table_path
-from tests.helpers import read_rows, run_sql, sorted_rows
+from tests.helpers import read_rows, run_sql, sorted_rows, write_rows
 
 
 class PlainEncoder:
@@ -85,7 +87,7 @@ def test_the_gradients_of_the_top_layers_match_finite_differences(spark, small_d
 def test_finetuning_learns_the_labels_and_saves_whole_encoders(spark, large_dir, tmp_path):
     source = table_path(large_dir, "split_examples")
     data = train.TrainingData(source, source, label_col="label_vector")
-    history = train.finetune_encoder(spark, data, given_encoder(large_dir, "pretrained"), str(tmp_path)).history
+    history = train.tune_encoder_head(spark, data, given_encoder(large_dir, "pretrained"), str(tmp_path)).history
     assert [record.epoch for record in history] == [1, 2, 3, 4, 5] and history[-1].val_loss < history[0].val_loss
     ours, given = (
         evaluate_checkpoint(spark, source, location, label_col="label_vector").first().macro_f1
@@ -97,4 +99,45 @@ def test_finetuning_learns_the_labels_and_saves_whole_encoders(spark, large_dir,
 def test_only_an_encoder_can_be_given_a_head(spark, small_dir, tmp_path):
     data = train.TrainingData("unused", "unused")
     with pytest.raises(ValueError, match="not an encoder"):
-        train.finetune_encoder(spark, data, given_checkpoint(small_dir), str(tmp_path))
+        train.tune_encoder_head(spark, data, given_checkpoint(small_dir), str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("tensor", "change", "complaint"),
+    [
+        ("encoder.layer.1.output.dense.bias", None, "output.dense.bias is missing"),
+        ("encoder.layer.0.output.dense.weight", {"shape": [64, 32]}, r"has the shape \(64, 32\), not \(32, 64\)"),
+        ("pooler.dense.bias", {"weights": [0.0]}, "has 1 entries"),
+        ("classifier", None, "without a classifier"),
+    ],
+)
+def test_an_incomplete_or_misshapen_checkpoint_is_refused(spark, small_dir, tmp_path, tensor, change, complaint):
+    layers = read_rows(small_dir, "finetuned_layers")
+    damaged = [row for row in layers if not row["tensor"].startswith(tensor)]
+    damaged += [row | change for row in layers if change and row["tensor"] == tensor]
+    path = write_rows(tmp_path / "layers.parquet", "finetuned_layers", damaged)
+    with pytest.raises(ValueError, match=complaint):
+        Scorer(spark, replace(given_encoder(small_dir, "finetuned"), layers_path=path))
+
+
+def test_the_comparison_with_the_linear_model_matches_plain_counting(spark, medium_dir, tmp_path, monkeypatch):
+    plain, inputs = PlainEncoder(medium_dir, "finetuned"), dict(input_ids(medium_dir, "split_examples", "example_id"))
+    served = (row for row in read_rows(medium_dir, "checkpoint_weights") if row["epoch"] == 5)
+    weights, expected = {(row["code"], row["token_id"]): row["weight"] for row in served}, []
+    for split in ("tst", "val"):
+        sql = f"WITH {CHECKED_EXAMPLES_SQL} SELECT example_id, labels FROM usable WHERE split_name = '{split}'"
+        ids, true = map(np.array, zip(*sorted_rows(run_sql(sql, medium_dir))))
+        encoder = np.array([plain.layer("classifier", plain.pooled(inputs[one])) for one in ids]) > 0
+        sums = [[sum(weights.get((code, token), 0) for token in inputs[one]) for code in SUBJECT_CODES] for one in ids]
+        linear = np.array(sums) > 0
+        f1 = [2 * (own * true).sum(0) / np.maximum(own.sum(0) + true.sum(0), 1) for own in (encoder, linear)]
+        alone = [((own == true) & (encoder != linear)).sum(0) for own in (encoder, linear)]
+        expected += [(split, code, len(ids), *rest) for code, *rest in zip(SUBJECT_CODES, true.sum(0), *f1, *alone)]
+    monkeypatch.setattr(scoring, "work_folder", lambda *_: str(tmp_path))
+    assert sorted_rows(scoring.compare_models(spark, medium_dir)) == expected
+
+    macro = sorted_rows(spark.read.parquet(str(tmp_path / "macro_metrics")).select("split_name", "model", "macro_f1"))
+    means = np.array([row[4:6] for row in expected]).reshape(2, -1, 2).mean(axis=1)
+    assert [row[2] for row in macro] == pytest.approx(means.ravel())
+    with pytest.raises(FileNotFoundError):
+        compare_checkpoints(spark, "unused", {"new": str(tmp_path / "absent"), "old": "unused"}, str(tmp_path))
