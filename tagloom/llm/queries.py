@@ -211,6 +211,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("n_groups").cast("bigint"),
     )
 
 

@@ -6,7 +6,8 @@ out the text that cannot repeat. Each family gets an enhanced suffix array, whos
 repeats with all their occurrences. Hashes only decide where bytes go; a repeat is always found by comparing bytes.
 
 A family of over ``family_bytes`` or thousands of spans, such as a huge group of copies, is dealt into parts. What
-is not a later copy within its part is then compared across the parts, window by window, so nothing is missed.
+is not a later copy within its part represents the part in a second round of suffix arrays, which finds the repeats
+across the parts. A repeat is named by its bytes, so its groups from all parts and from both rounds become one.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from tagloom.llm.batches import portions, prepare_session, run_bounds, slices, utf8_bytes, values_of, whole_groups
-from tagloom.llm.shared_spans import Minimizers, WholeWindows, shared_spans
+from tagloom.llm.shared_spans import SECTION_BYTES, Minimizers, WholeWindows, shared_spans
 from tagloom.llm.skew import lookup, split_repeated
 from tagloom.llm.suffix_array import Occurrences, RepeatTree
 from tagloom.operators.ranking import sum_before
@@ -34,6 +35,7 @@ _FAMILY_SPANS, _PART_SPANS = 2048, 512
 _SORTED_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
 _OCCURRENCE_COLUMNS = ["repeat_id", "first_doc", "doc_id", "start", "length"]
+_PASSAGE_SCHEMA = "start bigint, part bigint, is_dealt boolean, doc_id bigint, text binary"
 _CUT_TYPE = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))})
 
 
@@ -46,15 +48,17 @@ def find_repeats(
     ``start`` and ``length`` place the occurrence. With ``later_only``, the rows are just enough to cover every byte
     of a repeat outside its first document, and are never more than those bytes.
 
-    A repeat is maximal within its family, so one whose parts have different owners comes in overlapping pieces. In
-    a family that was dealt into parts, ``first_doc`` is the first of a part, and what recurs only across parts is
-    listed by its later occurrences, with a null ``repeat_id``. The covered bytes are exact in every case.
+    A passage is one group however many copies it has. But a repeat is maximal within its family, so one whose parts
+    have different owners comes in overlapping pieces. So may, in a dealt family, a longer variant of the passage that
+    only a few copies share, whose group then lacks the occurrences in pieces. The covered bytes are always exact.
 
     Repeated rows count once. Different texts under one id are parts of one document, which ``start`` counts through
-    in their byte order; no repeat runs from one part into the next.
+    in their byte order; no repeat runs from one part into the next. Other odd rows are as in ``remove_repeats``.
     """
     unique, parts = _placed_texts(docs)
-    return _occurrences(unique.unionByName(parts), min_length, later_only, family_bytes)
+    found = _occurrences(unique.unionByName(parts), min_length, later_only, family_bytes)
+    firsts = stage(found.groupBy("repeat_id").agg(F.min("first_doc").alias("first_doc")), "repeat-groups")
+    return lookup(found.drop("first_doc").distinct(), firsts, ["repeat_id"], "doc_id").select(*_OCCURRENCE_COLUMNS)
 
 
 def remove_repeats(
@@ -62,15 +66,19 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut each byte covered by a string of ``min_length`` bytes that a document with a smaller id has as well.
 
-    Each row gives the ``document`` as a struct of its columns, the bytes that are ``kept``, and the maximal runs that
-    were ``removed``, from ``start`` up to ``stop``. With ``whole_characters``, ``kept`` also loses what a cut left
-    of a character. Repeats within one document stay, unless an earlier one has them. A null text counts as empty,
-    and a row without an id neither loses nor removes anything. Rows that share an id are each judged by their own
-    text, and remove nothing from each other. An empty table gives an empty result.
+    Each row gives the ``document`` as a struct of its columns, whatever their names, the bytes that are ``kept``, the
+    maximal runs that were ``removed``, from ``start`` up to ``stop``, and ``n_groups``, the repeat groups that those
+    consist of. With ``whole_characters``, ``kept`` also loses what a cut left of a character.
+
+    Repeats within one document stay, unless an earlier one has them. A text of any length is searched whole, a null
+    one counts as empty, and a row without an id neither loses nor removes anything. Rows that share an id are each
+    judged by their own text, and remove nothing from each other. An empty table gives an empty result.
     """
     unique, parts = _placed_texts(docs)
     found = _occurrences(unique.unionByName(parts), min_length, True, family_bytes)
-    covered = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "length", "repeat_id")))
+    covered = found.groupBy("doc_id").agg(in_order.alias("spans"))
+    n_groups = F.coalesce(F.array_size(F.array_distinct(_own_spans()["repeat_id"])), F.lit(0)).alias("n_groups")
     rows, text = _placed_rows(docs, parts), utf8_bytes("document.text")
     own_spans = F.transform(_own_spans(), lambda span: F.array(span["start"] - F.col("start"), span["length"]))
 
@@ -81,8 +89,8 @@ def remove_repeats(
     cut = F.arrow_udf(cut_covered, "struct<kept: binary, removed: array<struct<start: bigint, stop: bigint>>>")
     return (
         rows.join(covered.hint("shuffle_hash"), "doc_id", "left")
-        .select("document", cut(F.when(F.col("spans").isNotNull(), text), own_spans).alias("cut"))
-        .select("document", F.coalesce("cut.kept", text).alias("kept"), "cut.removed")
+        .select("document", n_groups, cut(F.when(F.col("spans").isNotNull(), text), own_spans).alias("cut"))
+        .select("document", F.coalesce("cut.kept", text).alias("kept"), "cut.removed", "n_groups")
     )
 
 
@@ -124,36 +132,62 @@ def _occurrences(texts: DataFrame, min_length: int, later_only: bool, family_byt
         raise ValueError("repeats must be at least 16 bytes long")
     with Scratch(texts.sparkSession, "repeats") as scratch:
         spans = shared_spans(texts, _total_bytes(texts), Minimizers(min_length), scratch)
-        passages = _passages_by_part(texts, spans, family_bytes, scratch)
-        schema = ", ".join([*(f"{name} bigint" for name in _OCCURRENCE_COLUMNS), "text binary"])
-        scanned = scratch.stage(passages.mapInArrow(partial(_scan_families, min_length, later_only), schema))
+        passages = _passages(texts, _with_n_parts(spans, family_bytes, scratch))
+        scanned = scratch.stage(_scan(passages, min_length, later_only))
 
-        found, unsettled = scanned.where(F.col("text").isNull()).drop("text"), scanned.where(F.col("text").isNotNull())
+        found, unsettled = scanned.where(F.col("text").isNull()), scanned.where(F.col("text").isNotNull())
         if n_bytes := _total_bytes(unsettled):
             across = shared_spans(unsettled, n_bytes, WholeWindows(min_length), scratch)
-            later = across.where(F.col("owner") < F.col("doc_id")).withColumnRenamed("owner", "first_doc")
-            found = found.unionByName(later.drop("owner_section"), allowMissingColumns=True)
-        return stage(found, "repeats")
+            representatives = _representatives(unsettled, _with_n_parts(across, family_bytes, scratch))
+            found = found.union(_scan(representatives, min_length, later_only))
+        return stage(found.drop("text"), "repeats")
 
 
 def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
 
-def _passages_by_part(texts: DataFrame, spans: DataFrame, family_bytes: int, scratch: Scratch) -> DataFrame:
-    """The bytes of every span, sorted into the parts of their families."""
+def _with_n_parts(spans: DataFrame, family_bytes: int, scratch: Scratch) -> DataFrame:
+    """Add the ``n_parts`` that each span's family is dealt into; null if it stays whole."""
     fill, n_spans = F.sum("length") / family_bytes, F.count("*")
     is_large = (fill > 1) | (n_spans > _FAMILY_SPANS)
     n_parts = F.when(is_large, F.ceil(F.greatest(fill, n_spans / _PART_SPANS))).alias("n_parts")
-    sized = lookup(spans, scratch.stage(spans.groupBy(*_FAMILY).agg(n_parts).dropna()), _FAMILY, "doc_id")
-    part = F.xxhash64(*_FAMILY, F.pmod(F.xxhash64("doc_id", "start"), F.col("n_parts")))
+    return lookup(spans, scratch.stage(spans.groupBy(*_FAMILY).agg(n_parts).dropna()), _FAMILY, "doc_id")
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("doc_id", "start"), F.col("n_parts"))
+
+
+def _passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The bytes of every span, and the part of its family that it goes to."""
+    part = F.xxhash64(*_FAMILY, _own_part())
     span = F.struct("start", "length", part.alias("part"), F.col("n_parts").isNotNull().alias("is_dealt"))
-    wanted = sized.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    wanted = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     joined = texts.withColumn("n_bytes", F.length("text")).join(wanted.hint("shuffle_hash"), "doc_id")
-    passages = joined.withColumn("spans", _own_spans()).mapInArrow(
-        _cut_passages, "start bigint, part bigint, is_dealt boolean, doc_id bigint, text binary"
+    return joined.withColumn("spans", _own_spans()).mapInArrow(_cut_passages, _PASSAGE_SCHEMA)
+
+
+def _representatives(unsettled: DataFrame, spans: DataFrame) -> DataFrame:
+    """``_passages`` for the second round, in which all windows of a family are in one section of its owner.
+
+    That section's spans go to every part of the family, so each part finds its first copies and no third round follows.
+    """
+    in_first_section = F.expr(f"doc_id = owner AND section_start div {SECTION_BYTES} = owner_section")
+    every_part = F.when(in_first_section, F.sequence(F.lit(0), F.col("n_parts") - 1))
+    text = F.expr("substring(text, int(start - section_start) + 1, int(length))")
+    return (
+        spans.join(unsettled.selectExpr("doc_id", "start AS section_start", "text"), ["doc_id", "section_start"])
+        .select(*_FAMILY, "doc_id", "start", text.alias("text"), F.nvl(every_part, F.array(_own_part())).alias("parts"))
+        .withColumn("part", F.explode("parts"))
+        .select("start", F.xxhash64(*_FAMILY, "part").alias("part"), F.lit(False).alias("is_dealt"), "doc_id", "text")
     )
-    return passages.repartition(shuffle_partitions(texts.sparkSession), "part").sortWithinPartitions("part")
+
+
+def _scan(passages: DataFrame, min_length: int, later_only: bool) -> DataFrame:
+    by_part = passages.repartition(shuffle_partitions(passages.sparkSession), "part").sortWithinPartitions("part")
+    schema = ", ".join([*(f"{name} bigint" for name in _OCCURRENCE_COLUMNS), "text binary"])
+    return by_part.mapInArrow(partial(_scan_families, min_length, later_only), schema)
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ SECTION_BYTES = 1 << 17
 _SLICE_KEY_BYTES = 4 << 20
 _BUCKET_KEY_BYTES = 8 << 20
 
-_SPAN_SCHEMA = "doc_id bigint, start bigint, length bigint, owner bigint, owner_section bigint"
+_SPAN_SCHEMA = "doc_id bigint, start bigint, length bigint, section_start bigint, owner bigint, owner_section bigint"
 
 
 class Minimizers(NamedTuple):
@@ -79,7 +79,8 @@ def shared_spans(texts: DataFrame, n_bytes: int, keying: Keying, scratch: Scratc
     """The longest runs of windows whose keys are in several documents and have one owner, stored in ``scratch``.
 
     ``texts`` has a ``doc_id``, the ``start`` in that document and a binary ``text``, with ``n_bytes`` in all.
-    A span has the ``doc_id``, ``start`` and ``length`` of its bytes, the ``owner`` and the ``owner_section``.
+    A span has the ``doc_id``, ``start`` and ``length`` of its bytes, the ``section_start`` of the text or the part
+    of it that they lie in, the ``owner`` and the ``owner_section``.
     """
     spark, key_bytes = texts.sparkSession, n_bytes * keying.keys_per_byte * keying.dtype.itemsize
     route = parcels.Route.to(max(shuffle_partitions(spark), math.ceil(key_bytes / _BUCKET_KEY_BYTES)))
@@ -192,6 +193,7 @@ def _merge_runs(width: int, batches: Batches) -> Batches:
                 "doc_id": runs.doc_ids[section[low]],
                 "start": origins[section[low]] + windows_before[low],
                 "length": windows_before[high] - windows_before[low] + width - 1,
+                "section_start": runs.starts[section[low]],
                 "owner": owners[runs.keys[low]],
                 "owner_section": owner_sections[runs.keys[low]],
             }

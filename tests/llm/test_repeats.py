@@ -60,7 +60,7 @@ def test_the_corpus_matches_a_set_of_all_windows(spark, medium_dir):
         (one, len(texts[one]), len(texts[one]) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for one, (kept, runs) in plain_removal(texts).items()
     ]
-    assert sorted_rows(queries.repeated_passages(spark, medium_dir)) == expected
+    assert sorted_rows(queries.repeated_passages(spark, medium_dir).drop("n_groups")) == expected
 
 
 @pytest.mark.parametrize(("family_bytes", "fan_out"), [(1 << 20, 2048), (700, 2)])
@@ -77,7 +77,8 @@ def test_odd_texts_and_large_families_lose_exactly_their_repeats(spark, monkeypa
     rows += [*rows[30:40], (None, base)]
     found = remove_repeats(documents(spark, rows), family_bytes=family_bytes).collect()
     assert len(found) == len(rows)
-    for document, kept, removed in found:
+    for document, kept, removed, n_groups in found:
+        assert bool(n_groups) == bool(removed)
         assert (kept, list(map(tuple, removed))) == expected[document.doc_id]
 
 
@@ -89,7 +90,8 @@ def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, family_bytes)
     rows += [(6, "y" * 30 + "z" * 30)]
     found = remove_repeats(documents(spark, rows), family_bytes=family_bytes).collect()
     assert len(found) == len(rows)
-    for document, kept, removed in found:
+    for document, kept, removed, n_groups in found:
+        assert bool(n_groups) == bool(removed)
         texts = [*(text for one, text in rows if one < document.doc_id), document.text]
         expected = plain_removal({place: (text or "").encode() for place, text in enumerate(texts)})
         assert (kept, list(map(tuple, removed))) == expected[len(texts) - 1]
@@ -104,6 +106,30 @@ def test_a_repeat_is_one_group_with_all_its_occurrences(spark):
     assert [row[1:] for row in found] == [(3, *place, len(passage)) for place in places]
 
 
+def test_thousands_of_copies_are_one_group_too(spark):
+    lines = {2_100: prose(1, 12), 50_000: prose(2, 12)}
+    rows = [(n_copies + one, line) for n_copies, line in lines.items() for one in range(n_copies)]
+    found = find_repeats(documents(spark, rows)).toArrow()
+    assert len(found["repeat_id"].drop_null().unique()) == 2
+    expected = [(2_100 if one < 50_000 else 50_000, one, 0, len(line.encode())) for one, line in rows]
+    assert sorted_rows(found.drop_null().drop_columns("repeat_id")) == expected
+
+
+def test_dealt_families_give_the_groups_that_searching_every_text_gives(spark):
+    # Each passage stands between two characters that occur nowhere else, so it is the only maximal repeat there.
+    chance, passages = random.Random(3), [prose(seed, 11 + 9 * seed) for seed in range(4)]
+    marks = [chr(code) for code in (*range(1, 32), *range(33, 91))]
+    texts = {one: mark.join(["", *chance.sample(passages, 3), ""]) for one, mark in enumerate(marks, 5)}
+    expected = []
+    for passage in map(str.encode, passages):
+        places = [(one, text.encode().find(passage)) for one, text in texts.items() if passage in text.encode()]
+        expected.append([(places[0][0], *place, len(passage)) for place in places])
+    groups = defaultdict(list)
+    for repeat_id, *rest in sorted_rows(find_repeats(documents(spark, texts.items()), family_bytes=400)):
+        groups[repeat_id].append(tuple(rest))
+    assert None not in groups and sorted(groups.values()) == sorted(expected)
+
+
 def test_stripping_keeps_the_columns_and_whole_characters(spark):
     docs = documents(spark, [(1, f"é{'z' * 60}é"), (2, f"ok©{'z' * 60}è!"), (3, "z" * 55), (4, None), (5, "")])
     stripped = strip_repeats(docs)
