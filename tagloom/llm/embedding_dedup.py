@@ -4,8 +4,8 @@ Unit vectors are projected on many random lines, and each line is sorted. A vect
 in a window centred on its own projection. Pairs with enough collisions are verified exactly; how many are enough
 follows from the share of links that may be missed.
 
-A window holds a fixed share of a line, so counting over a whole label would take quadratic time. Random
-hyperplanes therefore first cut a label into cells of bounded size, as many times over as the same miss rate asks.
+A label is searched in tiles of bounded size. A window holds a fixed share of a line, so that takes quadratic time. For
+huge labels, random hyperplanes can therefore first cut out cells, as many times over as the same miss rate asks.
 """
 
 import math
@@ -51,12 +51,18 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """A link at exactly ``min_cosine`` is missed with probability ``miss_rate`` at most; closer ones more rarely."""
+    """A link at exactly ``min_cosine`` is missed with probability ``miss_rate`` at most; closer ones more rarely.
+
+    Labels of more than ``cut_above`` distinct vectors are cut into cells of about ``cell_rows``; with None, collisions
+    are counted over whole labels of any size. Either way, each side of a tile has about ``tile_values`` components.
+    """
 
     min_cosine: float = 0.98
     miss_rate: float = 1e-6
     n_projections: int = 32
+    cut_above: int | None = 1 << 16
     cell_rows: int = 2048
+    tile_values: int = 1 << 21
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -159,7 +165,8 @@ def embedding_components(
     Only vectors of equal length and equal ``label`` are compared. Nothing links to a row with a null label, or
     with a vector that is null, empty, zero or not finite. Rows that share an id are each judged by their own
     vector, a row without an id is left out, and an empty table gives an empty result. Identical vectors are searched
-    only once and links are counted where they are found, so no group of copies is ever expanded into pairs.
+    only once and links are counted where they are found, so no group of copies is ever expanded into pairs. Other
+    columns are ignored, whatever their names.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", label).toDF("vec_id", "embedding", "label")
     is_usable = F.col("label").isNotNull() & is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)
@@ -196,10 +203,12 @@ def embedding_components(
 
 
 def _search_labels(distinct: DataFrame, search: CollisionSearch, scratch: Scratch) -> DataFrame:
-    n_planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0))
+    is_cut = F.count("*") > F.lit(search.cut_above).cast("bigint")
+    n_planes = F.greatest(F.when(is_cut, F.ceil(F.log2(F.count("*") / search.cell_rows))), F.lit(0))
     labels = distinct.groupBy("label", "width").agg(F.min("id").alias("label_id"), n_planes.alias("n_planes"))
-    sized = lookup(distinct, scratch.stage(labels), ["label", "width"], "id")
+    sized = lookup(distinct, labels := scratch.stage(labels), ["label", "width"], "id")
+    tile_rows = math.ceil(search.tile_values / (labels.agg(F.max("width")).first()[0] or 1))
     sized = sized.select("id", "n_copies", "embedding", "label_id", "n_planes")
     in_cells = sized.mapInArrow(search.assign_cells, f"{sized.schema.toDDL()}, cut bigint, cell bigint")
     schema = "id bigint, other bigint, n_links bigint"
-    return compare_in_buckets(in_cells, ["label_id", "cut", "cell"], search.link, schema, search.cell_rows, scratch)
+    return compare_in_buckets(in_cells, ["label_id", "cut", "cell"], search.link, schema, tile_rows, scratch)

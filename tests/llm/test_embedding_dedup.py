@@ -39,10 +39,18 @@ def planted_rows() -> list[tuple]:
     return [(int(one), *row) for one, row in zip(chance.permutation(len(rows)) - 5, rows)]
 
 
-@pytest.mark.parametrize("cell_rows", [2048, 64])
-def test_links_and_components_match_a_comparison_of_all_pairs(spark, cell_rows):
+@pytest.mark.parametrize(
+    "search",
+    [
+        CollisionSearch(),
+        CollisionSearch(cut_above=None, cell_rows=64, tile_values=64 * 24),
+        CollisionSearch(cut_above=64, cell_rows=64, tile_values=64 * 24),
+    ],
+    ids=["whole", "tiled", "cut"],
+)
+def test_links_and_components_match_a_comparison_of_all_pairs(spark, search):
     embeddings = table(spark, planted_rows(), SCHEMA)
-    found = embedding_components(embeddings, search=CollisionSearch(cell_rows=cell_rows))
+    found = embedding_components(embeddings, search=search)
     assert_same_table(found, all_pairs(embeddings.toArrow()))
 
 
