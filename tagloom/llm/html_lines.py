@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -13,8 +14,8 @@ _CONTAINERS = frozenset("article aside body center details dialog div footer for
 _BLOCKS = _PROSE | _CONTAINERS | frozenset("address dl fieldset figure hr menu ol summary table tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE = frozenset("aside button dialog footer form label menu nav select svg template".split())
+# Elements that never hold an article, and words in a class, id or role that hint at what surrounds one.
+_FURNITURE = frozenset("aside button dialog footer label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
@@ -22,6 +23,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # First words of classes such as "has-sidebar", which describe the page and not the element.
 _STATE_WORDS = frozenset("category has is no tag with".split())
+# Words that go with those in the name of a widget, as in "related-posts", but hardly in that of a chapter.
+_WIDGET_WORDS = frozenset("area articles bar block box container links list posts section slot widget wrapper".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -36,6 +39,25 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(frozen=True, eq=False, repr=False)
+class Hint:
+    """An element that looks like furniture but may yet hold the article, and the next such element around it."""
+
+    number: int
+    depth: int
+    outer: "Hint | None"
+
+    def with_outer_ones(self) -> set["Hint"]:
+        found, hint = set(), self
+        while hint:
+            found.add(hint)
+            hint = hint.outer
+        return found
+
+
+NO_HINT = Hint(-1, 0, None)
+
+
 class Place(NamedTuple):
     """Where a line stands. ``container`` numbers its outermost article, or else its nearest section or division."""
 
@@ -46,6 +68,7 @@ class Place(NamedTuple):
     is_furniture: bool = False
     in_header: bool = False
     in_link: bool = False
+    hint: Hint = NO_HINT
 
     @property
     def is_heading(self) -> bool:
@@ -67,12 +90,13 @@ class Line(NamedTuple):
 def text_lines(html: str) -> list[Line]:
     """A page's lines in order, its title included. Broken markup is read as a browser would, within reason."""
     lines, parts, words_in_link = [], [], set()
-    stack, n_open = [("", Place())], Counter()
-    line_place = stack[0][1]
+    # Each open element has its tag, its place and the place of the innermost block.
+    stack, n_open = [("", Place(), Place())], Counter()
+    line_place = stack[0][2]
 
     def close(tag: str) -> None:
         while True:
-            closed, _ = stack.pop()
+            closed = stack.pop()[0]
             n_open[closed] -= 1
             if closed == tag:
                 return
@@ -80,7 +104,8 @@ def text_lines(html: str) -> list[Line]:
     pieces = iter([*_MARKUP.split(html), None, None, "/", "html", ""])
     for number, (text, raw_tag, raw_text, slash, tag, attributes) in enumerate(zip(*[pieces] * 6), 1):
         # Furniture inside a line, such as a button, adds nothing to it.
-        if text and (place := stack[-1][1]).is_furniture <= line_place.is_furniture:
+        _, place, block = stack[-1]
+        if text and place.is_furniture <= block.is_furniture and place.hint is block.hint:
             parts.append(unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)))
             if any(map(str.isalnum, parts[-1])):
                 words_in_link.add(place.in_link)
@@ -102,20 +127,24 @@ def text_lines(html: str) -> list[Line]:
             if n_open[tag]:
                 close(tag)
         elif tag not in _EMPTY and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
-            stack.append((tag, _inside(stack[-1][1], tag, attributes, number)))
+            place = _inside(stack[-1][1], tag, attributes, number)
+            stack.append((tag, place, place if tag in _BLOCKS else stack[-1][2]))
             n_open[tag] += 1
         if not parts:
-            line_place = stack[-1][1]
+            line_place = stack[-1][2]
     return lines
 
 
 def _inside(outer: Place, tag: str, attributes: str, number: int) -> Place:
+    in_content = outer.in_article or outer.in_main
     if tag in ("html", "body", "main"):
-        # Whole pages are sometimes wrapped in a form, or have classes that name their sidebar.
-        is_furniture = False
+        is_furniture, hint = False, NO_HINT
     else:
-        is_marked = tag in _FURNITURE or (tag == "header" and not (outer.in_article or outer.in_main))
-        is_furniture = outer.is_furniture or is_marked or (bool(attributes) and _marks_furniture(tag, attributes))
+        is_hidden, is_named = _marks(tag, attributes, in_content) if attributes else (False, False)
+        # In a listing, a class such as "comment" only colours the code.
+        is_hinted = (is_named and outer.block != "pre") or tag == "form" or (tag == "header" and not in_content)
+        is_furniture = outer.is_furniture or is_hidden or tag in _FURNITURE
+        hint = Hint(number, outer.hint.depth + 1, outer.hint) if is_hinted else outer.hint
     return Place(
         tag if tag in _BLOCKS else outer.block,
         number if tag in _CONTAINERS and not outer.in_article else outer.container,
@@ -124,15 +153,18 @@ def _inside(outer: Place, tag: str, attributes: str, number: int) -> Place:
         is_furniture,
         outer.in_header or tag == "header",
         outer.in_link or tag == "a",
+        hint,
     )
 
 
 @lru_cache(maxsize=1024)
-def _marks_furniture(tag: str, attributes: str) -> bool:
+def _marks(tag: str, attributes: str, in_content: bool) -> tuple[bool, bool]:
+    """Whether an element is hidden, and whether it is named like furniture."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    # The id of a heading is made from its words, as in "related-work".
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = (re.split("[-_]+", name) for key in naming for name in values.get(key, "").split())
-    return any(words[0] not in _STATE_WORDS and not _FURNITURE_WORDS.isdisjoint(words) for words in names)
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    names = [re.split("[-_]+", name) for key in ("class", "role") for name in values.get(key, "").split()]
+    # The id of a heading or a chapter is made from its words, as in "related-work".
+    id_words, may_be_chapter = re.findall("[a-z]+", values.get("id", "")), in_content or tag == "section"
+    if id_words and tag not in _HEADINGS and (not may_be_chapter or set(id_words) <= _FURNITURE_WORDS | _WIDGET_WORDS):
+        names.append(id_words)
+    return is_hidden, any(words[0] not in _STATE_WORDS and not _FURNITURE_WORDS.isdisjoint(words) for words in names)

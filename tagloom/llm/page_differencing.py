@@ -3,12 +3,13 @@
 Pages that are close in a site's paths share a template. The lines of two such pages are aligned by their longest
 common subsequence, and shared lines are deleted. What remains also shows which element holds the article.
 
-Differencing alone would damage three kinds of page, so the markup has a say in them. Prose inside the article stays
-even if the neighbour quotes it too. Marked furniture goes even if it differs, as adverts and comments do. And a page
-with no neighbour, or only copies of itself, has no shared lines and is judged by its markup alone.
+Inside the article, a shared line is a notice if all the nearby pages have it and a quotation if only some do, and a
+shared heading stays with the text below it. Differencing cannot see furniture that differs from page to page, as
+adverts and comments do, so markup removes that; but no class or form ever removes the element that holds the article.
 """
 
 import os.path
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -17,10 +18,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh32_digest
 
 from tagloom.llm.batches import prepare_session, utf8_bytes, values_of
-from tagloom.llm.html_lines import Line, text_lines
+from tagloom.llm.html_lines import NO_HINT, Hint, Line, Place, text_lines
 from tagloom.operators.joins import salted_lookup
 from tagloom.operators.ranking import CELL, with_position
 from tagloom.runtime import Scratch, shuffle_partitions, stage
@@ -30,6 +31,17 @@ _URL_VARIANTS = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|ref)=[^&]*&?|(?:/index)?\.htm
 
 # A neighbour with the page's title that shares this much of its text is a copy of it, not another page.
 _COPY_SHARE = 0.8
+# The addresses to either side of a page that it is compared with.
+_REACH = 2
+# A shared paragraph that is longer than this is a quoted passage, however many neighbours have it.
+_NOTICE_CHARS = 200
+# How much text counts towards holding the article: in an element that says so, and in one that hints at furniture.
+_CONTENT_FACTOR, _HINT_FACTOR = 4, 0.05
+
+# Headings above reader comments.
+_COMMENTS = re.compile(
+    r"(\d+ |leave a |reader )?(comments?|reply|replies|kommentare|commentaires|comentarios)( \(\d+\))?:?", re.IGNORECASE
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -38,7 +50,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by blank lines. A null or empty ``html`` gives the empty text. A page whose ``url`` is null or
     has no host has no neighbours. Pages at one address, repeated rows among them, are never paired with each other;
     the one with the smallest id stands for them. Of two equally near paths the earlier one is used. Every row gets
-    its own result, and an empty table gives none.
+    its own result, from its whole html of any length, and an empty table gives none. Other columns are ignored,
+    whatever their names.
 
     Pairing moves only hashes of lines. No task gets a whole host, and the pages cross one shuffle, compressed.
     """
@@ -58,7 +71,7 @@ def _address(url: Column) -> tuple[Column, Column]:
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """For each address, the paths and line hashes of the addresses before and after it in its host."""
+    """For each address, the paths and line hashes of the few addresses before and after it in its host."""
     spark = rows.sparkSession
     hashed = rows.where(F.col("host") != "").withColumn("hashes", F.arrow_udf(_outlines, "binary")("html"))
     with Scratch(spark, "page-order") as scratch:
@@ -66,7 +79,8 @@ def _neighbours(rows: DataFrame) -> DataFrame:
         outlines = scratch.stage(hashed.groupBy("host", "path").agg(first_page.alias("hashes")))
         ranges = outlines.repartitionByRange(shuffle_partitions(spark), "host", "path")
         placed = with_position(scratch.stage(ranges.withColumn(CELL, F.spark_partition_id())), [], ["host", "path"])
-        offers = placed.withColumn("target", F.explode(F.sequence(F.col("position") - 1, F.col("position") + 1)))
+        targets = F.sequence(F.col("position") - _REACH, F.col("position") + _REACH)
+        offers = placed.withColumn("target", F.explode(targets))
         is_own = F.col("target") == F.col("position")
         around = offers.groupBy("host", "target").agg(
             F.max(F.when(is_own, F.col("path"))).alias("path"),
@@ -79,66 +93,115 @@ def _compress(pages: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor(level=1).compress, values_of(pages)), pa.binary())
 
 
-def _line_hashes(lines: Sequence[Line]) -> bytes:
-    return b"".join([xxh3_64_digest(line.text.encode()) for line in lines])
+def line_hashes(lines: Sequence[Line]) -> bytes:
+    return b"".join([xxh32_digest(line.text.encode()) for line in lines])
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
-    return pa.array([_line_hashes(text_lines(html.decode(errors="replace"))) for html in values_of(pages)], pa.binary())
+    return pa.array([line_hashes(text_lines(html.decode(errors="replace"))) for html in values_of(pages)], pa.binary())
 
 
 def _articles(pages: pa.Array, paths: pa.Array, neighbours: pa.Array) -> pa.Array:
     decompressor, articles = zstandard.ZstdDecompressor(), []
     for html, path, others in zip(values_of(pages), values_of(paths), values_of(neighbours)):
-        by_nearness = sorted(
-            (-len(os.path.commonprefix([path, one["path"]])), one["path"], one["hashes"]) for one in others or ()
-        )
         lines = text_lines(decompressor.decompress(html).decode(errors="replace"))
-        articles.append(main_text(lines, [hashes for _, _, hashes in by_nearness]))
+        articles.append(main_text(lines, by_nearness(path, others or ())))
     return pa.array(articles, pa.struct({"text": pa.string(), "n_shared_lines": pa.int64()}))
 
 
+def by_nearness(path: str, others: Sequence[dict]) -> list[bytes]:
+    """The ``hashes`` of other pages, by falling length of the prefix that their ``path`` shares with this one."""
+    ordered = sorted(others, key=lambda one: (-len(os.path.commonprefix([path, one["path"]])), one["path"]))
+    return [one["hashes"] for one in ordered]
+
+
 def main_text(lines: Sequence[Line], neighbours: Sequence[bytes]) -> tuple[str, int]:
     """The article of a page and how many shared lines were deleted, given its neighbours' hashes, nearest first."""
-    shared = _shared_lines(lines, neighbours)
-    own = [place for place, line in enumerate(lines) if place not in shared and _weight(line)]
-    weights = Counter()
-    for place in own:
-        weights[lines[place].place.container] += _weight(lines[place])
-    if not weights:
+    alignments = _alignments(lines, neighbours)
+    shared = next(alignments, set())
+    candidates = _outside_comments(lines)
+    own = {at: line for at, line in candidates.items() if at not in shared and _weight(line)}
+    if not own:
         return "", len(shared)
-    [(body, _)] = weights.most_common(1)
-    in_body = [place for place in own if lines[place].place.container == body]
-    is_article = lines[in_body[0]].place.in_article
-    # A template's heading after the article, such as "Comments", starts a part that differs but is not the article.
-    headings = (place for place in shared if lines[place].place.is_heading and lines[place].place.container != body)
-    end = min((place for place in headings if place > in_body[-1] and _weight(lines[place])), default=len(lines))
-
-    def is_kept(place: int, line: Line) -> bool:
+    body, around_body = _body(list(own.values()))
+    candidates = {at: line for at, line in candidates.items() if _may_be_content(line.place, around_body)}
+    inside = {at for at, line in candidates.items() if line.place.container == body.container}
+    if not body.in_article and (ends := inside.intersection(own)):
+        inside.intersection_update(range(min(ends), max(ends) + 1))
+
+    kept, notices = set(), _notices(lines, inside, shared, alignments)
+    for at, line in reversed(candidates.items()):
         where = line.place
-        if where.is_furniture or (where.in_header and not where.is_heading):
-            return False
-        if where.container == body and (is_article or in_body[0] <= place <= in_body[-1]):
-            return place not in shared or (where.is_prose and not line.is_link)
-        return place not in shared and not line.is_link and (not is_article or where.block == "h1")
-
-    kept = [place for place, line in enumerate(lines[:end]) if is_kept(place, line)]
-    return "\n\n".join(lines[place].text for place in kept), len(shared.difference(kept))
+        if at not in shared:
+            is_kept = at in inside or (not line.is_link and (not body.in_article or where.block == "h1"))
+        elif where.is_heading and not (at in inside and where.block == "h1"):
+            is_kept = at + 1 in kept and (
+                lines[at + 1].place.container == where.container or (where.in_main and not body.in_article)
+            )
+        else:
+            is_kept = at in inside and where.is_prose and not line.is_link and at not in notices
+        if is_kept:
+            kept.add(at)
+    return "\n\n".join(lines[at].text for at in sorted(kept)), len(shared - kept)
 
 
 def _weight(line: Line) -> int:
     return 0 if line.is_link or line.place.is_furniture else len(line.text)
 
 
-def _shared_lines(lines: Sequence[Line], neighbours: Sequence[bytes]) -> set[int]:
-    """The lines in common with the nearest neighbour that is not a copy of the page."""
-    hashes, total = np.frombuffer(_line_hashes(lines), np.int64).tolist(), sum(map(_weight, lines))
+def _alignments(lines: Sequence[Line], neighbours: Sequence[bytes]) -> Iterator[set[int]]:
+    """For each neighbour that is not a copy of the page, the lines that the two have in common."""
+    hashes, weights = np.frombuffer(line_hashes(lines), np.int32).tolist(), list(map(_weight, lines))
+    # Copies may still differ in their adverts, so those do not count if there is any other text.
+    plain = [weight * (line.place.hint.number < line.place.container) for weight, line in zip(weights, lines)]
     for other in neighbours:
-        shared = set(common_subsequence(hashes, np.frombuffer(other, np.int64).tolist()))
-        has_same_title = any(lines[place].place.block == "title" for place in shared)
-        if sum(_weight(lines[place]) for place in shared) < total * (_COPY_SHARE if has_same_title else 1):
-            return shared
-    return set()
+        shared = set(common_subsequence(hashes, np.frombuffer(other, np.int32).tolist()))
+        has_same_title = any(lines[at].place.block == "title" for at in shared)
+        counted, limit = (plain if any(plain) else weights, _COPY_SHARE) if has_same_title else (weights, 1)
+        if sum(counted[at] for at in shared) < sum(counted) * limit:
+            yield shared
+
+
+def _outside_comments(lines: Sequence[Line]) -> dict[int, Line]:
+    """The lines by place, but for those from a heading such as "Comments" up to the next one of its rank."""
+    outside, open_rank = {}, None
+    for at, line in enumerate(lines):
+        if line.place.is_heading and line.place.block <= (open_rank or "h6"):
+            is_opener = line.place.block != "h1" and _weight(line) and line.place.hint.number < line.place.container
+            open_rank = line.place.block if is_opener and _COMMENTS.fullmatch(line.text) else None
+        if not open_rank:
+            outside[at] = line
+    return outside
+
+
+def _body(own: Sequence[Line]) -> tuple[Place, set[Hint]]:
+    """Where most of a page's own text stands, and the hints that were wrong, being around that or the headline."""
+    headlines = (line.place.hint for line in own if line.place.block == "h1" and not line.place.in_header)
+    wrong = min(headlines, key=lambda hint: hint.depth, default=NO_HINT).with_outer_ones()
+    weights, places = Counter(), {}
+    for text, where, _ in own:
+        factor = _CONTENT_FACTOR if where.in_article or where.in_main else 1
+        doubt = 1 if where.hint in wrong else _HINT_FACTOR**where.hint.depth
+        weights[where.container, where.hint] += len(text) * factor * doubt
+        places[where.container, where.hint] = where
+    body = places[max(weights, key=weights.get)]
+    return body, wrong | body.hint.with_outer_ones()
+
+
+def _may_be_content(where: Place, wrong_hints: set[Hint]) -> bool:
+    return where.hint in wrong_hints and not where.is_furniture and (where.is_prose or not where.in_header)
+
+
+def _notices(lines: Sequence[Line], inside: set[int], nearest: set[int], further: Iterator[set[int]]) -> set[int]:
+    """The short paragraphs ``inside`` the article that every neighbour has as well, as part of a template."""
+    paragraphs = {at: lines[at].text for at in inside & nearest if lines[at].place.block == "p"}
+    if not (short := {at for at, text in paragraphs.items() if len(text) <= _NOTICE_CHARS and re.search(r"\w", text)}):
+        return short
+    around = {at for at, line in enumerate(lines) if line.place.block != "title"} - inside
+    headline, witnesses = {at for at in inside if lines[at].place.block == "h1"}, [nearest, *further]
+    # A page that shares nothing around the article has another template, and one with its headline the same story.
+    has_one_template = not around or not any(map(around.isdisjoint, witnesses))
+    return short.intersection(*witnesses) if has_one_template and any(map(headline.isdisjoint, witnesses)) else set()
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -150,10 +213,11 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
 
 
 def _align(own: list[int], other: list[int], offset: int) -> Iterator[int]:
-    """Hirschberg's method, which needs only linear memory, after taking what agrees at the start."""
-    n_same = len(os.path.commonprefix([own, other]))
-    yield from range(offset, offset + n_same)
-    own, other, offset = own[n_same:], other[n_same:], offset + n_same
+    """Hirschberg's method, which needs only linear memory, between what agrees at the start and at the end."""
+    n_head = len(os.path.commonprefix([own, other]))
+    n_tail, stop = len(os.path.commonprefix([own[n_head:][::-1], other[n_head:][::-1]])), offset + len(own)
+    yield from range(offset, offset + n_head)
+    own, other, offset = own[n_head : len(own) - n_tail], other[n_head : len(other) - n_tail], offset + n_head
     if len(own) == 1 and own[0] in other:
         yield offset
     elif len(own) > 1 and other:
@@ -162,6 +226,7 @@ def _align(own: list[int], other: list[int], offset: int) -> Iterator[int]:
         cut = int(lengths.argmax())
         yield from _align(own[:half], other[:cut], offset)
         yield from _align(own[half:], other[cut:], offset + half)
+    yield from range(stop - n_tail, stop)
 
 
 def _common_lengths(own: list[int], other: list[int]) -> np.ndarray:

@@ -1,4 +1,6 @@
 import html
+import os.path
+import random
 import re
 from functools import cache
 
@@ -6,9 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tagloom.llm import queries
+from tagloom.llm import page_differencing, queries
 from tagloom.llm.html_lines import text_lines
-from tagloom.llm.page_differencing import common_subsequence, extract_main_text, main_text
+from tagloom.llm.page_differencing import common_subsequence, extract_main_text, line_hashes, main_text
+from tagloom.runtime import report_frame
 from tests.helpers import read_rows, sorted_rows
 from tests.llm.rows import prose, table
 
@@ -35,7 +38,7 @@ def test_the_stored_pages_give_the_blocks_of_their_articles(spark, large_dir):
 
 
 def test_each_page_loses_the_template_of_its_nearest_url(spark):
-    quoted = "A passage that many stories quote."
+    quoted = "A passage that many stories quote. " + prose(0, 50)
     stories = {one: [prose(one, 20), quoted, prose(one + 100, 20)] for one in range(1, 41)}
     section = {one: ("news", "shop", "blog", "help")[one % 4] for one in stories}
     rows = [
@@ -95,6 +98,67 @@ def test_a_page_without_neighbours_is_judged_by_its_markup(page, blocks):
     assert main_text(text_lines(page), [])[0] == "\n\n".join(blocks)
 
 
+def differenced(page: str, *others: str) -> list[str]:
+    neighbours = [line_hashes(text_lines(other)) for other in others]
+    return main_text(text_lines(page), neighbours)[0].split("\n\n")
+
+
+CHAPTERS = "".join(f"<section><h2>{name}</h2><p>{{{at}}}</section>" for at, name in enumerate(["Aim", "Ways", "Ends"]))
+
+
+@pytest.mark.parametrize("title", ["Site", "{0}"])
+@pytest.mark.parametrize(
+    ("template", "blocks"),
+    [
+        ('<article class="post comments-open"><h1>{0}</h1><p>{1}</article>', ["{0}", "{1}"]),
+        ('<article class="post comments-open"><p>{0}<div class="comments"><p>{1} {2}</div></article>', ["{0}"]),
+        ('<div class="content-sidebar-wrap"><article><p>{0}</article><div class="sidebar">{1} {2}</div>', ["{0}"]),
+        ('<div class="sidebar-wrap"><h1>{0}</h1><div><p>{1}</div></div><div id="ad-1">{2}</div>', ["{0}", "{1}"]),
+        ("<form><div><p>{0}<p>{1}</div><form>{2}</form></form>", ["{0}", "{1}"]),
+        (f"<main>{CHAPTERS}<h2>See also</h2><a>{{0}}</a></main>", ["Aim", "{0}", "Ways", "{1}", "Ends", "{2}"]),
+        ('<article><p>{0}<section id="related-work"><h2>Work</h2><p>{1}</section></article>', ["{0}", "Work", "{1}"]),
+        ('<article><p>{0}<section id="related-posts"><h2>More</h2><p>{1}</section></article>', ["{0}"]),
+        ("<article><header><h1>{0}</h1><p>{1}</p></header><p>{2}</article>", ["{0}", "{1}", "{2}"]),
+        ("<article><p>{0}<p>Subscribe to our newsletter today!<p>{1}</article>", ["{0}", "{1}"]),
+        ('<article><p><button>Copy</button>{0}<pre><i class="comment">{1}</i></pre></article>', ["{0}", "{1}"]),
+        ("<div><p>{0}<h2>3 Comments</h2><h3>Ann</h3><p>{1} {2}</div>", ["{0}"]),
+    ],
+    ids=lambda value: str(value)[:40],
+)
+def test_markup_never_removes_the_article_and_a_shared_heading_never_ends_it(title, template, blocks):
+    own, other = ([prose(seed + place, 40) for place in range(3)] for seed in (10, 20))
+    page = f"<title>{title}</title><body><div>Welcome</div><nav>Home</nav>{template}<div>All rights reserved</div>"
+    assert differenced(page.format(*own), page.format(*other)) == [block.format(*own) for block in blocks]
+
+
+def test_a_line_of_an_article_is_a_notice_only_if_all_neighbours_have_it():
+    line = "A line that some stories quote."
+    page, quoting, also_quoting = (f"<article><p>{prose(seed, 9)}<p>{line}</article>" for seed in range(3))
+    assert differenced(page, quoting, f"<article><p>{prose(5, 9)}</article>") == [prose(0, 9), line]
+    assert differenced(page, quoting, also_quoting) == [prose(0, 9)]
+
+
+def test_the_first_neighbour_is_as_near_as_any_path_of_the_host(spark):
+    chance = random.Random(7)
+    addresses = {(chance.choice("ab"), "".join(chance.choices("xyé/", k=chance.randint(1, 6)))) for _ in range(200)}
+    rows = [(one, host, path, f"{host}{path}".encode()) for one, (host, path) in enumerate(addresses)]
+    paths = {line_hashes(text_lines(page.decode())): (host, path) for _, host, path, page in rows}
+    schema = "page_id bigint, host string, path string, html binary"
+    found = page_differencing._neighbours(report_frame(spark, rows, schema))
+    assert found.count() == len(addresses)
+    for host, path, others in sorted_rows(found):
+        rivals = [one for one in addresses if one[0] == host and one[1] != path]
+        nearness = {one: len(os.path.commonprefix([path, one[1]])) for one in rivals}
+        assert nearness[paths[page_differencing.by_nearness(path, others)[0]]] == max(nearness.values())
+
+
+def test_a_change_at_the_top_of_a_long_page_is_aligned_without_the_rest(monkeypatch):
+    compared, lengths = [], page_differencing._common_lengths
+    monkeypatch.setattr(page_differencing, "_common_lengths", lambda *two: compared.extend(two[1]) or lengths(*two))
+    rest = list(range(2, 40_000))
+    assert len(common_subsequence([0, 1, *rest], [1, 0, *rest])) == 39_999 and len(compared) <= 4
+
+
 @given(*[st.lists(st.integers(0, 4), max_size=14)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
     @cache
