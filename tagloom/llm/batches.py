@@ -1,6 +1,7 @@
 """Array helpers for the work that one task does on its Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.models.ragged import Ragged
-from tagloom.runtime import ship_package
+from tagloom.runtime import session_settings, ship_package
 
 T = TypeVar("T")
 
@@ -28,12 +29,20 @@ _BATCH_SETTINGS = {
 def prepare_session(spark: SparkSession) -> None:
     """Send the package to the executors, and give the session small batches unless it has settings of its own.
 
-    The settings stay, because Spark reads them only when a result is computed.
+    Spark reads them only when a result is computed, so they stay, unless this is called within ``small_batches``.
     """
     ship_package(spark)
-    for key, value in _BATCH_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in _missing_settings(spark).items():
+        spark.conf.set(key, value)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block in which to build and store results, after which the session has its own batch sizes again."""
+    return session_settings(spark, _missing_settings(spark))
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    return {key: value for key, value in _BATCH_SETTINGS.items() if spark.conf.get(key, None) is None}
 
 
 def utf8_bytes(text: Column | str) -> Column:

@@ -141,7 +141,7 @@ def scan_licences(
 
     A match has the ``template``'s number, its ``label``, the ``first_word`` from 0 and a ``score`` up to 1. A null
     or empty text has no words and no matches. Every row gets its own result, whatever its id, and an empty table
-    gives an empty result. Texts are read twice and never shuffled.
+    gives an empty result. Other columns are ignored, whatever their names. Texts are read twice and never shuffled.
     """
     if not 0 < min_score <= 1:
         raise ValueError("the least score must be above 0 and at most 1")

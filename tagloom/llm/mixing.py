@@ -61,7 +61,8 @@ def plan_mix(
     The mix has ``scale`` times the words of ``docs``. ``weights`` may be a function of the sources, which it gets
     in code point order with null, a source like any other, last. A source without a weight or without words gives
     nothing. Rows with the same id and source, a null id too, are one document whose size is their sum. An empty
-    table gives an empty plan. The plan depends on the seed, but not on how the rows are stored.
+    table gives an empty plan. Texts of any length count whole, and other columns are ignored, whatever their names.
+    The plan depends on the seed, which also orders equal sizes, but not on how the rows are stored.
     """
     if scale < 0 or not 0 < max_repeats < 10 ** (18 - _PLACES):
         raise ValueError(f"cannot mix to {scale} times the words with up to {max_repeats} repeats")
@@ -96,7 +97,11 @@ def _rate_rows(sizes: Mapping[Source, int], targets: Mapping[Source, Fraction],
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row of ``docs``, with all its columns, as many times as its document has ``copies`` in the plan."""
+    """Every row of ``docs``, with all its columns under any names, as often as its document has ``copies``.
+
+    Null ids and sources match themselves, rows that share both are each copied, and a row that the plan lacks is left
+    out. Texts pass unchanged, whether null or long, and an empty table stays empty.
+    """
     rows = docs.select(F.struct("doc_id", F.col("source").cast("string").alias("source")).alias("key"), F.struct("*"))
     taken = plan.where(F.col("copies") > 0).select(F.struct("doc_id", "source").alias("key"), "copies")
     return rows.toDF("key", "row").join(taken, "key").select(F.inline(F.array_repeat("row", "copies")))

@@ -52,6 +52,7 @@ def encode(docs: DataFrame, model: PieceModel, giant_bytes: int = 32_768, chunk_
 
     Texts over ``giant_bytes`` are cut into chunks of ``chunk_chars``; no other text is shuffled. A null text counts
     as empty and has no ids. Every row gets its own result, whatever its id, and an empty table gives none.
+    Other columns are ignored, whatever their names.
     """
     if chunk_chars < 1 or giant_bytes < 0:
         raise ValueError("chunks need at least one character")

@@ -68,7 +68,8 @@ def simhash_components(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Texts without words, null ones too, all link with each other. Rows that share an id are each judged by their own
-    text, a row without an id gets no result, and an empty table gives an empty one.
+    text, a row without an id gets no result, and an empty table gives an empty one. Texts of any length count whole,
+    and other columns are ignored, whatever their names.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     prints = identified.select(F.col("doc_id").cast("bigint"), fingerprint("text", shingle_words).alias("fingerprint"))

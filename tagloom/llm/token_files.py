@@ -69,6 +69,7 @@ def write_token_files(
     A null text counts as empty. Repeated rows are all written, texts with equal ids in byte order, and null ids
     come first. An empty table gives files without rows. Unless set, the shards are as many as a shuffle has
     partitions. Texts are shuffled once, and their order is total, so a task that is run again writes the same rows.
+    Other columns are ignored, whatever their names.
     """
     prepare_session(spark := docs.sparkSession)
     tokenizer = share(spark, TokenizerFile(files.read_text(spark, tokenizer_path)))

@@ -49,8 +49,9 @@ def top_inner_products(
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
     Both tables have a ``vec_id`` and an integer ``embedding``; see ``quantized``. Ties go to the smaller id. Rows
-    with a null id, vector or component take no part, a repeated id counts once, and a short vector continues with
-    zeros. A score beyond the range of a bigint stops at its end. If either table is empty, so is the result.
+    with a null id, vector or component take no part, a repeated id counts once, with the first of its vectors in sort
+    order, and a short vector continues with zeros. A score beyond the range of a bigint stops at its end. Other columns
+    are ignored, whatever their names. If either table is empty, so is the result.
 
     Candidates are sorted into bands of about ``band_rows`` by length, and one task meets one band with about
     ``block_rows`` queries. The longest band is searched first; its scores tell which others a query must visit.

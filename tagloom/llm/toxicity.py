@@ -155,8 +155,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     """Fit a model to the texts of the documents that ``labels(doc_id, toxic)`` marks with 0 or 1.
 
     Null labels, and labels without a document, are ignored. A document with several labels is toxic if one says
-    so, and repeated rows count once. Without any example the model calls every text clean. The result depends on
-    the seed, but not on how the rows are stored.
+    so, and rows that share an id count once, with the greatest of their texts. Texts of any length count whole, and
+    other columns are ignored, whatever their names. Without any example the model calls every text clean. The result
+    depends on the seed, but not on how the rows are stored.
     """
     spark = docs.sparkSession
     prepare_session(spark)
@@ -194,5 +195,8 @@ def _sample(marks: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep the rows, with all their columns, whose ``text`` scores below the threshold. Each row is judged alone."""
+    """Keep the rows, with all their columns under any names, whose whole ``text`` scores below the threshold.
+
+    Each row is judged alone, repeated or not, and a null text like the empty one. An empty table stays empty.
+    """
     return docs.where(model.score("text") < threshold)
