@@ -1,38 +1,52 @@
 """From raw documents to token ids: drop toxic texts and near copies, cut repeated passages, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, and any further ones whatever their names. Each works on whole texts of any
+length, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import mixing, queries, repeats, simhash, toxicity
+from tagloom.llm.batches import small_batches
 from tagloom.runtime import Scratch, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels what is toxic, and drop the documents that the model rejects."""
+    """Learn from the folder's labels what is toxic, and drop the documents that the model rejects.
+
+    Every row is judged alone, a null text like the empty one, and a score of exactly one half is rejected.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar fingerprints."""
+    """Keep the first document of each group of similar fingerprints.
+
+    The smallest id is first. Null and empty texts are one group, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has too, and drop the documents that consist of nothing else."""
+    """Cut the passages that an earlier document has too, and drop the documents that consist of nothing else.
+
+    Null and empty texts stay as they are, and rows that share an id cut nothing from each other.
+    """
     return repeats.strip_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. A repeated document keeps its id."""
+    """Repeat or leave out documents until the sources have their weights. A repeated document keeps its id.
+
+    Null is a source like any other, a null text has no words, and a seeded draw orders documents of equal size.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, queries.alternating_weights))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row of the mix into SentencePiece ids."""
+    """Turn every row of the mix into SentencePiece ids, repeated rows each time. A null text is encoded as empty."""
     return queries.encode_pieces(docs)
 
 
@@ -48,7 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read back by the next."""
     docs = queries.read_documents(spark, sf_dir)
-    with Scratch(spark, "corpus-pipeline") as scratch:
+    with small_batches(spark), Scratch(spark, "corpus-pipeline") as scratch:
         for _, function in STAGES[:-1]:
             docs = scratch.stage(function(spark, docs, sf_dir))
         name, function = STAGES[-1]
