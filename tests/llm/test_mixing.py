@@ -1,10 +1,12 @@
 import math
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 
 from tagloom.llm import mixing, queries
+from tagloom.operators.ranking import DEFAULT_SEED, draw
 from tests.helpers import read_rows, sorted_rows
 from tests.llm.rows import ODD_TEXTS, table
 
@@ -32,6 +34,21 @@ def test_every_source_comes_near_its_target(spark, large_dir):
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
 
 
+def test_the_copies_are_those_of_a_plain_prefix_sum(spark):
+    chance = random.Random(2)
+    rows = [(one, "word " * chance.randrange(9), chance.choice("aabc")) for one in range(400)]
+    docs, weights = table(spark, rows, SCHEMA), {"a": 1, "b": 2, "c": 3}
+    drawn = dict(sorted_rows(docs.select("doc_id", draw(DEFAULT_SEED, "mix", "doc_id"))))
+    sizes, expected = {one: len(text.split()) for one, text, _ in rows}, {}
+    for source, weight in weights.items():
+        own = sorted((one for one, _, its in rows if its == source), key=lambda one: (sizes[one], drawn[one]))
+        rate = Fraction(sum(sizes.values()) * weight, 6 * sum(sizes[one] for one in own))
+        reached = Fraction(random.Random(f"{DEFAULT_SEED} {source!r}").randrange(10**14), 10**14)
+        for one in own:
+            expected[one], reached = math.floor(reached + rate) - math.floor(reached), reached + rate
+    assert dict(sorted_rows(mixing.plan_mix(docs, weights).select("doc_id", "copies"))) == expected
+
+
 def test_odd_tied_and_repeated_rows_mix_alike_however_they_are_stored(spark, set_conf):
     rows = [(one, "two words", "hot") for one in range(600)] + [(600, "word " * 200_000, "long")]
     rows += [(one, text, None) for one, text in enumerate(ODD_TEXTS, 700)] + [(800, None, "mute"), (None, "x", None)]

@@ -155,8 +155,8 @@ def test_long_hostile_texts_take_linear_time(unit):
 def test_the_report_matches_plain_regular_expressions(spark, request, tables):
     data_dir, chance = str(request.getfixturevalue(tables)), random.Random(5)
     if tables == "tmp_path":
-        parts = ["Token", "API_KEY", "apikey", "paſſwd", "to\N{KELVIN SIGN}en", "secret", "=", " : ", '"', "'", "😀", " "]
-        parts += ["AKIA", "0123456", "abcdef012", "ABCDEFG", "\n"]
+        parts = ["Token", "API_KEY", "apikey", "paſſwd", "to\N{KELVIN SIGN}en", "secret", "=", " : ", '"', "'"]
+        parts += ["😀", " ", "AKIA", "0123456", "abcdef012", "ABCDEFG", "\n"]
         texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=30)) for _ in range(3000))]
         documents(spark, [*enumerate(texts), (40, texts[40])]).write.parquet(table_path(data_dir, "documents"))
     expected = []

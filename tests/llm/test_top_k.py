@@ -41,6 +41,25 @@ def test_pruning_loses_nothing_among_ties_and_odd_vectors(spark, band_rows):
     assert sorted_rows(found) == plain_search(asking, offered, 6)
 
 
+@pytest.mark.parametrize(("length_spread", "decay"), [(1.0, 1.0), (0.0, 0.6)], ids=["by length", "by residual"])
+def test_either_bound_spares_most_products(monkeypatch, length_spread, decay):
+    chance, multiplied, exact = np.random.default_rng(1), [], top_k._exact_scores
+    spread = chance.standard_normal((4000, 16)) * decay ** np.arange(16)
+    spread *= 1000 * chance.lognormal(0, length_spread, (4000, 1)) / np.linalg.norm(spread, axis=1, keepdims=True)
+    vectors = spread.astype(np.int64)
+    rows = pa.table({"vec_id": range(4000), "embedding": list(vectors), "length": np.linalg.norm(vectors, axis=1)})
+    monkeypatch.setattr(top_k, "_exact_scores", lambda *pairs: multiplied.append(len(pairs[1])) or exact(*pairs))
+    scan = top_k._Scan(np.eye(16)[:, : 4 if decay < 1 else 0], k=10, skip_own_id=False)
+    found = scan.best_matches(rows[:50].append_column("floor", [[-(2**63)] * 50]), rows)
+    assert sorted(found["score"].to_pylist()) == sorted(np.sort(vectors[:50] @ vectors.T)[:, -10:].ravel())
+    assert sum(multiplied) < 50 * 4000 / 8
+
+
+def test_of_two_vectors_with_one_id_the_smaller_counts(spark):
+    rows = table(spark, [(1, [2, 9]), (1, [3, 0])], SCHEMA)
+    assert sorted_rows(top_k.top_inner_products(rows, rows)) == [(1, 1, 1, 85)]
+
+
 def test_few_or_no_candidates(spark):
     two, none = table(spark, [(1, [2]), (2, [-3])], SCHEMA), table(spark, [], SCHEMA)
     assert sorted_rows(top_k.top_inner_products(two, two)) == [(1, 1, 1, 4), (1, 2, 2, -6), (2, 1, 2, 9), (2, 2, 1, -6)]

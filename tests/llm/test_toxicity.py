@@ -1,10 +1,15 @@
+import math
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tagloom.llm import queries
 from tagloom.llm.toxicity import Ftrl, ToxicityModel, drop_toxic, train_toxicity
+from tagloom.sources.tables import table_path
 from tests.helpers import column_of, read_rows, sorted_rows
 from tests.llm.rows import ODD_TEXTS, documents, prose, table
 
@@ -21,6 +26,36 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     assert (true & predicted).sum() >= max(0.95 * predicted.sum(), 0.75 * true.sum())
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    # "mudhead" is a made-up insult.
+    docs, scores = documents(spark, [(one, prose(one, 9) + " mudhead" * (one % 3 == 0)) for one in range(300)]), []
+    for flips in (False, True):
+        marks = [(one, int((one % 3 == 0) ^ (flips and zlib.crc32(b"%d" % one) % 5 == 0))) for one in range(300)]
+        table(spark, marks, LABELS).write.parquet(table_path(tmp_path / str(flips), "labels"))
+        model = queries.toxicity_model(docs, str(tmp_path / str(flips)))
+        scores.append(sorted_rows(docs.select("doc_id", model.score("text"))))
+    assert scores[0] == scores[1] and [score >= 0.5 for _, score in scores[0]] == [True, False, False] * 100
+
+
+def test_the_learner_follows_the_published_update_one_coordinate_at_a_time():
+    chance, ftrl, z, n = random.Random(1), Ftrl(alpha=0.5, l1=1.0), defaultdict(float), defaultdict(float)
+    examples = [sorted(chance.sample(range(30), 5)) for _ in range(400)]
+    marks = [chance.random() < (0.9 if own[0] < 3 else 0.1) for own in examples]
+
+    def weight(i: int) -> float:
+        shrunk = math.copysign(max(abs(z[i]) - ftrl.l1, 0), z[i])
+        return -shrunk / ((ftrl.beta + math.sqrt(n[i])) / ftrl.alpha + ftrl.l2)
+
+    for own, is_toxic in zip(examples, marks):
+        gradient = 1 / (1 + math.exp(2 - sum(map(weight, own)))) - is_toxic
+        for i in own:
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha * weight(i)
+            n[i] += gradient**2
+    [learned] = ftrl.learn(iter([pa.record_batch({"features": examples, "is_toxic": marks})]))
+    expected = {i: weight(i) for i in range(30) if weight(i)}
+    assert dict(zip(*learned.to_pydict().values())) == pytest.approx(expected, abs=1e-5) and len(expected) < 30
+
+
 def test_pairs_and_skip_grams_give_a_small_model_however_rows_are_stored(spark):
     # Made-up insults: each word is harmless alone, and only the order "mud ... head" is toxic.
     chance, rows, marks = random.Random(0), [], []
