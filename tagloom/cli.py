@@ -255,7 +255,7 @@ def monitor(
     output: str,
     model: str | None = None,
     examples: str | None = None,
-    input_format: Literal["parquet", "json"] = "parquet",
+    input_format: Literal["parquet", "json", "csv"] = "parquet",
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a table current while files arrive. Predicted labels need a --model, and metrics the --examples."""

@@ -27,9 +27,9 @@ from tagloom.functions import csv_text
 from tagloom.runtime import Scratch, session_settings, ship_package
 from tagloom.sources import files
 
-# Files up to the first size are read whole. Blocks have between the two, so as to give every core one.
-SMALL_FILE_BYTES, BLOCK_BYTES = 8 << 20, 128 << 20
-
+_BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
+# Unless that setting is lower, files up to this size are read whole, and blocks shrink this far to occupy all cores.
+_SMALL_BYTES = 8 << 20
 # Blocks grow rather than exceed this number. With a short last one per file, the broadcast index has twice as many.
 _MAX_FULL_BLOCKS = 50_000
 _SNIFFED_BYTES = 1 << 16
@@ -70,7 +70,9 @@ class CsvFiles:
         columns. It must pass on the first two and any column that it does not know, and bear a null ``raw_record``.
         """
         size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
-        is_large = (size > SMALL_FILE_BYTES) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+        most_bytes = files.byte_setting(self.spark, _BLOCK_SETTING)
+        least_bytes = min(most_bytes, _SMALL_BYTES)
+        is_large = (size > least_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
         numbered = F.posexplode(csv_text.raw_records(F.col("value"))).alias("record_no", "raw_record")
         small = self._scan("text", wholetext=True).where(~is_large).select("*", _uri(), numbered).drop("value")
         small = small.withColumn("record_no", F.col("record_no").cast("bigint")).where(F.col("record_no") > 0)
@@ -81,12 +83,11 @@ class CsvFiles:
 
         ship_package(self.spark)
         scratch, line_end = scratch or Scratch(self.spark, "csv-records"), _line_end(self.spark, largest)
-        per_core = min(n_bytes // self.spark.sparkContext.defaultParallelism + 1, BLOCK_BYTES)
-        block_bytes = max(per_core, SMALL_FILE_BYTES, math.ceil(n_bytes / _MAX_FULL_BLOCKS))
+        per_core = min(n_bytes // self.spark.sparkContext.defaultParallelism + 1, most_bytes)
+        block_bytes = max(per_core, least_bytes, math.ceil(n_bytes / _MAX_FULL_BLOCKS))
         lines = self._scan("text", lineSep=line_end).where(is_large)
         # Spark would otherwise size the blocks of each scan by the files that it reads and the cores of the moment.
-        fixed = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.minPartitionNum": "1"}
-        with session_settings(self.spark, fixed):
+        with session_settings(self.spark, {_BLOCK_SETTING: str(block_bytes), "spark.sql.files.minPartitionNum": "1"}):
             starts = scratch.stage(_block_starts(_located(lines.where(size > block_bytes)), line_end))
             pieces = _pieces(_located(lines), starts, line_end).where(F.col("record_no") > 0)
             stored = scratch.stage(parse(pieces.unionByName(small, allowMissingColumns=True)))

@@ -84,6 +84,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(located).getLen()
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A size that the session sets, in bytes, whatever unit it is written in."""
+    return _java(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(key))
+
+
 def readable_parts(spark: SparkSession, path: str) -> int:
     """How many tasks can share the reading of a file: its row groups if it is Parquet, else one."""
     if not path.endswith(".parquet"):

@@ -62,10 +62,10 @@ def file_format(spark: SparkSession, path: str) -> str:
 
 
 def read_file_stream(
-    spark: SparkSession, path: str, fmt: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, fmt: str, schema: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
     """Watch a folder for files with a declared schema, or replay one file."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = str(path)

@@ -50,7 +50,16 @@ class StreamOptions:
         return parsed.select("record.*", "line", is_readable.alias("is_readable")).drop("corrupt")
 
     def open(self, spark: SparkSession, input_path: str, table: str) -> StreamSource:
-        """The arriving rows of a standard table. JSON lines that are unreadable or lack its id are set aside."""
+        """The arriving rows of a standard table. JSON lines that are unreadable or lack its id are set aside.
+
+        Deliveries may also arrive as the CSV files themselves, whose paths then stand for their ids.
+        """
+        if (self.input_format, table) == ("csv", "corpus_files"):
+            texts = read_file_stream(spark, input_path, "text", "value string", self.files_per_batch, wholetext=True)
+            rows = texts.select("_metadata.file_path", "_metadata.file_name", "value")
+            return StreamSource(self, rows.toDF("file_id", "file_name", "csv_text"))
+        if self.input_format == "csv":
+            raise ValueError(f"only deliveries can arrive as CSV files, not {table}")
         if self.input_format != "json":
             rows = read_file_stream(spark, input_path, self.input_format, SCHEMAS[table], self.files_per_batch)
             return StreamSource(self, rows)

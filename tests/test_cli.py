@@ -68,6 +68,8 @@ def test_every_kind_of_model_trains_from_a_plain_csv_with_other_column_names(spa
     assert kinds == ["encoder", "tfidf", "tfidf"]
     before, after = (read_history(spark, str(tmp_path / name)).first().val_loss for name in "cd")
     assert after < before
+    compare = "compare --model {out}/b/epoch-1 --rival {out}/d/epoch-1 --output {out}"
+    assert "rival" in run(compare + " --splits {data}/split_examples.parquet --label-col label_vector")
 
 
 def test_deliveries_are_ingested_merged_and_monitored(spark, tmp_path, run):
@@ -75,6 +77,7 @@ def test_deliveries_are_ingested_merged_and_monitored(spark, tmp_path, run):
     run("merge --deliveries {data}/corpus_files.parquet --store {out}/corpus --start-from {data}/articles.parquet")
     assert StoredCorpus(spark, str(tmp_path / "corpus")).rows().select("origin").distinct().count() == 2
     assert "n_copies" in run("monitor --what first-copies --watch {data}/articles.parquet --output {out}/copies")
+    assert run("superseded --location {out}/corpus") == ""
     with pytest.raises(ValueError, match="needs --model"):
         run("monitor --what predicted-labels --watch {data}/predict_requests.parquet --output {out}/labels")
 

@@ -10,7 +10,6 @@ import pytest
 from tagloom.operators.records import keep_raw_if_bad, with_fields
 from tagloom.plans.ingest import ingest_deliveries, load_corpus
 from tagloom.runtime import Scratch
-from tagloom.sources import csv_records
 from tagloom.sources.csv_files import read_csv
 from tagloom.sources.csv_records import CsvFiles
 from tagloom.sources.tables import RECORD_COLUMNS
@@ -19,12 +18,11 @@ from tests.helpers import assert_same_table, read_rows, sorted_rows, task_totals
 
 
 @pytest.fixture
-def use_blocks(monkeypatch, set_conf):
+def use_blocks(set_conf):
     """Have all files read in blocks of so many bytes, and those in Arrow batches of a few lines."""
 
     def use(block_bytes: int, batch_lines: int = 7) -> None:
-        monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+        set_conf({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
         set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)})
 
     return use

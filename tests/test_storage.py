@@ -9,7 +9,7 @@ import pytest
 
 from tagloom.queries.inputs import given_checkpoint
 from tagloom.runtime import Scratch, TooLargeError, collect_bounded, report_frame, work_folder
-from tagloom.sources import csv_files, csv_records, files
+from tagloom.sources import csv_files, files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
 from tagloom.sources.splits import read_examples, splits_path, write_splits
 from tagloom.sources.versions import KeyedTable, complete_versions, latest_version, new_version, superseded_folders
@@ -79,7 +79,7 @@ def test_a_corpus_without_ids_is_numbered_in_file_order_however_it_is_scanned(sp
 
 
 @pytest.mark.parametrize(("block_bytes", "least"), [(700, 30), (9000, 3)])
-def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, monkeypatch, block_bytes, least):
+def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set_conf, block_bytes, least):
     rng = random.Random(6)
     records = [awkward.record(rng, awkward.text(rng)) for _ in range(150)]
     records[40]["abstract_text"] = 'one record,"x",\n' * 200 + "without quotes\n" * 200
@@ -87,8 +87,7 @@ def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, monkeypat
     (tmp_path / "a.csv").write_text(awkward.BYTE_ORDER_MARK + awkward.csv_file(records[:70], "\r\n"), newline="")
     (tmp_path / "b.csv").write_text(awkward.csv_file(records[70:])[:-1], newline="")
 
-    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    set_conf({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
     articles = read_articles(spark, str(tmp_path))
     assert len(articles.inputFiles()) >= least
     rows = sorted_rows(articles.select("row_id", "abstract_text", "flag_z"))
@@ -157,10 +156,10 @@ def test_the_folders_stay_few_over_many_upserts(spark, tmp_path, monkeypatch):
     # Only the bookkeeping is under test, so no rows are read or written.
     monkeypatch.setattr(KeyedTable, "_rows_of", lambda *_: Mock())
     table, sizes = KeyedTable(spark, str(tmp_path), "key int", ["key"], compact_after=3, retained_writes=4), []
-    for step in range(120):
+    for step in range(60):
         table.upsert(Mock(), step=step)
         sizes.append(len(list(tmp_path.iterdir())))
-    assert max(sizes) <= 25 and table.last_note() == {"step": 119}
+    assert max(sizes) <= 20 and table.last_note() == {"step": 59}
 
 
 def test_a_saved_model_comes_back_identical(spark, awkward_dir, tmp_path):

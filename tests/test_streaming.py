@@ -128,6 +128,15 @@ def test_texts_that_are_won_again_and_again_keep_the_right_counts_after_every_ba
     assert "StateStoreSave" in plan and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_csv_files_can_arrive_as_they_are_and_count_in_name_order(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, cell in {"b.csv": "['x [B]']", "a.csv": "['x [A]']"}.items():
+        (tmp_path / "in" / name).write_text(awkward.csv_file([{"abstract_text": "two\nlines", "meshroot": cell}]))
+    options = StreamOptions("csv", files_per_batch=1)
+    job = corpus.track_label_distribution(spark, str(tmp_path / "in"), str(tmp_path), options)
+    assert sorted_rows(job.result()) == [("A", 0, 1)]
+
+
 def test_rows_without_an_id_all_pass_and_add_no_state(spark, tmp_path):
     ids = [1, None, 2, 1, None, None]
     write_rows(tmp_path / "in" / "0.parquet", "predict_requests", [{"request_id": one} for one in ids])
