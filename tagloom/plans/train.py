@@ -94,17 +94,18 @@ def train_classifier(
     settings: TrainingSettings = LINEAR_SETTINGS,
     resume: bool = False,
     broadcast_limit: int = MAX_PARAMETERS,
+    block_values: int = BLOCK_VALUES,
 ) -> TrainingRun:
     """Train a linear classifier on subword tokens, validating it and saving a checkpoint after each epoch.
 
-    With more than ``broadcast_limit`` weights, the same model is trained in shards that stay on the executors.
+    With more than ``broadcast_limit`` weights, the same model is trained on the executors, in shards of
+    ``block_values`` weights.
     """
     features = TokenSumModel.untrained(load_tokenizer(spark, vocabulary_path), (), max_length)
     if len(features.tokenizer) * len(data.codes) <= broadcast_limit:
         return _fit_new(features.with_head(data.codes), *data.read(spark), settings, save_folder, resume)
     train, val = (EncodedExamples(examples, features, len(data.codes)) for examples in data.read(spark))
     with train, val:
-        block_values = min(BLOCK_VALUES, broadcast_limit)
         history = fit_sharded(features, data.codes, train, val, settings, save_folder, resume, block_values)
     return TrainingRun(None, history)
 

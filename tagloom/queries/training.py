@@ -13,6 +13,7 @@ from tagloom.models.tokenizers import DEFAULT_MAX_LENGTH, MODEL_LENGTH_LIMIT
 from tagloom.operators.examples import TEST, TRAIN, VAL, in_split
 from tagloom.operators.scoring import predicted_codes, row_per_code, score_with_each, with_logits
 from tagloom.plans import headings, train, workflow
+from tagloom.plans.apply import apply_model
 from tagloom.queries.inputs import (
     CHECKED_EXAMPLES_SQL,
     EARLIER_EPOCH,
@@ -29,6 +30,7 @@ from tagloom.training.trainer import read_history
 
 RATE_EXPONENTS = (-5, -4, -3, -2)
 STOP_AFTER_PASS = 2
+BATCHED_SETTINGS = replace(train.LINEAR_SETTINGS, epochs=2, steps_per_epoch=12)
 
 
 def _data(data_dir: str) -> train.TrainingData:
@@ -40,16 +42,33 @@ def _examples(spark: SparkSession, data_dir: str, *split_names: str) -> DataFram
     return in_split(examples_to_encode(spark, data_dir), *split_names)
 
 
-def _trained_folder(spark: SparkSession, data_dir: str) -> str:
+def _trained_folder(spark: SparkSession, data_dir: str, **options) -> str:
     save_folder = work_folder(spark, "classifier")
-    train.train_classifier(spark, _data(data_dir), table_path(data_dir, "wordpieces"), save_folder)
+    train.train_classifier(spark, _data(data_dir), table_path(data_dir, "wordpieces"), save_folder, **options)
     return save_folder
 
 
+def _val_logits_per_epoch(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    checkpoints = load_epochs(spark, _trained_folder(spark, data_dir, **options))
+    return score_with_each(_examples(spark, data_dir, VAL), checkpoints, "epoch", ["example_id"])
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train for five epochs, then score the validation examples with each epoch's reloaded checkpoint."""
-    checkpoints = load_epochs(spark, _trained_folder(spark, data_dir))
-    return score_with_each(_examples(spark, data_dir, VAL), checkpoints, "epoch", ["example_id"])
+    return _val_logits_per_epoch(spark, data_dir)
+
+
+def train_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``train_classifier`` in two epochs of a dozen steps, each of which reads only the examples of its own batch."""
+    return _val_logits_per_epoch(spark, data_dir, settings=BATCHED_SETTINGS)
+
+
+def train_sharded_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train for an epoch with the weights in shards on the executors, and score the validation examples."""
+    settings = replace(train.LINEAR_SETTINGS, epochs=1)
+    checkpoint = Epoch(_trained_folder(spark, data_dir, settings=settings, broadcast_limit=0), 1)
+    scored, codes = apply_model(_examples(spark, data_dir, VAL), checkpoint, "example_id")
+    return row_per_code(scored, ["example_id"], codes)
 
 
 def checkpoint_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +153,7 @@ def train_heading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_encoder_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the pooler and a classifier on the frozen blocks of the given pretrained encoder, and report every epoch."""
+    """Train the pooler and a classifier on the frozen blocks of the pretrained encoder, and report every epoch."""
     save_folder = work_folder(spark, "encoder")
     train.tune_encoder_head(spark, _data(data_dir), given_encoder(data_dir, "pretrained"), save_folder)
     return read_history(spark, save_folder)

@@ -7,11 +7,13 @@ import pytest
 
 from tagloom.plans import train
 from tagloom.plans.evaluate import evaluate_checkpoint, publish_best_checkpoint
+from tagloom.queries import training
 from tagloom.sources import checkpoints
 from tagloom.sources.checkpoints import Epoch, load_model
 from tagloom.sources.tables import table_path
 from tagloom.training import batches, sums, trainer
-from tests.helpers import read_rows, task_totals
+from tests.helpers import assert_same_table, read_rows, task_totals
+from tests.test_training import val_scores
 
 
 @pytest.fixture
@@ -60,10 +62,10 @@ def test_sharded_training_and_resuming_give_the_weights_of_the_broadcast_model(
     spark, run, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(sums, "FAN_IN", 3)
-    expected = run("whole", epochs=2, steps_per_epoch=2)
-    lowered = {"broadcast_limit": 15 * len(read_rows(awkward_dir, "wordpieces")) // 2}
-    assert run("sharded", lowered, steps_per_epoch=2).model is None
-    resumed = run("sharded", lowered | {"resume": True}, epochs=2, steps_per_epoch=2)
+    expected = run("whole", epochs=2, steps_per_epoch=1)
+    lowered = {"broadcast_limit": 100, "block_values": 15 * len(read_rows(awkward_dir, "wordpieces")) // 2}
+    assert run("sharded", lowered, steps_per_epoch=1).model is None
+    resumed = run("sharded", lowered | {"resume": True}, epochs=2, steps_per_epoch=1)
     np.testing.assert_allclose(resumed.history, expected.history, rtol=1e-6)
     reloaded = load_model(spark, Epoch(str(tmp_path / "sharded"), 2))
     np.testing.assert_array_equal(reloaded.weights, expected.model.weights)
@@ -73,3 +75,13 @@ def test_sharded_training_and_resuming_give_the_weights_of_the_broadcast_model(
     publish_best_checkpoint(spark, source, str(tmp_path / "sharded"), published, label_col="label_vector")
     report = evaluate_checkpoint(spark, source, published, label_col="label_vector").first()
     assert report.macro_f1 == pytest.approx(max(record.val_f1 for record in expected.history))
+
+
+def test_the_sharded_query_scores_like_the_first_epoch_of_the_plain_one(spark, small_dir):
+    first_epoch = training.train_classifier(spark, small_dir).where("epoch = 1").drop("epoch")
+    assert_same_table(training.train_sharded_classifier(spark, small_dir), first_epoch)
+
+
+def test_many_steps_learn_the_labels_in_two_epochs(spark, large_dir):
+    area, f1 = val_scores(training.train_in_batches(spark, large_dir).toPandas().query("epoch == 2"), large_dir)
+    assert area > 0.9 and f1 > 0.7
