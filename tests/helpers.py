@@ -7,13 +7,14 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,8 +92,11 @@ def task_totals(spark) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
-    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {one for job in jobs for one in job.stageIds}):
-        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    for stage_id in {one for job in jobs for one in job.stageIds}:
+        # In a long session, Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
     totals["jobs"] = len(jobs)
 
 
