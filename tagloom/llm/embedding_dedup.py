@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.components import Forest, named_components
 from tagloom.llm.skew import compare_in_buckets, lookup
 from tagloom.models.ragged import matrix_from_arrow
-from tagloom.runtime import Scratch, stage
+from tagloom.runtime import Scratch, ship_package, stage
 
 # A window reaches this many standard deviations of the gap between the projections of a pair at the threshold.
 _WINDOW_DEVIATIONS = 2.0
@@ -168,6 +168,7 @@ def embedding_components(
     only once and links are counted where they are found, so no group of copies is ever expanded into pairs. Other
     columns are ignored, whatever their names.
     """
+    ship_package(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", label).toDF("vec_id", "embedding", "label")
     is_usable = F.col("label").isNotNull() & is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)
     digest = F.when(is_usable, F.array(*[F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)]))
