@@ -28,6 +28,7 @@ from tagloom.runtime import Scratch, shuffle_partitions, stage
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _URL_VARIANTS = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|ref)=[^&]*&?|(?:/index)?\.html?(?=\?|$)"
+_HASH = re.compile(b".{4}", re.DOTALL)
 
 # A neighbour with the page's title that shares this much of its text is a copy of it, not another page.
 _COPY_SHARE = 0.8
@@ -75,8 +76,9 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     hashed = rows.where(F.col("host") != "").withColumn("hashes", F.arrow_udf(_outlines, "binary")("html"))
     with Scratch(spark, "page-order") as scratch:
-        first_page = F.min(F.struct("page_id", "hashes"))["hashes"]
-        outlines = scratch.stage(hashed.groupBy("host", "path").agg(first_page.alias("hashes")))
+        first_page = F.min(F.struct("page_id", "hashes"))["hashes"].alias("hashes")
+        is_only = (F.min(F.xxhash64("hashes")) == F.max(F.xxhash64("hashes"))).alias("is_only")
+        outlines = scratch.stage(hashed.groupBy("host", "path").agg(first_page, is_only))
         ranges = outlines.repartitionByRange(shuffle_partitions(spark), "host", "path")
         placed = with_position(scratch.stage(ranges.withColumn(CELL, F.spark_partition_id())), [], ["host", "path"])
         targets = F.sequence(F.col("position") - _REACH, F.col("position") + _REACH)
@@ -84,9 +86,22 @@ def _neighbours(rows: DataFrame) -> DataFrame:
         is_own = F.col("target") == F.col("position")
         around = offers.groupBy("host", "target").agg(
             F.max(F.when(is_own, F.col("path"))).alias("path"),
+            F.max(F.when(is_own & F.col("is_only"), F.col("hashes"))).alias("own"),
             F.collect_list(F.when(~is_own, F.struct("path", "hashes"))).alias("neighbours"),
         )
-        return stage(around.where(F.col("path").isNotNull()).drop("target"), "page-neighbours")
+        thinned = F.arrow_udf(_thinned, around.schema["neighbours"].dataType)("own", "neighbours").alias("neighbours")
+        return stage(around.where(F.col("path").isNotNull()).select("host", "path", thinned), "page-neighbours")
+
+
+def _thinned(own_hashes: pa.Array, neighbours: pa.Array) -> pa.Array:
+    """Where an address has only one page, its neighbours' other lines cannot be aligned and need not travel."""
+    rows = neighbours.to_pylist()
+    for own, others in zip(values_of(own_hashes), rows):
+        if own is not None:
+            known = set(_HASH.findall(own))
+            for other in others:
+                other["hashes"] = b"".join([one for one in _HASH.findall(other["hashes"]) if one in known])
+    return pa.array(rows, neighbours.type)
 
 
 def _compress(pages: pa.Array) -> pa.Array:

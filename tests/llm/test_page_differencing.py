@@ -141,15 +141,15 @@ def test_a_line_of_an_article_is_a_notice_only_if_all_neighbours_have_it():
 def test_the_first_neighbour_is_as_near_as_any_path_of_the_host(spark):
     chance = random.Random(7)
     addresses = {(chance.choice("ab"), "".join(chance.choices("xyé/", k=chance.randint(1, 6)))) for _ in range(200)}
-    rows = [(one, host, path, f"{host}{path}".encode()) for one, (host, path) in enumerate(addresses)]
-    paths = {line_hashes(text_lines(page.decode())): (host, path) for _, host, path, page in rows}
+    rows = [(one, host, path, b"any text") for one, (host, path) in enumerate(addresses)]
     schema = "page_id bigint, host string, path string, html binary"
     found = page_differencing._neighbours(report_frame(spark, rows, schema))
     assert found.count() == len(addresses)
     for host, path, others in sorted_rows(found):
         rivals = [one for one in addresses if one[0] == host and one[1] != path]
         nearness = {one: len(os.path.commonprefix([path, one[1]])) for one in rivals}
-        assert nearness[paths[page_differencing.by_nearness(path, others)[0]]] == max(nearness.values())
+        nearest, *_ = page_differencing.by_nearness(path, [one | {"hashes": one["path"]} for one in others])
+        assert nearness[host, nearest] == max(nearness.values())
 
 
 def test_a_change_at_the_top_of_a_long_page_is_aligned_without_the_rest(monkeypatch):
