@@ -30,7 +30,7 @@ _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _URL_VARIANTS = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|ref)=[^&]*&?|(?:/index)?\.html?(?=\?|$)"
 _HASH = re.compile(b".{4}", re.DOTALL)
 
-# A neighbour with the page's title that shares this much of its text is a copy of it, not another page.
+# A neighbour with the page's title and headline that shares this much of its text is a copy, not another page.
 _COPY_SHARE = 0.8
 # The addresses to either side of a page that it is compared with.
 _REACH = 2
@@ -144,17 +144,16 @@ def main_text(lines: Sequence[Line], neighbours: Sequence[bytes]) -> tuple[str,
     if not body.in_article and (ends := inside.intersection(own)):
         inside.intersection_update(range(min(ends), max(ends) + 1))
 
-    kept, notices = set(), _notices(lines, inside, shared, alignments)
-    for at, line in reversed(candidates.items()):
-        where = line.place
+    notices, kept, kept_below = _notices(lines, inside, shared, alignments), set(), None
+    for at in sorted(candidates.keys() - notices, reverse=True):
+        _, where, is_link = lines[at]
         if at not in shared:
-            is_kept = at in inside or (not line.is_link and (not body.in_article or where.block == "h1"))
+            is_kept = at in inside or (not is_link and (not body.in_article or where.block == "h1"))
         elif where.is_heading and not (at in inside and where.block == "h1"):
-            is_kept = at + 1 in kept and (
-                lines[at + 1].place.container == where.container or (where.in_main and not body.in_article)
-            )
+            is_kept = kept_below and (kept_below.container == where.container or where.in_main and not body.in_article)
         else:
-            is_kept = at in inside and where.is_prose and not line.is_link and at not in notices
+            is_kept = at in inside and where.is_prose and not is_link
+        kept_below = where if is_kept else None
         if is_kept:
             kept.add(at)
     return "\n\n".join(lines[at].text for at in sorted(kept)), len(shared - kept)
@@ -169,9 +168,10 @@ def _alignments(lines: Sequence[Line], neighbours: Sequence[bytes]) -> Iterator[
     hashes, weights = np.frombuffer(line_hashes(lines), np.int32).tolist(), list(map(_weight, lines))
     # Copies may still differ in their adverts, so those do not count if there is any other text.
     plain = [weight * (line.place.hint.number < line.place.container) for weight, line in zip(weights, lines)]
+    titles, headlines = ([at for at, line in enumerate(lines) if line.place.block == tag] for tag in ("title", "h1"))
     for other in neighbours:
         shared = set(common_subsequence(hashes, np.frombuffer(other, np.int32).tolist()))
-        has_same_title = any(lines[at].place.block == "title" for at in shared)
+        has_same_title = titles and shared.issuperset(titles + headlines)
         counted, limit = (plain if any(plain) else weights, _COPY_SHARE) if has_same_title else (weights, 1)
         if sum(counted[at] for at in shared) < sum(counted) * limit:
             yield shared

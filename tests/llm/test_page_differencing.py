@@ -121,6 +121,8 @@ CHAPTERS = "".join(f"<section><h2>{name}</h2><p>{{{at}}}</section>" for at, name
         ("<article><header><h1>{0}</h1><p>{1}</p></header><p>{2}</article>", ["{0}", "{1}", "{2}"]),
         ("<article><p>{0}<p>Subscribe to our newsletter today!<p>{1}</article>", ["{0}", "{1}"]),
         ('<article><p><button>Copy</button>{0}<pre><i class="comment">{1}</i></pre></article>', ["{0}", "{1}"]),
+        ('<article><h2>Aim</h2><div class="ad">{1}</div><p>Subscribe!<p>{0}</article>', ["Aim", "{0}"]),
+        (f"<div><h1>{{0}}</h1><p>{{1}}</div><div>{prose(0, 900)}</div>", ["{0}", "{1}"]),
         ("<div><p>{0}<h2>3 Comments</h2><h3>Ann</h3><p>{1} {2}</div>", ["{0}"]),
     ],
     ids=lambda value: str(value)[:40],
