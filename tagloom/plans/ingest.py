@@ -109,7 +109,9 @@ class StoredCorpus:
             records, new_files = _delivered(self.spark, input_path, last_id + 1, scratch, self.ledger())
             arriving = with_digest(ok_records(records))
             rivals = likely_matches(self._read("rows", _CORPUS_SCHEMA), arriving, [DIGEST])
-            unseen = first_per_digest(arriving, DELIVERY_ORDER).join(rivals, DIGEST, "left_anti")
+            # Spark would push an anti-join below the deduplication, and send all copies of a text to one task.
+            matched = first_per_digest(arriving, DELIVERY_ORDER).join(rivals.select(DIGEST, "origin"), DIGEST, "left")
+            unseen = matched.where(F.col("origin").isNull())
             origin = F.lit("corpus_files").alias("origin"), F.col("file_id").alias("source_id"), "record_no"
             refused = not_yet_in(bad_records(records), self.quarantine(), [*DELIVERY_ORDER, "raw_record"])
             additions = {"rows": unseen.select(*origin, *RECORD_COLUMNS, DIGEST), "quarantine": refused}

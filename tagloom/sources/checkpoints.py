@@ -35,7 +35,7 @@ from tagloom.models.tokenizers import (
 from tagloom.runtime import TooLargeError, collect_bounded, report_frame
 from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS
-from tagloom.sources.versions import Version, latest_version, new_version
+from tagloom.sources.versions import REPLACES_ALL, Version, latest_version, new_version
 
 _MODELS = {model.kind: model for model in (TokenSumModel, TfidfModel, EncoderModel)}
 _WEIGHT_TABLE = "weight_table"
@@ -138,7 +138,7 @@ def save_model(
         if matrices:
             tables[table] = _matrix_table(matrices)
             dtypes[table] = {name: matrix.dtype.name for name, matrix in matrices.items()}
-    with new_version(spark, location, model=description, dtypes=dtypes, **note) as version:
+    with new_version(spark, location, model=description, dtypes=dtypes, **note, **REPLACES_ALL) as version:
         for name, table in tables.items():
             _write_table(spark, version, name, table)
 
@@ -161,7 +161,7 @@ def write_weight_table(
     """Have the executors write a checkpoint: the sparse ``weights`` of an epoch, and any further ``tables``."""
     spark = tables["weights"].sparkSession
     description = {"kind": _WEIGHT_TABLE, "codes": codes, "max_length": max_length, "epoch": epoch}
-    with new_version(spark, location, model=description, epoch=epoch, **note) as version:
+    with new_version(spark, location, model=description, epoch=epoch, **note, **REPLACES_ALL) as version:
         for name, table in tables.items():
             table.write.parquet(files.join(version.path, name))
         _write_table(spark, version, "vocabulary", tokenizer.vocabulary)

@@ -28,6 +28,9 @@ _NOTE = "_note.json"
 _COMPLETE = "_COMPLETE"
 _FOLDED_FROM, _TIER = "folded_from", "tier"
 
+# The note of a version that makes all earlier ones unnecessary.
+REPLACES_ALL = {_FOLDED_FROM: 0}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -126,7 +129,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, note | {_FOLDED_FROM: 0})
+        self._write(rows, note | REPLACES_ALL)
 
     def last_note(self) -> dict[str, Any]:
         """What the latest upsert recorded about itself."""

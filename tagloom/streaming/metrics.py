@@ -16,7 +16,8 @@ from tagloom.sources import files
 from tagloom.sources.versions import KeyedTable
 from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied, once_per_id
 
-_BUCKET_ROWS = 1 << 20
+# A task holds one bucket of labels in a hash table, and streams any number of log rows past it.
+_BUCKET_ROWS = 1 << 18
 _MAX_BUCKETS = 100_000
 _LISTED_IDS = 1000
 
@@ -95,8 +96,7 @@ def batch_outcomes(log: DataFrame, truth: DataFrame, n_labels: int = len(SUBJECT
 
     bit, n_yes = F.get("labels", "label_idx"), F.col("tally.n_yes")
     return (
-        per_example.hint("shuffle_hash")
-        .join(truth, "example_id")
+        per_example.join(truth.hint("shuffle_hash"), "example_id")
         .select(*PHASE_KEYS, "n", "logged_at", "labels", each_with_place("tallies").alias("label_idx", "tally"))
         .groupBy(*PHASE_KEYS, "label_idx")
         .agg(

@@ -145,6 +145,8 @@ class _ShardedLearner:
         self._kept.remove()
 
     def restore(self, version: Version) -> None:
+        if "n_blocks" not in version.note:
+            raise ValueError(f"cannot resume in shards from {version.path}, which was trained without them")
         self._shards = self._spark.read.schema(_SHARDS).parquet(files.join(version.path, "shards"))
         self._sharding = replace(self._sharding, n_blocks=version.note["n_blocks"])
         self._n_steps = version.note["optimizer_step"]

@@ -110,7 +110,8 @@ def test_a_small_delivery_shuffles_about_its_own_size_and_merged_files_are_not_r
     stored, inbox = StoredCorpus(spark, str(tmp_path / "corpus")), tmp_path / "inbox"
     stored.create(spark.range(100_000).toDF("row_id").withColumns(blank | {"abstract_text": F.expr("string(row_id)")}))
     inbox.mkdir()
-    (inbox / "a.csv").write_text(csv_file([{"abstract_text": number} for number in range(99_950, 100_050)]))
+    numbers = [*range(99_950, 100_050), *[100_000] * 1000]
+    (inbox / "a.csv").write_text(csv_file([{"abstract_text": number} for number in numbers]))
     with task_totals(spark) as totals:
         stored.merge(str(inbox))
     assert 100 <= totals["shuffled"] < 400

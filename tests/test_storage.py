@@ -164,7 +164,9 @@ def test_the_folders_stay_few_over_many_upserts(spark, tmp_path, monkeypatch):
 
 def test_a_saved_model_comes_back_identical(spark, awkward_dir, tmp_path):
     model = load_model(spark, given_checkpoint(awkward_dir))
-    save_model(spark, model, str(tmp_path))
+    for saved in (model.with_head(["A"]), model):
+        save_model(spark, saved, str(tmp_path))
+    assert superseded_folders(spark, tmp_path) == [str(tmp_path / "v000001")]
     loaded = load_model(spark, str(tmp_path))
     assert (type(loaded), loaded.codes, loaded.max_length) == (type(model), model.codes, model.max_length)
     assert loaded.tokenizer.vocabulary.to_pylist() == model.tokenizer.vocabulary.to_pylist()
