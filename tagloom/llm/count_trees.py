@@ -1,6 +1,7 @@
-"""Hash-consed segment trees over rows of counts, and sums over two of them that skip what they have seen."""
+"""Hash-consed segment trees over rows of counts, and traversals of two of them that skip what they have seen."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,16 @@ _NODE_MASK = (1 << _NODE_BITS) - 1
 Price = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+class _Memo(NamedTuple):
+    """One level of a traversal: the ``values`` of its distinct node pairs, and which of them each pair that it met is.
+
+    The pairs that a level meets are the two children of each distinct pair of the level above, in turn.
+    """
+
+    entries: np.ndarray
+    values: np.ndarray
+
+
 def _intern(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and each key's number among them, from one pass through a hash table."""
     encoded = pa.array(keys).dictionary_encode()
@@ -42,19 +53,36 @@ class CountTrees:
         return len(self.leaves) + sum(map(len, self.levels))
 
     def pair_sums(self, own: int, others: np.ndarray, price: Price) -> np.ndarray:
-        """For each of the ``others``, the sum over all terms of ``price(other, own count, other count)``.
+        """For each of the ``others``, the sum over all terms of ``price(other, own count, other count)``."""
+        entries, values = self._traverse(own, others, price, np.add)[0]
+        return values[entries]
+
+    def dearest_terms(self, own: int, other: int, price: Price, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and prices of the ``k`` terms with the highest ``price``, unless it is negative, and of any ties."""
+        places = met = np.zeros(1, np.int64)
+        for memo in self._traverse(own, np.array([other]), price, np.maximum):
+            entries = memo.entries[met]
+            prices = memo.values[entries]
+            # Each subtree holds a term of its highest price, so all but the k best subtrees can be left.
+            is_open = prices >= np.sort(np.pad(prices, (0, k)))[-k]
+            found = places[is_open], prices[is_open]
+            places, met = ((2 * numbers[is_open, None] + [0, 1]).ravel() for numbers in (places, entries))
+        return found
+
+    def _traverse(self, own: int, others: np.ndarray, price: Price, combine: np.ufunc) -> list[_Memo]:
+        """Descend one tree together with each of some others, a level at a time; return the memos from the roots down.
 
-        The two trees are descended together, a level at a time. Each level keeps a memo of the node pairs that it has
-        met, so an equal pair is expanded and priced only once, and all its other occurrences take that value.
+        An equal pair of nodes is expanded and priced only once, and all its other occurrences take that value.
         """
 
-        def visit(height: int, other: np.ndarray, own_nodes: np.ndarray, other_nodes: np.ndarray) -> np.ndarray:
-            keys, memo_places = _intern((other << _NODE_BITS | own_nodes) << _NODE_BITS | other_nodes)
+        def visit(height: int, other: np.ndarray, own_nodes: np.ndarray, other_nodes: np.ndarray) -> list[_Memo]:
+            keys, entries = _intern((other << _NODE_BITS | own_nodes) << _NODE_BITS | other_nodes)
             other, own_nodes, other_nodes = keys >> 2 * _NODE_BITS, keys >> _NODE_BITS & _NODE_MASK, keys & _NODE_MASK
             if not height:
-                return price(other, self.leaves[own_nodes], self.leaves[other_nodes])[memo_places]
+                return [_Memo(entries, price(other, self.leaves[own_nodes], self.leaves[other_nodes]))]
             children = self.levels[height - 1]
-            halves = visit(height - 1, other.repeat(2), children[own_nodes].ravel(), children[other_nodes].ravel())
-            return (halves[::2] + halves[1::2])[memo_places]
+            below = visit(height - 1, other.repeat(2), children[own_nodes].ravel(), children[other_nodes].ravel())
+            halves = below[0].values[below[0].entries]
+            return [_Memo(entries, combine(halves[::2], halves[1::2])), *below]
 
         return visit(len(self.levels), others, np.full(len(others), self.roots[own]), self.roots[others])

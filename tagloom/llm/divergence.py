@@ -2,13 +2,15 @@
 
 Summing over all terms for every two sources would be a join of the counts with themselves. Instead, each source's
 counts become a hash-consed segment tree over term ids, and two trees are traversed together (see ``count_trees``).
+A traversal against the tree of the whole language finds the terms that a source favours.
+
 A term's id starts with a hash, which names its *block*, and goes on by falling frequency, which brings the rare terms
 with their few count patterns together. A task holds one block's subtrees for two *bands* of sources, and Spark adds
 up the blocks. Neither a large vocabulary nor many sources nor one huge source can therefore outgrow a task.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -29,7 +31,8 @@ _TILE = ["lang", "block", "low_band", "high_band"]
 _COUNTED_BYTES = 8 << 20
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_TERM_BYTE = np.array([byte >= 0x80 or bytes([byte]).isalpha() for byte in range(256)])
-_PAIR_TYPES = {"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()}
+_ITEM = [*_GROUP, "part", "item"]
+_ITEM_TYPE = pa.struct(dict.fromkeys(_ITEM, pa.string()) | {"value": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,10 @@ class Audit:
     block_terms: int = 30_000
     band_sources: int = 32
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 1:
+            raise ValueError(f"all settings of an audit must be positive: {self}")
+
 
 def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """For each ``lang`` and ``source``, two ranked lists, told apart by ``part``, of an ``item`` and its ``value``.
@@ -62,10 +69,9 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     with Scratch(docs.sparkSession, "divergence") as scratch:
         counts = scratch.stage(_kept_counts(rows, audit.min_documents))
         groups = scratch.stage(_groups(rows, counts, audit))
-        cells = lookup(counts, groups, _GROUP, "term")
-        pairs = _ranked(_pair_distances(cells, groups), "pair")
-        terms = _ranked(_favoured_terms(cells), "term").where(F.col("rank") <= audit.top_terms)
-        return stage(pairs.union(terms), "source-divergence")
+        items = scratch.stage(_priced_items(lookup(counts, groups, _GROUP, "term"), groups, audit.top_terms))
+        terms = _ranked(items, "term").where(F.col("rank") <= audit.top_terms)
+        return stage(_ranked(items, "pair").union(terms), "source-divergence")
 
 
 def _kept_counts(rows: DataFrame, min_documents: int) -> DataFrame:
@@ -128,21 +134,22 @@ def _groups(rows: DataFrame, counts: DataFrame, audit: Audit) -> DataFrame:
     )
 
 
-def _favoured_terms(cells: DataFrame) -> DataFrame:
-    def share(count: str, total: str) -> Column:
-        return F.expr(f"1 + CAST({count} + 1 AS DECIMAL(19)) * {SCALE} div {total}")
-
-    shares = cells.withColumns({"p": share("count", "total"), "q": share("lang_count", "lang_total")})
-    return shares.where("p > q").selectExpr(*_GROUP, "string(term) AS item", "(p - q) * (p - q) div q AS value")
+def _priced_items(cells: DataFrame, groups: DataFrame, top_terms: int) -> DataFrame:
+    """Every pair of sources with its distance, and each source's ``top_terms`` of every block."""
 
+    def price_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        (lang, block, low_band, high_band), tile = (part.as_py() for part in key), _Tile(rows)
+        items = list(tile.distances(low_band, high_band, is_first_block=block == 0))
+        if low_band == high_band:
+            items += tile.favoured_terms(top_terms)
+        return pa.Table.from_struct_array(pa.array([(lang, *item) for item in items], _ITEM_TYPE))
 
-def _pair_distances(cells: DataFrame, groups: DataFrame) -> DataFrame:
     def each_below(limit: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(limit) - 1))
 
     # A source is announced to every block, because it has a tree there even if it uses none of the block's terms.
     placed = "lang", "member", "band", "n_bands"
-    heads = groups.select(*placed, "source", "total", "n_terms", each_below("n_blocks").alias("block"))
+    heads = groups.select(*placed, "source", "total", "lang_total", "n_terms", each_below("n_blocks").alias("block"))
     block = F.pmod(F.xxhash64("term"), F.col("n_blocks")).alias("block")
     return (
         cells.select(*placed, "term", "count", "lang_count", block)
@@ -152,56 +159,67 @@ def _pair_distances(cells: DataFrame, groups: DataFrame) -> DataFrame:
         .drop("n_bands", "other_band")
         .repartition(shuffle_partitions(cells.sparkSession), *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(_price_tile, "lang string, source string, item string, value bigint")
-        .groupBy(*_GROUP, "item")
+        .applyInArrow(price_tile, "lang string, source string, part string, item string, value bigint")
+        .groupBy(*_ITEM)
         .agg(F.sum("value").alias("value"))
     )
 
 
-def _price_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    """What one block adds to the distances, in both directions, between the sources of two bands."""
-    lang, block, low_band, high_band = (part.as_py() for part in key)
-    heads = rows.filter(rows["term"].is_null()).sort_by("member")
-    cells = rows.filter(rows["term"].is_valid()).sort_by([("lang_count", "descending"), ("member", "ascending")])
-    terms = cells["term"].combine_chunks().dictionary_encode()
-    counts = np.zeros((len(heads), len(terms.dictionary)), np.int64)
-    counts[np.searchsorted(heads["member"], cells["member"]), terms.indices.to_numpy()] = cells["count"].to_numpy()
-    trees, totals = CountTrees(counts), np.maximum(heads["total"].to_numpy(), 1)
-
-    # Trees are priced by their excess over a term that neither source uses. The first block adds that for all terms.
-    n_terms = 0 if block else heads["n_terms"][0].as_py()
-    names, bands, found = heads["source"].to_pylist(), heads["band"].to_numpy(), []
-    for own in np.flatnonzero(bands == low_band):
-        others = np.flatnonzero((bands == high_band) & (np.arange(len(heads)) > own))
-        unused = _distances(_shares(0, totals[[own]]), _shares(0, totals))
-        sums = trees.pair_sums(own, others, partial(_excess, totals[[own]], totals, unused)) + n_terms * unused[others]
-        for other, (there, back) in zip(others, sums.tolist()):
-            found += [(lang, names[own], names[other], there), (lang, names[other], names[own], back)]
-    return pa.Table.from_struct_array(pa.array(found, pa.struct(_PAIR_TYPES)))
-
-
-def _shares(counts: np.ndarray | int, totals: np.ndarray) -> np.ndarray:
-    """Python's integers take the product, which overflows 64 bits from nine billion occurrences on."""
-    return (1 + SCALE * (np.asarray(counts).astype(object) + 1) // totals.astype(object)).astype(np.int64)
-
-
-def _distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """The distances of ``p`` from ``q`` and of ``q`` from ``p``, as two columns."""
-    return np.column_stack([(p - q) ** 2 // q, (p - q) ** 2 // p])
-
-
-def _excess(
-    own_total: np.ndarray,
-    totals: np.ndarray,
-    unused: np.ndarray,
-    other: np.ndarray,
-    own_counts: np.ndarray,
-    other_counts: np.ndarray,
-) -> np.ndarray:
-    return _distances(_shares(own_counts, own_total), _shares(other_counts, totals[other])) - unused[other]
+class _Tile:
+    """One block's trees for the sources of two bands, followed by that of their language."""
+
+    def __init__(self, rows: pa.Table):
+        heads = rows.filter(rows["term"].is_null()).sort_by("member")
+        cells = rows.filter(rows["term"].is_valid()).sort_by([("lang_count", "descending"), ("member", "ascending")])
+        terms = cells["term"].combine_chunks().dictionary_encode()
+        counts, term_ids = np.zeros((len(heads) + 1, len(terms.dictionary)), np.int64), terms.indices.to_numpy()
+        counts[np.searchsorted(heads["member"], cells["member"]), term_ids] = cells["count"].to_numpy()
+        counts[-1, term_ids] = cells["lang_count"].to_numpy()
+
+        self._trees, self._terms, self._n_terms = CountTrees(counts), terms.dictionary, heads["n_terms"][0].as_py()
+        self._sources, self._bands = heads["source"].to_pylist(), heads["band"].to_numpy()
+        self._totals = np.maximum([*heads["total"].to_pylist(), heads["lang_total"][0].as_py()], 1).astype(object)
+
+    def distances(self, low_band: int, high_band: int, is_first_block: bool) -> Iterator[tuple[str, str, str, int]]:
+        """What the block adds to the distances, in both directions, between the sources of the two bands.
+
+        Terms are priced by their excess over one that neither source uses, which the first block adds for all terms.
+        """
+        for own in np.flatnonzero(self._bands == low_band):
+            others = np.flatnonzero((self._bands == high_band) & (np.arange(len(self._bands)) > own))
+            sums = self._trees.pair_sums(own, others, partial(self._excess, own))
+            sums += is_first_block * self._n_terms * self._both_ways(own, others, 0 * others, 0 * others)
+            for other, (there, back) in zip(others, sums.tolist()):
+                yield self._sources[own], "pair", self._sources[other], there
+                yield self._sources[other], "pair", self._sources[own], back
+
+    def favoured_terms(self, top_terms: int) -> Iterator[tuple[str, str, bytes, int]]:
+        """The block's terms that each source favours most over its language."""
+        for own, source in enumerate(self._sources):
+            ids, values = self._trees.dearest_terms(own, len(self._sources), partial(self._favour, own), top_terms)
+            found = pa.table({"term": self._terms.take(ids), "value": values})
+            best = found.sort_by([("value", "descending"), ("term", "ascending")])[:top_terms]
+            yield from ((source, "term", *item) for item in zip(*best.to_pydict().values()))
+
+    def _shares(self, trees: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+        """Python's integers take the product, which overflows 64 bits from nine billion occurrences on."""
+        return (1 + SCALE * (counts.astype(object) + 1) // self._totals[trees]).astype(np.int64)
+
+    def _both_ways(self, own: int, other: np.ndarray, own_counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+        p, q = self._shares(own, own_counts), self._shares(other, other_counts)
+        return np.column_stack([(p - q) ** 2 // q, (p - q) ** 2 // p])
+
+    def _excess(self, own: int, other: np.ndarray, own_counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+        sources = np.arange(len(self._sources))
+        unused = self._both_ways(own, sources, 0 * sources, 0 * sources)
+        return self._both_ways(own, other, own_counts, other_counts) - unused[other]
+
+    def _favour(self, own: int, lang: np.ndarray, own_counts: np.ndarray, lang_counts: np.ndarray) -> np.ndarray:
+        p, q = self._shares(own, own_counts), self._shares(lang, lang_counts)
+        return np.where((own_counts > 0) & (p > q), (p - q) ** 2 // q, -1)
 
 
 def _ranked(items: DataFrame, part: str) -> DataFrame:
     """With a filter on ``rank``, every task keeps only its own best items ahead of the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item"))
-    return items.select(*_GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
+    return items.where(F.col("part") == part).withColumn("rank", rank)

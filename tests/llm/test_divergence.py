@@ -113,6 +113,14 @@ def test_traversing_two_trees_gives_the_sum_over_all_terms(counts):
     assert sums.tolist() == [(one * counts[0] + 10 * counts[0] * counts[one] + counts[one]).sum() for one in others]
 
 
+@settings(deadline=None)
+@given(arrays(np.int64, st.tuples(st.just(2), st.integers(0, 40)), elements=st.integers(0, 5)), st.integers(1, 9))
+def test_descending_the_memos_gives_the_dearest_terms_with_their_ties(counts, k):
+    prices = (counts[0] - counts[1] - 1).tolist()
+    expected = [(term, one) for term, one in enumerate(prices) if one >= 0 and sum(other > one for other in prices) < k]
+    assert list(zip(*CountTrees(counts).dearest_terms(0, 1, lambda _, own, theirs: own - theirs - 1, k))) == expected
+
+
 def test_equal_subtrees_are_one_node_and_equal_node_pairs_are_priced_once():
     trees, priced = CountTrees(np.tile([[1, 0, 0, 2], [0, 2, 1, 0]], 1 << 14)), []
 
