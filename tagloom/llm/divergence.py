@@ -32,7 +32,7 @@ _COUNTED_BYTES = 8 << 20
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_TERM_BYTE = np.array([byte >= 0x80 or bytes([byte]).isalpha() for byte in range(256)])
 _ITEM = [*_GROUP, "part", "item"]
-_ITEM_TYPE = pa.struct(dict.fromkeys(_ITEM, pa.string()) | {"value": pa.int64()})
+_ITEM_TYPE = pa.struct(dict.fromkeys(_ITEM, pa.string()) | {"item": pa.binary(), "value": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,8 @@ def _priced_items(cells: DataFrame, groups: DataFrame, top_terms: int) -> DataFr
         .drop("n_bands", "other_band")
         .repartition(shuffle_partitions(cells.sparkSession), *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(price_tile, "lang string, source string, part string, item string, value bigint")
+        .applyInArrow(price_tile, "lang string, source string, part string, item binary, value bigint")
+        .withColumn("item", F.col("item").cast("string"))
         .groupBy(*_ITEM)
         .agg(F.sum("value").alias("value"))
     )
