@@ -24,9 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import csv_text
-from tagloom.runtime import Scratch, session_settings, ship_package
+from tagloom.runtime import Scratch, TooLargeError, session_settings, ship_package
 from tagloom.sources import files
 
+# A record is one value, whatever the size of its file.
+MAX_RECORD_BYTES = 256 << 20
+
 _BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
 # Unless that setting is lower, files up to this size are read whole, and blocks shrink this far to occupy all cores.
 _SMALL_BYTES = 8 << 20
@@ -93,8 +96,7 @@ class CsvFiles:
             stored = scratch.stage(parse(pieces.unionByName(small, allowMissingColumns=True)))
 
         is_fragment = F.col("fragment").isNotNull()
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct(*_FRAGMENT)))["fragment"], "")
-        crossing = stored.where(is_fragment).groupBy(*small.drop("raw_record").columns).agg(joined.alias("raw_record"))
+        crossing = _put_together(stored.where(is_fragment), small.drop("raw_record").columns)
         return stored.where(~is_fragment).drop(*_FRAGMENT).unionByName(scratch.stage(parse(crossing)))
 
     def listing(self) -> DataFrame:
@@ -152,6 +154,16 @@ def _pieces(lines: DataFrame, starts: DataFrame, line_end: str) -> DataFrame:
     return placed.mapInArrow(partial(_cut_blocks, line_end, origin.names), schema)
 
 
+def _put_together(fragments: DataFrame, record_key: list[str]) -> DataFrame:
+    """The ``raw_record`` of every record that came in fragments. They are measured before any is gathered."""
+    records, n_bytes = fragments.groupBy(*record_key), F.sum(F.octet_length("fragment")).alias("n")
+    if (fragments.agg(n_bytes).first().n or 0) > MAX_RECORD_BYTES:
+        if huge := records.agg(n_bytes).where(F.col("n") > MAX_RECORD_BYTES).first():
+            raise TooLargeError(f"record {huge.record_no} of {huge.uri} has {huge.n:,} bytes; is a quote left open?")
+    in_order = F.sort_array(F.collect_list(F.struct(*_FRAGMENT)))["fragment"]
+    return records.agg(F.array_join(in_order, "").alias("raw_record"))
+
+
 def _blocks(batches: Batches, line_end: str) -> Iterator[tuple[pa.RecordBatch, Iterator[str]]]:
     """Each block of a task: one row with its other columns, and its text in portions of whole lines."""
 

@@ -9,7 +9,8 @@ import pytest
 
 from tagloom.operators.records import keep_raw_if_bad, with_fields
 from tagloom.plans.ingest import ingest_deliveries, load_corpus
-from tagloom.runtime import Scratch
+from tagloom.runtime import Scratch, TooLargeError
+from tagloom.sources import csv_records
 from tagloom.sources.csv_files import read_csv
 from tagloom.sources.csv_records import CsvFiles
 from tagloom.sources.tables import RECORD_COLUMNS
@@ -58,6 +59,14 @@ def test_one_file_is_read_in_place_by_many_tasks(spark, tmp_path, use_blocks, li
     assert len(found.inputFiles()) >= 10 and totals["shuffled"] < 40
 
 
+def test_an_open_quote_does_not_gather_the_rest_of_a_huge_file_in_one_task(spark, tmp_path, use_blocks, monkeypatch):
+    (tmp_path / "one.csv").write_text('text\nfine\n"open\n' + "plain\n" * 1000)
+    use_blocks(2000, batch_lines=10_000)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 5000)
+    with pytest.raises(TooLargeError, match="record 2 of .*one.csv has 6,006 bytes"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_deliveries_in_blocks_give_what_a_table_of_them_gives(spark, awkward_dir, tmp_path, use_blocks):
     delivered = [{**row, "file_id": 10 + place} for place, row in enumerate(read_rows(awkward_dir, "corpus_files"))]
     table = write_rows(tmp_path / "table.parquet", "corpus_files", delivered)

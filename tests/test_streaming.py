@@ -128,6 +128,23 @@ def test_texts_that_are_won_again_and_again_keep_the_right_counts_after_every_ba
     assert "StateStoreSave" in plan and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_a_clock_that_was_set_back_stops_the_counts_instead_of_spoiling_them(spark, tmp_path):
+    def deliver(name: str) -> list[tuple]:
+        (tmp_path / "in" / name).write_text(awkward.csv_file([{"abstract_text": "same", "meshroot": "['x [A]']"}]))
+        job = corpus.track_label_distribution(spark, str(tmp_path / "in"), str(tmp_path), StreamOptions("csv"))
+        return sorted_rows(job.result())
+
+    (tmp_path / "in").mkdir()
+    assert deliver("a.csv") == [("A", 0, 1)]
+    # The first batch is replayed with a made-up start far in the future.
+    log = tmp_path / "progress" / "offsets" / "0"
+    log.write_text(log.read_text().replace('"batchTimestampMs":', '"batchTimestampMs":1'))
+    for stale in (*tmp_path.glob("progress/commits/*"), *tmp_path.glob("progress/offsets/.*.crc")):
+        stale.unlink()
+    with pytest.raises(Exception, match="the clock was set back"):
+        deliver("b.csv")
+
+
 def test_csv_files_can_arrive_as_they_are_and_count_in_name_order(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, cell in {"b.csv": "['x [B]']", "a.csv": "['x [A]']"}.items():
