@@ -28,7 +28,7 @@ SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
 _TILE = ["lang", "block", "low_band", "high_band"]
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 3 << 20
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_TERM_BYTE = np.array([byte >= 0x80 or bytes([byte]).isalpha() for byte in range(256)])
 _ITEM = [*_GROUP, "part", "item"]
@@ -41,7 +41,7 @@ class Audit:
 
     min_documents: int = 3
     top_terms: int = 200
-    block_terms: int = 30_000
+    block_terms: int = 15_000
     band_sources: int = 32
 
     def __post_init__(self) -> None:
