@@ -10,7 +10,7 @@ from contextlib import suppress
 
 KINDS = (
     "rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "pkcs12_store", "openssh_key", "pgp_key",
-    "signed_token", "encrypted_token",
+    "putty_key", "web_key", "signed_token", "encrypted_token",
 )
 
 # DER tags, and the object identifier 1.2.840.113549.1 under which the PKCS standards are numbered.
@@ -33,6 +33,16 @@ _SIGNATURE_BYTES = {
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), range(128, 2049, 64)),
 }
 
+# The bytes of a private number and of a coordinate on each curve of a JSON web key (RFC 7518, 8037 and 8812).
+_CURVE_BYTES = {
+    "P-256": 32, "P-384": 48, "P-521": 66, "secp256k1": 32, "Ed25519": 32, "Ed448": 57, "X25519": 32, "X448": 56,
+}
+_LEAST_SYMMETRIC_BYTES = 16
+
+# The block sizes of the cipher families that a PEM header may name (RFC 1421), and the size of the smallest DER key.
+_BLOCK_BYTES = {"AES": 16, "CAMELLIA": 16, "DES": 8}
+_LEAST_KEY_BYTES = 48
+
 
 class _Reader:
     """Takes fields off the front of some bytes. A field that does not fit is a ``ValueError``."""
@@ -143,6 +153,53 @@ def _pgp_key(reader: _Reader) -> str:
     return "pgp_key"
 
 
+def fits_cipher(cipher: str, hex_vector: str, body: bytes) -> bool:
+    """Whether the initialization vector of an encrypted PEM key is one block of its cipher, and the body whole ones."""
+    block = _BLOCK_BYTES.get(cipher.partition("-")[0])
+    return bool(block) and len(hex_vector) == 2 * block and len(body) >= _LEAST_KEY_BYTES and len(body) % block == 0
+
+
+def _n_ssh_strings(data: bytes) -> int:
+    """How many length-prefixed strings fill ``data`` exactly; 0 if they do not."""
+    reader, n_strings = _Reader(memoryview(data)), 0
+    with suppress(ValueError):
+        while reader.rest:
+            _require(reader.sized(4))
+            n_strings += 1
+        return n_strings
+    return 0
+
+
+def is_putty_key(public: bytes, private: bytes) -> bool:
+    """Whether these are a key type with its numbers, and further numbers or else whole blocks of cipher text."""
+    is_encrypted = len(private) > 0 and len(private) % _BLOCK_BYTES["AES"] == 0
+    return _n_ssh_strings(public) >= 2 and (is_encrypted or _n_ssh_strings(private) > 0)
+
+
+def _from_base64url(digits: str) -> bytes:
+    return base64.urlsafe_b64decode(f"{digits}==")
+
+
+def private_part_of_web_key(json_object: str) -> bytes | None:
+    """The secret of a JSON web key (RFC 7517), if it has one of the size that its curve or modulus asks for."""
+
+    def decoded(name: str) -> bytes:
+        _require(isinstance(members.get(name), str))
+        return _from_base64url(members[name])
+
+    with suppress(ValueError, RecursionError):
+        members = json.loads(json_object)
+        if members.get("kty") == "oct":
+            _require(len(decoded("k")) >= _LEAST_SYMMETRIC_BYTES)
+            return decoded("k")
+        if members.get("kty") == "RSA":
+            _require(_LEAST_KEY_BYTES <= len(decoded("n")) // 2 < len(decoded("d")) <= len(decoded("n")))
+        else:
+            _require(len(decoded("d")) == len(decoded("x")) == _CURVE_BYTES.get(str(members.get("crv"))))
+        return decoded("d")
+    return None
+
+
 def leading_token(parts: list[str]) -> tuple[str, int] | None:
     """The kind and the number of parts of the JSON web token that some dot-separated ``parts`` start with.
 
@@ -150,7 +207,7 @@ def leading_token(parts: list[str]) -> tuple[str, int] | None:
     """
 
     def decoded(place: int) -> bytes:
-        return base64.urlsafe_b64decode(f"{parts[place]}==")
+        return _from_base64url(parts[place])
 
     with suppress(ValueError, RecursionError):
         header = json.loads(decoded(0))

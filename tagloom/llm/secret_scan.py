@@ -1,12 +1,14 @@
 """Credentials in documents: suspicious patterns, and keys and tokens whose structure confirms them.
 
-Three cheap patterns report whatever they match. Beyond those, every block of base64 or hex digits and every dotted
-token is a candidate, which is reported only if it decodes to a private key or a signed token. No armour line or
-variable name is needed, and none is trusted.
+Three cheap patterns report whatever they match. Beyond those, every block of base64 or hex digits, every dotted token
+and every JSON web key is a candidate, which is reported only if it decodes to a private key or a signed token. No
+armour line or variable name is needed, and none is trusted. What source code and mail put between the digits, such as
+quotes, comment marks and ``0x``, is passed over.
 """
 
 import base64
 import hashlib
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
@@ -38,12 +40,26 @@ _PATTERNS = {
 }
 # A JSON object starts with "ew" or "ey" in base64. Only the header is consumed, so any later part may be one too.
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{14,}+)(?=((?:\.[\w-]*+){2,4}))", re.ASCII)
-_ESCAPED_LINE_BREAK = re.compile(r"\\[nr]")
+_FLAT_OBJECT = re.compile(r"\{[^{}]*+\}")
+_CIPHER_TEXT = re.compile(r"DEK-Info: *([A-Z0-9-]++),([0-9A-Fa-f]++)((?:\s++[A-Za-z0-9+/]++)++={0,2})", re.ASCII)
+_PUTTY_HALF = r"-Lines: \d++\s++([\sA-Za-z0-9+/=]+?)(?<!\s)\s++Private"
+_PUTTY_FILE = re.compile(f"Public{_PUTTY_HALF}{_PUTTY_HALF}-MAC", re.ASCII)
 _PADDING = re.compile("={0,2}")
+_PLAIN_TEXT = re.compile(rb"(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){48,}+")
+_WRAPPING = re.compile(
+    r"""
+      \\[nr]                                                       # an escaped line break
+    | ["'] [ ]*+ [+,.&\\]? [ \r]*+ \n \s*+ (?: [+.] [ ]*+ )? b? ["']  # a string literal that goes on in the next line
+    | ^ (?: [ \t]*+ (?: [#>*;] | (?: //++ | -- ) [ ] ) )++         # comment and quotation marks
+    """,
+    re.ASCII | re.MULTILINE | re.VERBOSE,
+)
+_BYTE_PREFIX = re.compile(r"(?:,\s*+)?(?:\b0x|\\x)(?=[0-9A-Fa-f]{2}\b)", re.ASCII)
 
 # Nothing can be found in a text that has none of these. One automaton passes over such texts without decoding them.
+_EIGHT_HEX_BYTES = r"""(?:[0-9A-Fa-f]{2}(?:[\t-\r :,.+&#>*;/"'\\-]|\\[nrx]|0x|b["'])*){8}"""
 _ANY_CANDIDATE = "|".join(
-    [_ASSIGNMENT, "AKIA", r"(?:[0-9A-Fa-f]{2}(?:[\t-\r :]|\\[nr])*){8}", "[A-Za-z0-9+/]{32}", r"e[wy][\w-]{14,}\."]
+    [_ASSIGNMENT, "AKIA", _EIGHT_HEX_BYTES, r"[A-Za-z0-9+/\\]{32}", r"e[wy][\w-]{14,}\.", '"kty"', "Public-Lines"]
 )
 
 _SECRETS = "array<struct<kind: string, start: bigint, end: bigint, fingerprint: string>>"
@@ -68,7 +84,7 @@ class _Encoding(NamedTuple):
 
 
 _BASE64 = _Encoding(
-    re.compile(r"(?:[A-Za-z0-9+/]{32,}+\s*+)++[A-Za-z0-9+/]*+", re.ASCII),
+    re.compile(r"(?:[A-Za-z0-9+/\\]{32,}+\s*+)++[A-Za-z0-9+/\\]*+", re.ASCII),
     re.compile("[A-Za-z0-9+/]+"),
     6,
     lambda digits: base64.b64decode(digits + "A" * (-len(digits) % 4))[: len(digits) * 6 // 8],
@@ -154,17 +170,47 @@ def _fingerprint(value: bytes | memoryview) -> str:
     return hashlib.sha256(value).hexdigest()
 
 
+def _blanked(pattern: re.Pattern, text: str) -> str:
+    """Spaces in place of every match, so that all offsets stay as they are."""
+    return pattern.sub(lambda match: " " * len(match[0]), text)
+
+
 def _confirmed(text: str) -> Iterator[Secret]:
-    # Keys inside JSON or source code have their line breaks escaped. Two spaces keep every offset as it is.
-    text = _ESCAPED_LINE_BREAK.sub("  ", text)
+    bare = _blanked(_WRAPPING, text)
+    yield from _web_keys(text)
+    yield from _tokens(bare)
+    yield from _keys_with_headers(bare)
+    for encoding, digits in ((_BASE64, bare), (_HEX, _blanked(_BYTE_PREFIX, bare))):
+        for block in encoding.block.finditer(digits):
+            yield from _keys_in_block(digits, list(encoding.piece.finditer(digits, *block.span())), encoding)
+
+
+def _web_keys(text: str) -> Iterator[Secret]:
+    for match in _FLAT_OBJECT.finditer(text):
+        if '"kty"' in match[0] and (private := key_formats.private_part_of_web_key(match[0])):
+            yield Secret("web_key", *match.span(), _fingerprint(private))
+
+
+def _tokens(text: str) -> Iterator[Secret]:
     for match in _TOKEN.finditer(text):
         parts = (match[1] + match[2]).split(".")
         if token := key_formats.leading_token(parts):
             kind, value = token[0], ".".join(parts[: token[1]])
             yield Secret(kind, match.start(), match.start() + len(value), _fingerprint(value.encode()))
-    for encoding in (_BASE64, _HEX):
-        for block in encoding.block.finditer(text):
-            yield from _keys_in_block(text, list(encoding.piece.finditer(text, *block.span())), encoding)
+
+
+def _keys_with_headers(text: str) -> Iterator[Secret]:
+    """Keys that may be bare cipher text, and are confirmed by how they fit the lines above them."""
+
+    def decoded(lines: str) -> bytes:
+        return _BASE64.decode("".join(_BASE64.piece.findall(lines)))
+
+    for match in _CIPHER_TEXT.finditer(text):
+        if key_formats.fits_cipher(match[1], match[2], body := decoded(match[3])):
+            yield Secret("encrypted_key", match.end() - len(match[3].lstrip()), match.end(), _fingerprint(body))
+    for match in _PUTTY_FILE.finditer(text):
+        if key_formats.is_putty_key(decoded(match[1]), private := decoded(match[2])):
+            yield Secret("putty_key", *match.span(2), _fingerprint(private))
 
 
 def _keys_in_block(text: str, pieces: list[re.Match], encoding: _Encoding) -> Iterator[Secret]:
@@ -174,19 +220,22 @@ def _keys_in_block(text: str, pieces: list[re.Match], encoding: _Encoding) -> It
     # Any four digits make whole bytes, so four decodings serve all pieces, however many there are.
     decoded = cache(lambda shift: memoryview(encoding.decode(digits[shift:])))
 
-    def end_in_text(n_digits: int) -> int:
-        last = bisect_left(firsts, n_digits) - 1
-        return _PADDING.match(text, pieces[last].start() + n_digits - firsts[last]).end()
+    def end_in_text(until: int) -> int:
+        last = bisect_left(firsts, until) - 1
+        return _PADDING.match(text, pieces[last].start() + until - firsts[last]).end()
+
+    def n_digits(n_bytes: int) -> int:
+        return math.ceil(8 * n_bytes / encoding.bits)
 
-    used_until = 0
+    key_until = plain_until = 0
     for piece, first in zip(pieces, firsts):
         data = decoded(first % 4)[first // 4 * encoding.bits // 2 :]
-        if first >= used_until and (key := key_formats.leading_key(data)):
+        if first >= key_until and (key := key_formats.leading_key(data)):
             kind, n_bytes = key
-            used_until = first + -(-8 * n_bytes // encoding.bits)
-            yield Secret(kind, piece.start(), end_in_text(used_until), _fingerprint(data[:n_bytes]))
-
-    # Configuration files often encode a whole key file once more. The outer block is then the secret.
-    if (inner := bytes(decoded(0)))[:24].isascii():
-        for secret in _confirmed(inner.decode("latin-1")):
-            yield secret._replace(start=pieces[0].start(), end=end_in_text(len(digits)))
+            key_until = first + n_digits(n_bytes)
+            yield Secret(kind, piece.start(), end_in_text(key_until), _fingerprint(data[:n_bytes]))
+        # Configuration files often encode a whole key file once more. The outer digits are then the secret.
+        elif first >= plain_until and (plain := _PLAIN_TEXT.match(data)):
+            plain_until = first + n_digits(plain.end())
+            for secret in _confirmed(plain[0].decode("latin-1")):
+                yield secret._replace(start=piece.start(), end=end_in_text(plain_until))

@@ -128,6 +128,71 @@ def test_keys_that_follow_each_other_or_are_encoded_twice():
     assert confirmed(f'client-key-data: "{twice}"') == [("rsa_key", twice)]
 
 
+def in_source_code(key: bytes) -> list[str]:
+    """The key from its first digit to its last, as programs, comments, mail and JSON have it."""
+    joints = ['\\n" +\n    "', '"\r\n  + "', "\\n'\n  b'", '\\n",\n "', "\\\n", "\n# ", "\n  // ", "\n * ", "\n> > "]
+    array = textwrap.fill(", ".join(f"0x{byte:02X}" for byte in key), 72, subsequent_indent="  ")
+    escaped = '"\n"'.join(textwrap.wrap("".join(f"\\x{byte:02x}" for byte in key), 16))
+    return [*(armoured(key, one) for one in joints), armoured(key, "\\n").replace("/", "\\/"), array[2:], escaped[2:]]
+
+
+def encrypted_pem(cipher: str, vector: bytes, body: bytes) -> str:
+    return f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{vector.hex().upper()}\n\n{armoured(body)}\n-----END KEY-----"
+
+
+def putty_file(public: bytes, private: bytes) -> str:
+    return f"Public-Lines: 2\r\n{armoured(public)}\r\nPrivate-Lines: 1\r\n{armoured(private)}\r\nPrivate-MAC: 00"
+
+
+def web_key(kty: str, crv: object = None, **sizes: int) -> str:
+    numbers = {name: base64.urlsafe_b64encode(noise(size)).decode().rstrip("=") for name, size in sizes.items()}
+    return json.dumps({"kty": kty, "crv": crv, **numbers}, indent=1)
+
+
+@pytest.mark.parametrize("kind", KEYS)
+def test_a_key_in_source_code_has_the_fingerprint_of_the_bare_one(kind):
+    for encoded in in_source_code(KEYS[kind]):
+        [secret] = [one for one in find_secrets(f'é = ("{encoded}");') if one.kind not in PATTERN_KINDS]
+        assert secret == (kind, 6, 6 + len(encoded), hashlib.sha256(KEYS[kind]).hexdigest())
+    assert confirmed(" | ".join(in_source_code(PUBLIC_KEY) + in_source_code(RSA_KEY[:-1]))) == []
+
+
+def test_cipher_text_has_to_fit_the_cipher_that_its_header_names():
+    for cipher, block in [("AES-128-CBC", 16), ("DES-EDE3-CBC", 8)]:
+        body = noise(41 * block)
+        assert confirmed(encrypted_pem(cipher, noise(block), body)) == [("encrypted_key", armoured(body))]
+    misfits = [("AES-256-CBC", 8, 640), ("AES-256-CBC", 16, 641), ("AES-256-CBC", 16, 16), ("ROT-13", 16, 640)]
+    assert not any(confirmed(encrypted_pem(cipher, noise(vector), noise(body))) for cipher, vector, body in misfits)
+
+
+def test_both_halves_of_a_putty_file_are_parsed():
+    public = ssh_strings(b"ssh-ed25519", noise(32))
+    for private in (ssh_strings(noise(32)), noise(160)):
+        assert confirmed(putty_file(public, private)) == [("putty_key", armoured(private))]
+        assert confirmed(putty_file(public[:-1], private) + putty_file(public, private[:-1])) == []
+
+
+def test_a_web_key_needs_a_private_part_of_the_right_size():
+    keys = [web_key("EC", "P-384", x=48, y=48, d=48), web_key("RSA", n=256, e=3, d=256), web_key("oct", k=16)]
+    others = [web_key("EC", "P-256", x=32, y=32), web_key("OKP", "Ed25519", x=32, d=8), web_key("EC", [], x=32, d=32)]
+    others += [web_key("RSA", n=256, e=3), web_key("RSA", n=256, d=6), web_key("oct", k=4), '{"kty": "oct", "k": 1}']
+    assert confirmed(f'{{"keys": [{", ".join(others + keys)}, {{"kty"}}]}}') == [("web_key", one) for one in keys]
+
+
+def test_a_key_file_that_is_encoded_twice_is_found_among_other_blocks():
+    twice = armoured(f"# clé\n{armoured(RSA_KEY)}\n".encode().ljust(1000), "")
+    assert confirmed(f'["{armoured(noise(48), "")}",\n "{twice}"]') == [("rsa_key", twice)]
+
+
+def test_the_quick_filter_lets_every_form_through(spark):
+    texts = [form for kind in ("ec_key", "pgp_key") for form in in_source_code(KEYS[kind])]
+    texts += [web_key("oct", k=16), encrypted_pem("DES-CBC", noise(8), noise(48))]
+    texts += [putty_file(ssh_strings(b"ssh-ed25519", noise(32)), noise(48))]
+    found = dict(sorted_rows(scan_secrets(documents(spark, list(enumerate(texts)))).select("doc_id", "secrets.kind")))
+    assert all(map(confirmed, texts))
+    assert found == {number: [one.kind for one in find_secrets(text)] for number, text in enumerate(texts)}
+
+
 def test_a_token_needs_a_header_whose_algorithm_fits_the_signature():
     encrypted = token({"alg": "dir", "enc": "A256GCM"}, b"", noise(12), noise(40), noise(16))
     found = confirmed(f"Bearer {SIGNED}.Next.one ({encrypted})")
@@ -144,7 +209,12 @@ def test_damaged_keys_never_crash_the_parsers(key, place, damage, length):
     assert (leading_key(memoryview(data)) or (None, 0))[1] <= len(data)
 
 
-@pytest.mark.parametrize("unit", ["30", "30:82:", "MIIE" * 16 + "\n", "eyJhbGciOiJIUzI1NiJ9.", "token  ", "eeey"])
+@pytest.mark.parametrize(
+    "unit",
+    ["30", "30:82:", "MIIE" * 16 + "\n", "eyJhbGciOiJIUzI1NiJ9.", "token  ", "eeey", "0x30, ", "\\", '"\n', "> ", " "]
+    + ["\n", '{"kty"', "DEK-Info: AES,00 ", "Public-Lines: 1 a" + " " * 9999, "QUFB" * 16 + "\n", "33"],
+    ids=lambda unit: repr(unit[:20]),
+)
 def test_long_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     assert confirmed(f"{unit * (300_000 // len(unit))}, {SIGNED}") == [("signed_token", SIGNED)]
