@@ -6,6 +6,7 @@ follows from the share of links that may be missed.
 
 A label is searched in tiles of bounded size. A window holds a fixed share of a line, so that takes quadratic time. For
 huge labels, random hyperplanes can therefore first cut out cells, as many times over as the same miss rate asks.
+Vectors that share a mean lie on the same side of most planes, so a sample of the label says how many planes to use.
 """
 
 import math
@@ -27,6 +28,8 @@ from tagloom.runtime import Scratch, ship_package, stage
 # A window reaches this many standard deviations of the gap between the projections of a pair at the threshold.
 _WINDOW_DEVIATIONS = 2.0
 _COUNTED_ROWS = 128
+# A cell's number has one bit for each plane.
+_MOST_PLANES = 62
 
 
 def is_finite_vector(vector: Column | str) -> Column:
@@ -55,6 +58,7 @@ class CollisionSearch:
 
     Labels of more than ``cut_above`` distinct vectors are cut into cells of about ``cell_rows``; with None, collisions
     are counted over whole labels of any size. Either way, each side of a tile has about ``tile_values`` components.
+    The cuts are sized on about ``sample_rows`` vectors of a label, which affects their cost but not the miss rate.
     """
 
     min_cosine: float = 0.98
@@ -63,6 +67,7 @@ class CollisionSearch:
     cut_above: int | None = 1 << 16
     cell_rows: int = 2048
     tile_values: int = 1 << 21
+    sample_rows: int = 512
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -83,8 +88,25 @@ class CollisionSearch:
 
     def n_cuts(self, n_planes: int) -> int:
         """How often to cut a label so that all cuts part a pair at the threshold with half the miss rate at most."""
-        parted = 1 - (1 - math.acos(self.min_cosine) / math.pi) ** n_planes
-        return math.ceil(math.log(self.miss_rate / 2) / math.log(parted)) if n_planes else 1
+        together = (1 - math.acos(self.min_cosine) / math.pi) ** n_planes
+        return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)) if n_planes else 1
+
+    def n_planes(self, sample: np.ndarray, n_rows: int) -> int:
+        """The planes of each cut of a label of ``n_rows`` vectors, judging by the angles within a ``sample`` of it.
+
+        Vectors that point anywhere need one plane per halving. More are added as long as the smaller cells make up for
+        the further cuts, which they do not for a dense cluster.
+        """
+        units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        together = 1 - np.arccos(cosines.clip(-1, 1)) / math.pi
+
+        def pairs_per_vector(n_planes: int) -> float:
+            cell_rows = n_rows * np.sum(together**n_planes) / max(len(together), 1)
+            return self.n_cuts(n_planes) * max(cell_rows, self.cell_rows)
+
+        n_halvings = max(math.ceil(math.log2(n_rows / self.cell_rows)), 0)
+        return min(range(n_halvings, _MOST_PLANES + 1), key=pairs_per_vector)
 
     def cells(self, vectors: np.ndarray, n_planes: int, cut: int) -> np.ndarray:
         """The sides of the hyperplanes of one cut that each vector lies on, as a number."""
@@ -203,11 +225,30 @@ def embedding_components(
         return stage(result, "embedding-components")
 
 
+def _planned_labels(distinct: DataFrame, search: CollisionSearch, scratch: Scratch) -> DataFrame:
+    """A stored ``label_id`` for each label and width, with the ``n_planes`` of its cuts; 0 if it is searched whole."""
+
+    def plan_cuts(sample: pa.Table) -> pa.Table:
+        [rows] = sample.combine_chunks().to_batches()
+        n_planes = search.n_planes(_vectors(rows), rows["n_rows"][0].as_py())
+        return pa.table({"label_id": rows["label_id"][:1], "n_planes": [n_planes]})
+
+    sizes = F.min("id").alias("label_id"), F.count("*").alias("n_rows")
+    labels = scratch.stage(distinct.groupBy("label", "width").agg(*sizes))
+    is_cut = F.col("n_rows") > F.lit(search.cut_above).cast("bigint")
+    if labels.where(is_cut).isEmpty():
+        return labels.withColumn("n_planes", F.lit(0).cast("bigint"))
+    is_drawn = F.pmod(F.col("digest")[0], F.col("n_rows")) < search.sample_rows
+    is_sampled = is_cut & (is_drawn | (F.col("id") == F.col("label_id")))
+    samples = lookup(distinct, labels, ["label", "width"], "id").where(is_sampled)
+    by_label = samples.select("label_id", "n_rows", "embedding").groupBy("label_id")
+    plans = by_label.applyInArrow(plan_cuts, "label_id bigint, n_planes bigint")
+    return scratch.stage(labels.join(plans, "label_id", "left").fillna({"n_planes": 0}))
+
+
 def _search_labels(distinct: DataFrame, search: CollisionSearch, scratch: Scratch) -> DataFrame:
-    is_cut = F.count("*") > F.lit(search.cut_above).cast("bigint")
-    n_planes = F.greatest(F.when(is_cut, F.ceil(F.log2(F.count("*") / search.cell_rows))), F.lit(0))
-    labels = distinct.groupBy("label", "width").agg(F.min("id").alias("label_id"), n_planes.alias("n_planes"))
-    sized = lookup(distinct, labels := scratch.stage(labels), ["label", "width"], "id")
+    labels = _planned_labels(distinct, search, scratch)
+    sized = lookup(distinct, labels, ["label", "width"], "id")
     tile_rows = math.ceil(search.tile_values / (labels.agg(F.max("width")).first()[0] or 1))
     sized = sized.select("id", "n_copies", "embedding", "label_id", "n_planes")
     in_cells = sized.mapInArrow(search.assign_cells, f"{sized.schema.toDDL()}, cut bigint, cell bigint")

@@ -54,6 +54,34 @@ def test_links_and_components_match_a_comparison_of_all_pairs(spark, search):
     assert_same_table(found, all_pairs(embeddings.toArrow()))
 
 
+def around_a_mean(chance: np.random.Generator, n_rows: int, cosine: float) -> np.ndarray:
+    """Vectors of which any two have about this cosine."""
+    return math.sqrt(cosine) + math.sqrt(1 - cosine) * chance.standard_normal((n_rows, 64))
+
+
+@pytest.mark.parametrize("cosine", [0.0, 0.7])
+def test_cells_have_their_intended_size_even_if_the_vectors_share_a_mean(cosine):
+    vectors, search = around_a_mean(np.random.default_rng(1), 100_000, cosine), CollisionSearch(cell_rows=512)
+    n_planes = search.n_planes(vectors[: search.sample_rows], len(vectors))
+    cuts = [search.cells(vectors, n_planes, cut) for cut in range(search.n_cuts(n_planes))]
+    own_cell_rows = [np.sum(np.unique_counts(cells).counts ** 2) / len(vectors) for cells in cuts]
+    assert 256 < np.mean(own_cell_rows) < 1024
+
+
+def test_a_dense_cluster_or_a_single_vector_gets_no_further_planes():
+    cluster, search = around_a_mean(np.random.default_rng(1), 500, 0.99), CollisionSearch()
+    assert search.n_planes(cluster, 1 << 20) == search.n_planes(cluster[:1], 1 << 20) == 9
+
+
+def test_a_cut_label_with_a_shared_mean_loses_no_link(spark):
+    chance = np.random.default_rng(2)
+    vectors = list(around_a_mean(chance, 1200, 0.7))
+    vectors += [turned(chance, vector, 0.9801) for vector in vectors[:300]]
+    rows = [(number, vector.tolist(), int(number % 30 == 0)) for number, vector in enumerate(vectors)]
+    embeddings, search = table(spark, rows, SCHEMA), CollisionSearch(cut_above=100, cell_rows=128, sample_rows=64)
+    assert_same_table(embedding_components(embeddings, search=search), all_pairs(embeddings.toArrow()))
+
+
 def test_the_stored_vectors_match_their_sql(spark, medium_dir):
     embeddings = queries.read_table(spark, medium_dir, "embeddings").toArrow()
     assert_same_table(queries.embedding_duplicates(spark, medium_dir), all_pairs(embeddings))
