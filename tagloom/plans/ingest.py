@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from tagloom.sources import files
 from tagloom.sources.csv_files import number_files, read_corpus, read_deliveries
 from tagloom.sources.csv_records import CsvFiles
 from tagloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS, file_format
-from tagloom.sources.versions import complete_versions, latest_version, new_version
+from tagloom.sources.versions import NEVER_FOLDED, Version, VersionWriter, complete_versions, latest_version
 
-_CORPUS_SCHEMA = f"origin string, source_id bigint, record_no int, {RECORD_SCHEMA}, {DIGEST} binary"
-_QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, raw_record string"
-_LEDGER_SCHEMA = "uri string, n_bytes bigint, modified_at bigint, file_id bigint"
+_STORED_TABLES = {
+    "rows": f"origin string, source_id bigint, record_no int, {RECORD_SCHEMA}, {DIGEST} binary",
+    "quarantine": "file_id bigint, record_no int, reason string, raw_record string",
+    "files": "uri string, n_bytes bigint, modified_at bigint, file_id bigint",
+}
 
 
 def load_corpus(
@@ -79,10 +82,15 @@ class StoredCorpus:
     Rows never change, so a merge only adds a version with its new rows, quarantined records and files, which become
     visible together. It reads none of the stored texts, only their digests, and a Bloom filter of the arriving ones
     drops nearly all of those in the scan. What a merge shuffles is therefore about the size of the delivery.
+
+    The versions of many merges are folded and expire as ``VersionWriter`` says, so years of small deliveries are read
+    from a few folders of large files. Folding shuffles nothing, and never rewrites the articles of ``create``.
     """
 
     spark: SparkSession
     location: str
+    compact_after: int = 16
+    retained_writes: int = 100
 
     def exists(self) -> bool:
         return latest_version(self.spark, self.location) is not None
@@ -93,7 +101,7 @@ class StoredCorpus:
             raise FileExistsError(f"there is a corpus at {self.location} already")
         texts = articles.withColumn("abstract_text", F.nullif("abstract_text", F.lit("")))
         origin = F.lit("articles").alias("origin"), F.col("row_id").alias("source_id"), F.lit(0).alias("record_no")
-        with new_version(self.spark, self.location, tables=["rows"]) as version:
+        with self._writer.write({"tables": ["rows"]} | NEVER_FOLDED) as version:
             rows = first_per_digest(with_digest(texts)).select(*origin, *RECORD_COLUMNS, DIGEST)
             rows.write.parquet(files.join(version.path, "rows"))
 
@@ -103,38 +111,52 @@ class StoredCorpus:
         A table of deliveries brings its own ids. The files of a folder are numbered in name order after all earlier
         deliveries; a file that the ``ledger`` has, with the same size and time of change, is not merged again.
         """
-        latest = latest_version(self.spark, self.location)
-        last_id = latest.note.get("last_file_id", -1) if latest else -1
+        self._writer.compact(self._fold)
+        versions = self._versions()
+        stored = {table: self._read(table, versions) for table in _STORED_TABLES}
+        last_id = versions[0].note.get("last_file_id", -1) if versions else -1
         with Scratch(self.spark, "merge") as scratch:
-            records, new_files = _delivered(self.spark, input_path, last_id + 1, scratch, self.ledger())
+            records, new_files = _delivered(self.spark, input_path, last_id + 1, scratch, stored["files"])
             arriving = with_digest(ok_records(records))
-            rivals = likely_matches(self._read("rows", _CORPUS_SCHEMA), arriving, [DIGEST])
+            rivals = likely_matches(stored["rows"], arriving, [DIGEST])
             # Spark would push an anti-join below the deduplication, and send all copies of a text to one task.
             matched = first_per_digest(arriving, DELIVERY_ORDER).join(rivals.select(DIGEST, "origin"), DIGEST, "left")
             unseen = matched.where(F.col("origin").isNull())
             origin = F.lit("corpus_files").alias("origin"), F.col("file_id").alias("source_id"), "record_no"
-            refused = not_yet_in(bad_records(records), self.quarantine(), [*DELIVERY_ORDER, "raw_record"])
+            refused = not_yet_in(bad_records(records), stored["quarantine"], [*DELIVERY_ORDER, "raw_record"])
             additions = {"rows": unseen.select(*origin, *RECORD_COLUMNS, DIGEST), "quarantine": refused}
             if new_files is not None:
                 additions["files"] = new_files
             last_id = additions.get("files", records).agg(F.greatest(F.max("file_id"), F.lit(last_id))).first()[0]
             note = {"tables": list(additions), "source": str(input_path), "last_file_id": last_id}
-            with new_version(self.spark, self.location, **note) as version:
+            with self._writer.write(note) as version:
                 write_tables(additions, version.path)
 
     def rows(self) -> DataFrame:
         """All articles, with the ``origin``, ``source_id`` and ``record_no`` that they came from."""
-        return self._read("rows", _CORPUS_SCHEMA).drop(DIGEST)
+        return self._read("rows", self._versions()).drop(DIGEST)
 
     def quarantine(self) -> DataFrame:
         """All malformed records of the merged deliveries."""
-        return self._read("quarantine", _QUARANTINE_SCHEMA)
+        return self._read("quarantine", self._versions())
 
     def ledger(self) -> DataFrame:
         """Every file that was merged from a folder: its ``uri``, ``n_bytes``, ``modified_at`` and ``file_id``."""
-        return self._read("files", _LEDGER_SCHEMA)
+        return self._read("files", self._versions())
+
+    @cached_property
+    def _writer(self) -> VersionWriter:
+        return VersionWriter(self.spark, self.location, self.compact_after, self.retained_writes)
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        versions = complete_versions(self.spark, self.location)
+    def _versions(self) -> list[Version]:
+        return list(complete_versions(self.spark, self.location))
+
+    def _read(self, table: str, versions: Sequence[Version]) -> DataFrame:
         paths = [files.join(version.path, table) for version in versions if table in version.note["tables"]]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else report_frame(self.spark, [], schema)
+        if not paths:
+            return report_frame(self.spark, [], _STORED_TABLES[table])
+        return self.spark.read.schema(_STORED_TABLES[table]).option("ignoreMissingFiles", False).parquet(*paths)
+
+    def _fold(self, versions: Sequence[Version], target: Version) -> None:
+        target.note["tables"] = sorted({table for version in versions for table in version.note["tables"]})
+        write_tables({table: self._read(table, versions) for table in target.note["tables"]}, target.path)

@@ -107,7 +107,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, located = _locate(spark, folder)
     if not system.isDirectory(located):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+    # Asking the JVM for each name in turn takes longer than the listing, so all paths come over as one string.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:

@@ -12,7 +12,8 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from typing import Any
 
@@ -30,6 +31,8 @@ _FOLDED_FROM, _TIER = "folded_from", "tier"
 
 # The note of a version that makes all earlier ones unnecessary.
 REPLACES_ALL = {_FOLDED_FROM: 0}
+# The note of a first version that is too large to be worth rewriting.
+NEVER_FOLDED = {_TIER: None}
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,11 @@ class Version:
     path: str
     note: dict[str, Any]
 
+    @property
+    def tier(self) -> int | None:
+        """How often its rows have been folded; None if they never will be."""
+        return self.note.get(_TIER, 0)
+
 
 def _numbered_folders(spark: SparkSession, location: str) -> list[tuple[int, str]]:
     matches = filter(None, map(_VERSION_NAME.fullmatch, files.child_names(spark, location)))
@@ -77,6 +85,51 @@ def new_version(spark: SparkSession, location: str, **note: Any) -> Iterator[Ver
     files.write_bytes(spark, files.join(version.path, _COMPLETE), b"")
 
 
+class VersionWriter:
+    """Adds versions to a location, and keeps their number small however many are added.
+
+    Whenever ``compact_after`` versions of one tier have gathered, they can be folded into one of the next tier, so a
+    row is rewritten only a logarithmic number of times.
+
+    A folded version stays for ``retained_writes`` further writes, for the readers that started before, and then
+    expires. A reader that takes even longer fails, but never sees wrong rows. A writer removes only what it has
+    written itself; ``superseded_folders`` lists what earlier runs have left.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, compact_after: int, retained_writes: int):
+        if compact_after < 2:
+            raise ValueError(f"it takes at least two versions to fold, not {compact_after}")
+        self._spark, self._location = spark, location
+        self._compact_after, self._retained_writes = compact_after, retained_writes
+        self._live: dict[int, files.OwnFolder] = {}
+        self._folded: deque[list[files.OwnFolder]] = deque()
+
+    @contextmanager
+    def write(self, note: dict[str, Any]) -> Iterator[Version]:
+        """``new_version``, after which the versions that were folded long enough ago expire."""
+        with new_version(self._spark, self._location, **note) as version:
+            folder = files.OwnFolder(self._spark, version.path)
+            yield version
+        folded = [number for number in self._live if number >= note.get(_FOLDED_FROM, math.inf)]
+        self._folded.append([self._live.pop(number) for number in folded])
+        self._live[version.number] = folder
+        if len(self._folded) > self._retained_writes:
+            for expired in self._folded.popleft():
+                expired.remove()
+
+    def compact(self, rewrite: Callable[[Sequence[Version], Version], None]) -> None:
+        """Fold every full tier. ``rewrite`` copies some versions into a new one, which has the newest's note."""
+        while versions := self._full_tier():
+            newest, oldest = versions[0], versions[-1]
+            place = {_TIER: newest.tier + 1, _FOLDED_FROM: oldest.note.get(_FOLDED_FROM, oldest.number)}
+            with self.write(newest.note | place) as target:
+                rewrite(versions, target)
+
+    def _full_tier(self) -> list[Version]:
+        newest = list(islice(complete_versions(self._spark, self._location), self._compact_after))
+        return newest if len(newest) == self._compact_after and newest[0].tier == newest[-1].tier else []
+
+
 def newest_row(columns: Sequence[str]) -> Column:
     """The usual way to combine the rows of a key: the latest upsert wins."""
     return F.max_by(F.struct(*columns), "version")
@@ -86,14 +139,8 @@ def newest_row(columns: Sequence[str]) -> Column:
 class KeyedTable:
     """A Parquet table with upserts that cost as much as the changed rows, not the whole table.
 
-    Each upsert is a version, and a read applies the aggregate ``combine`` to the rows of every key. Whenever
-    ``compact_after`` versions of one tier have gathered, they are folded into one of the next tier, so a row is
-    rewritten only a logarithmic number of times.
-
-    A folded version stays for ``retained_writes`` further writes, for the readers that started before, and then
-    expires. The location thus holds a bounded number of folders however long a stream runs. A reader that takes even
-    longer fails, but never sees wrong rows. A table removes only what it has written itself; ``superseded_folders``
-    lists what earlier runs have left.
+    Each upsert is a version, and a read applies the aggregate ``combine`` to the rows of every key. Versions are
+    folded and expire as ``VersionWriter`` says, so the location holds few folders however long a stream runs.
     """
 
     spark: SparkSession
@@ -103,8 +150,6 @@ class KeyedTable:
     combine: Callable[[Sequence[str]], Column] = newest_row
     compact_after: int = 16
     retained_writes: int = 100
-    _live: dict[int, files.OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
-    _folded: deque[list[files.OwnFolder]] = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -120,24 +165,26 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **note: Any) -> None:
         """Insert ``rows``, which hold each key at most once, or combine them with the stored ones."""
-        while len(newest := self._versions(self.compact_after)) == self.compact_after:
-            if (tier := newest[0].note.get(_TIER, 0)) != newest[-1].note.get(_TIER, 0):
-                break
-            folded_from = newest[-1].note.get(_FOLDED_FROM, newest[-1].number)
-            self._write(self._rows_of(newest), newest[0].note | {_TIER: tier + 1, _FOLDED_FROM: folded_from})
-        self._write(rows, note)
+        self._writer.compact(lambda versions, target: _store(self._rows_of(versions), target))
+        with self._writer.write(note) as version:
+            _store(rows, version)
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, note | REPLACES_ALL)
+        with self._writer.write(note | REPLACES_ALL) as version:
+            _store(rows, version)
 
     def last_note(self) -> dict[str, Any]:
         """What the latest upsert recorded about itself."""
         version = latest_version(self.spark, self.location)
         return version.note if version else {}
 
-    def _versions(self, at_most: int | None = None) -> list[Version]:
-        return list(islice(complete_versions(self.spark, self.location), at_most))
+    @cached_property
+    def _writer(self) -> VersionWriter:
+        return VersionWriter(self.spark, self.location, self.compact_after, self.retained_writes)
+
+    def _versions(self) -> list[Version]:
+        return list(complete_versions(self.spark, self.location))
 
     def _rows_of(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
         if not versions:
@@ -147,13 +194,6 @@ class KeyedTable:
         rows = rows if wanted is None else likely_matches(rows, wanted, self.key)
         return rows.drop("version") if len(versions) == 1 else self.combined(rows)
 
-    def _write(self, rows: DataFrame, note: dict[str, Any]) -> None:
-        with new_version(self.spark, self.location, **note) as version:
-            folder = files.OwnFolder(self.spark, version.path)
-            rows.withColumn("version", F.lit(version.number).cast("bigint")).write.parquet(version.path, "append")
-        folded = [number for number in self._live if number >= note.get(_FOLDED_FROM, math.inf)]
-        self._folded.append([self._live.pop(number) for number in folded])
-        self._live[version.number] = folder
-        if len(self._folded) > self.retained_writes:
-            for expired in self._folded.popleft():
-                expired.remove()
+
+def _store(rows: DataFrame, version: Version) -> None:
+    rows.withColumn("version", F.lit(version.number).cast("bigint")).write.parquet(version.path, "append")

@@ -15,6 +15,7 @@ from tagloom.plans.profile import profile_corpus
 from tagloom.queries import corpus, deliveries, labels, splits, texts
 from tagloom.sources.csv_files import csv_writer
 from tagloom.sources.tables import LEADING_COLUMNS, RECORD_COLUMNS, read_table, table_path
+from tagloom.sources.versions import complete_versions
 from tests.awkward import BAD_LISTS, csv_file
 from tests.helpers import assert_same_table, read_rows, run_sql, sorted_rows, split_gap, task_totals, write_rows
 
@@ -104,6 +105,33 @@ def test_merging_two_folders_in_turn_equals_merging_one(spark, tmp_path):
         assert sorted_rows(stored.quarantine().select("file_id", "record_no")) == [(0, 3), (2, 3), (3, 2)]
 
 
+def test_many_merges_are_folded_without_rewriting_the_starting_corpus(spark, tmp_path, monkeypatch):
+    def stop(corpus: StoredCorpus, versions, target) -> None:
+        fold(corpus, versions, target)
+        raise OSError("stopped before the folded version was marked")
+
+    location, inbox, fold = tmp_path / "corpus", tmp_path / "inbox", StoredCorpus._fold
+    stored = StoredCorpus(spark, str(location), compact_after=2, retained_writes=1)
+    stored.create(spark.read.parquet(write_rows(tmp_path / "start", "articles", [{"row_id": 7, "abstract_text": "0"}])))
+    inbox.mkdir()
+    for day in range(5):
+        (inbox / f"{day}.csv").write_text(csv_file([{"abstract_text": text} for text in range(day + 2)]) + "bad")
+        if day == 2:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped before"):
+                patch.setattr(StoredCorpus, "_fold", stop)
+                stored.merge(str(inbox))
+            assert stored.rows().count() == 3
+        stored.merge(str(inbox))
+
+    merged = sorted_rows(stored.rows().select("abstract_text", "source_id", "record_no"))
+    assert merged == [("0", 7, 0), *[(str(day + 1), day, day + 2) for day in range(5)]]
+    assert sorted_rows(stored.quarantine().select("file_id", "record_no")) == [(day, day + 3) for day in range(5)]
+    assert sorted_rows(stored.ledger().select("file_id")) == [(day,) for day in range(5)]
+    assert [version.tier for version in complete_versions(spark, location)] == [0, 2, None]
+    # The folded versions have expired; the fourth folder is that of the stopped attempt.
+    assert len(list(location.iterdir())) == 4
+
+
 def test_a_small_delivery_shuffles_about_its_own_size_and_merged_files_are_not_read_again(spark, tmp_path, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     blank = {name: F.lit(None).cast(kind) for name, kind in RECORD_COLUMNS.items()}

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -12,7 +13,14 @@ from tagloom.runtime import Scratch, TooLargeError, collect_bounded, report_fram
 from tagloom.sources import csv_files, files
 from tagloom.sources.checkpoints import Epoch, load_model, save_model
 from tagloom.sources.splits import read_examples, splits_path, write_splits
-from tagloom.sources.versions import KeyedTable, complete_versions, latest_version, new_version, superseded_folders
+from tagloom.sources.versions import (
+    KeyedTable,
+    VersionWriter,
+    complete_versions,
+    latest_version,
+    new_version,
+    superseded_folders,
+)
 from tests import awkward
 from tests.helpers import sorted_rows
 
@@ -162,6 +170,30 @@ def test_the_folders_stay_few_over_many_upserts(spark, tmp_path, monkeypatch):
     assert max(sizes) <= 20 and table.last_note() == {"step": 59}
 
 
+def test_a_thousand_writes_leave_a_short_listing_and_lose_none(spark, tmp_path, monkeypatch):
+    def add_up(versions, target) -> None:
+        target.note["n_writes"] = sum(version.note["n_writes"] for version in versions)
+
+    # Hadoop starts a process for every local file that it creates, so the small files are handled directly.
+    monkeypatch.setattr(files, "write_bytes", lambda _, path, content: Path(path).write_bytes(content))
+    monkeypatch.setattr(files, "read_bytes", lambda _, path: Path(path).read_bytes())
+    monkeypatch.setattr(files, "exists", lambda _, path: Path(path).exists())
+    writer, sizes = VersionWriter(spark, str(tmp_path), compact_after=16, retained_writes=10), []
+    for _ in range(1000):
+        writer.compact(add_up)
+        with writer.write({"n_writes": 1}):
+            sizes.append(len(list(tmp_path.iterdir())))
+    assert max(sizes) <= 64 and sum(one.note["n_writes"] for one in complete_versions(spark, tmp_path)) == 1000
+
+
+def test_a_listing_keeps_odd_names_apart(spark, tmp_path):
+    assert files.child_names(spark, tmp_path) == files.child_names(spark, tmp_path / "absent") == []
+    names = sorted(["a, b", "[c]", "100%25", "é😀", "two\nlines"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.child_names(spark, tmp_path) == names
+
+
 def test_a_saved_model_comes_back_identical(spark, awkward_dir, tmp_path):
     model = load_model(spark, given_checkpoint(awkward_dir))
     for saved in (model.with_head(["A"]), model):
