@@ -1,6 +1,8 @@
 """Answering and monitoring prediction requests as they arrive.
 
-Requests are judged and scored before repeats are dropped, so the texts of accepted requests are not shuffled.
+Requests are judged and scored before repeats are dropped, so the texts of accepted requests are not shuffled. Only a
+model that is too large to broadcast is applied afterwards, by a join with each batch.
+
 A JSON line is an envelope with the columns of ``predict_requests``, or else is itself taken as the body.
 """
 
@@ -11,19 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.labels import code_array
 from tagloom.functions.requests import EMPTY, MISSING, OK
-from tagloom.functions.scores import DEFAULT_THRESHOLD, decisions
-from tagloom.functions.tokens import logits
+from tagloom.functions.scores import DEFAULT_THRESHOLD, is_predicted
 from tagloom.operators.dedup import DIGEST, with_digest
 from tagloom.operators.requests import is_accepted, judge_requests
-from tagloom.operators.scoring import predict, with_answers
+from tagloom.operators.scoring import predict, row_per_code, with_answers, with_logits
 from tagloom.plans.apply import Scorer
-from tagloom.runtime import Scratch
+from tagloom.runtime import Scratch, cached
 from tagloom.sources import files
-from tagloom.sources.checkpoints import ModelLocation, load_model
+from tagloom.sources.checkpoints import ModelLocation
 from tagloom.sources.versions import KeyedTable
-from tagloom.streaming.runner import StreamJob, StreamOptions, StreamSource, once_per_id
+from tagloom.streaming.runner import StreamJob, StreamOptions, StreamSource, is_applied, once_per_id
 
 _HOUR_SECONDS = 3_600
 _DAY_SECONDS = 86_400
@@ -44,6 +44,11 @@ def _judged_requests(spark: SparkSession, input_folder: str, options: StreamOpti
     return StreamSource(options, judge_requests(requests))
 
 
+def _with_joined_logits(batch: DataFrame, scorer: Scorer, scratch: Scratch) -> DataFrame:
+    """Score each distinct text of a batch once, however many requests bring it."""
+    return scorer.apply(with_digest(batch, "texts"), DIGEST, "texts", scratch=scratch)
+
+
 def _respond(
     source: StreamSource,
     columns: Sequence[Column | str],
@@ -59,7 +64,7 @@ def _respond(
         return once_per_id(rows, id_col) if id_col else rows
 
     def answer_by_join(batch: DataFrame, scratch: Scratch) -> DataFrame:
-        scored = scorer.apply(with_digest(batch, "texts"), DIGEST, "texts", scratch=scratch)
+        scored = _with_joined_logits(batch, scorer, scratch)
         return with_answers(scored, scorer.codes, "texts", threshold).select(*columns)
 
     if scorer.model is None:
@@ -126,21 +131,30 @@ def track_predicted_labels(
     threshold: float = DEFAULT_THRESHOLD,
     options: StreamOptions = StreamOptions(),
 ) -> StreamJob:
-    """Keep ``daily_labels`` current: the share of accepted requests that get each code, per UTC day."""
-    classifier = load_model(spark, model)
-    source = _judged_requests(spark, input_folder, options)
-    decided = source.rows.where(is_accepted()).select(
-        "request_id",
-        F.date_from_unix_date(_utc_period(_DAY_SECONDS).cast("int")).alias("sent_day"),
-        decisions(logits("texts", classifier), threshold).alias("bits"),
-    )
-    counts = (
-        once_per_id(decided, "request_id")
-        .select("sent_day", F.posexplode("bits").alias("label_idx", "bit"))
-        .groupBy("sent_day", F.get(code_array(classifier.codes), "label_idx").alias("code"))
-        .agg(F.count("*").alias("n_requests"), F.sum("bit").alias("n_predicted"))
-        .withColumn("share", F.col("n_predicted") / F.col("n_requests"))
-    )
+    """Keep ``daily_labels`` current: the share of accepted requests that get each code, per UTC day.
+
+    The stream itself only drops repeated requests, and a batch's counts are added to the stored ones once. The model
+    may have any size, and the job may be restarted with another one, which then judges the requests that follow.
+    """
+    scorer, key = Scorer(spark, model), ["sent_day", "code"]
+    n_requests, n_predicted = F.sum("n_requests").alias("n_requests"), F.sum("n_predicted").alias("n_predicted")
+    total = F.struct(*key, n_requests, n_predicted, (n_predicted / n_requests).alias("share"))
     schema = "sent_day date, code string, n_requests bigint, n_predicted bigint, share double"
-    table = KeyedTable(spark, files.join(output_folder, "daily_labels"), schema, ["sent_day", "code"])
-    return source.keep_current(counts, table, output_folder)
+    table = KeyedTable(spark, files.join(output_folder, "daily_labels"), schema, key, lambda _: total)
+    counts = {"n_requests": F.lit(1), "n_predicted": is_predicted(F.col("logit"), threshold).cast("int")}
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), Scratch(spark, "daily-labels") as scratch:
+            # The deduplication state is committed only by reading the whole batch, so a replayed one is counted too.
+            if batch.count() and not is_applied(table, batch_id):
+                scored = batch if scorer.model else _with_joined_logits(batch, scorer, scratch)
+                decided = row_per_code(scored, ["sent_day"], scorer.codes).withColumns(counts)
+                table.upsert(table.combined(decided), batch_id=batch_id)
+
+    source = _judged_requests(spark, input_folder, options)
+    sent_day = F.date_from_unix_date(_utc_period(_DAY_SECONDS).cast("int")).alias("sent_day")
+    accepted = source.rows.where(is_accepted()).select("request_id", sent_day, "texts")
+    if scorer.model:
+        accepted = with_logits(accepted, scorer.model, "texts").drop("texts")
+    writer = once_per_id(accepted, "request_id").writeStream.foreachBatch(apply_batch)
+    return source.run(writer, output_folder, table.read)

@@ -58,6 +58,7 @@ def test_publishing_replaces_the_model_only_when_it_is_complete(spark, medium_di
         pytest.param(scoring.evaluate_checkpoint, scoring.EVALUATE_CHECKPOINT_SQL, id="metrics"),
         pytest.param(scoring.metrics_by_text_length, scoring.METRICS_BY_TEXT_LENGTH_SQL, id="lengths"),
         pytest.param(streams.predict_stream, streams.PREDICT_STREAM_SQL, id="stream"),
+        pytest.param(streams.stream_predicted_labels, streams.STREAM_PREDICTED_LABELS_SQL, id="monitor"),
     ],
 )
 def test_a_model_too_large_to_fetch_gives_the_same_by_join(spark, awkward_dir, no_weights_fetched, query, sql):
