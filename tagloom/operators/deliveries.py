@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import csv_text
-from tagloom.operators.records import with_fields, with_typed_columns
+from tagloom.operators.records import keep_raw_if_bad, with_fields, with_typed_columns
 from tagloom.runtime import report_frame
 from tagloom.sources.tables import RECORD_COLUMNS
 
@@ -27,6 +27,11 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
     return with_typed_columns(cut_records(deliveries), RECORD_COLUMNS)
 
 
+def typed_records(raw: DataFrame) -> DataFrame:
+    """``parse_records`` for rows that hold one ``raw_record`` each, which only the malformed ones keep."""
+    return keep_raw_if_bad(with_typed_columns(with_fields(raw, len(RECORD_COLUMNS)), RECORD_COLUMNS))
+
+
 def ok_records(records: DataFrame) -> DataFrame:
     """The typed table of the records that ``parse_records`` accepted."""
     return records.where(F.col("reason").isNull()).select(*DELIVERY_ORDER, *RECORD_COLUMNS)

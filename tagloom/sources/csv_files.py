@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import csv_text
 from tagloom.functions.arrays import computed_once
 from tagloom.operators.dedup import DIGEST, with_digest
+from tagloom.operators.deliveries import typed_records
 from tagloom.operators.ranking import in_sorted_order, with_running_totals, with_sorted_cells
 from tagloom.operators.records import keep_raw_if_bad, with_fields, with_typed_columns
 from tagloom.runtime import Scratch, broadcast_if_small
@@ -113,12 +114,8 @@ def read_deliveries(folder: CsvFiles, numbered: DataFrame, scratch: Scratch) ->
 
     A file may have any size. Those that are older than every numbered one are not opened.
     """
-
-    def parse(raw: DataFrame) -> DataFrame:
-        return keep_raw_if_bad(with_typed_columns(with_fields(raw, len(RECORD_COLUMNS)), RECORD_COLUMNS))
-
     oldest = numbered.where(F.col("n_bytes") > 0).agg(F.min("modified_at")).first()[0]
     is_recent = F.unix_millis("_metadata.file_modification_time") >= F.lit(oldest).cast("bigint")
-    records = replace(folder, wanted=is_recent).records(parse, scratch)
+    records = replace(folder, wanted=is_recent).records(typed_records, scratch)
     identified = records.join(broadcast_if_small(numbered.select("uri", "file_id")), "uri")
     return identified.withColumn("record_no", F.col("record_no").cast("int")).drop("uri")

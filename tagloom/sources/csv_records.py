@@ -77,7 +77,7 @@ class CsvFiles:
         least_bytes = min(most_bytes, _SMALL_BYTES)
         is_large = (size > least_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
         numbered = F.posexplode(csv_text.raw_records(F.col("value"))).alias("record_no", "raw_record")
-        small = self._scan("text", wholetext=True).where(~is_large).select("*", _uri(), numbered).drop("value")
+        small = self._scan("text", wholetext=True).where(~is_large).select("*", file_uri(), numbered).drop("value")
         small = small.withColumn("record_no", F.col("record_no").cast("bigint")).where(F.col("record_no") > 0)
 
         n_bytes, largest = self._scan("binaryFile").where(is_large).agg(F.sum(size), F.max_by(path, size)).first()
@@ -102,9 +102,9 @@ class CsvFiles:
     def listing(self) -> DataFrame:
         """Each file's ``uri``, ``n_bytes`` and ``modified_at``, which tell it from others and from its earlier self."""
         scan = self._scan("binaryFile")
-        described = scan.select(_uri(), "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
+        described = scan.select(file_uri(), "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
         # A scan passes over empty files, but they have been delivered like any other.
-        uris = files.input_uris(scan).select(_uri("value"))
+        uris = files.input_uris(scan).select(file_uri("value"))
         return uris.join(described.toDF("uri", "n_bytes", "modified_at"), "uri", "left").fillna(0)
 
     def _scan(self, fmt: str, **options) -> DataFrame:
@@ -112,13 +112,13 @@ class CsvFiles:
         return rows if self.wanted is None else rows.where(self.wanted)
 
 
-def _uri(path: str = "_metadata.file_path") -> Column:
-    """Scans and listings differ in the number of slashes after the scheme."""
+def file_uri(path: str = "_metadata.file_path") -> Column:
+    """A file's ``uri`` in one spelling; scans and listings differ in the number of slashes after the scheme."""
     return F.replace(path, F.lit(":///"), F.lit(":/")).alias("uri")
 
 
 def _located(lines: DataFrame) -> DataFrame:
-    return lines.select("*", _uri(), F.col("_metadata.file_block_start").alias("block"))
+    return lines.select("*", file_uri(), F.col("_metadata.file_block_start").alias("block"))
 
 
 def _line_end(spark: SparkSession, uri: str) -> str:

@@ -65,7 +65,8 @@ def read_file_stream(
     spark: SparkSession, path: str, fmt: str, schema: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
     """Watch a folder for files with a declared schema, or replay one file."""
-    reader = spark.readStream.format(fmt).schema(schema).options(**options)
+    # By default, Spark would silently pass over a late file that is a week older than the newest one it has seen.
+    reader = spark.readStream.format(fmt).schema(schema).options(maxFileAge="36500d", **options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = str(path)

@@ -1,6 +1,7 @@
 """Keeping a deduplicated corpus and its label counts current while rows arrive in any order.
 
-Neither job reads the corpus that earlier micro-batches have built, and neither runs any Python on the executors.
+Neither job reads the corpus that earlier micro-batches have built. The executors run no Python, except to cut a large
+CSV file into records.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.dedup import DIGEST, with_digest
-from tagloom.operators.deliveries import DELIVERY_ORDER, ok_records, parse_records
+from tagloom.operators.deliveries import DELIVERY_ORDER
 from tagloom.operators.labels import with_code_sets
-from tagloom.runtime import cached
+from tagloom.runtime import Scratch, cached
 from tagloom.sources import files
 from tagloom.sources.versions import KeyedTable
+from tagloom.streaming.deliveries import record_stream
 from tagloom.streaming.runner import StreamJob, StreamOptions, is_applied
 
 
@@ -56,9 +58,10 @@ def track_label_distribution(
     counts = KeyedTable(spark, files.join(output_folder, "label_counts"), counts_schema, ["code"])
     overturned = KeyedTable(spark, files.join(output_folder, "overturned"), overturned_schema, [DIGEST])
 
-    def apply_batch(winners: DataFrame, batch_id: int) -> None:
-        with cached(winners):
-            # The state is committed only by reading the whole batch, so this count runs for a replayed one too.
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark, "winners") as scratch:
+            # The state is committed only by reading the whole batch, so a replayed one is stored too.
+            winners = scratch.stage(batch)
             n_late = (late := winners.where(F.col("opening").isNotNull())).count()
             # The counts come first, because they need ``overturned`` as it was before this batch.
             if not is_applied(counts, batch_id):
@@ -70,23 +73,24 @@ def track_label_distribution(
             if n_late and not is_applied(overturned, batch_id):
                 overturned.upsert(late.select(DIGEST, "meshroot"), batch_id=batch_id)
 
-    source = options.open(spark, input_folder, "corpus_files")
-    # One input file can hold many deliveries, and cutting them costs far more than spreading them.
-    records = ok_records(parse_records(source.rows.repartition("file_id")))
-    writer = new_winners(records).writeStream.outputMode("update").foreachBatch(apply_batch)
+    def without_texts(records: DataFrame) -> DataFrame:
+        return with_digest(records).select(*DELIVERY_ORDER, DIGEST, "meshroot")
+
+    source = record_stream(spark, input_folder, output_folder, without_texts, options)
+    writer = new_winners(source.rows).writeStream.outputMode("update").foreachBatch(apply_batch)
     return source.run(writer, output_folder, counts.read)
 
 
 def new_winners(records: DataFrame) -> DataFrame:
-    """For a stream of records, in update mode: each text whose first copy has just arrived, with its ``meshroot``.
+    """For a stream of records, in update mode: each digest whose first copy has just arrived, with its ``meshroot``.
 
     ``opening`` is null for a new text, and else the list that won the batch in which the text first came. Batches are
     told apart by their start, which Spark logs and so repeats in a replay. The aggregates are partial, so a text that
-    floods a batch leaves each task as one row.
+    floods a batch leaves each task as one row. A record that comes again loses to its earlier self.
     """
     # A missing list is as bad as an empty cell, and this keeps null free to mean that there was no earlier winner.
     stamps = {"meshroot": F.coalesce("meshroot", F.lit("")), "arrived_at": F.current_timestamp()}
-    state = with_digest(records).withColumns(stamps).groupBy(DIGEST).agg(
+    state = records.withColumns(stamps).groupBy(DIGEST).agg(
         F.min(F.struct(*DELIVERY_ORDER, "arrived_at", "meshroot")).alias("winner"),
         F.min(F.struct("arrived_at", *DELIVERY_ORDER, "meshroot")).alias("opener"),
         F.max("arrived_at").alias("now"),

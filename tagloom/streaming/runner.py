@@ -22,6 +22,7 @@ from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS, read_file_stream
 from tagloom.sources.versions import KeyedTable
 
+_POLL_SECONDS = 1
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -50,16 +51,9 @@ class StreamOptions:
         return parsed.select("record.*", "line", is_readable.alias("is_readable")).drop("corrupt")
 
     def open(self, spark: SparkSession, input_path: str, table: str) -> StreamSource:
-        """The arriving rows of a standard table. JSON lines that are unreadable or lack its id are set aside.
-
-        Deliveries may also arrive as the CSV files themselves, whose paths then stand for their ids.
-        """
-        if (self.input_format, table) == ("csv", "corpus_files"):
-            texts = read_file_stream(spark, input_path, "text", "value string", self.files_per_batch, wholetext=True)
-            rows = texts.select("_metadata.file_path", "_metadata.file_name", "value")
-            return StreamSource(self, rows.toDF("file_id", "file_name", "csv_text"))
+        """The arriving rows of a standard table. JSON lines that are unreadable or lack its id are set aside."""
         if self.input_format == "csv":
-            raise ValueError(f"only deliveries can arrive as CSV files, not {table}")
+            raise ValueError(f"the rows of {table} cannot arrive as CSV")
         if self.input_format != "json":
             rows = read_file_stream(spark, input_path, self.input_format, SCHEMAS[table], self.files_per_batch)
             return StreamSource(self, rows)
@@ -68,6 +62,18 @@ class StreamOptions:
         rows, unreadable = records.where(is_sound).drop("line", "is_readable"), records.where(~is_sound).select("line")
         return StreamSource(self, rows, unreadable)
 
+    def start(self, spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
+        """Start a query that goes on from wherever its ``progress_folder`` says it was."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        defaults = dict(_STATE_DEFAULTS)
+        if spark.sparkContext.master.startswith("local"):
+            # State partitions are never merged, and Spark's 200 would mean 200 databases on one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A query copies the settings when it starts, so the caller's session gets its own back at once.
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with session_settings(spark, unset):
+            return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -79,8 +85,9 @@ class StreamJob:
     def result(self) -> DataFrame:
         """Wait for the queries to end and return the output. If one fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             self.stop()
         return self.read()
@@ -93,20 +100,27 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class StreamSource:
-    """The ``rows`` that a job works on, and the lines that could not be made into rows."""
+    """The ``rows`` that a job works on, the lines that could not be made into rows, and any queries that feed it."""
 
     options: StreamOptions
     rows: DataFrame
     unreadable: DataFrame | None = None
+    feeders: Sequence[StreamingQuery] = ()
 
     def run(self, writer: DataStreamWriter, output_folder: str, read: Callable[[], DataFrame]) -> StreamJob:
         """Start a query on these rows that resumes after a stop, and store the other lines as ``unreadable``."""
-        queries = [self._start(writer, files.join(output_folder, "progress"))]
+        writers = {"progress": writer}
         if self.unreadable is not None:
             path = files.join(output_folder, "unreadable")
-            aside = self.unreadable.writeStream.format("parquet").option("path", path)
-            queries.append(self._start(aside, files.join(output_folder, "unreadable-progress")))
-        return StreamJob(queries, read)
+            writers["unreadable-progress"] = self.unreadable.writeStream.format("parquet").option("path", path)
+        started = []
+        try:
+            for progress, one in writers.items():
+                started.append(self.options.start(self.rows.sparkSession, one, files.join(output_folder, progress)))
+        except BaseException:
+            StreamJob([*started, *self.feeders], read).stop()
+            raise
+        return StreamJob([*started, *self.feeders], read)
 
     def append(self, results: DataFrame, output_folder: str, name: str) -> StreamJob:
         """Write each row of ``results`` exactly once to the Parquet table ``name``."""
@@ -134,18 +148,6 @@ class StreamSource:
         writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
         return self.run(writer, output_folder, table.read)
 
-    def _start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
-        spark, interval = self.rows.sparkSession, self.options.interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        defaults = dict(_STATE_DEFAULTS)
-        if spark.sparkContext.master.startswith("local"):
-            # State partitions are never merged, and Spark's 200 would mean 200 databases on one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # A query copies the settings when it starts, so the caller's session gets its own back at once.
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset):
-            return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
-
 
 def first_in_each_batch(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first row per key of each Arrow batch.

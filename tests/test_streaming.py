@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import json
+import os
 import random
 from collections import Counter
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tagloom.operators.dedup import DIGEST
 from tagloom.queries import streams
 from tagloom.queries.inputs import KEPT_SQL, given_checkpoint
+from tagloom.sources import checkpoints
+from tagloom.sources.csv_records import CsvFiles
 from tagloom.sources.tables import read_table
 from tagloom.sources.versions import KeyedTable
 from tagloom.streaming import corpus, metrics, requests
@@ -154,6 +157,57 @@ def test_csv_files_can_arrive_as_they_are_and_count_in_name_order(spark, tmp_pat
     assert sorted_rows(job.result()) == [("A", 0, 1)]
 
 
+def test_csv_files_of_many_blocks_give_the_batch_counts_across_a_restart(spark, awkward_dir, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "300"})
+    deliveries, inbox = read_rows(awkward_dir, "corpus_files"), tmp_path / "in box"
+    assert max(len(row["csv_text"] or "") for row in deliveries) > 3 * 300
+    inbox.mkdir()
+    for part in (1, 0):
+        for row in deliveries[part::2]:
+            (inbox / f"file {row['file_id']:06}.csv").write_bytes((row["csv_text"] or "").encode())
+        # As if the job was stopped after it handed on the first files' records, which therefore come twice.
+        for commit in tmp_path.glob("arrivals-progress/commits/*"):
+            commit.unlink()
+        counts = corpus.track_label_distribution(spark, str(inbox), str(tmp_path), StreamOptions("csv")).result()
+    assert_same_table(counts, run_sql(streams.STREAM_LABEL_DISTRIBUTION_SQL, awkward_dir))
+    arrivals = spark.read.parquet(str(tmp_path / "arrivals"))
+    assert "abstract_text" not in arrivals.columns and arrivals.distinct().count() < arrivals.count()
+
+
+def test_a_job_ends_with_the_error_of_the_query_that_feeds_it(spark, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("a made-up failure of the storage")
+
+    monkeypatch.setattr(CsvFiles, "records", fail)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(awkward.csv_file([{"abstract_text": "one"}]))
+    options = StreamOptions("csv", interval="50 milliseconds")
+    job = corpus.track_label_distribution(spark, str(tmp_path / "in"), str(tmp_path), options)
+    with pytest.raises(Exception, match="made-up failure"):
+        job.result()
+    assert len(job.queries) == 2 and not any(query.isActive for query in job.queries)
+
+
+def test_the_label_monitor_goes_on_with_a_model_that_has_to_be_joined(spark, awkward_dir, tmp_path, monkeypatch):
+    rows, folders = read_rows(awkward_dir, "predict_requests"), (str(tmp_path / "in"), str(tmp_path))
+    write_rows(tmp_path / "in" / "0.parquet", "predict_requests", rows[::2])
+    predicted_labels(spark, awkward_dir, *folders).result()
+
+    monkeypatch.setattr(checkpoints, "MAX_FETCHED_WEIGHTS", 100)
+    write_rows(tmp_path / "in" / "1.parquet", "predict_requests", rows)
+    counts = predicted_labels(spark, awkward_dir, *folders).result()
+    assert_same_table(counts, run_sql(streams.STREAM_PREDICTED_LABELS_SQL, awkward_dir))
+
+
+def test_a_late_file_is_read_however_old_it_is(spark, tmp_path):
+    for request_id, modified_at in enumerate([1_700_000_000, 1_000_000_000]):
+        path = write_rows(tmp_path / "in" / f"{request_id}.parquet", "predict_requests", [{"request_id": request_id}])
+        os.utime(path, (modified_at, modified_at))
+        source = StreamOptions().open(spark, str(tmp_path / "in"), "predict_requests")
+        passed = source.append(source.rows.select("request_id"), str(tmp_path), "passed").result()
+    assert sorted_rows(passed) == [(0,), (1,)]
+
+
 def test_rows_without_an_id_all_pass_and_add_no_state(spark, tmp_path):
     ids = [1, None, 2, 1, None, None]
     write_rows(tmp_path / "in" / "0.parquet", "predict_requests", [{"request_id": one} for one in ids])
