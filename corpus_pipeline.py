@@ -5,6 +5,8 @@ return the columns of ``documents``, and any further ones whatever their names.
 length, and turns an empty table into an empty one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read back by the next."""
+    """Apply the stages to ``documents``. Each one's result is stored as Parquet until the next has used it."""
     docs = queries.read_documents(spark, sf_dir)
-    with small_batches(spark), Scratch(spark, "corpus-pipeline") as scratch:
+    with small_batches(spark), ExitStack() as stored:
         for _, function in STAGES[:-1]:
-            docs = scratch.stage(function(spark, docs, sf_dir))
+            with stored.pop_all():
+                scratch = stored.enter_context(Scratch(spark, "corpus-pipeline"))
+                docs = scratch.stage(function(spark, docs, sf_dir))
         name, function = STAGES[-1]
         return stage(function(spark, docs, sf_dir), name)

@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tagloom.llm.batches import gathered, run_bounds, values_of
 
@@ -85,6 +86,11 @@ class Route(NamedTuple):
             parcels = parcels.repartitionById(self.n_tasks, "task").mapInArrow(partial(self._repack, stride), SCHEMA)
         return (parcels if direct is None else parcels.union(direct)).repartitionById(self.n_tasks, "task")
 
+    def waves(self, n_waves: int) -> list[Column]:
+        """Conditions that divide parcels into at most ``n_waves`` deliveries, with all those of a task in one."""
+        n_waves = min(max(n_waves, 1), math.ceil(self.n_tasks / self.strides[0]))
+        return [F.expr(f"task div {self.strides[0]:d}") % n_waves == wave for wave in range(n_waves)]
+
     def _repack(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrived = map(unpack, contents(batches))
         for parts in gathered(arrived, lambda columns: sum(column.nbytes for column in columns), _REPACKED_BYTES):

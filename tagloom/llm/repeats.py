@@ -34,6 +34,7 @@ _FAMILY = ["owner", "owner_section"]
 _FAMILY_SPANS, _PART_SPANS = 2048, 512
 _SORTED_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
+_LEAST_WAVE_BYTES = 32 << 20
 _OCCURRENCE_COLUMNS = ["repeat_id", "first_doc", "doc_id", "start", "length"]
 _PASSAGE_SCHEMA = "start bigint, part bigint, is_dealt boolean, doc_id bigint, text binary"
 _CUT_TYPE = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))})
@@ -131,20 +132,22 @@ def _occurrences(texts: DataFrame, min_length: int, later_only: bool, family_byt
     if min_length < 16:
         raise ValueError("repeats must be at least 16 bytes long")
     with Scratch(texts.sparkSession, "repeats") as scratch:
-        spans = shared_spans(texts, _total_bytes(texts), Minimizers(min_length), scratch)
+        n_bytes = _total(texts, F.length("text"))
+        wave_bytes = max(n_bytes // 2, _LEAST_WAVE_BYTES)
+        spans = shared_spans(texts, n_bytes, Minimizers(min_length), wave_bytes, scratch)
         passages = _passages(texts, _with_n_parts(spans, family_bytes, scratch))
         scanned = scratch.stage(_scan(passages, min_length, later_only))
 
         found, unsettled = scanned.where(F.col("text").isNull()), scanned.where(F.col("text").isNotNull())
-        if n_bytes := _total_bytes(unsettled):
-            across = shared_spans(unsettled, n_bytes, WholeWindows(min_length), scratch)
+        if n_windows := _total(unsettled, F.length("text") - (min_length - 1)):
+            across = shared_spans(unsettled, n_windows, WholeWindows(min_length), wave_bytes, scratch)
             representatives = _representatives(unsettled, _with_n_parts(across, family_bytes, scratch))
             found = found.union(_scan(representatives, min_length, later_only))
         return stage(found.drop("text"), "repeats")
 
 
-def _total_bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.length("text"))).first()[0] or 0
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _with_n_parts(spans: DataFrame, family_bytes: int, scratch: Scratch) -> DataFrame:

@@ -6,10 +6,13 @@ a key's *owner* is the first section of the first document that has it. Equal wi
 Keys are far too many for one row each. A task reduces a slice of the corpus to its distinct keys and sends them in
 parcels to their buckets, which answer each slice with the owners of its shared keys. A key that fills a third of
 the corpus thus reaches its bucket once per slice, and its occurrences never leave their slices.
+
+Scattered over their buckets, keys can take many times the room of the text. So they are stored in text order, in
+which overlapping windows compress well, and go out in *waves*, each of which frees its shuffle before the next.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,17 +20,24 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm import parcels
 from tagloom.llm.batches import gathered, mixed_hash, ranges, run_bounds, values_of
-from tagloom.runtime import Scratch, shuffle_partitions
+from tagloom.runtime import Scratch, session_settings, shuffle_partitions
 
 SECTION_BYTES = 1 << 17
 
 _SLICE_KEY_BYTES = 4 << 20
 _BUCKET_KEY_BYTES = 8 << 20
+_SENT_BYTES = 12 << 20
+_MERGED_KEYS = 1 << 20
+# About what a key's packed answer and run take together.
+_ANSWER_BYTES = 12
+
+# A slice is a row of several megabytes, and Parquet would gather a hundred rows before it looks at their size.
+_SLICE_LAYOUT = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 _SPAN_SCHEMA = "doc_id bigint, start bigint, length bigint, section_start bigint, owner bigint, owner_section bigint"
 
@@ -75,21 +85,34 @@ class WholeWindows(NamedTuple):
 Keying = Minimizers | WholeWindows
 
 
-def shared_spans(texts: DataFrame, n_bytes: int, keying: Keying, scratch: Scratch) -> DataFrame:
+def shared_spans(texts: DataFrame, n_windows: int, keying: Keying, wave_bytes: int, scratch: Scratch) -> DataFrame:
     """The longest runs of windows whose keys are in several documents and have one owner, stored in ``scratch``.
 
-    ``texts`` has a ``doc_id``, the ``start`` in that document and a binary ``text``, with ``n_bytes`` in all.
+    ``texts`` has a ``doc_id``, the ``start`` in that document and a binary ``text``, with about ``n_windows`` in all.
     A span has the ``doc_id``, ``start`` and ``length`` of its bytes, the ``section_start`` of the text or the part
-    of it that they lie in, the ``owner`` and the ``owner_section``.
+    of it that they lie in, the ``owner`` and the ``owner_section``. A wave shuffles about ``wave_bytes`` of keys.
     """
-    spark, key_bytes = texts.sparkSession, n_bytes * keying.keys_per_byte * keying.dtype.itemsize
-    route = parcels.Route.to(max(shuffle_partitions(spark), math.ceil(key_bytes / _BUCKET_KEY_BYTES)))
+    spark, n_keys = texts.sparkSession, n_windows * keying.keys_per_byte
+    key_bytes = n_keys * keying.dtype.itemsize
+    n_waves = max(1, math.ceil(key_bytes / wave_bytes))
+    out = parcels.Route.to(max(shuffle_partitions(spark), math.ceil(key_bytes / n_waves / _BUCKET_KEY_BYTES)))
+    back = parcels.Route.to(max(shuffle_partitions(spark), math.ceil(n_keys / _MERGED_KEYS)))
     with Scratch(spark, "window-keys") as key_scratch:
         # Once stored, the slices stay the same for the keys and for the runs, even if tasks are run again.
-        sent = key_scratch.stage(texts.mapInArrow(partial(_announce, keying, route), parcels.SCHEMA))
-        answers = route.deliver(sent.where(~F.col("is_direct"))).mapInArrow(partial(_answer, route), parcels.SCHEMA)
-        returned = route.deliver(answers, direct=sent.where("is_direct"))
-        return scratch.stage(returned.mapInArrow(partial(_merge_runs, keying.width), _SPAN_SCHEMA))
+        with session_settings(spark, _SLICE_LAYOUT):
+            slices = key_scratch.stage(texts.mapInArrow(partial(_slices, keying, back), parcels.SCHEMA))
+        runs = slices.withColumn("columns", F.slice("columns", 2, F.size("columns")))
+
+        def answered(wave: int) -> DataFrame:
+            sent = slices.mapInArrow(partial(_announce, keying, out, wave, n_waves), parcels.SCHEMA)
+            return out.deliver(sent).mapInArrow(partial(_answer, back), parcels.SCHEMA)
+
+        def merged(is_due: Column) -> DataFrame:
+            returned = back.deliver(answers.where(is_due), direct=runs.where(is_due))
+            return returned.mapInArrow(partial(_merge_runs, keying.width), _SPAN_SCHEMA)
+
+        answers = key_scratch.stage_in_turn(map(answered, range(n_waves)))
+        return scratch.stage_in_turn(map(merged, back.waves(math.ceil(n_keys * _ANSWER_BYTES / wave_bytes))))
 
 
 class _Runs(NamedTuple):
@@ -137,21 +160,38 @@ def _slice_hashes(slice_ids: np.ndarray) -> np.ndarray:
     return mixed_hash([slice_ids.view(np.uint64)]) >> 32
 
 
-def _announce(keying: Keying, route: parcels.Route, batches: Batches) -> Batches:
-    """Send each slice's distinct keys with their first places to the buckets, and its runs ahead to their answers."""
+def _slices(keying: Keying, route: parcels.Route, batches: Batches) -> Batches:
+    """One parcel per slice, for the task that gets its answers: its distinct keys in text order, its id and runs."""
     sections = gathered(_sections(batches, keying.width), lambda section: len(section[2]), SECTION_BYTES)
     all_runs = (_runs(some, keying) for some in sections)
     for number, parts in enumerate(gathered(all_runs, lambda runs: runs.keys.nbytes, _SLICE_KEY_BYTES)):
         slice_id = np.array([number << 32 | TaskContext.get().partitionId()])
-        runs, sender = _Runs(*map(np.concatenate, zip(*parts))), _slice_hashes(slice_id).item()
-        keys, numbers = np.unique(runs.keys, return_inverse=True)
-        runs = runs._replace(keys=numbers)
-        yield route.send_direct(sender % route.n_tasks, [slice_id, *runs])
-
-        first, address = runs.first_sections(), (slice_id.repeat(len(keys)), np.arange(len(keys), dtype=np.int32))
+        runs = _Runs(*map(np.concatenate, zip(*parts)))
+        distinct, ranks = np.unique(runs.keys, return_inverse=True)
+        first, is_first = np.full(len(distinct), len(ranks)), np.zeros(len(ranks), bool)
+        np.minimum.at(first, ranks, np.arange(len(ranks)))
+        is_first[first] = True
+        keys, numbers = runs.keys[is_first].view(np.uint8), (np.cumsum(is_first, dtype=np.int32) - 1)[first][ranks]
+        task = _slice_hashes(slice_id).item() % route.n_tasks
+        yield route.send_direct(task, [keys, slice_id, *runs._replace(keys=numbers)])
+
+
+def _announce(keying: Keying, route: parcels.Route, wave: int, n_waves: int, batches: Batches) -> Batches:
+    """Send those of the slices' keys that are due in this wave to their buckets, with their first places."""
+
+    def due_keys(parcel: Sequence[bytes]) -> parcels.Columns:
+        content, slice_id, *columns = parcels.unpack(parcel)
+        keys, runs = content.view(keying.dtype), _Runs(*columns)
+        hashes = mixed_hash(content.view(np.uint64).reshape(len(keys), -1).T) >> 24
+        due = np.flatnonzero(hashes % n_waves == wave).astype(np.int32)
+        buckets, first = (hashes[due] // n_waves % route.n_tasks).astype(np.int32), runs.first_sections()[due]
         owners = runs.doc_ids[first], (runs.starts // SECTION_BYTES).astype(np.int16)[first]
-        buckets = (mixed_hash(keys.view(np.uint64).reshape(len(keys), -1).T) >> 24) % route.n_tasks
-        yield route.send(buckets, [keys, *address, *owners], sender)
+        return [buckets, keys[due], slice_id.repeat(len(due)), due, *owners]
+
+    all_due = map(due_keys, parcels.contents(batches, direct=True))
+    for parts in gathered(all_due, lambda columns: sum(column.nbytes for column in columns), _SENT_BYTES):
+        buckets, *columns = map(np.concatenate, zip(*parts))
+        yield route.send(buckets, columns, TaskContext.get().partitionId())
 
 
 def _answer(route: parcels.Route, batches: Batches) -> Batches:
@@ -168,8 +208,10 @@ def _answer(route: parcels.Route, batches: Batches) -> Batches:
 
     owners = least_of_key(docs)
     sections = least_of_key(np.where(docs == owners, sections, np.iinfo(sections.dtype).max))
-    tasks = _slice_hashes(slice_ids) % route.n_tasks
-    yield route.send(tasks, [slice_ids, numbers, owners, sections], TaskContext.get().partitionId())
+    # Answers compress best in the order in which their keys came.
+    as_sent = np.argsort(shared)
+    answers = [column[as_sent] for column in (slice_ids, numbers, owners, sections)]
+    yield route.send(_slice_hashes(answers[0]) % route.n_tasks, answers, TaskContext.get().partitionId())
 
 
 def _merge_runs(width: int, batches: Batches) -> Batches:

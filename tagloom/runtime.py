@@ -11,6 +11,7 @@ import weakref
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from pathlib import Path
 from typing import Self, TypeVar
 from urllib.parse import unquote
@@ -130,6 +131,10 @@ class Scratch:
             frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
+    def stage_in_turn(self, frames: Iterable[DataFrame]) -> DataFrame:
+        """``stage`` for the union of one or more frames, of which only one has shuffle files at a time."""
+        return reduce(DataFrame.union, map(self.stage, frames))
+
     def stage_bucketed(self, frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
         """``stage`` in one sorted file per bucket of ``key``, so that joins on that key leave these rows in place."""
         spark, name = frame.sparkSession, f"tagloom_{uuid.uuid4().hex}"

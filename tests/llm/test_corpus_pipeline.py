@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tagloom.llm import queries
+from tagloom.sources import files
 from tagloom.sources.tables import table_path
 from tests.llm.rows import ODD_TEXTS, prose, table
 
@@ -47,3 +48,17 @@ def test_the_whole_run_turns_documents_into_ids(spark, small_dir):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
+
+
+def test_only_the_table_that_a_stage_reads_is_still_stored(spark, small_dir, monkeypatch):
+    inputs, n_stored = [], []
+
+    def copy(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        n_stored.append(sum(files.exists(spark, path) for path in inputs[1:]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 4)
+    assert corpus_pipeline.run(spark, small_dir).count() == queries.read_documents(spark, small_dir).count()
+    assert n_stored == [0, 1, 1, 1]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False, False]

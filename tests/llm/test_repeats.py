@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagloom.llm import parcels, queries
+from tagloom.llm import parcels, queries, repeats
 from tagloom.llm.repeats import find_repeats, remove_repeats, strip_repeats
 from tagloom.llm.suffix_array import RepeatTree
+from tagloom.runtime import Scratch
+from tagloom.sources import files
 from tests.helpers import read_rows, sorted_rows
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -139,3 +141,31 @@ def test_stripping_keeps_the_columns_and_whole_characters(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def phrase_texts(n_texts: int) -> dict[int, str]:
+    """Made-up texts that all draw on one stock of phrases, so that nearly every window has a shared minimizer."""
+    chance, phrases = random.Random(4), [prose(seed, 12)[:44] for seed in range(60)]
+    return {one: " ".join(chance.choices(phrases, k=40)) for one in range(n_texts)}
+
+
+def assert_exact_cuts(spark, texts: dict[int, str], **options) -> None:
+    found = remove_repeats(documents(spark, texts.items()), **options).collect()
+    cuts = {document.doc_id: (kept, list(map(tuple, removed))) for document, kept, removed, _ in found}
+    assert cuts == plain_removal({one: text.encode() for one, text in texts.items()})
+
+
+@pytest.mark.parametrize("fan_out", [2048, 2])
+def test_the_keys_of_dealt_families_are_stored_compactly_and_sent_in_waves(spark, monkeypatch, fan_out):
+    texts, sizes, stage = phrase_texts(150), [], Scratch.stage
+
+    def measured(scratch: Scratch, frame):
+        stored = stage(scratch, frame)
+        sizes.append(sum(files.size(spark, path) for path in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "stage", measured)
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr(repeats, "_LEAST_WAVE_BYTES", 2 << 20, raising=False)
+    assert_exact_cuts(spark, texts, family_bytes=2000)
+    assert max(sizes) < 4 * sum(map(len, texts.values()))
