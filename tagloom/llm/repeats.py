@@ -8,8 +8,12 @@ repeats with all their occurrences. Hashes only decide where bytes go; a repeat
 A family of over ``family_bytes`` or thousands of spans, such as a huge group of copies, is dealt into parts. What
 is not a later copy within its part represents the part in a second round of suffix arrays, which finds the repeats
 across the parts. A repeat is named by its bytes, so its groups from all parts and from both rounds become one.
+
+The larger a corpus, the more of it is shared. Keys and passages are therefore shuffled in waves, as many as it takes
+to keep each below the size of the texts.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -35,6 +39,8 @@ _FAMILY_SPANS, _PART_SPANS = 2048, 512
 _SORTED_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
 _LEAST_WAVE_BYTES = 32 << 20
+# What a shuffled passage takes beside its text.
+_ROW_BYTES = 48
 _OCCURRENCE_COLUMNS = ["repeat_id", "first_doc", "doc_id", "start", "length"]
 _PASSAGE_SCHEMA = "start bigint, part bigint, is_dealt boolean, doc_id bigint, text binary"
 _CUT_TYPE = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))})
@@ -135,14 +141,15 @@ def _occurrences(texts: DataFrame, min_length: int, later_only: bool, family_byt
         n_bytes = _total(texts, F.length("text"))
         wave_bytes = max(n_bytes // 2, _LEAST_WAVE_BYTES)
         spans = shared_spans(texts, n_bytes, Minimizers(min_length), wave_bytes, scratch)
-        passages = _passages(texts, _with_n_parts(spans, family_bytes, scratch))
-        scanned = scratch.stage(_scan(passages, min_length, later_only))
+        waves = _families_in_waves(spans, family_bytes, 2 * wave_bytes, scratch)
+        scanned = scratch.stage_in_turn(_scan(_passages(texts, some), min_length, later_only) for some in waves)
 
         found, unsettled = scanned.where(F.col("text").isNull()), scanned.where(F.col("text").isNotNull())
         if n_windows := _total(unsettled, F.length("text") - (min_length - 1)):
             across = shared_spans(unsettled, n_windows, WholeWindows(min_length), wave_bytes, scratch)
-            representatives = _representatives(unsettled, _with_n_parts(across, family_bytes, scratch))
-            found = found.union(_scan(representatives, min_length, later_only))
+            waves = _families_in_waves(across, family_bytes, 2 * wave_bytes, scratch)
+            scans = (_scan(_representatives(unsettled, some), min_length, later_only) for some in waves)
+            found = found.union(scratch.stage_in_turn(scans))
         return stage(found.drop("text"), "repeats")
 
 
@@ -150,6 +157,13 @@ def _total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def _families_in_waves(spans: DataFrame, family_bytes: int, wave_bytes: int, scratch: Scratch) -> list[DataFrame]:
+    """``_with_n_parts`` in portions of whole families, each with about ``wave_bytes`` of passages at most."""
+    n_waves = max(1, math.ceil(_total(spans, F.col("length") + _ROW_BYTES) / wave_bytes))
+    sized = _with_n_parts(spans, family_bytes, scratch)
+    return [sized.where(F.pmod(F.xxhash64(*_FAMILY), n_waves) == wave) for wave in range(n_waves)]
+
+
 def _with_n_parts(spans: DataFrame, family_bytes: int, scratch: Scratch) -> DataFrame:
     """Add the ``n_parts`` that each span's family is dealt into; null if it stays whole."""
     fill, n_spans = F.sum("length") / family_bytes, F.count("*")

@@ -169,3 +169,19 @@ def test_the_keys_of_dealt_families_are_stored_compactly_and_sent_in_waves(spark
     monkeypatch.setattr(repeats, "_LEAST_WAVE_BYTES", 2 << 20, raising=False)
     assert_exact_cuts(spark, texts, family_bytes=2000)
     assert max(sizes) < 4 * sum(map(len, texts.values()))
+
+
+def test_passages_that_outweigh_the_texts_are_shuffled_in_waves(spark, monkeypatch):
+    # Each made-up text shares its phrases with its neighbours only, so there are many families.
+    chance, phrases = random.Random(5), [prose(seed, 12)[:44] for seed in range(620)]
+    texts = {one: " ".join(chance.choices(phrases[4 * one : 4 * one + 20], k=40)) for one in range(150)}
+    sizes, scan = [], repeats._scan
+
+    def measured(passages, *options):
+        sizes.append(passages.selectExpr("sum(length(text))").first()[0] or 0)
+        return scan(passages, *options)
+
+    monkeypatch.setattr(repeats, "_scan", measured)
+    monkeypatch.setattr(repeats, "_LEAST_WAVE_BYTES", 1, raising=False)
+    assert_exact_cuts(spark, texts)
+    assert max(sizes) < sum(map(len, texts.values())) < sum(sizes)
