@@ -1,6 +1,7 @@
 """Distributed training against plain NumPy, across stops, and by its accuracy on held-out examples."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -20,6 +21,7 @@ from tagloom.sources.checkpoints import Epoch, WeightTable, load_dense_head, loa
 from tagloom.sources.tables import read_table, table_path
 from tagloom.sources.versions import latest_version
 from tagloom.training import sums
+from tagloom.training.adamw import AdamW
 from tagloom.training.newton import fit_dense_head
 from tagloom.training.trainer import TrainingSettings
 from tests.helpers import macro_f1, mean_roc_area, read_rows, run_sql, sorted_rows, write_rows
@@ -284,3 +286,27 @@ def test_labels_beyond_the_broadcast_limit_are_trained_in_groups(spark, small_di
     grouped = headings.train_heading_classifier(articles, str(tmp_path / "many"), broadcast_limit=6_000, **options)
     assert len(list((tmp_path / "many").iterdir())) == 3
     assert sorted_rows(grouped) == sorted_rows(together)
+
+
+def test_the_grouping_of_labels_does_not_alter_their_weights(spark, small_dir, tmp_path):
+    # On so few rows, it takes a large epsilon to matter as the usual one does on millions.
+    settings = replace(train.TFIDF_SETTINGS, epochs=1, steps_per_epoch=2, epsilon=1e-4)
+    options = {"list_col": "meshroot", "listed_terms": 497, "settings": settings}
+    articles, weights = read_table(spark, small_dir, "articles"), []
+    for limit in (20_000, 10_000):
+        folder = tmp_path / str(limit)
+        headings.train_heading_classifier(articles, str(folder), broadcast_limit=limit, **options)
+        weights.append(np.hstack([load_model(spark, str(group)).weights for group in sorted(folder.iterdir())]))
+    np.testing.assert_allclose(*weights, rtol=1e-3, atol=1e-3)
+
+
+def test_an_optimizer_step_takes_no_copies_of_a_large_model():
+    weights, gradient = np.zeros((200_000, 32), np.float32), np.ones((200_000, 32))
+    factors, optimizer = np.linspace(1, 2, len(weights), dtype=np.float32)[:, None], AdamW(0.5, weight_decay=0.0)
+    optimizer.update({"weights": weights}, {"weights": gradient}, 1.0, factors)
+    tracemalloc.start()
+    optimizer.update({"weights": weights}, {"weights": gradient}, 1.0, factors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < weights.nbytes / 4
+    np.testing.assert_allclose(weights, np.broadcast_to(-0.5 * factors, weights.shape), rtol=1e-5)
