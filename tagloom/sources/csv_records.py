@@ -35,6 +35,8 @@ _BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
 _SMALL_BYTES = 8 << 20
 # Blocks grow rather than exceed this number. With a short last one per file, the broadcast index has twice as many.
 _MAX_FULL_BLOCKS = 50_000
+# Cutting holds a portion of a block several times over, at up to four bytes a character.
+_PORTION_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 _SNIFFED_BYTES = 1 << 16
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|lz4|snappy|zst)$"
 _RECORD = re.compile(csv_text.RECORD)
@@ -90,7 +92,8 @@ class CsvFiles:
         block_bytes = max(per_core, least_bytes, math.ceil(n_bytes / _MAX_FULL_BLOCKS))
         lines = self._scan("text", lineSep=line_end).where(is_large)
         # Spark would otherwise size the blocks of each scan by the files that it reads and the cores of the moment.
-        with session_settings(self.spark, {_BLOCK_SETTING: str(block_bytes), "spark.sql.files.minPartitionNum": "1"}):
+        fixed_blocks = {_BLOCK_SETTING: str(block_bytes), "spark.sql.files.minPartitionNum": "1"}
+        with session_settings(self.spark, fixed_blocks | _PORTION_SETTINGS):
             starts = scratch.stage(_block_starts(_located(lines.where(size > block_bytes)), line_end))
             pieces = _pieces(_located(lines), starts, line_end).where(F.col("record_no") > 0)
             stored = scratch.stage(parse(pieces.unionByName(small, allowMissingColumns=True)))

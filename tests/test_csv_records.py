@@ -94,3 +94,17 @@ def test_compressed_and_plain_partitions_are_read_and_unwanted_ones_left_alone(s
         (tmp_path / f"part={name}").parent.mkdir()
         (tmp_path / f"part={name}").write_bytes(content)
     assert sorted_rows(read_csv(spark, str(tmp_path), {"part": ["a", "b"]})) == [("1", "x\ny", "a"), ("2", "z", "b")]
+
+
+def test_a_block_of_long_records_is_cut_in_small_portions(spark, tmp_path):
+    records = [f'{number},"{"é" * 1500}\n{"b" * 1000}"' for number in range(3000)]
+    (tmp_path / "long.csv").write_text("\n".join(["number,text", *records, ""]), "utf-8")
+
+    def with_origin(raw):
+        origin = "concat(block, '/', portion)" if "portion" in raw.columns else "'crossing'"
+        return raw.selectExpr("*", f"{origin} AS origin")
+
+    found = CsvFiles(spark, str(tmp_path)).records(with_origin)
+    assert sorted_rows(found.select("record_no", "raw_record")) == list(enumerate(records, 1))
+    sizes = found.selectExpr("origin", "octet_length(raw_record) AS size").groupBy("origin").sum("size").collect()
+    assert max(size for _, size in sizes) < 1.1 * (1 << 20)
