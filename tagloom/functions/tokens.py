@@ -6,10 +6,12 @@ are never shuffled for it and the same columns work in streams. Null texts give
 
 import functools
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tagloom.runtime import share
 
 T = TypeVar("T")
 
+# Tokenizing takes many times the room of the texts, and a batch can hold tens of megabytes of them.
+_PORTION_BYTES = 1 << 20
+
 
 def map_batches(column: Column | str, shared: T, compute: Callable[[T, pa.Array], pa.Array], result: str) -> Column:
     """Apply ``compute(shared, batch)`` to a column, with ``shared`` sent to each worker only once."""
@@ -35,16 +40,23 @@ def map_batches(column: Column | str, shared: T, compute: Callable[[T, pa.Array]
 
 
 def _map_texts(text: Column | str, shared: T, compute: Callable[[T, pa.Array], pa.Array], result: str) -> Column:
-    """``map_batches`` where ``compute`` sees each distinct non-null text of a batch once."""
+    """``map_batches`` where ``compute`` sees each distinct non-null text of a batch once, in small portions."""
 
     @functools.wraps(compute)
     def per_distinct_text(shared: T, texts: pa.Array) -> pa.Array:
         found = texts.dictionary_encode()
-        return compute(shared, found.dictionary).take(found.indices)
+        return pa.concat_arrays([compute(shared, some) for some in _portions(found.dictionary)]).take(found.indices)
 
     return map_batches(text, shared, per_distinct_text, result)
 
 
+def _portions(texts: pa.Array) -> list[pa.Array]:
+    """The texts in one or more slices, each with less than ``_PORTION_BYTES`` before its last text."""
+    sizes = pc.binary_length(texts).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _PORTION_BYTES)) + 1
+    return [texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
+
+
 def _struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

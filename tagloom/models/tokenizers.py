@@ -33,7 +33,8 @@ MODEL_LENGTH_LIMIT = 512
 
 MAX_VOCABULARY_SIZE = 2_000_000
 
-_CACHED_CHUNKS = 1 << 18
+# Every Python worker has this cache, at about 300 bytes a chunk. Chunks that are rarer than these seldom come again.
+_CACHED_CHUNKS = 1 << 16
 _LONGEST_WORD = 100
 _CONTINUATION = "##"
 

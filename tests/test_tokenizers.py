@@ -89,3 +89,19 @@ def test_ragged_rows_behave_like_lists(rows, limit):
     distinct, counts = ragged.value_counts()
     assert as_lists(distinct) == [sorted(set(row)) for row in rows]
     assert counts.tolist() == [row.count(value) for row in rows for value in sorted(set(row))]
+
+
+class BoundedTokenizer(WordPieceTokenizer):
+    """Refuses much more than a megabyte of texts at once."""
+
+    def leading_tokens(self, texts: pa.Array, count: int) -> Ragged:
+        assert texts.nbytes < 1.1 * (1 << 20)
+        return super().leading_tokens(texts, count)
+
+
+def test_a_large_batch_is_encoded_in_small_portions(spark):
+    rows = [(one, f"{'text ' * (one % 3)}{one}{' Sample' * 500}") for one in range(1500)]
+    texts = report_frame(spark, [*rows, (1500, rows[0][1])], "id bigint, abstract_text string").coalesce(1)
+    found = encode_padded(texts, BoundedTokenizer(vocabulary(TOKENS)), 5).select("id", "input_ids")
+    inputs = [["[CLS]", *(["text"] * n + ["[UNK]", "Sample", "Sample"])[:3], "[SEP]"] for n in range(3)]
+    assert sorted_rows(found) == [(one, list(map(TOKENS.index, inputs[one % 3]))) for one in range(1501)]
